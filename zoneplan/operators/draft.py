@@ -23,6 +23,8 @@ MAX_TASK_SCORES = 4_000_000
 
 PICKS_SCHEMA = "market STRING, rider_id BIGINT, turn INT, score BIGINT"
 
+_LAST = 2**63 - 1
+
 
 def draft(riders: DataFrame, markets: DataFrame, max_task_scores: int = MAX_TASK_SCORES) -> DataFrame:
     """The riders who get placed, each with the ``turn`` (from 0) and ``score`` of their pick.
@@ -106,7 +108,7 @@ def _with_place(scored: DataFrame) -> DataFrame:
     their score and block, and the sizes of those groups tell how many riders come before each.
     """
     group = ["market", "standing", "block"]
-    rows = scored.withColumn("standing", F.struct(F.col("score").isNull(), -F.col("score")))
+    rows = scored.withColumn("standing", F.coalesce(-F.col("score"), F.lit(_LAST)))
     up_to_here = F.sum("count").over(Window.partitionBy("market").orderBy("standing", "block"))
     offsets = rows.groupBy(group).count().select(*group, (up_to_here - F.col("count")).alias("ahead"))
     in_group = F.row_number().over(Window.partitionBy(group).orderBy("rider_id"))

@@ -7,11 +7,21 @@ reaches its own month, so a feature cannot leak what it is meant to predict.
 
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zoneplan.operators.feature_catalog import HOUR, WEEKDAY, Feature, Grain, Statistic
+from zoneplan.operators.feature_catalog import (
+    BY_WEEKDAY,
+    BY_ZONE,
+    HOUR,
+    WEEKDAY,
+    Feature,
+    Grain,
+    Statistic,
+)
+from zoneplan.operators.orders import DATING_COLUMNS, delivered_orders
 from zoneplan.operators.percentiles import binned_percentiles
 from zoneplan.periods import DateRange
 from zoneplan.sources.scratch import materialize
@@ -45,27 +55,44 @@ def hand_to_later_months(
     )
 
 
+def window_filter(feature: Feature) -> str:
+    """The SQL clause that limits an aggregate to the rows whose ``age`` the feature covers."""
+    return f"FILTER (WHERE age <= {feature.days})"
+
+
 def within_window(aggregate: str, feature: Feature) -> Column:
-    """An SQL ``aggregate`` over those rows of ``hand_to_later_months`` that ``feature`` covers."""
-    return F.expr(f"{aggregate} FILTER (WHERE age <= {feature.days})")
+    """An SQL ``aggregate`` over the rows whose ``age`` the feature covers."""
+    return F.expr(f"{aggregate} {window_filter(feature)}")
+
+
+def stage_orders(order_facts: DataFrame, dates: DateRange, grains: Sequence[Grain]) -> DataFrame:
+    """Read the facts once, into a narrow copy of the delivered orders with what ``grains`` need.
+
+    The copy keeps the two dates of ``dated_within``, so it also serves any shorter period.
+    """
+    features = [feature for grain in grains for feature in grain.features]
+    measures = sorted({feature.measure for feature in features})
+    ids = ["id"] if any(feature.statistic is Statistic.RATE for feature in features) else []
+    orders = delivered_orders(order_facts, dates, [F.to_date(c).alias(c) for c in DATING_COLUMNS])
+    columns = [*BY_WEEKDAY.keys, "order_dt", *DATING_COLUMNS, *ids, *measures]
+    return materialize(orders.select(columns), "orders")
 
 
 class OrderHistory:
-    """The delivered orders of a period, from which feature tables of any grain are built.
+    """The delivered orders of one period, from which feature tables of any grain are built.
 
     Creating it counts the orders per zone, month, hour and weekday. That census supplies the rows
-    of the tables, and shows whether any cell is too large to be ranked by one task.
+    of the tables and shows how large the cells are. If none has more than ``max_cell_orders``,
+    each is ranked by one task; otherwise ``binned_percentiles`` spreads the cells over many tasks.
+    Percentiles are exact either way.
     """
 
     def __init__(self, orders: DataFrame, max_cell_orders: int = MAX_CELL_ORDERS) -> None:
         self._orders = orders
         self._max_cell_orders = max_cell_orders
-        counts = orders.groupBy("city_name", "zone_code", "order_month", HOUR, WEEKDAY).count()
-        self._census = materialize(counts, "order-census")
-        self._order_count, self._last_month, self._hours_of_week = self._census.agg(
-            F.coalesce(F.sum("count"), F.lit(0)),
-            F.max("order_month"),
-            F.collect_set(F.struct(HOUR, WEEKDAY)),
+        self._census = materialize(orders.groupBy(BY_WEEKDAY.keys).count(), "order-census")
+        self._order_count, self._last_month, self._hours_of_week = self._census.selectExpr(
+            "coalesce(sum(count), 0)", "max(order_month)", f"collect_set(struct({HOUR}, {WEEKDAY}))"
         ).first()
 
     def feature_table(
@@ -73,20 +100,18 @@ class OrderHistory:
     ) -> DataFrame:
         """The features of ``grain`` for every row of its ``spine``."""
         rows = self.with_features(self.spine(grain, months), grain, months, rank_error)
-        return rows.select(*grain.keys, *grain.feature_names)
+        return rows.selectExpr(*grain.keys, *grain.feature_names)
 
     def spine(self, grain: Grain, months: DateRange) -> DataFrame:
         """Every zone and month with an order, once for each slot that any order falls into."""
         in_months = self._census.where(months.covers("order_month"))
-        zone_months = in_months.select("city_name", "zone_code", "order_month").distinct()
-        if not grain.slots:
-            return zone_months
-        if not self._hours_of_week:
-            return in_months.select(grain.keys)
+        if not (grain.slots and self._hours_of_week):
+            return in_months.select(grain.keys).distinct()
         slots = {
             "struct({})".format(", ".join(f"{seen[name]!r} AS {name}" for name in grain.slots))
             for seen in self._hours_of_week
         }
+        zone_months = in_months.select(BY_ZONE.keys).distinct()
         return zone_months.selectExpr("*", f"inline(array({', '.join(sorted(slots))}))")
 
     def with_features(
@@ -94,12 +119,11 @@ class OrderHistory:
     ) -> DataFrame:
         """Add the features of ``grain`` to ``rows``, which name a cell and one of ``months``.
 
-        A feature without values is null. Percentiles are exact unless ``rank_error`` allows them
-        to be off by that fraction in rank.
+        Open-ended ``months`` end with the last month that has an order. A feature without values
+        is null. ``rank_error`` lets percentiles be off by that fraction of a window's values.
         """
-        last_month = months.last or self._last_month
-        if months.first and last_month:
-            months = DateRange(months.first, max(months.first, last_month))
+        if months.first and not months.last:
+            months = DateRange(months.first, max(months.first, self._last_month or months.first))
         for part in self._feature_parts(grain, months, rank_error):
             rows = rows.join(part, [*grain.cell, "order_month"], "left")
         return rows
@@ -110,20 +134,20 @@ class OrderHistory:
         """Tables keyed by cell and month that hold the grain's features between them."""
         orders = self._orders.where(" AND ".join(f"{name} IS NOT NULL" for name in grain.cell))
         keys = [*grain.cell, "order_month"]
-        means = grain.features_of(Statistic.MEAN)
-        percentiles = grain.features_of(Statistic.PERCENTILE)
+        if not self._has_crowded_cell(grain):
+            gathered = _gather_small_cells(orders, grain)
+            yield _aggregates(gathered, keys, grain.features, months, rank_error)
+            return
 
+        of_bounded_size = grain.features_of(Statistic.MEAN)
         if rank_error:
-            yield _aggregates(orders, keys, means + percentiles, months, rank_error)
-        elif self._has_crowded_cell(grain):
+            of_bounded_size += grain.features_of(Statistic.PERCENTILE)
+        elif percentiles := grain.features_of(Statistic.PERCENTILE):
             yield _percentiles_of_crowded_cells(orders, keys, percentiles, months)
-            if means:
-                yield _aggregates(orders, keys, means, months)
-        else:
-            yield _aggregates(_gather_small_cells(orders, grain), keys, means + percentiles, months)
-
+        if of_bounded_size:
+            yield _aggregates(orders, keys, of_bounded_size, months, rank_error)
         if rates := grain.features_of(Statistic.RATE):
-            yield _rates(orders, keys, rates, months)
+            yield _rates_of_crowded_cells(orders, keys, rates, months)
 
     def _has_crowded_cell(self, grain: Grain) -> bool:
         if self._order_count <= self._max_cell_orders:
@@ -135,8 +159,8 @@ class OrderHistory:
 def _gather_small_cells(orders: DataFrame, grain: Grain) -> DataFrame:
     """Shuffle a fine grain's orders to their cells before they are repeated per month.
 
-    Only for cells known to be small. A task sees too few orders of each to gain by aggregating
-    first, so this moves an order once instead of once per month.
+    A task sees too few orders of each such cell to gain by aggregating first, so this moves an
+    order once instead of once per month.
     """
     if not grain.slots:
         return orders
@@ -149,17 +173,21 @@ def _aggregates(
     keys: Sequence[str],
     features: Sequence[Feature],
     months: DateRange,
-    rank_error: float | None = None,
+    rank_error: float | None,
 ) -> DataFrame:
+    """Features in one grouping. Rates and exact percentiles need memory for a whole cell."""
+
     def aggregate(feature: Feature) -> str:
-        values = f"double({feature.measure})"
+        values, window = f"double({feature.measure})", window_filter(feature)
         if feature.statistic is Statistic.MEAN:
-            return f"avg({values})"
+            return f"avg({values}) {window}"
+        if feature.statistic is Statistic.RATE:
+            return f"try_divide(sum({values}) {window}, size(collect_set(id) {window}))"
         if rank_error:
-            return f"approx_percentile({values}, {feature.fraction}, {round(1 / rank_error)})"
-        return f"percentile({values}, {feature.fraction})"
+            return f"approx_percentile({values}, {feature.fraction}, {ceil(1 / rank_error)}) {window}"
+        return f"percentile({values}, {feature.fraction}) {window}"
 
-    columns = [within_window(aggregate(f), f).alias(f.name) for f in features]
+    columns = [F.expr(f"{aggregate(feature)} AS {feature.name}") for feature in features]
     return hand_to_later_months(orders, features, months).groupBy(*keys).agg(*columns)
 
 
@@ -173,7 +201,7 @@ def _percentiles_of_crowded_cells(
     return binned_percentiles(rows, keys, wanted, USUAL_MINUTES)
 
 
-def _rates(
+def _rates_of_crowded_cells(
     orders: DataFrame, keys: Sequence[str], features: Sequence[Feature], months: DateRange
 ) -> DataFrame:
     """Flags over distinct orders, as the mean of each order's flags: ids spread a busy zone."""

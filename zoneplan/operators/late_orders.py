@@ -32,7 +32,8 @@ def feature_changes(
     Only the orders of affected zones, in the months that those rows look back on, are aggregated.
     """
     affected = materialize(affected_rows(stored, late, months), "affected-features")
+    # The month itself, its history, and one more: three months can be shorter than 90 days.
     looked_back_on = [F.add_months("order_month", -n) for n in range(BY_ZONE.history_months + 2)]
-    needed = affected.select(*BY_ZONE.cell, F.explode(F.array(*looked_back_on)).alias("order_month"))
-    history = OrderHistory(orders.join(needed, BY_ZONE.keys, "left_semi"))
+    needed = affected.withColumn("order_month", F.explode(F.array(*looked_back_on)))
+    history = OrderHistory(materialize(orders.join(needed, BY_ZONE.keys, "left_semi"), "orders"))
     return history.with_features(affected, BY_ZONE, months)

@@ -1,5 +1,7 @@
 """Selecting orders and deriving the times, durations and flags that the planning rests on."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from zoneplan.periods import ALL_DATES, DateRange
 # An order of the company's own delivery service that reached its customer.
 OWN_DELIVERY = "status = 'DELIVERED' AND fulfillment_type = 'OWN'"
 
+DATING_COLUMNS = ("order_date", "local_time_prep_for")
+
 
 def service_hour() -> Column:
     """The hour in which an order needs a rider: when the food is due, or the next best time."""
@@ -17,11 +21,19 @@ def service_hour() -> Column:
     )
 
 
-def delivered_orders(orders: DataFrame, dates: DateRange = ALL_DATES) -> DataFrame:
-    """First deliveries by own riders, with the measures that features are made of.
+def dated_within(dates: DateRange) -> Column:
+    """Whether both an order's business date and the slot that it was cooked for are in range."""
+    business_date, cooked_for = map(dates.covers, DATING_COLUMNS)
+    return business_date & cooked_for
+
+
+def delivered_orders(
+    orders: DataFrame, dates: DateRange = ALL_DATES, keep: Sequence[str | Column] = ()
+) -> DataFrame:
+    """First deliveries by own riders in ``dates``, with the measures that features are made of.
 
-    Both the business date and the slot that the food was cooked for must lie in ``dates``.
     Repeated rows stay. Durations may be negative, since recorded times can be out of sequence.
+    ``keep`` names further columns to take over from the facts.
     """
     created = F.col("local_time_created_at")
     day = created.cast("date")
@@ -29,11 +41,9 @@ def delivered_orders(orders: DataFrame, dates: DateRange = ALL_DATES) -> DataFra
     def minutes(start: str, end: str) -> Column:
         return minutes_between(F.col(f"local_time_{start}"), F.col(f"local_time_{end}"))
 
-    return orders.where(
-        F.expr(f"{OWN_DELIVERY} AND order_type != 'REDELIVERY' AND order_fulfillment = 'OWN_RIDER'")
-        & dates.covers("order_date")
-        & dates.covers("local_time_prep_for")
-    ).select(
+    by_own_rider = "order_type != 'REDELIVERY' AND order_fulfillment = 'OWN_RIDER'"
+    kept = orders.where(F.expr(f"{OWN_DELIVERY} AND {by_own_rider}") & dated_within(dates))
+    return kept.select(
         "id",
         "zone_code",
         "city_name",
@@ -54,6 +64,7 @@ def delivered_orders(orders: DataFrame, dates: DateRange = ALL_DATES) -> DataFra
         "erat",
         F.expr("IF(lateness >= 5, 1, 0)").alias("late_by_5_mins"),
         F.expr("IF(lateness >= 10, 1, 0)").alias("late_by_10_mins"),
+        *keep,
     )
 
 

@@ -86,17 +86,22 @@ def preference_sheet(preferences: DataFrame) -> DataFrame:
 
 def active_shift_history(shifts: DataFrame, riders: DataFrame) -> DataFrame:
     """The shifts that ``riders`` had in their market, or one placeholder for a rider without."""
-    worked = shifts.withColumns({"market": market_of("city_name"), "is_new": F.lit(False)})
-    rows = riders.select(RIDER).distinct().join(worked, RIDER, "left")
-    return rows.withColumn("is_new", F.col("is_new").isNull()).selectExpr(
-        *RIDER,
-        f"IF(is_new, '{NEW_RIDER_ZONE}', zone_code) AS zone_code",
+    active = riders.select(RIDER).distinct()
+    worked = shifts.select(
+        market_of("city_name").alias("market"),
+        "rider_id",
+        "zone_code",
         "starts_at_local",
-        "IF(is_new, 0, slot_id) AS slot_id",
-        "IF(is_new, 0, hod) AS hod",
+        "slot_id",
+        "hod",
         "dow_num",
-        "is_new",
+        F.lit(False).alias("is_new"),
     )
+    # Not one outer join from riders to shifts: Spark could not split a rider with many shifts.
+    placeholders = active.join(worked.select(RIDER).distinct(), RIDER, "left_anti").selectExpr(
+        *RIDER, f"'{NEW_RIDER_ZONE}' AS zone_code", "0L AS slot_id", "0 AS hod", "true AS is_new"
+    )
+    return worked.join(active, RIDER, "left_semi").unionByName(placeholders, allowMissingColumns=True)
 
 
 def with_last_week(riders: DataFrame, shifts: DataFrame) -> DataFrame:

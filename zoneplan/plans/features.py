@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 
 from zoneplan.operators.feature_catalog import BY_ZONE, GRAINS, FeaturePeriod, Grain
 from zoneplan.operators.feature_sets import FeatureSetSpec, collate
-from zoneplan.operators.features import OrderHistory
+from zoneplan.operators.features import OrderHistory, stage_orders
 from zoneplan.operators.late_orders import feature_changes
-from zoneplan.operators.orders import delivered_orders
-from zoneplan.periods import month_start
+from zoneplan.operators.orders import dated_within, delivered_orders
+from zoneplan.periods import DateRange, month_start
 from zoneplan.session import concurrently
 from zoneplan.sources import files
 from zoneplan.sources.tables import KeyedTable, create_table, read_partitioned, replace_table
@@ -26,20 +26,23 @@ log = logging.getLogger(__name__)
 def order_histories(
     orders: DataFrame, period: FeaturePeriod, grains: Sequence[Grain] = GRAINS
 ) -> dict[Grain, OrderHistory]:
-    """The history that each grain reads from the order facts; equal dates share one."""
-    ranges = list({period.order_dates(grain) for grain in grains})
-    counted = concurrently(
+    """The history that each grain reads. Several grains share a single pass over the facts."""
+    ranges = sorted({period.order_dates(grain) for grain in grains}, key=lambda dates: dates.first)
+    if len(grains) == 1:
+        return {grains[0]: OrderHistory(delivered_orders(orders, ranges[0]))}
+    staged = stage_orders(orders, ranges[0], grains)
+    histories = concurrently(
         orders.sparkSession,
-        (partial(OrderHistory, delivered_orders(orders, dates)) for dates in ranges),
+        (partial(OrderHistory, staged.where(dated_within(dates))) for dates in ranges),
     )
-    return {grain: counted[ranges.index(period.order_dates(grain))] for grain in grains}
+    return {grain: histories[ranges.index(period.order_dates(grain))] for grain in grains}
 
 
 def feature_table(
     orders: DataFrame, grain: Grain, period: FeaturePeriod, rank_error: float | None = None
 ) -> DataFrame:
     """One feature table from the order facts, without saving it."""
-    history = OrderHistory(delivered_orders(orders, period.order_dates(grain)))
+    history = order_histories(orders, period, [grain])[grain]
     return history.feature_table(grain, period.months, rank_error)
 
 
@@ -100,21 +103,26 @@ def backfill_features(
 ) -> DataFrame:
     """Store the prediction features of each of ``months`` in one table, and return all of it.
 
-    Each month is committed on its own, as one partition. Finished months are skipped unless they
-    are in ``redo``, so a run that was stopped is resumed by starting it again.
+    Each month is committed on its own, as one partition. Finished months are skipped, so a run
+    that was stopped is resumed by starting it again. The months of ``redo`` are built in any case.
     """
     spark = warehouse.spark
 
-    def fill(month: date) -> None:
-        partition = f"{path}/order_month={month}"
-        if files.is_complete(spark, partition) and month not in map(month_start, redo):
-            log.info("features of %s are already stored", month)
-            return
-        table = feature_table(warehouse.table("orders_fact"), grain, FeaturePeriod.as_of(month))
-        replace_table(table.drop("order_month"), partition)
-
-    first_days = sorted({month_start(month) for month in months})
-    concurrently(spark, (partial(fill, month) for month in first_days), months_at_once)
+    def partition(month: date) -> str:
+        return f"{path}/order_month={month}"
+
+    def fill(staged: DataFrame, period: FeaturePeriod) -> None:
+        history = OrderHistory(staged.where(dated_within(period.order_dates(grain))))
+        table = history.feature_table(grain, period.months)
+        replace_table(table.drop("order_month"), partition(period.end))
+        log.info("stored the features of %s", period.end)
+
+    unfinished = {m for m in map(month_start, months) if not files.is_complete(spark, partition(m))}
+    periods = [FeaturePeriod(end=m) for m in sorted(unfinished.union(map(month_start, redo)))]
+    if periods:
+        dates = DateRange(periods[0].order_dates(grain).first, periods[-1].end)
+        staged = stage_orders(warehouse.table("orders_fact"), dates, [grain])
+        concurrently(spark, (partial(fill, staged, period) for period in periods), months_at_once)
     return read_partitioned(spark, path, StructType.fromDDL(grain.schema))
 
 

@@ -56,7 +56,8 @@ class MonthlyRefresh:
     def _feature_set(self, spec: FeatureSetSpec, name: str) -> str:
         folder = f"{self.folder}/{name}"
         grains = [g for g in GRAINS if self._is_open(features.feature_table_path(folder, g))]
-        features.save_feature_tables(self.warehouse, spec.period, folder, grains, replace=True)
+        if grains:
+            features.save_feature_tables(self.warehouse, spec.period, folder, grains, replace=True)
         if self._is_open(features.feature_set_path(folder)):
             features.save_feature_set(self.warehouse, spec, folder, replace=True)
         return features.feature_set_path(folder)

@@ -1,6 +1,5 @@
 """The tables that the streaming jobs hold once a fact table has been replayed through them."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +8,15 @@ from zoneplan.queries import cycle
 from zoneplan.sources.scratch import scratch_dir
 from zoneplan.sources.warehouse import Warehouse
 from zoneplan.streaming import orders, riders, zone_metrics
-from zoneplan.streaming.job import StreamJob, replay
+from zoneplan.streaming.job import JobDefinition, replay
+
+# A replayed batch of orders spans months, so their tables are partitioned by four weeks.
+ORDER_PERIOD_DAYS = 28
 
 
 def stream_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest load of every order, with repeats and late corrections merged by id."""
-    return _replayed(spark, data_dir, "orders_fact", orders.current_orders).select(
+    return _replayed_orders(spark, data_dir, orders.current_orders).select(
         "id",
         "zone_code",
         "city_name",
@@ -28,12 +30,12 @@ def stream_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct delivered orders per zone, operating date and hour."""
-    return _replayed(spark, data_dir, "orders_fact", orders.order_volume)
+    return _replayed_orders(spark, data_dir, orders.order_volume)
 
 
 def stream_lateness_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's 14-day and 3-day late-order rates, for every date."""
-    return _replayed(spark, data_dir, "orders_fact", orders.lateness_rates)
+    return _replayed_orders(spark, data_dir, orders.lateness_rates)
 
 
 def stream_rider_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,9 @@ def stream_target_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, "zone_hourly", zone_metrics.target_alerts)
 
 
-def _replayed(
-    spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame, str], StreamJob]
-) -> DataFrame:
+def _replayed_orders(spark: SparkSession, data_dir: str, job: JobDefinition) -> DataFrame:
+    return _replayed(spark, data_dir, "orders_fact", partial(job, period_days=ORDER_PERIOD_DAYS))
+
+
+def _replayed(spark: SparkSession, data_dir: str, table: str, job: JobDefinition) -> DataFrame:
     return replay(Warehouse(spark, data_dir), table, job, scratch_dir(spark, "stream"))

@@ -2,15 +2,39 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zoneplan.sources import files
 from zoneplan.sources.tables import create_table
 
+# The session setting through which ``temporary_scratch`` names its subfolder to all threads.
+_SUBFOLDER = "spark.zoneplan.scratchSubfolder"
+
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, under the folder named by ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark).rstrip('/')}/zoneplan/{label}-{uuid.uuid4().hex}"
+    subfolder = spark.conf.get(_SUBFOLDER, "zoneplan")
+    return f"{_shared_folder(spark)}/{subfolder}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's scratch data in a newly made folder, and remove that folder afterwards.
+
+    DataFrames that read scratch data are of no use after the block, so save results inside it.
+    """
+    outer, own = spark.conf.get(_SUBFOLDER, "zoneplan"), f"zoneplan-{uuid.uuid4().hex}"
+    filesystem, own_folder = files.locate(spark, f"{_shared_folder(spark)}/{own}")
+    filesystem.mkdirs(own_folder)
+    spark.conf.set(_SUBFOLDER, own)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SUBFOLDER, outer)
+        filesystem.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -26,7 +50,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="zoneplan-"))

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from zoneplan.sources import files
 
+# It lies among a journal's kept rows, so that writing the next ones clears it.
+_PUBLISHED_MARKER = "kept/_PUBLISHED"
+
 
 def create_table(rows: DataFrame, path: str) -> DataFrame:
     """Save ``rows`` as a new table and return it; an existing table is an error."""
@@ -75,37 +78,31 @@ class KeyedTable:
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace whole rows, one per key, rewriting only the partitions they touch.
 
-        Swapping partitions is not atomic, so their new content is first saved in a journal, from
-        which ``recover`` finishes an upsert that was cut off.
+        Swapping partitions is not atomic, so their new content first goes to a journal: the
+        changes, and then the stored rows that stay. Once both are there the upsert counts as
+        done, because ``recover`` can finish it.
         """
         self.recover()
-        changes = changes.select(self.schema.names).persist()
-        try:
-            touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
-            if None in touched:
-                raise ValueError(f"rows for {self.path} have no {self.partition_by}")
+        changes = replace_table(changes.select(self.schema.names), self._journal("changed"))
+        touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
+        if None in touched:
+            raise ValueError(f"rows for {self.path} have no {self.partition_by}")
+        if touched:
             stored = self.read().where(F.col(self.partition_by).isin(touched))
-            merged = without_keys(stored, changes, self.keys).unionByName(changes)
-            merged.write.mode("overwrite").parquet(self._journal)
-        finally:
-            changes.unpersist()
-        self._publish()
+            replace_table(without_keys(stored, changes, self.keys), self._journal("kept"))
+            self._publish()
 
     def recover(self) -> None:
         """Finish an interrupted upsert. Call it before deriving changes from the stored rows."""
-        published = files.exists(self.spark, self._published_marker)
-        if not published and files.is_complete(self.spark, self._journal):
+        published = files.exists(self.spark, self._journal(_PUBLISHED_MARKER))
+        if not published and files.is_complete(self.spark, self._journal("kept")):
             self._publish()
 
     def _publish(self) -> None:
-        merged = self.spark.read.schema(self.schema).parquet(self._journal)
+        reader = self.spark.read.schema(self.schema)
+        merged = reader.parquet(self._journal("kept"), self._journal("changed"))
         replace_partitions(merged, self.path, self.partition_by)
-        files.touch(self.spark, self._published_marker)
-
-    @property
-    def _journal(self) -> str:
-        return f"{self.path}/_journal/rows"
+        files.touch(self.spark, self._journal(_PUBLISHED_MARKER))
 
-    @property
-    def _published_marker(self) -> str:
-        return f"{self._journal}/_PUBLISHED"
+    def _journal(self, part: str) -> str:
+        return f"{self.path}/_journal/{part}"

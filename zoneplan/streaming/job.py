@@ -39,6 +39,10 @@ class StreamJob:
         return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
 
 
+# Sets a job up from its feed and the folder that it keeps its table and checkpoint in.
+JobDefinition = Callable[[DataFrame, str], StreamJob]
+
+
 def read_feed(
     spark: SparkSession, table: str, landing_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -50,24 +54,32 @@ def read_feed(
 
 
 def replay(
-    warehouse: Warehouse,
-    table: str,
-    define_job: Callable[[DataFrame, str], StreamJob],
-    folder: str,
-    waves: int = 3,
+    warehouse: Warehouse, table: str, define_job: JobDefinition, folder: str, batches: int = 3
 ) -> DataFrame:
-    """Seed a job in a new ``folder`` with a table's history, and return the table it maintains.
+    """Feed a table's history to a job in a new ``folder``, and return the table it maintains.
 
-    The rows land unchanged, in ``waves`` of about equal size in order of arrival. The job catches
-    up and stops after each, so no batch holds the whole history and each resumes the one before.
+    A table of many files is streamed where it lies. One with fewer files than ``batches`` is
+    copied to a landing folder wave by wave, and the job stops and resumes between the waves.
     """
-    rows, landing_dir = warehouse.table(table), f"{folder}/landing"
-    arrival = F.unix_date(F.col(ARRIVAL_TIME[table]).cast("date"))
-    fractions = [wave / waves for wave in range(1, waves)]
-    cuts = rows.select(arrival.alias("day")).approxQuantile("day", fractions, 0.01)
-
-    for after, until in pairwise([float("-inf"), *cuts, float("inf")]):
-        rows.where((arrival > after) & (arrival <= until)).write.mode("append").parquet(landing_dir)
-        job = define_job(read_feed(warehouse.spark, table, landing_dir), folder)
+    spark, rows = warehouse.spark, warehouse.table(table)
+    files_per_batch = len(rows.inputFiles()) // batches
+    if files_per_batch:
+        job = define_job(read_feed(spark, table, warehouse.path(table), files_per_batch), folder)
+        job.catch_up()
+        return job.read_table()
+
+    landing_dir = f"{folder}/landing"
+    for wave in _waves(rows, ARRIVAL_TIME[table], batches):
+        wave.write.mode("append").parquet(landing_dir)
+        job = define_job(read_feed(spark, table, landing_dir), folder)
         job.catch_up()
     return job.read_table()
+
+
+def _waves(rows: DataFrame, arrival_time: str, count: int) -> list[DataFrame]:
+    """All of ``rows`` in parts of about equal size, in the order of their arrival."""
+    day = F.unix_date(F.col(arrival_time).cast("date"))
+    fractions = [wave / count for wave in range(1, count)]
+    cuts = rows.select(day.alias("day")).approxQuantile("day", fractions, 0.01)
+    bounds = pairwise([float("-inf"), *cuts, float("inf")])
+    return [rows.where((day > after) & (day <= until)) for after, until in bounds]
