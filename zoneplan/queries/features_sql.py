@@ -1,5 +1,8 @@
 """The feature queries in DuckDB SQL, with one plain range join per table."""
 
+from datetime import date
+
+from zoneplan.periods import month_start
 from zoneplan.queries.utilisation_sql import UTILISATION_HISTORY_SQL
 
 # Feature name: (aggregate, days). A window's filter goes where the braces are.
@@ -168,6 +171,12 @@ FEATURES_ZONE_TRAINING_SQL = _zone("2023-08-01", "2024-05-01", ">= DATE '2023-12
 FEATURES_HOUR_TRAINING_SQL = _hour("2023-08-01", "2024-05-01", ">= DATE '2023-12-01'")
 FEATURES_WEEKDAY_TRAINING_SQL = _weekday("2023-08-01", "2024-05-01", ">= DATE '2023-12-01'")
 
+_BACKFILLED = [
+    _hour(str(month_start(month, -6)), str(month), f"= DATE '{month}'")
+    for month in (date(2024, number, 1) for number in range(2, 10))
+]
+FEATURE_BACKFILL_RESUME_SQL = " UNION ALL ".join(f"({month})" for month in _BACKFILLED)
+
 OPEN_SLOTS_SQL = """
 SELECT DISTINCT zone_code, city_name,
     hour(start_of_period_local)::INT AS hour_of_day,
