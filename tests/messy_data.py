@@ -95,7 +95,8 @@ def messy_tables(seed: int) -> dict[str, list]:
 
 def _order(dice: _Dice, number: int) -> dict:
     zone = dice.choice([*ZONES, "A1", "A1", "A1", "A1"])
-    created = dice.moment(*dice.choice([("2023-07-28", "2024-09-02")] * 4 + [("2024-08-30", "2024-09-17")]))
+    spans = [("2023-07-28", "2024-09-02")] * 4 + [("2024-08-30", "2024-09-17")]
+    created = dice.moment(*dice.choice(spans))
     if dice.random() < 0.1:
         created = created.replace(day=1)
     times = {
@@ -121,7 +122,12 @@ def _order(dice: _Dice, number: int) -> dict:
 
 
 def _zone_hours(dice: _Dice) -> list[dict]:
-    spans = [("2023-08-29", "2024-09-02"), ("2024-05-20", "2024-09-02"), ("2024-07-11", "2024-07-25")]
+    spans = [
+        ("2023-08-29", "2024-09-02"),
+        ("2024-05-20", "2024-09-02"),
+        ("2024-07-11", "2024-07-25"),
+    ]
+    countries = ("Karvessa", "KARVESSA", " Karvessa", "Quorland", "Drovenia")
     rows = {}
     for _ in range(4500):
         zone_id, zone = dice.choice(list(enumerate(ZONES)))
@@ -131,7 +137,7 @@ def _zone_hours(dice: _Dice) -> list[dict]:
             "zone_id": zone_id,
             "zone_code": zone,
             "city_name": dice.spelling(ZONES[zone]) or ZONES[zone],
-            "country_name": dice.mostly("Karvessa", "KARVESSA", " Karvessa", "Quorland", "Drovenia"),
+            "country_name": dice.mostly(*countries),
             "cluster_name": dice.mostly("inner", "outer", ""),
             "start_of_period_local": start,
             "is_within_zone_hours": dice.mostly(True, False),
@@ -162,7 +168,9 @@ def _shift(dice: _Dice) -> dict:
         "rider_id": dice.mostly(dice.randrange(70)),
         "zone_code": dice.mostly(zone, "virtual_zone", rate=0.2),
         "city_name": dice.spelling(ZONES[zone]),
-        "starts_at_local": dice.mostly(dice.moment("2024-09-08", "2024-09-14").replace(microsecond=7)),
+        "starts_at_local": dice.mostly(
+            dice.moment("2024-09-08", "2024-09-14").replace(microsecond=7)
+        ),
         "hod": dice.mostly(dice.randrange(24), rate=0.2),
         "dow_num": dice.mostly(dice.randint(1, 7)),
     }

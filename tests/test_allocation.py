@@ -32,7 +32,10 @@ def play_by_hand(scores, turns):
 def test_the_draft_equals_playing_it_by_hand(spark, max_task_scores):
     dice = Random(0)
     markets = {
-        "busy": (150, [(None, 70), ("a", 30), ("b", 0), ("c", 25), (None, 60), ("d", 45), ("e", 45)]),
+        "busy": (
+            150,
+            [(None, 70), ("a", 30), ("b", 0), ("c", 25), (None, 60), ("d", 45), ("e", 45)],
+        ),
         "short of riders": (9, [(None, 20), ("f", 6), ("g", 6), (None, 5), ("h", 5)]),
         "no pool": (12, [(None, 0), ("i", 3)]),
         "no riders": (0, [(None, 2), ("j", 2)]),
@@ -50,14 +53,18 @@ def test_the_draft_equals_playing_it_by_hand(spark, max_task_scores):
         frame(spark, MARKETS, [(name, *market) for name, market in markets.items()]),
         max_task_scores,
     )
-    expected = [(name, *p) for name in markets for p in play_by_hand(scores[name], markets[name][1])]
+    expected = [
+        (name, *pick) for name in markets for pick in play_by_hand(scores[name], markets[name][1])
+    ]
     assert_same_rows(picks, expected)
 
 
 def test_hours_are_cut_down_exactly(spark):
     # 25 riders have exactly 1176 hours, while 378 have 17781.12, of which 17781 seat only 377.
-    zones = frame(spark, "market_zones", [("a", "M", "c", 1), ("b", "N", "c", 1), ("z", "O", "c", 1)])
-    needs = frame(spark, "market STRING, zone_code STRING, zone_need BIGINT", [("M", "a", 3), ("N", "b", 7)])
+    zones = frame(spark, "market_zones", [(market.lower(), market, "all", 1) for market in "MNO"])
+    needs = frame(
+        spark, "market STRING, zone_code STRING, zone_need BIGINT", [("M", "m", 3), ("N", "n", 7)]
+    )
     lines = frame(spark, "market STRING", [("M",)] * 25 + [("N",)] * 378 + [("O",)])
     targets = quotas.hour_targets(zones, needs, lines, Fraction("47.04"))
     assert_same_rows(
@@ -81,7 +88,8 @@ def test_the_first_line_that_passes_is_the_one_kept(spark):
         (5, "M", 0, "FLEET_A", "bad_rider_id"),
         (6, "M", None, None, "other_agency"),
     ]
-    verdicts = roster.roster_verdicts(frame(spark, "roster", [line[:4] for line in lines]), ["FLEET_A"])
+    sheet = frame(spark, "roster", [line[:4] for line in lines])
+    verdicts = roster.roster_verdicts(sheet, ["FLEET_A"])
     assert_same_rows(verdicts.drop("first_pref", "second_pref", "notes"), lines)
 
 
@@ -93,7 +101,7 @@ def test_a_rider_twice_in_a_market_is_an_error(spark):
 
 
 def test_the_weekly_job_repairs_the_saved_allocation_and_reports(spark, tmp_path):
-    preferences = {1: ("North", "North"), 2: ("South", "South"), 3: ("South", "South"), 4: ("any", None)}
+    preferences = {1: ["North"] * 2, 2: ["South"] * 2, 3: ["South"] * 2, 4: ["any", None]}
     warehouse = write_warehouse(
         spark,
         tmp_path,
@@ -105,10 +113,12 @@ def test_the_weekly_job_repairs_the_saved_allocation_and_reports(spark, tmp_path
     # Four riders of 10 hours: the north takes 3, the south has no full seat, and s2 lacks the most.
     needed = [("M", "n", 1, 12, 3, 8), ("M", "s1", 1, 12, 1, 1), ("M", "s2", 1, 12, 5, 1)]
     write_sheet(frame(spark, RIDERS_NEEDED, needed), f"{folder}/needed")
-    hand_kept = [warehouse.export_sheet(n, folder) for n in ("roster", "zone_regions", "shift_history")]
+    names = ("roster", "zone_regions", "shift_history")
+    hand_kept = [warehouse.export_sheet(name, folder) for name in names]
     sheets = jobs.AllocationSheets(*hand_kept, f"{folder}/needed")
 
-    final = jobs.run_weekly_allocation(warehouse, sheets, jobs.AllocationRules(("FLEET_A",), 10), folder)
+    rules = jobs.AllocationRules(("FLEET_A",), hours_per_rider=10)
+    final = jobs.run_weekly_allocation(warehouse, sheets, rules, folder)
 
     def saved(name, *columns):
         return spark.read.csv(f"{folder}/{name}", header=True, inferSchema=True).select(*columns)

@@ -22,7 +22,8 @@ def test_from_facts_to_live_targets(spark, messy, tmp_path):
     """)
     run(f"""
         set-targets {data} {month} --out {tmp_path}/july --model {messy.path("ret_model")}
-        --feature-set {tmp_path}/features/feature_set --equation-sheet {tmp_path}/fits/equation_sheet
+        --feature-set {tmp_path}/features/feature_set
+        --equation-sheet {tmp_path}/fits/equation_sheet
     """)
     saved = spark.read.parquet(f"{tmp_path}/july/targets")
     assert_matches_sql(saved, messy.root, targets_sql.MONTHLY_TARGET_REFRESH_SQL)
@@ -35,9 +36,11 @@ def test_from_facts_to_live_targets(spark, messy, tmp_path):
 def test_from_facts_to_the_allocation(spark, messy, tmp_path):
     common = f"--data {messy.root} --agencies FLEET_A FLEET_B"
     roster, zones, shifts = (
-        messy.export_sheet(name, str(tmp_path)) for name in ("roster", "zone_regions", "shift_history")
+        messy.export_sheet(name, str(tmp_path))
+        for name in ("roster", "zone_regions", "shift_history")
     )
-    run(f"rider-demand {common} --dates 2024-09-01 2024-09-15 --fleet-size 378 --out {tmp_path}/need")
+    fleet = "--dates 2024-09-01 2024-09-15 --fleet-size 378"
+    run(f"rider-demand {common} {fleet} --out {tmp_path}/need")
     run(f"""
         allocate {common} --roster {roster} --zones {zones} --shifts {shifts}
         --riders-needed {tmp_path}/need --hours-per-rider 47.04 --out {tmp_path}/week

@@ -40,7 +40,8 @@ def test_every_zone_gets_its_markets_weekdays_and_hours(spark, tmp_path):
 
 def test_half_a_rider_is_rounded_up_exactly(spark):
     zones = [("M", "a", 1), ("M", "b", 7), ("M", "c", 4)]
-    shares = fleet_shares(frame(spark, "market STRING, zone_code STRING, total_orders BIGINT", zones), 378)
+    profile = frame(spark, "market STRING, zone_code STRING, total_orders BIGINT", zones)
+    shares = fleet_shares(profile, 378)
     counts = dict(shares.select("zone_code", "expected_rider_count").collect())
     assert counts == {"a": 32, "b": 221, "c": 126}
 
@@ -48,7 +49,8 @@ def test_half_a_rider_is_rounded_up_exactly(spark):
 def test_weekly_rider_estimates_are_close_to_the_true_counts(spark, messy):
     _, rows = duckdb_rows(messy.root, demand_sql.ACTIVE_RIDERS_EXACT_SQL)
     exact = {row[:4]: row[4] for row in rows}
-    estimated = {row[:4]: row[4] for row in demand.active_riders_approx(spark, messy.root).collect()}
+    estimates = demand.active_riders_approx(spark, messy.root).collect()
+    estimated = {row[:4]: row[4] for row in estimates}
     assert estimated == pytest.approx(exact, rel=0.05, abs=2)
 
 

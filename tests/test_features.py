@@ -18,7 +18,6 @@ from zoneplan.operators.feature_catalog import (
 )
 from zoneplan.operators.feature_summaries import daily_summaries, zone_features_from_summaries
 from zoneplan.operators.features import OrderHistory
-from zoneplan.operators.orders import delivered_orders
 from zoneplan.plans import features as jobs
 from zoneplan.queries import cycle, features, features_sql
 
@@ -40,7 +39,7 @@ def assert_close_to_brute_force(table, orders, grain, rank_error, rate_error=0.0
     for row in rows:
         cell = cells[tuple(row[name] for name in grain.cell)]
         for feature in grain.features:
-            window = [o for o in cell if 1 <= (row.order_month - o["order_dt"]).days <= feature.days]
+            window = [o for o in cell if 0 < (row.order_month - o["order_dt"]).days <= feature.days]
             values = sorted(o[feature.measure] for o in window if o[feature.measure] is not None)
             found = row[feature.name]
             if not values:
@@ -60,6 +59,8 @@ def assert_close_to_brute_force(table, orders, grain, rank_error, rate_error=0.0
 def busy_zone(spark):
     """Sixty thousand delivered orders of one zone and hour, with hardly any value repeated."""
     scattered = "pmod(xxhash64(id), 1000000)"
+    whole_minutes = ("rider_to_restaurant_mins", "resto_customer_mins", "fpt")
+    fractional = ("aod", "erat", "temperature", "wait_at_customer")
     return (
         spark.range(60_000)
         .withColumn("order_dt", F.expr("date_sub(DATE '2024-07-01', int(id % 20))"))
@@ -71,8 +72,8 @@ def busy_zone(spark):
             "trunc(order_dt, 'month') AS order_month",
             "12 AS delivered_hour_of_day",
             "'Mon' AS week_of_day",
-            *(f"{scattered} AS {c}" for c in ("rider_to_restaurant_mins", "resto_customer_mins", "fpt")),
-            *(f"{scattered} / 9999 AS {c}" for c in ("aod", "erat", "temperature", "wait_at_customer")),
+            *(f"{scattered} AS {name}" for name in whole_minutes),
+            *(f"{scattered} / 9999 AS {name}" for name in fractional),
             "int(id % 3 = 0) AS late_by_5_mins",
             "int(id % 9 = 0) AS late_by_10_mins",
         )
@@ -101,7 +102,7 @@ def test_a_rate_counts_every_row_but_each_order_once(spark):
 def test_zones_of_the_month_get_the_hours_of_all_zones(spark):
     orders = [order("2024-07-01 12:00"), order("2024-02-01 03:00", zone_code="A2")]
     rows = july_table(spark, BY_HOUR, orders)
-    assert sorted((row.zone_code, row.delivered_hour_of_day) for row in rows) == [("A1", 3), ("A1", 12)]
+    assert sorted((r.zone_code, r.delivered_hour_of_day) for r in rows) == [("A1", 3), ("A1", 12)]
 
 
 def test_weekday_features_pool_a_zones_city_spellings(spark):
@@ -112,7 +113,8 @@ def test_weekday_features_pool_a_zones_city_spellings(spark):
         order("2024-07-01 12:00", city_name=None),
     ]
     rows = july_table(spark, BY_WEEKDAY, orders)
-    assert {r.city_name: r.p50_eod_last_180_dys_same_hr_wod for r in rows} == {"Alder": 35, None: 35}
+    medians = {row.city_name: row.p50_eod_last_180_dys_same_hr_wod for row in rows}
+    assert medians == {"Alder": 35, None: 35}
 
 
 def test_a_zone_with_a_quiet_first_day_only_gets_features_in_the_all_zones_set(spark, tmp_path):
@@ -122,8 +124,9 @@ def test_a_zone_with_a_quiet_first_day_only_gets_features_in_the_all_zones_set(s
         orders_fact=[order("2024-06-30 12:00", erat=9.0)],
         zone_hourly=[zone_hour("2024-07-20 12:00")],
     )
-    assert features.feature_set_prediction(spark, warehouse.root).first().avg_erat_last_5_dys is None
-    assert features.feature_set_all_open_zones(spark, warehouse.root).first().avg_erat_last_5_dys == 9
+    usual = features.feature_set_prediction(spark, warehouse.root).first()
+    complete = features.feature_set_all_open_zones(spark, warehouse.root).first()
+    assert (usual.avg_erat_last_5_dys, complete.avg_erat_last_5_dys) == (None, 9)
 
 
 @pytest.mark.parametrize("grain", GRAINS, ids=lambda grain: grain.name)
@@ -145,7 +148,13 @@ def test_a_crowded_cell_is_never_gathered_and_stays_exact(busy_zone):
     [
         (features.features_hour_approx, features.features_hour_training, BY_HOUR, 0.01, 0),
         (features.features_weekday_approx, features.features_weekday_training, BY_WEEKDAY, 0.01, 0),
-        (features.features_zone_from_summaries, features.features_zone_training, BY_ZONE, 0.02, 0.05),
+        (
+            features.features_zone_from_summaries,
+            features.features_zone_training,
+            BY_ZONE,
+            0.02,
+            0.05,
+        ),
     ],
     ids=["hour", "weekday", "zone"],
 )

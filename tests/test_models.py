@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, leaf, split
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from zoneplan.operators import training
 from zoneplan.operators.feature_catalog import FEATURE_NAMES
-from zoneplan.operators.feature_sets import PREDICTION_SET_SCHEMA
+from zoneplan.operators.feature_sets import LABEL, PREDICTION_SET_SCHEMA
 from zoneplan.operators.scoring import limit_scores, score_with_trees
 from zoneplan.operators.training import BoostingSettings
 from zoneplan.plans.models import score_with_saved_model, train_and_save
-from zoneplan.queries import features, models
+from zoneplan.queries import features, models, models_sql
 
 SIGNAL, NOISE, CONSTANT, *ABSENT = FEATURE_NAMES
 LABELLED_SCHEMA = f"{PREDICTION_SET_SCHEMA}, order_month DATE, ret_avg DOUBLE"
@@ -66,7 +66,7 @@ def test_scores_are_capped_by_city_and_then_floored(spark):
 
 
 def test_a_new_model_beats_the_mean_on_the_held_out_month(spark, sample):
-    training_mean = features.feature_set_training(spark, sample.root).agg(F.avg("ret_avg")).first()[0]
+    (training_mean,) = features.feature_set_training(spark, sample.root).agg(F.avg(LABEL)).first()
     rows = models.ret_model_train(spark, sample.root).collect()
     assert all(isfinite(row.ret_pred) for row in rows)
     assert len(rows) == features.feature_set_oot(spark, sample.root).count()
@@ -75,6 +75,16 @@ def test_a_new_model_beats_the_mean_on_the_held_out_month(spark, sample):
     assert rmse(row.ret_pred - row.ret_avg for row in labelled) < 0.9 * baseline
 
 
+def test_the_comparison_repeats_the_saved_models_validation_beside_a_better_model(spark, sample):
+    compared = models.ret_model_comparison(spark, sample.root)
+    saved = compared.selectExpr("city_name", "n_rows", "mae_saved AS mae", "rmse_saved AS rmse")
+    sql = f"SELECT city_name, n_rows, mae, rmse FROM ({models_sql.SAVED_MODEL_VALIDATION_SQL})"
+    assert_matches_sql(saved, sample.root, sql)
+    rows = compared.collect()
+    assert all(row.retrained_is_better == (row.rmse_retrained < row.rmse_saved) for row in rows)
+    assert sum(row.n_rows * (row.rmse_saved**2 - row.rmse_retrained**2) for row in rows) > 0
+
+
 def test_a_saved_model_predicts_like_the_fitted_one_and_learns_from_nulls(toy_set, tmp_path):
     train_and_save(toy_set, f"{tmp_path}/model", TINY)
     scored = score_with_saved_model(toy_set, f"{tmp_path}/model")
@@ -108,7 +118,8 @@ def test_tuning_equals_separate_fits_on_the_earlier_months(toy_set):
     candidates = [BoostingSettings(1, 2, min_leaf_rows=1), TINY]
     months = [date(2024, month, 1) for month in (1, 2, 3, 4)]
     trials = training.tune(toy_set, months, candidates).collect()
-    assert [(t.candidate_no, t.test_month.month) for t in trials] == [(1, 2), (1, 3), (2, 2), (2, 3)]
+    tried = [(trial.candidate_no, trial.test_month.month) for trial in trials]
+    assert tried == [(1, 2), (1, 3), (2, 2), (2, 3)]
 
     labelled = toy_set.where("ret_avg IS NOT NULL")
     for trial in trials:

@@ -117,6 +117,7 @@ def test_a_cluster_must_name_its_shared_folder():
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert scratch_dir(cluster({"spark.checkpoint.dir": "hdfs:///c/"}), "x").startswith("hdfs:///c/z")
+    named = cluster({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_dir(named, "x").startswith("hdfs:///shared/zoneplan/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_dir(cluster({}), "x")

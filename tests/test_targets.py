@@ -28,7 +28,8 @@ def slots(spark, rows):
 
 
 def brief(rows, *more):
-    return rows.select("zone_code", "weekday_no", "hour_of_day", "shift_name", "throughput_target", *more)
+    columns = ["zone_code", "weekday_no", "hour_of_day", "shift_name", "throughput_target"]
+    return rows.select(*columns, *more)
 
 
 def test_sheet_lines_expand_to_the_first_named_cluster_and_the_last_line_wins(spark):
@@ -45,10 +46,15 @@ def test_sheet_lines_expand_to_the_first_named_cluster_and_the_last_line_wins(sp
 
 
 def test_gaps_take_the_citys_shift_and_its_unrounded_mean(spark):
-    proposed = [("A1", 1, 12, LUNCH, 0.125), ("A1", 1, 13, LUNCH, 1.004), ("A2", 1, 13, LUNCH, None)]
+    proposed = [
+        ("A1", 1, 12, LUNCH, 0.125),
+        ("A1", 1, 13, LUNCH, 1.004),
+        ("A2", 1, 13, LUNCH, None),
+    ]
     unmatched = [("A3", 1, 12, None, None), ("A3", 1, 3, None, None)]
     current = slots(spark, proposed + unmatched).drop("shift_name", "throughput_target")
-    filled = throughput.fill_targets(current, slots(spark, proposed), frame(spark, "city_settings", []))
+    no_rules = frame(spark, "city_settings", [])
+    filled = throughput.fill_targets(current, slots(spark, proposed), no_rules)
     assert_same_rows(
         brief(filled, "target_source"),
         [
@@ -91,7 +97,8 @@ def test_the_monthly_job_exports_all_rows_and_reports_what_is_wrong(spark, messy
 
     export = spark.read.csv(f"{folder}/throughput_targets_July", header=True, inferSchema=True)
     assert export.columns == ["zone_id", "iso_weekday", "hour", "throughput_target"]
-    assert_same_rows(export, derived.select("zone_id", "weekday_no", "hour_of_day", "throughput_target"))
+    exported = ["zone_id", "weekday_no", "hour_of_day", "throughput_target"]
+    assert_same_rows(export, derived.select(exported))
     unparsable = read_sheet(spark, f"{folder}/unparsable_equations", EQUATIONS)
     assert sorted(row.line_no for row in unparsable.collect()) == [3, 4, 7, 10]
     missing = read_sheet(spark, f"{folder}/missing_targets", TARGETS)
@@ -101,7 +108,8 @@ def test_the_monthly_job_exports_all_rows_and_reports_what_is_wrong(spark, messy
 
 def test_publishing_deletes_nothing_and_may_be_repeated(spark, tmp_path):
     path = f"{tmp_path}/live"
-    jobs.start_live_targets(slots(spark, [(z, 1, 12, LUNCH, None) for z in ("A1", "A2", "A3")]), path)
+    in_force = slots(spark, [(zone, 1, 12, LUNCH, None) for zone in ("A1", "A2", "A3")])
+    jobs.start_live_targets(in_force, path)
     new = slots(spark, [(z, 1, 12, LUNCH, t) for z, t in [("A1", 2.0), ("A2", None), ("A4", 4.0)]])
     expected = [
         ("A1", 2.0, 9.0, "updated"),
@@ -110,14 +118,16 @@ def test_publishing_deletes_nothing_and_may_be_repeated(spark, tmp_path):
         ("A4", 4.0, None, "inserted"),
     ]
     live = jobs.publish_targets(new, path)
-    assert_same_rows(live.select("zone_code", "live_target", "previous_target", "merge_action"), expected)
+    columns = ["zone_code", "live_target", "previous_target", "merge_action"]
+    assert_same_rows(live.select(columns), expected)
     again = jobs.publish_targets(new, path)
     assert_same_rows(again.select("zone_code", "live_target"), [row[:2] for row in expected])
 
 
 def test_a_stopped_refresh_resumes_without_redoing_finished_stages(messy, tmp_path, monkeypatch):
     histories = cycle.LONG_HISTORY, cycle.RECENT_HISTORY
-    refresh = MonthlyRefresh(messy, cycle.TARGETS, *histories, messy.path("ret_model"), str(tmp_path))
+    model = messy.path("ret_model")
+    refresh = MonthlyRefresh(messy, cycle.TARGETS, *histories, model, str(tmp_path))
 
     def stop(*_, **__):
         raise InterruptedError

@@ -115,4 +115,5 @@ def test_the_job_publishes_its_sheets_and_protects_the_histories(spark, messy, t
     small = read_sheet(spark, f"{tmp_path}/fits_small", fits.schema)
     assert {row.cluster_assigned for row in small.collect()} == {"Béla", "Elm"}
     lines = sorted(read_sheet(spark, jobs.equation_sheet_path(str(tmp_path)), EQUATIONS).collect())
-    assert [line[1:] for line in lines] == sorted(fits.select("cluster_assigned", "equation").collect())
+    published = sorted(fits.select("cluster_assigned", "equation").collect())
+    assert [line[1:] for line in lines] == published

@@ -213,7 +213,8 @@ def _save_feature_set(warehouse: Warehouse, spec: FeatureSetSpec, args: Namespac
 
 def _holidays(args: Namespace) -> tuple[Holiday, ...]:
     return tuple(
-        Holiday(country, DateRange(*map(date.fromisoformat, days))) for country, *days in args.holiday
+        Holiday(country, DateRange(*map(date.fromisoformat, days)))
+        for country, *days in args.holiday
     )
 
 

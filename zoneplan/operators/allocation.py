@@ -67,7 +67,8 @@ def greedy_allocation(
         return F.aggregate(turn["zones"], rank.cast("long"), lambda sum_, z: sum_ + shifts_in(z))
 
     markets = materialize(_turns_per_market(targets), "draft-turns")
-    scored = riders.join(markets, "market").select(*RIDER, F.transform("turns", score).alias("scores"))
+    scores = F.transform("turns", score).alias("scores")
+    scored = riders.join(markets, "market").select(*RIDER, scores)
     turns = markets.select("market", F.posexplode("turns").alias("turn", "taken_by"))
     return (
         draft(scored, markets, max_task_scores)
@@ -88,7 +89,7 @@ def zone_gaps(demand: DataFrame, allocation: DataFrame) -> DataFrame:
 
 
 def place_leftovers(riders: DataFrame, greedy: DataFrame, demand: DataFrame) -> DataFrame:
-    """All riders: those whom no zone picked go to the neediest zone on their list, if they have one."""
+    """All riders; those whom no zone picked go to the neediest zone on their list, if any."""
     placed_by = """
         CASE WHEN zone_code IS NOT NULL THEN 'greedy'
              WHEN neediest_zone IS NOT NULL THEN 'leftover'
@@ -108,7 +109,9 @@ def flag_mismatches(allocation: DataFrame, riders: DataFrame, zone_regions: Data
 
     A zone without a region, like no zone at all, suits only a rider who left a preference blank.
     """
-    regions = mapped_zones(zone_regions).groupBy(ZONE).agg(F.collect_set("region_name").alias("regions"))
+    regions = (
+        mapped_zones(zone_regions).groupBy(ZONE).agg(F.collect_set("region_name").alias("regions"))
+    )
     suits = """
         exists(coalesce(regions, array(NULL)),
                region -> region <=> first_region OR region <=> second_region)
@@ -167,10 +170,11 @@ def _with_neediest_zone(riders: DataFrame, gaps: DataFrame) -> DataFrame:
     """
     choice = ["market", "first_region", "second_region"]
     lists = riders.select(*choice, wish_list().alias("zones")).distinct()
+    by_rank = F.expr("struct(gap_rank IS NULL, gap_rank, position)")
     neediest = (
         lists.select(*choice, F.posexplode("zones").alias("position", "zone_code"))
         .join(gaps.select(*ZONE, "gap_rank"), ZONE, "left")
         .groupBy(choice)
-        .agg(F.expr("min_by(zone_code, struct(gap_rank IS NULL, gap_rank, position)) AS neediest_zone"))
+        .agg(F.min_by("zone_code", by_rank).alias("neediest_zone"))
     )
     return riders.join(neediest, choice, "left").select(*RIDER, "neediest_zone")

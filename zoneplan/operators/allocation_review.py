@@ -5,6 +5,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from zoneplan.operators.allocation import flag_mismatches, zone_gaps
+from zoneplan.operators.profiling import stack
 from zoneplan.operators.quotas import hours_of
 from zoneplan.operators.roster import RIDER
 
@@ -44,3 +46,25 @@ def zone_moves(riders: DataFrame, final: DataFrame) -> DataFrame:
         .groupBy("market", "from_zone", "to_zone")
         .agg(F.count("*").alias("riders"))
     )
+
+
+def repair_effect(
+    riders: DataFrame, final: DataFrame, demand: DataFrame, zone_regions: DataFrame
+) -> DataFrame:
+    """Both checks of an allocation per market, before and after repair.
+
+    Repair clears flags by taking riders out of the zones that picked them, so it can raise the
+    ``shortage``: the riders whom the understaffed zones lack.
+    """
+
+    def checks(zone: str) -> DataFrame:
+        allocation = final.selectExpr(*RIDER, f"{zone} AS zone_code")
+        flags = flag_mismatches(allocation, riders, zone_regions).groupBy("market")
+        gaps = zone_gaps(demand, allocation).where("gap > 0").groupBy("market")
+        return (
+            flags.agg(F.count("*").alias("riders"), F.count_if("flagged").alias("flagged"))
+            .join(gaps.agg(F.sum("gap").alias("shortage")), "market", "left")
+            .fillna(0, ["shortage"])
+        )
+
+    return stack("stage", {"before": checks("zone_before"), "after": checks("zone_code")})

@@ -30,7 +30,9 @@ def agency_contracts(contracts: DataFrame, agencies: Sequence[str]) -> DataFrame
     return booked.where(F.col("rider_ops_code").isin(*agencies))
 
 
-def bookings(contracts: DataFrame, agencies: Sequence[str], dates: DateRange = ALL_DATES) -> DataFrame:
+def bookings(
+    contracts: DataFrame, agencies: Sequence[str], dates: DateRange = ALL_DATES
+) -> DataFrame:
     """Each agency contract's zone, starting hour, rider and minutes."""
     return (
         agency_contracts(contracts, agencies)
@@ -167,5 +169,8 @@ def _with_fleet_share(zones: DataFrame, fleet_size: int) -> DataFrame:
     in_market = F.sum(orders).over(Window.partitionBy("market"))
     halves = whole_quotient([2 * fleet_size, orders], [in_market])
     return zones.withColumns(
-        {"order_share": orders / in_market, "expected_rider_count": whole_quotient([halves + 1], [2])}
+        {
+            "order_share": orders / in_market,
+            "expected_rider_count": whole_quotient([halves + 1], [2]),
+        }
     )

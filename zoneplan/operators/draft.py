@@ -26,7 +26,9 @@ PICKS_SCHEMA = "market STRING, rider_id BIGINT, turn INT, score BIGINT"
 _LAST = 2**63 - 1
 
 
-def draft(riders: DataFrame, markets: DataFrame, max_task_scores: int = MAX_TASK_SCORES) -> DataFrame:
+def draft(
+    riders: DataFrame, markets: DataFrame, max_task_scores: int = MAX_TASK_SCORES
+) -> DataFrame:
     """The riders who get placed, each with the ``turn`` (from 0) and ``score`` of their pick.
 
     ``riders`` has market, rider_id and ``scores``, an array with one entry per turn. ``markets``
@@ -72,7 +74,8 @@ def _draft_within_tasks(riders: DataFrame, markets: DataFrame) -> DataFrame:
 
 def _draft_across_tasks(riders: DataFrame, markets: DataFrame, max_task_scores: int) -> DataFrame:
     """Play the same turn of all markets at once, saving the riders' state after each."""
-    turn_count, score_count = markets.selectExpr("max(size(turns))", "sum(size * size(turns))").first()
+    extent = markets.selectExpr("max(size(turns))", "sum(size * size(turns))")
+    turn_count, score_count = extent.first()
     blocks = riders.repartitionByRange(score_count // max_task_scores + 1, "market", "rider_id")
     free = materialize(
         blocks.selectExpr(
@@ -83,7 +86,9 @@ def _draft_across_tasks(riders: DataFrame, markets: DataFrame, max_task_scores:
     picks = []
     for number in range(turn_count):
         turn = markets.where(f"size(turns) > {number}").selectExpr(
-            "market", f"turns[{number}].zone_code IS NULL AS forms_pool", f"turns[{number}].seats AS seats"
+            "market",
+            f"turns[{number}].zone_code IS NULL AS forms_pool",
+            f"turns[{number}].seats AS seats",
         )
         # A rider who is not eligible has no score, which ranks last and is never taken.
         scored = free.join(turn, "market").selectExpr(
@@ -110,7 +115,8 @@ def _with_place(scored: DataFrame) -> DataFrame:
     group = ["market", "standing", "block"]
     rows = scored.withColumn("standing", F.coalesce(-F.col("score"), F.lit(_LAST)))
     up_to_here = F.sum("count").over(Window.partitionBy("market").orderBy("standing", "block"))
-    offsets = rows.groupBy(group).count().select(*group, (up_to_here - F.col("count")).alias("ahead"))
+    ahead = up_to_here - F.col("count")
+    offsets = rows.groupBy(group).count().select(*group, ahead.alias("ahead"))
     in_group = F.row_number().over(Window.partitionBy(group).orderBy("rider_id"))
     placed = rows.join(offsets, group).withColumn("place", F.col("ahead") + in_group)
     return placed.drop("standing", "ahead")

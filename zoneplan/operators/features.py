@@ -81,19 +81,23 @@ def stage_orders(order_facts: DataFrame, dates: DateRange, grains: Sequence[Grai
 class OrderHistory:
     """The delivered orders of one period, from which feature tables of any grain are built.
 
-    Creating it counts the orders per zone, month, hour and weekday. That census supplies the rows
-    of the tables and shows how large the cells are. If none has more than ``max_cell_orders``,
-    each is ranked by one task; otherwise ``binned_percentiles`` spreads the cells over many tasks.
-    Percentiles are exact either way.
+    A census of the orders per zone, month, hour and weekday supplies the rows of the tables and
+    shows how large the cells are. If none has more than ``max_cell_orders``, each is ranked by one
+    task; otherwise ``binned_percentiles`` spreads the cells over many tasks. Percentiles are exact
+    either way. The census is saved, unless the orders are ``staged`` and so cheap to read again.
     """
 
-    def __init__(self, orders: DataFrame, max_cell_orders: int = MAX_CELL_ORDERS) -> None:
+    def __init__(
+        self, orders: DataFrame, staged: bool = False, max_cell_orders: int = MAX_CELL_ORDERS
+    ) -> None:
         self._orders = orders
         self._max_cell_orders = max_cell_orders
-        self._census = materialize(orders.groupBy(BY_WEEKDAY.keys).count(), "order-census")
-        self._order_count, self._last_month, self._hours_of_week = self._census.selectExpr(
-            "coalesce(sum(count), 0)", "max(order_month)", f"collect_set(struct({HOUR}, {WEEKDAY}))"
-        ).first()
+        if staged:
+            self._census = orders.withColumn("count", F.lit(1))
+        else:
+            self._census = materialize(orders.groupBy(BY_WEEKDAY.keys).count(), "order-census")
+        totals = F.sum("count").alias("orders"), F.max("order_month").alias("last_month")
+        self._hours_of_week = self._census.groupBy(HOUR, WEEKDAY).agg(*totals).collect()
 
     def feature_table(
         self, grain: Grain, months: DateRange, rank_error: float | None = None
@@ -123,7 +127,8 @@ class OrderHistory:
         is null. ``rank_error`` lets percentiles be off by that fraction of a window's values.
         """
         if months.first and not months.last:
-            months = DateRange(months.first, max(months.first, self._last_month or months.first))
+            last_months = (seen.last_month for seen in self._hours_of_week)
+            months = DateRange(months.first, max([months.first, *last_months]))
         for part in self._feature_parts(grain, months, rank_error):
             rows = rows.join(part, [*grain.cell, "order_month"], "left")
         return rows
@@ -150,7 +155,7 @@ class OrderHistory:
             yield _rates_of_crowded_cells(orders, keys, rates, months)
 
     def _has_crowded_cell(self, grain: Grain) -> bool:
-        if self._order_count <= self._max_cell_orders:
+        if sum(seen.orders for seen in self._hours_of_week) <= self._max_cell_orders:
             return False
         cells = self._census.groupBy(*grain.cell).agg(F.sum("count").alias("orders"))
         return not cells.where(F.col("orders") > self._max_cell_orders).isEmpty()
@@ -184,7 +189,8 @@ def _aggregates(
         if feature.statistic is Statistic.RATE:
             return f"try_divide(sum({values}) {window}, size(collect_set(id) {window}))"
         if rank_error:
-            return f"approx_percentile({values}, {feature.fraction}, {ceil(1 / rank_error)}) {window}"
+            accuracy = ceil(1 / rank_error)
+            return f"approx_percentile({values}, {feature.fraction}, {accuracy}) {window}"
         return f"percentile({values}, {feature.fraction}) {window}"
 
     columns = [F.expr(f"{aggregate(feature)} AS {feature.name}") for feature in features]

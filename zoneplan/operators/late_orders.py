@@ -35,5 +35,5 @@ def feature_changes(
     # The month itself, its history, and one more: three months can be shorter than 90 days.
     looked_back_on = [F.add_months("order_month", -n) for n in range(BY_ZONE.history_months + 2)]
     needed = affected.withColumn("order_month", F.explode(F.array(*looked_back_on)))
-    history = OrderHistory(materialize(orders.join(needed, BY_ZONE.keys, "left_semi"), "orders"))
-    return history.with_features(affected, BY_ZONE, months)
+    relevant = materialize(orders.join(needed, BY_ZONE.keys, "left_semi"), "orders")
+    return OrderHistory(relevant, staged=True).with_features(affected, BY_ZONE, months)

@@ -25,11 +25,12 @@ def daily_lateness(flags: DataFrame) -> DataFrame:
     summed up per day and gap before they are repeated for the dates that look back on them.
     """
     sums = [F.sum(flag).alias(flag) for flag in _FLAGS]
-    previous_day = F.lag("order_dt").over(Window.partitionBy(*BY_ZONE.cell, "id").orderBy("order_dt"))
+    days_of_order = Window.partitionBy(*BY_ZONE.cell, "id").orderBy("order_dt")
+    gap = F.datediff("order_dt", F.lag("order_dt").over(days_of_order))
     days = (
         flags.groupBy(*BY_ZONE.cell, "id", "order_dt")
         .agg(*sums)
-        .withColumn("gap", F.least(F.datediff("order_dt", previous_day), F.lit(LONGEST_WINDOW_DAYS)))
+        .withColumn("gap", F.least(gap, F.lit(LONGEST_WINDOW_DAYS)))
         .groupBy(*BY_ZONE.cell, "order_dt", "gap")
         .agg(F.count("*").alias("orders"), *sums)
     )

@@ -28,8 +28,8 @@ OBSERVED = ("aod_avg", "ur_zone_corrected")
 def regression_rows(long: DataFrame, recent: DataFrame, city_settings: DataFrame) -> DataFrame:
     """The usable rows of small cities from the recent history, and all others from the long one."""
     small = city_settings.where("is_small").selectExpr("city_name AS cluster_assigned")
-    of_small = recent.join(small, "cluster_assigned", "left_semi").withColumn("segment", F.lit(SMALL))
-    of_big = long.join(small, "cluster_assigned", "left_anti").withColumn("segment", F.lit(BIG))
+    of_small = recent.join(small, "cluster_assigned", "semi").withColumn("segment", F.lit(SMALL))
+    of_big = long.join(small, "cluster_assigned", "anti").withColumn("segment", F.lit(BIG))
     return usable_for_regression(of_small.unionByName(of_big))
 
 

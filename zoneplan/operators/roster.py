@@ -81,7 +81,8 @@ def wish_list() -> Column:
 
 def preference_sheet(preferences: DataFrame) -> DataFrame:
     """The preferences with their zones as comma-separated text."""
-    return preferences.withColumns({c: F.array_join(c, ",") for c in ("first_zones", "second_zones")})
+    lists = ("first_zones", "second_zones")
+    return preferences.withColumns({zones: F.array_join(zones, ",") for zones in lists})
 
 
 def active_shift_history(shifts: DataFrame, riders: DataFrame) -> DataFrame:
@@ -101,7 +102,8 @@ def active_shift_history(shifts: DataFrame, riders: DataFrame) -> DataFrame:
     placeholders = active.join(worked.select(RIDER).distinct(), RIDER, "left_anti").selectExpr(
         *RIDER, f"'{NEW_RIDER_ZONE}' AS zone_code", "0L AS slot_id", "0 AS hod", "true AS is_new"
     )
-    return worked.join(active, RIDER, "left_semi").unionByName(placeholders, allowMissingColumns=True)
+    of_active = worked.join(active, RIDER, "left_semi")
+    return of_active.unionByName(placeholders, allowMissingColumns=True)
 
 
 def with_last_week(riders: DataFrame, shifts: DataFrame) -> DataFrame:
@@ -155,7 +157,8 @@ def zone_sheet_faults(
         "unknown_region": unknown,
     }
     markets = preferences.select("market").distinct()
-    return stack("problem", faults).join(markets, "market").select("market", "problem", "subject", "n")
+    relevant = stack("problem", faults).join(markets, "market")
+    return relevant.select("market", "problem", "subject", "n")
 
 
 def _of_agency(agencies: Sequence[str]) -> Column:

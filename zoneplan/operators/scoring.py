@@ -33,7 +33,7 @@ def score_with_trees(
     for number, leaves in enumerate(_passes(trees, max_pass_characters)):
         if number:
             scored = materialize(scored, "partial-scores")
-        # A chain of + would compile into one method too long for the JIT, and run four times slower.
+        # A chain of + would become one method too long for the JIT, and run four times slower.
         running_sum = f"aggregate(array({leaves}), {SCORE}, (so_far, leaf) -> so_far + leaf)"
         scored = scored.withColumn(SCORE, F.expr(running_sum))
     return scored
@@ -57,6 +57,17 @@ def validation_by_city(scored: DataFrame) -> DataFrame:
     return metrics.select("city_name", "n_rows", "mae", "mape", "rmse", "r2", "overprediction_pct")
 
 
+def compare_models(saved: DataFrame, retrained: DataFrame) -> DataFrame:
+    """Two models' ``validation_by_city`` side by side, and whether the new one's RMSE is lower."""
+
+    def errors(validation: DataFrame, model: str) -> DataFrame:
+        named = (f"{measure} AS {measure}_{model}" for measure in ("mae", "rmse"))
+        return validation.selectExpr("city_name", "n_rows", *named)
+
+    both = errors(saved, "saved").join(errors(retrained, "retrained"), ["city_name", "n_rows"])
+    return both.withColumn("retrained_is_better", F.expr("rmse_retrained < rmse_saved"))
+
+
 def _passes(trees: DataFrame, max_characters: int) -> Iterator[str]:
     """The trees as lists of SQL expressions, each list ending once it is long enough."""
     expressions, characters = [], 0

@@ -44,7 +44,8 @@ def stage_totals(current: DataFrame, proposed: DataFrame, targets: DataFrame) ->
     def totals(rows: DataFrame, **column_of_stage: str) -> DataFrame:
         stages = ", ".join(
             f"""struct('{stage}' AS stage, count(*) AS n_rows,
-                count(*) - count({column}) AS n_missing, coalesce(sum({column}), 0) AS target_sum)"""
+                count(*) - count({column}) AS n_missing,
+                coalesce(sum({column}), 0) AS target_sum)"""
             for stage, column in column_of_stage.items()
         )
         return rows.agg(F.expr(f"array({stages}) AS stages")).select(F.inline("stages"))

@@ -109,6 +109,7 @@ def fill_targets(current: DataFrame, proposed: DataFrame, city_settings: DataFra
     city's mean target for that weekday and shift. ``target_source`` tells the cases apart.
     """
     slot = ["city_name", "zone_code", "weekday_no", "hour_of_day"]
+    proposals = proposed.selectExpr(*slot, "shift_name", "throughput_target AS proposal")
     same_hour = Window.partitionBy("city_name", "weekday_no", "hour_of_day")
     same_shift = Window.partitionBy("city_name", "weekday_no", "shift_name")
     filled = F.coalesce("proposal", F.avg("proposal").over(same_shift))
@@ -119,7 +120,7 @@ def fill_targets(current: DataFrame, proposed: DataFrame, city_settings: DataFra
     """
     return (
         current.join(city_settings.where("no_targets"), "city_name", "left_anti")
-        .join(proposed.selectExpr(*slot, "shift_name", "throughput_target AS proposal"), slot, "left")
+        .join(proposals, slot, "left")
         .repartition("city_name")
         .withColumn("shift_name", F.coalesce("shift_name", F.max("shift_name").over(same_hour)))
         .withColumn("throughput_target", F.bround(filled, 2))
@@ -160,7 +161,7 @@ def as_live_table(current: DataFrame) -> DataFrame:
 
 
 def merge_live_targets(live: DataFrame, targets: DataFrame) -> DataFrame:
-    """The live table after publishing ``targets``; a slot without a new target keeps its old one."""
+    """The live table after publishing ``targets``; a slot without a new target keeps the old."""
     old = live.selectExpr(*TARGET_KEYS, "live_target AS previous_target", "true AS was_live")
     new = targets.where("throughput_target IS NOT NULL").select(*TARGET_KEYS, "throughput_target")
     action = """

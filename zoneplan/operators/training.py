@@ -83,7 +83,7 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def feature_importance(model: PipelineModel, feature_set: DataFrame) -> DataFrame:
-    """Each feature's share of the error that the model removed, and in how many rows it is known."""
+    """Each feature's share of the error that the model removed, and the rows that have it."""
     shares = dict(zip(FEATURE_NAMES, model.stages[-1].featureImportances.toArray().tolist()))
     ranked = sorted(FEATURE_NAMES, key=lambda name: (-shares[name], name))
     rows = ", ".join(

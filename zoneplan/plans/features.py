@@ -33,7 +33,7 @@ def order_histories(
     staged = stage_orders(orders, ranges[0], grains)
     histories = concurrently(
         orders.sparkSession,
-        (partial(OrderHistory, staged.where(dated_within(dates))) for dates in ranges),
+        (partial(OrderHistory, staged.where(dated_within(dates)), staged=True) for dates in ranges),
     )
     return {grain: histories[ranges.index(period.order_dates(grain))] for grain in grains}
 
@@ -90,7 +90,8 @@ def save_feature_set(
         for grain in GRAINS
     }
     save = replace_table if replace else create_table
-    return save(collate(spec.slots(warehouse.table("zone_hourly")), tables), feature_set_path(folder))
+    slots = spec.slots(warehouse.table("zone_hourly"))
+    return save(collate(slots, tables), feature_set_path(folder))
 
 
 def backfill_features(
@@ -112,7 +113,7 @@ def backfill_features(
         return f"{path}/order_month={month}"
 
     def fill(staged: DataFrame, period: FeaturePeriod) -> None:
-        history = OrderHistory(staged.where(dated_within(period.order_dates(grain))))
+        history = OrderHistory(staged.where(dated_within(period.order_dates(grain))), staged=True)
         table = history.feature_table(grain, period.months)
         replace_table(table.drop("order_month"), partition(period.end))
         log.info("stored the features of %s", period.end)

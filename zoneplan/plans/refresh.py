@@ -48,7 +48,8 @@ class MonthlyRefresh:
         branches = [partial(self._feature_set, prediction, "prediction"), self._model, self._sheet]
         inputs = TargetInputs(*concurrently(warehouse.spark, branches))
 
-        folder = self._stage("month", partial(targets.run_monthly_targets, warehouse, rules, inputs))
+        derive = partial(targets.run_monthly_targets, warehouse, rules, inputs)
+        folder = self._stage("month", derive)
         saved = warehouse.spark.read.parquet(targets.targets_path(folder))
         self._stage("review", partial(targets.write_review, warehouse, rules, saved))
         return saved

@@ -11,7 +11,7 @@ from zoneplan.plans.demand import DemandRules, export_riders_needed, riders_need
 from zoneplan.queries import cycle
 from zoneplan.session import concurrently
 from zoneplan.sources.schemas import TABLE_SCHEMAS
-from zoneplan.sources.scratch import scratch_dir
+from zoneplan.sources.scratch import materialize, scratch_dir
 from zoneplan.sources.sheets import read_sheet, write_sheet
 from zoneplan.sources.warehouse import Warehouse
 
@@ -67,7 +67,8 @@ def allocation_history_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greedy pass without preferences, so that riders stay where they worked last week."""
     active = _active_lines(spark, data_dir).select(roster.RIDER).distinct()
     riders = roster.with_last_week(active, Warehouse(spark, data_dir).table("shift_history"))
-    return allocation.greedy_allocation(riders, _hour_targets(spark, data_dir), use_preferences=False)
+    targets = _hour_targets(spark, data_dir)
+    return allocation.greedy_allocation(riders, targets, use_preferences=False)
 
 
 def allocation_cluster_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,8 @@ def rider_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"{folder}/riders_needed"
 
     hand_kept = ("roster", "zone_regions", "shift_history")
-    exports = [*(partial(warehouse.export_sheet, name, folder) for name in hand_kept), export_demand]
+    exports = [partial(warehouse.export_sheet, name, folder) for name in hand_kept]
+    exports.append(export_demand)
     sheets = jobs.AllocationSheets(*concurrently(spark, exports))
     return jobs.run_weekly_allocation(warehouse, sheets, cycle.ALLOCATION, folder)
 
@@ -124,6 +126,14 @@ def allocation_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation_review.zone_moves(stages.riders, stages.final)
 
 
+def allocation_repair_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's flagged riders and shortage of riders, before and after repair."""
+    stages = _allocation(spark, data_dir)
+    final = materialize(stages.final, "repaired")
+    zone_regions = Warehouse(spark, data_dir).table("zone_regions")
+    return allocation_review.repair_effect(stages.riders, final, stages.demand, zone_regions)
+
+
 def _from_sheet(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = Warehouse(spark, data_dir).export_sheet(name, scratch_dir(spark, "sheets"))
     return read_sheet(spark, path, TABLE_SCHEMAS[name])

@@ -181,11 +181,14 @@ def _best_wish(gaps: str) -> str:
     return f"""
     SELECT market, rider_id, zone_code AS best
     FROM (
-        SELECT market, rider_id, unnest(wishes) AS zone_code, generate_subscripts(wishes, 1) AS place
+        SELECT market, rider_id,
+            unnest(wishes) AS zone_code, generate_subscripts(wishes, 1) AS place
         FROM ({_WISHES})
     )
     LEFT JOIN ({gaps}) USING (market, zone_code)
-    QUALIFY row_number() OVER (PARTITION BY market, rider_id ORDER BY gap_rank NULLS LAST, place) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY market, rider_id ORDER BY gap_rank NULLS LAST, place
+    ) = 1
     """
 
 
@@ -278,3 +281,23 @@ LEFT JOIN (
 ) USING (market, rider_id)
 GROUP BY ALL
 """
+
+
+def _flags_and_shortage(stage: str, zone: str) -> str:
+    allocation = f"SELECT market, rider_id, {zone} AS zone_code, placed_by FROM repaired"
+    return f"""
+    SELECT '{stage}' AS stage, market, count(*) AS riders,
+        count(*) FILTER (WHERE f.flagged) AS flagged, coalesce(max(lacking), 0)::BIGINT AS shortage
+    FROM ({_flagged(allocation)}) f
+    LEFT JOIN (
+        SELECT market, sum(greatest(gap, 0)) AS lacking
+        FROM ({_gaps(RIDERS_NEEDED_SQL, allocation)}) GROUP BY market
+    ) USING (market)
+    GROUP BY market
+    """
+
+
+ALLOCATION_REPAIR_CHECK_SQL = f"""
+WITH repaired AS MATERIALIZED ({_REPAIRED})
+{_flags_and_shortage("before", "zone_before")} UNION ALL {_flags_and_shortage("after", "zone_code")}
+"""

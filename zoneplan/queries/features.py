@@ -96,7 +96,7 @@ def feature_set_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_set_all_open_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prediction set, with features also for zones without an order on the month's first day."""
+    """The prediction set, with features also for zones that had no order on the first day."""
     warehouse, period = Warehouse(spark, data_dir), cycle.PREDICTION.period
     slots = cycle.PREDICTION.slots(warehouse.table("zone_hourly"))
     histories = jobs.order_histories(warehouse.table("orders_fact"), period)
@@ -122,7 +122,7 @@ def features_zone_from_summaries(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def feature_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight months of hourly prediction features, backfilled by a run that resumes a shorter one."""
+    """Eight months of hourly prediction features, backfilled by a run that resumes another."""
     warehouse, months = Warehouse(spark, data_dir), cycle.BACKFILL_MONTHS
     path = scratch_dir(spark, "backfill")
     jobs.backfill_features(warehouse, BY_HOUR, months[: len(months) // 2], path)
@@ -174,12 +174,16 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).table("orders_fact")
 
 
-def _saved_table(spark: SparkSession, data_dir: str, grain: Grain, spec: FeatureSetSpec) -> DataFrame:
+def _saved_table(
+    spark: SparkSession, data_dir: str, grain: Grain, spec: FeatureSetSpec
+) -> DataFrame:
     folder = scratch_dir(spark, "features")
     return jobs.save_feature_tables(Warehouse(spark, data_dir), spec.period, folder, [grain])[0]
 
 
-def _saved_set(spark: SparkSession, data_dir: str, spec: FeatureSetSpec, replace: bool) -> DataFrame:
+def _saved_set(
+    spark: SparkSession, data_dir: str, spec: FeatureSetSpec, replace: bool
+) -> DataFrame:
     warehouse, folder = Warehouse(spark, data_dir), scratch_dir(spark, "features")
     jobs.save_feature_tables(warehouse, spec.period, folder)
     return jobs.save_feature_set(warehouse, spec, folder, replace)

@@ -92,7 +92,8 @@ def _table(features: dict, slots: list[str], match: list[str], orders: str, mont
         f" AS {name}"
         for name, (aggregate, days) in features.items()
     )
-    spine = f"SELECT DISTINCT city_name, zone_code, order_month FROM kept WHERE order_month {months}"
+    zone_months = "SELECT DISTINCT city_name, zone_code, order_month FROM kept"
+    spine = f"{zone_months} WHERE order_month {months}"
     if slots:
         seen = f"SELECT list(DISTINCT struct_pack({', '.join(slots)})) FROM kept"
         spine = f"SELECT *, unnest(({seen}), recursive := true) FROM ({spine})"
@@ -153,7 +154,8 @@ def _july_windows(features: dict, keys: str, start: str) -> str:
     for name, (aggregate, days) in features.items():
         in_window = f"FILTER (WHERE DATE '2024-07-01' - order_dt BETWEEN 1 AND {days})"
         columns.append(f"({aggregate.format(in_window)})::DOUBLE AS {name}")
-    return f"SELECT {keys}, {', '.join(columns)} FROM ({_delivered(start, '2024-07-01')}) GROUP BY ALL"
+    orders = _delivered(start, "2024-07-01")
+    return f"SELECT {keys}, {', '.join(columns)} FROM ({orders}) GROUP BY ALL"
 
 
 DELIVERED_ORDERS_SQL = _delivered("2023-08-01", "2024-05-01")
@@ -204,7 +206,9 @@ FEATURE_SET_OOT_SQL = _collated(
 
 FEATURE_SET_TRAINING_SQL = _collated(
     _labelled(
-        "2023-12-01", "2024-05-30", "date_trunc('month', start_of_period_local)::DATE AS order_month,"
+        "2023-12-01",
+        "2024-05-30",
+        "date_trunc('month', start_of_period_local)::DATE AS order_month,",
     ),
     FEATURES_ZONE_TRAINING_SQL,
     FEATURES_HOUR_TRAINING_SQL,

@@ -32,16 +32,20 @@ def saved_model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ret_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a new model, load it back and predict the out-of-time month."""
-    path = scratch_dir(spark, "model")
-    steps = [
-        partial(_stored_set, spark, data_dir, cycle.VALIDATION),
-        lambda: train_and_save(_stored_set(spark, data_dir, cycle.TRAINING), path),
-    ]
-    held_out, _ = concurrently(spark, steps)
-    scored = score_with_saved_model(held_out, path)
+    scored = score_with_saved_model(*_held_out_set_and_new_model(spark, data_dir))
     return scored.select(*SLOT, LABEL, F.col(scoring.SCORE).alias("ret_pred"))
 
 
+def ret_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which cities a newly trained model predicts the out-of-time month better than the old."""
+    held_out, new_model = _held_out_set_and_new_model(spark, data_dir)
+    saved, retrained = (
+        scoring.validation_by_city(score_with_saved_model(held_out, model))
+        for model in (Warehouse(spark, data_dir).path("ret_model"), new_model)
+    )
+    return scoring.compare_models(saved, retrained)
+
+
 def ret_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four candidate settings, each tested on later training months after a fit on earlier ones."""
     return training.tune(_stored_set(spark, data_dir, cycle.TRAINING), cycle.TUNING_MONTHS)
@@ -53,5 +57,15 @@ def ret_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.feature_importance(training.train(training_set), training_set)
 
 
+def _held_out_set_and_new_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    path = scratch_dir(spark, "model")
+    steps = [
+        partial(_stored_set, spark, data_dir, cycle.VALIDATION),
+        lambda: train_and_save(_stored_set(spark, data_dir, cycle.TRAINING), path),
+    ]
+    held_out, _ = concurrently(spark, steps)
+    return held_out, path
+
+
 def _stored_set(spark: SparkSession, data_dir: str, spec: FeatureSetSpec) -> DataFrame:
     return materialize(feature_set(Warehouse(spark, data_dir), spec), "feature-set")

@@ -10,8 +10,10 @@ from zoneplan.sources.warehouse import Warehouse
 from zoneplan.streaming import orders, riders, zone_metrics
 from zoneplan.streaming.job import JobDefinition, replay
 
-# A replayed batch of orders spans months, so their tables are partitioned by four weeks.
+# A live feed is partitioned by day. A replayed batch spans months of orders or weeks of contracts,
+# and daily partitions would only cut it into small files.
 ORDER_PERIOD_DAYS = 28
+CONTRACT_PERIOD_DAYS = 7
 
 
 def stream_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def stream_lateness_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rider_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agency riders' booked and worked minutes per zone and hour."""
-    job = partial(riders.attendance, agencies=cycle.AGENCIES)
+    job = partial(riders.attendance, agencies=cycle.AGENCIES, period_days=CONTRACT_PERIOD_DAYS)
     return _replayed(spark, data_dir, "rider_contracts", job)
 
 

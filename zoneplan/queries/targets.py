@@ -141,8 +141,11 @@ def throughput_targets_retrained(spark: SparkSession, data_dir: str) -> DataFram
     return _refresh(Warehouse(spark, data_dir), cycle.TRAINING)
 
 
-def _targets(spark: SparkSession, data_dir: str, rules: jobs.TargetRules = cycle.TARGETS) -> DataFrame:
-    return jobs.final_targets(Warehouse(spark, data_dir), rules, throughput_proposed(spark, data_dir))
+def _targets(
+    spark: SparkSession, data_dir: str, rules: jobs.TargetRules = cycle.TARGETS
+) -> DataFrame:
+    proposed = throughput_proposed(spark, data_dir)
+    return jobs.final_targets(Warehouse(spark, data_dir), rules, proposed)
 
 
 def _proposed_and_final(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -37,7 +37,8 @@ def _planned_hours(first: str, last: str, weekday_no: str = _FROM_SUNDAY) -> str
 
 def _current(hours: str) -> str:
     return f"""
-    SELECT {_KEYS}, round(sum(v_hat_raw_0day) / nullif(sum(r_star_raw_0day), 0), 2) AS current_target
+    SELECT {_KEYS},
+        round(sum(v_hat_raw_0day) / nullif(sum(r_star_raw_0day), 0), 2) AS current_target
     FROM ({hours}) GROUP BY ALL
     """
 
@@ -130,7 +131,9 @@ def _filled(current: str, proposed: str) -> str:
         SELECT DISTINCT city_name, weekday_no, hour_of_day, shift_name
         FROM attached WHERE shift_name IS NOT NULL
     ),
-    means AS (SELECT city_name, weekday_no, shift_name, avg(own) AS usual FROM attached GROUP BY ALL)
+    means AS (
+        SELECT city_name, weekday_no, shift_name, avg(own) AS usual FROM attached GROUP BY ALL
+    )
     SELECT {_KEYS}, shift_name, current_target,
         round_even(coalesce(own, usual), 2) AS throughput_target,
         CASE WHEN own IS NOT NULL THEN 'model'
@@ -258,7 +261,8 @@ THROUGHPUT_CHANGE_BY_WEEKDAY_SQL = _changes("city_name, shift_name, weekday_no")
 
 THROUGHPUT_BACKTEST_SQL = f"""
 SELECT city_name, shift_name, count(*) AS n_slots, avg(achieved) AS avg_achieved,
-    avg(abs(achieved - current_target)) AS mae_old, avg(abs(achieved - throughput_target)) AS mae_new
+    avg(abs(achieved - current_target)) AS mae_old,
+    avg(abs(achieved - throughput_target)) AS mae_new
 FROM ({THROUGHPUT_TARGETS_SQL})
 JOIN (
     SELECT zone_id, weekday_no, hour_of_day,

@@ -23,7 +23,7 @@ def utilisation_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def utilisation_history_recent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last two months of daily utilisation per cluster and shift, for the small cities' fits."""
+    """The last two months of daily utilisation per cluster and shift, for small cities' fits."""
     path = scratch_dir(spark, "history-recent")
     return jobs.save_history(Warehouse(spark, data_dir), cycle.RECENT_HISTORY, path)
 

@@ -20,8 +20,12 @@ def create_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Save ``rows`` in the place of any earlier table and return it."""
-    rows.write.mode("overwrite").parquet(path)
+    """Save ``rows`` in the place of any earlier table and return it.
+
+    Restarts go by the success marker, so it is written even on a cluster that turns it off.
+    """
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

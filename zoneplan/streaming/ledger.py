@@ -19,8 +19,8 @@ from zoneplan.streaming.job import StreamJob
 
 PERIOD = "period_start"
 
-# The days that share one partition of a streamed table. A busier feed calls for fewer.
-PERIOD_DAYS = 7
+# The days that share one partition of a streamed table; it cannot change once a job has run.
+PERIOD_DAYS = 1
 
 
 def period_of(column: str, period_days: int) -> Column:
@@ -52,7 +52,7 @@ class Ledger:
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """File a batch and renew the figures that it affects.
 
-        Both steps replace what they write, so a batch that is run again after a failure counts once.
+        Both steps replace what they write, so a batch that is repeated after a failure counts once.
         """
         filed = batch.withColumns(
             {PERIOD: period_of(self.entry_date, self.period_days), "batch": F.lit(batch_id)}

@@ -37,7 +37,8 @@ def current_orders(loads: DataFrame, folder: str, period_days: int = PERIOD_DAYS
             .withColumn(PERIOD, F.coalesce(PERIOD, first_period))
         )
 
-    return StreamJob(loads.writeStream.foreachBatch(merge), folder, lambda: table.read().drop(PERIOD))
+    writer = loads.writeStream.foreachBatch(merge)
+    return StreamJob(writer, folder, lambda: table.read().drop(PERIOD))
 
 
 def order_volume(loads: DataFrame, folder: str, period_days: int = PERIOD_DAYS) -> StreamJob:

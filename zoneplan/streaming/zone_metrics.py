@@ -5,6 +5,7 @@ table that they maintain: it grows with zones and days, not with order volume.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,10 @@ def running_history(
     """Keep the utilisation history of all dates, upserting the groups that each batch changes."""
     history = utilisation_history(zone_hourly, zone_clusters, ALL_DATES, holidays)
     history = history.withColumn("month", F.trunc("dt", "month"))
-    table = KeyedTable(history.sparkSession, f"{folder}/table", history.schema, HISTORY_KEYS, "month")
-    writer = history.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
+    spark, path = history.sparkSession, f"{folder}/table"
+    table = KeyedTable(spark, path, history.schema, HISTORY_KEYS, partition_by="month")
+    changes = history.writeStream.outputMode("update")
+    writer = changes.foreachBatch(lambda groups, _batch_id: table.upsert(groups))
     return StreamJob(writer, folder, lambda: table.read().drop("month"))
 
 
@@ -33,4 +36,5 @@ def target_alerts(
     """Append one alert for every zone hour whose throughput misses the target in force."""
     alerts, path = missed_targets(zone_hourly, accepted_pct), f"{folder}/table"
     writer = alerts.writeStream.outputMode("append").format("parquet").option("path", path)
-    return StreamJob(writer, folder, lambda: read_partitioned(alerts.sparkSession, path, alerts.schema))
+    read_alerts = partial(read_partitioned, alerts.sparkSession, path, alerts.schema)
+    return StreamJob(writer, folder, read_alerts)
