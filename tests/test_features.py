@@ -130,8 +130,8 @@ def test_a_zone_with_a_quiet_first_day_only_gets_features_in_the_all_zones_set(s
 
 
 @pytest.mark.parametrize("grain", GRAINS, ids=lambda grain: grain.name)
-def test_crowded_cells_give_the_same_features(spark, messy, grain):
-    history = OrderHistory(features.delivered_orders(spark, messy.root), max_cell_orders=1)
+def test_a_mix_of_small_and_crowded_cells_gives_the_same_features(spark, messy, grain):
+    history = OrderHistory(features.delivered_orders(spark, messy.root), max_cell_orders=3)
     sql = getattr(features_sql, f"FEATURES_{grain.name.upper()}_TRAINING_SQL")
     assert_matches_sql(history.feature_table(grain, TRAINING_MONTHS), messy.root, sql)
 

@@ -49,6 +49,11 @@ class Grain:
         """The columns that identify a row of the table."""
         return ["city_name", "zone_code", "order_month", *self.slots]
 
+    @property
+    def window_keys(self) -> list[str]:
+        """The columns on which a row's features depend."""
+        return [*self.cell, "order_month"]
+
     @property
     def feature_names(self) -> list[str]:
         """The table's other columns."""
@@ -112,7 +117,7 @@ def _rate(flag: str, days: int) -> Feature:
 BY_ZONE = Grain(
     name="zone",
     slots=(),
-    cell=("city_name", "zone_code"),
+    cell=("zone_code", "city_name"),
     history_months=3,
     features=(
         _rate("late_by_5_mins", 14),
@@ -130,7 +135,7 @@ BY_ZONE = Grain(
 BY_HOUR = Grain(
     name="hour",
     slots=(HOUR,),
-    cell=("city_name", "zone_code", HOUR),
+    cell=("zone_code", "city_name", HOUR),
     history_months=6,
     features=(
         _percentile(90, "aod", 180, "_same_hr"),

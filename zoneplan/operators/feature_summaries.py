@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneplan.operators.feature_catalog import BY_ZONE, Feature, Statistic
-from zoneplan.operators.features import hand_to_later_months, within_window
+from zoneplan.operators.windows import hand_to_later_months, within_window
 from zoneplan.periods import DateRange
 
 # Sketch sizes: about 0.4 percent error in rank, and 0.8 percent in the number of orders.

@@ -1,69 +1,19 @@
-"""Trailing-window features: what was known about a zone when a month began.
+"""Feature tables: what was known about a zone when a month began."""
 
-Each order is handed to the few later months whose windows reach back to it, and all windows of a
-grain are then filtered aggregates of one grouping. There is no range join, and an order never
-reaches its own month, so a feature cannot leak what it is meant to predict.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Iterator, Sequence
-from datetime import timedelta
-from math import ceil
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneplan.operators.feature_catalog import (
-    BY_WEEKDAY,
-    BY_ZONE,
-    HOUR,
-    WEEKDAY,
-    Feature,
-    Grain,
-    Statistic,
-)
+from zoneplan.operators.feature_catalog import BY_WEEKDAY, BY_ZONE, HOUR, WEEKDAY, Grain, Statistic
 from zoneplan.operators.orders import DATING_COLUMNS, delivered_orders
-from zoneplan.operators.percentiles import binned_percentiles
+from zoneplan.operators.windows import features_of_crowded_cells, features_of_small_cells
 from zoneplan.periods import DateRange
 from zoneplan.sources.scratch import materialize
 
 # The most orders of one cell that a single task may rank.
 MAX_CELL_ORDERS = 200_000
 
-# Nearly all durations lie here, in minutes, which makes a histogram bin 1/16 of a minute wide.
-USUAL_MINUTES = (-32.0, 224.0)
-
-_SHORTEST_MONTH_DAYS = 28
-
-
-def hand_to_later_months(
-    rows: DataFrame, features: Sequence[Feature], months: DateRange
-) -> DataFrame:
-    """Repeat each row for every one of ``months`` in which a window of ``features`` holds it.
-
-    ``order_month`` becomes that later month, and ``age`` the days from ``order_dt`` to its start.
-    """
-    days = max(feature.days for feature in features)
-    in_reach = DateRange(months.first and months.first - timedelta(days), months.last)
-    later_months = ", ".join(
-        f"add_months(order_month, {ahead + 1})" for ahead in range(days // _SHORTEST_MONTH_DAYS + 1)
-    )
-    return (
-        rows.where(in_reach.covers("order_dt"))
-        .withColumn("order_month", F.expr(f"explode(array({later_months}))"))
-        .withColumn("age", F.datediff("order_month", "order_dt"))
-        .where(months.covers("order_month") & F.expr(f"age <= {days}"))
-    )
-
-
-def window_filter(feature: Feature) -> str:
-    """The SQL clause that limits an aggregate to the rows whose ``age`` the feature covers."""
-    return f"FILTER (WHERE age <= {feature.days})"
-
-
-def within_window(aggregate: str, feature: Feature) -> Column:
-    """An SQL ``aggregate`` over the rows whose ``age`` the feature covers."""
-    return F.expr(f"{aggregate} {window_filter(feature)}")
-
 
 def stage_orders(order_facts: DataFrame, dates: DateRange, grains: Sequence[Grain]) -> DataFrame:
     """Read the facts once, into a narrow copy of the delivered orders with what ``grains`` need.
@@ -82,9 +32,9 @@ class OrderHistory:
     """The delivered orders of one period, from which feature tables of any grain are built.
 
     A census of the orders per zone, month, hour and weekday supplies the rows of the tables and
-    shows how large the cells are. If none has more than ``max_cell_orders``, each is ranked by one
-    task; otherwise ``binned_percentiles`` spreads the cells over many tasks. Percentiles are exact
-    either way. The census is saved, unless the orders are ``staged`` and so cheap to read again.
+    shows how large the cells are. A cell with up to ``max_cell_orders`` is ranked by one task, and
+    a larger one is spread over many; percentiles are exact either way. The census is saved, unless
+    the orders are ``staged`` and so cheap to read again.
     """
 
     def __init__(
@@ -129,88 +79,24 @@ class OrderHistory:
         if months.first and not months.last:
             last_months = (seen.last_month for seen in self._hours_of_week)
             months = DateRange(months.first, max([months.first, *last_months]))
-        for part in self._feature_parts(grain, months, rank_error):
-            rows = rows.join(part, [*grain.cell, "order_month"], "left")
-        return rows
-
-    def _feature_parts(
-        self, grain: Grain, months: DateRange, rank_error: float | None
-    ) -> Iterator[DataFrame]:
-        """Tables keyed by cell and month that hold the grain's features between them."""
-        orders = self._orders.where(" AND ".join(f"{name} IS NOT NULL" for name in grain.cell))
-        keys = [*grain.cell, "order_month"]
-        if not self._has_crowded_cell(grain):
-            gathered = _gather_small_cells(orders, grain)
-            yield _aggregates(gathered, keys, grain.features, months, rank_error)
-            return
-
-        of_bounded_size = grain.features_of(Statistic.MEAN)
-        if rank_error:
-            of_bounded_size += grain.features_of(Statistic.PERCENTILE)
-        elif percentiles := grain.features_of(Statistic.PERCENTILE):
-            yield _percentiles_of_crowded_cells(orders, keys, percentiles, months)
-        if of_bounded_size:
-            yield _aggregates(orders, keys, of_bounded_size, months, rank_error)
-        if rates := grain.features_of(Statistic.RATE):
-            yield _rates_of_crowded_cells(orders, keys, rates, months)
-
-    def _has_crowded_cell(self, grain: Grain) -> bool:
+        return rows.join(self._features(grain, months, rank_error), grain.window_keys, "left")
+
+    def _features(self, grain: Grain, months: DateRange, rank_error: float | None) -> DataFrame:
+        cell = list(grain.cell)
+        orders = self._orders.where(" AND ".join(f"{name} IS NOT NULL" for name in cell))
+        crowded = self._crowded_cells(cell)
+        if crowded is None:
+            return features_of_small_cells(orders, grain, months, rank_error)
+        if not grain.slots:
+            # Where one zone is crowded, the others are large enough to gain from histograms too.
+            return features_of_crowded_cells(orders, grain, months, rank_error)
+        calm, busy = (orders.join(crowded, cell, how) for how in ("left_anti", "left_semi"))
+        of_calm = features_of_small_cells(calm, grain, months, rank_error)
+        return of_calm.unionByName(features_of_crowded_cells(busy, grain, months, rank_error))
+
+    def _crowded_cells(self, cell: list[str]) -> DataFrame | None:
         if sum(seen.orders for seen in self._hours_of_week) <= self._max_cell_orders:
-            return False
-        cells = self._census.groupBy(*grain.cell).agg(F.sum("count").alias("orders"))
-        return not cells.where(F.col("orders") > self._max_cell_orders).isEmpty()
-
-
-def _gather_small_cells(orders: DataFrame, grain: Grain) -> DataFrame:
-    """Shuffle a fine grain's orders to their cells before they are repeated per month.
-
-    A task sees too few orders of each such cell to gain by aggregating first, so this moves an
-    order once instead of once per month.
-    """
-    if not grain.slots:
-        return orders
-    partitions = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return orders.repartition(partitions, *grain.cell)
-
-
-def _aggregates(
-    orders: DataFrame,
-    keys: Sequence[str],
-    features: Sequence[Feature],
-    months: DateRange,
-    rank_error: float | None,
-) -> DataFrame:
-    """Features in one grouping. Rates and exact percentiles need memory for a whole cell."""
-
-    def aggregate(feature: Feature) -> str:
-        values, window = f"double({feature.measure})", window_filter(feature)
-        if feature.statistic is Statistic.MEAN:
-            return f"avg({values}) {window}"
-        if feature.statistic is Statistic.RATE:
-            return f"try_divide(sum({values}) {window}, size(collect_set(id) {window}))"
-        if rank_error:
-            accuracy = ceil(1 / rank_error)
-            return f"approx_percentile({values}, {feature.fraction}, {accuracy}) {window}"
-        return f"percentile({values}, {feature.fraction}) {window}"
-
-    columns = [F.expr(f"{aggregate(feature)} AS {feature.name}") for feature in features]
-    return hand_to_later_months(orders, features, months).groupBy(*keys).agg(*columns)
-
-
-def _percentiles_of_crowded_cells(
-    orders: DataFrame, keys: Sequence[str], features: Sequence[Feature], months: DateRange
-) -> DataFrame:
-    wanted = {
-        f.name: (F.when(F.col("age") <= f.days, F.col(f.measure)), f.fraction) for f in features
-    }
-    rows = hand_to_later_months(orders, features, months)
-    return binned_percentiles(rows, keys, wanted, USUAL_MINUTES)
-
-
-def _rates_of_crowded_cells(
-    orders: DataFrame, keys: Sequence[str], features: Sequence[Feature], months: DateRange
-) -> DataFrame:
-    """Flags over distinct orders, as the mean of each order's flags: ids spread a busy zone."""
-    flags = [within_window(f"sum({f.measure})", f).alias(f.name) for f in features]
-    per_order = hand_to_later_months(orders, features, months).groupBy(*keys, "id").agg(*flags)
-    return per_order.groupBy(*keys).agg(*(F.avg(f.name).alias(f.name) for f in features))
+            return None
+        sizes = self._census.groupBy(cell).agg(F.sum("count").alias("orders"))
+        crowded = materialize(sizes.where(F.col("orders") > self._max_cell_orders), "crowded-cells")
+        return None if crowded.isEmpty() else crowded

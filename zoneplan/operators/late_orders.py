@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneplan.operators.feature_catalog import BY_ZONE
-from zoneplan.operators.features import OrderHistory, hand_to_later_months
+from zoneplan.operators.features import OrderHistory
+from zoneplan.operators.windows import hand_to_later_months, months_reached
 from zoneplan.periods import DateRange
 from zoneplan.sources.scratch import materialize
 from zoneplan.sources.tables import without_keys
@@ -32,8 +33,8 @@ def feature_changes(
     Only the orders of affected zones, in the months that those rows look back on, are aggregated.
     """
     affected = materialize(affected_rows(stored, late, months), "affected-features")
-    # The month itself, its history, and one more: three months can be shorter than 90 days.
-    looked_back_on = [F.add_months("order_month", -n) for n in range(BY_ZONE.history_months + 2)]
+    months_back = range(months_reached(BY_ZONE.features) + 1)
+    looked_back_on = [F.add_months("order_month", -n) for n in months_back]
     needed = affected.withColumn("order_month", F.explode(F.array(*looked_back_on)))
     relevant = materialize(orders.join(needed, BY_ZONE.keys, "left_semi"), "orders")
     return OrderHistory(relevant, staged=True).with_features(affected, BY_ZONE, months)

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneplan.operators.feature_catalog import BY_ZONE, Statistic
-from zoneplan.operators.features import within_window
+from zoneplan.operators.windows import within_window
 
+_ZONE = ["city_name", "zone_code"]
 _RATES = BY_ZONE.features_of(Statistic.RATE)
 _FLAGS = [rate.measure for rate in _RATES]
 
@@ -14,7 +15,7 @@ LONGEST_WINDOW_DAYS = max(rate.days for rate in _RATES)
 
 def lateness_flags(delivered: DataFrame) -> DataFrame:
     """The delivered orders that name a city and a zone, cut down to what the rates need."""
-    return delivered.dropna(subset=BY_ZONE.cell).select(*BY_ZONE.cell, "id", "order_dt", *_FLAGS)
+    return delivered.dropna(subset=_ZONE).select(*_ZONE, "id", "order_dt", *_FLAGS)
 
 
 def daily_lateness(flags: DataFrame) -> DataFrame:
@@ -25,13 +26,13 @@ def daily_lateness(flags: DataFrame) -> DataFrame:
     summed up per day and gap before they are repeated for the dates that look back on them.
     """
     sums = [F.sum(flag).alias(flag) for flag in _FLAGS]
-    days_of_order = Window.partitionBy(*BY_ZONE.cell, "id").orderBy("order_dt")
+    days_of_order = Window.partitionBy(*_ZONE, "id").orderBy("order_dt")
     gap = F.datediff("order_dt", F.lag("order_dt").over(days_of_order))
     days = (
-        flags.groupBy(*BY_ZONE.cell, "id", "order_dt")
+        flags.groupBy(*_ZONE, "id", "order_dt")
         .agg(*sums)
         .withColumn("gap", F.least(gap, F.lit(LONGEST_WINDOW_DAYS)))
-        .groupBy(*BY_ZONE.cell, "order_dt", "gap")
+        .groupBy(*_ZONE, "order_dt", "gap")
         .agg(F.count("*").alias("orders"), *sums)
     )
 
@@ -45,6 +46,6 @@ def daily_lateness(flags: DataFrame) -> DataFrame:
     ]
     return (
         days.withColumn("age", F.expr(f"explode(sequence(1, {LONGEST_WINDOW_DAYS}))"))
-        .groupBy(*BY_ZONE.cell, F.date_add("order_dt", "age").alias("as_of_date"))
+        .groupBy(*_ZONE, F.date_add("order_dt", "age").alias("as_of_date"))
         .agg(distinct_orders(LONGEST_WINDOW_DAYS).alias(f"n_orders_{LONGEST_WINDOW_DAYS}"), *rates)
     )

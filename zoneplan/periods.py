@@ -1,5 +1,6 @@
 """Date ranges that parameterise the jobs."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -34,6 +35,11 @@ class DateRange:
         """The last ``months`` full calendar months before the month of ``as_of``."""
         return cls(month_start(as_of, -months), month_start(as_of) - timedelta(1))
 
+    @classmethod
+    def spanning(cls, ranges: Sequence["DateRange"]) -> "DateRange":
+        """The shortest range that holds all of the closed ``ranges``."""
+        return cls(min(dates.first for dates in ranges), max(dates.last for dates in ranges))
+
     def covers(self, column: str) -> Column:
         """Whether a date or wall-clock timestamp column lies in the range; a null never does.
 

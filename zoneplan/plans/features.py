@@ -24,33 +24,43 @@ log = logging.getLogger(__name__)
 
 
 def order_histories(
-    orders: DataFrame, period: FeaturePeriod, grains: Sequence[Grain] = GRAINS
-) -> dict[Grain, OrderHistory]:
-    """The history that each grain reads. Several grains share a single pass over the facts."""
-    ranges = sorted({period.order_dates(grain) for grain in grains}, key=lambda dates: dates.first)
-    if len(grains) == 1:
-        return {grains[0]: OrderHistory(delivered_orders(orders, ranges[0]))}
-    staged = stage_orders(orders, ranges[0], grains)
-    histories = concurrently(
-        orders.sparkSession,
-        (partial(OrderHistory, staged.where(dated_within(dates)), staged=True) for dates in ranges),
-    )
-    return {grain: histories[ranges.index(period.order_dates(grain))] for grain in grains}
+    orders: DataFrame, periods: Sequence[FeaturePeriod], grains: Sequence[Grain] = GRAINS
+) -> list[dict[Grain, OrderHistory]]:
+    """For each period, the history that each grain reads. They share one pass over the facts."""
+    ranges = list({period.order_dates(grain) for period in periods for grain in grains})
+    if len(periods) == len(grains) == 1:
+        return [{grains[0]: OrderHistory(delivered_orders(orders, ranges[0]))}]
+
+    staged = stage_orders(orders, DateRange.spanning(ranges), grains)
+    counts = (partial(OrderHistory, staged.where(dated_within(r)), staged=True) for r in ranges)
+    history_of = dict(zip(ranges, concurrently(orders.sparkSession, counts)))
+    return [{g: history_of[period.order_dates(g)] for g in grains} for period in periods]
 
 
 def feature_table(
     orders: DataFrame, grain: Grain, period: FeaturePeriod, rank_error: float | None = None
 ) -> DataFrame:
     """One feature table from the order facts, without saving it."""
-    history = order_histories(orders, period, [grain])[grain]
-    return history.feature_table(grain, period.months, rank_error)
+    (histories,) = order_histories(orders, [period], [grain])
+    return histories[grain].feature_table(grain, period.months, rank_error)
+
 
+def feature_tables(orders: DataFrame, *periods: FeaturePeriod) -> list[dict[Grain, DataFrame]]:
+    """The three feature tables of each period, without saving them."""
+    builds = [
+        partial(histories[grain].feature_table, grain, period.months)
+        for period, histories in zip(periods, order_histories(orders, periods))
+        for grain in GRAINS
+    ]
+    tables = iter(concurrently(orders.sparkSession, builds))
+    return [{grain: next(tables) for grain in GRAINS} for _ in periods]
 
-def feature_set(warehouse: Warehouse, spec: FeatureSetSpec) -> DataFrame:
-    """A feature set straight from the facts, without saving it or its feature tables."""
-    histories = order_histories(warehouse.table("orders_fact"), spec.period)
-    tables = {grain: histories[grain].feature_table(grain, spec.period.months) for grain in GRAINS}
-    return collate(spec.slots(warehouse.table("zone_hourly")), tables)
+
+def feature_sets(warehouse: Warehouse, *specs: FeatureSetSpec) -> list[DataFrame]:
+    """Feature sets straight from the facts, without saving them or their feature tables."""
+    tables = feature_tables(warehouse.table("orders_fact"), *(spec.period for spec in specs))
+    zone_hourly = warehouse.table("zone_hourly")
+    return [collate(spec.slots(zone_hourly), of_spec) for spec, of_spec in zip(specs, tables)]
 
 
 def feature_table_path(folder: str, grain: Grain) -> str:
@@ -71,7 +81,7 @@ def save_feature_tables(
     replace: bool = False,
 ) -> list[DataFrame]:
     """Save the table of each of ``grains``; an existing one is an error unless ``replace``."""
-    histories = order_histories(warehouse.table("orders_fact"), period, grains)
+    (histories,) = order_histories(warehouse.table("orders_fact"), [period], grains)
     save = replace_table if replace else create_table
 
     def build(grain: Grain) -> DataFrame:
@@ -112,18 +122,17 @@ def backfill_features(
     def partition(month: date) -> str:
         return f"{path}/order_month={month}"
 
-    def fill(staged: DataFrame, period: FeaturePeriod) -> None:
-        history = OrderHistory(staged.where(dated_within(period.order_dates(grain))), staged=True)
-        table = history.feature_table(grain, period.months)
+    def fill(period: FeaturePeriod, histories: dict[Grain, OrderHistory]) -> None:
+        table = histories[grain].feature_table(grain, period.months)
         replace_table(table.drop("order_month"), partition(period.end))
         log.info("stored the features of %s", period.end)
 
     unfinished = {m for m in map(month_start, months) if not files.is_complete(spark, partition(m))}
     periods = [FeaturePeriod(end=m) for m in sorted(unfinished.union(map(month_start, redo)))]
     if periods:
-        dates = DateRange(periods[0].order_dates(grain).first, periods[-1].end)
-        staged = stage_orders(warehouse.table("orders_fact"), dates, [grain])
-        concurrently(spark, (partial(fill, staged, period) for period in periods), months_at_once)
+        histories = order_histories(warehouse.table("orders_fact"), periods, [grain])
+        fills = (partial(fill, *month) for month in zip(periods, histories))
+        concurrently(spark, fills, months_at_once)
     return read_partitioned(spark, path, StructType.fromDDL(grain.schema))
 
 

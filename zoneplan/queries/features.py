@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneplan.operators import orders
-from zoneplan.operators.feature_catalog import (
-    BY_HOUR,
-    BY_WEEKDAY,
-    BY_ZONE,
-    FEATURE_NAMES,
-    GRAINS,
-    Grain,
-)
+from zoneplan.operators.feature_catalog import BY_HOUR, BY_WEEKDAY, BY_ZONE, FEATURE_NAMES, Grain
 from zoneplan.operators.feature_sets import FeatureSetSpec, collate, features_for_slots
 from zoneplan.operators.feature_summaries import daily_summaries, zone_features_from_summaries
 from zoneplan.operators.profiling import column_profile, key_audit, stack
@@ -21,7 +14,7 @@ from zoneplan.plans import equations
 from zoneplan.plans import features as jobs
 from zoneplan.queries import cycle
 from zoneplan.session import concurrently
-from zoneplan.sources.scratch import scratch_dir
+from zoneplan.sources.scratch import materialize, scratch_dir
 from zoneplan.sources.tables import create_table
 from zoneplan.sources.warehouse import Warehouse
 
@@ -99,7 +92,7 @@ def feature_set_all_open_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction set, with features also for zones that had no order on the first day."""
     warehouse, period = Warehouse(spark, data_dir), cycle.PREDICTION.period
     slots = cycle.PREDICTION.slots(warehouse.table("zone_hourly"))
-    histories = jobs.order_histories(warehouse.table("orders_fact"), period)
+    (histories,) = jobs.order_histories(warehouse.table("orders_fact"), [period])
     return features_for_slots(slots, histories, period.months.first)
 
 
@@ -140,9 +133,8 @@ def feature_late_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the training tables and the utilisation history are unique without their city."""
-    warehouse, period = Warehouse(spark, data_dir), cycle.TRAINING.period
-    histories = jobs.order_histories(warehouse.table("orders_fact"), period)
-    tables = {grain: histories[grain].feature_table(grain, period.months) for grain in GRAINS}
+    warehouse = Warehouse(spark, data_dir)
+    (tables,) = jobs.feature_tables(warehouse.table("orders_fact"), cycle.TRAINING.period)
     zone_month = ["zone_code", "order_month"]
     audits = {
         f"features_{grain.name}_training": key_audit(table, [*zone_month, *grain.slots])
@@ -161,13 +153,11 @@ def feature_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each feature is, and its level, in the three feature sets."""
     specs = {"training": cycle.TRAINING, "oot": cycle.VALIDATION, "prediction": cycle.PREDICTION}
-
-    def profile(spec: FeatureSetSpec) -> DataFrame:
-        return column_profile(jobs.feature_set(Warehouse(spark, data_dir), spec), FEATURE_NAMES)
-
-    profiles = concurrently(spark, (partial(profile, spec) for spec in specs.values()))
-    coverage = stack("feature_set", dict(zip(specs, profiles)))
-    return coverage.withColumnRenamed("column_name", "feature_name")
+    sets = jobs.feature_sets(Warehouse(spark, data_dir), *specs.values())
+    # Three plans of their own are much quicker to optimise than their union.
+    steps = (partial(materialize, column_profile(rows, FEATURE_NAMES), "profile") for rows in sets)
+    profiles = dict(zip(specs, concurrently(spark, steps)))
+    return stack("feature_set", profiles).withColumnRenamed("column_name", "feature_name")
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zoneplan.operators import scoring, training
 from zoneplan.operators.feature_sets import LABEL, SLOT, FeatureSetSpec
-from zoneplan.plans.features import feature_set
+from zoneplan.plans.features import feature_sets
 from zoneplan.plans.models import score_with_saved_model, train_and_save
 from zoneplan.queries import cycle
 from zoneplan.session import concurrently
@@ -17,7 +17,8 @@ from zoneplan.sources.warehouse import Warehouse
 
 def scored_set(warehouse: Warehouse, spec: FeatureSetSpec) -> DataFrame:
     """A feature set with the raw scores of the warehouse's saved model."""
-    return score_with_saved_model(feature_set(warehouse, spec), warehouse.path("ret_model"))
+    (feature_set,) = feature_sets(warehouse, spec)
+    return score_with_saved_model(feature_set, warehouse.path("ret_model"))
 
 
 def ret_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,24 +49,23 @@ def ret_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ret_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four candidate settings, each tested on later training months after a fit on earlier ones."""
-    return training.tune(_stored_set(spark, data_dir, cycle.TRAINING), cycle.TUNING_MONTHS)
+    (training_set,) = _stored_sets(spark, data_dir, cycle.TRAINING)
+    return training.tune(training_set, cycle.TUNING_MONTHS)
 
 
 def ret_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how much a newly trained model relies on them."""
-    training_set = _stored_set(spark, data_dir, cycle.TRAINING)
+    (training_set,) = _stored_sets(spark, data_dir, cycle.TRAINING)
     return training.feature_importance(training.train(training_set), training_set)
 
 
 def _held_out_set_and_new_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    training_set, held_out = _stored_sets(spark, data_dir, cycle.TRAINING, cycle.VALIDATION)
     path = scratch_dir(spark, "model")
-    steps = [
-        partial(_stored_set, spark, data_dir, cycle.VALIDATION),
-        lambda: train_and_save(_stored_set(spark, data_dir, cycle.TRAINING), path),
-    ]
-    held_out, _ = concurrently(spark, steps)
+    train_and_save(training_set, path)
     return held_out, path
 
 
-def _stored_set(spark: SparkSession, data_dir: str, spec: FeatureSetSpec) -> DataFrame:
-    return materialize(feature_set(Warehouse(spark, data_dir), spec), "feature-set")
+def _stored_sets(spark: SparkSession, data_dir: str, *specs: FeatureSetSpec) -> list[DataFrame]:
+    sets = feature_sets(Warehouse(spark, data_dir), *specs)
+    return concurrently(spark, (partial(materialize, rows, "feature-set") for rows in sets))
