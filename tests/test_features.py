@@ -3,7 +3,6 @@ from datetime import date
 from math import ceil, floor
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.builders import frame, modified_times, order, write_warehouse, zone_hour
@@ -176,8 +175,10 @@ def test_sketches_stay_close_once_they_overflow(busy_zone):
 
 def test_a_saved_feature_table_is_not_overwritten(messy, tmp_path):
     jobs.save_feature_tables(messy, JULY, str(tmp_path), [BY_ZONE])
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        jobs.save_feature_tables(messy, JULY, str(tmp_path), [BY_ZONE])
+    saved = modified_times(tmp_path)
+    with pytest.raises(FileExistsError):
+        jobs.save_feature_tables(messy, JULY, str(tmp_path))
+    assert modified_times(tmp_path) == saved
 
 
 def test_a_backfill_resumes_and_redoes_single_months(messy, tmp_path):

@@ -34,16 +34,12 @@ def bookings(
     contracts: DataFrame, agencies: Sequence[str], dates: DateRange = ALL_DATES
 ) -> DataFrame:
     """Each agency contract's zone, starting hour, rider and minutes."""
-    return (
-        agency_contracts(contracts, agencies)
-        .where(dates.covers("starts_at_local"))
-        .select(
-            "zone_code",
-            start_of_hour(F.col("starts_at_local")).alias("hour_start"),
-            "rider_id",
-            F.col("contract_duration_mins").alias("planned_mins"),
-            F.col("contract_duration_worked_mins").alias("worked_mins"),
-        )
+    return dates.rows_of(agency_contracts(contracts, agencies), "starts_at_local").select(
+        "zone_code",
+        start_of_hour(F.col("starts_at_local")).alias("hour_start"),
+        "rider_id",
+        F.col("contract_duration_mins").alias("planned_mins"),
+        F.col("contract_duration_worked_mins").alias("worked_mins"),
     )
 
 

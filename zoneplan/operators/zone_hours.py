@@ -14,7 +14,7 @@ IS_ACTIVE = "cnt_erat > 0"
 def hours_in(zone_hourly: DataFrame, dates: DateRange = ALL_DATES) -> DataFrame:
     """The rows of ``dates``, with their date (``dt``), hour of day and weekday name."""
     start = F.col("start_of_period_local")
-    return zone_hourly.where(dates.covers("start_of_period_local")).withColumns(
+    return dates.rows_of(zone_hourly, "start_of_period_local").withColumns(
         {"dt": start.cast("date"), "hour_of_day": F.hour(start), "week_of_day": weekday_name(start)}
     )
 

@@ -4,9 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spark cannot skip Parquet data by a wall-clock timestamp. A large table that is filtered by one
+# should be partitioned by that timestamp's date, under this name.
+DATE_PARTITION = "local_date"
+
 
 def month_start(day: date, months_later: int = 0) -> date:
     """First day of the month of ``day``, or of a month before or after it."""
@@ -54,5 +58,10 @@ class DateRange:
             inside &= value < (self.last + timedelta(1)).isoformat()
         return inside
 
+    def rows_of(self, rows: DataFrame, time_column: str) -> DataFrame:
+        """The ``rows`` whose time is in range, skipping other dates' partitions if it has any."""
+        kept = rows.where(self.covers(time_column))
+        return kept.where(self.covers(DATE_PARTITION)) if DATE_PARTITION in rows.columns else kept
+
 
 ALL_DATES = DateRange()

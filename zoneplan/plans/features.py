@@ -81,6 +81,9 @@ def save_feature_tables(
     replace: bool = False,
 ) -> list[DataFrame]:
     """Save the table of each of ``grains``; an existing one is an error unless ``replace``."""
+    for path in (feature_table_path(folder, grain) for grain in grains):
+        if not replace and files.exists(warehouse.spark, path):
+            raise FileExistsError(f"there is a feature table at {path} already")
     (histories,) = order_histories(warehouse.table("orders_fact"), [period], grains)
     save = replace_table if replace else create_table
 

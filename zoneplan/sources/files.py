@@ -1,4 +1,6 @@
-"""File checks through Hadoop, so that they work on any storage that Spark can read."""
+"""Marker files through Hadoop, so that they work on any storage that Spark can read."""
+
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -17,13 +19,23 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def mark_complete(spark: SparkSession, path: str) -> None:
     """Record that the folder ``path`` is fully written, for writers that do not do so."""
-    touch(spark, f"{path}/_SUCCESS")
+    write_note(spark, f"{path}/_SUCCESS", "")
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of the small file ``path``."""
+    filesystem, location = locate(spark, path)
+    with closing(filesystem.create(location, True)) as stream:
+        stream.write(text.encode())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, unless it is there already."""
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The content of the small file ``path``, if there is one."""
     filesystem, location = locate(spark, path)
-    filesystem.createNewFile(location)
+    if not filesystem.exists(location):
+        return None
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

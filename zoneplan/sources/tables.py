@@ -9,9 +9,6 @@ from pyspark.sql.types import StructType
 
 from zoneplan.sources import files
 
-# It lies among a journal's kept rows, so that writing the next ones clears it.
-_PUBLISHED_MARKER = "kept/_PUBLISHED"
-
 
 def create_table(rows: DataFrame, path: str) -> DataFrame:
     """Save ``rows`` as a new table and return it; an existing table is an error."""
@@ -83,8 +80,8 @@ class KeyedTable:
         """Insert or replace whole rows, one per key, rewriting only the partitions they touch.
 
         Swapping partitions is not atomic, so their new content first goes to a journal: the
-        changes, and then the stored rows that stay. Once both are there the upsert counts as
-        done, because ``recover`` can finish it.
+        changes, and the stored rows that stay. Once the journal is marked as pending, ``recover``
+        can finish the upsert whatever happens.
         """
         self.recover()
         changes = replace_table(changes.select(self.schema.names), self._journal("changed"))
@@ -94,19 +91,19 @@ class KeyedTable:
         if touched:
             stored = self.read().where(F.col(self.partition_by).isin(touched))
             replace_table(without_keys(stored, changes, self.keys), self._journal("kept"))
+            files.write_note(self.spark, self._journal("state"), "pending")
             self._publish()
 
     def recover(self) -> None:
         """Finish an interrupted upsert. Call it before deriving changes from the stored rows."""
-        published = files.exists(self.spark, self._journal(_PUBLISHED_MARKER))
-        if not published and files.is_complete(self.spark, self._journal("kept")):
+        if files.read_note(self.spark, self._journal("state")) == "pending":
             self._publish()
 
     def _publish(self) -> None:
         reader = self.spark.read.schema(self.schema)
         merged = reader.parquet(self._journal("kept"), self._journal("changed"))
         replace_partitions(merged, self.path, self.partition_by)
-        files.touch(self.spark, self._journal(_PUBLISHED_MARKER))
+        files.write_note(self.spark, self._journal("state"), "published")
 
     def _journal(self, part: str) -> str:
         return f"{self.path}/_journal/{part}"
