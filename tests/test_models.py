@@ -92,6 +92,17 @@ def test_a_saved_model_predicts_like_the_fitted_one_and_learns_from_nulls(toy_se
     assert all(row.ret_raw > 50 for row in scored.where(F.col(SIGNAL).isNull()).collect())
 
 
+def test_the_same_rows_in_any_layout_give_the_same_model(spark):
+    rows = spark.range(25_000).selectExpr(
+        "id AS zone_code",
+        *(f"pmod(hash(id, {n}), 1000) / 10 AS {name}" for n, name in enumerate(FEATURE_NAMES)),
+        "pmod(hash(id, 0), 1000) / 50 + id % 3 AS ret_avg",
+    )
+    first, second = (training.train(laid_out, TINY) for laid_out in (rows, rows.repartition(3)))
+    few = rows.where("zone_code < 500")
+    assert_same_rows(training.predict(first, few), training.predict(second, few))
+
+
 def test_training_needs_a_label(toy_set):
     with pytest.raises(ValueError, match="no labelled row"):
         training.train(toy_set.where("ret_avg IS NULL"))

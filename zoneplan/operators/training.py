@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
+from math import ceil
 from statistics import fmean
 from typing import NamedTuple
 
@@ -22,6 +23,9 @@ from zoneplan.session import concurrently
 # Stands in for a missing feature. It lies below every real value, so a split can set it apart.
 MISSING = -1e12
 
+# Every level of every tree is a Spark job, so smaller tasks would cost more than they gain.
+ROWS_PER_TASK = 20_000
+
 _VECTOR = "feature_vector"
 
 
@@ -59,10 +63,18 @@ _TUNING_SCHEMA = """
 
 
 def train(feature_set: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS) -> PipelineModel:
-    """Fit a model on all labelled rows; it carries its feature list and its rule for nulls."""
+    """Fit a model on all labelled rows; it carries its feature list and its rule for nulls.
+
+    Spark ML's split candidates depend on how the rows are laid out, so they are first put in an
+    order of their own: the same rows then always give the same model.
+    """
     labelled = _labelled(feature_set)
-    if labelled.isEmpty():
+    row_count = labelled.count()
+    if not row_count:
         raise ValueError("the training set has no labelled row")
+    identity = [column for column in labelled.columns if column not in FEATURE_NAMES]
+    tasks = ceil(row_count / ROWS_PER_TASK)
+    laid_out = labelled.repartition(tasks, *identity).sortWithinPartitions(identity)
     regressor = GBTRegressor(
         featuresCol=_VECTOR,
         labelCol=LABEL,
@@ -74,7 +86,7 @@ def train(feature_set: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS)
         seed=0,
     )
     vectoriser = _vectoriser()
-    return PipelineModel([*vectoriser.stages, regressor.fit(vectoriser.transform(labelled))])
+    return PipelineModel([*vectoriser.stages, regressor.fit(vectoriser.transform(laid_out))])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
