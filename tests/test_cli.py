@@ -40,10 +40,10 @@ def test_from_facts_to_the_allocation(spark, messy, tmp_path):
         for name in ("roster", "zone_regions", "shift_history")
     )
     fleet = "--dates 2024-09-01 2024-09-15 --fleet-size 378"
-    run(f"rider-demand {common} {fleet} --out {tmp_path}/need")
+    run(f"rider-demand {common} {fleet} --out {tmp_path}/week")
     run(f"""
         allocate {common} --roster {roster} --zones {zones} --shifts {shifts}
-        --riders-needed {tmp_path}/need --hours-per-rider 47.04 --out {tmp_path}/week
+        --riders-needed {tmp_path}/week/riders_needed --hours-per-rider 47.04 --out {tmp_path}/week
     """)
     saved = spark.read.csv(f"{tmp_path}/week/allocation", header=True, inferSchema=True)
     sql = f"SELECT market, rider_id, zone_code FROM ({allocation_sql.RIDER_ALLOCATION_SQL})"

@@ -44,7 +44,7 @@ def backfill(warehouse: Warehouse, args: Namespace) -> None:
 
 def train(warehouse: Warehouse, args: Namespace) -> None:
     """Train a model of minutes per order on a saved training set."""
-    models.train_and_save(warehouse.spark.read.parquet(args.feature_set), args.out)
+    models.train_and_save(warehouse.spark.read.parquet(args.feature_set), f"{args.out}/model")
 
 
 def fit_equations(warehouse: Warehouse, args: Namespace) -> None:
@@ -80,7 +80,7 @@ def refresh(warehouse: Warehouse, args: Namespace) -> None:
 def rider_demand(warehouse: Warehouse, args: Namespace) -> None:
     """Export the riders needed per zone, weekday and operating hour."""
     rules = demand.DemandRules(DateRange(*args.dates), tuple(args.agencies), args.fleet_size)
-    demand.export_riders_needed(warehouse, rules, args.out)
+    demand.export_riders_needed(warehouse, rules, f"{args.out}/riders_needed")
 
 
 def allocate(warehouse: Warehouse, args: Namespace) -> None:
@@ -124,7 +124,7 @@ _SWITCH = {"action": "store_true", "required": False}
 
 _OPTIONS = {
     "data": {"help": "folder with the input tables, each named <table>.parquet"},
-    "out": {"help": "where the results go"},
+    "out": {"help": "folder for the results"},
     "replace": {**_SWITCH, "help": "replace existing tables instead of failing"},
     "as-of": {**_DAY, "help": "the day on which the month is planned"},
     "month": {**_DAY, "help": "a day of the month"},
@@ -133,7 +133,7 @@ _OPTIONS = {
     "orders-from": {**_DAY, "help": "the first day whose orders feed the features"},
     "grain": {"choices": [grain.name for grain in GRAINS], "help": "which feature table"},
     "feature-set": {"help": "a saved feature set"},
-    "model": {"help": "a saved model: a table of trees, or the output of 'train'"},
+    "model": {"help": "a saved model: a table of trees, or one saved by 'train'"},
     "long-history": {**_DAYS, "help": "the days that large cities are fitted on"},
     "recent-history": {**_DAYS, "help": "the days that small cities are fitted on"},
     "holiday": {
@@ -154,7 +154,7 @@ _OPTIONS = {
     "roster": {"help": "CSV sheet of riders and their preferences"},
     "zones": {"help": "CSV sheet of zones and their regions"},
     "shifts": {"help": "CSV export of last week's shifts"},
-    "riders-needed": {"help": "the output of 'rider-demand'"},
+    "riders-needed": {"help": "the sheet written by 'rider-demand'"},
     "keep": {"choices": list(_ORDER_STREAMS), "help": "which table to maintain"},
     "landing": {"help": "folder in which the feed's Parquet files arrive"},
     "every": {

@@ -121,7 +121,7 @@ def fill_targets(current: DataFrame, proposed: DataFrame, city_settings: DataFra
     return (
         current.join(city_settings.where("no_targets"), "city_name", "left_anti")
         .join(proposals, slot, "left")
-        .repartition("city_name")
+        .repartition("city_name", "weekday_no")  # One shuffle serves both windows.
         .withColumn("shift_name", F.coalesce("shift_name", F.max("shift_name").over(same_hour)))
         .withColumn("throughput_target", F.bround(filled, 2))
         .selectExpr(*TARGET_COLUMNS, f"{source} AS target_source")
@@ -132,7 +132,8 @@ def apply_lunch_ban(targets: DataFrame, city_settings: DataFrame) -> DataFrame:
     """Where midday riding is restricted, replace lunch targets by the same day's dinner target."""
     lunch = F.col("lunch_ban") & (F.col("shift_name") == PEAK_LUNCH)
     weekday = F.col("weekday_no")
-    rows = with_city_rules(targets, city_settings, "lunch_ban")
+    by_zone = targets.repartition("city_name", "zone_code")  # One shuffle serves both overrides.
+    rows = with_city_rules(by_zone, city_settings, "lunch_ban")
     rows = _borrow_target(rows, lunch, F.col("shift_name") == PEAK_DINNER, same="weekday_no")
     rows = _borrow_target(
         rows,

@@ -1,7 +1,8 @@
 """CSV sheets: the planners' hand-kept inputs, and the exports and reports that they get back.
 
 A sheet is one file or a folder of files, each with a header. Any text survives being written and
-read: outer spaces, commas, quotes, backslashes and line breaks included.
+read: outer spaces, commas, quotes, backslashes and line breaks included. Since a cell may hold line
+breaks, a file cannot be split among tasks, so a large export should come as many files.
 """
 
 import logging

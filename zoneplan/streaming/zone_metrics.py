@@ -35,6 +35,8 @@ def target_alerts(
 ) -> StreamJob:
     """Append one alert for every zone hour whose throughput misses the target in force."""
     alerts, path = missed_targets(zone_hourly, accepted_pct), f"{folder}/table"
-    writer = alerts.writeStream.outputMode("append").format("parquet").option("path", path)
+    by_month = alerts.withColumn("month", F.trunc("start_of_period_local", "month"))
+    # Without this shuffle, every state partition would add a tiny file with every batch.
+    writer = by_month.repartition("month").writeStream.partitionBy("month").format("parquet")
     read_alerts = partial(read_partitioned, alerts.sparkSession, path, alerts.schema)
-    return StreamJob(writer, folder, read_alerts)
+    return StreamJob(writer.outputMode("append").option("path", path), folder, read_alerts)
