@@ -58,12 +58,13 @@ class _Dice(Random):
 def messy_tables(seed: int) -> dict[str, list]:
     """The rows of every input table."""
     dice = _Dice(seed)
+    roster = [_roster_line(dice, number) for number in dice.sample(range(1000), 400)]
     return {
         "orders_fact": dice.with_repeats([_order(dice, n) for n in range(5000)]),
         "zone_hourly": dice.with_repeats(_zone_hours(dice)),
         "rider_contracts": [_contract(dice, n) for n in range(1500)],
-        "shift_history": dice.with_repeats([_shift(dice) for _ in range(500)]),
-        "roster": [_roster_line(dice, n) for n in dice.sample(range(1000), 260)],
+        "shift_history": dice.with_repeats([_shift(dice, roster) for _ in range(900)]),
+        "roster": roster,
         "zone_regions": dice.with_repeats(_zone_sheet(dice)),
         "market_zones": [
             (zone, ZONES[zone].upper(), dice.choice(["inner", "outer"]), dice.randint(1, 3))
@@ -161,11 +162,13 @@ def _contract(dice: _Dice, number: int) -> dict:
     }
 
 
-def _shift(dice: _Dice) -> dict:
-    zone = dice.choice(list(ZONES))
+def _shift(dice: _Dice, roster: list[dict]) -> dict:
+    rider = dice.choice(roster)
+    at_home = [zone for zone in ZONES if ZONES[zone].upper() == rider["market"]]
+    zone = dice.choice([*at_home, dice.choice(list(ZONES))])
     return {
         "slot_id": dice.randrange(400),
-        "rider_id": dice.mostly(dice.randrange(70)),
+        "rider_id": dice.mostly(rider["rider_id"], 5000),
         "zone_code": dice.mostly(zone, "virtual_zone", rate=0.2),
         "city_name": dice.spelling(ZONES[zone]),
         "starts_at_local": dice.mostly(
@@ -181,10 +184,13 @@ def _roster_line(dice: _Dice, number: int) -> dict:
         layout = dice.choice(["{}", "  {} 1", "{}\tside", "\u00a0{}\u2003zone", "{}\nor so"])
         return dice.mostly(layout.format(dice.choice(REGIONS)), "", " ", "North,", "any", rate=0.2)
 
+    # Riders listed twice add seats: Béla gets more seats than riders, and Alder fewer.
+    market = dice.choice(["ALDER"] * 5 + ["BÉLA"] * 3 + ["CEDAR", "DUNMORE", "FIR"])
+    rider = dice.randint(1, 150) if market == "BÉLA" else 1000 - number
     return {
         "row_id": number,
-        "market": dice.choice(["ALDER"] * 5 + ["BÉLA"] * 3 + ["CEDAR", "DUNMORE", "FIR"]),
-        "rider_id": dice.mostly(dice.randint(1, 90), 0, -4),
+        "market": market,
+        "rider_id": dice.mostly(rider, 0, -4),
         "agency": dice.mostly(dice.choice(["FLEET_A", "FLEET_B"]), "FLEET_A ", "DIRECT", ""),
         "first_pref": preference(),
         "second_pref": preference(),

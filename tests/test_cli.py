@@ -5,13 +5,25 @@ import pytest
 from tests.builders import order, write_file
 from tests.compare import assert_matches_sql
 from zoneplan.cli import main
-from zoneplan.queries import allocation_sql, targets_sql
+from zoneplan.queries import allocation_sql, models_sql, targets_sql
 
 
 def run(command: str) -> None:
     main(command.split())
 
 
+def sheet(spark, path: str):
+    return spark.read.csv(path, header=True, inferSchema=True)
+
+
+def test_validating_a_saved_model(spark, messy, tmp_path):
+    run(f"validation-set --data {messy.root} --month 2024-06-15 --out {tmp_path}")
+    model = messy.path("ret_model")
+    run(f"validate-model --feature-set {tmp_path}/feature_set --model {model} --out {tmp_path}")
+    errors = sheet(spark, f"{tmp_path}/validation")
+    assert_matches_sql(errors, messy.root, models_sql.SAVED_MODEL_VALIDATION_SQL)
+
+
 def test_from_facts_to_live_targets(spark, messy, tmp_path):
     data = f"--data {messy.root}"
     month = "--as-of 2024-07-23 --countries Ulmareth Karvessa Quorland"
@@ -28,6 +40,13 @@ def test_from_facts_to_live_targets(spark, messy, tmp_path):
     saved = spark.read.parquet(f"{tmp_path}/july/targets")
     assert_matches_sql(saved, messy.root, targets_sql.MONTHLY_TARGET_REFRESH_SQL)
 
+    run(f"review-targets {data} {month} --targets {tmp_path}/july/targets --out {tmp_path}/july")
+    by_city, by_shift = (
+        sheet(spark, f"{tmp_path}/july/{name}") for name in ("weighted_by_city", "change_by_shift")
+    )
+    assert by_city.count() == saved.select("city_name").distinct().count()
+    assert by_shift.first().n_flagged == by_shift.where("flagged").count()
+
     run(f"publish-targets {data} {month} --targets {tmp_path}/july/targets --out {tmp_path}/live")
     updated = spark.read.parquet(f"{tmp_path}/live").where("merge_action = 'updated'")
     assert updated.count() == saved.where("throughput_target IS NOT NULL").count()
@@ -45,7 +64,7 @@ def test_from_facts_to_the_allocation(spark, messy, tmp_path):
         allocate {common} --roster {roster} --zones {zones} --shifts {shifts}
         --riders-needed {tmp_path}/week/riders_needed --hours-per-rider 47.04 --out {tmp_path}/week
     """)
-    saved = spark.read.csv(f"{tmp_path}/week/allocation", header=True, inferSchema=True)
+    saved = sheet(spark, f"{tmp_path}/week/allocation")
     sql = f"SELECT market, rider_id, zone_code FROM ({allocation_sql.RIDER_ALLOCATION_SQL})"
     assert_matches_sql(saved.drop("placed_by"), messy.root, sql)
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, duckdb_rows
 from zoneplan.queries import (
     allocation,
     allocation_sql,
@@ -74,6 +74,26 @@ def check(query, warehouse):
     assert_matches_sql(query(warehouse.spark, warehouse.root), warehouse.root, SQL_OF[query])
 
 
+@pytest.mark.parametrize(
+    ("query", "column", "outcomes"),
+    [
+        (features.feature_late_orders_merge, "merge_action", 3),
+        (utilisation.utilisation_equations, "segment", 2),
+        (targets.zones_without_equation, "problem", 2),
+        (targets.throughput_filled, "target_source", 3),
+        (targets.throughput_change_by_weekday, "flagged", 2),
+        (targets.target_table_upsert, "merge_action", 3),
+        (allocation.roster_sheet_import, "verdict", 4),
+        (allocation.zone_region_sheet_audit, "problem", 3),
+        (allocation.allocation_with_leftovers, "placed_by", 3),
+        (allocation.rider_allocation, "repaired", 2),
+    ],
+)
+def test_the_messy_tables_lead_to_every_outcome(query, column, outcomes, messy):
+    _, rows = duckdb_rows(messy.root, f"SELECT DISTINCT {column} FROM ({SQL_OF[query]})")
+    assert len(rows) == outcomes
+
+
 @each_of(list(SQL_OF))
 def test_on_messy_tables(query, messy):
     check(query, messy)

@@ -47,6 +47,12 @@ def train(warehouse: Warehouse, args: Namespace) -> None:
     models.train_and_save(warehouse.spark.read.parquet(args.feature_set), f"{args.out}/model")
 
 
+def validate_model(warehouse: Warehouse, args: Namespace) -> None:
+    """Measure a saved model's errors per city on a saved validation set."""
+    held_out = warehouse.spark.read.parquet(args.feature_set)
+    models.write_validation(held_out, args.model, f"{args.out}/validation")
+
+
 def fit_equations(warehouse: Warehouse, args: Namespace) -> None:
     """Save both utilisation histories, fit every cluster and publish the equation sheet."""
     paths = [f"{args.out}/history_long", f"{args.out}/history_recent"]
@@ -56,11 +62,15 @@ def fit_equations(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def set_targets(warehouse: Warehouse, args: Namespace) -> None:
-    """Derive, export and review the month's throughput targets."""
-    rules = _target_rules(args)
+    """Derive and export the month's throughput targets."""
     inputs = targets.TargetInputs(args.feature_set, args.model, args.equation_sheet)
-    derived = targets.run_monthly_targets(warehouse, rules, inputs, args.out)
-    targets.write_review(warehouse, rules, derived, f"{args.out}/review")
+    targets.run_monthly_targets(warehouse, _target_rules(args), inputs, args.out)
+
+
+def review_targets(warehouse: Warehouse, args: Namespace) -> None:
+    """Compare saved targets with those in force, and flag changes of more than 15 percent."""
+    saved = warehouse.spark.read.parquet(args.targets)
+    targets.write_all_reviews(warehouse, _target_rules(args), saved, args.out)
 
 
 def publish_targets(warehouse: Warehouse, args: Namespace) -> None:
@@ -170,8 +180,10 @@ _JOBS = {
     training_set: "data orders-from dates replace",
     backfill: "data grain months",
     train: "feature-set",
+    validate_model: "feature-set model",
     fit_equations: "data long-history recent-history holiday replace",
     set_targets: "data as-of countries align-weekdays feature-set model equation-sheet",
+    review_targets: "data as-of countries align-weekdays targets",
     publish_targets: "data as-of countries align-weekdays targets",
     refresh: "data as-of countries align-weekdays model long-history recent-history holiday",
     rider_demand: "data dates agencies fleet-size",

@@ -1,7 +1,6 @@
 """The regression job: from hourly zone metrics to the published sheet of utilisation equations."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,9 +8,8 @@ from zoneplan.operators import regression
 from zoneplan.operators.equation_sheet import as_sheet
 from zoneplan.operators.utilisation import HISTORY_SCHEMA, Holiday, utilisation_history
 from zoneplan.periods import DateRange
-from zoneplan.session import concurrently
 from zoneplan.sources.scratch import materialize
-from zoneplan.sources.sheets import write_sheet
+from zoneplan.sources.sheets import write_sheet, write_sheets
 from zoneplan.sources.tables import create_table, replace_table
 from zoneplan.sources.warehouse import Warehouse
 
@@ -62,10 +60,7 @@ def publish_equations(
         warehouse, reader.parquet(long_history_path), reader.parquet(recent_history_path)
     )
     fits = materialize(regression.equations(regression.fit_lines(rows)), "fits")
-    sheets = {"fits_small": fits.where(fits.segment == regression.SMALL), "fits_all": fits}
-    concurrently(
-        warehouse.spark,
-        (partial(write_sheet, sheet, f"{folder}/{name}") for name, sheet in sheets.items()),
-    )
+    of_small_cities = fits.where(fits.segment == regression.SMALL)
+    write_sheets({"fits_small": of_small_cities, "fits_all": fits}, folder)
     write_sheet(as_sheet(fits), equation_sheet_path(folder))
     return fits

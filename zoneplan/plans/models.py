@@ -3,10 +3,11 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from zoneplan.operators.scoring import score_with_trees
+from zoneplan.operators.scoring import score_with_trees, validation_by_city
 from zoneplan.operators.training import DEFAULT_SETTINGS, BoostingSettings, predict, train
 from zoneplan.sources import files
 from zoneplan.sources.schemas import RET_MODEL
+from zoneplan.sources.sheets import write_sheet
 
 
 def train_and_save(
@@ -27,3 +28,8 @@ def score_with_saved_model(feature_set: DataFrame, path: str) -> DataFrame:
     if files.exists(spark, f"{path}/metadata"):
         return predict(PipelineModel.read().session(spark).load(path), feature_set)
     return score_with_trees(feature_set, spark.read.schema(RET_MODEL).parquet(path))
+
+
+def write_validation(validation_set: DataFrame, model_path: str, path: str) -> DataFrame:
+    """Write a saved model's errors per city on a labelled set as CSV, and return them."""
+    return write_sheet(validation_by_city(score_with_saved_model(validation_set, model_path)), path)

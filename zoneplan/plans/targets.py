@@ -11,11 +11,11 @@ from zoneplan.operators import throughput
 from zoneplan.operators.equation_sheet import unparsable_lines, zone_equations
 from zoneplan.operators.feature_sets import PREDICTION_SET_SCHEMA
 from zoneplan.operators.scoring import limit_scores
-from zoneplan.operators.target_review import weighted_by_cluster
+from zoneplan.operators.target_review import mean_changes, weighted_by_city, weighted_by_cluster
 from zoneplan.plans.models import score_with_saved_model
 from zoneplan.session import concurrently
 from zoneplan.sources.schemas import EQUATIONS, LIVE_TARGETS
-from zoneplan.sources.sheets import read_sheet, report, write_sheet
+from zoneplan.sources.sheets import read_sheet, report, write_sheet, write_sheets
 from zoneplan.sources.tables import KeyedTable, replace_table
 from zoneplan.sources.warehouse import Warehouse
 
@@ -128,6 +128,20 @@ def write_review(
     return write_sheet(weighted_by_cluster(targets, planned_hours(warehouse, rules)), path)
 
 
+def write_all_reviews(
+    warehouse: Warehouse, rules: TargetRules, targets: DataFrame, folder: str
+) -> None:
+    """Write every comparison of a month's saved targets with the old ones as a CSV sheet."""
+    hours, city_shift = planned_hours(warehouse, rules), ["city_name", "shift_name"]
+    sheets = {
+        "weighted_by_city": weighted_by_city(targets, hours),
+        "weighted_by_cluster": weighted_by_cluster(targets, hours),
+        "change_by_shift": mean_changes(targets, city_shift),
+        "change_by_weekday": mean_changes(targets, [*city_shift, "weekday_no"]),
+    }
+    write_sheets(sheets, folder)
+
+
 def start_live_targets(current: DataFrame, path: str) -> None:
     """Create the live target table from the targets in force."""
     _live_table(current.sparkSession, path).create(throughput.as_live_table(current))

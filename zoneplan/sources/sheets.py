@@ -6,11 +6,14 @@ breaks, a file cannot be split among tasks, so a large export should come as man
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from zoneplan.session import concurrently
+
 log = logging.getLogger(__name__)
 
 # CSV as spreadsheets write it: a quote is doubled and a backslash is an ordinary character.
@@ -36,6 +39,13 @@ def write_sheet(rows: DataFrame, path: str, headings: Sequence[str] | None = Non
     return read_sheet(rows.sparkSession, path, rows.schema)
 
 
+def write_sheets(sheets: Mapping[str, DataFrame], folder: str) -> None:
+    """Write several sheets into ``folder`` at once, each under its name."""
+    spark = next(iter(sheets.values())).sparkSession
+    writes = (partial(write_sheet, rows, f"{folder}/{name}") for name, rows in sheets.items())
+    concurrently(spark, writes)
+
+
 def read_sheet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a sheet by column position, so its header may misname or repeat columns.
 
