@@ -51,6 +51,23 @@ def test_each_row_sums_the_leaves_it_reaches(spark, max_pass_characters):
     assert dict(scored.select(SIGNAL, "ret_raw").collect()) == expected
 
 
+def test_a_deep_tree_whose_splits_share_children_is_scored_too(spark):
+    ladder = [split(SIGNAL, float(n), yes=n + 2, no=n + 1, missing=n + 3) for n in range(1200)]
+    nodes = [*ladder, leaf(1.0), leaf(2.0), leaf(3.0)]
+
+    def by_hand(value):
+        node = nodes[0]
+        while "feature" in node:
+            way = "missing" if value is None else "yes" if value < node["threshold"] else "no"
+            node = nodes[node[f"{way}_node"]]
+        return node["leaf_value"]
+
+    values = (None, -1.0, 0.0, 1.0, 600.5, 5000.0)
+    rows = frame(spark, PREDICTION_SET_SCHEMA, [{SIGNAL: value} for value in values])
+    scored = score_with_trees(rows, frame(spark, "ret_model", [(0, nodes)]))
+    assert dict(scored.select(SIGNAL, "ret_raw").collect()) == {v: by_hand(v) for v in values}
+
+
 def test_a_model_may_only_name_known_features(spark):
     trees = frame(spark, "ret_model", [(0, [split("1 = 1 OR x", 0.0, 1, 1, 1), leaf(0.0)])])
     with pytest.raises(ValueError, match="unknown feature"):

@@ -4,7 +4,7 @@ The trees become SQL conditionals, so scoring is a projection that needs neither
 Python worker.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ CAP_FRACTION = 0.999
 # The most SQL text of trees in one plan. A larger model is summed up in several passes.
 MAX_PASS_CHARACTERS = 500_000
 
+_MAX_NESTING = 24
+
 
 def score_with_trees(
     rows: DataFrame, trees: DataFrame, max_pass_characters: int = MAX_PASS_CHARACTERS
@@ -72,7 +74,7 @@ def _passes(trees: DataFrame, max_characters: int) -> Iterator[str]:
     """The trees as lists of SQL expressions, each list ending once it is long enough."""
     expressions, characters = [], 0
     for tree in trees.select("nodes").toLocalIterator():
-        expressions.append(_leaf_reached(tree.nodes, 0))
+        expressions.append(_leaf_reached(tree.nodes))
         characters += len(expressions[-1])
         if characters >= max_characters:
             yield ", ".join(expressions)
@@ -81,18 +83,48 @@ def _passes(trees: DataFrame, max_characters: int) -> Iterator[str]:
         yield ", ".join(expressions)
 
 
-def _leaf_reached(nodes: Sequence[Row], position: int) -> str:
-    """SQL for the value of the leaf that a row reaches from the node at ``position``."""
-    node = nodes[position]
-    if node.feature is None:
-        return f"{node.leaf_value!r}D"
-    if node.feature not in FEATURE_NAMES:
-        raise ValueError(f"the model splits on the unknown feature {node.feature!r}")
-    # A null fails both tests, so the branch for missing values is the ELSE and is written once.
+def _leaf_reached(nodes: Sequence[Row]) -> str:
+    """SQL for the value of the leaf that a row reaches in one tree.
+
+    Nested conditionals are quickest, but would overflow the stack for a very deep tree, and grow
+    exponentially where splits share their children. Such a tree is walked step by step instead.
+    """
+    nested_size, depth = [1] * len(nodes), [0] * len(nodes)
+    for position, node in reversed(list(enumerate(nodes))):
+        if node.feature is None:
+            continue
+        if node.feature not in FEATURE_NAMES:
+            raise ValueError(f"the model splits on the unknown feature {node.feature!r}")
+        children = {node.yes_node, node.no_node, node.missing_node}
+        nested_size[position] += sum(nested_size[child] for child in children)
+        depth[position] = 1 + max(depth[child] for child in children)
+
+    def nested(position: int) -> str:
+        node = nodes[position]
+        return f"{node.leaf_value!r}D" if node.feature is None else _split(node, nested)
+
+    if depth[0] <= _MAX_NESTING and nested_size[0] <= len(nodes):
+        return nested(0)
+    return _walked(nodes, steps=depth[0])
+
+
+def _walked(nodes: Sequence[Row], steps: int) -> str:
+    moves, leaves = [], []
+    for position, node in enumerate(nodes):
+        if node.feature is None:
+            leaves.append(f"WHEN {position} THEN {node.leaf_value!r}D")
+        else:
+            moves.append(f"WHEN {position} THEN {_split(node, str)}")
+    step = f"(node, step) -> CASE node {' '.join(moves)} ELSE node END"
+    return f"aggregate(sequence(1, {steps}), 0, {step}, node -> CASE node {' '.join(leaves)} END)"
+
+
+def _split(node: Row, outcome: Callable[[int], str]) -> str:
+    """SQL for the ``outcome`` of the child that a row goes to. A null fails both tests."""
     tests = [
-        f"WHEN {node.feature} {comparison} {node.threshold!r}D THEN {_leaf_reached(nodes, child)}"
+        f"WHEN {node.feature} {comparison} {node.threshold!r}D THEN {outcome(child)}"
         for comparison, child in (("<", node.yes_node), (">=", node.no_node))
         if child != node.missing_node
     ]
-    otherwise = _leaf_reached(nodes, node.missing_node)
+    otherwise = outcome(node.missing_node)
     return f"CASE {' '.join(tests)} ELSE {otherwise} END" if tests else otherwise
