@@ -10,7 +10,6 @@ Only points of one cell are compared: first by Manhattan distance, then exactly.
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import combinations, count, islice, repeat
-from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +25,6 @@ from zoneplan.sources.scratch import materialize
 BITS = 64
 HASH_SEED = 42
 
-# Grids are made fine enough for a point to share its cell with about this many unrelated ones.
-_CELL_NEIGHBOURS = 64
 _SHINGLES_AT_ONCE = 1 << 15
 _LINKS_AT_ONCE = 500_000
 
@@ -37,28 +34,31 @@ def simhash_groups(
     shingle_words: int = 3,
     max_distance: int = 3,
     segment_bits: int = 2,
+    bands: int = 6,
     tile_rows: int = 512,
 ) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, fingerprint, component_id and kept.
 
     Fingerprints, given as 16 hex digits, link if at most ``max_distance`` bits differ. component_id
-    is the smallest doc_id reachable by links, and that document is the one kept. ``segment_bits``
-    (narrow segments give the tightest bound) and ``tile_rows`` (the part of a crowded cell that is
-    compared at once) affect only the cost.
+    is the smallest doc_id reachable by links, and that document is the one kept.
+
+    The other settings affect only the cost. Narrow segments give the tightest bound. More ``bands``
+    make more and finer grids: 6 give 20 grids that suit some hundred million distinct texts, and 8
+    give 56 that suit tens of billions. Of a crowded cell, ``tile_rows`` are compared at once.
 
     Null and blank texts have fingerprint zero and link like any other. A repeated row gives its
     result twice. A row without doc_id joins no group: component_id is null and kept is false.
     Other columns are ignored, and no rows give no rows.
     """
-    if BITS % segment_bits or not 0 <= max_distance < BITS // segment_bits:
-        raise ValueError("segments must divide 64 bits and outnumber max_distance")
+    if BITS % segment_bits or not 0 <= max_distance < bands <= BITS // segment_bits:
+        raise ValueError("segments must divide 64 bits, and max_distance < bands <= segments")
     fingerprint = map_texts("text", partial(_fingerprints, width=shingle_words), "bigint")
     prints = materialize(docs.select("doc_id", fingerprint.alias("bits")), "fingerprints")
     # Copies become one point, named by their smallest id, before anything is compared.
     points = prints.groupBy("bits").agg(F.min("doc_id").alias("node")).dropna()
     points = materialize(points.withColumn("point", _embed("bits", segment_bits)), "points")
 
-    tiles = _tiles(points, _grids(points.count(), max_distance, segment_bits), tile_rows)
+    tiles = _tiles(points, _grids(bands, max_distance, segment_bits), tile_rows)
     by_tile = tiles.repartition("tile").sortWithinPartitions("tile")
     links = by_tile.mapInArrow(partial(_links, max_distance=max_distance), LINKS)
     groups = points.join(connected_components(links), "node", "left")
@@ -71,11 +71,9 @@ def simhash_groups(
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
-) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
     """One row of ``docs`` per group of ``simhash_groups``, even where that row is repeated."""
-    kept = simhash_groups(docs, shingle_words, max_distance).where("kept").select("doc_id")
+    kept = simhash_groups(docs, **settings).where("kept").select("doc_id")
     survivors = docs.join(kept, "doc_id", "left_semi")
     return survivors.dropDuplicates(["doc_id"]).select(docs.columns)
 
@@ -108,13 +106,8 @@ def _embed(bits: str, segment_bits: int) -> Column:
     return reduce(Column.bitwiseOR, counts)
 
 
-def _grids(n_points: int, max_distance: int, segment_bits: int) -> list[int]:
+def _grids(bands: int, max_distance: int, segment_bits: int) -> list[int]:
     """One bit mask per grid, which selects the axes that its cells are told apart by."""
-    axes = BITS // segment_bits
-    same_count = comb(2 * segment_bits, segment_bits) / 4**segment_bits
-    for bands in range(max_distance + 1, axes + 1):
-        if n_points * same_count ** (axes * (1 - max_distance / bands)) <= _CELL_NEIGHBOURS:
-            break
     masks = [
         sum(1 << bit for bit in range(BITS) if bit // segment_bits % bands not in ignored)
         for ignored in combinations(range(bands), max_distance)
