@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Array code needs some tens of bytes per byte of text, so this bounds a worker's memory.
@@ -42,6 +42,14 @@ def map_texts(column: str, compute: Callable[[pa.Array], pa.Array], returns: str
     return over_slices.asNondeterministic()(clean_text(column))
 
 
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """``rows`` with each field of ``struct`` as a column, in the place of any of the same name."""
+    unused = max(rows.columns, key=len).replace(".", "_") + "_"
+    packed = rows.withColumn(unused, struct)
+    names = packed.schema[unused].dataType.names
+    return packed.withColumns({name: packed[unused][name] for name in names}).drop(unused)
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: str, min_rows: int = 200_000
 ) -> Iterator[dict[str, np.ndarray]]:

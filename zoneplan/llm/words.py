@@ -48,6 +48,19 @@ def split_words(texts: pa.Array, alphabet: bytes) -> Words:
     return Words(encoded.dictionary, index.astype(np.intp), edges.searchsorted(text_starts) // 2)
 
 
+def split_before_spaces(texts: pa.Array) -> Words:
+    """The texts cut before every run of spaces, so that their words joined give them back."""
+    data, text_bounds = b"".join(as_bytes(texts)), bounds_of(pc.binary_length(texts).to_numpy())
+    space = np.frombuffer(data, np.uint8) == ord(" ")
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = space[1:] > space[:-1]
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    encoded = parts.dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), cuts.searchsorted(text_bounds))
+
+
 def word_offsets(texts: pa.Array, alphabet: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where each word of ``split_words`` starts and ends within its text, in code points."""
     data, text_starts, edges = _word_edges(texts, alphabet)
