@@ -1,12 +1,30 @@
 """The operators applied to whole corpus tables, each as a function of ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneplan.llm.corpus import read_table
+from zoneplan.llm.corpus import read_table, tokenizer_file
 from zoneplan.llm.decontamination import contamination
 from zoneplan.llm.embedding_dedup import embedding_groups
+from zoneplan.llm.language import LanguageModel, identify_languages, train_languages
+from zoneplan.llm.piece_model import PieceModel
+from zoneplan.llm.pieces import encode_pieces
+from zoneplan.llm.quality import MIN_SCORE, QualityModel, score_quality, train_quality
 from zoneplan.llm.simhash import simhash_groups
+from zoneplan.llm.token_files import read_tokens, write_tokens
+from zoneplan.llm.tokenizer import Tokenizer
+from zoneplan.llm.toxicity import score_toxicity, train_on_documents
+from zoneplan.sources.scratch import scratch_dir
+
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT_ID = 1
+TOXIC_SCORE = 0.7
+
+# The documents that each classifier is not trained on: a divisor, and the remainder of the id's CRC.
+TOXICITY_FOLD = (3, 1)
+QUALITY_FOLD = (5, 0)
+LANGUAGE_FOLD = (4, 2)
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +48,67 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans, learned from two thirds of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(*TOXICITY_FOLD)
+    model = train_on_documents(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out, "score", _predicted(TOXIC_SCORE), "toxic_words", "spans"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from the good documents among four fifths of the labels."""
+    scored = score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    return scored.select("doc_id", _in_fold(*QUALITY_FOLD), "score", _predicted(MIN_SCORE))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the documents."""
+    docs, model = read_table(spark, data_dir, "documents"), language_model(spark, data_dir)
+    return identify_languages(docs, model).select(
+        "doc_id", _in_fold(*LANGUAGE_FOLD), "lang_pred", "score"
+    )
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), piece_model())
+    return encoded.select("doc_id", "piece_ids", "n_pieces", "lossless")
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, and report each one's place and checksum from them."""
+    tokenizer = Tokenizer.load(tokenizer_file(WORD_TOKENIZER_FILE), by_word=True)
+    folder = scratch_dir(spark, "tokens")
+    write_tokens(read_table(spark, data_dir, "documents"), folder, tokenizer, END_OF_DOCUMENT_ID)
+    stored = read_tokens(spark, folder, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The classifier that trusts the documents labelled good; the label 0 is never used."""
+    docs = read_table(spark, data_dir, "documents").where(~_in_fold(*QUALITY_FOLD))
+    return train_quality(docs, trusted=read_table(spark, data_dir, "labels").where("quality = 1"))
+
+
+def language_model(spark: SparkSession, data_dir: str) -> LanguageModel:
+    """The model of the corpus's languages over the public SentencePiece vocabulary."""
+    docs = read_table(spark, data_dir, "documents").where(~_in_fold(*LANGUAGE_FOLD))
+    return train_languages(docs, piece_model())
+
+
+def piece_model() -> PieceModel:
+    """The public SentencePiece model."""
+    return PieceModel.load(tokenizer_file(PIECE_MODEL_FILE))
+
+
+def _in_fold(divisor: int, remainder: int) -> Column:
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return (checksum % divisor == remainder).alias("held_out")
+
+
+def _predicted(threshold: float) -> Column:
+    return (F.col("score") >= threshold).cast("int").alias("predicted")
