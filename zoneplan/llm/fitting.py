@@ -82,16 +82,20 @@ def fit_logistic(
 
 
 def descend(
-    gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, steps: int, rate: float
+    gradient: Callable[[np.ndarray], np.ndarray],
+    start: np.ndarray,
+    steps: int,
+    rate: float,
+    ceiling: np.ndarray | float = np.inf,
 ) -> np.ndarray:
     """Follow ``gradient`` downhill by Adam (Kingma and Ba, 2015), at a linearly falling rate."""
-    weights, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
+    weights, mean, square = start, np.zeros_like(start), np.zeros_like(start)
     for step in range(1, steps + 1):
         slope = gradient(weights)
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
-        weights -= rate * (1 - step / (steps + 1)) * direction
+        weights = np.minimum(weights - rate * (1 - step / (steps + 1)) * direction, ceiling)
     return weights
 
 

@@ -11,6 +11,7 @@ import string
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -128,19 +129,25 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
 
 
 def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """The linear weights with the least non-negative risk under the logistic loss."""
+    """The linear weights with the least non-negative risk under the sigmoid loss.
+
+    All but the last, the constant's, stay at or below 0: being unusual makes no text better.
+    """
+
+    def mean_score(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        scores = sigmoid(rows @ weights)
+        return scores.mean(), scores * (1 - scores) @ rows / len(rows)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        on_positive, on_unlabelled = positive @ weights, unlabelled @ weights
-        negative_risk = (
-            np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_positive).mean()
-        )
-        negative_slope = sigmoid(on_unlabelled) @ unlabelled / len(unlabelled)
-        negative_slope -= prior * sigmoid(on_positive) @ positive / len(positive)
-        positive_slope = -prior * sigmoid(-on_positive) @ positive / len(positive)
-        return positive_slope + (negative_risk > 0) * negative_slope + _RIDGE * weights
+        on_positive, positive_slope = mean_score(positive, weights)
+        on_unlabelled, unlabelled_slope = mean_score(unlabelled, weights)
+        # The loss of calling a row bad is its score, and that of calling it good is 1 less it.
+        negative_risk = on_unlabelled - prior * on_positive
+        negative_slope = (negative_risk > 0) * (unlabelled_slope - prior * positive_slope)
+        return negative_slope - prior * positive_slope + _RIDGE * weights
 
-    return descend(gradient, np.zeros(positive.shape[1]), steps=1000, rate=0.05)
+    ceiling = np.append(np.zeros(positive.shape[1] - 1), np.inf)
+    return descend(gradient, np.zeros(len(ceiling)), steps=1000, rate=0.05, ceiling=ceiling)
 
 
 def _statistics(texts: pa.Array) -> np.ndarray:
@@ -158,14 +165,13 @@ def _statistics(texts: pa.Array) -> np.ndarray:
 
     previous, before_previous = back(1), back(2)
     trigram = ((text * (size + 1) + before_previous) * (size + 1) + previous) * (size + 1) + word
-    first_seen = pa.array(trigram).dictionary_encode().indices.to_numpy()
     word_marks = (
         (length <= 3)[word],
         (length >= 15)[word],
         ~has_letter[word],
         previous == word,
         before_previous == word,
-        np.diff(np.maximum.accumulate(first_seen), prepend=-1) == 0,
+        pd.Index(trigram).duplicated(),
     )
     by_mark = np.column_stack([row_sums(mark, words.bounds) for mark in word_marks])
     sizes = np.column_stack([pc.binary_length(texts).to_numpy(), np.diff(words.bounds)])

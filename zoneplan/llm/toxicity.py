@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 from itertools import cycle
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ from zoneplan.llm.crf import forward_backward
 from zoneplan.llm.fitting import Sample, SampleBound, descend, draw_sample, fit_logistic, sigmoid
 from zoneplan.llm.words import LOWER_ALPHANUMERIC, Words, split_words, word_offsets
 
-PREFIX_LENGTHS = range(3, 9)
+PREFIX_LENGTHS = range(4, 9)
 
 # How many times more frequent in toxic documents than in clean ones a cue has to be.
 _CUE_RATE_RATIO = 10
@@ -116,7 +117,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _feature_names(distinct: pa.Array) -> pa.Array:
-    """Template by template, the feature of each word: '=idiot' for itself, 'idi' for a prefix."""
+    """Template by template, the feature of each word: '=idiot' for itself, 'idio' for a prefix."""
     bare = pc.utf8_trim(pc.utf8_lower(distinct), "«»‹›“”„‘’‚¡¿…–—")
     whole = pc.utf8_replace_slice(bare, 0, 0, "=")
     return pa.concat_arrays([whole, *(pc.utf8_slice_codeunits(bare, 0, n) for n in PREFIX_LENGTHS)])
@@ -132,10 +133,12 @@ def _bears_cue(words: Words, in_toxic: np.ndarray) -> np.ndarray:
     """Which distinct words have a feature that marks toxic documents."""
     if in_toxic.all() or not in_toxic.any():
         return np.zeros(len(words.distinct), bool)
-    # A word counts once between the same neighbours, or every copied passage would look like cues.
-    size = len(words.distinct)
-    context = (np.roll(words.index, 1) * size + words.index) * size + np.roll(words.index, -1)
-    _, counted = np.unique(2 * context + in_toxic, return_index=True)
+    # A word counts only with new company on both sides, or copied passages would look like cues.
+    size, is_new = len(words.distinct), np.ones(len(in_toxic), bool)
+    for side in (1, -1):
+        near, far = np.roll(words.index, side), np.roll(words.index, 2 * side)
+        is_new &= ~pd.Index(((far * size + near) * size + words.index) * 2 + in_toxic).duplicated()
+    counted = np.flatnonzero(is_new)
     ids = _feature_ids(words.distinct, _feature_names(words.distinct).unique())
 
     def occurrences(at: np.ndarray) -> np.ndarray:
