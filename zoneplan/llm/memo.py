@@ -1,38 +1,103 @@
 """Remembering a costly result per word, since most running words are few frequent ones."""
 
 from collections.abc import Callable
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from zoneplan.llm.batches import bounds_of, list_array
-from zoneplan.llm.words import as_bytes
+from zoneplan.llm.batches import list_array
 
-# What Python spends on a dictionary entry and its two objects.
-_ENTRY_OVERHEAD = 130
+# The space that is set aside per word. Memory is only taken up as it is filled.
+_SLOTS_PER_WORD = 2
+_LETTERS_PER_WORD = 16
+_VALUE_BYTES_PER_WORD = 24
+
+_MULTIPLIERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 class WordMemo:
-    """Wraps a function that gives a list of numbers per word. When full, it stops remembering."""
+    """Wraps a function that gives a list of numbers for each of some distinct words.
+
+    Words and lists lie end to end in two buffers. A hash table points to a word from one of two
+    slots, and what it points to is compared with the word, so a collision only costs a recomputation.
+    When the buffers are full, the memo starts afresh.
+    """
 
     def __init__(
-        self, compute: Callable[[pa.Array], pa.ListArray], dtype: type, max_bytes: int = 64 << 20
+        self, compute: Callable[[pa.Array], pa.ListArray], dtype: type, max_words: int = 1 << 21
     ):
-        self._compute, self._dtype, self._room = compute, np.dtype(dtype), max_bytes
-        self._known: dict[bytes, bytes] = {}
+        self._compute, self._dtype, self._max_words = compute, np.dtype(dtype), max_words
+        self._table = None
 
     def __call__(self, words: pa.Array) -> pa.ListArray:
-        keys = as_bytes(words).tolist()
-        packed = list(map(self._known.get, keys))
-        if new := [n for n, values in enumerate(packed) if values is None]:
-            lists = self._compute(words.take(new))
-            data = lists.values.to_numpy().astype(self._dtype).tobytes()
-            cuts = (lists.offsets.to_numpy() * self._dtype.itemsize).tolist()
-            for n, (first, end) in zip(new, pairwise(cuts)):
-                packed[n] = data[first:end]
-            if self._room > 0:
-                self._known.update({keys[n]: packed[n] for n in new})
-                self._room -= len(data) + words.take(new).nbytes + _ENTRY_OVERHEAD * len(new)
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // self._dtype.itemsize
-        return list_array(np.frombuffer(b"".join(packed), self._dtype), bounds_of(sizes))
+        if self._table is None:
+            self._table = np.zeros(_SLOTS_PER_WORD * self._max_words, np.int32)
+            self._words = _Lists(self._max_words, _LETTERS_PER_WORD, np.dtype(np.uint8))
+            self._values = _Lists(self._max_words, _VALUE_BYTES_PER_WORD, self._dtype)
+        letters, bounds = _letters(words)
+        first, second = _slots(letters, bounds, len(self._table))
+        entries = self._find(words, first)
+        new = np.flatnonzero(entries == 0)
+        entries[new] = self._find(words.take(new), second[new])
+        if not len(new := new[entries[new] == 0]):
+            return self._values.lists().take(entries)
+
+        new_words = words.take(new)
+        computed = self._compute(new_words)
+        spellings, values = _letters(new_words), (computed.values, computed.offsets.to_numpy())
+        if self._words.fits(spellings[1]) and self._values.fits(values[1]):
+            self._words.append(*spellings)
+            entries[new] = self._values.append(*values)
+            self._table[np.where(self._table[first[new]], second[new], first[new])] = entries[new]
+            return self._values.lists().take(entries)
+        self._table, order = None, np.arange(len(words))
+        order[new] = len(words) + np.arange(len(new))
+        return pa.concat_arrays([self._values.lists().take(entries), computed]).take(order)
+
+    def _find(self, words: pa.Array, slots: np.ndarray) -> np.ndarray:
+        """The entry that each slot points to if that holds the word, else 0."""
+        buffers = map(pa.py_buffer, (self._words.bounds, self._words.items))
+        known, entries = pa.StringArray.from_buffers(self._words.count, *buffers), self._table[slots]
+        return entries * pc.equal(known.take(entries), words).to_numpy(zero_copy_only=False)
+
+
+class _Lists:
+    """Lists in a buffer of fixed size. Entry 0 stands for none."""
+
+    def __init__(self, max_lists: int, bytes_per_list: int, dtype: np.dtype):
+        self.items = np.empty(max_lists * bytes_per_list // dtype.itemsize, dtype)
+        self.bounds, self.count = np.zeros(max_lists + 1, np.int32), 1
+
+    def fits(self, bounds: np.ndarray) -> bool:
+        room = len(self.items) - self.bounds[self.count]
+        return self.count + len(bounds) <= len(self.bounds) and bounds[-1] <= room
+
+    def append(self, items: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        first, start = self.count, self.bounds[self.count]
+        self.count += len(bounds) - 1
+        self.bounds[first : self.count + 1] = start + bounds
+        self.items[start : self.bounds[self.count]] = items
+        return np.arange(first, self.count)
+
+    def lists(self) -> pa.ListArray:
+        return list_array(self.items, self.bounds[: self.count + 1])
+
+
+def _letters(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    _, offsets, data = words.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[words.offset : words.offset + len(words) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _slots(letters: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
+    """Two slots per word, from its length and its first and last eight bytes."""
+    padded = np.append(letters, np.zeros(8, np.uint8))
+    eight_from = np.ndarray(len(letters) + 1, "<u8", padded, strides=1)
+    lengths = np.diff(bounds).astype(np.uint64)
+    beyond_word = 64 - 8 * np.minimum(lengths, 8)
+    mixed = lengths
+    for at, multiplier in zip((bounds[:-1], np.maximum(bounds[1:] - 8, bounds[:-1])), _MULTIPLIERS):
+        mixed = (mixed ^ eight_from[at] << beyond_word >> beyond_word) * multiplier
+        mixed ^= mixed >> 32
+    return (mixed.view(np.uint32).reshape(-1, 2).T % size).astype(np.intp)

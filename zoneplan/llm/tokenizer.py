@@ -1,6 +1,7 @@
 """A tokenizer of the ``tokenizers`` library that can travel to executors."""
 
 import os
+import string
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -8,22 +9,30 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
 from zoneplan.llm.batches import bounds_of, list_array, text_slices
 from zoneplan.llm.memo import WordMemo
-from zoneplan.llm.words import BETWEEN_SPACES, split_words
+from zoneplan.llm.words import BETWEEN_SPACES, as_bytes, split_words
 
 # The library keeps about a hundred bytes per token of a batch.
 _BATCH_BYTES = 1 << 16
 
+# A call costs the library as much as a word, so words go in together, each followed by a separator.
+_WORDS_PER_CALL = 128
+_SEPARATOR = "\x01"
+
+# In UTF-8, no character that starts with a lower byte combines with the letter before it.
+_FIRST_COMBINING_BYTE = 0xCC
+
 
 @dataclass(frozen=True)
 class Tokenizer:
     """A tokenizer's JSON definition. It adds no special tokens.
 
-    Set ``by_word`` for one that drops white space and never looks across it. The ids are the same,
-    but each distinct word is tokenised once.
+    Set ``by_word`` for one that lower-cases text, drops white space, and looks neither across it nor
+    from a letter into punctuation. The ids are the same, but each distinct word is tokenised once.
     """
 
     definition: str
@@ -43,7 +52,7 @@ class Tokenizer:
         loaded = _load_once(self.definition)
         if not self.by_word:
             return loaded.encode(texts)
-        words = split_words(texts, BETWEEN_SPACES)
+        words = split_words(loaded.plainer(texts), BETWEEN_SPACES)
         return words.spell_out(loaded.encode_words(words.distinct))
 
 
@@ -54,7 +63,10 @@ class _Loaded:
         self.library = tokenizers.Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
-        self.encode_words = WordMemo(self.encode, np.int32)
+        self.encode_words = WordMemo(self._encode_together, np.int32)
+        self._added = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        marks = set(string.punctuation).difference(*self._added)
+        self._is_mark = bytes(chr(byte) in marks for byte in range(256))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         batches = (texts[part].to_numpy(False).tolist() for part in text_slices(texts, _BATCH_BYTES))
@@ -63,7 +75,34 @@ class _Loaded:
             for batch in batches
             for encoding in self.library.encode_batch_fast(batch, add_special_tokens=False)
         ]
-        return list_array(np.fromiter(chain.from_iterable(ids), np.int32), bounds_of([*map(len, ids)]))
+        bounds = bounds_of(list(map(len, ids)))
+        return list_array(np.fromiter(chain.from_iterable(ids), np.int32, bounds[-1]), bounds)
+
+    def plainer(self, texts: pa.Array) -> pa.Array:
+        """The texts with A-Z in lower case and punctuation set off, so that fewer words differ."""
+        data, bounds = b"".join(as_bytes(texts)), bounds_of(pc.binary_length(texts).to_numpy())
+        chars = np.frombuffer(data + b" ", np.uint8)
+        is_letter = (chars[:-1] | 0x20) - ord("a") < 26
+        folds = is_letter & (chars[1:] < _FIRST_COMBINING_BYTE)
+        lower = (chars[:-1] | folds.view(np.uint8) * 0x20).tobytes()
+        # Added tokens are matched before lower-casing, which must neither make nor unmake one.
+        if not any(token.lower().encode() in lower for token in self._added):
+            data = lower
+        cuts = np.flatnonzero(is_letter[:-1] & np.frombuffer(data.translate(self._is_mark), bool)[1:])
+        spaced = np.insert(np.frombuffer(data, np.uint8), cuts + 1, ord(" "))
+        bounds = (bounds + cuts.searchsorted(bounds)).astype(np.int32)
+        return pa.StringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(spaced))
+
+    def _encode_together(self, words: pa.Array) -> pa.ListArray:
+        """As ``encode``, with few calls to the library unless a word holds the separator's id."""
+        separator = self.library.encode(_SEPARATOR, add_special_tokens=False).ids
+        calls = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+        ended = pc.binary_join_element_wise(words, _SEPARATOR, " ")
+        ids = self.encode(pc.binary_join(list_array(ended, calls), " ")).values.to_numpy()
+        ends = np.flatnonzero(np.isin(ids, separator))
+        if len(separator) != 1 or len(ends) != len(words):
+            return self.encode(words)
+        return list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
 
 # A worker process keeps its tokenizer, and the words that it has seen, from task to task.
