@@ -6,6 +6,7 @@ version block, says which fields the lines have. Content is never searched for t
 
 import io
 import re
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from typing import BinaryIO, NamedTuple
@@ -15,13 +16,14 @@ import pyarrow as pa
 VERSION_BLOCK = "filedesc:"
 
 # Old crawlers left spaces in URLs and content types, so the fields are found around the date.
-_LEADING_FIELDS = r"(?P<url>.+?) (?P<ip>\S+) (?P<date>\d{8}|\d{12}|\d{14})\d{0,3} (?P<type>.*)"
+_LEADING_FIELDS = r"(?P<url>.+?) (?P<ip>\S+) (?P<date>\d{14}|\d{12}|\d{8})\d{0,3} (?P<type>.*)"
 _VERSION_2_FIELDS = r" (?P<status>\d{1,3}|-) (?P<checksum>\S+) (?P<location>\S+) [\d-]+ \S+"
 _HEADER_LINES = {
     1: re.compile(_LEADING_FIELDS + r" \d+"),
     2: re.compile(_LEADING_FIELDS + _VERSION_2_FIELDS + r" \d+"),
 }
 _MAX_LINE_BYTES = 1 << 20
+_BUFFER_BYTES = 1 << 20
 _READ_BYTES = 1 << 24
 _GZIP_MAGIC = b"\x1f\x8b"
 
@@ -44,9 +46,10 @@ class ArcRecord(NamedTuple):
 
 def uncompressed(file: pa.NativeFile) -> BinaryIO:
     """The content of an archive that is plain, or compressed with gzip in one or many members."""
-    is_gzip = file.read_at(len(_GZIP_MAGIC), 0) == _GZIP_MAGIC
-    file.seek(0)
-    return io.BufferedReader(pa.CompressedInputStream(file, "gzip") if is_gzip else file, 1 << 16)
+    stored = io.BufferedReader(file, _BUFFER_BYTES)
+    if stored.peek().startswith(_GZIP_MAGIC):
+        return io.BufferedReader(_GzipMembers(stored), _BUFFER_BYTES)
+    return stored
 
 
 def read_declared(stream: BinaryIO, length: int) -> bytes:
@@ -82,6 +85,32 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
         yield ArcRecord(offset, version, fields["url"], fields["ip"], date, fields["type"], content)
 
 
+class _GzipMembers(io.RawIOBase):
+    """Quick on many small members, and tells damage from storage errors, which are worth a retry."""
+
+    def __init__(self, stored: BinaryIO):
+        self._stored, self._pending, self._member = stored, b"", None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while (given := self._pending or self._stored.read(1 << 13)) or self._member:
+            member = self._member or zlib.decompressobj(zlib.MAX_WBITS | 16)
+            try:
+                data = member.decompress(given, len(buffer))
+            except zlib.error as error:
+                raise ArchiveError(f"a gzip member is damaged: {error}") from error
+            if not (given or data or member.eof):
+                raise ArchiveError("the last gzip member is cut short")
+            self._pending = member.unused_data if member.eof else member.unconsumed_tail
+            self._member = None if member.eof else member
+            if data:
+                buffer[: len(data)] = data
+                return len(data)
+        return 0
+
+
 def _parse_date(digits: str) -> datetime:
     digits = digits.ljust(14, "0")
     parts = [digits[:4], *(digits[at : at + 2] for at in range(4, 14, 2))]
