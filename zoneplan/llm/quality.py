@@ -146,8 +146,12 @@ def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) ->
         negative_slope = (negative_risk > 0) * (unlabelled_slope - prior * positive_slope)
         return negative_slope - prior * positive_slope + _RIDGE * weights
 
+    # Calling everything good is a local minimum, so the start rejects the expected share already.
     ceiling = np.append(np.zeros(positive.shape[1] - 1), np.inf)
-    return descend(gradient, np.zeros(len(ceiling)), steps=1000, rate=0.05, ceiling=ceiling)
+    start = np.minimum(positive.mean(axis=0) - unlabelled.mean(axis=0), 0)
+    start /= max(np.abs(start).max(), _MIN_SPREAD)
+    start[-1] = -np.quantile(unlabelled @ start, 1 - prior)
+    return descend(gradient, start, steps=1000, rate=0.05, ceiling=ceiling)
 
 
 def _statistics(texts: pa.Array) -> np.ndarray:
