@@ -93,8 +93,8 @@ def descend(
     for step in range(1, steps + 1):
         slope = gradient(weights)
         mean += 0.1 * (slope - mean)
-        square += 0.01 * (slope**2 - square)
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
+        square += 0.03 * (slope**2 - square)
+        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.97**step)) + 1e-12)
         weights = np.minimum(weights - rate * (1 - step / (steps + 1)) * direction, ceiling)
     return weights
 

@@ -29,12 +29,15 @@ from zoneplan.llm.crf import forward_backward
 from zoneplan.llm.fitting import Sample, SampleBound, descend, draw_sample, fit_logistic, sigmoid
 from zoneplan.llm.words import LOWER_ALPHANUMERIC, Words, split_words, word_offsets
 
-PREFIX_LENGTHS = range(4, 9)
+# The shortest prefix is taken as a word's stem.
+PREFIX_LENGTHS = range(5, 9)
 
 # How many times more frequent in toxic documents than in clean ones a cue has to be.
 _CUE_RATE_RATIO = 10
-_BATCH_WORDS = 40_000
-_STEPS = 200
+# In each step this share of the words shows only its stem, so that the stems get weight of their own.
+_ENDING_DROPOUT = 0.1
+_BATCH_WORDS = 20_000
+_STEPS = 500
 _RIDGE = 0.05
 _SCORED = """
     score DOUBLE, toxic_words DOUBLE,
@@ -58,6 +61,10 @@ class ToxicityModel:
         emissions = np.append(self.weights, 0)[ids].sum(axis=0) + self.bias
         return forward_backward(emissions[words.index], self.coupling, words.bounds).tokens
 
+    def expected_words(self, marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Per text, the expected toxic words beyond those that any text of its length would have."""
+        return np.maximum(row_sums(marginals, bounds) - np.diff(bounds) * sigmoid(self.bias), 0)
+
 
 def train_on_spans(
     docs: DataFrame, annotations: DataFrame, bound: SampleBound = SampleBound()
@@ -106,7 +113,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         words = split_words(texts, LOWER_ALPHANUMERIC)
         marginals, lengths = model.marginals(words), np.diff(words.bounds)
-        expected = row_sums(marginals, words.bounds)
+        expected = model.expected_words(marginals, words.bounds)
         return struct_array(
             score=sigmoid(_evidence(expected, lengths) @ model.curve) * (lengths > 0),
             toxic_words=expected,
@@ -117,7 +124,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _feature_names(distinct: pa.Array) -> pa.Array:
-    """Template by template, the feature of each word: '=idiot' for itself, 'idio' for a prefix."""
+    """Template by template, the feature of each word: '=idiots' for itself, 'idiot' for a prefix."""
     bare = pc.utf8_trim(pc.utf8_lower(distinct), "«»‹›“”„‘’‚¡¿…–—")
     whole = pc.utf8_replace_slice(bare, 0, 0, "=")
     return pa.concat_arrays([whole, *(pc.utf8_slice_codeunits(bare, 0, n) for n in PREFIX_LENGTHS)])
@@ -167,19 +174,21 @@ def _fit(sample: Sample, words: Words, tags: np.ndarray) -> ToxicityModel:
     ids = _feature_ids(words.distinct.filter(alike), features)
     slot = np.where(alike, alike.cumsum() - 1, alike.sum())
     batches = list(slices(np.diff(words.bounds), _BATCH_WORDS))
-    turns = cycle(batches)
+    turns, dice = cycle(batches), np.random.default_rng(0)
+    is_stem = np.equal([0, *PREFIX_LENGTHS], PREFIX_LENGTHS[0])[:, None]
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         batch, weights, (bias, coupling) = next(turns), parameters[:-2], parameters[-2:]
         bounds = words.bounds[batch.start : batch.stop + 1]
         slots, truth = slot[words.index[bounds[0] : bounds[-1]]], tags[bounds[0] : bounds[-1]]
-        emissions = np.append(weights[ids].sum(axis=0), 0) + bias
+        shown = is_stem | (dice.random(ids.shape[1]) >= _ENDING_DROPOUT)
+        emissions = np.append((weights[ids] * shown).sum(axis=0), 0) + bias
         believed = forward_backward(emissions[slots], coupling, bounds - bounds[0])
         excess = np.bincount(slots, believed.tokens - truth, len(emissions))
-        per_feature = np.bincount(ids.ravel(), np.tile(excess[:-1], len(ids)), len(features))
+        per_feature = np.bincount(ids.ravel(), (excess[:-1] * shown).ravel(), len(features))
         true_pairs = (truth[1:] & truth[:-1] & (np.diff(owners(bounds)) == 0)).sum()
         slope = np.append(per_feature, [excess.sum(), believed.pairs.sum() - true_pairs])
-        return slope + _RIDGE / len(batches) * parameters
+        return slope + _RIDGE / len(batches) * np.append(weights, [0, coupling])
 
     start = np.append(np.zeros(len(features)), [np.log(tags.mean()), 0])
     fitted = descend(gradient, start, _STEPS, rate=0.2)
@@ -190,7 +199,7 @@ def _fit(sample: Sample, words: Words, tags: np.ndarray) -> ToxicityModel:
 def _fit_curve(model: ToxicityModel, sample: Sample, lengths: np.ndarray) -> np.ndarray:
     texts, toxic = sample.column("text"), _is_toxic(sample)
     parts = (split_words(texts[part], LOWER_ALPHANUMERIC) for part in text_slices(texts))
-    expected = np.concatenate([row_sums(model.marginals(words), words.bounds) for words in parts])
+    expected = np.concatenate([model.expected_words(model.marginals(w), w.bounds) for w in parts])
     # Each label was sampled by itself, so weights restore their proportion in the whole table.
     stands_for = np.where(
         toxic,
@@ -205,7 +214,7 @@ def _is_toxic(sample: Sample) -> np.ndarray:
 
 
 def _evidence(expected: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.log(0.1 + expected), np.log1p(lengths / 100), np.ones(len(lengths))])
+    return np.column_stack([np.log1p(expected), np.log1p(lengths / 100), np.ones(len(lengths))])
 
 
 def _spans(texts: pa.Array, marginals: np.ndarray, bounds: np.ndarray) -> pa.Array:
