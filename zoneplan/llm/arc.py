@@ -86,7 +86,7 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
 
 
 class _GzipMembers(io.RawIOBase):
-    """Quick on many small members, and tells damage from storage errors, which are worth a retry."""
+    """Quick on many small members. Tells damage from storage errors, which are worth a retry."""
 
     def __init__(self, stored: BinaryIO):
         self._stored, self._pending, self._member = stored, b"", None

@@ -8,7 +8,7 @@ from zoneplan.sources.scratch import materialize
 
 
 def audit_captures(records: DataFrame, page_id: Column) -> DataFrame:
-    """Per response or revisit of ``read_warc``, the size and SHA-1 of the payload that it stands for.
+    """Per response or revisit of ``read_warc``, the size and SHA-1 of its full payload.
 
     ``page_id`` names a record, and refers_to is the name of the response that a revisit points to.
     A revisit whose response is missing has nulls.
@@ -33,7 +33,7 @@ def audit_conversations(windows: DataFrame) -> DataFrame:
 
     A digest covers a whole conversation, so here, unlike in formatting, each must fit into a row.
     """
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    lines = F.expr(r"transform(turns, turn -> turn.role || '\n' || turn.text || '\n')")
     part = F.struct("first_turn", F.concat_ws("", lines).alias("transcript"), "loss_text")
     loss_text = F.concat_ws("", "parts.loss_text")
     return (

@@ -1,6 +1,6 @@
 """Conversations as training windows with a loss mask, in Spark SQL functions only.
 
-A turn is written as ``### <role>``, a line break, its text and ``</turn>`` with a line break. Inside
+A turn is written as ``### <role>``, a line break, its text and ``</turn>`` with a line break. In
 roles and texts these marks are escaped, so no text can pose as a turn, and all can be read back.
 """
 
@@ -31,9 +31,9 @@ def format_conversations(
 ) -> DataFrame:
     """A row per window of the conversations in ``rows`` (conv_id, turn, role, text).
 
-    A window takes whole turns while it stays within ``max_tokens``. It opens with the conversation's
-    first turn if that is a system turn, and then repeats up to ``history_turns`` earlier turns as
-    far as they fit. No turn is cut: one that is too long makes a window that is over_budget.
+    A window takes whole turns while it stays within ``max_tokens``. It opens with the first
+    turn of the conversation if that is a system turn, and repeats up to ``history_turns`` earlier
+    turns as far as they fit. No turn is cut: one that is too long makes a window over_budget.
     ``tokens`` gives a row's length, by default its words and punctuation marks. A new window also
     starts about every ``section_turns`` turns, which spreads a long conversation over many tasks.
 
@@ -73,11 +73,11 @@ def read_windows(windows: DataFrame) -> DataFrame:
         role, text = _unescape(parts[0], _ROLE_ESCAPES), _unescape(parts[1], _TEXT_ESCAPES)
         return F.struct(role.alias("role"), text.alias("text"))
 
-    new = F.filter(F.split("text", TURN_END), lambda turn, n: (n >= F.col("n_repeated")) & (turn != ""))
+    shown = F.array_remove(F.split("text", TURN_END), "")
+    new = F.filter(shown, lambda _, position: position >= F.col("n_repeated"))
     masked = F.transform("loss_spans", lambda span: F.substr("text", span.start + 1, span.length))
-    return windows.withColumns(
-        {"turns": F.transform(new, parse), "loss_text": _unescape(F.concat_ws("", masked), _TEXT_ESCAPES)}
-    )
+    loss_text = _unescape(F.concat_ws("", masked), _TEXT_ESCAPES)
+    return windows.withColumns({"turns": F.transform(new, parse), "loss_text": loss_text})
 
 
 def _escape(text: Column, escapes: tuple) -> Column:
@@ -129,7 +129,7 @@ def _into_sections(messages: DataFrame, section_turns: int, history_turns: int)
 
 
 def _gather(placed: DataFrame) -> DataFrame:
-    """A row per section, with its turns written out and their prefix sums of tokens and characters."""
+    """A row per section: its turns written out, with prefix sums of tokens and characters."""
     in_order = Window.partitionBy("conv", "section").orderBy("message")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     head = F.concat(F.lit(TURN_START), _escape(F.col("message.role"), _ROLE_ESCAPES), F.lit("\n"))
@@ -188,7 +188,9 @@ def _spans(max_tokens: int, history_turns: int) -> Column:
 def _render(sections: DataFrame, max_tokens: int) -> DataFrame:
     windows = """transform(spans, (span, n) -> named_struct(
         'first', span.first,
-        'body', slice(turns, span.lead + 1, coalesce(get(spans, n + 1).first, size(turns)) - span.lead)
+        'body', slice(
+            turns, span.lead + 1, coalesce(get(spans, n + 1).first, size(turns)) - span.lead
+        )
     ))"""
     loss_spans = f"""transform(
         filter(body, turn -> turn.is_target AND turn.pos >= first),

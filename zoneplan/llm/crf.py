@@ -1,6 +1,6 @@
 """Forward-backward inference in a linear-chain conditional random field with two tags.
 
-A tagging ``y`` of zeros and ones scores ``sum(emission[t] * y[t]) + coupling * sum(y[t-1] * y[t])``.
+A tagging ``y`` of 0 and 1 scores ``sum(emission[t] * y[t]) + coupling * sum(y[t-1] * y[t])``.
 With two tags, a forward or backward message is one number, the odds of tag 1, and a step maps odds
 ``r`` to ``(a * r + b) / (c * r + 1)``. Such maps compose, so a whole slice of texts is solved by a
 parallel scan whose cost does not depend on the length of the longest text.

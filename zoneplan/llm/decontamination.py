@@ -170,7 +170,7 @@ def _rarest_shingles(windows: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Every place at which a document holds a window: from word ``start`` to before ``stop``."""
-    in_context = F.slice(F.split("context", " "), F.expr("int(start - context_start + 1)"), "length")
+    in_context = F.expr("slice(split(context, ' '), int(start - context_start + 1), length)")
     fits = F.expr("length <= n_words AND start >= 0 AND stop <= n_words")
     return (
         probed.select("doc", "n_words", F.inline("probes"))
@@ -192,7 +192,7 @@ def _coverage(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("n_new", F.greatest(F.col("stop") - first_new_word, F.lit(0)))
         .groupBy("doc")
-        .agg(F.sum("n_new").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .agg(F.sum("n_new").alias("n_hit"), F.expr("sort_array(collect_set(item_id)) AS item_ids"))
     )
 
 

@@ -59,10 +59,11 @@ def embedding_groups(
     distinct = materialize(distinct, "vectors")
 
     found = materialize(_compare(distinct.drop("content"), threshold, tile_rows), "neighbours")
+    roots = connected_components(found.select("node", "root").where("root < node"))
     groups = (
         distinct.select("content", "node", "copies")
         .join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-        .join(connected_components(found.select("node", "root").where("root < node")), "node", "left")
+        .join(roots, "node", "left")
     )
     component = F.coalesce("root", "node", "vec_id").cast("bigint")
     return rows.join(groups, "content", "left").select(

@@ -25,7 +25,7 @@ class SampleBound:
 
 @dataclass(frozen=True)
 class Sample:
-    """Distinct labelled texts in a fixed random order, and each label's count in the whole table."""
+    """Distinct labelled texts in a fixed random order, and each label's count in all rows."""
 
     rows: pa.Table
     population: dict

@@ -99,7 +99,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with lang_pred and score (0 to 1), in the place of any columns of these names.
 
     A text that is null or has no letter is 'und' with score 0. A tie goes to the first language in
-    alphabetical order. Every row is judged alone, so repeats and nulls elsewhere do not matter.
+    alphabetical order. Every row is judged alone, so repeats and nulls elsewhere do not matter,
+    and no rows give no rows.
     """
     return with_fields(docs, model.predict())
 
@@ -123,7 +124,8 @@ def _fit_unigrams(texts: pa.Array, pieces: Trie, vocabulary: PieceModel) -> np.n
     for _ in range(_EM_PASSES):
         expected = np.full(size, _PSEUDO_COUNT)
         for lattice, counts in lattices:
-            uses = lattice.arc_posteriors(log_pieces) * counts[owners(lattice.bounds)[lattice.start]]
+            word_of_arc = owners(lattice.bounds)[lattice.start]
+            uses = lattice.arc_posteriors(log_pieces) * counts[word_of_arc]
             expected += np.bincount(lattice.label, uses, size)
         log_pieces = np.log(expected / expected.sum())
     return log_pieces

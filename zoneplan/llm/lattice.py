@@ -79,7 +79,7 @@ class Lattice:
 
     @classmethod
     def compose(cls, texts: pa.Array, pieces: Trie, fallback: int) -> "Lattice":
-        """The lattice of ``texts``; a character that is no piece is an arc labelled ``fallback``."""
+        """The lattice of ``texts``; a character that is no piece gets the label ``fallback``."""
         chars, bounds = code_points(texts)
         arcs = pieces.matches(chars, bounds)
         is_piece = np.zeros(len(chars), bool)

@@ -20,7 +20,7 @@ class WordMemo:
     """Wraps a function that gives a list of numbers for each of some distinct words.
 
     Words and lists lie end to end in two buffers. A hash table points to a word from one of two
-    slots, and what it points to is compared with the word, so a collision only costs a recomputation.
+    slots, and what it points to is compared with the word, so a collision only costs time.
     When the buffers are full, the memo starts afresh.
     """
 
@@ -58,7 +58,8 @@ class WordMemo:
     def _find(self, words: pa.Array, slots: np.ndarray) -> np.ndarray:
         """The entry that each slot points to if that holds the word, else 0."""
         buffers = map(pa.py_buffer, (self._words.bounds, self._words.items))
-        known, entries = pa.StringArray.from_buffers(self._words.count, *buffers), self._table[slots]
+        known = pa.StringArray.from_buffers(self._words.count, *buffers)
+        entries = self._table[slots]
         return entries * pc.equal(known.take(entries), words).to_numpy(zero_copy_only=False)
 
 

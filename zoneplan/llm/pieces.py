@@ -18,7 +18,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     lossless tells whether decoding the ids gives the text back. It does not where the model
     normalises the text or lacks a character, or where the text itself holds the space mark U+2581.
     Null and empty texts have no pieces. Every row is encoded alone, so repeats and nulls elsewhere
-    do not matter. Existing columns of these names are replaced.
+    do not matter. Existing columns of these names are replaced, and no rows give no rows.
     """
     encode, decode = Encoder(model), Decoder(model)
 

@@ -96,12 +96,15 @@ def train_quality(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` with the model's score of each text, in the place of any column named score.
 
-    Every row is scored alone, so repeats and nulls elsewhere do not matter; blank texts score 0.
+    Every row is scored alone, so repeats and nulls elsewhere do not matter. Null and blank texts
+    score 0, and no rows give no rows.
     """
     return docs.withColumn("score", model.score())
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows of ``docs`` that score at least ``min_score``, unchanged."""
     return docs.where(model.score() >= min_score)
 
@@ -156,7 +159,8 @@ def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) ->
 
 def _statistics(texts: pa.Array) -> np.ndarray:
     """Two tables of texts by statistics: what is counted, and the total that it is a share of."""
-    histograms = [np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in as_bytes(texts)]
+    in_bytes = (np.frombuffer(text, np.uint8) for text in as_bytes(texts))
+    histograms = [np.bincount(text, minlength=256) for text in in_bytes]
     by_kind = np.reshape(histograms, (-1, 256)).astype(float) @ _KIND_OF_BYTE
     words = split_words(texts, BETWEEN_SPACES)
     text, word, size = owners(words.bounds), words.index, len(words.distinct)

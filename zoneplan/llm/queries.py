@@ -21,7 +21,7 @@ WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 TOXIC_SCORE = 0.7
 
-# The documents that each classifier is not trained on: a divisor, and the remainder of the id's CRC.
+# The documents that a classifier is not trained on: a divisor, and the remainder of the id's CRC.
 TOXICITY_FOLD = (3, 1)
 QUALITY_FOLD = (5, 0)
 LANGUAGE_FOLD = (4, 2)

@@ -1,6 +1,6 @@
 """Binary files that tasks stream to and from shared storage.
 
-Tasks reach files through Arrow, so the storage must be one that it has a client for: a shared mount,
+Tasks reach files through Arrow, so the storage must be one that Arrow can open: a shared mount,
 HDFS, S3, GCS or Azure. A file gets its final name only once it is whole, and a repeated task writes
 the same bytes under the same name, so lost executors leave neither gaps nor doubles.
 """

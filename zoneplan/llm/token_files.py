@@ -92,7 +92,8 @@ def read_tokens(spark: SparkSession, folder: str, packed: bool = False) -> DataF
     blocks = paths.mapInArrow(_list_blocks, "path STRING, offset BIGINT, n_tokens BIGINT")
     blocks = materialize(blocks, "token-blocks")
     placed = with_total_before(blocks, ["path", "offset"], F.col("n_tokens"), "start")
-    columns = f"doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids {'BINARY' if packed else 'ARRAY<INT>'}"
+    ids_type = "BINARY" if packed else "ARRAY<INT>"
+    columns = f"doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids {ids_type}"
     tasks = placed.repartition(blocks.count() // _BLOCKS_PER_TASK + 1)
     return tasks.mapInArrow(partial(_read_blocks, packed=packed), columns)
 
@@ -164,7 +165,8 @@ def _unpack(path: str, offset: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     if _CHECKSUM.pack(zlib.crc32(content)) != checksum:
         raise DamagedBlock(f"the block at byte {offset} of {path} does not match its checksum")
     code_start = _HEADER.size + header.index_bytes
-    ids = decode_ids(content[code_start:], header.n_tokens, header.vocabulary).astype("<i4", copy=False)
+    ids = decode_ids(content[code_start:], header.n_tokens, header.vocabulary)
+    ids = ids.astype("<i4", copy=False)
     if zlib.crc32(ids) != header.ids_crc:
         raise DamagedBlock(f"the block at byte {offset} of {path} decodes to other ids")
     index = np.frombuffer(zlib.decompress(content[_HEADER.size : code_start]), "<i8")
@@ -187,7 +189,8 @@ def _read_blocks(batches: Iterator[pa.RecordBatch], packed: bool) -> Iterator[pa
     for block in (block for batch in batches for block in batch.to_pylist()):
         doc_ids, bounds, ids = _unpack(block["path"], block["offset"])
         if packed:
-            buffers = [None, pa.py_buffer((bounds * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)]
+            offsets = (bounds * ids.itemsize).astype(np.int32)
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
             per_doc = pa.Array.from_buffers(pa.binary(), len(doc_ids), buffers)
         else:
             per_doc = list_array(ids, bounds)

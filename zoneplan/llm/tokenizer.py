@@ -31,8 +31,8 @@ _FIRST_COMBINING_BYTE = 0xCC
 class Tokenizer:
     """A tokenizer's JSON definition. It adds no special tokens.
 
-    Set ``by_word`` for one that lower-cases text, drops white space, and looks neither across it nor
-    from a letter into punctuation. The ids are the same, but each distinct word is tokenised once.
+    Set ``by_word`` for one that lower-cases text, drops white space, and looks neither across it
+    nor from a letter into punctuation. The ids are the same, but a distinct word is tokenised once.
     """
 
     definition: str
@@ -69,7 +69,7 @@ class _Loaded:
         self._is_mark = bytes(chr(byte) in marks for byte in range(256))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        batches = (texts[part].to_numpy(False).tolist() for part in text_slices(texts, _BATCH_BYTES))
+        batches = (texts[part].to_pylist() for part in text_slices(texts, _BATCH_BYTES))
         ids = [
             encoding.ids
             for batch in batches
@@ -88,7 +88,8 @@ class _Loaded:
         # Added tokens are matched before lower-casing, which must neither make nor unmake one.
         if not any(token.lower().encode() in lower for token in self._added):
             data = lower
-        cuts = np.flatnonzero(is_letter[:-1] & np.frombuffer(data.translate(self._is_mark), bool)[1:])
+        is_mark = np.frombuffer(data.translate(self._is_mark), bool)
+        cuts = np.flatnonzero(is_letter[:-1] & is_mark[1:])
         spaced = np.insert(np.frombuffer(data, np.uint8), cuts + 1, ord(" "))
         bounds = (bounds + cuts.searchsorted(bounds)).astype(np.int32)
         return pa.StringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(spaced))

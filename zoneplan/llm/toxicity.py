@@ -34,7 +34,7 @@ PREFIX_LENGTHS = range(5, 9)
 
 # How many times more frequent in toxic documents than in clean ones a cue has to be.
 _CUE_RATE_RATIO = 10
-# In each step this share of the words shows only its stem, so that the stems get weight of their own.
+# In each step this share of the words shows only its stem, so that stems get weight of their own.
 _ENDING_DROPOUT = 0.1
 _BATCH_WORDS = 20_000
 _STEPS = 500
@@ -62,7 +62,7 @@ class ToxicityModel:
         return forward_backward(emissions[words.index], self.coupling, words.bounds).tokens
 
     def expected_words(self, marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Per text, the expected toxic words beyond those that any text of its length would have."""
+        """Per text, the expected toxic words beyond those of any text of its length."""
         return np.maximum(row_sums(marginals, bounds) - np.diff(bounds) * sigmoid(self.bias), 0)
 
 
@@ -105,9 +105,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with score (0 to 1), toxic_words (their expected number) and spans.
 
     A span is a run of words that are each more likely toxic than not: start and end in code points
-    from 0, and its highest marginal. Every row is scored alone and on its whole text, so repeats and
-    nulls elsewhere do not matter. Null and empty texts have no spans and score 0. Existing columns
-    of these names are replaced.
+    from 0, and its highest marginal. Every row is scored alone and on its whole text, so repeats
+    and nulls elsewhere do not matter. Null and empty texts have no spans and score 0. Existing
+    columns of these names are replaced, and no rows give no rows.
     """
 
     def score(texts: pa.Array) -> pa.Array:
@@ -124,7 +124,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _feature_names(distinct: pa.Array) -> pa.Array:
-    """Template by template, the feature of each word: '=idiots' for itself, 'idiot' for a prefix."""
+    """Template by template, each word's feature: '=idiots' for itself, 'idiot' for a prefix."""
     bare = pc.utf8_trim(pc.utf8_lower(distinct), "«»‹›“”„‘’‚¡¿…–—")
     whole = pc.utf8_replace_slice(bare, 0, 0, "=")
     return pa.concat_arrays([whole, *(pc.utf8_slice_codeunits(bare, 0, n) for n in PREFIX_LENGTHS)])
@@ -147,10 +147,11 @@ def _bears_cue(words: Words, in_toxic: np.ndarray) -> np.ndarray:
         is_new &= ~pd.Index(((far * size + near) * size + words.index) * 2 + in_toxic).duplicated()
     counted = np.flatnonzero(is_new)
     ids = _feature_ids(words.distinct, _feature_names(words.distinct).unique())
+    unrepeated = np.diff(ids, axis=0, prepend=-1) != 0  # A short word is several of its prefixes.
 
     def occurrences(at: np.ndarray) -> np.ndarray:
         per_word = np.bincount(words.index[at], minlength=size)
-        return np.bincount(ids.ravel(), (per_word * (np.diff(ids, axis=0, prepend=-1) != 0)).ravel())
+        return np.bincount(ids.ravel(), (per_word * unrepeated).ravel())
 
     toxic, clean = occurrences(counted[in_toxic[counted]]), occurrences(counted[~in_toxic[counted]])
     share = in_toxic[counted].mean()

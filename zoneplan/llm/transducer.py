@@ -5,8 +5,8 @@
 The encoding is the shortest path in the tropical semiring (min, +). A piece weighs its negated
 score, which is all that a unigram model needs. A BPE model's scores only rank its merges, and the
 cheapest segmentation is not the one that merging finds. But a sequence of pieces is the result of
-merging exactly if each adjacent pair is (Berglund et al., 2024), so a filter whose state is the last
-piece gives every other pair an infinite weight.
+merging exactly if each adjacent pair is (Berglund et al., 2024), so a filter whose state is the
+last piece gives every other pair an infinite weight.
 """
 
 from itertools import pairwise
@@ -42,7 +42,7 @@ class Normaliser:
             texts = pc.replace_substring_regex(pc.utf8_ltrim(texts, " "), "  +", " ")
             texts = pc.utf8_rtrim(texts, " " + SPACE)
         if self._prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            texts = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
         return pc.replace_substring(texts, SPACE, " ")
 
     def _rewrite(self, texts: pa.Array) -> pa.Array:
@@ -142,7 +142,7 @@ class Encoder:
         return pa.concat_arrays([self._output(one, self._shortest_path(one)) for one in lattices])
 
     def _shortest_path(self, lattice: Lattice) -> np.ndarray:
-        """Its arcs in order. Only one path passes the filter up to any position, so none is lost."""
+        """Its arcs in order. Just one path to a position passes the filter, so none is lost."""
         distance = np.full(len(lattice.chars) + 1, np.inf)
         distance[0] = 0
         best_arc = np.zeros(len(distance), np.int64)
@@ -161,7 +161,7 @@ class Encoder:
         return best_arc[on_path]
 
     def _output(self, lattice: Lattice, path: np.ndarray) -> pa.ListArray:
-        """Unknown characters are spelled in bytes, or else each run of them is one unknown piece."""
+        """Unknown characters are spelled in bytes, or else a run of them is one unknown id."""
         start, label = lattice.start[path], lattice.label[path]
         unknown, repeats = label == self._unknown, np.ones(len(path), np.int64)
         if self._byte_ids is None:

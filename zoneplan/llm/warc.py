@@ -44,10 +44,11 @@ def convert_arc(
 ) -> DataFrame:
     """Write ``<name>.warc.gz`` into a new folder for each ``.arc`` and ``.arc.gz`` file.
 
-    Of the HTTP captures with equal payloads of at least ``min_revisit_bytes``, one is a response and
-    the others revisit it: the one with the lowest ``precedence``, an expression on url, date and
-    http_headers, by default the earliest. Ties go to the lowest record id. Every record is a gzip
-    member of its own, so that it can be fetched by offset.
+    Of the HTTP captures with equal payloads of at least ``min_revisit_bytes``, one is a response
+    and the others revisit it: the one with the lowest ``precedence``, an expression on url, date
+    and http_headers, by default the earliest. Ties go to the lowest record id. A repeated capture
+    is a record of its own, and an empty one has an empty payload. Every record is a gzip member, so
+    that it can be fetched by offset.
 
     Returns a row per file: source, path, n_records, n_revisits and damage. A file that breaks the
     ARC format is converted up to that point, and damage says what was wrong. No files give no rows.
@@ -63,9 +64,11 @@ def convert_arc(
         F.struct(rank.alias("rank"), "record_id", "url", "date").alias("capture"),
     )
     captures = materialize(captures, "captures")
-    originals = captures.groupBy("payload_digest").agg(F.min("capture").alias("original"), F.count("*"))
+    originals = captures.groupBy("payload_digest").agg(
+        F.min("capture").alias("original"), F.count("*").alias("copies")
+    )
     revisits = (
-        captures.join(originals.where("`count(1)` > 1"), "payload_digest")
+        captures.join(originals.where("copies > 1"), "payload_digest")
         .where("capture.record_id != original.record_id")
         .groupBy("path")
         .agg(F.collect_list(F.struct("offset", "original.*").dropFields("rank")).alias("revisits"))
@@ -130,7 +133,9 @@ def _captures(path: str) -> Iterator[tuple]:
             yield path, offset, *named, headers, digest, len(payload)
 
 
-def _convert(path: str, revisits: list[dict] | None, folder: str, gzip_level: int) -> Iterator[tuple]:
+def _convert(
+    path: str, revisits: list[dict] | None, folder: str, gzip_level: int
+) -> Iterator[tuple]:
     originals = {revisit["offset"]: revisit for revisit in revisits or ()}
     source, written = _ArcFile(path), Counter()
     target = f"{folder}/{source.name}.warc.gz"
@@ -153,4 +158,5 @@ def _records(path: str) -> Iterator[tuple]:
         for fields, http_headers, payload in read_records(uncompressed(file)):
             named = (fields.get(f"warc-{name}") for name in names)
             digest = sha1_hex(fields.get("warc-payload-digest"))
-            yield path, *named, fields.get("content-type"), digest, http_headers.decode("latin-1"), payload
+            headers = http_headers.decode("latin-1")
+            yield path, *named, fields.get("content-type"), digest, headers, payload

@@ -34,7 +34,7 @@ class WarcRecord(NamedTuple):
         return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (lines.encode(), block)
 
     def revisiting(self, original: Mapping[str, str]) -> "WarcRecord":
-        """The record without its payload, pointing to ``original`` (record_id, url, date) for it."""
+        """The record without its payload, pointing to ``original`` (record_id, url, date)."""
         fields = {
             "WARC-Type": "revisit",
             "WARC-Profile": REVISIT_PROFILE,
@@ -76,7 +76,7 @@ def from_arc(source: ArcRecord, file_name: str) -> WarcRecord:
 
 
 def read_records(stream: BinaryIO) -> Iterator[WarcRecord]:
-    """The records of a WARC file, with field names in lower case and SHA-1 block digests checked."""
+    """A WARC file's records, with field names in lower case and SHA-1 block digests checked."""
     while line := stream.readline():
         if not line.strip():
             continue
