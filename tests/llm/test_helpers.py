@@ -35,6 +35,9 @@ def test_words_and_their_offsets_equal_those_of_a_pattern(texts):
     found = [list(re.finditer(r"[^ ,\n\x00]+", text)) for text in texts]
     expected = [[word[0].lower() for word in words] for words in found]
     assert per_text(split_words(array, LOWER_ALPHANUMERIC)) == expected
+    short = per_text(split_words(array, LOWER_ALPHANUMERIC, max_bytes=5))
+    assert list(map("".join, short)) == list(map("".join, expected))
+    assert all(0 < len(word.encode()) <= 8 for words in short for word in words)
     spans = [word.span() for words in found for word in words]
     assert list(zip(*word_offsets(array, LOWER_ALPHANUMERIC))) == spans
     assert per_text(split_before_spaces(array)) == [re.findall(" *[^ ]+| +", t) for t in texts]

@@ -32,6 +32,8 @@ from zoneplan.llm.words import LOWER_ALPHANUMERIC, split_words
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
 
+# A longer run of letters, as in a script without spaces, is scored as several words.
+_WORD_BYTES = 256
 _EM_PASSES = 4
 _PSEUDO_COUNT = 0.01
 # Bytes of words times languages in one lattice.
@@ -64,7 +66,7 @@ class LanguageModel:
         return list_array(rows.ravel(), np.arange(len(words) + 1) * width)
 
     def _predict(self, texts: pa.Array, per_word: Callable[[pa.Array], pa.ListArray]) -> pa.Array:
-        words = split_words(texts, LOWER_ALPHANUMERIC)
+        words = split_words(texts, LOWER_ALPHANUMERIC, _WORD_BYTES)
         likelihoods = per_word(words.distinct).values.to_numpy().reshape(-1, len(self.languages))
         joint = self.log_priors + np.column_stack(
             [row_sums(column[words.index], words.bounds) for column in likelihoods.T.copy()]
@@ -114,7 +116,7 @@ def drop_unidentified(
 
 def _fit_unigrams(texts: pa.Array, pieces: Trie, vocabulary: PieceModel) -> np.ndarray:
     """The log probabilities of the pieces in one language, starting from equal ones."""
-    words, size = split_words(texts, LOWER_ALPHANUMERIC), len(vocabulary.scores)
+    words, size = split_words(texts, LOWER_ALPHANUMERIC, _WORD_BYTES), len(vocabulary.scores)
     frequency = np.bincount(words.index) * _has_letter(words.distinct)
     lattices = [
         (_lattice(words.distinct[part], pieces, vocabulary.unknown_id), frequency[part])

@@ -26,6 +26,10 @@ from zoneplan.llm.words import as_bytes, split_before_spaces
 _UNKNOWN_PENALTY = 10
 _LATTICE_BYTES = 1 << 18
 
+# A long run of one character asks about the same few pairs at every step, so answers are kept.
+_FEW_PAIRS = 64
+_KEPT_ANSWERS = 20_000
+
 
 class Normaliser:
     """Rewrites by the longest matching rule, then treats spaces as the model says."""
@@ -94,9 +98,19 @@ class MergeFilter:
                 self.reachable[piece] = n
         self._merges = pd.Index(list(merges), dtype="int64")
         self._merge_scores = np.array([*merges.values(), -np.inf], np.float32)
+        self._answers: dict[bytes, np.ndarray] = {}
 
     def accepts(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each piece ``right`` may follow its ``left``."""
+        if len(left) > _FEW_PAIRS:
+            return self._replay(left, right)
+        if (question := left.tobytes() + right.tobytes()) not in self._answers:
+            if len(self._answers) == _KEPT_ANSWERS:
+                self._answers.clear()
+            self._answers[question] = self._replay(left, right)
+        return self._answers[question]
+
+    def _replay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         which, pairs = pd.factorize(left.astype(np.int64) * self._size + right)
         accepted, pending = np.ones(len(pairs), bool), np.arange(len(pairs))
         left_at, right_at = pairs // self._size * self._steps, pairs % self._size * self._steps

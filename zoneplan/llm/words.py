@@ -36,9 +36,14 @@ class Words:
         return list_array(lists.values, lists.offsets.to_numpy()[self.bounds])
 
 
-def split_words(texts: pa.Array, alphabet: bytes) -> Words:
-    """The runs of bytes that ``alphabet`` does not turn into spaces, as it spells them."""
+def split_words(texts: pa.Array, alphabet: bytes, max_bytes: int | None = None) -> Words:
+    """The runs of bytes that ``alphabet`` does not turn into spaces, as it spells them.
+
+    A run of more than ``max_bytes`` is cut, between characters, into words of about that length.
+    """
     data, text_starts, edges = _word_edges(texts, alphabet)
+    if max_bytes:
+        edges = _cut_long_words(data, edges, max_bytes)
     count = len(edges) // 2
     # Words and gaps alternate in the buffer. Marking every gap as null spares copying the words.
     buffers = [b"\x55" * (count // 4 + 1), np.append(edges, len(data)).astype(np.int32), data]
@@ -82,3 +87,11 @@ def _word_edges(texts: pa.Array, alphabet: bytes) -> tuple[bytes, np.ndarray, np
     inside = np.frombuffer(data, np.uint8) != ord(" ")
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     return data, bounds_of(pc.binary_length(texts).to_numpy() + 1) + 1, edges
+
+
+def _cut_long_words(data: bytes, edges: np.ndarray, max_bytes: int) -> np.ndarray:
+    long = edges.reshape(-1, 2)[edges[1::2] - edges[::2] > max_bytes]
+    cuts = np.int64([at for start, end in long for at in range(start + max_bytes, end, max_bytes)])
+    while (within_character := np.frombuffer(data, np.uint8)[cuts] >> 6 == 2).any():
+        cuts -= within_character
+    return np.insert(edges, edges.searchsorted(cuts).repeat(2), cuts.repeat(2))
