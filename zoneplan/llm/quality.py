@@ -8,7 +8,7 @@ al. (2021). The features describe the form of a text, and so carry over between
 """
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -39,6 +39,8 @@ _KIND_OF_BYTE = np.array([[chr(byte) in kind for kind in _CHARACTER_KINDS] for b
 _PADDING_WORDS = 5
 _MIN_SPREAD = 0.02
 _RIDGE = 1e-4
+_RANK_BINS = 1000
+_STRATA = 5
 
 
 @dataclass(frozen=True)
@@ -69,9 +71,10 @@ def train_quality(
 ) -> QualityModel:
     """Fit on the ``docs`` (doc_id, text) listed in ``trusted`` (doc_id) against all of ``docs``.
 
-    Both sets are sampled within ``bound``. Without ``prior``, the share of good documents is
-    estimated. Null ids and blank texts are not learned from, and copies count once. Without any
-    trusted text nothing is known, and the model scores every text that has words 0.5.
+    The weights are fitted on a sample of both sets within ``bound``, without null ids, blank texts
+    and copies. One pass ranks all rows, and their counts per rank weigh the sample and, unless
+    ``prior`` is given, estimate the share of good documents.
+    Without any trusted text nothing is known, and the model scores every text that has words 0.5.
     """
     positives = trusted.select("doc_id", F.lit(True).alias("label"))
     sample = draw_sample(docs, positives.union(docs.select("doc_id", F.lit(False))), bound)
@@ -88,9 +91,15 @@ def train_quality(
     low, centre, high = np.quantile((counts / totals)[is_trusted], [0.05, 0.5, 0.95], axis=0)
     spread = np.maximum(np.maximum(high - centre, centre - low), _MIN_SPREAD)
     features = _deviations(counts, totals, centre, spread)
-    positive, unlabelled = features[is_trusted], features[~is_trusted]
-    prior = estimate_prior(positive, unlabelled) if prior is None else prior
-    return QualityModel(centre, spread, minimise_risk(positive, unlabelled, prior), prior)
+    ranking = fit_logistic(features, is_trusted, np.ones(len(features)), ridge=1.0)
+    ranker = QualityModel(centre, spread, ranking, prior=0.5)
+    histograms = _rank_histograms(docs, trusted, ranker)
+    prior = estimate_prior(*histograms[:, ::-1]) if prior is None else prior
+    positive, unlabelled = (
+        _in_proportion(features[rows], sigmoid(features[rows] @ ranking), histogram)
+        for rows, histogram in zip((is_trusted, ~is_trusted), histograms)
+    )
+    return replace(ranker, weights=minimise_risk(positive, unlabelled, prior), prior=prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -110,24 +119,15 @@ def drop_low_quality(
 
 
 def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of positives among the unlabelled rows.
+    """The share of positives among unlabelled rows, from both sets' counts per bin of a ranking.
 
-    Rows are ranked by a model that tells the two sets apart, fitted on the other half. The top of
-    the ranking is nearly all positive, so there the share of the unlabelled set over the share of
-    the positive set is the prior. The cut with the lowest upper confidence bound is used.
+    The ranking, best first, is by a model that tells the two sets apart. Its top is nearly all
+    positive, so there the share of the unlabelled set over the share of the positive set is the
+    prior. The cut with the lowest upper confidence bound is used.
     """
-    features = np.vstack([positive, unlabelled])
-    is_positive = np.arange(len(features)) < len(positive)
-    half, ranks = np.arange(len(features)) % 2 == 0, np.zeros(len(features))
-    for fit in (half, ~half):
-        weights = fit_logistic(features[fit], is_positive[fit], np.ones(fit.sum()), ridge=1.0)
-        logits = features @ weights
-        ranks[~fit] = logits[~fit] - np.median(logits[is_positive])
-    cuts = np.quantile(ranks[is_positive], np.linspace(0, 0.9, 91))
-    top_positive = (ranks[is_positive, None] >= cuts).mean(axis=0)
-    top_unlabelled = (ranks[~is_positive, None] >= cuts).mean(axis=0)
-    uncertainty = sum(np.sqrt(np.log(40) / (2 * len(rows))) for rows in (positive, unlabelled))
-    best = np.argmin((top_unlabelled + uncertainty) / top_positive)
+    top_positive, top_unlabelled = (bins.cumsum() / bins.sum() for bins in (positive, unlabelled))
+    uncertainty = sum(np.sqrt(np.log(40) / (2 * bins.sum())) for bins in (positive, unlabelled))
+    best = np.argmax(top_positive / (top_unlabelled + uncertainty))
     return float(min(top_unlabelled[best] / top_positive[best], 1))
 
 
@@ -157,6 +157,26 @@ def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) ->
     return descend(gradient, start, steps=1000, rate=0.05, ceiling=ceiling)
 
 
+def _rank_histograms(docs: DataFrame, trusted: DataFrame, ranker: QualityModel) -> np.ndarray:
+    """The trusted documents, and all documents, per bin of the ranker's score."""
+    ranked = docs.select("doc_id", F.floor(ranker.score() * (_RANK_BINS - 1)).alias("bin"))
+    marked = trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct()
+    by_bin = ranked.join(marked, "doc_id", "left").groupBy("bin")
+    histograms = np.zeros((2, _RANK_BINS))
+    for number, *counts in by_bin.agg(F.count("is_trusted"), F.count("*")).collect():
+        histograms[:, number] = counts
+    return histograms
+
+
+def _in_proportion(rows: np.ndarray, scores: np.ndarray, histogram: np.ndarray) -> np.ndarray:
+    """Sampled rows, repeated so that every stratum of scores has its share of the whole set."""
+    stratum = (scores * (_RANK_BINS - 1)).astype(int) * _STRATA // _RANK_BINS
+    stands_for = histogram.reshape(_STRATA, -1).sum(axis=1)[stratum] / np.bincount(stratum)[stratum]
+    order = stratum.argsort(kind="stable")
+    evenly = (np.arange(2 * len(rows)) + 0.5) / (2 * len(rows))
+    return rows[order[stands_for[order].cumsum().searchsorted(evenly * stands_for.sum())]]
+
+
 def _statistics(texts: pa.Array) -> np.ndarray:
     """Two tables of texts by statistics: what is counted, and the total that it is a share of."""
     in_bytes = (np.frombuffer(text, np.uint8) for text in as_bytes(texts))
