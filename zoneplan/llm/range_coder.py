@@ -9,7 +9,6 @@ array operations. The lanes share one model, which learns between runs of steps
 so far and starts blank in every block.
 """
 
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,74 +24,77 @@ _WORD = np.uint64(1 << 32)
 _FULL_RANGE = np.iinfo(np.uint64).max
 
 _LANE_TOKENS = 512
-_STEPS_PER_UPDATE = 16
+_STEPS_PER_UPDATE = 4
+# Order 0 is counted again whenever this many times more steps have been coded.
+_ORDER_0_GROWTH = 5
 _MAX_CONFIDENCE = 3
 _MIXER_STATES = 32
 
 
 def encode_ids(ids: np.ndarray, vocabulary: int) -> bytes:
-    """The ids, all below ``vocabulary``, as the word count of each lane followed by its words."""
+    """The ids, all below ``vocabulary``, as 32-bit words in the order in which they are decoded."""
     steps, lanes = _shape(len(ids))
-    history = np.zeros((2 + steps, lanes), np.int32)
-    history[2:] = np.pad(ids, (0, steps * lanes - len(ids))).reshape(lanes, steps).T
-    model = _Model(vocabulary)
+    model = _Model(vocabulary, steps, lanes)
+    model.ids[:] = np.pad(ids, (0, steps * lanes - len(ids))).reshape(lanes, steps).T
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, _FULL_RANGE, np.uint64)
-    words = np.empty((steps + 2, lanes), np.uint32)
-    emitted, carried = np.ones((steps + 2, lanes), bool), np.empty((steps, lanes), bool)
-
-    for first, end in _runs(steps):
-        symbols = history[first + 2 : end + 2]
-        context = model.context(history[first:end], history[first + 1 : end + 1])
-        below, share = (part.astype(np.uint64) for part in model.mix(context).interval(symbols))
-        for step in range(first, end):
+    outputs = []
+    for run in _runs(steps):
+        context = model.context(run)
+        intervals = (part.astype(np.uint64) for part in model.mix(context).interval(model.ids[run]))
+        for below, share in zip(*intervals):
             unit = width >> _TOTAL_BITS
-            skipped, width = unit * below[step - first], unit * share[step - first]
+            skipped, width = unit * below, unit * share
             low += skipped
-            carried[step], emitted[step], words[step] = low < skipped, width < _WORD, low >> _WORD_BITS
-            shift = emitted[step] * _WORD_BITS
-            low <<= shift
-            width <<= shift
-        model.learn(context, symbols)
-
-    words[-2], words[-1] = low >> _WORD_BITS, low
-    # An overflow belongs to the last word emitted before it, and may overflow that one too.
-    carry = np.zeros(lanes, bool)
-    for step in reversed(range(steps)):
-        words[step] += carry & emitted[step]
-        carry = carry & (~emitted[step] | (words[step] == 0)) | carried[step]
-    stream = words.T.ravel().compress(emitted.T.ravel())
-    return emitted.sum(axis=0, dtype="<u2").tobytes() + stream.astype("<u4").tobytes()
+            emits = (width < _WORD).nonzero()[0]
+            settled = low[emits]
+            outputs.append((emits, settled >> _WORD_BITS, low < skipped))
+            low[emits] = settled << _WORD_BITS
+            width[emits] <<= _WORD_BITS
+        model.learn(context, run)
+    return _interleave(outputs, low).astype("<u4").tobytes()
 
 
 def decode_ids(data: bytes, count: int, vocabulary: int) -> np.ndarray:
     """The ``count`` ids that ``encode_ids`` turned into ``data``."""
     steps, lanes = _shape(count)
-    lengths = np.frombuffer(data, "<u2", lanes).astype(np.int64)
-    stream = np.frombuffer(data, "<u4", offset=2 * lanes).astype(np.uint64)
-    at = lengths.cumsum() - lengths + 2
-    code, width = stream[at - 2] << _WORD_BITS | stream[at - 1], np.full(lanes, _FULL_RANGE, np.uint64)
-    history, model = np.zeros((2 + steps, lanes), np.int32), _Model(vocabulary)
-
-    for first, end in _runs(steps):
+    model, words = _Model(vocabulary, steps, lanes), np.frombuffer(data, "<u4")
+    code = words[:lanes].astype(np.uint64) << _WORD_BITS | words[lanes : 2 * lanes]
+    words, width = words[2 * lanes :], np.full(lanes, _FULL_RANGE, np.uint64)
+    for run in _runs(steps):
         contexts = []
-        for step in range(first, end):
-            contexts.append(model.context(history[step], history[step + 1]))
+        for step in range(run.start, run.stop):
+            contexts.append(model.context(step))
             mixture, unit = model.mix(contexts[-1]), width >> _TOTAL_BITS
-            history[step + 2] = mixture.symbol_at((code // unit).astype(np.int32))
-            below, share = mixture.interval(history[step + 2])
+            model.ids[step] = mixture.symbol_at((code // unit).astype(np.int32))
+            below, share = mixture.interval(model.ids[step])
             code -= unit * below.astype(np.uint64)
             width = unit * share.astype(np.uint64)
-            hungry = width < _WORD
-            shift = hungry * _WORD_BITS
-            code = code << shift | stream.take(at, mode="clip") >> (_WORD_BITS - shift)
-            width <<= shift
-            at += hungry
-        model.learn(_Context(*map(np.array, zip(*contexts))), history[first + 2 : end + 2])
-    return history[2:].T.ravel()[:count]
+            reads = (width < _WORD).nonzero()[0]
+            code[reads] = code[reads] << _WORD_BITS | words[: len(reads)]
+            words = words[len(reads) :]
+            width[reads] <<= _WORD_BITS
+        model.learn(_Context(*map(np.array, zip(*contexts))), run)
+    return model.ids.T.ravel()[:count]
+
+
+def _interleave(outputs: list[tuple], low: np.ndarray) -> np.ndarray:
+    """The words that the lanes emitted at each step, and their last two, as one stream.
+
+    An overflow belongs to the last word that its lane emitted before, and may overflow that too, so
+    the steps are undone backwards. A decoder is two words ahead of the one emitted at its step.
+    """
+    next_word, word_after, carry = low >> _WORD_BITS, low % _WORD, np.zeros(len(low), bool)
+    parts = []
+    for emits, words, overflowed in reversed(outputs):
+        parts.append(word_after[emits])
+        words += carry[emits]
+        word_after[emits], next_word[emits], carry[emits] = next_word[emits], words, words == _WORD
+        carry |= overflowed
+    return np.concatenate([next_word, word_after, *reversed(parts)])
 
 
 class _Context(NamedTuple):
-    """Where orders 1 and 2 keep their guess, the guesses (id * 4 + confidence), and the mixer state."""
+    """The slots and entries (guess * 4 + confidence) of orders 1 and 2, and the mixer's state."""
 
     slot_1: np.ndarray
     slot_2: np.ndarray
@@ -104,7 +106,10 @@ class _Context(NamedTuple):
 class _Model:
     """Everything that is learned. It uses integers only, so that all machines decode alike."""
 
-    def __init__(self, vocabulary: int):
+    def __init__(self, vocabulary: int, steps: int, lanes: int):
+        self._history = np.zeros((2 + steps, lanes), np.int32)
+        # Steps by lanes; the model only ever looks at the steps that were coded.
+        self.ids = self._history[2:]
         self._counts, self._counted = np.zeros(vocabulary, np.int64), 0
         self._guesses = np.zeros(vocabulary, np.int32), np.zeros(1 << _ORDER_2_BITS, np.int32)
         # Per mixer state, how often no guess, that of order 1 and that of order 2 was right.
@@ -112,34 +117,36 @@ class _Model:
         self._renew_order_0()
         self._renew_weights()
 
-    def context(self, before_last: np.ndarray, last: np.ndarray) -> _Context:
+    def context(self, steps: int | slice) -> _Context:
+        before_last, last = self._history[steps], self._history[1:][steps]
         mixed = before_last.view(np.uint32) * np.uint32(0x9E3779B1)
         mixed += last.view(np.uint32) * np.uint32(0x85EBCA6B)
         slot_1, slot_2 = last.astype(np.intp), (mixed >> (32 - _ORDER_2_BITS)).astype(np.intp)
-        entry_1, entry_2 = self._guesses[0].take(slot_1), self._guesses[1].take(slot_2)
+        entry_1, entry_2 = self._guesses[0][slot_1], self._guesses[1][slot_2]
         agree = (entry_1 ^ entry_2) <= _MAX_CONFIDENCE
         state = (entry_1 & _MAX_CONFIDENCE) << 3 | (entry_2 & _MAX_CONFIDENCE) << 1 | agree
         return _Context(slot_1, slot_2, entry_1, entry_2, state.astype(np.intp))
 
     def mix(self, context: _Context) -> "_Mixture":
-        mass_1, mass_2 = self._masses[0].take(context.state), self._masses[1].take(context.state)
+        mass_1, mass_2 = (masses[context.state] for masses in self._masses)
         weight_0 = (1 << _WEIGHT_BITS) - (mass_1 + mass_2 >> _ORDER_0_BITS)
         return _Mixture(self, weight_0, context.entry_1 >> 2, mass_1, context.entry_2 >> 2, mass_2)
 
-    def learn(self, context: _Context, symbols: np.ndarray) -> None:
+    def learn(self, context: _Context, run: slice) -> None:
         """A guess gains confidence when right, loses it when wrong, and without any is replaced."""
-        right = []
+        symbols, right = self.ids[run], []
         for guesses, slot, entry in zip(self._guesses, context[:2], context[2:4]):
             right.append(entry >> 2 == symbols)
             confidence = entry & _MAX_CONFIDENCE
             if_wrong = entry - 1 + (confidence == 0) * ((symbols << 2) - entry + 1)
             if_right = entry + (confidence < _MAX_CONFIDENCE)
-            guesses.put(slot, if_wrong + right[-1] * (if_right - if_wrong))
-        outcome = 3 * context.state + np.maximum(right[0], right[1].view(np.uint8) << 1)
+            guesses[slot.ravel()] = (if_wrong + right[-1] * (if_right - if_wrong)).ravel()
+        outcome = 3 * context.state + np.maximum(right[0], right[1].view(np.uint8) * 2)
         self._outcomes += np.bincount(outcome.ravel(), minlength=self._outcomes.size).reshape(-1, 3)
         self._renew_weights()
-        self._counts += np.bincount(symbols.ravel(), minlength=len(self._counts))
-        if self._counts.sum() >= 3 * self._counted:
+        if run.stop >= _ORDER_0_GROWTH * self._counted:
+            uncounted, self._counted = self.ids[self._counted : run.stop], run.stop
+            self._counts += np.bincount(uncounted.ravel(), minlength=len(self._counts))
             self._renew_order_0()
 
     def symbol_of(self, slots: np.ndarray) -> np.ndarray:
@@ -153,7 +160,7 @@ class _Model:
         smoothed, spare = 32 * self._counts + 1, (1 << _ORDER_0_BITS) - len(self._counts)
         self.shares = (1 + smoothed * spare // smoothed.sum()).astype(np.int32)
         self.below = self.shares.cumsum(dtype=np.int32) - self.shares
-        self._counted, self._owners = self._counts.sum(), None
+        self._owners = None
 
     def _renew_weights(self) -> None:
         weights = ((1 << _WEIGHT_BITS) - 1) * self._outcomes.T[1:] // self._outcomes.sum(axis=1)
@@ -173,15 +180,15 @@ class _Mixture(NamedTuple):
     def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The mass of all smaller ids, and that of each id itself."""
         index = symbols.astype(np.intp)
-        below = self.weight_0 * self.order_0.below.take(index)
-        share = self.weight_0 * self.order_0.shares.take(index)
+        below = self.weight_0 * self.order_0.below[index]
+        share = self.weight_0 * self.order_0.shares[index]
         for guess, mass in ((self.guess_1, self.mass_1), (self.guess_2, self.mass_2)):
             below += mass * (guess < symbols)
             share += mass * (guess == symbols)
         return below, share
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
-        """The id whose interval holds ``point``: with the guesses' masses cut out, order 0 is left."""
+        """The id whose interval holds ``point``. Cutting the guesses out leaves order 0."""
         one_first = self.guess_1 <= self.guess_2
         start_1 = self.weight_0 * self.order_0.below.take(self.guess_1) + self.mass_2 * ~one_first
         start_2 = self.weight_0 * self.order_0.below.take(self.guess_2) + self.mass_1 * one_first
@@ -195,7 +202,7 @@ def _shape(count: int) -> tuple[int, int]:
     return -(-count // lanes), lanes
 
 
-def _runs(steps: int) -> list[tuple[int, int]]:
-    """The steps between two updates of the model; the first runs are short, since it knows nothing."""
-    firsts = (0, 1, 2, 4, 8, *range(_STEPS_PER_UPDATE, steps, _STEPS_PER_UPDATE))
-    return list(pairwise([*(first for first in firsts if first < steps), steps]))
+def _runs(steps: int) -> list[slice]:
+    """The steps between two updates of the model. It knows nothing at first, so one comes early."""
+    firsts = [first for first in range(steps) if first == 1 or first % _STEPS_PER_UPDATE == 0]
+    return list(map(slice, firsts, [*firsts[1:], steps]))
