@@ -1,12 +1,14 @@
 """Small input rows with unremarkable defaults, so that a test states only what it is about."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,6 +47,31 @@ def modified_times(folder: Path | str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
+@contextmanager
+def stopped_at(owner: object, name: str) -> Iterator[None]:
+    """Have the block crash where it first calls ``owner.name``, and require that it gets there."""
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, name, stop)
+        yield
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    """Change SQL settings for the block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def order(created: str, **changes) -> dict:
     """An own-rider delivery in zone A1 of Alder."""
     time = at(created)

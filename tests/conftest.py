@@ -18,6 +18,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
         # Results must not depend on the session's zone, so test in one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -28,9 +29,17 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample(spark) -> Warehouse:
+def sample_dir() -> str:
+    """The folder of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def sample(spark, sample_dir) -> Warehouse:
     """The sample company's tables."""
-    return Warehouse(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")))
+    return Warehouse(spark, sample_dir)
 
 
 @pytest.fixture(scope="session")

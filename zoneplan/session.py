@@ -46,10 +46,10 @@ def concurrently(
     The Spark jobs of one step fill the cores that the last tasks of another leave idle. After a
     failure, steps that have not started are cancelled and running ones are waited for.
     """
-    in_callers_job_group = inheritable_thread_target(spark)
     pool = ThreadPoolExecutor(at_once)
     try:
-        futures = [pool.submit(in_callers_job_group(step)) for step in steps]
+        # Each call copies the caller's job properties, so no step sees those that another sets.
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

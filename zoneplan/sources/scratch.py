@@ -1,6 +1,5 @@
 """Intermediate results in shared storage, where the loss of an executor cannot take them along."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,7 +14,10 @@ _SUBFOLDER = "spark.zoneplan.scratchSubfolder"
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A path that nothing uses yet, under the folder named by ``spark.checkpoint.dir``."""
+    """A path that nothing uses yet, under the folder named by ``spark.checkpoint.dir``.
+
+    A cluster must name that folder. A local session that does not gets one in its SQL warehouse.
+    """
     subfolder = spark.conf.get(_SUBFOLDER, "zoneplan")
     return f"{_shared_folder(spark)}/{subfolder}/{label}-{uuid.uuid4().hex}"
 
@@ -53,5 +55,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="zoneplan-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
