@@ -2,17 +2,21 @@
 
 import re
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, zone_hour
+from tests.compare import assert_matches_sql
 from zoneplan.operators import regression
 from zoneplan.operators.feature_catalog import BY_WEEKDAY
+from zoneplan.operators.features import OrderHistory
 from zoneplan.operators.orders import latest_loads
 from zoneplan.operators.utilisation import HISTORY_SCHEMA
-from zoneplan.plans.features import feature_table
-from zoneplan.queries import allocation, cycle, demand, targets, utilisation
+from zoneplan.plans import features
+from zoneplan.queries import allocation, cycle, demand, features_sql, targets, utilisation
+from zoneplan.sources import scratch
 from zoneplan.sources.scratch import materialize
 
 
@@ -27,7 +31,7 @@ def plan(capsys):
 
 
 def test_all_windows_of_a_feature_table_come_from_one_pruned_scan(messy, plan):
-    table = feature_table(messy.table("orders_fact"), BY_WEEKDAY, cycle.TRAINING.period)
+    table = features.feature_table(messy.table("orders_fact"), BY_WEEKDAY, cycle.TRAINING.period)
     nodes = plan(table, "formatted").split("\n\n")
     (scan,) = [node for node in nodes if "orders_fact.parquet" in node]
     assert "GreaterThanOrEqual(order_date,2023-08-01)" in scan
@@ -35,6 +39,24 @@ def test_all_windows_of_a_feature_table_come_from_one_pruned_scan(messy, plan):
     assert "temperature" not in scan and "loaded_at" not in scan
 
 
+def test_crowded_cells_take_at_most_nine_scans_of_the_staged_orders(messy, monkeypatch):
+    plans, save = [], scratch.create_table
+
+    def record_and_save(rows, path):
+        plans.append(rows._jdf.queryExecution().sparkPlan().collectLeaves())
+        return save(rows, path)
+
+    monkeypatch.setattr(scratch, "create_table", record_and_save)
+    monkeypatch.setattr(features, "OrderHistory", partial(OrderHistory, max_cell_orders=3))
+    result = materialize(*features.feature_sets(messy, cycle.PREDICTION), "result")
+    assert_matches_sql(result, messy.root, features_sql.FEATURE_SET_PREDICTION_SQL)
+
+    leaves = [of_plan.apply(n) for of_plan in plans for n in range(of_plan.size())]
+    scans = [leaf for leaf in leaves if leaf.nodeName().startswith("Scan parquet")]
+    folders = [scan.relation().location().rootPaths().head().getName() for scan in scans]
+    assert 0 < sum(folder.startswith("orders-") for folder in folders) <= 9
+
+
 def test_hourly_metrics_partitioned_by_date_are_pruned(spark, tmp_path, plan):
     starts = ("2024-01-01 12:00", "2024-07-23 23:00")
     hours = frame(spark, "zone_hourly", map(zone_hour, starts))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneplan.operators.feature_catalog import BY_WEEKDAY, BY_ZONE, HOUR, WEEKDAY, Grain, Statistic
-from zoneplan.operators.orders import DATING_COLUMNS, delivered_orders
-from zoneplan.operators.windows import features_of_crowded_cells, features_of_small_cells
+from zoneplan.operators.orders import DATING_COLUMNS, dated_within, delivered_orders
+from zoneplan.operators.windows import features_of_crowded_cells, features_of_small_cells, in_reach
 from zoneplan.periods import DateRange
 from zoneplan.sources.scratch import materialize
 
@@ -28,24 +28,36 @@ def stage_orders(order_facts: DataFrame, dates: DateRange, grains: Sequence[Grai
     return materialize(orders.select(columns), "orders")
 
 
+def take_census(staged: DataFrame, ranges: Sequence[DateRange]) -> list[DataFrame]:
+    """The census of the ``staged`` orders of each of ``ranges``, all from one pass over them."""
+    counts = [F.count_if(dated_within(dates)).alias(f"in_{n}") for n, dates in enumerate(ranges)]
+    census = materialize(staged.groupBy(BY_WEEKDAY.keys).agg(*counts), "order-census")
+    return [
+        census.selectExpr(*BY_WEEKDAY.keys, f"in_{n} AS count").where("count > 0")
+        for n in range(len(ranges))
+    ]
+
+
 class OrderHistory:
     """The delivered orders of one period, from which feature tables of any grain are built.
 
     A census of the orders per zone, month, hour and weekday supplies the rows of the tables and
     shows how large the cells are. A cell with up to ``max_cell_orders`` is ranked by one task, and
-    a larger one is spread over many; percentiles are exact either way. The census is saved, unless
-    the orders are ``staged`` and so cheap to read again.
+    a larger one is spread over many; percentiles are exact either way. Without a ``census``, one is
+    taken here.
     """
 
     def __init__(
-        self, orders: DataFrame, staged: bool = False, max_cell_orders: int = MAX_CELL_ORDERS
+        self,
+        orders: DataFrame,
+        census: DataFrame | None = None,
+        max_cell_orders: int = MAX_CELL_ORDERS,
     ) -> None:
         self._orders = orders
         self._max_cell_orders = max_cell_orders
-        if staged:
-            self._census = orders.withColumn("count", F.lit(1))
-        else:
-            self._census = materialize(orders.groupBy(BY_WEEKDAY.keys).count(), "order-census")
+        if census is None:
+            census = materialize(orders.groupBy(BY_WEEKDAY.keys).count(), "order-census")
+        self._census = census
         totals = F.sum("count").alias("orders"), F.max("order_month").alias("last_month")
         self._hours_of_week = self._census.groupBy(HOUR, WEEKDAY).agg(*totals).collect()
 
@@ -91,6 +103,8 @@ class OrderHistory:
             # Where one zone is crowded, the others are large enough to gain from histograms too.
             return features_of_crowded_cells(orders, grain, months, rank_error)
         calm, busy = (orders.join(crowded, cell, how) for how in ("left_anti", "left_semi"))
+        # Histograms take several passes, which this keeps to the crowded cells' own orders.
+        busy = materialize(in_reach(busy, grain.features, months), "crowded-orders")
         of_calm = features_of_small_cells(calm, grain, months, rank_error)
         return of_calm.unionByName(features_of_crowded_cells(busy, grain, months, rank_error))
 

@@ -37,4 +37,4 @@ def feature_changes(
     looked_back_on = [F.add_months("order_month", -n) for n in months_back]
     needed = affected.withColumn("order_month", F.explode(F.array(*looked_back_on)))
     relevant = materialize(orders.join(needed, BY_ZONE.keys, "left_semi"), "orders")
-    return OrderHistory(relevant, staged=True).with_features(affected, BY_ZONE, months)
+    return OrderHistory(relevant).with_features(affected, BY_ZONE, months)

@@ -28,6 +28,13 @@ def months_reached(features: Sequence[Feature]) -> int:
     return ceil(max(feature.days for feature in features) / _SHORTEST_MONTH_DAYS)
 
 
+def in_reach(rows: DataFrame, features: Sequence[Feature], months: DateRange) -> DataFrame:
+    """The rows whose ``order_dt`` a window of ``features`` can hold in one of ``months``."""
+    longest = timedelta(max(feature.days for feature in features))
+    dates = DateRange(months.first and months.first - longest, months.last)
+    return rows.where(dates.covers("order_dt"))
+
+
 def hand_to_later_months(
     rows: DataFrame, features: Sequence[Feature], months: DateRange
 ) -> DataFrame:
@@ -36,14 +43,13 @@ def hand_to_later_months(
     ``order_month`` becomes that later month, and ``age`` the days from ``order_dt`` to its start.
     """
     days = max(feature.days for feature in features)
-    in_reach = DateRange(months.first and months.first - timedelta(days), months.last)
     if months.first and months.first == months.last:
         later_month = F.lit(months.first)
     else:
         ahead = (f"add_months(order_month, {n + 1})" for n in range(months_reached(features)))
         later_month = F.expr(f"explode(array({', '.join(ahead)}))")
     return (
-        rows.where(in_reach.covers("order_dt"))
+        in_reach(rows, features, months)
         .withColumn("order_month", later_month)
         .withColumn("age", F.datediff("order_month", "order_dt"))
         .where(months.covers("order_month") & F.expr(f"age BETWEEN 1 AND {days}"))
@@ -62,8 +68,7 @@ def features_of_small_cells(
     if grain.slots:
         # A task sees too few orders of each hourly cell to gain by aggregating first. Shuffling
         # them now moves an order once instead of once per month.
-        partitions = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        orders = orders.repartition(partitions, *grain.cell)
+        orders = orders.repartition(*grain.cell)
     return _grouped(orders, grain, grain.features, months, rank_error)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from zoneplan.operators.feature_catalog import BY_ZONE, GRAINS, FeaturePeriod, Grain
 from zoneplan.operators.feature_sets import FeatureSetSpec, collate
-from zoneplan.operators.features import OrderHistory, stage_orders
+from zoneplan.operators.features import OrderHistory, stage_orders, take_census
 from zoneplan.operators.late_orders import feature_changes
 from zoneplan.operators.orders import dated_within, delivered_orders
 from zoneplan.periods import DateRange, month_start
@@ -32,7 +32,10 @@ def order_histories(
         return [{grains[0]: OrderHistory(delivered_orders(orders, ranges[0]))}]
 
     staged = stage_orders(orders, DateRange.spanning(ranges), grains)
-    counts = (partial(OrderHistory, staged.where(dated_within(r)), staged=True) for r in ranges)
+    counts = (
+        partial(OrderHistory, staged.where(dated_within(dates)), census)
+        for dates, census in zip(ranges, take_census(staged, ranges))
+    )
     history_of = dict(zip(ranges, concurrently(orders.sparkSession, counts)))
     return [{g: history_of[period.order_dates(g)] for g in grains} for period in periods]
 
