@@ -6,11 +6,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
-from tests.builders import at, frame, modified_times
+from tests.builders import at, configured, frame, modified_times, stopped_at
 from tests.compare import assert_same_rows
-from zoneplan.sources import schemas, tables
+from zoneplan.sources import files, schemas, tables
 from zoneplan.sources.scratch import materialize, scratch_dir, temporary_scratch
-from zoneplan.sources.sheets import read_sheet, report, write_sheet
+from zoneplan.sources.sheets import open_sheet, read_sheet, report, supersede_sheet, write_sheet
 from zoneplan.sources.tables import KeyedTable, create_table, replace_table
 
 ROWS = "key STRING, part INT, value INT"
@@ -23,11 +23,13 @@ def table(spark, tmp_path):
     return keyed
 
 
+# Deliberately awkward text, made up for these tests.
+TEXTS = [None, "", " a ", "\t", ",", '"', '""', "\\", '\\"', "a\r\nb", "\r", "\n", "#x", "null"]
+TEXTS += ["\ufeffa", "\uffff", "a\x00b", "منطقة 配達 😀" * 5000]
+
+
 def test_any_text_survives_a_sheet(spark, tmp_path):
-    # Deliberately awkward text, made up for this test.
-    texts = [None, "", " a ", "\t", ",", '"', '""', "\\", '\\"', "a\r\nb", "\r", "\n", "#x", "null"]
-    texts += ["\ufeffa", "a\x00b", "منطقة 配達 😀" * 5000]
-    rows = [(t, n, at("2024-03-10 02:30:00.000001"), n / 3, t) for n, t in enumerate(texts)]
+    rows = [(t, n, at("2024-03-10 02:30:00.000001"), n / 3, t) for n, t in enumerate(TEXTS)]
     written = frame(spark, "a STRING, n BIGINT, t TIMESTAMP_NTZ, x DOUBLE, b STRING", rows)
     assert_same_rows(write_sheet(written, f"{tmp_path}/sheet"), rows)
 
@@ -48,6 +50,65 @@ def test_a_hand_made_sheet_may_have_windows_line_ends_and_bad_cells(spark, tmp_p
     )
 
 
+def test_spreadsheet_spellings_parse_and_all_others_are_reported(spark, tmp_path, caplog):
+    # Made-up cells, some of them deliberately spoiled.
+    lines = [
+        "slot,rider,start",
+        "1,17.0,2024-09-08T10:00:00",
+        "2, 18 ,2024-09-08 10:00",
+        "3,9007199254740993.00, 2024-03-10 2:30:00.5",
+        "4, ,",
+        "5,#REF!,2024-09-31 10:00:00",
+        "6,10.5,2024",
+        "7,1.2E+15,2024-09-08T10:00:00Z",
+        "8,99999999999999999999,2024-09-08",
+    ]
+    (tmp_path / "shifts.csv").write_text("\n".join(lines))
+    sheet = open_sheet(spark, f"{tmp_path}/shifts.csv", "slot INT, rider BIGINT, at TIMESTAMP_NTZ")
+    assert_same_rows(
+        sheet.rows_with_bad_cells(),
+        [
+            (1, 17, at("2024-09-08 10:00"), None),
+            (2, 18, at("2024-09-08 10:00"), None),
+            (3, 2**53 + 1, at("2024-03-10 02:30:00.500"), None),
+            (4, None, None, None),
+            *((slot, None, None, "at,rider") for slot in (5, 6, 7)),
+            (8, None, at("2024-09-08 00:00"), "rider"),
+        ],
+    )
+    assert sheet.report_bad_cells(f"{tmp_path}/bad") == 7
+    reported = spark.read.csv(f"{tmp_path}/bad", header=True).where("slot = 5")
+    assert_same_rows(reported, [("5", "rider", "#REF!"), ("5", "at", "2024-09-31 10:00:00")])
+    assert "7 cells cannot be parsed" in caplog.text
+
+
+def test_tasks_share_a_large_file_unless_its_cells_hold_line_breaks(spark, tmp_path):
+    def export(name, texts):
+        rows = [(text, n, n) for n, text in enumerate(texts)]
+        write_sheet(frame(spark, ROWS, rows).coalesce(1), f"{tmp_path}/{name}")
+        (tmp_path / "both").mkdir(exist_ok=True)
+        (written,) = (tmp_path / name).glob("*.csv")
+        (tmp_path / "both" / f"{name} 100%.csv").write_bytes(written.read_bytes())
+        return rows
+
+    plain = export("plain", [t for t in TEXTS[:-1] if not {"\r", "\n"} & set(t or "")] * 100)
+    broken = export("broken", TEXTS[:-1] * 100)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+        rows = open_sheet(spark, f"{tmp_path}/plain", ROWS, split_files=True).rows
+        assert rows.selectExpr("spark_partition_id()").distinct().count() > 2
+        assert_same_rows(open_sheet(spark, f"{tmp_path}/both", ROWS, True).rows, plain + broken)
+
+
+def test_a_superseded_sheet_is_kept_and_outlasts_a_failed_rewrite(spark, tmp_path):
+    path = f"{tmp_path}/sheet"
+    first = supersede_sheet(spark.range(2), path)
+    with pytest.raises(Exception, match="lost on the way"):
+        supersede_sheet(first.selectExpr("bigint(raise_error('lost on the way')) AS id"), path)
+    assert_same_rows(first, [(0,), (1,)])
+    assert_same_rows(supersede_sheet(first.selectExpr("id + 5 AS id"), path), [(5,), (6,)])
+    assert_same_rows(read_sheet(spark, f"{path}_earlier/*", "id BIGINT"), [(0,), (1,)])
+
+
 def test_the_zone_sheet_repeats_two_headings_and_is_read_all_the_same(spark, messy, tmp_path):
     path = messy.export_sheet("zone_regions", str(tmp_path))
     header = next(Path(path).glob("*.csv")).read_text().splitlines()[0]
@@ -92,6 +153,34 @@ def test_an_upsert_cut_off_while_swapping_partitions_loses_nothing(spark, table,
     assert_same_rows(table.read(), [("a", 1, 0), (None, 1, 11), ("b", 1, 12), ("c", 2, 21)])
 
 
+def test_rows_that_stay_are_written_once_and_survive_a_stop_before_their_move(spark, table):
+    with stopped_at(files, "move"):
+        table.upsert(frame(spark, ROWS, [("a", 1, 0)]))
+    (kept,) = modified_times(f"{table.path}/_journal/kept")
+    table.recover()
+    assert Path(table.path, "part=1", kept.name).exists()
+    assert_same_rows(table.read(), [("a", 1, 0), (None, 1, 11), ("b", 1, 12), ("c", 2, 20)])
+
+
+def test_a_table_exists_only_once_its_creation_has_finished(spark, tmp_path, monkeypatch):
+    keyed = KeyedTable(spark, str(tmp_path), StructType.fromDDL(ROWS), ["key"], "part")
+    rows, write = frame(spark, ROWS, [("a", 1, 10), ("c", 2, 20)]), tables.replace_partitions
+
+    def write_half_and_fail(rows, *place):
+        write(rows.where("part = 1"), *place)
+        raise ConnectionError
+
+    assert not keyed.exists()
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(tables, "replace_partitions", write_half_and_fail)
+        keyed.create(rows)
+    assert not keyed.exists()
+    keyed.create(rows)
+    assert_same_rows(keyed.read(), rows)
+    with pytest.raises(FileExistsError):
+        keyed.create(rows)
+
+
 def test_a_rejected_upsert_changes_nothing(spark, table):
     table.upsert(frame(spark, ROWS, [("a", 1, 0)]))
     before = table.read().collect()

@@ -1,4 +1,4 @@
-"""Marker files through Hadoop, so that they work on any storage that Spark can read."""
+"""Marker files and moves through Hadoop, so that they work on any storage that Spark can read."""
 
 from contextlib import closing
 
@@ -38,6 +38,33 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         return stream.readAllBytes().decode()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When the file ``path``, or the newest entry of that folder, was written, in milliseconds."""
+    filesystem, location = locate(spark, path)
+    times = (entry.getModificationTime() for entry in filesystem.listStatus(location))
+    return max(times, default=0)
+
+
+def visible_names(spark: SparkSession, path: str) -> list[str]:
+    """The entries of the folder ``path`` that Spark would read; none if there is no such folder."""
+    filesystem, location = locate(spark, path)
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else []
+    return [name for entry in entries if (name := entry.getPath().getName())[0] not in "._"]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder the path ``target``, which must not be in use."""
+    (filesystem, old), (_, new) = locate(spark, source), locate(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"{source} cannot be moved to {target}")
+
+
+def path_of(spark: SparkSession, uri: str) -> str:
+    """The path that Spark's readers take for a file that they report by its escaped ``uri``."""
+    return spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)).toString()
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path object for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,18 +1,23 @@
 """CSV sheets: the planners' hand-kept inputs, and the exports and reports that they get back.
 
 A sheet is one file or a folder of files, each with a header. Any text survives being written and
-read: outer spaces, commas, quotes, backslashes and line breaks included. Since a cell may hold line
-breaks, a file cannot be split among tasks, so a large export should come as many files.
+read: outer spaces, commas, quotes, backslashes and line breaks included. Numbers and times are read
+as text first, so that the spellings of spreadsheets are accepted and all others can be reported.
 """
 
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
-from functools import partial
+from dataclasses import dataclass
+from datetime import datetime, timezone
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampNTZType
 
 from zoneplan.session import concurrently
+from zoneplan.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -25,8 +30,70 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
-# An empty field is always null. Naming some other null marker keeps a quoted "" as empty text.
-_UNUSED_NULL_MARKER = "\uffff"
+# An empty field is always null. A null marker that no sheet holds keeps a quoted "" as empty text.
+_UNUSED_NULL_MARKER = uuid.uuid4().hex
+
+# The accepted spellings. A number with an exponent is not among them: it has lost digits of an id.
+_WHOLE_NUMBER = r"([+-]?\d+)(?:\.0*)?"
+_WALL_CLOCK_TIME = r"(\d{4}-\d\d?-\d\d?(?:[ T]\d\d?:\d\d(?::\d\d(?:\.\d+)?)?)?)"
+_PADDING = r"\p{IsWhite_Space}*"
+
+
+@dataclass(frozen=True)
+class Sheet:
+    """The cells of a sheet as text, and the types that its columns are meant to have."""
+
+    cells: DataFrame
+    schema: StructType
+
+    @property
+    def rows(self) -> DataFrame:
+        """Every line; a cell that is blank or does not fit its type is null."""
+        return self.cells.selectExpr(*(f"{_parsed(f)} AS `{f.name}`" for f in self.schema))
+
+    def rows_with_bad_cells(self) -> DataFrame:
+        """``rows`` with bad_cells: the columns that do not parse, sorted and joined by commas."""
+        names = f"array_join(sort_array({self._faults()}.column_name), ',')"
+        values = (f"{_parsed(field)} AS `{field.name}`" for field in self.schema)
+        return self.cells.selectExpr(*values, f"nullif({names}, '') AS bad_cells")
+
+    def report_bad_cells(self, path: str) -> int:
+        """Report each cell that does not parse, by the first cell of its line, column and text."""
+        faults = self.cells.selectExpr(f"`{self.schema.names[0]}`", f"inline({self._faults()})")
+        return report(faults, path, "cells cannot be parsed")
+
+    def _faults(self) -> str:
+        faults = ", ".join(
+            f"""IF({_parsed(f)} IS NULL AND `{f.name}` NOT RLIKE r'\\A{_PADDING}\\z',
+                struct('{f.name}' AS column_name, `{f.name}` AS original_text), NULL)"""
+            for f in self.schema
+        )
+        return f"array_compact(array({faults}))"
+
+
+def open_sheet(
+    spark: SparkSession, path: str, schema: StructType | str, split_files: bool = False
+) -> Sheet:
+    """Open a sheet by column position, so its header may misname or repeat columns.
+
+    A file whose cells may hold line breaks has to be read by one task. For a large export, set
+    ``split_files``: a first pass looks for such cells, and every file without any is read by many.
+    """
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    as_text = StructType([StructField(name, StringType()) for name in declared.names])
+
+    def read(paths: list[str], multi_line: bool) -> DataFrame:
+        reader = spark.read.schema(as_text).options(**_DIALECT)
+        return reader.csv(paths, multiLine=multi_line, nullValue=_UNUSED_NULL_MARKER)
+
+    groups = _by_line_breaks(spark, path) if split_files else {True: [path]}
+    parts = [read(paths, multi_line) for multi_line, paths in groups.items() if paths]
+    return Sheet(reduce(DataFrame.union, parts), declared)
+
+
+def read_sheet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows of ``open_sheet``, for a sheet that a job wrote or whose bad cells do not matter."""
+    return open_sheet(spark, path, schema).rows
 
 
 def write_sheet(rows: DataFrame, path: str, headings: Sequence[str] | None = None) -> DataFrame:
@@ -39,20 +106,24 @@ def write_sheet(rows: DataFrame, path: str, headings: Sequence[str] | None = Non
     return read_sheet(rows.sparkSession, path, rows.schema)
 
 
-def write_sheets(sheets: Mapping[str, DataFrame], folder: str) -> None:
-    """Write several sheets into ``folder`` at once, each under its name."""
-    spark = next(iter(sheets.values())).sparkSession
-    writes = (partial(write_sheet, rows, f"{folder}/{name}") for name, rows in sheets.items())
-    concurrently(spark, writes)
+def supersede_sheet(rows: DataFrame, path: str) -> DataFrame:
+    """As ``write_sheet``, for a sheet that must never be lost; ``rows`` may read the earlier one.
 
+    The new sheet is finished beside the earlier one, which is then kept under ``<path>_earlier``.
+    """
+    spark, version = rows.sparkSession, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+    rows.write.options(**_DIALECT).csv(f"{path}_{version}")
+    if files.exists(spark, path):
+        files.move(spark, path, f"{path}_earlier/{version}")
+    files.move(spark, f"{path}_{version}", path)
+    return read_sheet(spark, path, rows.schema)
 
-def read_sheet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a sheet by column position, so its header may misname or repeat columns.
 
-    A cell that does not fit its declared type becomes null; the line is kept.
-    """
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(path, multiLine=True, nullValue=_UNUSED_NULL_MARKER)
+def write_sheets(sheets: Mapping[str, DataFrame], folder: str) -> list[DataFrame]:
+    """Write several sheets into ``folder`` at once, each under its name, and return them."""
+    spark = next(iter(sheets.values())).sparkSession
+    writes = (partial(write_sheet, rows, f"{folder}/{name}") for name, rows in sheets.items())
+    return concurrently(spark, writes)
 
 
 def report(rows: DataFrame, path: str, finding: str) -> int:
@@ -61,3 +132,26 @@ def report(rows: DataFrame, path: str, finding: str) -> int:
     if count:
         log.warning("%d %s, see %s", count, finding, path)
     return count
+
+
+def _parsed(field: StructField) -> str:
+    """SQL for the value of a cell, null if its text is no spelling of the field's type."""
+    text, kind = f"`{field.name}`", field.dataType
+    if isinstance(kind, StringType):
+        return text
+    if isinstance(kind, IntegralType | TimestampNTZType):
+        spelling = _WHOLE_NUMBER if isinstance(kind, IntegralType) else _WALL_CLOCK_TIME
+        text = f"regexp_extract({text}, r'\\A{_PADDING}{spelling}{_PADDING}\\z')"
+    return f"try_cast({text} AS {kind.simpleString()})"
+
+
+def _by_line_breaks(spark: SparkSession, path: str) -> dict[bool, list[str]]:
+    """The files at ``path``, by whether one of their lines ends inside quotes."""
+    lines = spark.read.text(path)
+    unclosed = F.regexp_count("value", F.lit('"')) % 2 == 1
+    found = lines.where(F.col("value").contains('"') & unclosed).select("_metadata.file_path")
+    broken = {files.path_of(spark, row.file_path) for row in found.distinct().collect()}
+    if not broken:
+        return {False: [path]}
+    every = {files.path_of(spark, uri) for uri in lines.inputFiles()}
+    return {True: sorted(broken), False: sorted(every - broken)}

@@ -67,10 +67,18 @@ class KeyedTable:
     keys: Sequence[str]
     partition_by: str
 
+    def exists(self) -> bool:
+        """Whether there is a table; an empty folder or an interrupted ``create`` is none."""
+        state = self._state()
+        return state != "creating" and bool(state or files.visible_names(self.spark, self.path))
+
     def create(self, rows: DataFrame) -> None:
-        """Write the first rows; an existing table is an error."""
-        by_partition = rows.select(self.schema.names).hint("rebalance", self.partition_by)
-        by_partition.write.mode("errorifexists").partitionBy(self.partition_by).parquet(self.path)
+        """Write the first rows, again if that was interrupted; an existing table is an error."""
+        if self.exists():
+            raise FileExistsError(f"there is a table at {self.path} already")
+        self._enter("creating")
+        replace_partitions(rows.select(self.schema.names), self.path, self.partition_by)
+        self._enter("published")
 
     def read(self) -> DataFrame:
         """The rows stored now. The DataFrame is valid until the next upsert."""
@@ -80,8 +88,8 @@ class KeyedTable:
         """Insert or replace whole rows, one per key, rewriting only the partitions they touch.
 
         Swapping partitions is not atomic, so their new content first goes to a journal: the
-        changes, and the stored rows that stay. Once the journal is marked as pending, ``recover``
-        can finish the upsert whatever happens.
+        changes, and the stored rows that stay. These are written only once; their files are moved
+        into the table. Once the journal is marked as pending, ``recover`` can finish the upsert.
         """
         self.recover()
         changes = replace_table(changes.select(self.schema.names), self._journal("changed"))
@@ -90,20 +98,38 @@ class KeyedTable:
             raise ValueError(f"rows for {self.path} have no {self.partition_by}")
         if touched:
             stored = self.read().where(F.col(self.partition_by).isin(touched))
-            replace_table(without_keys(stored, changes, self.keys), self._journal("kept"))
-            files.write_note(self.spark, self._journal("state"), "pending")
-            self._publish()
+            kept = without_keys(stored, changes, self.keys).hint("rebalance", self.partition_by)
+            writer = kept.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy(self.partition_by).parquet(self._journal("kept"))
+            self._enter("pending")
+            self.recover()
 
     def recover(self) -> None:
         """Finish an interrupted upsert. Call it before deriving changes from the stored rows."""
-        if files.read_note(self.spark, self._journal("state")) == "pending":
-            self._publish()
-
-    def _publish(self) -> None:
-        reader = self.spark.read.schema(self.schema)
-        merged = reader.parquet(self._journal("kept"), self._journal("changed"))
-        replace_partitions(merged, self.path, self.partition_by)
-        files.write_note(self.spark, self._journal("state"), "published")
+        state = self._state()
+        # A blank note was cut off while it changed, so either no file has been moved yet or all.
+        if state == "pending" or (state == "" and self._kept_files()):
+            changes = self.spark.read.schema(self.schema).parquet(self._journal("changed"))
+            replace_partitions(changes, self.path, self.partition_by)
+            self._enter(state := "moving")
+        if state == "moving":
+            for file in self._kept_files():
+                files.move(self.spark, self._journal(f"kept/{file}"), f"{self.path}/{file}")
+        if state in ("moving", ""):
+            self._enter("published")
+
+    def _kept_files(self) -> list[str]:
+        return [
+            f"{partition}/{name}"
+            for partition in files.visible_names(self.spark, self._journal("kept"))
+            for name in files.visible_names(self.spark, self._journal(f"kept/{partition}"))
+        ]
+
+    def _state(self) -> str | None:
+        return files.read_note(self.spark, self._journal("state"))
+
+    def _enter(self, state: str) -> None:
+        files.write_note(self.spark, self._journal("state"), state)
 
     def _journal(self, part: str) -> str:
         return f"{self.path}/_journal/{part}"
