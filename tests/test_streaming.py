@@ -4,13 +4,16 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, contract, frame, modified_times, order, write_file, zone_hour
 from tests.compare import assert_matches_sql, assert_same_rows
 from zoneplan.queries import streams, streams_sql
 from zoneplan.sources.schemas import TABLE_SCHEMAS
+from zoneplan.sources.tables import KeyedTable
+from zoneplan.sources.warehouse import Warehouse
 from zoneplan.streaming import orders, riders, zone_metrics
-from zoneplan.streaming.job import read_feed
+from zoneplan.streaming.job import read_feed, replay
 
 
 class Feed:
@@ -48,18 +51,18 @@ def feed(spark, tmp_path):
 
 
 def test_the_newest_load_wins_whenever_it_arrives(feed):
-    loads = feed("orders_fact", orders.current_orders)
+    loads = feed("orders_fact", partial(orders.current_orders, ids_per_range=2))
     first = order("2024-01-10 12:00", id=1, wait_at_customer=3.0)
     corrected = order("2024-03-10 12:00", id=1, status="CANCELLED")
     loads.deliver(first, first, order("2023-06-01 12:00", id=2))
-    oldest_period = min((loads.folder / "table").glob("period_start=*"))
-    untouched = modified_times(oldest_period)
+    other_range = loads.folder / "table" / "id_range=1"
+    untouched = modified_times(other_range)
     loads.deliver(corrected)
     loads.repeat_last_batch()
     loads.deliver(order("2024-02-10 12:00", id=1, status="FAILED"))
     expected = [(1, "CANCELLED", None), (2, "DELIVERED", None)]
     assert_same_rows(loads.table("id", "status", "wait_at_customer"), expected)
-    assert modified_times(oldest_period) == untouched
+    assert untouched and modified_times(other_range) == untouched
 
 
 def test_order_volume_counts_an_id_once_across_batches_and_accepts_late_rows(feed):
@@ -91,6 +94,56 @@ def test_an_order_on_two_days_counts_once_in_a_window_that_holds_both(feed):
     ]
 
 
+def test_a_late_row_renews_only_its_own_zone_even_if_the_job_dies_halfway(spark, feed, monkeypatch):
+    loads = feed("orders_fact", partial(orders.lateness_rates, period_days=28))
+    loads.deliver(order("2024-01-01 12:00"), order("2024-01-01 12:00", zone_code="A2"))
+    upsert, upserted = KeyedTable.upsert, []
+
+    def upsert_but_fail_once(table, changes):
+        upserted.append({row.zone_code for row in changes.collect()})
+        if len(upserted) == 2:
+            raise ConnectionError
+        upsert(table, changes)
+
+    monkeypatch.setattr(KeyedTable, "upsert", upsert_but_fail_once)
+    with pytest.raises(StreamingQueryException):
+        loads.deliver(order("2024-01-01 13:00", lateness=7.0))
+    loads.job().catch_up()
+    # Sums and rates in turn. The second attempt finds the sums done.
+    assert upserted == [{"A1"}, {"A1"}, set(), {"A1"}]
+    rates = loads.table("zone_code", "n_orders_14", "late_by_5_mins_perc_last_14_dys")
+    assert_same_rows(rates, [("A1", 2, 0.5), ("A2", 1, 0.0)] * 14)
+
+
+def test_the_ledger_is_compacted_and_still_knows_every_id(spark, feed):
+    loads = feed("orders_fact", partial(orders.order_volume, recent_batches=2))
+    first, second, third = (order("2024-01-10 12:00") for _ in range(3))
+    loads.deliver(first)
+    loads.deliver(second, first)
+    loads.deliver(third, first)
+    loads.repeat_last_batch()
+    loads.deliver(first, second, third)
+    assert_same_rows(loads.table("n_orders"), [(3,)])
+    assert len(list((loads.folder / "ledger" / "recent").iterdir())) == 2
+    assert spark.read.parquet(f"{loads.folder}/ledger/compacted").count() == 2
+
+
+@pytest.mark.parametrize("n_files", [1, 12])
+def test_a_replay_stops_and_resumes_between_batches_of_any_table(spark, tmp_path, n_files):
+    for file in range(n_files):
+        rows = [order("2024-01-10 12:00", id=n % 50) for n in range(file, 60, n_files)]
+        write_file(tmp_path / "orders_fact.parquet" / f"{file}.parquet", "orders_fact", rows)
+    batches_before_start = []
+
+    def define_job(loads, folder):
+        batches_before_start.append(len(list(Path(folder).glob("checkpoint/commits/[0-9]*"))))
+        return orders.order_volume(loads, folder)
+
+    volume = replay(Warehouse(spark, str(tmp_path)), "orders_fact", define_job, f"{tmp_path}/job")
+    assert batches_before_start == [0, 1, 2]
+    assert_same_rows(volume, [("ALDER", "A1", date(2024, 1, 10), 12, 50)])
+
+
 def test_attendance_adds_minutes_and_counts_riders_once(feed):
     contracts = feed("rider_contracts", partial(riders.attendance, agencies=["FLEET_A"]))
     contracts.deliver(contract("2024-09-02 12:00"), contract("2024-09-02 12:10", rider_id=None))
@@ -110,16 +163,24 @@ def test_history_ratios_span_batches(spark, feed):
     assert_same_rows(metrics.table("cluster_assigned", "shift_name", "aod_avg"), expected)
 
 
-def test_a_missed_target_alerts_once_while_running_and_after_a_restart(feed):
-    def hour(start, forecast):
-        achieves_two = {
-            "total_order_time_physical_zone_hours": 1.0,
-            "total_time_physical_zone_hours": 2.0,
-            "ret_mins_sum": 15.0,
-            "ret_mins_cnt": 1.0,
-        }
-        return zone_hour(start, v_hat_raw_0day=forecast, r_star_raw_0day=1.0, **achieves_two)
+def hour(start, forecast):
+    achieves_two = {
+        "total_order_time_physical_zone_hours": 1.0,
+        "total_time_physical_zone_hours": 2.0,
+        "ret_mins_sum": 15.0,
+        "ret_mins_cnt": 1.0,
+    }
+    return zone_hour(start, v_hat_raw_0day=forecast, r_star_raw_0day=1.0, **achieves_two)
+
+
+def test_several_tasks_write_the_alerts_of_one_month(feed):
+    metrics = feed("zone_hourly", zone_metrics.target_alerts)
+    metrics.deliver(*({**hour("2024-09-01 12:00", 4.0), "zone_id": zone} for zone in range(40)))
+    assert len(modified_times(metrics.folder / "table" / "month=2024-09-01")) > 2
+    assert metrics.table("zone_id").count() == 40
+
 
+def test_a_missed_target_alerts_once_while_running_and_after_a_restart(feed):
     metrics = feed("zone_hourly", zone_metrics.target_alerts)
     missed = hour("2024-09-01 12:00", 4.0)
     metrics.land(missed, missed, hour("2024-09-01 13:00", 2 / 1.15), hour("2024-09-01 14:00", 0.0))

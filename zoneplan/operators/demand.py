@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zoneplan.functions.arithmetic import ratio_of_totals, total, whole_quotient
+from zoneplan.functions.arithmetic import total, whole_quotient
 from zoneplan.functions.text import market_of
 from zoneplan.functions.timeparts import operating_date, operating_hour, start_of_hour
 from zoneplan.operators.orders import OWN_DELIVERY, service_hour
@@ -19,6 +19,7 @@ from zoneplan.periods import ALL_DATES, DateRange
 OUTSKIRTS = "OUTSKIRTS"
 
 ORDER_CELL = ("market", "zone_code", "op_date", "op_hour")
+BOOKED_HOUR = ("zone_code", "hour_start")
 
 # A sketch of this size estimates distinct riders to about 0.8 percent.
 RIDER_SKETCH_BITS = 14
@@ -45,15 +46,24 @@ def bookings(
 
 def hourly_attendance(booked: DataFrame) -> DataFrame:
     """Minutes, worked share and distinct riders of the ``bookings`` per zone and hour."""
-    share = F.coalesce(ratio_of_totals("worked_mins", "planned_mins"), F.lit(0.0))
-    return booked.groupBy("zone_code", "hour_start").agg(
+    return with_worked_share(booked_minutes(booked))
+
+
+def booked_minutes(booked: DataFrame) -> DataFrame:
+    """The part of ``hourly_attendance`` that adds up over riders."""
+    return booked.groupBy(*BOOKED_HOUR).agg(
         total("planned_mins").alias("planned_mins"),
         total("worked_mins").alias("worked_mins"),
-        share.alias("worked_share"),
         F.count_distinct("rider_id").alias("rider_count"),
     )
 
 
+def with_worked_share(minutes: DataFrame) -> DataFrame:
+    """Add the share of the planned ``booked_minutes`` that was worked; 0 if none were planned."""
+    share = "coalesce(try_divide(worked_mins, planned_mins), 0) AS worked_share"
+    return minutes.selectExpr(*BOOKED_HOUR, "planned_mins", "worked_mins", share, "rider_count")
+
+
 def attendance_profile(hourly: DataFrame) -> DataFrame:
     """Mean attendance per zone, weekday (Sunday 1) and operating hour, over the dates booked."""
     hour = F.hour("hour_start")
@@ -96,13 +106,28 @@ def volume_profile(hourly: DataFrame) -> DataFrame:
     )
 
 
-def fleet_shares(profile: DataFrame, fleet_size: int) -> DataFrame:
-    """Split each market's fleet over its zones in proportion to their orders."""
+def fleet_sizes(contracts: DataFrame, agencies: Sequence[str], dates: DateRange) -> DataFrame:
+    """Per market, the exact number of the agencies' riders who had a contract on ``dates``."""
+    return (
+        dates.rows_of(agency_contracts(contracts, agencies), "starts_at_local")
+        .where("rider_id IS NOT NULL AND city_name IS NOT NULL")
+        .groupBy(market_of("city_name").alias("market"))
+        .agg(F.count_distinct("rider_id").alias("fleet_size"))
+    )
+
+
+def fleet_shares(profile: DataFrame, fleet_size: int | DataFrame) -> DataFrame:
+    """Split each market's fleet over its zones in proportion to their orders.
+
+    ``fleet_size`` holds for all markets, or is a table of market and fleet_size, 0 for any other.
+    """
     zones = profile.groupBy("market", "zone_code").agg(F.sum("total_orders").alias("total_orders"))
     return _with_fleet_share(zones, fleet_size)
 
 
-def riders_needed(profile: DataFrame, attendance: DataFrame, fleet_size: int) -> DataFrame:
+def riders_needed(
+    profile: DataFrame, attendance: DataFrame, fleet_size: int | DataFrame
+) -> DataFrame:
     """A zone's share of the fleet times its attendance, for each hour that its market trades.
 
     Every zone gets all of its market's weekdays and hours, even those in which it had no order.
@@ -159,14 +184,42 @@ def weekly_active_riders(contracts: DataFrame, agencies: Sequence[str]) -> DataF
     )
 
 
-def _with_fleet_share(zones: DataFrame, fleet_size: int) -> DataFrame:
+def shift_coverage(shifts: DataFrame, riders: DataFrame, needed: DataFrame) -> DataFrame:
+    """Per zone, weekday and operating hour, the ``riders`` with a shift beside those ``needed``.
+
+    A rider counts in the market that lists them, and once per zone and hour.
+    """
+    slot, hour = ["market", "zone_code", "weekday_no", "op_hour"], F.hour("starts_at_local")
+    scheduled = (
+        shifts.where("zone_code IS NOT NULL AND starts_at_local IS NOT NULL")
+        .select(
+            market_of("city_name").alias("market"),
+            "rider_id",
+            "zone_code",
+            F.dayofweek(operating_date(F.to_date("starts_at_local"), hour)).alias("weekday_no"),
+            operating_hour(hour).alias("op_hour"),
+        )
+        .distinct()
+        .join(riders.select("market", "rider_id").distinct(), ["market", "rider_id"])
+        .groupBy(slot)
+        .agg(F.count("*").alias("riders_scheduled"))
+    )
+    both = needed.select(*slot, "riders_needed").join(scheduled, slot, "full")
+    counts = both.fillna(0, ["riders_needed", "riders_scheduled"])
+    return counts.withColumn("gap", F.expr("riders_needed - riders_scheduled"))
+
+
+def _with_fleet_share(zones: DataFrame, fleet_size: int | DataFrame) -> DataFrame:
     """Riders are rounded half up zone by zone, so they need not add up to the fleet."""
+    if isinstance(fleet_size, DataFrame):
+        sized = zones.join(fleet_size, "market", "left").fillna(0, ["fleet_size"])
+    else:
+        sized = zones.withColumn("fleet_size", F.lit(fleet_size))
     orders = F.col("total_orders")
     in_market = F.sum(orders).over(Window.partitionBy("market"))
-    halves = whole_quotient([2 * fleet_size, orders], [in_market])
-    return zones.withColumns(
-        {
-            "order_share": orders / in_market,
-            "expected_rider_count": whole_quotient([halves + 1], [2]),
-        }
+    halves = whole_quotient([2 * F.col("fleet_size"), orders], [in_market])
+    return sized.select(
+        *zones.columns,
+        (orders / in_market).alias("order_share"),
+        whole_quotient([halves + 1], [2]).alias("expected_rider_count"),
     )

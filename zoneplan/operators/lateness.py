@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from zoneplan.operators.feature_catalog import BY_ZONE, Statistic
 from zoneplan.operators.windows import within_window
 
-_ZONE = ["city_name", "zone_code"]
+ZONE = ["city_name", "zone_code"]
+SUM_KEYS = [*ZONE, "order_dt", "gap"]
+
 _RATES = BY_ZONE.features_of(Statistic.RATE)
 _FLAGS = [rate.measure for rate in _RATES]
 
@@ -15,27 +17,31 @@ LONGEST_WINDOW_DAYS = max(rate.days for rate in _RATES)
 
 def lateness_flags(delivered: DataFrame) -> DataFrame:
     """The delivered orders that name a city and a zone, cut down to what the rates need."""
-    return delivered.dropna(subset=_ZONE).select(*_ZONE, "id", "order_dt", *_FLAGS)
+    return delivered.dropna(subset=ZONE).select(*ZONE, "id", "order_dt", *_FLAGS)
 
 
-def daily_lateness(flags: DataFrame) -> DataFrame:
-    """Each rate as of every date that has an order in the longest window before it.
+def daily_sums(flags: DataFrame) -> DataFrame:
+    """Orders and flags per zone, day and gap: all that the rates of any window need.
 
     An id may appear on several days, and a window must count it once: on the first of them that
     it holds. The ``gap`` to the id's previous day settles that for every window, so orders are
     summed up per day and gap before they are repeated for the dates that look back on them.
     """
     sums = [F.sum(flag).alias(flag) for flag in _FLAGS]
-    days_of_order = Window.partitionBy(*_ZONE, "id").orderBy("order_dt")
+    days_of_order = Window.partitionBy(*ZONE, "id").orderBy("order_dt")
     gap = F.datediff("order_dt", F.lag("order_dt").over(days_of_order))
-    days = (
-        flags.groupBy(*_ZONE, "id", "order_dt")
+    return (
+        flags.groupBy(*ZONE, "id", "order_dt")
         .agg(*sums)
         .withColumn("gap", F.least(gap, F.lit(LONGEST_WINDOW_DAYS)))
-        .groupBy(*_ZONE, "order_dt", "gap")
+        .groupBy(*SUM_KEYS)
         .agg(F.count("*").alias("orders"), *sums)
     )
 
+
+def trailing_rates(days: DataFrame) -> DataFrame:
+    """From ``daily_sums``, each rate as of every date that has an order in the longest window."""
+
     def distinct_orders(window_days: int) -> Column:
         first_in_window = f"age <= {window_days} AND age + gap > {window_days}"
         return F.expr(f"sum(orders) FILTER (WHERE {first_in_window})")
@@ -46,6 +52,6 @@ def daily_lateness(flags: DataFrame) -> DataFrame:
     ]
     return (
         days.withColumn("age", F.expr(f"explode(sequence(1, {LONGEST_WINDOW_DAYS}))"))
-        .groupBy(*_ZONE, F.date_add("order_dt", "age").alias("as_of_date"))
+        .groupBy(*ZONE, F.date_add("order_dt", "age").alias("as_of_date"))
         .agg(distinct_orders(LONGEST_WINDOW_DAYS).alias(f"n_orders_{LONGEST_WINDOW_DAYS}"), *rates)
     )

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from zoneplan.sources import files
 from zoneplan.sources.schemas import TABLE_SCHEMAS
 from zoneplan.sources.warehouse import Warehouse
 
@@ -58,28 +58,25 @@ def replay(
 ) -> DataFrame:
     """Feed a table's history to a job in a new ``folder``, and return the table it maintains.
 
-    A table of many files is streamed where it lies. One with fewer files than ``batches`` is
-    copied to a landing folder wave by wave, and the job stops and resumes between the waves.
+    The rows are cut into waves by their arrival, in one pass. The waves land one at a time, and for
+    each the job is set up anew, resumes from its checkpoint, catches up and stops.
     """
     spark, rows = warehouse.spark, warehouse.table(table)
-    files_per_batch = len(rows.inputFiles()) // batches
-    if files_per_batch:
-        job = define_job(read_feed(spark, table, warehouse.path(table), files_per_batch), folder)
-        job.catch_up()
-        return job.read_table()
-
-    landing_dir = f"{folder}/landing"
-    for wave in _waves(rows, ARRIVAL_TIME[table], batches):
-        wave.write.mode("append").parquet(landing_dir)
-        job = define_job(read_feed(spark, table, landing_dir), folder)
+    waiting, landing = f"{folder}/waiting", f"{folder}/landing"
+    waves = rows.withColumn("wave", _wave(rows, ARRIVAL_TIME[table], batches))
+    waves.write.partitionBy("wave").parquet(waiting)
+    for wave in range(batches):
+        if files.exists(spark, f"{waiting}/wave={wave}"):
+            files.move(spark, f"{waiting}/wave={wave}", f"{landing}/{wave}")
+        job = define_job(read_feed(spark, table, f"{landing}/*"), folder)
         job.catch_up()
     return job.read_table()
 
 
-def _waves(rows: DataFrame, arrival_time: str, count: int) -> list[DataFrame]:
-    """All of ``rows`` in parts of about equal size, in the order of their arrival."""
-    day = F.unix_date(F.col(arrival_time).cast("date"))
+def _wave(rows: DataFrame, arrival_time: str, count: int) -> Column:
+    """Numbers parts of about equal size by day of arrival; a hash spreads the rows of one day."""
+    within_day = F.pmod(F.xxhash64(rows.columns[0], arrival_time), 1024) / 1024
+    moment = F.unix_date(F.col(arrival_time).cast("date")) + within_day
     fractions = [wave / count for wave in range(1, count)]
-    cuts = rows.select(day.alias("day")).approxQuantile("day", fractions, 0.01)
-    bounds = pairwise([float("-inf"), *cuts, float("inf")])
-    return [rows.where((day > after) & (day <= until)) for after, until in bounds]
+    cuts = rows.select(moment.alias("moment")).approxQuantile("moment", fractions, 0.01)
+    return sum((F.when(moment > cut, 1).otherwise(0) for cut in cuts), F.lit(0))

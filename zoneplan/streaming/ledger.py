@@ -1,26 +1,30 @@
-"""Keeping figures exact under any lateness, without holding every id in the state store.
+"""Exact distinct counts under any lateness, without holding every id in the state store.
 
-An exact distinct count has to remember each id for as long as a repeat of it may come, and here
-that is for ever. So a batch's rows are filed in Parquet by period, and only the periods that it
-touches are summed up again; older ones are neither read nor written.
+A distinct count has to remember each id for as long as a repeat of it may come, and here that is
+for ever. So ids are filed in Parquet by period. A batch looks up its own ids there, works out what
+it adds to the stored sums, and updates only these. Nothing else is aggregated again.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import cached_property
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneplan.sources import files
-from zoneplan.sources.tables import read_partitioned, replace_partitions
+from zoneplan.sources.tables import KeyedTable, replace_table
 from zoneplan.streaming.job import StreamJob
 
 PERIOD = "period_start"
+BATCH = "batch_id"
 
-# The days that share one partition of a streamed table; it cannot change once a job has run.
+# The days that share one partition of a streamed table, and the batches that are filed apart before
+# they are compacted. Neither can change once a job has run.
 PERIOD_DAYS = 1
+RECENT_BATCHES = 16
 
 
 def period_of(column: str, period_days: int) -> Column:
@@ -29,57 +33,113 @@ def period_of(column: str, period_days: int) -> Column:
     return F.date_sub(day, F.pmod(F.unix_date(day), period_days))
 
 
+def periods_within(
+    periods: Iterable[date], period_days: int, days_before: int, days_after: int
+) -> list[date]:
+    """The periods that have a day within that reach of one of ``periods``."""
+    steps = range(-ceil(days_before / period_days), ceil(days_after / period_days) + 1)
+    return sorted({period + timedelta(n * period_days) for period in periods for n in steps})
+
+
 @dataclass(frozen=True)
 class Ledger:
-    """Maintains ``summarise(all entries so far)`` as a table in ``folder``.
+    """Maintains ``finish(tally(all entries so far))`` as a table in ``folder``.
 
-    A figure dated by ``figure_date`` may depend only on the entries whose ``entry_date`` is that
-    day or one of the ``look_back_days`` before it.
+    ``tally`` groups by ``keys``, among them ``date``, and its other columns must add up over
+    entries that differ in ``identity``. What an entry adds may depend only on the dates of the
+    others of its identity, up to ``reach_days`` away. ``finish`` adds what follows from the sums.
     """
 
     entries: DataFrame
-    entry_date: str
-    summarise: Callable[[DataFrame], DataFrame]
-    figure_date: str
+    identity: Sequence[str]
+    date: str
+    tally: Callable[[DataFrame], DataFrame]
+    keys: Sequence[str]
     folder: str
+    table: str = "table"
+    finish: Callable[[DataFrame], DataFrame] | None = None
     period_days: int = PERIOD_DAYS
-    look_back_days: int = 0
+    reach_days: int = 0
+    recent_batches: int = RECENT_BATCHES
 
     def job(self) -> StreamJob:
         """The stream that feeds the ledger."""
         return StreamJob(self.entries.writeStream.foreachBatch(self.absorb), self.folder, self.read)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """File a batch and renew the figures that it affects.
+    def absorb(self, batch: DataFrame, batch_id: int) -> list[date]:
+        """File a batch, add it to the sums and return the periods whose sums it may have changed.
 
-        Both steps replace what they write, so a batch that is repeated after a failure counts once.
+        Entries and sums carry the id of their batch, so one that is repeated counts once.
         """
-        filed = batch.withColumns(
-            {PERIOD: period_of(self.entry_date, self.period_days), "batch": F.lit(batch_id)}
-        )
-        touched = [row[0] for row in filed.select(PERIOD).distinct().collect()]
-        if not touched:
-            return
-        replace_partitions(filed, f"{self.folder}/ledger", PERIOD, "batch")
-
-        stale = self._within_look_back(touched, direction=+1)
-        figures = self.summarise(self._filed_in(self._within_look_back(stale, direction=-1)))
-        figures = figures.withColumn(PERIOD, period_of(self.figure_date, self.period_days))
-        replace_partitions(figures.where(F.col(PERIOD).isin(stale)), f"{self.folder}/table", PERIOD)
+        spark, slot = self.entries.sparkSession, batch_id % self.recent_batches
+        self.sums.recover()
+        if batch_id and not slot:
+            self._compacted.upsert(self._recent(batch_id, self.recent_batches).distinct())
+        filed = replace_table(self._stamped(batch, batch_id), self._slot_path(slot))
+        own = [row[0] for row in filed.select(PERIOD).distinct().collect()]
+        if not own:
+            return []
+        near = periods_within(own, self.period_days, self.reach_days, self.reach_days)
+
+        new = spark.read.schema(self.entries.schema).parquet(self._slot_path(slot))
+        known = self._compacted.read().unionByName(self._recent(batch_id, slot))
+        known = known.where(F.col(PERIOD).isin(near)).drop(PERIOD)
+        known = known.join(new.select(*self.identity).distinct(), list(self.identity), "left_semi")
+        known = new.limit(0).unionByName(known, allowMissingColumns=True)
+        before, after = self.tally(known), self.tally(known.unionByName(new))
+        self.sums.upsert(self._added_up(before, after, near, batch_id))
+        return near
 
     def read(self) -> DataFrame:
         """The figures as they are stored now."""
-        spark = self.entries.sparkSession
-        schema = self.summarise(spark.createDataFrame([], self.entries.schema)).schema
-        return read_partitioned(spark, f"{self.folder}/table", schema)
-
-    def _within_look_back(self, periods: Iterable[date], direction: int) -> list[date]:
-        steps = range(ceil(self.look_back_days / self.period_days) + 1)
-        step = timedelta(direction * self.period_days)
-        return sorted({period + n * step for period in periods for n in steps})
-
-    def _filed_in(self, periods: Iterable[date]) -> DataFrame:
-        spark, ledger = self.entries.sparkSession, f"{self.folder}/ledger"
-        paths = (f"{ledger}/{PERIOD}={period}" for period in periods)
-        reader = spark.read.schema(self.entries.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(path for path in paths if files.exists(spark, path)))
+        return self.sums.read().drop(PERIOD, BATCH)
+
+    @cached_property
+    def sums(self) -> KeyedTable:
+        """The stored figures, each with its period and the last batch that changed it."""
+        sums = self.tally(self._no_entries())
+        schema = self._stamped(self.finish(sums) if self.finish else sums, 0).schema
+        path = f"{self.folder}/{self.table}"
+        return KeyedTable(sums.sparkSession, path, schema, self.keys, PERIOD)
+
+    @cached_property
+    def _compacted(self) -> KeyedTable:
+        keys = list(dict.fromkeys([*self.identity, self.date]))
+        known = self._stamped(self._no_entries(), 0).select(*keys, PERIOD)
+        path = f"{self.folder}/ledger/compacted"
+        return KeyedTable(known.sparkSession, path, known.schema, keys, PERIOD)
+
+    def _recent(self, batch_id: int, slots: int) -> DataFrame:
+        """The ids of earlier batches in the first ``slots`` folders, which are used in turn."""
+        spark, schema = self.entries.sparkSession, self._stamped(self._no_entries(), 0).schema
+        paths = [path for path in map(self._slot_path, range(slots)) if files.exists(spark, path)]
+        filed = spark.read.schema(schema).parquet(*paths).where(F.col(BATCH) < batch_id)
+        return filed.select(self._compacted.schema.names)
+
+    def _added_up(
+        self, before: DataFrame, after: DataFrame, periods: list[date], batch_id: int
+    ) -> DataFrame:
+        """The stored sums less ``before`` plus ``after``, where this batch is not yet in them."""
+        measures = after.drop(*self.keys).columns
+        taken_back = before.select(*self.keys, *((-F.col(name)).alias(name) for name in measures))
+        change = after.unionByName(taken_back).groupBy(*self.keys)
+        change = change.agg(*(F.sum(name).alias(f"more_{name}") for name in measures))
+        totals = (f"coalesce({name}, 0) + coalesce(more_{name}, 0) AS {name}" for name in measures)
+        stored = self.sums.read().where(F.col(PERIOD).isin(periods))
+        sums = (
+            change.join(stored, list(self.keys), "left")
+            .where(f"{BATCH} IS NULL OR {BATCH} < {batch_id}")
+            .selectExpr(*self.keys, *totals)
+        )
+        return self._stamped(self.finish(sums) if self.finish else sums, batch_id)
+
+    def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        period = period_of(self.date, self.period_days)
+        return rows.withColumns({PERIOD: period, BATCH: F.lit(batch_id).cast("bigint")})
+
+    def _no_entries(self) -> DataFrame:
+        nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in self.entries.schema)
+        return self.entries.sparkSession.range(0).select(*nulls)
+
+    def _slot_path(self, slot: int) -> str:
+        return f"{self.folder}/ledger/recent/{slot}"

@@ -3,64 +3,94 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneplan.operators.demand import hourly_orders, served_orders
-from zoneplan.operators.lateness import LONGEST_WINDOW_DAYS, daily_lateness, lateness_flags
+from zoneplan.operators import lateness
+from zoneplan.operators.demand import ORDER_CELL, hourly_orders, served_orders
 from zoneplan.operators.orders import delivered_orders, latest_loads
 from zoneplan.sources.tables import KeyedTable
 from zoneplan.streaming.job import StreamJob
-from zoneplan.streaming.ledger import PERIOD, PERIOD_DAYS, Ledger, period_of
+from zoneplan.streaming.ledger import BATCH, PERIOD, Ledger, period_of, periods_within
 
+ID_RANGE = "id_range"
 
-def current_orders(loads: DataFrame, folder: str, period_days: int = PERIOD_DAYS) -> StreamJob:
+# The consecutive order ids that share one partition; it cannot change once a job has run.
+IDS_PER_RANGE = 1_000_000
+
+
+def current_orders(loads: DataFrame, folder: str, ids_per_range: int = IDS_PER_RANGE) -> StreamJob:
     """Keep a table with the latest load of every order.
 
-    An order stays in the partition of the business date that it was first stored with, so a batch
-    rewrites the recent periods and those of its corrections, not the whole table.
+    It is partitioned by ranges of ids, so an order's partition is known without a lookup. Ids rise
+    over time: a batch reads and rewrites the newest range and those of its corrections.
     """
-    first_period = period_of("order_date", period_days)
-    schema = loads.withColumn(PERIOD, first_period).schema
-    table = KeyedTable(loads.sparkSession, f"{folder}/table", schema, ["id"], partition_by=PERIOD)
+    id_range = F.expr(f"id DIV {ids_per_range}")
+    schema = loads.withColumn(ID_RANGE, id_range).schema
+    table = KeyedTable(loads.sparkSession, f"{folder}/table", schema, ["id"], partition_by=ID_RANGE)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         table.recover()
-        # Ids rise over time, so their range lets Parquet skip most of the stored table.
-        lowest, highest = batch.agg(F.min("id"), F.max("id")).first()
-        known = (
-            table.read()
-            .where(F.col("id").between(lowest, highest))
-            .join(batch.select("id").distinct(), "id", "left_semi")
-            .selectExpr("id", "loaded_at AS stored_load", PERIOD)
-        )
+        touched = [row[0] for row in batch.select(id_range).distinct().collect()]
+        stored = table.read().where(F.col(ID_RANGE).isin(touched))
         table.upsert(
-            known.join(latest_loads(batch), "id", "right")
+            latest_loads(batch)
+            .join(stored.selectExpr("id", "loaded_at AS stored_load"), "id", "left")
             .where("stored_load IS NULL OR loaded_at > stored_load")
-            .withColumn(PERIOD, F.coalesce(PERIOD, first_period))
+            .withColumn(ID_RANGE, id_range)
         )
 
     writer = loads.writeStream.foreachBatch(merge)
-    return StreamJob(writer, folder, lambda: table.read().drop(PERIOD))
+    return StreamJob(writer, folder, lambda: table.read().drop(ID_RANGE))
 
 
-def order_volume(loads: DataFrame, folder: str, period_days: int = PERIOD_DAYS) -> StreamJob:
-    """Keep the number of distinct delivered orders per zone, operating date and hour."""
+def order_volume(loads: DataFrame, folder: str, **layout: int) -> StreamJob:
+    """Keep the number of distinct delivered orders per zone, operating date and hour.
+
+    ``layout`` may set the ledger's period_days and recent_batches.
+    """
     return Ledger(
         entries=served_orders(loads),
-        entry_date="op_date",
-        summarise=hourly_orders,
-        figure_date="op_date",
+        identity=[*ORDER_CELL, "id"],
+        date="op_date",
+        tally=hourly_orders,
+        keys=ORDER_CELL,
         folder=folder,
-        period_days=period_days,
+        **layout,
     ).job()
 
 
-def lateness_rates(loads: DataFrame, folder: str, period_days: int = PERIOD_DAYS) -> StreamJob:
-    """Keep each zone's trailing late-order rates for every date."""
-    return Ledger(
-        entries=lateness_flags(delivered_orders(loads)),
-        entry_date="order_dt",
-        summarise=daily_lateness,
-        figure_date="as_of_date",
+def lateness_rates(loads: DataFrame, folder: str, **layout: int) -> StreamJob:
+    """Keep each zone's trailing late-order rates for every date.
+
+    The ledger keeps sums per zone and day. From these, a batch renews the rates of its own zones
+    in the periods that look back on a changed sum. ``layout`` is as in ``order_volume``.
+    """
+    days = lateness.LONGEST_WINDOW_DAYS
+    ledger = Ledger(
+        entries=lateness.lateness_flags(delivered_orders(loads)),
+        identity=[*lateness.ZONE, "id"],
+        date="order_dt",
+        tally=lateness.daily_sums,
+        keys=lateness.SUM_KEYS,
         folder=folder,
-        period_days=period_days,
-        look_back_days=LONGEST_WINDOW_DAYS,
-    ).job()
+        table="daily_sums",
+        reach_days=days,
+        **layout,
+    )
+    period = period_of("as_of_date", ledger.period_days)
+    schema = lateness.trailing_rates(ledger.read()).withColumn(PERIOD, period).schema
+    keys = [*lateness.ZONE, "as_of_date"]
+    table = KeyedTable(loads.sparkSession, f"{folder}/table", schema, keys, PERIOD)
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        table.recover()
+        if not (near := ledger.absorb(batch, batch_id)):
+            return
+        looked_back_on = periods_within(near, ledger.period_days, days_before=days, days_after=0)
+        sums = ledger.sums.read().where(F.col(PERIOD).isin(looked_back_on))
+        changed = sums.where(F.col(BATCH) == batch_id).groupBy(*lateness.ZONE)
+        changed = changed.agg(F.min("order_dt").alias("since"))
+        rates = lateness.trailing_rates(sums.join(changed, lateness.ZONE, "left_semi"))
+        stale = rates.join(changed, lateness.ZONE).where("as_of_date > since")
+        table.upsert(stale.withColumn(PERIOD, period).where(F.col(PERIOD).isin(near)))
+
+    writer = ledger.entries.writeStream.foreachBatch(absorb)
+    return StreamJob(writer, folder, lambda: table.read().drop(PERIOD))

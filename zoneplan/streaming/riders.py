@@ -4,20 +4,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from zoneplan.operators.demand import bookings, hourly_attendance
+from zoneplan.operators.demand import BOOKED_HOUR, booked_minutes, bookings, with_worked_share
 from zoneplan.streaming.job import StreamJob
-from zoneplan.streaming.ledger import PERIOD_DAYS, Ledger
+from zoneplan.streaming.ledger import Ledger
 
 
 def attendance(
-    contracts: DataFrame, folder: str, agencies: Sequence[str], period_days: int = PERIOD_DAYS
+    contracts: DataFrame, folder: str, agencies: Sequence[str], **layout: int
 ) -> StreamJob:
-    """Keep the agencies' booked and worked minutes and distinct riders per zone and hour."""
+    """Keep the agencies' booked and worked minutes and distinct riders per zone and hour.
+
+    ``layout`` may set the ledger's period_days and recent_batches.
+    """
     return Ledger(
         entries=bookings(contracts, agencies),
-        entry_date="hour_start",
-        summarise=hourly_attendance,
-        figure_date="hour_start",
+        identity=[*BOOKED_HOUR, "rider_id"],
+        date="hour_start",
+        tally=booked_minutes,
+        keys=BOOKED_HOUR,
         folder=folder,
-        period_days=period_days,
+        finish=with_worked_share,
+        **layout,
     ).job()

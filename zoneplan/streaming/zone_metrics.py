@@ -31,12 +31,16 @@ def running_history(
 
 
 def target_alerts(
-    zone_hourly: DataFrame, folder: str, accepted_pct: float = ACCEPTED_CHANGE_PCT
+    zone_hourly: DataFrame, folder: str, accepted_pct: float = ACCEPTED_CHANGE_PCT, writers: int = 8
 ) -> StreamJob:
-    """Append one alert for every zone hour whose throughput misses the target in force."""
+    """Append one alert for every zone hour whose throughput misses the target in force.
+
+    A batch's alerts of one month are spread by zone over ``writers`` tasks and files.
+    """
     alerts, path = missed_targets(zone_hourly, accepted_pct), f"{folder}/table"
     by_month = alerts.withColumn("month", F.trunc("start_of_period_local", "month"))
     # Without this shuffle, every state partition would add a tiny file with every batch.
-    writer = by_month.repartition("month").writeStream.partitionBy("month").format("parquet")
+    spread = by_month.repartition("month", F.pmod(F.xxhash64("zone_id"), writers))
+    writer = spread.writeStream.partitionBy("month").format("parquet")
     read_alerts = partial(read_partitioned, alerts.sparkSession, path, alerts.schema)
     return StreamJob(writer.outputMode("append").option("path", path), folder, read_alerts)
