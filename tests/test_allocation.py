@@ -1,14 +1,18 @@
+from dataclasses import replace
 from fractions import Fraction
 from random import Random
 
 import pytest
 
-from tests.builders import frame, write_warehouse
-from tests.compare import assert_same_rows
+from tests.builders import frame, modified_times, stopped_at, write_warehouse
+from tests.compare import assert_matches_sql, assert_same_rows
 from zoneplan.operators import quotas, roster
 from zoneplan.operators.draft import draft
 from zoneplan.operators.profiling import require_unique
 from zoneplan.plans import allocation as jobs
+from zoneplan.plans.week import WeeklyPlan
+from zoneplan.queries import allocation_sql, cycle
+from zoneplan.sources import files
 from zoneplan.sources.schemas import RIDERS_NEEDED
 from zoneplan.sources.sheets import write_sheet
 
@@ -134,3 +138,25 @@ def test_the_weekly_job_repairs_the_saved_allocation_and_reports(spark, tmp_path
     assert_same_rows(saved("flagged_riders", "rider_id"), [(2,), (4,)])
     assert_same_rows(saved("zone_gaps", "zone_code", "gap"), [("n", 0), ("s1", 1), ("s2", 4)])
     assert saved("preferences", "first_zones").where("first_zones = 's1,s2'").count() == 2
+
+
+def test_a_stopped_week_resumes_and_one_without_preferences_starts_afresh(spark, messy, tmp_path):
+    names, out = ("roster", "zone_regions", "shift_history"), f"{tmp_path}/out"
+    sheets = [messy.export_sheet(name, str(tmp_path)) for name in names]
+    week = WeeklyPlan(messy, *sheets, cycle.FLEET_WEEK, cycle.DEMAND.dates, cycle.ALLOCATION, out)
+    with stopped_at(jobs, "save_and_check"):
+        week.run()
+    finished = modified_times(out)
+    plan = week.run()
+    assert_matches_sql(plan, messy.root, allocation_sql.WEEKLY_RIDER_PLAN_SQL)
+    assert finished and modified_times(out).items() > finished.items()
+
+    with stopped_at(files, "move"):
+        week.run()
+    exported = spark.read.csv(jobs.allocation_path(out), header=True, inferSchema=True)
+    assert_same_rows(exported.drop("placed_by"), plan.select("market", "rider_id", "zone_code"))
+
+    by_history = replace(week, rules=replace(week.rules, use_preferences=False))
+    assert by_history.run().exceptAll(plan).count() > 0
+    picks = spark.read.parquet(f"{by_history.folder}/greedy")
+    assert picks.count() > 0 and picks.where("affinity NOT BETWEEN 0 AND 50").isEmpty()

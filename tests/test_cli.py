@@ -2,8 +2,8 @@
 
 import pytest
 
-from tests.builders import order, write_file
-from tests.compare import assert_matches_sql
+from tests.builders import contract, order, write_file, write_warehouse, zone_hour
+from tests.compare import assert_matches_sql, assert_same_rows
 from zoneplan.cli import main
 from zoneplan.queries import allocation_sql, models_sql, targets_sql
 
@@ -47,6 +47,7 @@ def test_from_facts_to_live_targets(spark, messy, tmp_path):
     assert by_city.count() == saved.select("city_name").distinct().count()
     assert by_shift.first().n_flagged == by_shift.where("flagged").count()
 
+    (tmp_path / "live").mkdir()
     run(f"publish-targets {data} {month} --targets {tmp_path}/july/targets --out {tmp_path}/live")
     updated = spark.read.parquet(f"{tmp_path}/live").where("merge_action = 'updated'")
     assert updated.count() == saved.where("throughput_target IS NOT NULL").count()
@@ -69,6 +70,45 @@ def test_from_facts_to_the_allocation(spark, messy, tmp_path):
     assert_matches_sql(saved.drop("placed_by"), messy.root, sql)
 
 
+def test_each_market_may_have_its_own_fleet(spark, tmp_path):
+    orders = [order("2024-09-02 12:00", city_name=name) for name in ("Alder", "Elm", "Fir")]
+    contracts = [contract("2024-09-02 12:00")]
+    write_warehouse(spark, tmp_path, orders_fact=orders, rider_contracts=contracts)
+    run(f"""
+        rider-demand --data {tmp_path} --out {tmp_path}/week --dates 2024-09-01 2024-09-15
+        --agencies FLEET_A --fleet Alder 12 --fleet ELM 5
+    """)
+    needed = sheet(spark, f"{tmp_path}/week/riders_needed").select("market", "riders_needed")
+    assert_same_rows(needed, [("ALDER", 12), ("ELM", 5), ("FIR", 0)])
+
+
+def test_what_if_on_an_equation_sheet(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text("line,cluster,equation\n1,Quay,y = 0.2 + 0.01 * x\n")
+    run(f"what-if --equation-sheet {tmp_path}/sheet.csv --durations 30 42.5 --out {tmp_path}")
+    expected = [("Quay", 30.0, 0.5), ("Quay", 42.5, 0.625)]
+    assert_same_rows(sheet(spark, f"{tmp_path}/what_if"), expected)
+
+
+def test_retraining_in_the_refresh_and_then_tuning(spark, tmp_path, capsys):
+    days = ("2024-04-01", "2024-05-06", "2024-07-22")
+    hours = [zone_hour(f"{day} 12:00", ret_mins_sum=20.0, ret_mins_cnt=1.0) for day in days]
+    write_warehouse(spark, tmp_path, zone_hourly=hours)
+    run(f"""
+        refresh --data {tmp_path} --out {tmp_path}/months --as-of 2024-07-23 --countries Ulmareth
+        --retrain 2023-08-01 2023-12-01 2024-05-30 --settings trees=2
+        --long-history 2023-09-01 2024-05-30 --recent-history 2024-05-01 2024-06-30
+    """)
+    (month,) = (tmp_path / "months").iterdir()
+    assert '"trees": 2,' in (month / "model" / "about.json").read_text()
+
+    labelled = f"--feature-set {month}/training/feature_set --out {tmp_path}"
+    run(f"tune {labelled} --months 2024-05-01 --candidates trees=1 trees=2")
+    chosen = capsys.readouterr().out.strip().replace(" ", "")
+    run(f"train {labelled} --settings {chosen}")
+    assert '"trees": 1,' in (tmp_path / "model" / "about.json").read_text()
+    assert sheet(spark, f"{tmp_path}/tuning").count() == 2
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path):
     write_file(tmp_path / "landing" / "0.parquet", "orders_fact", [order("2024-09-02 12:00")])
     run(f"stream-orders --keep volume --landing {tmp_path}/landing --out {tmp_path}/volume")

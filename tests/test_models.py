@@ -1,3 +1,4 @@
+import json
 from datetime import date
 from math import isfinite
 from random import Random
@@ -6,15 +7,16 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, leaf, split
+from tests.builders import frame, leaf, split, write_warehouse, zone_hour
 from tests.compare import assert_matches_sql, assert_same_rows
 from zoneplan.operators import training
 from zoneplan.operators.feature_catalog import FEATURE_NAMES
 from zoneplan.operators.feature_sets import LABEL, PREDICTION_SET_SCHEMA
 from zoneplan.operators.scoring import limit_scores, score_with_trees
 from zoneplan.operators.training import BoostingSettings
-from zoneplan.plans.models import score_with_saved_model, train_and_save
-from zoneplan.queries import features, models, models_sql
+from zoneplan.plans.models import model_in_force, score_with_saved_model, train_and_save
+from zoneplan.plans.promotion import renew_model
+from zoneplan.queries import cycle, features, models, models_sql
 
 SIGNAL, NOISE, CONSTANT, *ABSENT = FEATURE_NAMES
 LABELLED_SCHEMA = f"{PREDICTION_SET_SCHEMA}, order_month DATE, ret_avg DOUBLE"
@@ -170,3 +172,47 @@ def test_tuning_and_importance_run_on_messy_tables(spark, messy):
     assert (len(trials), sum(trial.chosen for trial in trials)) == (12, 3)
     shares = [row.importance for row in models.ret_feature_importance(spark, messy.root).collect()]
     assert len(shares) == 25 and sum(shares) == pytest.approx(1)
+
+
+def test_settings_are_read_as_printed_and_the_default_is_a_candidate():
+    assert BoostingSettings.parse(str(TINY)) == TINY
+    assert BoostingSettings.parse("step_size=0.5") == BoostingSettings(step_size=0.5)
+    assert training.DEFAULT_SETTINGS in training.CANDIDATES
+
+
+def company(spark, folder, saved_minutes, *training_days):
+    """Orders took 20 minutes on the training days and 22 in June; the saved model is constant."""
+    minutes = dict.fromkeys(training_days, 20) | {"2024-06-03": 22, "2024-07-22": None}
+    hours = [
+        zone_hour(f"{day} 12:00", ret_mins_sum=taken, ret_mins_cnt=1)
+        for day, taken in minutes.items()
+    ]
+    return write_warehouse(spark, folder, zone_hourly=hours, ret_model=[(0, [leaf(saved_minutes)])])
+
+
+def test_a_better_model_is_put_in_force_and_an_equal_one_is_not(spark, tmp_path):
+    warehouse = company(spark, tmp_path, 30.0, "2024-04-01", "2024-05-06")
+    out = f"{tmp_path}/models"
+
+    def renew(saved):
+        scores = renew_model(warehouse, cycle.AS_OF, cycle.TRAINING, saved, out, [TINY])
+        return [row[4:] for row in scores.collect()]
+
+    assert renew(warehouse.path("ret_model")) == [(str(TINY), 2, 8, 2, "new", 20, 20, 20)]
+    promoted = model_in_force(spark, out)
+    (about,) = (tmp_path / "models").glob("*/model/about.json")
+    assert json.loads(about.read_text())["settings"]["trees"] == TINY.trees
+    assert renew(out) == [(str(TINY), 2, 2, 2, "saved", 20, 20, 20)]
+    assert model_in_force(spark, out) == promoted
+
+
+def test_without_training_labels_the_saved_model_stays_in_force(spark, tmp_path):
+    scores = models.ret_model_promotion(spark, company(spark, tmp_path, 3.0).root)
+    outcome = None, None, 19.0, None, "saved"
+    assert_same_rows(scores, [("A1", "Alder", 12, "Mon", *outcome, 3.0, 3.0, 5.0)])
+
+
+def test_the_held_out_month_may_not_be_trained_on(empty, tmp_path):
+    saved = empty.path("ret_model")
+    with pytest.raises(ValueError, match="before 2024-05-01"):
+        renew_model(empty, date(2024, 6, 23), cycle.TRAINING, saved, str(tmp_path))

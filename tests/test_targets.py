@@ -1,8 +1,8 @@
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
-import pytest
-
-from tests.builders import city, frame, modified_times
+from tests.builders import city, frame, leaf, modified_times, stopped_at, write_file
 from tests.compare import assert_matches_sql, assert_same_rows
 from zoneplan.operators import throughput
 from zoneplan.operators.equation_sheet import zone_equations
@@ -117,25 +117,48 @@ def test_publishing_deletes_nothing_and_may_be_repeated(spark, tmp_path):
         ("A3", 9.0, 9.0, "kept"),
         ("A4", 4.0, None, "inserted"),
     ]
-    live = jobs.publish_targets(new, path)
+    live = jobs.publish_targets(new, cycle.AS_OF, path)
     columns = ["zone_code", "live_target", "previous_target", "merge_action"]
     assert_same_rows(live.select(columns), expected)
-    again = jobs.publish_targets(new, path)
-    assert_same_rows(again.select("zone_code", "live_target"), [row[:2] for row in expected])
+    stored = modified_times(f"{path}/country_name=U")
+    assert_same_rows(jobs.publish_targets(new, cycle.AS_OF, path).select(columns), expected)
+    assert modified_times(f"{path}/country_name=U") == stored
+
+    corrected = jobs.publish_targets(slots(spark, [("A1", 1, 12, LUNCH, 2.5)]), cycle.AS_OF, path)
+    assert_same_rows(corrected.select(columns), [("A1", 2.5, 9.0, "updated"), *expected[1:]])
+    august = jobs.publish_targets(new.where("zone_code = 'A4'"), date(2024, 8, 23), path)
+    expected = [("A1", 2.5, 2.5, "kept"), *expected[1:3], ("A4", 4.0, 4.0, "updated")]
+    assert_same_rows(august.select(columns), expected)
+    stale = jobs.publish_targets(slots(spark, [("A4", 1, 12, LUNCH, 1.0)]), cycle.AS_OF, path)
+    assert stale.where("zone_code = 'A4'").first().live_target == 4
+
+
+def test_a_refresh_with_any_other_argument_has_stages_of_its_own(messy, tmp_path):
+    model, histories = tmp_path / "trees.parquet", (cycle.LONG_HISTORY, cycle.RECENT_HISTORY)
+    write_file(model, "ret_model", [(0, [leaf(20.0)])])
+    first = MonthlyRefresh(messy, cycle.TARGETS, *histories, str(model), str(tmp_path))
+    others = [
+        replace(first, rules=replace(cycle.TARGETS, countries=("Ulmareth",))),
+        replace(first, rules=replace(cycle.TARGETS, align_weekdays=True)),
+        replace(first, recent_history=cycle.LONG_HISTORY),
+        replace(first, model=messy.path("ret_model")),
+        replace(first, model=cycle.TRAINING),
+        replace(first, model=cycle.TRAINING, settings=replace(first.settings, trees=5)),
+    ]
+    assert len({refresh.folder for refresh in [first, *others]}) == 7
+    assert replace(first).folder == first.folder
+    write_file(model, "ret_model", [(0, [leaf(30.0)])])
+    assert replace(first).folder != first.folder
 
 
-def test_a_stopped_refresh_resumes_without_redoing_finished_stages(messy, tmp_path, monkeypatch):
+def test_a_stopped_refresh_resumes_without_redoing_finished_stages(messy, tmp_path, caplog):
     histories = cycle.LONG_HISTORY, cycle.RECENT_HISTORY
     model = messy.path("ret_model")
     refresh = MonthlyRefresh(messy, cycle.TARGETS, *histories, model, str(tmp_path))
 
-    def stop(*_, **__):
-        raise InterruptedError
-
     finished = {}
-    for module, stage in [(features, "save_feature_set"), (jobs, "write_review")]:
-        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(module, stage, stop)
+    for module, stage in [(features, "save_feature_set"), (jobs, "write_all_reviews")]:
+        with stopped_at(module, stage):
             refresh.run()
         assert modified_times(tmp_path).items() > finished.items()
         finished = modified_times(tmp_path)
@@ -143,6 +166,8 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_stages(messy, tmp_pa
     assert_matches_sql(refresh.run(), messy.root, targets_sql.MONTHLY_TARGET_REFRESH_SQL)
     assert modified_times(tmp_path).items() > finished.items()
     assert Path(refresh.folder, "review", "_SUCCESS").exists()
+    assert len({path.parent for path in Path(refresh.folder, "review").glob("*/*.csv")}) == 4
+    assert caplog.text.count("are flagged as too large") == 2
 
 
 def test_a_retrained_model_changes_nothing_but_the_values_of_targets(spark, messy):

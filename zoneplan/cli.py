@@ -6,15 +6,19 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
+from zoneplan.operators import regression
 from zoneplan.operators.feature_catalog import GRAINS
 from zoneplan.operators.feature_sets import FeatureSetSpec
+from zoneplan.operators.training import CANDIDATES, DEFAULT_SETTINGS, BoostingSettings
 from zoneplan.operators.utilisation import Holiday
 from zoneplan.periods import DateRange
-from zoneplan.plans import allocation, demand, equations, features, models, targets
+from zoneplan.plans import allocation, demand, equations, features, models, promotion, targets
 from zoneplan.plans.refresh import MonthlyRefresh
+from zoneplan.plans.week import WeeklyPlan
 from zoneplan.session import build_session
-from zoneplan.sources import files
+from zoneplan.sources.schemas import EQUATIONS
 from zoneplan.sources.scratch import temporary_scratch
+from zoneplan.sources.sheets import read_sheet, write_sheet
 from zoneplan.sources.warehouse import Warehouse
 from zoneplan.streaming import orders, riders, zone_metrics
 from zoneplan.streaming.job import JobDefinition, read_feed
@@ -44,7 +48,20 @@ def backfill(warehouse: Warehouse, args: Namespace) -> None:
 
 def train(warehouse: Warehouse, args: Namespace) -> None:
     """Train a model of minutes per order on a saved training set."""
-    models.train_and_save(warehouse.spark.read.parquet(args.feature_set), f"{args.out}/model")
+    labelled = warehouse.spark.read.parquet(args.feature_set)
+    models.train_and_save(labelled, f"{args.out}/model", args.settings)
+
+
+def tune(warehouse: Warehouse, args: Namespace) -> None:
+    """Test candidate settings on months of a saved training set, and print the best."""
+    labelled = warehouse.spark.read.parquet(args.feature_set)
+    print(promotion.choose_settings(labelled, args.months, args.candidates, f"{args.out}/tuning"))
+
+
+def renew_model(warehouse: Warehouse, args: Namespace) -> None:
+    """Tune and train a model, and put it in force if it beats the saved one on the last month."""
+    training = FeatureSetSpec.for_training(args.orders_from, DateRange(*args.dates))
+    promotion.renew_model(warehouse, args.as_of, training, args.model, args.out, args.candidates)
 
 
 def validate_model(warehouse: Warehouse, args: Namespace) -> None:
@@ -61,6 +78,12 @@ def fit_equations(warehouse: Warehouse, args: Namespace) -> None:
     equations.publish_equations(warehouse, *paths, args.out)
 
 
+def what_if(warehouse: Warehouse, args: Namespace) -> None:
+    """Tabulate the utilisation that each equation of a sheet gives for assumed order durations."""
+    sheet = read_sheet(warehouse.spark, args.equation_sheet, EQUATIONS)
+    write_sheet(regression.what_if(sheet, args.durations), f"{args.out}/what_if")
+
+
 def set_targets(warehouse: Warehouse, args: Namespace) -> None:
     """Derive and export the month's throughput targets."""
     inputs = targets.TargetInputs(args.feature_set, args.model, args.equation_sheet)
@@ -75,29 +98,43 @@ def review_targets(warehouse: Warehouse, args: Namespace) -> None:
 
 def publish_targets(warehouse: Warehouse, args: Namespace) -> None:
     """Merge saved targets into the live table, which starts out as the targets in force."""
-    if not files.exists(warehouse.spark, args.out):
+    if not targets.has_live_targets(warehouse.spark, args.out):
         in_force = targets.current_targets(warehouse, _target_rules(args))
         targets.start_live_targets(in_force, args.out)
-    targets.publish_targets(warehouse.spark.read.parquet(args.targets), args.out)
+    targets.publish_targets(warehouse.spark.read.parquet(args.targets), args.as_of, args.out)
 
 
 def refresh(warehouse: Warehouse, args: Namespace) -> None:
-    """Rebuild features, equations and targets in one job; start it again to resume it."""
-    long, recent = _history_periods(args)
-    MonthlyRefresh(warehouse, _target_rules(args), long, recent, args.model, args.out).run()
+    """Rebuild features, equations, targets and reviews in one job; start it again to resume it."""
+    model = args.model
+    if args.retrain:
+        orders_from, *label_dates = args.retrain
+        model = FeatureSetSpec.for_training(orders_from, DateRange(*label_dates))
+    rules, histories = _target_rules(args), _history_periods(args)
+    MonthlyRefresh(warehouse, rules, *histories, model, args.out, args.settings).run()
 
 
 def rider_demand(warehouse: Warehouse, args: Namespace) -> None:
     """Export the riders needed per zone, weekday and operating hour."""
-    rules = demand.DemandRules(DateRange(*args.dates), tuple(args.agencies), args.fleet_size)
+    fleet = args.fleet_size
+    if args.fleet:
+        sizes = {market.strip().upper(): int(size) for market, size in args.fleet}
+        fleet = warehouse.spark.createDataFrame(sizes.items(), "market STRING, fleet_size BIGINT")
+    rules = demand.DemandRules(DateRange(*args.dates), tuple(args.agencies), fleet)
     demand.export_riders_needed(warehouse, rules, f"{args.out}/riders_needed")
 
 
 def allocate(warehouse: Warehouse, args: Namespace) -> None:
     """Allocate the agencies' riders to zones, check the result and repair mismatches."""
     sheets = allocation.AllocationSheets(args.roster, args.zones, args.shifts, args.riders_needed)
-    rules = allocation.AllocationRules(tuple(args.agencies), args.hours_per_rider)
-    allocation.run_weekly_allocation(warehouse, sheets, rules, args.out)
+    allocation.run_weekly_allocation(warehouse, sheets, _allocation_rules(args), args.out)
+
+
+def plan_week(warehouse: Warehouse, args: Namespace) -> None:
+    """Size each fleet, derive demand and allocate in one job; start it again to resume it."""
+    sheets = args.roster, args.zones, args.shifts
+    dates = DateRange(*args.fleet_dates), DateRange(*args.dates)
+    WeeklyPlan(warehouse, *sheets, *dates, _allocation_rules(args), args.out).run()
 
 
 def stream_orders(warehouse: Warehouse, args: Namespace) -> None:
@@ -130,6 +167,7 @@ _ORDER_STREAMS = {
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _DAYS = {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")}
+_SETTINGS = {"type": BoostingSettings.parse, "metavar": "NAME=VALUE,...", "required": False}
 _SWITCH = {"action": "store_true", "required": False}
 
 _OPTIONS = {
@@ -143,7 +181,16 @@ _OPTIONS = {
     "orders-from": {**_DAY, "help": "the first day whose orders feed the features"},
     "grain": {"choices": [grain.name for grain in GRAINS], "help": "which feature table"},
     "feature-set": {"help": "a saved feature set"},
-    "model": {"help": "a saved model: a table of trees, or one saved by 'train'"},
+    "model": {"help": "a table of trees, or the result of 'train' or 'renew-model'"},
+    "retrain": {
+        **_DAYS,
+        "nargs": 3,
+        "metavar": ("ORDERS_FROM", "FIRST", "LAST"),
+        "help": "train a new model on the days FIRST to LAST, with orders from ORDERS_FROM on",
+    },
+    "settings": {**_SETTINGS, "default": DEFAULT_SETTINGS, "help": f"default: {DEFAULT_SETTINGS}"},
+    "candidates": {**_SETTINGS, "nargs": "+", "default": CANDIDATES, "help": "settings to try"},
+    "durations": {"type": float, "nargs": "+", "help": "assumed order durations in minutes"},
     "long-history": {**_DAYS, "help": "the days that large cities are fitted on"},
     "recent-history": {**_DAYS, "help": "the days that small cities are fitted on"},
     "holiday": {
@@ -159,7 +206,15 @@ _OPTIONS = {
     "align-weekdays": {**_SWITCH, "help": "number old and new weekdays alike in every city"},
     "targets": {"help": "the saved targets of a month"},
     "agencies": {"nargs": "+", "help": "the rider agencies to plan for"},
-    "fleet-size": {"type": int, "help": "riders per market"},
+    "fleet-size": {"type": int, "help": "the riders of every market"},
+    "fleet": {
+        "nargs": 2,
+        "action": "append",
+        "metavar": ("MARKET", "RIDERS"),
+        "help": "the riders of one market; may be repeated, and other markets have none",
+    },
+    "fleet-dates": {**_DAYS, "help": "the days whose riders are counted as a market's fleet"},
+    "no-preferences": {**_SWITCH, "help": "let zones pick riders by last week's shifts alone"},
     "hours-per-rider": {"type": float, "help": "hours that a rider works in a week"},
     "roster": {"help": "CSV sheet of riders and their preferences"},
     "zones": {"help": "CSV sheet of zones and their regions"},
@@ -174,20 +229,28 @@ _OPTIONS = {
     },
 }
 
+# The options of each job. Of those joined by a bar, exactly one has to be given.
 _JOBS = {
     prediction_set: "data as-of replace",
     validation_set: "data month replace",
     training_set: "data orders-from dates replace",
     backfill: "data grain months",
-    train: "feature-set",
+    train: "feature-set settings",
+    tune: "feature-set months candidates",
+    renew_model: "data as-of orders-from dates model candidates",
     validate_model: "feature-set model",
     fit_equations: "data long-history recent-history holiday replace",
+    what_if: "equation-sheet durations",
     set_targets: "data as-of countries align-weekdays feature-set model equation-sheet",
     review_targets: "data as-of countries align-weekdays targets",
     publish_targets: "data as-of countries align-weekdays targets",
-    refresh: "data as-of countries align-weekdays model long-history recent-history holiday",
-    rider_demand: "data dates agencies fleet-size",
-    allocate: "data roster zones shifts riders-needed agencies hours-per-rider",
+    refresh: """
+        data as-of countries align-weekdays model|retrain settings
+        long-history recent-history holiday
+    """,
+    rider_demand: "data dates agencies fleet-size|fleet",
+    allocate: "data roster zones shifts riders-needed agencies hours-per-rider no-preferences",
+    plan_week: "data roster zones shifts fleet-dates dates agencies hours-per-rider no-preferences",
     stream_orders: "keep landing every",
     stream_attendance: "agencies landing every",
     stream_utilisation: "data holiday landing every",
@@ -204,7 +267,12 @@ def build_parser() -> ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job, data=None)
         for option in [*options.split(), "out"]:
-            command.add_argument(f"--{option}", **{"required": True, **_OPTIONS[option]})
+            if "|" in option:
+                one_of = command.add_mutually_exclusive_group(required=True)
+                for choice in option.split("|"):
+                    one_of.add_argument(f"--{choice}", **_OPTIONS[choice])
+            else:
+                command.add_argument(f"--{option}", **{"required": True, **_OPTIONS[option]})
     return parser
 
 
@@ -239,6 +307,11 @@ def _target_rules(args: Namespace) -> targets.TargetRules:
     return targets.TargetRules(args.as_of, tuple(args.countries), args.align_weekdays)
 
 
+def _allocation_rules(args: Namespace) -> allocation.AllocationRules:
+    agencies, use_preferences = tuple(args.agencies), not args.no_preferences
+    return allocation.AllocationRules(agencies, args.hours_per_rider, use_preferences)
+
+
 def _stream(warehouse: Warehouse, table: str, define_job: JobDefinition, args: Namespace) -> None:
     job = define_job(read_feed(warehouse.spark, table, args.landing), args.out)
     if args.every:

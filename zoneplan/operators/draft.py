@@ -73,7 +73,7 @@ def _draft_within_tasks(riders: DataFrame, markets: DataFrame) -> DataFrame:
 
 
 def _draft_across_tasks(riders: DataFrame, markets: DataFrame, max_task_scores: int) -> DataFrame:
-    """Play the same turn of all markets at once, saving the riders' state after each."""
+    """Play the same turn of all markets at once, saving the state and unused scores after each."""
     extent = markets.selectExpr("max(size(turns))", "sum(size * size(turns))")
     turn_count, score_count = extent.first()
     blocks = riders.repartitionByRange(score_count // max_task_scores + 1, "market", "rider_id")
@@ -92,7 +92,9 @@ def _draft_across_tasks(riders: DataFrame, markets: DataFrame, max_task_scores:
         )
         # A rider who is not eligible has no score, which ranks last and is never taken.
         scored = free.join(turn, "market").selectExpr(
-            "*", f"IF(forms_pool OR in_pool, scores[{number}], NULL) AS score"
+            "* EXCEPT (scores)",
+            "IF(forms_pool OR in_pool, scores[0], NULL) AS score",
+            "slice(scores, 2, size(scores)) AS scores",
         )
         decided = materialize(
             _with_place(scored).selectExpr("*", "score IS NOT NULL AND place <= seats AS taken"),

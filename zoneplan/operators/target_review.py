@@ -1,9 +1,10 @@
 """Reports that compare new throughput targets with the old ones and with what riders achieved."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from zoneplan.functions.arithmetic import (
     orders_per_rider_hour,
@@ -27,6 +28,12 @@ _UTILISATION = ("total_order_time_physical_zone_hours", "total_time_physical_zon
 _MINUTES_PER_ORDER = ("ret_mins_sum", "ret_mins_cnt")
 _TARGET = ("v_hat_raw_0day", "r_star_raw_0day")
 
+_ALL_REVIEWS = """
+    city_name STRING, shift_name STRING, cluster_name STRING, weekday_no INT,
+    orders_delivered DOUBLE, avg_old DOUBLE, avg_new DOUBLE,
+    perc_diff DOUBLE, flagged BOOLEAN, n_flagged BIGINT
+"""
+
 
 def missing_targets(proposed: DataFrame, targets: DataFrame) -> DataFrame:
     """The slots without a target, before and after filling."""
@@ -87,6 +94,14 @@ def mean_changes(
     return changes.withColumn("n_flagged", F.lit(changes.where("flagged").count()).cast("long"))
 
 
+def stack_reviews(reviews: Mapping[str, DataFrame]) -> DataFrame:
+    """Weighted and plain reviews as one table, named in review; what one lacks is null."""
+    names = {"weighted_avg_old": "avg_old", "weighted_avg_new": "avg_new"}
+    schema = StructType.fromDDL(_ALL_REVIEWS)
+    alike = {name: rows.withColumnsRenamed(names).to(schema) for name, rows in reviews.items()}
+    return stack("review", alike)
+
+
 def backtest(targets: DataFrame, zone_hourly: DataFrame, dates: DateRange) -> DataFrame:
     """Per city and shift, how far old and new targets were from the throughput of ``dates``."""
     slot = ["zone_id", "weekday_no", "hour_of_day"]

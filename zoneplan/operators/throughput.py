@@ -96,6 +96,12 @@ def number_weekdays_by_city(hours: DataFrame, city_settings: DataFrame) -> DataF
     return with_city_rules(hours, city_settings, "sunday_first").withColumn("weekday_no", by_city)
 
 
+def planned_totals(hours: DataFrame) -> DataFrame:
+    """``planned_hours`` summed per slot and cluster; targets and reviews can use it instead."""
+    sums = (F.sum(c).alias(c) for c in ("v_hat_raw_0day", "r_star_raw_0day", "orders_delivered"))
+    return hours.groupBy(*TARGET_KEYS, "cluster_name").agg(*sums)
+
+
 def current_targets(hours: DataFrame) -> DataFrame:
     """The target in force: forecast orders over planned riders in the ``planned_hours``."""
     target = F.round(F.try_divide(F.sum("v_hat_raw_0day"), F.sum("r_star_raw_0day")), 2)
@@ -158,23 +164,44 @@ def as_live_table(current: DataFrame) -> DataFrame:
         "current_target AS previous_target",
         "current_target AS live_target",
         "'kept' AS merge_action",
+        "date(NULL) AS published_on",
     )
 
 
-def merge_live_targets(live: DataFrame, targets: DataFrame) -> DataFrame:
-    """The live table after publishing ``targets``; a slot without a new target keeps the old."""
-    old = live.selectExpr(*TARGET_KEYS, "live_target AS previous_target", "true AS was_live")
-    new = targets.where("throughput_target IS NOT NULL").select(*TARGET_KEYS, "throughput_target")
-    action = """
-        CASE WHEN throughput_target IS NULL THEN 'kept'
-             WHEN was_live THEN 'updated'
-             ELSE 'inserted' END
+def live_changes(live: DataFrame, targets: DataFrame, as_of: date) -> DataFrame:
+    """The rows of the live table that publishing the ``targets`` of ``as_of`` changes.
+
+    Publishing the same date again can correct a target, but keeps the target that was live before
+    that date. A slot that has a target of a later date keeps it.
     """
-    return old.join(new, list(TARGET_KEYS), "full").selectExpr(
+    again = F.col("published_on").eqNullSafe(as_of)
+    is_newer = F.coalesce(F.col("published_on") < as_of, F.lit(True))
+    previous = F.when(again, F.col("previous_target")).otherwise(F.col("live_target"))
+    first_action = F.expr("IF(merge_action IS NULL, 'inserted', 'updated')")
+    return (
+        targets.where("throughput_target IS NOT NULL")
+        .join(live, list(TARGET_KEYS), "left")
+        .where(is_newer | again & F.expr("live_target != throughput_target"))
+        .withColumns(
+            {
+                "previous_target": previous,
+                "live_target": F.col("throughput_target"),
+                "merge_action": F.when(again, F.col("merge_action")).otherwise(first_action),
+                "published_on": F.lit(as_of),
+            }
+        )
+        .select(live.columns)
+    )
+
+
+def as_published(live: DataFrame, as_of: date) -> DataFrame:
+    """The live table with what the publication of ``as_of`` did to each row."""
+    reached = f"published_on = DATE '{as_of}'"
+    return live.selectExpr(
         *TARGET_KEYS,
-        "previous_target",
-        "coalesce(throughput_target, previous_target) AS live_target",
-        f"{action} AS merge_action",
+        f"IF({reached}, previous_target, live_target) AS previous_target",
+        "live_target",
+        f"IF({reached}, merge_action, 'kept') AS merge_action",
     )
 
 

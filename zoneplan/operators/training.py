@@ -38,12 +38,18 @@ class BoostingSettings:
     step_size: float = 0.1
     min_leaf_rows: int = 20
 
+    @classmethod
+    def parse(cls, text: str) -> "BoostingSettings":
+        """Read settings as they are printed, such as 'trees=30, depth=4'; the rest are defaults."""
+        pairs = (part.split("=") for part in text.replace(",", " ").split())
+        return cls(**{name: type(vars(cls).get(name))(value) for name, value in pairs})
+
     def __str__(self) -> str:
         return ", ".join(f"{name}={value}" for name, value in vars(self).items())
 
 
 DEFAULT_SETTINGS = BoostingSettings()
-CANDIDATES = tuple(BoostingSettings(trees, depth) for depth in (2, 4) for trees in (8, 16))
+CANDIDATES = tuple(BoostingSettings(trees, depth) for depth in (2, 3) for trees in (20, 30))
 
 
 class _Trial(NamedTuple):

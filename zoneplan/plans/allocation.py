@@ -1,10 +1,11 @@
 """The weekly allocation job: from the planners' sheets to a checked and repaired allocation."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from zoneplan.operators import allocation, roster
 from zoneplan.operators.demand import zone_demand
@@ -14,16 +15,20 @@ from zoneplan.operators.roster import RIDER
 from zoneplan.session import concurrently
 from zoneplan.sources import schemas
 from zoneplan.sources.scratch import materialize
-from zoneplan.sources.sheets import read_sheet, report, write_sheet
+from zoneplan.sources.sheets import Sheet, open_sheet, report, supersede_sheet, write_sheet
 from zoneplan.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class AllocationRules:
-    """Whose riders are allocated, and how many hours each works in a week."""
+    """Whose riders are allocated, and how many hours each works in a week.
+
+    Without ``use_preferences``, zones pick riders by last week's shifts alone.
+    """
 
     agencies: tuple[str, ...]
     hours_per_rider: float
+    use_preferences: bool = True
 
     def __post_init__(self) -> None:
         if self.hours_per_rider <= 0:
@@ -44,9 +49,47 @@ class AllocationSheets:
     shift_history: str
     riders_needed: str
 
+    def open(self, spark: SparkSession) -> dict[str, Sheet]:
+        """The sheets by name, in the order in which ``Allocation`` takes their rows."""
+        return {
+            "roster": open_sheet(spark, self.roster, schemas.ROSTER),
+            "zone_regions": open_sheet(spark, self.zone_regions, schemas.ZONE_REGIONS),
+            "shift_history": open_shift_export(spark, self.shift_history),
+            "riders_needed": open_sheet(spark, self.riders_needed, schemas.RIDERS_NEEDED),
+        }
+
+
+def open_shift_export(spark: SparkSession, path: str) -> Sheet:
+    """The export of last week's shifts. It grows with the fleet, so tasks share its files."""
+    return open_sheet(spark, path, schemas.SHIFT_HISTORY, split_files=True)
+
+
+def import_shift_export(spark: SparkSession, path: str, report_path: str) -> DataFrame:
+    """Every line of the shift export, with the cells that do not parse named and reported."""
+    sheet = open_shift_export(spark, path)
+    sheet.report_bad_cells(report_path)
+    return sheet.rows_with_bad_cells()
+
+
+def report_bad_cells(sheets: Mapping[str, Sheet], folder: str) -> None:
+    """Report the numbers and times that do not parse, under the name of each sheet that has any."""
+    reports = [
+        partial(sheet.report_bad_cells, f"{folder}/{name}")
+        for name, sheet in sheets.items()
+        if sheet.schema != sheet.cells.schema
+    ]
+    concurrently(sheets["roster"].cells.sparkSession, reports)
+
+
+def _in_scratch(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    return materialize(build(), name)
+
 
 class Allocation:
-    """The stages of one allocation. A stage that several others read is computed only once."""
+    """The stages of one allocation. A stage that several others read is computed only once.
+
+    ``save`` stores a stage by name; a restartable job passes one that skips finished stages.
+    """
 
     def __init__(
         self,
@@ -56,40 +99,43 @@ class Allocation:
         needed: DataFrame,
         market_zones: DataFrame,
         rules: AllocationRules,
+        save: Callable[[str, Callable[[], DataFrame]], DataFrame] = _in_scratch,
     ) -> None:
         preferences = roster.rider_preferences(roster_lines, zone_regions, rules.agencies)
         self.riders, self.demand = concurrently(
             needed.sparkSession,
             [
-                partial(materialize, roster.with_last_week(preferences, shifts), "riders"),
-                partial(materialize, zone_demand(needed), "zone-demand"),
+                partial(save, "riders", partial(roster.with_last_week, preferences, shifts)),
+                partial(save, "zone_demand", partial(zone_demand, needed)),
             ],
         )
         self.preferences = self.riders.select(preferences.columns)
         lines = roster.active_lines(roster_lines, rules.agencies)
         self.targets = hour_targets(market_zones, self.demand, lines, rules.exact_hours)
-        self._zone_regions = zone_regions
+        self._zone_regions, self._rules, self._save = zone_regions, rules, save
 
     @cached_property
     def greedy(self) -> DataFrame:
         """The riders whom the zones picked in turn."""
-        return materialize(allocation.greedy_allocation(self.riders, self.targets), "greedy")
+        inputs = self.riders, self.targets, self._rules.use_preferences
+        return self._save("greedy", partial(allocation.greedy_allocation, *inputs))
 
     @cached_property
     def before_repair(self) -> DataFrame:
         """Every rider, with the leftovers sent where they are most needed."""
-        placed = allocation.place_leftovers(self.riders, self.greedy, self.demand)
-        return materialize(placed, "before-repair")
+        inputs = self.riders, self.greedy, self.demand
+        return self._save("before_repair", partial(allocation.place_leftovers, *inputs))
 
     @cached_property
     def gaps(self) -> DataFrame:
         """The zones' shortages before repair."""
-        return allocation.zone_gaps(self.demand, self.before_repair)
+        return self._save("gaps", partial(allocation.zone_gaps, self.demand, self.before_repair))
 
     @cached_property
     def flags(self) -> DataFrame:
         """The allocation before repair, with riders outside both preferred regions flagged."""
-        return allocation.flag_mismatches(self.before_repair, self.riders, self._zone_regions)
+        inputs = self.before_repair, self.riders, self._zone_regions
+        return self._save("flags", partial(allocation.flag_mismatches, *inputs))
 
     @cached_property
     def final(self) -> DataFrame:
@@ -109,33 +155,40 @@ def save_and_check(stages: Allocation, folder: str) -> DataFrame:
     who appears twice in a market is an error.
     """
     unrepaired = stages.before_repair
-    flagged = stages.flags.where("flagged")
+
+    def report_flags() -> None:
+        flagged = stages.flags.where("flagged")
+        report(flagged, f"{folder}/flagged_riders", "riders are outside their regions")
+
     steps = [
-        partial(write_sheet, unrepaired, allocation_path(folder)),
+        partial(supersede_sheet, unrepaired, allocation_path(folder)),
         partial(require_unique, unrepaired, RIDER, "the allocation"),
         partial(write_sheet, roster.preference_sheet(stages.preferences), f"{folder}/preferences"),
-        partial(write_sheet, stages.gaps, f"{folder}/zone_gaps"),
-        partial(report, flagged, f"{folder}/flagged_riders", "riders are outside their regions"),
+        lambda: write_sheet(stages.gaps, f"{folder}/zone_gaps"),
+        report_flags,
     ]
     return concurrently(unrepaired.sparkSession, steps)[0]
 
 
+def export_repaired(placed: DataFrame, folder: str) -> None:
+    """Put the repaired allocation in the place of the saved one, which is kept."""
+    placed_by = "IF(repaired, 'repair', placed_by) AS placed_by"
+    supersede_sheet(placed.selectExpr(*RIDER, "zone_code", placed_by), allocation_path(folder))
+
+
 def run_weekly_allocation(
     warehouse: Warehouse, sheets: AllocationSheets, rules: AllocationRules, folder: str
 ) -> DataFrame:
     """Allocate, save, check and repair; return every rider's zone before and after repair."""
-    spark = warehouse.spark
-    stages = Allocation(
-        read_sheet(spark, sheets.roster, schemas.ROSTER),
-        read_sheet(spark, sheets.zone_regions, schemas.ZONE_REGIONS),
-        read_sheet(spark, sheets.shift_history, schemas.SHIFT_HISTORY),
-        read_sheet(spark, sheets.riders_needed, schemas.RIDERS_NEEDED),
-        warehouse.table("market_zones"),
-        rules,
-    )
+    opened = sheets.open(warehouse.spark)
+    rows = [sheet.rows for sheet in opened.values()]
+    first_steps = [
+        partial(Allocation, *rows, warehouse.table("market_zones"), rules),
+        partial(report_bad_cells, opened, f"{folder}/bad_cells"),
+    ]
+    stages, _ = concurrently(warehouse.spark, first_steps)
     saved = save_and_check(stages, folder)
-    # The merged rows must not depend on the sheet any more by the time they replace it.
+    # The returned rows must not depend on the sheet that they replace.
     merged = materialize(saved.drop("zone_code").join(stages.final, RIDER), "repaired")
-    placed_by = "IF(repaired, 'repair', placed_by) AS placed_by"
-    write_sheet(merged.selectExpr(*RIDER, "zone_code", placed_by), allocation_path(folder))
+    export_repaired(merged, folder)
     return merged.select(stages.final.columns)

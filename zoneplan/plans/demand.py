@@ -12,11 +12,14 @@ from zoneplan.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class DemandRules:
-    """The days to learn from, the agencies whose attendance counts and each market's fleet."""
+    """The days to learn from, the agencies whose attendance counts and each market's fleet.
+
+    ``fleet_size`` is one number for all markets, or a table of market and fleet_size.
+    """
 
     dates: DateRange
     agencies: tuple[str, ...]
-    fleet_size: int
+    fleet_size: int | DataFrame
 
 
 def volume_profile(warehouse: Warehouse, rules: DemandRules) -> DataFrame:

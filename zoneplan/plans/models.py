@@ -1,14 +1,20 @@
 """Saving models of minutes per order, and scoring with saved ones."""
 
+import json
+from dataclasses import asdict
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from zoneplan.operators.feature_catalog import FEATURE_NAMES
 from zoneplan.operators.scoring import score_with_trees, validation_by_city
-from zoneplan.operators.training import DEFAULT_SETTINGS, BoostingSettings, predict, train
+from zoneplan.operators.training import DEFAULT_SETTINGS, MISSING, BoostingSettings, predict, train
 from zoneplan.sources import files
 from zoneplan.sources.schemas import RET_MODEL
 from zoneplan.sources.sheets import write_sheet
 
+_IN_FORCE = "in_force"
+
 
 def train_and_save(
     training_set: DataFrame, path: str, settings: BoostingSettings = DEFAULT_SETTINGS
@@ -19,12 +25,30 @@ def train_and_save(
     """
     spark = training_set.sparkSession
     train(training_set, settings).write().session(spark).overwrite().save(path)
+    about = {"settings": asdict(settings), "features": FEATURE_NAMES, "missing_value": MISSING}
+    files.write_note(spark, f"{path}/about.json", json.dumps(about, indent=2))
     files.mark_complete(spark, path)
 
 
+def put_in_force(spark: SparkSession, model: str, folder: str) -> None:
+    """Make ``folder`` stand for the saved ``model``. Earlier decisions stay on record there."""
+    filesystem, location = files.locate(spark, model)
+    decisions = f"{folder}/{_IN_FORCE}"
+    number = len(files.visible_names(spark, decisions))
+    files.write_note(spark, f"{decisions}/_next", filesystem.makeQualified(location).toString())
+    files.move(spark, f"{decisions}/_next", f"{decisions}/{number:06d}")
+
+
+def model_in_force(spark: SparkSession, path: str) -> str:
+    """The model that ``path`` stands for after ``put_in_force``, or else ``path`` itself."""
+    decisions = files.visible_names(spark, f"{path}/{_IN_FORCE}")
+    return files.read_note(spark, f"{path}/{_IN_FORCE}/{max(decisions)}") if decisions else path
+
+
 def score_with_saved_model(feature_set: DataFrame, path: str) -> DataFrame:
     """Add ``ret_raw``, from a table of trees or from a model saved by ``train_and_save``."""
     spark = feature_set.sparkSession
+    path = model_in_force(spark, path)
     if files.exists(spark, f"{path}/metadata"):
         return predict(PipelineModel.read().session(spark).load(path), feature_set)
     return score_with_trees(feature_set, spark.read.schema(RET_MODEL).parquet(path))

@@ -1,32 +1,30 @@
-"""The whole month in one restartable job: features, equations, optionally a model, and targets."""
+"""The whole month in one restartable job: features, equations, a model, targets and reviews."""
 
-import logging
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from zoneplan.operators.feature_catalog import GRAINS
 from zoneplan.operators.feature_sets import FeatureSetSpec
+from zoneplan.operators.training import DEFAULT_SETTINGS, BoostingSettings
 from zoneplan.plans import equations, features, targets
 from zoneplan.plans.equations import HistoryPeriod
-from zoneplan.plans.models import train_and_save
+from zoneplan.plans.models import model_in_force, train_and_save
+from zoneplan.plans.stages import Stages
 from zoneplan.plans.targets import TargetInputs, TargetRules
 from zoneplan.session import concurrently
 from zoneplan.sources import files
 from zoneplan.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class MonthlyRefresh:
-    """One month's run, whose results lie in a folder of ``output_dir`` named after the as-of date.
+    """One month's run, in a folder of ``output_dir`` named after the as-of date and the arguments.
 
     Every stage saves its result and is skipped if that is complete, so a run that was stopped is
     resumed by starting it again with the same arguments. ``model`` is the path of a saved model,
-    or the training set to learn a new one from.
+    or the training set to learn a new one from with ``settings``.
     """
 
     warehouse: Warehouse
@@ -35,31 +33,48 @@ class MonthlyRefresh:
     recent_history: HistoryPeriod
     model: str | FeatureSetSpec
     output_dir: str
+    settings: BoostingSettings = DEFAULT_SETTINGS
 
     @property
     def folder(self) -> str:
         """Where this run saves its stages."""
-        return f"{self.output_dir}/{self.rules.as_of}"
+        return self._stages.folder
 
     def run(self) -> DataFrame:
         """Run the stages that are still open and return the month's targets."""
-        warehouse, rules = self.warehouse, self.rules
+        warehouse, rules, stage = self.warehouse, self.rules, self._stages.stage
+        self._stages.start()
         prediction = FeatureSetSpec.for_prediction(rules.as_of)
         branches = [partial(self._feature_set, prediction, "prediction"), self._model, self._sheet]
         inputs = TargetInputs(*concurrently(warehouse.spark, branches))
 
-        derive = partial(targets.run_monthly_targets, warehouse, rules, inputs)
-        folder = self._stage("month", derive)
+        folder = stage("month", partial(targets.run_monthly_targets, warehouse, rules, inputs))
         saved = warehouse.spark.read.parquet(targets.targets_path(folder))
-        self._stage("review", partial(targets.write_review, warehouse, rules, saved))
+        stage("review", partial(targets.write_all_reviews, warehouse, rules, saved))
         return saved
 
+    def run_and_review(self) -> DataFrame:
+        """As ``run``, but return the rows of the four reviews of the exported targets."""
+        self.run()
+        return self.warehouse.spark.read.parquet(targets.reviews_path(f"{self.folder}/review"))
+
+    @cached_property
+    def _stages(self) -> Stages:
+        spark, model = self.warehouse.spark, (self.model, self.settings)
+        if isinstance(self.model, str):
+            # A model that was saved anew under the same path is another model.
+            path = model_in_force(spark, self.model)
+            model = (path, files.modified_at(spark, path))
+        histories = self.long_history, self.recent_history
+        parameters = (self.warehouse.root, self.rules, *histories, model)
+        return Stages(spark, f"{self.output_dir}/{self.rules.as_of}", parameters)
+
     def _feature_set(self, spec: FeatureSetSpec, name: str) -> str:
-        folder = f"{self.folder}/{name}"
-        grains = [g for g in GRAINS if self._is_open(features.feature_table_path(folder, g))]
+        folder, is_open = f"{self.folder}/{name}", self._stages.is_open
+        grains = [g for g in GRAINS if is_open(features.feature_table_path(folder, g))]
         if grains:
             features.save_feature_tables(self.warehouse, spec.period, folder, grains, replace=True)
-        if self._is_open(features.feature_set_path(folder)):
+        if is_open(features.feature_set_path(folder)):
             features.save_feature_set(self.warehouse, spec, folder, replace=True)
         return features.feature_set_path(folder)
 
@@ -67,24 +82,13 @@ class MonthlyRefresh:
         if isinstance(self.model, str):
             return self.model
         training_set = self.warehouse.spark.read.parquet(self._feature_set(self.model, "training"))
-        return self._stage("model", partial(train_and_save, training_set))
+        train = partial(train_and_save, training_set, settings=self.settings)
+        return self._stages.stage("model", train)
 
     def _sheet(self) -> str:
+        stage = self._stages.stage
         save = partial(equations.save_history, self.warehouse, replace=True)
-        long = self._stage("history_long", partial(save, self.long_history))
-        recent = self._stage("history_recent", partial(save, self.recent_history))
+        long = stage("history_long", partial(save, self.long_history))
+        recent = stage("history_recent", partial(save, self.recent_history))
         publish = partial(equations.publish_equations, self.warehouse, long, recent)
-        return equations.equation_sheet_path(self._stage("equations", publish))
-
-    def _stage(self, name: str, write_to: Callable[[str], object]) -> str:
-        """Have the stage ``name`` written unless it is complete, and return its path."""
-        path = f"{self.folder}/{name}"
-        if self._is_open(path):
-            write_to(path)
-            files.mark_complete(self.warehouse.spark, path)
-        return path
-
-    def _is_open(self, path: str) -> bool:
-        finished = files.is_complete(self.warehouse.spark, path)
-        log.info("%s %s", "keeping" if finished else "building", path)
-        return not finished
+        return equations.equation_sheet_path(stage("equations", publish))

@@ -1,5 +1,6 @@
 """The monthly target job: from a scored feature set to exported, reviewed and live targets."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -7,18 +8,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from zoneplan.operators import throughput
+from zoneplan.operators import target_review, throughput
 from zoneplan.operators.equation_sheet import unparsable_lines, zone_equations
 from zoneplan.operators.feature_sets import PREDICTION_SET_SCHEMA
 from zoneplan.operators.scoring import limit_scores
-from zoneplan.operators.target_review import mean_changes, weighted_by_city, weighted_by_cluster
 from zoneplan.plans.models import score_with_saved_model
 from zoneplan.session import concurrently
 from zoneplan.sources.schemas import EQUATIONS, LIVE_TARGETS
+from zoneplan.sources.scratch import materialize
 from zoneplan.sources.sheets import read_sheet, report, write_sheet, write_sheets
 from zoneplan.sources.tables import KeyedTable, replace_table
 from zoneplan.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TargetRules:
@@ -50,6 +53,11 @@ def planned_hours(warehouse: Warehouse, rules: TargetRules) -> DataFrame:
     return hours
 
 
+def planned_totals(warehouse: Warehouse, rules: TargetRules) -> DataFrame:
+    """The ``planned_hours`` aggregated once, for a job that needs them several times."""
+    return materialize(throughput.planned_totals(planned_hours(warehouse, rules)), "planned")
+
+
 def current_targets(warehouse: Warehouse, rules: TargetRules) -> DataFrame:
     """The targets in force."""
     return throughput.current_targets(planned_hours(warehouse, rules))
@@ -121,25 +129,34 @@ def report_unparsable(sheet: DataFrame, folder: str) -> int:
     return report(unparsable_lines(sheet), path, "equations cannot be parsed")
 
 
-def write_review(
-    warehouse: Warehouse, rules: TargetRules, targets: DataFrame, path: str
-) -> DataFrame:
-    """Write the order-weighted comparison of old and new targets as CSV, and return it."""
-    return write_sheet(weighted_by_cluster(targets, planned_hours(warehouse, rules)), path)
+def reviews_path(folder: str) -> str:
+    """Where ``write_all_reviews`` saves the rows of all reviews as one table."""
+    return f"{folder}/reviews"
 
 
 def write_all_reviews(
     warehouse: Warehouse, rules: TargetRules, targets: DataFrame, folder: str
 ) -> None:
-    """Write every comparison of a month's saved targets with the old ones as a CSV sheet."""
-    hours, city_shift = planned_hours(warehouse, rules), ["city_name", "shift_name"]
+    """Write the four comparisons of saved targets with the old ones as CSV, and log the flags."""
+    hours, city_shift = planned_totals(warehouse, rules), ["city_name", "shift_name"]
     sheets = {
-        "weighted_by_city": weighted_by_city(targets, hours),
-        "weighted_by_cluster": weighted_by_cluster(targets, hours),
-        "change_by_shift": mean_changes(targets, city_shift),
-        "change_by_weekday": mean_changes(targets, [*city_shift, "weekday_no"]),
+        "weighted_by_city": target_review.weighted_by_city(targets, hours),
+        "weighted_by_cluster": target_review.weighted_by_cluster(targets, hours),
+        "change_by_shift": target_review.mean_changes(targets, city_shift),
+        "change_by_weekday": target_review.mean_changes(targets, [*city_shift, "weekday_no"]),
     }
-    write_sheets(sheets, folder)
+    written = dict(zip(("city", "cluster", "shift", "weekday"), write_sheets(sheets, folder)))
+    reviews = replace_table(target_review.stack_reviews(written), reviews_path(folder))
+    flagged = dict(reviews.where("flagged").groupBy("review").count().collect())
+    for review in ("shift", "weekday"):
+        count, path = flagged.get(review, 0), f"{folder}/change_by_{review}"
+        level = logging.WARNING if count else logging.INFO
+        log.log(level, "%d changes by %s are flagged as too large, see %s", count, review, path)
+
+
+def has_live_targets(spark: SparkSession, path: str) -> bool:
+    """Whether ``start_live_targets`` ran to its end at ``path``."""
+    return _live_table(spark, path).exists()
 
 
 def start_live_targets(current: DataFrame, path: str) -> None:
@@ -147,12 +164,17 @@ def start_live_targets(current: DataFrame, path: str) -> None:
     _live_table(current.sparkSession, path).create(throughput.as_live_table(current))
 
 
-def publish_targets(targets: DataFrame, path: str) -> DataFrame:
-    """Merge new targets into the live table and return it. Nothing is ever deleted."""
+def publish_targets(targets: DataFrame, as_of: date, path: str) -> DataFrame:
+    """Merge the targets set on ``as_of`` into the live table, and return it.
+
+    Nothing is ever deleted, and publishing the same targets again changes nothing.
+    """
     table = _live_table(targets.sparkSession, path)
+    if not table.exists():
+        raise FileNotFoundError(f"there is no live target table at {path}")
     table.recover()
-    table.upsert(throughput.merge_live_targets(table.read(), targets))
-    return table.read()
+    table.upsert(throughput.live_changes(table.read(), targets, as_of))
+    return throughput.as_published(table.read(), as_of)
 
 
 def _live_table(spark: SparkSession, path: str) -> KeyedTable:

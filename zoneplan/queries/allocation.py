@@ -4,10 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zoneplan.operators import allocation, allocation_review, quotas, roster
-from zoneplan.operators.demand import zone_demand
+from zoneplan.operators import allocation, allocation_review, demand, quotas, roster
 from zoneplan.plans import allocation as jobs
 from zoneplan.plans.demand import DemandRules, export_riders_needed, riders_needed
+from zoneplan.plans.week import WeeklyPlan
 from zoneplan.queries import cycle
 from zoneplan.session import concurrently
 from zoneplan.sources.schemas import TABLE_SCHEMAS
@@ -15,6 +15,8 @@ from zoneplan.sources.scratch import materialize, scratch_dir
 from zoneplan.sources.sheets import read_sheet, write_sheet
 from zoneplan.sources.warehouse import Warehouse
 
+_INPUT_SHEETS = ("roster", "zone_regions", "shift_history")
+
 
 def roster_sheet_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rider sheets read from CSV, with a verdict on whether each line is allocated."""
@@ -31,10 +33,18 @@ def rider_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_shift_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last week's shifts of the riders on the roster, with a placeholder for each new rider."""
-    shifts = _from_sheet(spark, data_dir, "shift_history")
+    path = Warehouse(spark, data_dir).export_sheet("shift_history", scratch_dir(spark, "sheets"))
+    shifts = jobs.open_shift_export(spark, path).rows
     return roster.active_shift_history(shifts, _active_lines(spark, data_dir))
 
 
+def shift_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last week's scheduled agency riders against those needed, per zone, weekday and hour."""
+    warehouse = Warehouse(spark, data_dir)
+    shifts, needed = warehouse.table("shift_history"), riders_needed(warehouse, cycle.DEMAND)
+    return demand.shift_coverage(shifts, _active_lines(spark, data_dir), needed)
+
+
 def rider_zone_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each rider suits each zone of their market."""
     table = Warehouse(spark, data_dir).table
@@ -100,13 +110,20 @@ def rider_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
         export_riders_needed(warehouse, cycle.DEMAND, f"{folder}/riders_needed")
         return f"{folder}/riders_needed"
 
-    hand_kept = ("roster", "zone_regions", "shift_history")
-    exports = [partial(warehouse.export_sheet, name, folder) for name in hand_kept]
+    exports = [partial(warehouse.export_sheet, name, folder) for name in _INPUT_SHEETS]
     exports.append(export_demand)
     sheets = jobs.AllocationSheets(*concurrently(spark, exports))
     return jobs.run_weekly_allocation(warehouse, sheets, cycle.ALLOCATION, folder)
 
 
+def weekly_rider_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The restartable week: each market's own fleet, its demand, and the repaired allocation."""
+    warehouse, folder = Warehouse(spark, data_dir), scratch_dir(spark, "week")
+    exports = (partial(warehouse.export_sheet, name, folder) for name in _INPUT_SHEETS)
+    sheets, dates = concurrently(spark, exports), (cycle.FLEET_WEEK, cycle.DEMAND.dates)
+    return WeeklyPlan(warehouse, *sheets, *dates, cycle.ALLOCATION, folder).run()
+
+
 def rider_allocation_single_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allocation on one agency's demand; it reports mismatches but does not repair them."""
     stages = _allocation(spark, data_dir, cycle.SINGLE_AGENCY_DEMAND)
@@ -152,21 +169,21 @@ def _hour_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     return quotas.hour_targets(
         warehouse.table("market_zones"),
-        zone_demand(riders_needed(warehouse, cycle.DEMAND)),
+        demand.zone_demand(riders_needed(warehouse, cycle.DEMAND)),
         _active_lines(spark, data_dir),
         cycle.ALLOCATION.exact_hours,
     )
 
 
 def _allocation(
-    spark: SparkSession, data_dir: str, demand: DemandRules = cycle.DEMAND
+    spark: SparkSession, data_dir: str, rules: DemandRules = cycle.DEMAND
 ) -> jobs.Allocation:
     warehouse = Warehouse(spark, data_dir)
     return jobs.Allocation(
         warehouse.table("roster"),
         warehouse.table("zone_regions"),
         warehouse.table("shift_history"),
-        riders_needed(warehouse, demand),
+        riders_needed(warehouse, rules),
         warehouse.table("market_zones"),
         cycle.ALLOCATION,
     )

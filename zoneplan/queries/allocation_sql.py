@@ -1,6 +1,11 @@
 """The allocation queries in DuckDB SQL; the greedy pass is a recursion over the turns."""
 
-from zoneplan.queries.demand_sql import RIDERS_NEEDED_SINGLE_AGENCY_SQL, RIDERS_NEEDED_SQL
+from zoneplan.queries.demand_sql import (
+    ACTIVE_RIDERS_EXACT_SQL,
+    RIDERS_NEEDED_OF_OWN_FLEET_SQL,
+    RIDERS_NEEDED_SINGLE_AGENCY_SQL,
+    RIDERS_NEEDED_SQL,
+)
 
 _ACTIVE = "SELECT * FROM roster WHERE agency IN ('FLEET_A', 'FLEET_B') AND rider_id > 0"
 _MAPPED = """
@@ -240,18 +245,50 @@ FROM ({CLUSTER_HOUR_TARGETS_SQL}) LEFT JOIN ({ALLOCATION_GREEDY_SQL}) USING (mar
 GROUP BY market, cluster_name, cluster_hours
 """
 
-_REPAIRED = f"""
-WITH unrepaired AS MATERIALIZED ({ALLOCATION_WITH_LEFTOVERS_SQL})
-SELECT market, rider_id, f.zone_code AS zone_before,
-    if(flagged AND best IS NOT NULL, best, f.zone_code) AS zone_code,
-    flagged AND best IS NOT NULL AS repaired, placed_by
-FROM ({_flagged("SELECT * FROM unrepaired")}) f
-LEFT JOIN ({_best_wish(_gaps(RIDERS_NEEDED_SQL, "SELECT * FROM unrepaired"))})
-    USING (market, rider_id)
-"""
+
+def _repaired(needed: str) -> str:
+    return f"""
+    WITH unrepaired AS MATERIALIZED ({_with_leftovers(needed)})
+    SELECT market, rider_id, f.zone_code AS zone_before,
+        if(flagged AND best IS NOT NULL, best, f.zone_code) AS zone_code,
+        flagged AND best IS NOT NULL AS repaired, placed_by
+    FROM ({_flagged("SELECT * FROM unrepaired")}) f
+    LEFT JOIN ({_best_wish(_gaps(needed, "SELECT * FROM unrepaired"))}) USING (market, rider_id)
+    """
+
+
+_REPAIRED = _repaired(RIDERS_NEEDED_SQL)
 
 RIDER_ALLOCATION_SQL = f"SELECT * EXCLUDE (placed_by) FROM ({_REPAIRED})"
 
+WEEKLY_RIDER_PLAN_SQL = f"""
+WITH needed AS MATERIALIZED ({RIDERS_NEEDED_OF_OWN_FLEET_SQL})
+SELECT market, rider_id, coalesce(riders, 0) AS fleet_size, placed_by, zone_before, zone_code,
+    repaired, expected_rider_count
+FROM ({_repaired("SELECT * FROM needed")})
+LEFT JOIN (SELECT DISTINCT market, zone_code, expected_rider_count FROM needed)
+    USING (market, zone_code)
+LEFT JOIN (
+    SELECT market, riders FROM ({ACTIVE_RIDERS_EXACT_SQL})
+    WHERE week_start = DATE '2024-09-08' AND zone_code IS NULL
+) USING (market)
+"""
+
+SHIFT_COVERAGE_SQL = f"""
+SELECT market, zone_code, weekday_no, op_hour, coalesce(max(wanted), 0) AS riders_needed,
+    count(DISTINCT rider_id) AS riders_scheduled, riders_needed - riders_scheduled AS gap
+FROM (
+    SELECT market, zone_code, weekday_no, op_hour, riders_needed AS wanted, NULL AS rider_id
+    FROM ({RIDERS_NEEDED_SQL})
+    UNION ALL
+    SELECT market, zone_code, (dayofweek(starts_at_local - INTERVAL 7 HOUR) + 1)::INT,
+        (hour(starts_at_local - INTERVAL 7 HOUR) + 7)::INT, NULL, rider_id
+    FROM ({ACTIVE_SHIFT_HISTORY_SQL})
+    WHERE NOT is_new AND zone_code IS NOT NULL AND starts_at_local IS NOT NULL
+)
+GROUP BY market, zone_code, weekday_no, op_hour
+"""
+
 ALLOCATION_AUDIT_SQL = f"""
 WITH riders AS ({RIDER_PREFERENCES_SQL})
 SELECT market, count(*) AS riders,

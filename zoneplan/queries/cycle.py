@@ -42,3 +42,4 @@ SINGLE_AGENCY_DEMAND = DemandRules(
     DateRange(date(2024, 9, 1), date(2024, 9, 7)), ("FLEET_A",), fleet_size=323
 )
 ALLOCATION = AllocationRules(AGENCIES, hours_per_rider=47.04)
+FLEET_WEEK = DateRange(date(2024, 9, 8), date(2024, 9, 14))

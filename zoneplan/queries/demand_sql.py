@@ -50,7 +50,7 @@ def _volume(last: str) -> str:
     """
 
 
-def _fleet_share(volume: str, fleet: int) -> str:
+def _fleet_share(volume: str, fleet: int | str) -> str:
     return f"""
     SELECT market, zone_code, own::BIGINT AS total_orders, own / whole AS order_share,
         ((2 * {fleet} * own + whole) // (2 * whole))::BIGINT AS expected_rider_count
@@ -59,7 +59,7 @@ def _fleet_share(volume: str, fleet: int) -> str:
     """
 
 
-def _riders_needed(volume: str, attendance: str, fleet: int) -> str:
+def _riders_needed(volume: str, attendance: str, fleet: int | str) -> str:
     return f"""
     SELECT market, zone_code, weekday_no, op_hour, expected_rider_count,
         coalesce(round(expected_rider_count * avg_worked_share), 0)::BIGINT AS riders_needed
@@ -91,3 +91,11 @@ FROM (
 )
 GROUP BY GROUPING SETS ((market, week_start, zone_code), (market, week_start))
 """
+
+_OWN_FLEET = f"""coalesce((
+    SELECT riders FROM (SELECT * RENAME (market AS fleet_of) FROM ({ACTIVE_RIDERS_EXACT_SQL})) f
+    WHERE fleet_of = market AND week_start = DATE '2024-09-08' AND f.zone_code IS NULL
+), 0)"""
+RIDERS_NEEDED_OF_OWN_FLEET_SQL = _riders_needed(
+    ORDER_VOLUME_PROFILE_SQL, RIDER_ATTENDANCE_SQL, _OWN_FLEET
+)

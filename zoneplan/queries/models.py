@@ -9,6 +9,7 @@ from zoneplan.operators import scoring, training
 from zoneplan.operators.feature_sets import LABEL, SLOT, FeatureSetSpec
 from zoneplan.plans.features import feature_sets
 from zoneplan.plans.models import score_with_saved_model, train_and_save
+from zoneplan.plans.promotion import renew_model
 from zoneplan.queries import cycle
 from zoneplan.session import concurrently
 from zoneplan.sources.scratch import materialize, scratch_dir
@@ -53,6 +54,12 @@ def ret_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.tune(training_set, cycle.TUNING_MONTHS)
 
 
+def ret_model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune and train a new model, and score the month with it only if it beats the saved one."""
+    warehouse, folder = Warehouse(spark, data_dir), scratch_dir(spark, "models")
+    return renew_model(warehouse, cycle.AS_OF, cycle.TRAINING, warehouse.path("ret_model"), folder)
+
+
 def ret_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how much a newly trained model relies on them."""
     (training_set,) = _stored_sets(spark, data_dir, cycle.TRAINING)

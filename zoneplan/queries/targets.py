@@ -15,7 +15,7 @@ from zoneplan.queries.models import scored_set
 from zoneplan.session import concurrently
 from zoneplan.sources.schemas import EQUATIONS
 from zoneplan.sources.scratch import materialize, scratch_dir
-from zoneplan.sources.sheets import read_sheet
+from zoneplan.sources.sheets import read_sheet, write_sheet
 from zoneplan.sources.warehouse import Warehouse
 
 
@@ -95,14 +95,13 @@ def throughput_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def throughput_qc_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review job: old and new targets per city, shift and dispatch cluster, by order volume."""
-    targets, path = _targets(spark, data_dir), scratch_dir(spark, "review")
-    return jobs.write_review(Warehouse(spark, data_dir), cycle.TARGETS, targets, path)
+    review = target_review.weighted_by_cluster(*_targets_and_their_hours(spark, data_dir))
+    return write_sheet(review, scratch_dir(spark, "review"))
 
 
 def throughput_weighted_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old and new targets per city, weighted by delivered orders."""
-    hours = jobs.planned_hours(Warehouse(spark, data_dir), cycle.TARGETS)
-    return target_review.weighted_by_city(_targets(spark, data_dir), hours)
+    return target_review.weighted_by_city(*_targets_and_their_hours(spark, data_dir))
 
 
 def throughput_change_by_shift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,18 +126,24 @@ def target_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_dir(spark, "live-targets")
     last_month = jobs.current_targets(Warehouse(spark, data_dir), cycle.PREVIOUS_TARGETS)
     jobs.start_live_targets(last_month, path)
-    return jobs.publish_targets(_targets(spark, data_dir), path)
+    return jobs.publish_targets(_targets(spark, data_dir), cycle.AS_OF, path)
 
 
 def monthly_target_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restartable month: new features and equations, and targets from the saved model."""
     warehouse = Warehouse(spark, data_dir)
-    return _refresh(warehouse, warehouse.path("ret_model"))
+    return _refresh(warehouse, warehouse.path("ret_model")).run()
+
+
+def monthly_target_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The restartable month up to sign-off: all four reviews of the refreshed targets."""
+    warehouse = Warehouse(spark, data_dir)
+    return _refresh(warehouse, warehouse.path("ret_model")).run_and_review()
 
 
 def throughput_targets_retrained(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restartable month with nothing old: the model is trained anew as well."""
-    return _refresh(Warehouse(spark, data_dir), cycle.TRAINING)
+    return _refresh(Warehouse(spark, data_dir), cycle.TRAINING).run()
 
 
 def _targets(
@@ -148,13 +153,23 @@ def _targets(
     return jobs.final_targets(Warehouse(spark, data_dir), rules, proposed)
 
 
+def _targets_and_their_hours(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """One aggregate of the hourly metrics gives both the targets in force and their weights."""
+    warehouse = Warehouse(spark, data_dir)
+    totals = partial(jobs.planned_totals, warehouse, cycle.TARGETS)
+    hours, proposed = concurrently(spark, [totals, partial(throughput_proposed, spark, data_dir)])
+    settings = warehouse.table("city_settings")
+    filled = throughput.fill_targets(throughput.current_targets(hours), proposed, settings)
+    return throughput.apply_lunch_ban(filled, settings), hours
+
+
 def _proposed_and_final(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     proposed = materialize(throughput_proposed(spark, data_dir), "proposed")
     return proposed, jobs.final_targets(Warehouse(spark, data_dir), cycle.TARGETS, proposed)
 
 
-def _refresh(warehouse: Warehouse, model: str | FeatureSetSpec) -> DataFrame:
+def _refresh(warehouse: Warehouse, model: str | FeatureSetSpec) -> MonthlyRefresh:
     folder = scratch_dir(warehouse.spark, "refresh")
     return MonthlyRefresh(
         warehouse, cycle.TARGETS, cycle.LONG_HISTORY, cycle.RECENT_HISTORY, model, folder
-    ).run()
+    )

@@ -225,12 +225,12 @@ THROUGHPUT_TOTALS_SQL = " UNION ALL ".join(
 )
 
 
-def _weighted(keys: str, keep: str) -> str:
+def _weighted(keys: str, keep: str, targets: str = THROUGHPUT_TARGETS_SQL) -> str:
     return f"""
     SELECT {keys}, sum(weight) AS orders_delivered,
         sum(coalesce(current_target, 0) * weight) / nullif(sum(weight), 0) AS weighted_avg_old,
         sum(coalesce(throughput_target, 0) * weight) / nullif(sum(weight), 0) AS weighted_avg_new
-    FROM ({THROUGHPUT_TARGETS_SQL})
+    FROM ({targets})
     JOIN (SELECT *, coalesce(orders_delivered, 0) AS weight FROM ({_JULY_HOURS})) USING ({_KEYS})
     WHERE {keep}
     GROUP BY ALL
@@ -238,19 +238,18 @@ def _weighted(keys: str, keep: str) -> str:
 
 
 THROUGHPUT_WEIGHTED_BY_CITY_SQL = _weighted("city_name", "true")
-THROUGHPUT_QC_REPORT_SQL = _weighted(
-    "city_name, shift_name, cluster_name", "shift_name IS NOT NULL AND cluster_name IS NOT NULL"
-)
+_BY_CLUSTER = "city_name, shift_name, cluster_name", "shift_name || cluster_name IS NOT NULL"
+THROUGHPUT_QC_REPORT_SQL = _weighted(*_BY_CLUSTER)
 
 
-def _changes(keys: str) -> str:
+def _changes(keys: str, targets: str = THROUGHPUT_TARGETS_SQL) -> str:
     return f"""
     SELECT *, count(*) FILTER (WHERE flagged) OVER () AS n_flagged
     FROM (
         SELECT {keys}, avg(current_target) AS avg_old, avg(throughput_target) AS avg_new,
             (avg_new - avg_old) / nullif(avg_old, 0) * 100 AS perc_diff,
             coalesce(abs(perc_diff) - 15 > 1e-9, false) AS flagged
-        FROM ({THROUGHPUT_TARGETS_SQL}) WHERE shift_name IS NOT NULL
+        FROM ({targets}) WHERE shift_name IS NOT NULL
         GROUP BY {keys}
     )
     """
@@ -259,6 +258,23 @@ def _changes(keys: str) -> str:
 THROUGHPUT_CHANGE_BY_SHIFT_SQL = _changes("city_name, shift_name")
 THROUGHPUT_CHANGE_BY_WEEKDAY_SQL = _changes("city_name, shift_name, weekday_no")
 
+MONTHLY_TARGET_REVIEW_SQL = f"""
+WITH fresh AS MATERIALIZED ({MONTHLY_TARGET_REFRESH_SQL})
+SELECT review, city_name, shift_name, cluster_name, weekday_no, orders_delivered,
+    coalesce(weighted_avg_old, avg_old) AS avg_old, coalesce(weighted_avg_new, avg_new) AS avg_new,
+    perc_diff, flagged, n_flagged
+FROM (
+    SELECT 'city' AS review, * FROM ({_weighted("city_name", "true", "FROM fresh")})
+    UNION ALL BY NAME
+    SELECT 'cluster' AS review, * FROM ({_weighted(*_BY_CLUSTER, "FROM fresh")})
+    UNION ALL BY NAME
+    SELECT 'shift' AS review, * FROM ({_changes("city_name, shift_name", "FROM fresh")})
+    UNION ALL BY NAME
+    SELECT 'weekday' AS review, *
+    FROM ({_changes("city_name, shift_name, weekday_no", "FROM fresh")})
+)
+"""
+
 THROUGHPUT_BACKTEST_SQL = f"""
 SELECT city_name, shift_name, count(*) AS n_slots, avg(achieved) AS avg_achieved,
     avg(abs(achieved - current_target)) AS mae_old,

@@ -74,7 +74,7 @@ RIDERS_NEEDED = """
 LIVE_TARGETS = """
     zone_id BIGINT, zone_code STRING, country_name STRING, city_name STRING,
     weekday_no INT, hour_of_day INT,
-    previous_target DOUBLE, live_target DOUBLE, merge_action STRING
+    previous_target DOUBLE, live_target DOUBLE, merge_action STRING, published_on DATE
 """
 
 TABLE_SCHEMAS = {
