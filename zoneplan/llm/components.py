@@ -38,7 +38,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     before, now = None, _progress(links)
     while now[0] and now != before:
         above = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
-        skipped = links.join(above, "root", "left").select(
+        # Saved, its size is known: it is broadcast if small, or else the join splits popular roots.
+        skipped = links.join(materialize(above, "roots"), "root", "left").select(
             "node", F.coalesce("above", "root").alias("root")
         )
         by_node = skipped.repartition("node").distinct().sortWithinPartitions("node")
