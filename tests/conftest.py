@@ -22,7 +22,8 @@ def spark() -> Iterator[SparkSession]:
         # Results must not depend on the session's zone, so test in one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     with temporary_scratch(session):
         yield session
