@@ -69,6 +69,11 @@ def test_a_tile_in_which_all_link_passes_on_one_link_per_member():
     assert links.to_pydict() == {"node": list(range(1, 1200)), "root": [0] * 1199}
 
 
+def test_grids_get_finer_only_for_very_large_corpora():
+    sizes = [0, 8 * 10**8, 4 * 10**10]
+    assert [simhash._enough_bands(size, 3, segment_bits=2) for size in sizes] == [6, 6, 8]
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     docs = documents(spark, [(5, "a b c"), (2, "A  b\nc"), (2, "A  b\nc"), (7, None), (8, " ")])
     kept = drop_near_duplicates(docs)
@@ -79,4 +84,4 @@ def test_one_row_of_each_group_stays_unchanged(spark):
 def test_no_documents_and_impossible_settings(spark):
     assert simhash_groups(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="max_distance < bands"):
-        simhash_groups(documents(spark, []), max_distance=6)
+        simhash_groups(documents(spark, []), max_distance=6, bands=6)

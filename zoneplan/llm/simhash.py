@@ -10,6 +10,7 @@ Only points of one cell are compared: first by Manhattan distance, then exactly.
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import combinations, count, islice, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from zoneplan.sources.scratch import materialize
 BITS = 64
 HASH_SEED = 42
 
+# Grids are made fine enough for a point to share its cell with at most this many unrelated ones.
+_CELL_NEIGHBOURS = 128
 _SHINGLES_AT_ONCE = 1 << 15
 _LINKS_AT_ONCE = 500_000
 
@@ -34,7 +37,7 @@ def simhash_groups(
     shingle_words: int = 3,
     max_distance: int = 3,
     segment_bits: int = 2,
-    bands: int = 6,
+    bands: int | None = None,
     tile_rows: int = 512,
 ) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, fingerprint, component_id and kept.
@@ -43,14 +46,15 @@ def simhash_groups(
     is the smallest doc_id reachable by links, and that document is the one kept.
 
     The other settings affect only the cost. Narrow segments give the tightest bound. More ``bands``
-    make more and finer grids: 6 give 20 grids that suit some hundred million distinct texts, and 8
-    give 56 that suit tens of billions. Of a crowded cell, ``tile_rows`` are compared at once.
+    make more and finer grids. By default, 3 bits get 6 bands (20 grids) up to 800 million distinct
+    texts, and 8 (56 grids) at 40 billion. Of a crowded cell, ``tile_rows`` are compared at once.
 
     Null and blank texts have fingerprint zero and link like any other. A repeated row gives its
     result twice. A row without doc_id joins no group: component_id is null and kept is false.
     Other columns are ignored, and no rows give no rows.
     """
-    if BITS % segment_bits or not 0 <= max_distance < bands <= BITS // segment_bits:
+    segments, left_over = divmod(BITS, segment_bits)
+    if left_over or not 0 <= max_distance < (bands or segments) <= segments:
         raise ValueError("segments must divide 64 bits, and max_distance < bands <= segments")
     fingerprint = map_texts("text", partial(_fingerprints, width=shingle_words), "bigint")
     prints = materialize(docs.select("doc_id", fingerprint.alias("bits")), "fingerprints")
@@ -58,6 +62,7 @@ def simhash_groups(
     points = prints.groupBy("bits").agg(F.min("doc_id").alias("node")).dropna()
     points = materialize(points.withColumn("point", _embed("bits", segment_bits)), "points")
 
+    bands = bands or _enough_bands(points.count(), max_distance, segment_bits)
     tiles = _tiles(points, _grids(bands, max_distance, segment_bits), tile_rows)
     by_tile = tiles.repartition("tile").sortWithinPartitions("tile")
     links = by_tile.mapInArrow(partial(_links, max_distance=max_distance), LINKS)
@@ -106,6 +111,15 @@ def _embed(bits: str, segment_bits: int) -> Column:
     return reduce(Column.bitwiseOR, counts)
 
 
+def _enough_bands(n_points: int, max_distance: int, segment_bits: int) -> int:
+    """The fewest bands that leave a grid three of them, and its cells few unrelated points."""
+    axes, same_count = BITS // segment_bits, comb(2 * segment_bits, segment_bits) / 4**segment_bits
+    for bands in range(max_distance + 3, axes):
+        if n_points * same_count ** (axes * (1 - max_distance / bands)) <= _CELL_NEIGHBOURS:
+            return bands
+    return axes
+
+
 def _grids(bands: int, max_distance: int, segment_bits: int) -> list[int]:
     """One bit mask per grid, which selects the axes that its cells are told apart by."""
     masks = [
