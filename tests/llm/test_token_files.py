@@ -1,3 +1,4 @@
+import os
 import zlib
 from itertools import accumulate
 
@@ -7,6 +8,7 @@ import pytest
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from tests.builders import configured
@@ -97,6 +99,20 @@ def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path, tokenizer,
     assert_same_rows(written.groupBy().sum("n_docs", "n_tokens"), [(len(rows), sum(lengths))])
 
 
+def test_a_worker_that_dies_halfway_through_a_file_changes_no_id(spark, tmp_path, tokenizer):
+    class DiesOnce(Tokenizer):
+        def __call__(self, texts):
+            if "last" in texts.to_pylist() and not TaskContext.get().attemptNumber():
+                os._exit(1)
+            return super().__call__(texts)
+
+    docs = documents(spark, enumerate(["a " * 2**20, "last"]))
+    write_tokens(docs, str(tmp_path), DiesOnce(tokenizer.definition, True), 1, block_tokens=1000)
+    assert list(tmp_path.glob(".[0-9a-f]*")), "the first attempt did not get to open its file"
+    stored = read_tokens(spark, str(tmp_path)).drop("ids")
+    assert_same_rows(stored, [(0, 0, 2**20 + 1), (1, 2**20 + 1, 2)])
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     path, text = tokenizer_file("byte_bpe_50k.json"), "Two  Spaces,\nand a line"
     (ids,) = Tokenizer.load(path)(pa.array([text])).to_pylist()

@@ -84,7 +84,7 @@ def owners(bounds: np.ndarray) -> np.ndarray:
 
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each row's elements; 0 for a row without any."""
-    sums = np.zeros(len(bounds) - 1)
+    sums = np.zeros((len(bounds) - 1, *values.shape[1:]))
     filled = np.flatnonzero(np.diff(bounds))
     sums[filled] = np.add.reduceat(values, bounds[filled], dtype=np.float64)
     return sums

@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from zoneplan.llm.batches import bounds_of, run_starts
+from zoneplan.llm.batches import bounds_of, row_sums, run_starts
 from zoneplan.llm.words import as_bytes
 
 _CODE_POINT_BITS = 21
@@ -113,8 +113,8 @@ class Lattice:
 
     def log_likelihoods(self, log_weights: np.ndarray) -> np.ndarray:
         """Per text and weighting, the log of the summed weight of all its segmentations."""
-        running = self.forward(log_weights)[self.cuts].cumsum(axis=0)
-        return np.diff(running[self.cuts.searchsorted(self.bounds)], axis=0)
+        per_segment = self.forward(log_weights)[self.cuts[1:]]
+        return row_sums(per_segment, self.cuts.searchsorted(self.bounds))
 
     def arc_posteriors(self, log_weights: np.ndarray) -> np.ndarray:
         """Under one weight per label, the probability that a text's segmentation takes each arc."""
