@@ -13,9 +13,18 @@ SCHEMAS = {
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
 
+# Spark's own limit of 64 MiB per Arrow batch costs a task several times that outside the heap.
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The file or folder ``<name>.parquet`` in ``data_dir``, read with its declared schema."""
+    """The file or folder ``<name>.parquet`` in ``data_dir``, read with its declared schema.
+
+    Its rows are large, so a session that has set no limit on Arrow batches is given a low one.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
