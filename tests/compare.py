@@ -7,16 +7,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from zoneplan.sources.schemas import TABLE_SCHEMAS
-
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of ``sql`` over the tables in ``data_dir``."""
     with duckdb.connect() as db:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            db.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            db.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = db.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 

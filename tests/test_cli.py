@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.builders import contract, order, write_file, write_warehouse, zone_hour
+from tests.builders import contract, leaf, order, write_file, write_warehouse, zone_hour
 from tests.compare import assert_matches_sql, assert_same_rows
 from zoneplan.cli import main
 from zoneplan.queries import allocation_sql, models_sql, targets_sql
@@ -82,6 +82,28 @@ def test_each_market_may_have_its_own_fleet(spark, tmp_path):
     assert_same_rows(needed, [("ALDER", 12), ("ELM", 5), ("FIR", 0)])
 
 
+def test_the_whole_week_without_preferences(spark, tmp_path):
+    warehouse = write_warehouse(
+        spark,
+        tmp_path,
+        orders_fact=[order("2024-09-02 12:00")],
+        rider_contracts=[contract("2024-09-09 12:00")],
+        market_zones=[("A1", "ALDER", "all", 1)],
+    )
+    # Made-up sheets, one cell of which is deliberately spoiled.
+    (tmp_path / "roster.csv").write_text("line,market,rider,agency\n1,ALDER,17.0,FLEET_A\n")
+    (tmp_path / "shifts.csv").write_text("slot,rider\n5,#REF!\n")
+    run(f"""
+        plan-week --data {tmp_path} --out {tmp_path}/week --agencies FLEET_A --no-preferences
+        --roster {tmp_path}/roster.csv --shifts {tmp_path}/shifts.csv --hours-per-rider 40
+        --zones {warehouse.export_sheet("zone_regions", str(tmp_path))}
+        --fleet-dates 2024-09-08 2024-09-14 --dates 2024-09-01 2024-09-15
+    """)
+    assert_same_rows(sheet(spark, f"{tmp_path}/week/allocation"), [("ALDER", 17, "A1", "greedy")])
+    reported = sheet(spark, f"{tmp_path}/week/*/bad_cells/shift_history")
+    assert_same_rows(reported, [(5, "rider_id", "#REF!")])
+
+
 def test_what_if_on_an_equation_sheet(spark, tmp_path):
     (tmp_path / "sheet.csv").write_text("line,cluster,equation\n1,Quay,y = 0.2 + 0.01 * x\n")
     run(f"what-if --equation-sheet {tmp_path}/sheet.csv --durations 30 42.5 --out {tmp_path}")
@@ -89,10 +111,10 @@ def test_what_if_on_an_equation_sheet(spark, tmp_path):
     assert_same_rows(sheet(spark, f"{tmp_path}/what_if"), expected)
 
 
-def test_retraining_in_the_refresh_and_then_tuning(spark, tmp_path, capsys):
+def test_retraining_tuning_and_renewing_the_model(spark, tmp_path, capsys):
     days = ("2024-04-01", "2024-05-06", "2024-07-22")
     hours = [zone_hour(f"{day} 12:00", ret_mins_sum=20.0, ret_mins_cnt=1.0) for day in days]
-    write_warehouse(spark, tmp_path, zone_hourly=hours)
+    write_warehouse(spark, tmp_path, zone_hourly=hours, ret_model=[(0, [leaf(30.0)])])
     run(f"""
         refresh --data {tmp_path} --out {tmp_path}/months --as-of 2024-07-23 --countries Ulmareth
         --retrain 2023-08-01 2023-12-01 2024-05-30 --settings trees=2
@@ -108,6 +130,15 @@ def test_retraining_in_the_refresh_and_then_tuning(spark, tmp_path, capsys):
     assert '"trees": 1,' in (tmp_path / "model" / "about.json").read_text()
     assert sheet(spark, f"{tmp_path}/tuning").count() == 2
 
+    run(f"""
+        renew-model --data {tmp_path} --out {tmp_path}/models --model {tmp_path}/ret_model.parquet
+        --as-of 2024-07-23 --orders-from 2023-08-01 --dates 2023-12-01 2024-05-30
+        --candidates trees=1
+    """)
+    # June has no labels, so the new model cannot prove itself.
+    scores = spark.read.parquet(f"{tmp_path}/models/*/scores")
+    assert_same_rows(scores.select("new_rmse", "live_model", "ret_pred"), [(None, "saved", 30.0)])
+
 
 def test_a_stream_catches_up_and_stops(spark, tmp_path):
     write_file(tmp_path / "landing" / "0.parquet", "orders_fact", [order("2024-09-02 12:00")])

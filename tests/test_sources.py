@@ -162,6 +162,15 @@ def test_rows_that_stay_are_written_once_and_survive_a_stop_before_their_move(sp
     assert_same_rows(table.read(), [("a", 1, 0), (None, 1, 11), ("b", 1, 12), ("c", 2, 20)])
 
 
+def test_an_upsert_is_finished_even_if_its_state_note_was_cut_off(spark, table):
+    with stopped_at(files, "move"):
+        table.upsert(frame(spark, ROWS, [("a", 1, 0)]))
+    for _ in ("before the move", "after it"):
+        files.write_note(spark, f"{table.path}/_journal/state", "")
+        table.recover()
+        assert_same_rows(table.read(), [("a", 1, 0), (None, 1, 11), ("b", 1, 12), ("c", 2, 20)])
+
+
 def test_a_table_exists_only_once_its_creation_has_finished(spark, tmp_path, monkeypatch):
     keyed = KeyedTable(spark, str(tmp_path), StructType.fromDDL(ROWS), ["key"], "part")
     rows, write = frame(spark, ROWS, [("a", 1, 10), ("c", 2, 20)]), tables.replace_partitions

@@ -37,6 +37,11 @@ def month(spark, tmp_path_factory):
     Alder's line gives 1.8 for its lunches of 40 minutes, and 1.38 for its dinners of 26. Birch
     counts weekdays from Monday, so its proposal of 1.5 misses the target in force unless aligned.
     """
+    # A refit finds Alder's line again in these hours, and no line for any other city.
+    january = [
+        hour("A1", f"01-0{day} 12", aod=(minutes, 1), busy=(tenths, 10))
+        for day, minutes, tenths in [(1, 20, 4), (2, 20, 4), (3, 50, 7), (4, 50, 7)]
+    ]
     june = [
         hour("A1", "06-03 12", aod=(60, 2)),
         hour("A2", "06-03 13", aod=(100, 2)),
@@ -64,7 +69,7 @@ def month(spark, tmp_path_factory):
     return write_warehouse(
         spark,
         tmp_path_factory.mktemp("month"),
-        zone_hourly=june + july + august,
+        zone_hourly=january + june + july + august,
         equations=[(number, *line) for number, line in enumerate(lines.items())],
         city_settings=[city("Alder", "sunday_first"), city("Cedar", "sunday_first")],
         ret_model=[(0, [leaf(20.0)])],
@@ -93,6 +98,13 @@ def month(spark, tmp_path_factory):
             (2, "B1", "Ulmareth", "Birch", 2, 15, 1.0),
             (3, "C1", "Ulmareth", "Cedar", 2, 15, 2.0),
         ],
+        targets.throughput_proposed: [
+            ("A1", "Alder", 2, 12, "Mon", LUNCH, 20.0, 40.0, 0.6, 1.8),
+            ("A1", "Alder", 3, 12, "Tue", LUNCH, 20.0, 40.0, 0.6, 1.8),
+            ("A1", "Alder", 2, 19, "Mon", DINNER, 20.0, 26.0, 0.46, 1.38),
+            ("B1", "Birch", 1, 15, "Mon", OTHER, 20.0, 3.33, 0.5, 1.5),
+            ("C1", "Cedar", 2, 15, "Mon", OTHER, 20.0, None, None, None),
+        ],
         targets.throughput_targets_aligned: [
             (0, "A1", "Ulmareth", "Alder", 2, 12, LUNCH, 1.5, 1.8),
             (0, "A1", "Ulmareth", "Alder", 3, 12, LUNCH, 2.0, 1.8),
@@ -137,6 +149,18 @@ def month(spark, tmp_path_factory):
             ("Alder", DINNER, 2, 1.2, 1.38, 15.0, False, 1),
             ("Cedar", OTHER, 2, 2.0, None, None, False, 1),
         ],
+        targets.monthly_target_review: [
+            ("city", "Alder", None, None, None, 100.0, 1.19, 1.356, None, None, None),
+            ("city", "Birch", None, None, None, 0.0, None, None, None, None, None),
+            ("city", "Cedar", None, None, None, 5.0, 2.0, 0.0, None, None, None),
+            ("cluster", "Alder", LUNCH, "A1", None, 40.0, 1.875, 1.8, None, None, None),
+            ("cluster", "Alder", LUNCH, "A2", None, 20.0, 1.0, 1.8, None, None, None),
+            ("shift", "Alder", LUNCH, None, None, None, 1.5, 1.8, 20.0, True, 1),
+            ("shift", "Alder", DINNER, None, None, None, 1.2, 1.38, 15.0, False, 1),
+            ("weekday", "Alder", LUNCH, None, 2, None, 1.25, 1.8, 44.0, True, 1),
+            ("weekday", "Alder", LUNCH, None, 3, None, 2.0, 1.8, -10.0, False, 1),
+            ("weekday", "Alder", DINNER, None, 2, None, 1.2, 1.38, 15.0, False, 1),
+        ],
         # Riders achieved 2.0 on Monday and 1.0 on Tuesday.
         targets.throughput_backtest: [("Alder", LUNCH, 2, 1.5, 0.75, 0.5)],
     }
