@@ -3,13 +3,10 @@
 from collections.abc import Iterable
 from random import Random
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.builders import frame
-from tests.compare import assert_same_rows
-from zoneplan.llm.corpus import SCHEMAS
 
 DOCS = "doc_id BIGINT, text STRING"
 
@@ -48,12 +45,3 @@ def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = DOCS) ->
     """Rows in several partitions, beside columns whose names clash with the operators' own."""
     clashing = {name: F.lit("in the way") for name in CLASHING}
     return frame(spark, schema, rows).repartition(3).withColumns(clashing)
-
-
-def assert_matches_corpus_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
-    with duckdb.connect() as db:
-        for name in SCHEMAS.keys() & set(sql.replace(")", " ").split()):
-            db.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
-        result = db.execute(sql)
-        names = [column[0] for column in result.description]
-        assert_same_rows(actual.select(names), result.fetchall())

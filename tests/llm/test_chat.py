@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.llm.corpus_data import ODD_TEXTS, documents
 from zoneplan.llm.audits import audit_conversations
-from zoneplan.llm.chat import TEMPLATE_TOKENS, format_conversations
+from zoneplan.llm.chat import TEMPLATE_TOKENS, format_conversations, read_windows
 from zoneplan.llm.corpus import SCHEMAS
 from zoneplan.sources.scratch import materialize
 
@@ -83,6 +83,15 @@ def test_any_conversation_is_read_back_whole(spark, max_tokens, history_turns, s
     assert_same_rows(audit.drop("formatted_chars", "n_windows"), expected)
 
 
+def test_thousands_of_tied_turns_are_never_gathered_into_one_row(spark):
+    rows = [(None, n % 2, "user", f"{n % 2} {n}") for n in range(3000)] + [(1, 0, "user", "apart")]
+    windows = read_windows(format_conversations(documents(spark, rows, TURNS), max_tokens=10**9))
+    *tied, apart = [row.turns for row in windows.orderBy("conv_id", "first_turn").collect()]
+    assert apart == [("user", "apart")] and max(map(len, tied)) < 512
+    texts = [turn.text for turns in tied for turn in turns]
+    assert [text[0] for text in texts] == ["0"] * 1500 + ["1"] * 1500 and len(set(texts)) == 3000
+
+
 def test_no_python_runs_and_no_rows_give_no_windows(spark):
     no_rows = materialize(documents(spark, [], TURNS), "turns")
     audit = audit_conversations(format_conversations(no_rows))

@@ -3,8 +3,8 @@ from random import Random
 
 import pytest
 
-from tests.compare import assert_same_rows
-from tests.llm.corpus_data import ODD_DOCS, assert_matches_corpus_sql, documents, prose
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.llm.corpus_data import ODD_DOCS, documents, prose
 from zoneplan.llm import decontamination, queries
 from zoneplan.llm.decontamination import contamination, drop_contaminated
 from zoneplan.llm.queries_sql import BENCHMARK_CONTAMINATION_SQL
@@ -68,4 +68,4 @@ def test_either_table_may_be_empty(spark):
 
 def test_the_sample_documents(spark, sample_dir):
     found = queries.benchmark_contamination(spark, sample_dir)
-    assert_matches_corpus_sql(found, sample_dir, BENCHMARK_CONTAMINATION_SQL)
+    assert_matches_sql(found, sample_dir, BENCHMARK_CONTAMINATION_SQL)

@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_same_rows
-from tests.llm.corpus_data import assert_matches_corpus_sql, documents
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.llm.corpus_data import documents
 from zoneplan.llm import queries
 from zoneplan.llm.embedding_dedup import embedding_groups, principal_axes
 from zoneplan.llm.queries_sql import EMBEDDING_DUPLICATES_SQL
@@ -25,7 +25,7 @@ def test_clusters_chains_and_odd_vectors_against_all_pairs(spark, tmp_path, tile
     pq.write_table(rows.toArrow(), tmp_path / "embeddings.parquet")
 
     groups = embedding_groups(rows, tile_rows=tile_rows)
-    assert_matches_corpus_sql(groups, str(tmp_path), EMBEDDING_DUPLICATES_SQL)
+    assert_matches_sql(groups, str(tmp_path), EMBEDDING_DUPLICATES_SQL)
 
 
 def test_the_threshold_is_inclusive_at_any_magnitude_and_ids_may_be_odd(spark):
@@ -47,4 +47,4 @@ def test_no_vectors(spark):
 
 def test_the_sample_vectors(spark, sample_dir):
     groups = queries.embedding_duplicates(spark, sample_dir)
-    assert_matches_corpus_sql(groups, sample_dir, EMBEDDING_DUPLICATES_SQL)
+    assert_matches_sql(groups, sample_dir, EMBEDDING_DUPLICATES_SQL)

@@ -20,6 +20,7 @@ _TEXT_ESCAPES = (("\\", "\\b"), ("###", "\\h"), ("</turn>", "\\e"))
 _ROLE_ESCAPES = (*_TEXT_ESCAPES, ("\n", "\\n"))
 
 _LAST_BLOCK = 2**63 - 1
+_MAX_TIES = 1000
 
 
 def format_conversations(
@@ -41,9 +42,9 @@ def format_conversations(
     window), n_repeated (the turns before that one), n_tokens, over_budget, text and loss_spans: the
     start (in code points from 0) and length of the text of each assistant turn that is new.
 
-    A null role or text is empty. Null turns come last, ties go by role and text, and a repeated row
-    is a further turn. Rows without conv_id form one conversation. Other columns are ignored, and no
-    rows give no windows.
+    A null role or text is empty. Null turns come last, and a repeated row is a further turn. Ties
+    go by role and text or, where over a thousand come together, by a hash that spreads them. Rows
+    without conv_id form one conversation. Other columns are ignored, and no rows give no windows.
     """
     if not 0 <= history_turns < section_turns:
         raise ValueError("history_turns must be at least 0 and less than section_turns")
@@ -52,6 +53,7 @@ def format_conversations(
     message = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
+        F.lit(0).alias("part"),
         role.alias("role"),
         text.alias("text"),
         (F.coalesce(length.cast("bigint"), F.lit(0)) + TEMPLATE_TOKENS).alias("tokens"),
@@ -61,6 +63,7 @@ def format_conversations(
         F.coalesce(F.expr(f"turn DIV {section_turns}"), F.lit(_LAST_BLOCK)).alias("block"),
         message.alias("message"),
     )
+    messages = _spread_ties(messages, section_turns)
     sections = _gather(_into_sections(messages, section_turns, history_turns))
     return _render(sections.withColumn("spans", _spans(max_tokens, history_turns)), max_tokens)
 
@@ -88,6 +91,21 @@ def _unescape(text: Column, escapes: tuple) -> Column:
     return _escape(text, tuple(pair[::-1] for pair in reversed(escapes)))
 
 
+def _spread_ties(messages: DataFrame, section_turns: int) -> DataFrame:
+    """Cut the blocks of turn numbers that far more rows share than they have numbers."""
+    sizes = messages.groupBy("conv", "block").count()
+    crowded = materialize(sizes.where(F.col("count") > section_turns + _MAX_TIES), "tied-turns")
+    if crowded.isEmpty():
+        return messages
+    part = F.expr(f"pmod(xxhash64(message.role, message.text), count DIV {section_turns})")
+    turn = F.when(F.col("count").isNotNull(), F.col("message.turn"))
+    return messages.join(crowded, ["conv", "block"], "left").select(
+        "conv",
+        F.struct("block", turn.alias("turn"), part.alias("part")).alias("block"),
+        F.col("message").withField("part", part).alias("message"),
+    )
+
+
 def _into_sections(messages: DataFrame, section_turns: int, history_turns: int) -> DataFrame:
     """Every message in its section, which is named by the position of its first turn.
 
