@@ -61,19 +61,23 @@ def convert_arc(
         "path",
         "offset",
         "payload_digest",
+        F.xxhash64("payload_digest").alias("payload_hash"),
         F.struct(rank.alias("rank"), "record_id", "url", "date").alias("capture"),
     )
     captures = materialize(captures, "captures")
-    originals = captures.groupBy("payload_digest").agg(
-        F.min("capture").alias("original"), F.count("*").alias("copies")
-    )
+    # Most payloads occur once. Counting hashes sets them aside, which is cheaper than sorting.
+    counts = captures.groupBy("payload_hash").count()
+    shared = materialize(counts.where("count > 1"), "shared-payloads")
+    captures = captures.join(shared, "payload_hash", "left_semi")
+    originals = captures.groupBy("payload_digest").agg(F.min("capture").alias("original"))
     revisits = (
-        captures.join(originals.where("copies > 1"), "payload_digest")
+        captures.join(originals, "payload_digest")
         .where("capture.record_id != original.record_id")
         .groupBy("path")
         .agg(F.collect_list(F.struct("offset", "original.*").dropFields("rank")).alias("revisits"))
     )
-    tasks = sources.join(revisits, "path", "left").repartition(max(sources.count(), 1))
+    n_tasks = sources.select(F.spark_partition_id()).distinct().count()
+    tasks = sources.join(revisits, "path", "left").repartition(max(n_tasks, 1))
     convert = partial(_convert, folder=folder, gzip_level=gzip_level)
     converted = materialize(_flat_map(tasks, convert, _CONVERTED), "converted")
     files.mark_complete(spark, folder)

@@ -1,8 +1,8 @@
 """WARC 1.1 records: making the equivalent of an ARC record, and reading records back."""
 
 import re
+import string
 import uuid
-from base64 import b32decode, b32encode
 from collections.abc import Iterator, Mapping
 from hashlib import sha1
 from typing import BinaryIO, NamedTuple
@@ -15,6 +15,10 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 _END_OF_HTTP_HEADERS = re.compile(rb"\n\r?\n|\Z")
 _URI_CHARACTERS = "!#$%&'()*+,/:;=?@[]"
+# The base 32 alphabet of digests. Tables are several times quicker than the standard library here.
+_BASE32 = string.ascii_uppercase + "234567"
+_BASE32_PAIRS = [first + second for first in _BASE32 for second in _BASE32]
+_BASE32_AS_DIGITS = str.maketrans(_BASE32, (string.digits + string.ascii_lowercase)[:32])
 # What ARC files hold in the place of an unknown address or content type.
 _UNKNOWN = ("", "-", "0", "0.0.0.0", "no-type")
 
@@ -100,11 +104,14 @@ def sha1_hex(digest: str | None) -> str | None:
     algorithm, _, value = (digest or "").partition(":")
     if algorithm.lower() != "sha1":
         return None
-    return value.lower() if len(value) == 40 else b32decode(value, casefold=True).hex()
+    if len(value) == 40:
+        return value.lower()
+    return f"{int(value.upper().translate(_BASE32_AS_DIGITS), 32):040x}"
 
 
 def _digest(data: bytes) -> str:
-    return f"sha1:{b32encode(sha1(data).digest()).decode()}"
+    bits = int.from_bytes(sha1(data).digest(), "big")
+    return "sha1:" + "".join([_BASE32_PAIRS[bits >> shift & 1023] for shift in range(150, -1, -10)])
 
 
 def _split_http(content: bytes) -> tuple[bytes, bytes]:
