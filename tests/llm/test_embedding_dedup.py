@@ -48,3 +48,12 @@ def test_no_vectors(spark):
 def test_the_sample_vectors(spark, sample_dir):
     groups = queries.embedding_duplicates(spark, sample_dir)
     assert_matches_sql(groups, sample_dir, EMBEDDING_DUPLICATES_SQL)
+
+
+def test_different_vectors_under_one_id_are_judged_apart(spark):
+    rows = [(1, [1.0, 0.0]), (5, [1.0, 0.1]), (5, [0.0, 1.0]), (7, [0.1, 1.0]), (5, [-1.0, 0.0])]
+    vectors = documents(spark, rows, "vec_id BIGINT, embedding ARRAY<FLOAT>")
+    assert_same_rows(
+        embedding_groups(vectors),
+        [(1, 1, 1, True), (5, 1, 1, False), (5, 1, 5, True), (7, 1, 5, False), (5, 0, 5, True)],
+    )

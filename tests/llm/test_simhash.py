@@ -81,6 +81,24 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     assert_same_rows(kept, docs.where("doc_id IN (2, 7)").distinct())
 
 
+def test_different_texts_under_one_id_are_judged_apart(spark, monkeypatch):
+    monkeypatch.setattr(
+        simhash, "_fingerprints", lambda texts, width: texts.cast(pa.uint64()).view(pa.int64())
+    )
+    far, further = 0xFFFF << 16, 0xFFFF << 40
+    rows = [(2, 0), (5, 1), (5, far), (5, far), (5, further), (9, far + 1)]
+    docs = documents(spark, [(doc, str(bits)) for doc, bits in rows])
+    groups = simhash_groups(docs).select("doc_id", "component_id")
+    assert_same_rows(groups, [(2, 2), (5, 2), (5, 5), (5, 5), (5, 5), (9, 5)])
+    kept = drop_near_duplicates(docs).select("doc_id", "text")
+    assert_same_rows(kept, [(2, "0"), (5, str(far)), (5, str(further))])
+
+
+def test_of_near_copies_under_one_id_only_one_stays(spark):
+    docs = documents(spark, [(1, "a b c"), (1, "A b c"), (1, "a  b c"), (1, "a b c")])
+    assert drop_near_duplicates(docs).count() == 1
+
+
 def test_no_documents_and_impossible_settings(spark):
     assert simhash_groups(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="max_distance < bands"):

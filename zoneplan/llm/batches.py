@@ -18,6 +18,11 @@ def clean_text(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
+def doc_key() -> Column:
+    """Tells documents apart even where their ids are null or repeated; it sorts by id first."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of rows, whose ``sizes`` exceed ``limit`` by at most their last row."""
     firsts = run_starts((np.cumsum(sizes) - sizes) // limit)

@@ -48,6 +48,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links
 
 
+def with_smallest(nodes: DataFrame, links: DataFrame, column: str) -> DataFrame:
+    """``nodes`` (node, ...) with smallest: the lowest value of ``column`` in their component.
+
+    Nodes must be unique, but ``column`` need not be: equal values there connect nothing.
+    """
+    rooted = nodes.join(connected_components(links), "node", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")), "rooted")
+    # Most nodes are alone and need no entry. The rest is saved, so the join can split a large one.
+    sizes = rooted.groupBy("root").agg(F.count("*").alias("size"), F.min(column).alias("smallest"))
+    shared = materialize(sizes.where("size > 1").drop("size"), "components")
+    named = rooted.join(shared, "root", "left").drop("root")
+    return named.withColumn("smallest", F.coalesce("smallest", column))
+
+
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for links in whole_groups(batches, "node"):
         yield pa.record_batch(list(stars(links["node"], links["root"])), ["node", "root"])

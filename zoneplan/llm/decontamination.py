@@ -16,13 +16,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from zoneplan.llm.batches import (
     bounds_of,
     clean_text,
+    doc_key,
     list_array,
     map_texts,
     owners,
@@ -70,7 +71,7 @@ def drop_contaminated(
     """The rows of ``docs`` that ``contamination`` does not call contaminated."""
     verdicts = _verdicts(docs, benchmark, window_words, min_hit_percent)
     rejected = materialize(verdicts.where("contaminated").select("doc"), "contaminated")
-    return docs.join(rejected, _doc_key() == rejected["doc"], "left_anti")
+    return docs.join(rejected, doc_key() == rejected["doc"], "left_anti")
 
 
 @dataclass(frozen=True)
@@ -108,18 +109,13 @@ class _ShingleFilter:
         return at[order], hashes[order]
 
 
-def _doc_key() -> Column:
-    """Tells documents apart even where their ids are null or repeated."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-
-
 def _verdicts(
     docs: DataFrame, benchmark: DataFrame, window_words: int, min_hit_percent: float
 ) -> DataFrame:
     windows = materialize(_windows(benchmark, window_words), "windows")
     prefixes = materialize(_rarest_shingles(windows, docs), "prefixes")
     probe = partial(_probe, wanted=_ShingleFilter.of(prefixes), reach=window_words)
-    probed = docs.select(_doc_key().alias("doc"), map_texts("text", probe, _PROBED).alias("found"))
+    probed = docs.select(doc_key().alias("doc"), map_texts("text", probe, _PROBED).alias("found"))
     probed = materialize(probed.select("doc", "found.*"), "probes")
 
     hits = _coverage(_occurrences(probed, prefixes), windows)

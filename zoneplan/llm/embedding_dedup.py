@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneplan.llm.components import connected_components, stars
+from zoneplan.llm.components import stars, with_smallest
 from zoneplan.llm.ordering import with_total_before
 from zoneplan.sources.scratch import materialize
 
@@ -38,8 +38,8 @@ def embedding_groups(
     one kept. A task holds two tiles of ``tile_rows`` vectors; larger tiles mean less shuffling.
 
     Vectors that are null, empty or zero, hold a null or non-finite component, or have no vec_id
-    link with nothing, nor do vectors of different lengths. A repeated row links with its copy.
-    Other columns are ignored, and no rows give no rows.
+    link with nothing, nor do vectors of different lengths. A repeated row links with its copy, and
+    other vectors under its id are judged apart. Other columns are ignored; no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -49,23 +49,23 @@ def embedding_groups(
     )
     rows = vectors.select("vec_id", F.when(usable, F.col("embedding")).alias("embedding"))
     rows = rows.withColumn("content", F.unhex(F.sha2(F.col("embedding").cast("string"), 256)))
-    # Copies become one weighted vector, named by their smallest id, before anything is compared.
+    # Copies become one weighted vector before anything is compared.
     distinct = rows.dropna(subset="content").groupBy("content")
     distinct = distinct.agg(
-        F.min("vec_id").cast("bigint").alias("node"),
+        F.min("vec_id").alias("first"),
         F.count("*").alias("copies"),
         F.first("embedding").alias("embedding"),
     )
     distinct = materialize(distinct, "vectors")
 
-    found = materialize(_compare(distinct.drop("content"), threshold, tile_rows), "neighbours")
-    roots = connected_components(found.select("node", "root").where("root < node"))
-    groups = (
-        distinct.select("content", "node", "copies")
-        .join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-        .join(roots, "node", "left")
-    )
-    component = F.coalesce("root", "node", "vec_id").cast("bigint")
+    axes = principal_axes(distinct)
+    tiled = _into_tiles(distinct, axes, tile_rows)
+    found = materialize(_compare(tiled, axes, threshold), "neighbours")
+    links = found.select("node", "root").where("root < node")
+    degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    nodes = tiled.select("node", "content", "first", "copies").join(degrees, "node", "left")
+    groups = with_smallest(nodes, links, "first")
+    component = F.coalesce("smallest", "vec_id").cast("bigint")
     return rows.join(groups, "content", "left").select(
         "vec_id",
         F.expr("coalesce(n_links, 0) + coalesce(copies - 1, 0)").alias("n_links"),
@@ -135,23 +135,27 @@ class _Block:
         return self.rows[mine[i]], other.rows[theirs[j]]
 
 
-def _compare(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """Per pair of tiles and linked node: its links there, and the smallest node they lead to."""
-    axes = principal_axes(distinct)
+def _into_tiles(distinct: DataFrame, axes: np.ndarray, tile_rows: int) -> DataFrame:
+    """The vectors with their rank on the first axis, which names them as a node, and their tile."""
 
     @F.arrow_udf("double")
     def on_first_axis(embeddings: pa.Array) -> pa.Array:
         return pa.array(_unit(_matrix(embeddings, len(axes))) @ axes[:, 0])
 
+    placed = distinct.withColumn("lead", on_first_axis("embedding"))
+    ranked = with_total_before(placed, ["lead", "content"], F.lit(1), "node")
+    return materialize(ranked.withColumn("tile", F.expr(f"node DIV {tile_rows}")), "tiles")
+
+
+def _compare(tiled: DataFrame, axes: np.ndarray, threshold: float) -> DataFrame:
+    """Per pair of tiles and linked node: its links there, and the smallest node they lead to."""
+
     def compare_tiles(key: tuple, table: pa.Table) -> pa.Table:
         return _links_between(table, key[0].as_py(), key[1].as_py(), axes, threshold)
 
-    placed = distinct.withColumn("lead", on_first_axis("embedding"))
-    ranked = with_total_before(placed, ["lead", "node"], F.lit(1), "rank")
-    tiled = materialize(ranked.withColumn("tile", F.expr(f"rank DIV {tile_rows}")), "tiles")
     meetings = _meetings(tiled, reach=sqrt(2 - 2 * threshold + 2 * _SLACK))
     # The work per row is high, so the tasks are counted by meetings and not by their bytes.
-    tasks = min(meetings.count() + 1, 16 * distinct.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(meetings.count() + 1, 16 * tiled.sparkSession.sparkContext.defaultParallelism)
     return (
         tiled.select("tile", "node", "copies", "embedding")
         .join(meetings, "tile")

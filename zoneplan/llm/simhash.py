@@ -18,13 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from zoneplan.llm.batches import map_texts, whole_groups
-from zoneplan.llm.components import LINKS, connected_components, stars
+from zoneplan.llm.batches import doc_key, map_texts, whole_groups
+from zoneplan.llm.components import LINKS, stars, with_smallest
 from zoneplan.llm.words import as_bytes
 from zoneplan.sources.scratch import materialize
 
 BITS = 64
 HASH_SEED = 42
+SHINGLE_WORDS = 3
+MAX_DISTANCE = 3
+SEGMENT_BITS = 2
+TILE_ROWS = 512
 
 # Grids are made fine enough for a point to share its cell with at most this many unrelated ones.
 _CELL_NEIGHBOURS = 128
@@ -34,11 +38,11 @@ _LINKS_AT_ONCE = 500_000
 
 def simhash_groups(
     docs: DataFrame,
-    shingle_words: int = 3,
-    max_distance: int = 3,
-    segment_bits: int = 2,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    segment_bits: int = SEGMENT_BITS,
     bands: int | None = None,
-    tile_rows: int = 512,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, fingerprint, component_id and kept.
 
@@ -50,37 +54,61 @@ def simhash_groups(
     texts, and 8 (56 grids) at 40 billion. Of a crowded cell, ``tile_rows`` are compared at once.
 
     Null and blank texts have fingerprint zero and link like any other. A repeated row gives its
-    result twice. A row without doc_id joins no group: component_id is null and kept is false.
-    Other columns are ignored, and no rows give no rows.
+    result twice, and different texts under one id are judged apart. A row without doc_id joins no
+    group: component_id is null and kept is false. Other columns are ignored; no rows give no rows.
     """
+    grouped = _grouped(docs, shingle_words, max_distance, segment_bits, bands, tile_rows)
+    component = F.when(F.col("doc.doc_id").isNotNull(), F.col("smallest.doc_id"))
+    return grouped.select(
+        "doc.doc_id",
+        F.lower(F.lpad(F.hex("bits"), BITS // 4, "0")).alias("fingerprint"),
+        component.alias("component_id"),
+        F.coalesce(component == F.col("doc.doc_id"), F.lit(False)).alias("kept"),
+    )
+
+
+def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
+    """One unchanged row of ``docs`` per group of ``simhash_groups``, with the same settings.
+
+    It is a row with the group's smallest doc_id, even where that row is repeated or that id has
+    several texts; a hash chooses among those. Rows without doc_id are in no group, and go.
+    """
+    firsts = _grouped(docs, **settings).where("doc = smallest").groupBy("doc").count()
+    firsts = materialize(firsts, "kept")
+
+    def rows_of(keys: DataFrame) -> DataFrame:
+        return docs.join(keys, doc_key() == keys["doc"], "left_semi")
+
+    # Only repeated rows have to meet their copies; all other texts just pass the join.
+    repeated = rows_of(firsts.where("count > 1")).dropDuplicates(["doc_id", "text"])
+    return rows_of(firsts.where("count = 1")).union(repeated)
+
+
+def _grouped(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    segment_bits: int = SEGMENT_BITS,
+    bands: int | None = None,
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """Per row, its key (doc), its fingerprint (bits) and the smallest key of its group."""
     segments, left_over = divmod(BITS, segment_bits)
     if left_over or not 0 <= max_distance < (bands or segments) <= segments:
         raise ValueError("segments must divide 64 bits, and max_distance < bands <= segments")
     fingerprint = map_texts("text", partial(_fingerprints, width=shingle_words), "bigint")
-    prints = materialize(docs.select("doc_id", fingerprint.alias("bits")), "fingerprints")
-    # Copies become one point, named by their smallest id, before anything is compared.
-    points = prints.groupBy("bits").agg(F.min("doc_id").alias("node")).dropna()
+    prints = docs.select(doc_key().alias("doc"), fingerprint.alias("bits"))
+    prints = materialize(prints, "fingerprints")
+    # Copies become one point before anything is compared. Its fingerprint names it in the links.
+    points = prints.where("doc.doc_id IS NOT NULL").groupBy("bits").agg(F.min("doc").alias("first"))
     points = materialize(points.withColumn("point", _embed("bits", segment_bits)), "points")
 
     bands = bands or _enough_bands(points.count(), max_distance, segment_bits)
     tiles = _tiles(points, _grids(bands, max_distance, segment_bits), tile_rows)
-    by_tile = tiles.repartition("tile").sortWithinPartitions("tile")
+    by_tile = tiles.repartition("tile").sortWithinPartitions("tile").selectExpr("*", "bits AS node")
     links = by_tile.mapInArrow(partial(_links, max_distance=max_distance), LINKS)
-    groups = points.join(connected_components(links), "node", "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "node"))
-    return prints.join(groups, "bits", "left").select(
-        "doc_id",
-        F.lower(F.lpad(F.hex("bits"), BITS // 4, "0")).alias("fingerprint"),
-        component.alias("component_id"),
-        F.coalesce(component == F.col("doc_id"), F.lit(False)).alias("kept"),
-    )
-
-
-def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
-    """One row of ``docs`` per group of ``simhash_groups``, even where that row is repeated."""
-    kept = simhash_groups(docs, **settings).where("kept").select("doc_id")
-    survivors = docs.join(kept, "doc_id", "left_semi")
-    return survivors.dropDuplicates(["doc_id"]).select(docs.columns)
+    groups = with_smallest(points.selectExpr("bits AS node", "first"), links, "first")
+    return prints.join(groups.selectExpr("node AS bits", "smallest"), "bits", "left")
 
 
 def _fingerprints(texts: pa.Array, width: int) -> pa.Array:
@@ -143,7 +171,6 @@ def _tiles(points: DataFrame, grids: list[int], tile_rows: int) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select(
             F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
-            F.col("node").cast("bigint"),
             "point",
             "bits",
         )
