@@ -92,6 +92,17 @@ def test_thousands_of_tied_turns_are_never_gathered_into_one_row(spark):
     assert [text[0] for text in texts] == ["0"] * 1500 + ["1"] * 1500 and len(set(texts)) == 3000
 
 
+def test_thousands_of_copies_of_one_turn_are_spread_and_all_kept(spark):
+    rows = [(1, 0, "system", "rules"), *[(1, 300, "assistant", "again")] * 3000]
+    rows += [(1, 301, "user", "stop"), (1, 900, "user", "bye")]
+    windows = read_windows(format_conversations(documents(spark, rows, TURNS), max_tokens=10**9))
+    windows = windows.orderBy("first_turn").collect()
+    assert max(len(window.turns) for window in windows) < 512
+    assert [turn for window in windows for turn in window.turns] == [row[2:] for row in rows]
+    assert "".join(window.loss_text for window in windows) == "again" * 3000
+    assert all(window.text.startswith("### system\nrules") for window in windows)
+
+
 def test_no_python_runs_and_no_rows_give_no_windows(spark):
     no_rows = materialize(documents(spark, [], TURNS), "turns")
     audit = audit_conversations(format_conversations(no_rows))

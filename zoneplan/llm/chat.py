@@ -97,13 +97,24 @@ def _spread_ties(messages: DataFrame, section_turns: int) -> DataFrame:
     crowded = materialize(sizes.where(F.col("count") > section_turns + _MAX_TIES), "tied-turns")
     if crowded.isEmpty():
         return messages
-    part = F.expr(f"pmod(xxhash64(message.role, message.text), count DIV {section_turns})")
-    turn = F.when(F.col("count").isNotNull(), F.col("message.turn"))
-    return messages.join(crowded, ["conv", "block"], "left").select(
-        "conv",
-        F.struct("block", turn.alias("turn"), part.alias("part")).alias("block"),
-        F.col("message").withField("part", part).alias("message"),
+    # Copies of one row hash alike, so they are counted and dealt out in runs of a section each.
+    run = F.explode(F.expr(f"sequence(0, (copies - 1) DIV {section_turns})"))
+    part = f"pmod(xxhash64(message.role, message.text), count DIV {section_turns}) + run"
+    runs = (
+        messages.join(crowded, ["conv", "block"])
+        .groupBy("conv", "block", "count", "message")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("run", run)
+        .withColumn("message", F.col("message").withField("part", F.expr(part)))
     )
+    copy = F.expr(f"explode(sequence(1, least(copies - run * {section_turns}, {section_turns})))")
+    # A run is one small row that stands for many, so its bytes must not decide on the tasks.
+    tasks = messages.sparkSession.sparkContext.defaultParallelism
+    tied = materialize(runs, "tied-runs").repartition(tasks).withColumn("copy", copy)
+    untied = messages.join(crowded, ["conv", "block"], "left_anti")
+    return tied.selectExpr(
+        "conv", "struct(block, message.turn, message.part) AS block", "message"
+    ).union(untied.selectExpr("conv", "struct(block, NULL AS turn, NULL AS part)", "message"))
 
 
 def _into_sections(messages: DataFrame, section_turns: int, history_turns: int) -> DataFrame:
