@@ -29,10 +29,10 @@ def test_windows_keep_the_system_turn_and_mask_repeated_answers(spark):
 
     # The turns have 7, 6, 6, 6, 7, 35 and 6 tokens.
     assert [tuple(row) for row in windows.orderBy("first_turn").collect()] == [
-        (9, 0, 0, 25, False, system + q1 + a1 + q2, answer(system + q1, "a1")),
-        (9, 4, 3, 26, False, system + a1 + q2 + a2, answer(system + a1 + q2, "a 2")),
-        (9, 5, 1, 42, True, system + long, []),
-        (9, 6, 1, 13, False, system + a3, answer(system, "a3")),
+        (9, 0, 0, 25, False, system + q1 + a1 + q2, answer(system + q1, "a1"), None),
+        (9, 4, 3, 26, False, system + a1 + q2 + a2, answer(system + a1 + q2, "a 2"), None),
+        (9, 5, 1, 42, True, system + long, [], None),
+        (9, 6, 1, 13, False, system + a3, answer(system, "a3"), None),
     ]
 
 

@@ -31,27 +31,34 @@ def audit_captures(records: DataFrame, page_id: Column) -> DataFrame:
 def audit_conversations(windows: DataFrame) -> DataFrame:
     """Per conversation, counts and SHA-256 digests of the turns and loss text in its windows.
 
-    A digest covers a whole conversation, so here, unlike in formatting, each must fit into a row.
+    A conversation of one section is digested in the task that formatted it. Only the texts of long
+    ones move again; a digest covers the whole, so here, unlike in formatting, each must fit a row.
     """
     lines = F.expr(r"transform(turns, turn -> turn.role || '\n' || turn.text || '\n')")
     part = F.struct("first_turn", F.concat_ws("", lines).alias("transcript"), "loss_text")
-    loss_text = F.concat_ws("", "parts.loss_text")
+    loss_text, is_whole = F.concat_ws("", "parts.loss_text"), F.col("section").isNull()
+    digests = F.struct(
+        F.sha2(F.concat_ws("", "parts.transcript"), 256).alias("turns_sha256"),
+        F.length(loss_text).cast("bigint").alias("loss_chars"),
+        F.sha2(loss_text, 256).alias("loss_sha256"),
+    )
     return (
         read_windows(windows)
-        .groupBy("conv_id")
+        .groupBy("conv_id", "section")
         .agg(
             F.sum(F.size("turns")).alias("n_turns"),
             F.sum(F.length("text")).alias("formatted_chars"),
             F.count("*").alias("n_windows"),
             F.sort_array(F.collect_list(part)).alias("parts"),
         )
-        .select(
-            "conv_id",
-            "n_turns",
-            F.sha2(F.concat_ws("", "parts.transcript"), 256).alias("turns_sha256"),
-            F.length(loss_text).cast("bigint").alias("loss_chars"),
-            F.sha2(loss_text, 256).alias("loss_sha256"),
-            "formatted_chars",
-            "n_windows",
+        .withColumn("digests", F.when(is_whole, digests))
+        .withColumn("parts", F.when(~is_whole, F.col("parts")))
+        .groupBy("conv_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_windows")),
+            F.first("digests").alias("digests"),
+            F.sort_array(F.flatten(F.collect_list("parts"))).alias("parts"),
         )
+        .withColumn("digests", F.coalesce("digests", digests))
+        .select("conv_id", "n_turns", "digests.*", "formatted_chars", "n_windows")
     )

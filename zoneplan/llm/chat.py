@@ -19,6 +19,7 @@ TEMPLATE_TOKENS = 5
 _TEXT_ESCAPES = (("\\", "\\b"), ("###", "\\h"), ("</turn>", "\\e"))
 _ROLE_ESCAPES = (*_TEXT_ESCAPES, ("\n", "\\n"))
 
+_WORD_OR_MARK = r"(?U)\w+|[^\w\s]"
 _LAST_BLOCK = 2**63 - 1
 _MAX_TIES = 1000
 
@@ -39,8 +40,9 @@ def format_conversations(
     starts about every ``section_turns`` turns, which spreads a long conversation over many tasks.
 
     The columns are conv_id, first_turn (the position from 0 of the first turn that is new in this
-    window), n_repeated (the turns before that one), n_tokens, over_budget, text and loss_spans: the
-    start (in code points from 0) and length of the text of each assistant turn that is new.
+    window), n_repeated (the turns before that one), n_tokens, over_budget, text, loss_spans (the
+    start, in code points from 0, and length of the text of each assistant turn that is new) and
+    section (where its section of a long conversation starts; null if there is only one).
 
     A null role or text is empty. Null turns come last, and a repeated row is a further turn. Ties
     go by role and text or, where over a thousand come together, by a hash that spreads them. Rows
@@ -49,14 +51,15 @@ def format_conversations(
     if not 0 <= history_turns < section_turns:
         raise ValueError("history_turns must be at least 0 and less than section_turns")
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    length = F.regexp_count(text, F.lit(r"(?U)\w+|[^\w\s]")) if tokens is None else tokens
+    # Words are counted only once a turn is in its section, not in every pass over the rows.
+    length = F.lit(None) if tokens is None else F.coalesce(tokens, F.lit(0))
     message = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
         F.lit(0).alias("part"),
         role.alias("role"),
         text.alias("text"),
-        (F.coalesce(length.cast("bigint"), F.lit(0)) + TEMPLATE_TOKENS).alias("tokens"),
+        length.cast("bigint").alias("tokens"),
     )
     messages = rows.select(
         F.struct("conv_id").alias("conv"),
@@ -120,7 +123,7 @@ def _spread_ties(messages: DataFrame, section_turns: int) -> DataFrame:
 def _into_sections(messages: DataFrame, section_turns: int, history_turns: int) -> DataFrame:
     """Every message in its section, which is named by the position of its first turn.
 
-    Only turn counts decide on sections, and only long conversations have any but section 0. A later
+    Only turn counts decide on sections, and the only one of a short conversation is null. A later
     section also gets copies of the system turn and of the last turns before it, marked as carried.
     """
     per_conv = Window.partitionBy("conv")
@@ -137,7 +140,7 @@ def _into_sections(messages: DataFrame, section_turns: int, history_turns: int)
     blocks = materialize(blocks.select("conv", "block", "section", "following"), "long-chats")
 
     own = messages.join(blocks, ["conv", "block"], "left").selectExpr(
-        "conv", "coalesce(section, 0) AS section", "message", "string(NULL) AS carried"
+        "conv", "section", "message", "string(NULL) AS carried"
     )
     continued = messages.join(blocks.where("following > 0"), ["conv", "block"])
     latest_first = Window.partitionBy("conv", "section").orderBy(F.desc("message"))
@@ -159,32 +162,38 @@ def _into_sections(messages: DataFrame, section_turns: int, history_turns: int)
 
 def _gather(placed: DataFrame) -> DataFrame:
     """A row per section: its turns written out, with prefix sums of tokens and characters."""
-    in_order = Window.partitionBy("conv", "section").orderBy("message")
+    in_order = Window.partitionBy("conv_id", "section").orderBy("message")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     head = F.concat(F.lit(TURN_START), _escape(F.col("message.role"), _ROLE_ESCAPES), F.lit("\n"))
     written = F.concat(head, _escape(F.col("message.text"), _TEXT_ESCAPES), F.lit(TURN_END))
-    is_system = "carried = 'system' OR (section = 0 AND turn.pos = 0 AND message.role = 'system')"
+    counted = F.regexp_count("message.text", F.lit(_WORD_OR_MARK))
+    tokens = F.coalesce("message.tokens", counted) + TEMPLATE_TOKENS
+    is_first = "coalesce(section, 0) + turn.pos = 0"
+    is_system = f"carried = 'system' OR ({is_first} AND message.role = 'system')"
     turn = F.struct(
         (F.row_number().over(in_order) - 1).alias("pos"),
-        F.coalesce(F.sum("message.tokens").over(earlier), F.lit(0)).alias("tokens_before"),
+        F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("tokens_before"),
         F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("chars_before"),
         (F.col("message.role") == "assistant").alias("is_target"),
-        "message.tokens",
+        "tokens",
         "chars",
         "head_chars",
         "written",
     )
     return (
-        placed.withColumns({"written": written, "head_chars": F.length(head)})
+        placed.select("conv.conv_id", "section", "message", "carried")
+        .repartition("conv_id", "section")
+        .withColumns({"written": written, "head_chars": F.length(head), "tokens": tokens})
         .withColumn("chars", F.length("written"))
         .withColumn("turn", turn)
-        .groupBy("conv", "section")
+        .groupBy("conv_id", "section")
         .agg(
             F.sort_array(F.collect_list("turn")).alias("turns"),
             F.count("carried").cast("int").alias("n_carried"),
             F.expr(f"int(count_if({is_system}))").alias("n_system"),
         )
         .withColumn("system_tokens", F.expr("n_system * turns[0].tokens"))
+        .withColumn("turns_before", F.coalesce("section", F.lit(0)))
     )
 
 
@@ -198,7 +207,7 @@ def _spans(max_tokens: int, history_turns: int) -> Column:
     return F.expr(
         f"""aggregate(
             filter(turns, turn -> turn.pos >= greatest(n_system, n_carried)),
-            slice(array(named_struct('lead', n_system, 'first', 0)), 1, int(section = 0)),
+            slice(array(named_struct('lead', n_system, 'first', 0)), 1, int(turns_before = 0)),
             (spans, turn) -> IF(
                 size(spans) > 0 AND {fits_from("element_at(spans, -1).lead")},
                 spans,
@@ -233,12 +242,13 @@ def _render(sections: DataFrame, max_tokens: int) -> DataFrame:
         sections.withColumn("opening", F.expr("repeat(turns[0].written, n_system)"))
         .select("*", F.inline(F.expr(windows)))
         .select(
-            "conv.conv_id",
-            F.expr("section + first - n_carried").alias("first_turn"),
+            "conv_id",
+            F.expr("turns_before + first - n_carried").alias("first_turn"),
             F.expr("IF(first = 0, 0, n_system + first - body[0].pos)").alias("n_repeated"),
             n_tokens.alias("n_tokens"),
             (n_tokens > max_tokens).alias("over_budget"),
             F.concat("opening", F.array_join("body.written", "")).alias("text"),
             F.expr(loss_spans).alias("loss_spans"),
+            "section",
         )
     )
