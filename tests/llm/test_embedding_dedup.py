@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpus_data import documents
-from zoneplan.llm import queries
+from zoneplan.llm import embedding_dedup, queries
 from zoneplan.llm.embedding_dedup import embedding_groups, principal_axes
 from zoneplan.llm.queries_sql import EMBEDDING_DUPLICATES_SQL
 
@@ -52,8 +52,14 @@ def test_the_sample_vectors(spark, sample_dir):
 
 def test_different_vectors_under_one_id_are_judged_apart(spark):
     rows = [(1, [1.0, 0.0]), (5, [1.0, 0.1]), (5, [0.0, 1.0]), (7, [0.1, 1.0]), (5, [-1.0, 0.0])]
-    vectors = documents(spark, rows, "vec_id BIGINT, embedding ARRAY<FLOAT>")
+    vectors = documents(spark, rows, VECTORS)
     assert_same_rows(
         embedding_groups(vectors),
         [(1, 1, 1, True), (5, 1, 1, False), (5, 1, 5, True), (7, 1, 5, False), (5, 0, 5, True)],
     )
+
+
+def test_tiles_are_as_few_as_the_cores_and_the_memory_allow():
+    assert embedding_dedup._tile_rows(40_000, width=64, cores=8) == 10_000
+    assert embedding_dedup._tile_rows(10**8, width=64, cores=8) == 65_536
+    assert embedding_dedup._tile_rows(10**8, width=4096, cores=8) == 1024

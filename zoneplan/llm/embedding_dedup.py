@@ -10,7 +10,7 @@ that grows with the square of the distinct vectors where these spread evenly in
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise, product
-from math import sqrt
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +26,19 @@ from zoneplan.sources.scratch import materialize
 _SLACK = 1e-9
 _STAGES = 4
 _BLOCK_ROWS = 512
+# Components in a tile. Two tiles, each plain and rotated in double precision, then take 128 MiB.
+_TILE_VALUES = 1 << 22
 
 
 def embedding_groups(
-    vectors: DataFrame, threshold: float = 0.95, tile_rows: int = 8192
+    vectors: DataFrame, threshold: float = 0.95, tile_rows: int | None = None
 ) -> DataFrame:
     """For each row of ``vectors`` (vec_id, embedding): vec_id, n_links, component_id and kept.
 
     Rows link if their cosine, in double precision, is ``threshold`` or more. n_links counts the
     other rows linked directly; component_id is the smallest vec_id reachable, and that row is the
     one kept. A task holds two tiles of ``tile_rows`` vectors; larger tiles mean less shuffling.
+    By default they are as large as 128 MiB allow, while every core still gets a pair of them.
 
     Vectors that are null, empty or zero, hold a null or non-finite component, or have no vec_id
     link with nothing, nor do vectors of different lengths. A repeated row links with its copy, and
@@ -59,7 +62,8 @@ def embedding_groups(
     distinct = materialize(distinct, "vectors")
 
     axes = principal_axes(distinct)
-    tiled = _into_tiles(distinct, axes, tile_rows)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    tiled = _into_tiles(distinct, axes, tile_rows or _tile_rows(distinct.count(), len(axes), cores))
     found = materialize(_compare(tiled, axes, threshold), "neighbours")
     links = found.select("node", "root").where("root < node")
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -135,6 +139,12 @@ class _Block:
         return self.rows[mine[i]], other.rows[theirs[j]]
 
 
+def _tile_rows(n_vectors: int, width: int, cores: int) -> int:
+    """Each vector is shuffled once per tile, so there are no more tiles than it takes."""
+    for_all_cores = max(ceil(n_vectors / ceil(sqrt(2 * cores))), _BLOCK_ROWS)
+    return min(for_all_cores, ceil(_TILE_VALUES / width))
+
+
 def _into_tiles(distinct: DataFrame, axes: np.ndarray, tile_rows: int) -> DataFrame:
     """The vectors with their rank on the first axis, which names them as a node, and their tile."""
 
