@@ -99,6 +99,16 @@ def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path, tokenizer,
     assert_same_rows(written.groupBy().sum("n_docs", "n_tokens"), [(len(rows), sum(lengths))])
 
 
+def test_rows_without_an_id_are_written_by_many_tasks(spark, tmp_path, tokenizer, library_ids):
+    texts = sorted(prose(n, 30) for n in range(200))
+    docs = documents(spark, [(None, text) for text in texts])
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        written = write_tokens(docs, str(tmp_path), tokenizer, 1).collect()
+    assert max(file.n_docs for file in written) < 50
+    stored = read_tokens(spark, str(tmp_path)).orderBy("start").collect()
+    assert [row.ids for row in stored] == [[*library_ids(text), 1] for text in texts]
+
+
 def test_a_worker_that_dies_halfway_through_a_file_changes_no_id(spark, tmp_path, tokenizer):
     class DiesOnce(Tokenizer):
         def __call__(self, texts):

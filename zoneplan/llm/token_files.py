@@ -36,6 +36,7 @@ _MAGIC = b"TOK1"
 _HEADER = struct.Struct("<4s6I")
 _CHECKSUM = struct.Struct("<I")
 _BLOCKS_PER_TASK = 4
+_RANGE_KEY_CHARS = 64
 
 
 class DamagedBlock(ValueError):
@@ -73,7 +74,9 @@ def write_tokens(
         yield pa.RecordBatch.from_pylist([summary])
 
     rows = docs.select(F.col("doc_id").cast("bigint"), clean_text("text").alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # Ranges may also end within an id that very many rows share, at the openings of their texts.
+    ranges = rows.repartitionByRange("doc_id", F.left("text", F.lit(_RANGE_KEY_CHARS)))
+    ordered = ranges.sortWithinPartitions("doc_id", "text")
     columns = "path STRING, n_docs BIGINT, n_tokens BIGINT, n_bytes BIGINT"
     written = materialize(ordered.mapInArrow(write_range, columns), "token-files")
     files.mark_complete(spark, uri)
