@@ -91,3 +91,10 @@ def test_a_sample_keeps_its_bounds_per_label_whatever_the_layout(spark):
     assert (drawn.count("rare"), drawn.count("0")) == (3, 10) and 30 < drawn.count("1") <= 50
     assert sample.population == {"rare": 3, "0": 498, "1": 499}
     assert draw_sample(docs.coalesce(1), labels, bound).rows == sample.rows
+
+
+def test_an_id_with_many_texts_gives_a_sample_only_one(spark):
+    docs = documents(spark, [*((1, f"{n:03}") for n in range(500)), (2, None), (3, "other")])
+    labels = frame(spark, "doc_id BIGINT, label STRING", [(1, "a"), (2, "a"), (3, "a")])
+    sample = draw_sample(docs, labels, SampleBound())
+    assert sorted(sample.column("text").to_pylist()) == ["", "499", "other"]

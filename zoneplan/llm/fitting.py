@@ -40,6 +40,7 @@ def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Sampl
 
     Hashes decide what is drawn, so the layout of the tables does not matter. Ids are drawn before
     any text is read. Rows with a null id or label are not drawn, and copies of a text count once.
+    An id with several texts gives only the last in text order, so that it cannot break the bound.
     """
     labels = labels.dropna(subset="label").join(docs.select("doc_id"), "doc_id", "left_semi")
     population = dict(labels.groupBy("label").count().take(MAX_LABELS + 1))
@@ -50,8 +51,9 @@ def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Sampl
 
     ticket = F.pmod(F.xxhash64("doc_id", "label"), _by_label(population))
     ids = materialize(labels.where(ticket < bound.texts).distinct().repartition(1), "sample-ids")
-    texts = docs.select("doc_id", "text").join(ids, "doc_id").drop("doc_id")
-    texts = texts.withColumn("text", clean_text("text")).distinct()
+    texts = docs.select("doc_id", "text").join(ids, "doc_id").groupBy(ids.columns)
+    texts = texts.agg(F.max(clean_text("text")).alias("text"))
+    texts = texts.select("text", *ids.drop("doc_id").columns).distinct()
     texts = materialize(texts.withColumn("draw", F.xxhash64(*texts.columns)), "sample")
 
     sizes = texts.select("label", "draw", F.octet_length("text").alias("size")).toArrow()
