@@ -7,6 +7,7 @@ from zoneplan.llm.corpus import read_table, tokenizer_file
 from zoneplan.llm.decontamination import contamination
 from zoneplan.llm.embedding_dedup import embedding_groups
 from zoneplan.llm.language import LanguageModel, identify_languages, train_languages
+from zoneplan.llm.lexical_search import rank_documents
 from zoneplan.llm.piece_model import PieceModel
 from zoneplan.llm.pieces import encode_pieces
 from zoneplan.llm.quality import MIN_SCORE, QualityModel, score_quality, train_quality
@@ -14,6 +15,7 @@ from zoneplan.llm.simhash import simhash_groups
 from zoneplan.llm.token_files import read_tokens, write_tokens
 from zoneplan.llm.tokenizer import Tokenizer
 from zoneplan.llm.toxicity import score_toxicity, train_on_documents
+from zoneplan.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, learn_templates
 from zoneplan.sources.scratch import scratch_dir
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -26,6 +28,15 @@ TOXICITY_FOLD = (3, 1)
 QUALITY_FOLD = (5, 0)
 LANGUAGE_FOLD = (4, 2)
 
+URL_RULES = (
+    UrlRule(BLOCK, "net"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
+# Words of gambling, adult and spam pages. Innocent pages have them too, so they are a noisy label.
+SUSPECT_WORDS = "adult bets betting casino escort gambling poker porn spam viagra xxx".split()
+
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint over 3-word shingles, and its group at 3 differing bits."""
@@ -88,6 +99,24 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by BM25."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, benchmark)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow each page's URL: by ``URL_RULES``, or else by its path template.
+
+    A page that mentions a suspect word is labelled bad. That alone blocks nothing: a template is
+    rejected only if at least four fifths of its pages are, after smoothing.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    suspect = F.col("html").rlike(rf"(?i)\b(?:{'|'.join(SUSPECT_WORDS)})\b")
+    tree = learn_templates(pages.select("url", suspect.alias("bad")))
+    return judge_urls(pages.select("page_id", "url"), tree, URL_RULES).drop("url")
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The classifier that trusts the documents labelled good; the label 0 is never used."""
     docs = read_table(spark, data_dir, "documents").where(~_in_fold(*QUALITY_FOLD))

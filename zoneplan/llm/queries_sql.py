@@ -57,3 +57,26 @@ SELECT doc_id, len(words) AS n_words, coalesce(h.n_hit, 0) AS n_hit,
     coalesce(20 * h.n_hit >= len(words), false) AS contaminated
 FROM docs LEFT JOIN hits h USING (doc_id)
 """
+
+RANKED_DOCUMENTS_SQL = f"""
+WITH docs AS MATERIALIZED (
+    SELECT doc_id, {_WORDS} AS words, len(words) AS n FROM documents WHERE len(words) > 0
+),
+postings AS (
+    SELECT doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+        75 + 25 * n * (SELECT count(*) FROM docs) // (SELECT sum(n) FROM docs) AS m
+    FROM (SELECT doc_id, n, unnest(words) AS term FROM docs) GROUP BY doc_id, n, term
+),
+scored AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * (SELECT count(*) FROM docs) + 2) / (2 * df + 1)))::BIGINT
+            * (1000000000 * tf // (1000 * tf + 12 * m))
+    )::BIGINT AS score
+    FROM (SELECT item_id, unnest({_WORDS}) AS term FROM (SELECT DISTINCT * FROM benchmark))
+    JOIN postings USING (term)
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+    doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 20
+"""
