@@ -1,6 +1,6 @@
 """Small input rows with unremarkable defaults, so that a test states only what it is about."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import count
@@ -9,10 +9,11 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from zoneplan.sources import files
 from zoneplan.sources.schemas import TABLE_SCHEMAS
 from zoneplan.sources.warehouse import Warehouse
 
@@ -59,6 +60,35 @@ def stopped_at(owner: object, name: str) -> Iterator[None]:
         yield
 
 
+def finishes_within(steps: int, job: Callable[[], object]) -> bool:
+    """Run ``job``, but crash it once it has made ``steps`` writes, moves or catalog changes."""
+    made = count()
+
+    def limited(step: Callable) -> Callable:
+        def call(*args, **options):
+            only_reads = step.__name__ == "sql" and args[1].startswith(("DESCRIBE", "SHOW"))
+            if not only_reads and next(made) >= steps:
+                raise InterruptedError
+            return step(*args, **options)
+
+        return call
+
+    changes = {
+        DataFrameWriter: ("parquet", "csv", "saveAsTable"),
+        files: ("move", "write_note"),
+        SparkSession: ("sql",),
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, names in changes.items():
+            for name in names:
+                patch.setattr(owner, name, limited(getattr(owner, name)))
+        try:
+            job()
+        except InterruptedError:
+            return False
+    return True
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
     """Change SQL settings for the block."""

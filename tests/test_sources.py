@@ -1,3 +1,5 @@
+from functools import partial
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -6,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
-from tests.builders import at, configured, frame, modified_times, stopped_at
+from tests.builders import at, configured, finishes_within, frame, modified_times, stopped_at
 from tests.compare import assert_same_rows
 from zoneplan.sources import files, schemas, tables
 from zoneplan.sources.scratch import materialize, scratch_dir, temporary_scratch
@@ -99,6 +101,28 @@ def test_tasks_share_a_large_file_unless_its_cells_hold_line_breaks(spark, tmp_p
         assert_same_rows(open_sheet(spark, f"{tmp_path}/both", ROWS, True).rows, plain + broken)
 
 
+@pytest.mark.parametrize("cell", ['5" zone', 'zone 5"', '"5 zone'])
+def test_a_stray_quote_neither_stops_tasks_sharing_a_file_nor_costs_lines(spark, tmp_path, cell):
+    # A made-up export, one cell of which is deliberately spoiled.
+    lines = [f'{n},"a, ""b""",{cell if n == 7 else "A1"}' for n in range(2000)]
+    (tmp_path / "shifts.csv").write_text("\n".join(["n,note,zone", *lines]))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+        rows = open_sheet(spark, str(tmp_path), "n INT, note STRING, zone STRING", True).rows
+        assert rows.selectExpr("spark_partition_id()").distinct().count() > 2
+        zones = {7: cell.removeprefix('"')}
+        assert_same_rows(rows, [(n, 'a, "b"', zones.get(n, "A1")) for n in range(2000)])
+
+
+def test_a_sheet_is_read_whole_wherever_its_rewrite_stops(spark, tmp_path):
+    path = f"{tmp_path}/sheet"
+    for version in (spark.range(1), spark.range(3)):
+        supersede_sheet(version, path)
+    for steps in (0, 1, 2):
+        assert not finishes_within(steps, partial(supersede_sheet, spark.range(5, 9), path))
+        assert_same_rows(read_sheet(spark, path, "id BIGINT"), spark.range(3))
+    assert_same_rows(supersede_sheet(spark.range(5, 9), path), spark.range(5, 9))
+
+
 def test_a_superseded_sheet_is_kept_and_outlasts_a_failed_rewrite(spark, tmp_path):
     path = f"{tmp_path}/sheet"
     first = supersede_sheet(spark.range(2), path)
@@ -171,6 +195,18 @@ def test_an_upsert_is_finished_even_if_its_state_note_was_cut_off(spark, table):
         assert_same_rows(table.read(), [("a", 1, 0), (None, 1, 11), ("b", 1, 12), ("c", 2, 20)])
 
 
+def test_a_reader_gets_all_old_rows_or_all_new_ones_wherever_an_upsert_stops(spark, table):
+    others, outcomes = {(None, 1, 11), ("b", 1, 12), ("c", 2, 20)}, []
+    for steps in count():
+        old, changes = set(table.read().collect()), {("a", 1, steps), ("d", 3, steps)}
+        finished = finishes_within(steps, partial(table.upsert, frame(spark, ROWS, changes)))
+        outcomes.append([old, others | changes].index(set(table.read().collect())))
+        if finished:
+            break
+        table.recover()
+    assert outcomes == [0, 0, 0, 1, 1, 1, 1, 1]
+
+
 def test_a_table_exists_only_once_its_creation_has_finished(spark, tmp_path, monkeypatch):
     keyed = KeyedTable(spark, str(tmp_path), StructType.fromDDL(ROWS), ["key"], "part")
     rows, write = frame(spark, ROWS, [("a", 1, 10), ("c", 2, 20)]), tables.replace_partitions

@@ -24,18 +24,32 @@ def mark_complete(spark: SparkSession, path: str) -> None:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Make ``text`` the content of the small file ``path``."""
-    filesystem, location = locate(spark, path)
-    with closing(filesystem.create(location, True)) as stream:
-        stream.write(text.encode())
+    write_bytes(spark, path, text.encode())
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The content of the small file ``path``, if there is one."""
+    return read_bytes(spark, path).decode() if exists(spark, path) else None
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make ``content`` that of the file ``path``."""
+    filesystem, location = locate(spark, path)
+    with closing(filesystem.create(location, True)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The whole content of the file ``path``."""
     filesystem, location = locate(spark, path)
-    if not filesystem.exists(location):
-        return None
     with closing(filesystem.open(location)) as stream:
-        return stream.readAllBytes().decode()
+        return bytes(stream.readAllBytes())
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of the file ``path``."""
+    filesystem, location = locate(spark, path)
+    return filesystem.getFileStatus(location).getLen()
 
 
 def modified_at(spark: SparkSession, path: str) -> int:
@@ -60,6 +74,24 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"{source} cannot be moved to {target}")
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Stream the file ``source`` to the new file ``target``, which may be in another storage."""
+    (reading, old), (writing, new) = locate(spark, source), locate(spark, target)
+    with closing(reading.open(old)) as content, closing(writing.create(new, False)) as stream:
+        content.transferTo(stream)
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its storage named, so that it no longer depends on the working folder."""
+    return path_of(spark, uri_of(spark, path))
+
+
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The full, escaped URI of ``path``."""
+    filesystem, location = locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toString()
+
+
 def path_of(spark: SparkSession, uri: str) -> str:
     """The path that Spark's readers take for a file that they report by its escaped ``uri``."""
     return spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)).toString()

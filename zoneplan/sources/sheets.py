@@ -38,6 +38,12 @@ _WHOLE_NUMBER = r"([+-]?\d+)(?:\.0*)?"
 _WALL_CLOCK_TIME = r"(\d{4}-\d\d?-\d\d?(?:[ T]\d\d?:\d\d(?::\d\d(?:\.\d+)?)?)?)"
 _PADDING = r"\p{IsWhite_Space}*"
 
+# The first and the last line of a cell with line breaks. Only a quote at its very start opens a
+# cell; one further in, as in 5" zone, is text.
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_OPENS_CELL = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
+_CLOSES_CELL = rf'\A{_INSIDE_QUOTES}"[ \t]*+(?:,|\z)'
+
 
 @dataclass(frozen=True)
 class Sheet:
@@ -79,6 +85,7 @@ def open_sheet(
     A file whose cells may hold line breaks has to be read by one task. For a large export, set
     ``split_files``: a first pass looks for such cells, and every file without any is read by many.
     """
+    path = _current(spark, path)
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     as_text = StructType([StructField(name, StringType()) for name in declared.names])
 
@@ -110,6 +117,7 @@ def supersede_sheet(rows: DataFrame, path: str) -> DataFrame:
     """As ``write_sheet``, for a sheet that must never be lost; ``rows`` may read the earlier one.
 
     The new sheet is finished beside the earlier one, which is then kept under ``<path>_earlier``.
+    After a stop at any point, ``open_sheet`` gives one of the two, whole.
     """
     spark, version = rows.sparkSession, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
     rows.write.options(**_DIALECT).csv(f"{path}_{version}")
@@ -145,12 +153,22 @@ def _parsed(field: StructField) -> str:
     return f"try_cast({text} AS {kind.simpleString()})"
 
 
+def _current(spark: SparkSession, path: str) -> str:
+    """``path``, or the sheet that was last there if its successor has not yet arrived."""
+    earlier = [] if files.exists(spark, path) else files.visible_names(spark, f"{path}_earlier")
+    return f"{path}_earlier/{max(earlier)}" if earlier else path
+
+
 def _by_line_breaks(spark: SparkSession, path: str) -> dict[bool, list[str]]:
-    """The files at ``path``, by whether one of their lines ends inside quotes."""
-    lines = spark.read.text(path)
-    unclosed = F.regexp_count("value", F.lit('"')) % 2 == 1
-    found = lines.where(F.col("value").contains('"') & unclosed).select("_metadata.file_path")
-    broken = {files.path_of(spark, row.file_path) for row in found.distinct().collect()}
+    """The files at ``path``, by whether a quoted cell opens on one line and may close on another.
+
+    A quote that nothing closes is a slip, and must not swallow the lines after it.
+    """
+    lines, line = spark.read.text(path), F.col("value")
+    opens, closes = line.rlike(_OPENS_CELL), line.rlike(_CLOSES_CELL)
+    spans_lines = F.bool_or(opens) & F.bool_or(closes) & (F.count("*") > 1)
+    suspects = lines.where(line.contains('"') & (opens | closes)).groupBy("_metadata.file_path")
+    broken = {files.path_of(spark, uri) for uri, yes in suspects.agg(spans_lines).collect() if yes}
     if not broken:
         return {False: [path]}
     every = {files.path_of(spark, uri) for uri in lines.inputFiles()}

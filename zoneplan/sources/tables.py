@@ -81,8 +81,19 @@ class KeyedTable:
         self._enter("published")
 
     def read(self) -> DataFrame:
-        """The rows stored now. The DataFrame is valid until the next upsert."""
-        return read_partitioned(self.spark, self.path, self.schema)
+        """The rows stored now. The DataFrame is valid until the table is written again.
+
+        An upsert that was cut off shows in full or not at all: what it has not yet brought into
+        the table is read from its journal. Only this method knows that, not a plain Parquet reader.
+        """
+        stored, state = read_partitioned(self.spark, self.path, self.schema), self._state()
+        if state not in ("pending", "moving"):
+            return stored.limit(0) if state == "creating" else stored
+        if state == "pending":
+            changes = self.spark.read.schema(self.schema).parquet(self._journal("changed"))
+            stored = stored.where(~F.col(self.partition_by).isin(self._partitions_of(changes)))
+            stored = stored.union(changes)
+        return stored.union(read_partitioned(self.spark, self._journal("kept"), self.schema))
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace whole rows, one per key, rewriting only the partitions they touch.
@@ -93,7 +104,7 @@ class KeyedTable:
         """
         self.recover()
         changes = replace_table(changes.select(self.schema.names), self._journal("changed"))
-        touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
+        touched = self._partitions_of(changes)
         if None in touched:
             raise ValueError(f"rows for {self.path} have no {self.partition_by}")
         if touched:
@@ -107,8 +118,7 @@ class KeyedTable:
     def recover(self) -> None:
         """Finish an interrupted upsert. Call it before deriving changes from the stored rows."""
         state = self._state()
-        # A blank note was cut off while it changed, so either no file has been moved yet or all.
-        if state == "pending" or (state == "" and self._kept_files()):
+        if state == "pending":
             changes = self.spark.read.schema(self.schema).parquet(self._journal("changed"))
             replace_partitions(changes, self.path, self.partition_by)
             self._enter(state := "moving")
@@ -118,6 +128,9 @@ class KeyedTable:
         if state in ("moving", ""):
             self._enter("published")
 
+    def _partitions_of(self, rows: DataFrame) -> list:
+        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+
     def _kept_files(self) -> list[str]:
         return [
             f"{partition}/{name}"
@@ -126,7 +139,9 @@ class KeyedTable:
         ]
 
     def _state(self) -> str | None:
-        return files.read_note(self.spark, self._journal("state"))
+        state = files.read_note(self.spark, self._journal("state"))
+        # A blank note was cut off while it changed, so either no file has been moved yet or all.
+        return "pending" if state == "" and self._kept_files() else state
 
     def _enter(self, state: str) -> None:
         files.write_note(self.spark, self._journal("state"), state)
