@@ -198,3 +198,10 @@ def test_files_in_no_order_of_time_give_the_same_rates(spark, messy, tmp_path):
     messy.table("orders_fact").repartition(3).write.parquet(f"{tmp_path}/orders_fact.parquet")
     rates = streams.stream_lateness_window(spark, str(tmp_path))
     assert_matches_sql(rates, str(tmp_path), streams_sql.DAILY_LATENESS_SQL)
+
+
+def test_neither_a_stray_id_nor_a_hot_one_changes_the_width_of_id_ranges(spark):
+    usual = spark.range(0, 80_000, 10)
+    odd = frame(spark, "id BIGINT", [(2**63 - 1,), (-(2**63),), *[(40_000,)] * 4000])
+    assert 9_000 < orders.id_range_width(usual, min_ranges=8) < 11_000
+    assert 9_000 < orders.id_range_width(usual.union(odd), min_ranges=8) < 16_000

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zoneplan.queries import cycle
 from zoneplan.sources.scratch import scratch_dir
@@ -20,11 +19,7 @@ MIN_ID_RANGES = 8
 
 def stream_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest load of every order, with repeats and late corrections merged by id."""
-    # Ids need not be dense, so the width of a partition follows from how far they are spread.
-    loads = Warehouse(spark, data_dir).table("orders_fact")
-    lowest, highest, count = loads.agg(F.min("id"), F.max("id"), F.count("*")).first()
-    ranges = max(count // orders.IDS_PER_RANGE, MIN_ID_RANGES)
-    width = (highest - lowest) // ranges + 1 if count else 1
+    width = orders.id_range_width(Warehouse(spark, data_dir).table("orders_fact"), MIN_ID_RANGES)
     job = partial(orders.current_orders, ids_per_range=width)
     return _replayed(spark, data_dir, "orders_fact", job).select(
         "id",

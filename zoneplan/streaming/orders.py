@@ -1,5 +1,8 @@
 """Jobs on the feed of order loads. None of them drops a row for being late."""
 
+from itertools import pairwise
+from statistics import median_low
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ ID_RANGE = "id_range"
 
 # The consecutive order ids that share one partition; it cannot change once a job has run.
 IDS_PER_RANGE = 1_000_000
+_QUANTILES = 32
 
 
 def current_orders(loads: DataFrame, folder: str, ids_per_range: int = IDS_PER_RANGE) -> StreamJob:
@@ -41,6 +45,19 @@ def current_orders(loads: DataFrame, folder: str, ids_per_range: int = IDS_PER_R
     return StreamJob(writer, folder, lambda: table.read().drop(ID_RANGE))
 
 
+def id_range_width(loads: DataFrame, min_ranges: int) -> int:
+    """The ``ids_per_range`` that suits ids which are spread like those of ``loads``.
+
+    Ids need not be dense. The usual distance between their quantiles shows how dense most are, and
+    is moved neither by a stray id nor by one that was loaded a great many times.
+    """
+    fractions = F.lit([n / _QUANTILES for n in range(1, _QUANTILES)])
+    count, quantiles = loads.agg(F.count("id"), F.approx_percentile("id", fractions)).first()
+    gaps = [above - below for below, above in pairwise(quantiles or []) if above > below]
+    ranges = max(count // IDS_PER_RANGE, min_ranges)
+    return min(median_low(gaps or [0]) * _QUANTILES // ranges + 1, 2**62)
+
+
 def order_volume(loads: DataFrame, folder: str, **layout: int) -> StreamJob:
     """Keep the number of distinct delivered orders per zone, operating date and hour.
 
