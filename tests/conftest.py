@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from tests.builders import write_warehouse
 from tests.messy_data import messy_tables
 from zoneplan.session import build_session
-from zoneplan.sources.scratch import temporary_scratch
+from zoneplan.sources.scratch import scratch_database, temporary_scratch
 from zoneplan.sources.warehouse import Warehouse
 
 
@@ -53,3 +53,21 @@ def messy(spark, tmp_path_factory) -> Warehouse:
 def empty(spark, tmp_path_factory) -> Warehouse:
     """All tables without a row."""
     return write_warehouse(spark, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def database(spark) -> str:
+    """The name of a new, empty database."""
+    return scratch_database(spark)
+
+
+@pytest.fixture
+def plan(capsys):
+    """A function that gives the physical plan of a DataFrame as text."""
+
+    def explain(rows, mode="simple"):
+        capsys.readouterr()
+        rows.explain(mode)
+        return capsys.readouterr().out
+
+    return explain

@@ -20,16 +20,6 @@ from zoneplan.sources import scratch
 from zoneplan.sources.scratch import materialize
 
 
-@pytest.fixture
-def plan(capsys):
-    def explain(rows, mode="simple"):
-        capsys.readouterr()
-        rows.explain(mode)
-        return capsys.readouterr().out
-
-    return explain
-
-
 def test_all_windows_of_a_feature_table_come_from_one_pruned_scan(messy, plan):
     table = features.feature_table(messy.table("orders_fact"), BY_WEEKDAY, cycle.TRAINING.period)
     nodes = plan(table, "formatted").split("\n\n")

@@ -66,7 +66,7 @@ class MonthlyRefresh:
             path = model_in_force(spark, self.model)
             model = (path, files.modified_at(spark, path))
         histories = self.long_history, self.recent_history
-        parameters = (self.warehouse.root, self.rules, *histories, model)
+        parameters = (*self.warehouse.origin, self.rules, *histories, model)
         return Stages(spark, f"{self.output_dir}/{self.rules.as_of}", parameters)
 
     def _feature_set(self, spec: FeatureSetSpec, name: str) -> str:

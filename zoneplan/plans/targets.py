@@ -14,6 +14,7 @@ from zoneplan.operators.feature_sets import PREDICTION_SET_SCHEMA
 from zoneplan.operators.scoring import limit_scores
 from zoneplan.plans.models import score_with_saved_model
 from zoneplan.session import concurrently
+from zoneplan.sources.catalog import NamedTable
 from zoneplan.sources.schemas import EQUATIONS, LIVE_TARGETS
 from zoneplan.sources.scratch import materialize
 from zoneplan.sources.sheets import read_sheet, report, write_sheet, write_sheets
@@ -38,9 +39,9 @@ class TargetRules:
 
 @dataclass(frozen=True)
 class TargetInputs:
-    """Paths of the saved prediction feature set, the saved model and the CSV equation sheet."""
+    """The prediction feature set by path or name, and paths of the model and the equation sheet."""
 
-    feature_set: str
+    feature_set: str | NamedTable
     model: str
     equation_sheet: str
 
@@ -107,7 +108,10 @@ def run_monthly_targets(
     CSV sheets in ``folder``.
     """
     spark = warehouse.spark
-    feature_set = spark.read.schema(PREDICTION_SET_SCHEMA).parquet(inputs.feature_set)
+    if isinstance(inputs.feature_set, NamedTable):
+        feature_set = inputs.feature_set.read(PREDICTION_SET_SCHEMA)
+    else:
+        feature_set = spark.read.schema(PREDICTION_SET_SCHEMA).parquet(inputs.feature_set)
     sheet = read_sheet(spark, inputs.equation_sheet, EQUATIONS)
     scored = score_with_saved_model(feature_set, inputs.model)
     proposed = proposed_targets(warehouse, rules, scored, sheet)

@@ -11,6 +11,7 @@ from zoneplan.plans.equations import HistoryPeriod
 from zoneplan.plans.targets import TargetRules
 
 AS_OF = date(2024, 7, 23)
+PREVIOUS_AS_OF = date(2024, 6, 23)
 COUNTRIES = ("Ulmareth", "Karvessa", "Quorland")
 AGENCIES = ("FLEET_A", "FLEET_B")
 
@@ -33,7 +34,7 @@ WHAT_IF_MINUTES = tuple(range(20, 61, 5))
 
 # Throughput targets.
 TARGETS = TargetRules(AS_OF, COUNTRIES)
-PREVIOUS_TARGETS = TargetRules(date(2024, 6, 23), COUNTRIES)
+PREVIOUS_TARGETS = TargetRules(PREVIOUS_AS_OF, COUNTRIES)
 BACKTEST_DATES = DateRange(date(2024, 8, 1), date(2024, 8, 31))
 
 # Rider demand and allocation. A rider works 28 percent of the week's 168 hours.
@@ -42,4 +43,5 @@ SINGLE_AGENCY_DEMAND = DemandRules(
     DateRange(date(2024, 9, 1), date(2024, 9, 7)), ("FLEET_A",), fleet_size=323
 )
 ALLOCATION = AllocationRules(AGENCIES, hours_per_rider=47.04)
+WEEK_SEED = 20240915
 FLEET_WEEK = DateRange(date(2024, 9, 8), date(2024, 9, 14))

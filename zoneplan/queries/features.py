@@ -12,9 +12,10 @@ from zoneplan.operators.feature_summaries import daily_summaries, zone_features_
 from zoneplan.operators.profiling import column_profile, key_audit, stack
 from zoneplan.plans import equations
 from zoneplan.plans import features as jobs
+from zoneplan.plans.publication import FeaturePublication
 from zoneplan.queries import cycle
 from zoneplan.session import concurrently
-from zoneplan.sources.scratch import materialize, scratch_dir
+from zoneplan.sources.scratch import materialize, scratch_database, scratch_dir
 from zoneplan.sources.tables import create_table
 from zoneplan.sources.warehouse import Warehouse
 
@@ -88,6 +89,25 @@ def feature_set_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return _saved_set(spark, data_dir, cycle.TRAINING, replace=False)
 
 
+def feature_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers of the live feature set get while July's run is held, and once it has finished.
+
+    June's set is published first. July's run is held when its set is written but not yet live, and
+    then started again.
+    """
+    database = scratch_database(spark)
+    facts = {name: f"{database}.{name}" for name in ("orders_fact", "zone_hourly")}
+    warehouse = Warehouse(spark, data_dir).with_names(facts)
+    june, july = (
+        FeaturePublication(warehouse, as_of, f"{database}.features", f"{database}.feature_set")
+        for as_of in (cycle.PREVIOUS_AS_OF, cycle.AS_OF)
+    )
+    june.run()
+    july.prepare()
+    while_held = materialize(july.live.read(), "reading")
+    return stack("read_at", {"stopped": while_held, "finished": july.run()})
+
+
 def feature_set_all_open_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction set, with features also for zones that had no order on the first day."""
     warehouse, period = Warehouse(spark, data_dir), cycle.PREDICTION.period

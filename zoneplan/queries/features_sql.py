@@ -196,6 +196,20 @@ FEATURE_SET_PREDICTION_SQL = _collated(
     ["zone_code", "city_name"],
 )
 
+_JUNE_PREDICTION_SET = _collated(
+    OPEN_SLOTS_SQL.replace("2024-07-", "2024-06-"),
+    FEATURES_ZONE_OOT_SQL,
+    FEATURES_HOUR_OOT_SQL,
+    FEATURES_WEEKDAY_OOT_SQL,
+    ["zone_code", "city_name"],
+)
+
+FEATURE_TABLES_PUBLISH_SQL = f"""
+SELECT 'stopped' AS read_at, * FROM ({_JUNE_PREDICTION_SET})
+UNION ALL
+SELECT 'finished', * FROM ({FEATURE_SET_PREDICTION_SQL})
+"""
+
 FEATURE_SET_OOT_SQL = _collated(
     _labelled("2024-06-01", "2024-06-30"),
     FEATURES_ZONE_OOT_SQL,

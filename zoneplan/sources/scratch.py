@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from zoneplan.sources import files
+from zoneplan.sources.catalog import create_database
 from zoneplan.sources.tables import create_table
 
 # The session setting through which ``temporary_scratch`` names its subfolder to all threads.
@@ -22,6 +23,13 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{subfolder}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_database(spark: SparkSession) -> str:
+    """The name of a new database in the session's catalog, whose tables lie in scratch space."""
+    name = f"zoneplan_{uuid.uuid4().hex}"
+    create_database(spark, name, scratch_dir(spark, "database"))
+    return name
+
+
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Keep the block's scratch data in a newly made folder, and remove that folder afterwards.

@@ -1,9 +1,13 @@
 """The input tables."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from zoneplan.periods import DATE_PARTITION
+from zoneplan.sources.catalog import NamedTable, conforming
 from zoneplan.sources.schemas import TABLE_SCHEMAS
 from zoneplan.sources.sheets import write_sheet
 
@@ -13,18 +17,57 @@ _SHEET_HEADINGS = {"weekend_open_hours": "open_hours", "weekend_close_hours": "c
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder that holds each input table as a file or folder named ``<table>.parquet``."""
+    """Where the jobs find their input tables.
+
+    Those in ``names`` are read from the catalog, under the name given there. The others are files
+    or folders called ``<table>.parquet`` in ``root``.
+    """
 
     spark: SparkSession
-    root: str
+    root: str | None = None
+    names: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def origin(self) -> tuple:
+        """What tells this warehouse from another among the parameters of a restartable job."""
+        return self.root, *sorted(self.names.items())
 
     def path(self, name: str) -> str:
         """Where table ``name`` lies."""
+        if name in self.names:
+            return NamedTable(self.spark, self.names[name]).location()
+        if self.root is None:
+            raise LookupError(f"{name} is not in the catalog, and no folder of tables is given")
         return f"{self.root}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        """Table ``name``, read with its declared schema."""
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        """Table ``name`` with its declared schema; a named table that lacks it is refused.
+
+        A table that is stored by local_date keeps that column, by which jobs skip other dates.
+        """
+        schema = TABLE_SCHEMAS[name]
+        if name not in self.names:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        rows, what = NamedTable(self.spark, self.names[name]).read(), f"table {self.names[name]}"
+        if DATE_PARTITION not in rows.columns:
+            return conforming(rows, schema, what)
+        rows = conforming(rows, f"{schema}, {DATE_PARTITION} DATE", what)
+        # An order's two dates are equal, so a filter on the first can be left to the partitions.
+        is_order = "order_date" in rows.columns
+        return rows.withColumn("order_date", F.col(DATE_PARTITION)) if is_order else rows
+
+    def with_database(self, database: str) -> "Warehouse":
+        """Read by name those input tables that ``database`` has under their usual names."""
+        named = {table: NamedTable(self.spark, f"{database}.{table}") for table in TABLE_SCHEMAS}
+        if not (names := {table: of.name for table, of in named.items() if of.exists()}):
+            raise LookupError(f"there is no input table in the database {database}")
+        return replace(self, names={**self.names, **names})
+
+    def with_names(self, names: Mapping[str, str]) -> "Warehouse":
+        """Enter tables of ``root`` in the catalog where they lie, to read them by name."""
+        for table, name in names.items():
+            NamedTable(self.spark, name).register(self.path(table), TABLE_SCHEMAS[table])
+        return replace(self, names={**self.names, **names})
 
     def export_sheet(self, name: str, folder: str) -> str:
         """Lay a hand-kept table out as the CSV sheet that planners edit, and return its path."""
