@@ -55,11 +55,13 @@ def greedy_allocation(
     targets: DataFrame,
     use_preferences: bool = True,
     max_task_scores: int = MAX_TASK_SCORES,
+    tie_break: str = "rider_id",
 ) -> DataFrame:
     """Fill each zone of the ``hour_targets`` in turn with the best-suited free riders.
 
     A turn scores a rider by their preference for its first zone plus their shifts in all of its
-    zones: one zone for a zone's turn, and all of a cluster's zones when it forms its pool.
+    zones: one zone for a zone's turn, and all of a cluster's zones when it forms its pool. Of
+    two riders with equal scores, the one with the lower ``tie_break`` is taken first.
     """
 
     def score(turn: Column) -> Column:
@@ -67,11 +69,10 @@ def greedy_allocation(
         return F.aggregate(turn["zones"], rank.cast("long"), lambda sum_, z: sum_ + shifts_in(z))
 
     markets = materialize(_turns_per_market(targets), "draft-turns")
-    scores = F.transform("turns", score).alias("scores")
-    scored = riders.join(markets, "market").select(*RIDER, scores)
+    scored = riders.join(markets, "market").withColumn("scores", F.transform("turns", score))
     turns = markets.select("market", F.posexplode("turns").alias("turn", "taken_by"))
     return (
-        draft(scored, markets, max_task_scores)
+        draft(scored, markets, max_task_scores, tie_break)
         .join(turns, ["market", "turn"])
         .selectExpr(*RIDER, "taken_by.cluster_name", "taken_by.zone_code", "score AS affinity")
     )

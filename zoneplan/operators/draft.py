@@ -2,7 +2,8 @@
 
 A market has a list of turns. At a cluster's turn (one without a zone), the best free riders form
 the cluster's pool. At a zone's turn, the best riders left in that pool are placed in the zone.
-Every turn has its own scores and number of seats, and ties go to the lower rider id.
+Every turn has its own scores and number of seats, and ties go by an order of the riders: their
+ids, or the numbers that they drew.
 
 Turns depend on each other, but markets do not. A market that is checked to be small is played out
 by one task. A larger one is played turn by turn with its riders spread over many tasks. Both ways
@@ -13,9 +14,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zoneplan.operators.ranking import with_place
 from zoneplan.sources.scratch import materialize
 
 # The most scores (riders times turns) that one task may hold: 32 MB.
@@ -27,14 +29,19 @@ _LAST = 2**63 - 1
 
 
 def draft(
-    riders: DataFrame, markets: DataFrame, max_task_scores: int = MAX_TASK_SCORES
+    riders: DataFrame,
+    markets: DataFrame,
+    max_task_scores: int = MAX_TASK_SCORES,
+    tie_break: str = "rider_id",
 ) -> DataFrame:
     """The riders who get placed, each with the ``turn`` (from 0) and ``score`` of their pick.
 
     ``riders`` has market, rider_id and ``scores``, an array with one entry per turn. ``markets``
     has market, ``turns`` (an array of structs with zone_code and seats) and ``size``, which is at
-    least its number of riders; it is read several times.
+    least its number of riders; it is read several times. Among equal scores, the rider with the
+    lower ``tie_break`` wins: a column that is unique within a market.
     """
+    riders = riders.select("market", "rider_id", F.col(tie_break).alias("precedence"), "scores")
     is_large = F.col("size") * F.size("turns") > max_task_scores
     small, large = markets.where(~is_large), markets.where(is_large)
     if large.isEmpty():
@@ -47,7 +54,7 @@ def draft(
 def _draft_within_tasks(riders: DataFrame, markets: DataFrame) -> DataFrame:
     # Nested, so that it travels with the task and executors need not have this package.
     def play(contenders: pa.Table, market: pa.Table) -> pa.Table:
-        contenders = contenders.sort_by("rider_id")
+        contenders = contenders.sort_by("precedence")
         turns = market["turns"][0].as_py() if market.num_rows else []
         scores = contenders["scores"].combine_chunks().flatten().to_numpy()
         picked_at = np.full(contenders.num_rows, -1, dtype=np.int32)
@@ -68,7 +75,7 @@ def _draft_within_tasks(riders: DataFrame, markets: DataFrame) -> DataFrame:
         picks = [contenders["market"], contenders["rider_id"], picked_at, picked_with]
         return pa.table(picks, names=["market", "rider_id", "turn", "score"]).filter(picked_at >= 0)
 
-    by_market = riders.select("market", "rider_id", "scores").groupBy("market")
+    by_market = riders.groupBy("market")
     return by_market.cogroup(markets.groupBy("market")).applyInArrow(play, PICKS_SCHEMA)
 
 
@@ -76,13 +83,9 @@ def _draft_across_tasks(riders: DataFrame, markets: DataFrame, max_task_scores:
     """Play the same turn of all markets at once, saving the state and unused scores after each."""
     extent = markets.selectExpr("max(size(turns))", "sum(size * size(turns))")
     turn_count, score_count = extent.first()
-    blocks = riders.repartitionByRange(score_count // max_task_scores + 1, "market", "rider_id")
-    free = materialize(
-        blocks.selectExpr(
-            "market", "rider_id", "scores", "spark_partition_id() AS block", "false AS in_pool"
-        ),
-        "draft-riders",
-    )
+    blocks = riders.repartitionByRange(score_count // max_task_scores + 1, "market", "precedence")
+    blocks = blocks.selectExpr("*", "spark_partition_id() AS block", "false AS in_pool")
+    free = materialize(blocks, "draft-riders")
     picks = []
     for number in range(turn_count):
         turn = markets.where(f"size(turns) > {number}").selectExpr(
@@ -103,22 +106,15 @@ def _draft_across_tasks(riders: DataFrame, markets: DataFrame, max_task_scores:
         placed = decided.where("taken AND NOT forms_pool")
         picks.append(placed.selectExpr("market", "rider_id", f"{number} AS turn", "score"))
         free = decided.where("forms_pool OR NOT taken").selectExpr(
-            "market", "rider_id", "scores", "block", "IF(forms_pool, taken, in_pool) AS in_pool"
+            *riders.columns, "block", "IF(forms_pool, taken, in_pool) AS in_pool"
         )
     return reduce(DataFrame.unionByName, picks)
 
 
 def _with_place(scored: DataFrame) -> DataFrame:
-    """Add each rider's ``place`` in the market by falling score and rising id, counted from 1.
+    """Add each rider's ``place`` in the market by falling score and rising precedence, from 1.
 
-    No task sorts a market. Blocks are ranges of rider ids, so riders are only numbered within
-    their score and block, and the sizes of those groups tell how many riders come before each.
+    No task sorts a market: blocks are ranges of precedence, and there are few distinct scores.
     """
-    group = ["market", "standing", "block"]
     rows = scored.withColumn("standing", F.coalesce(-F.col("score"), F.lit(_LAST)))
-    up_to_here = F.sum("count").over(Window.partitionBy("market").orderBy("standing", "block"))
-    ahead = up_to_here - F.col("count")
-    offsets = rows.groupBy(group).count().select(*group, ahead.alias("ahead"))
-    in_group = F.row_number().over(Window.partitionBy(group).orderBy("rider_id"))
-    placed = rows.join(offsets, group).withColumn("place", F.col("ahead") + in_group)
-    return placed.drop("standing", "ahead")
+    return with_place(rows, "market", ["standing", "block"], "precedence").drop("standing")

@@ -6,9 +6,11 @@ from fractions import Fraction
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zoneplan.operators import allocation, roster
 from zoneplan.operators.demand import zone_demand
+from zoneplan.operators.lottery import DRAW_NO, with_draw
 from zoneplan.operators.profiling import require_unique
 from zoneplan.operators.quotas import hour_targets
 from zoneplan.operators.roster import RIDER
@@ -23,12 +25,14 @@ from zoneplan.sources.warehouse import Warehouse
 class AllocationRules:
     """Whose riders are allocated, and how many hours each works in a week.
 
-    Without ``use_preferences``, zones pick riders by last week's shifts alone.
+    Without ``use_preferences``, zones pick riders by last week's shifts alone. Ties between
+    riders go by the draw of ``seed``, which should be new every week, or else to the lower id.
     """
 
     agencies: tuple[str, ...]
     hours_per_rider: float
     use_preferences: bool = True
+    seed: int | None = None
 
     def __post_init__(self) -> None:
         if self.hours_per_rider <= 0:
@@ -109,6 +113,9 @@ class Allocation:
                 partial(save, "zone_demand", partial(zone_demand, needed)),
             ],
         )
+        self.seed = rules.seed
+        if self.seed is not None:
+            self.riders = save("drawn_riders", partial(with_draw, self.riders, self.seed))
         self.preferences = self.riders.select(preferences.columns)
         lines = roster.active_lines(roster_lines, rules.agencies)
         self.targets = hour_targets(market_zones, self.demand, lines, rules.exact_hours)
@@ -118,7 +125,8 @@ class Allocation:
     def greedy(self) -> DataFrame:
         """The riders whom the zones picked in turn."""
         inputs = self.riders, self.targets, self._rules.use_preferences
-        return self._save("greedy", partial(allocation.greedy_allocation, *inputs))
+        ties = "rider_id" if self.seed is None else DRAW_NO
+        return self._save("greedy", partial(allocation.greedy_allocation, *inputs, tie_break=ties))
 
     @cached_property
     def before_repair(self) -> DataFrame:
@@ -151,8 +159,8 @@ def allocation_path(folder: str) -> str:
 def save_and_check(stages: Allocation, folder: str) -> DataFrame:
     """Save the allocation before repair with its reports, and return the saved sheet.
 
-    The reports are the riders' preference lists, the zone gaps and the flagged riders. A rider
-    who appears twice in a market is an error.
+    The reports are the riders' preference lists, the zone gaps, the flagged riders and any draw. A
+    rider who appears twice in a market is an error.
     """
     unrepaired = stages.before_repair
 
@@ -161,25 +169,32 @@ def save_and_check(stages: Allocation, folder: str) -> DataFrame:
         report(flagged, f"{folder}/flagged_riders", "riders are outside their regions")
 
     steps = [
-        partial(supersede_sheet, unrepaired, allocation_path(folder)),
+        partial(supersede_sheet, _with_seed(unrepaired, stages.seed), allocation_path(folder)),
         partial(require_unique, unrepaired, RIDER, "the allocation"),
         partial(write_sheet, roster.preference_sheet(stages.preferences), f"{folder}/preferences"),
         lambda: write_sheet(stages.gaps, f"{folder}/zone_gaps"),
         report_flags,
     ]
+    if stages.seed is not None:
+        draw = _with_seed(stages.riders.select(*RIDER, "ticket", DRAW_NO), stages.seed)
+        steps.append(partial(write_sheet, draw, f"{folder}/draw"))
     return concurrently(unrepaired.sparkSession, steps)[0]
 
 
-def export_repaired(placed: DataFrame, folder: str) -> None:
+def export_repaired(placed: DataFrame, folder: str, seed: int | None = None) -> None:
     """Put the repaired allocation in the place of the saved one, which is kept."""
     placed_by = "IF(repaired, 'repair', placed_by) AS placed_by"
-    supersede_sheet(placed.selectExpr(*RIDER, "zone_code", placed_by), allocation_path(folder))
+    export = _with_seed(placed.selectExpr(*RIDER, "zone_code", placed_by), seed)
+    supersede_sheet(export, allocation_path(folder))
 
 
 def run_weekly_allocation(
     warehouse: Warehouse, sheets: AllocationSheets, rules: AllocationRules, folder: str
 ) -> DataFrame:
-    """Allocate, save, check and repair; return every rider's zone before and after repair."""
+    """Allocate, save, check and repair; return every rider's zone before and after repair.
+
+    With a seed in ``rules``, the rows also show each rider's draw_no and how they were placed.
+    """
     opened = sheets.open(warehouse.spark)
     rows = [sheet.rows for sheet in opened.values()]
     first_steps = [
@@ -190,5 +205,13 @@ def run_weekly_allocation(
     saved = save_and_check(stages, folder)
     # The returned rows must not depend on the sheet that they replace.
     merged = materialize(saved.drop("zone_code").join(stages.final, RIDER), "repaired")
-    export_repaired(merged, folder)
-    return merged.select(stages.final.columns)
+    export_repaired(merged, folder, rules.seed)
+    if rules.seed is None:
+        return merged.select(stages.final.columns)
+    outcome = merged.select(*RIDER, "placed_by", *stages.final.drop(*RIDER).columns)
+    return stages.riders.select(*RIDER, DRAW_NO).join(outcome, RIDER)
+
+
+def _with_seed(sheet: DataFrame, seed: int | None) -> DataFrame:
+    """The seed goes on every line, so that no copy of a sheet can be parted from it."""
+    return sheet if seed is None else sheet.withColumn("seed", F.lit(str(seed)))

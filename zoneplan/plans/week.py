@@ -57,7 +57,7 @@ class WeeklyPlan:
         stages.stage("checks", partial(allocation.save_and_check, plan))
         final = stages.table("repaired", lambda: plan.final)
         placed = plan.before_repair.drop("zone_code").join(final, RIDER)
-        allocation.export_repaired(placed, self.output_dir)
+        allocation.export_repaired(placed, self.output_dir, self.rules.seed)
         return (
             placed.join(fleets, "market", "left")
             .join(plan.demand, ZONE, "left")
@@ -80,5 +80,6 @@ class WeeklyPlan:
     def _stages(self) -> Stages:
         spark = self.warehouse.spark
         sheets = [(path, files.modified_at(spark, path)) for path in self._sheets]
-        parameters = (self.warehouse.root, *sheets, self.fleet_dates, self.demand_dates, self.rules)
+        dates = self.fleet_dates, self.demand_dates
+        parameters = (*self.warehouse.origin, *sheets, *dates, self.rules)
         return Stages(spark, f"{self.output_dir}/{self.demand_dates.last}", parameters)

@@ -1,5 +1,6 @@
 """The week's rider allocation, the steps that lead to it and the checks of it."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,16 +105,12 @@ def allocation_preference_flags(spark: SparkSession, data_dir: str) -> DataFrame
 
 def rider_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole weekly job on CSV sheets: allocate, check, repair mismatches and export."""
-    warehouse, folder = Warehouse(spark, data_dir), scratch_dir(spark, "allocation")
+    return _weekly_job(spark, data_dir, cycle.ALLOCATION)
 
-    def export_demand() -> str:
-        export_riders_needed(warehouse, cycle.DEMAND, f"{folder}/riders_needed")
-        return f"{folder}/riders_needed"
 
-    exports = [partial(warehouse.export_sheet, name, folder) for name in _INPUT_SHEETS]
-    exports.append(export_demand)
-    sheets = jobs.AllocationSheets(*concurrently(spark, exports))
-    return jobs.run_weekly_allocation(warehouse, sheets, cycle.ALLOCATION, folder)
+def allocation_lottery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole weekly job with ties settled by the week's draw, instead of by the lowest id."""
+    return _weekly_job(spark, data_dir, replace(cycle.ALLOCATION, seed=cycle.WEEK_SEED))
 
 
 def weekly_rider_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +148,19 @@ def allocation_repair_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation_review.repair_effect(stages.riders, final, stages.demand, zone_regions)
 
 
+def _weekly_job(spark: SparkSession, data_dir: str, rules: jobs.AllocationRules) -> DataFrame:
+    warehouse, folder = Warehouse(spark, data_dir), scratch_dir(spark, "allocation")
+
+    def export_demand() -> str:
+        export_riders_needed(warehouse, cycle.DEMAND, f"{folder}/riders_needed")
+        return f"{folder}/riders_needed"
+
+    exports = [partial(warehouse.export_sheet, name, folder) for name in _INPUT_SHEETS]
+    exports.append(export_demand)
+    sheets = jobs.AllocationSheets(*concurrently(spark, exports))
+    return jobs.run_weekly_allocation(warehouse, sheets, rules, folder)
+
+
 def _from_sheet(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = Warehouse(spark, data_dir).export_sheet(name, scratch_dir(spark, "sheets"))
     return read_sheet(spark, path, TABLE_SCHEMAS[name])

@@ -121,7 +121,7 @@ def _zone_targets(needed: str) -> str:
     """
 
 
-def _greedy(needed: str, rank: str = "preference_rank") -> str:
+def _greedy(needed: str, rank: str = "preference_rank", ties: str = "b.rider_id") -> str:
     return f"""
     WITH RECURSIVE ordered AS (
         SELECT *, row_number() OVER (PARTITION BY market ORDER BY zone_order, zone_code) AS place
@@ -156,7 +156,7 @@ def _greedy(needed: str, rank: str = "preference_rank") -> str:
             SELECT b.market, b.rider_id, b.turn, p.in_pool, b.zone_code IS NULL AS pooling,
                 (b.zone_code IS NULL OR p.in_pool) AND b.seats >= row_number() OVER (
                     PARTITION BY b.market, b.zone_code IS NULL OR p.in_pool
-                    ORDER BY b.score DESC, b.rider_id
+                    ORDER BY b.score DESC, {ties}
                 ) AS taken
             FROM play p
             JOIN bids b ON b.market = p.market AND b.rider_id = p.rider_id AND b.turn = p.turn + 1
@@ -197,9 +197,9 @@ def _best_wish(gaps: str) -> str:
     """
 
 
-def _with_leftovers(needed: str) -> str:
+def _with_leftovers(needed: str, **draft: str) -> str:
     return f"""
-    WITH greedy AS MATERIALIZED ({_greedy(needed)})
+    WITH greedy AS MATERIALIZED ({_greedy(needed, **draft)})
     SELECT market, rider_id, coalesce(g.zone_code, best) AS zone_code,
         CASE WHEN g.zone_code IS NOT NULL THEN 'greedy'
              WHEN best IS NOT NULL THEN 'leftover'
@@ -246,9 +246,9 @@ GROUP BY market, cluster_name, cluster_hours
 """
 
 
-def _repaired(needed: str) -> str:
+def _repaired(needed: str, **draft: str) -> str:
     return f"""
-    WITH unrepaired AS MATERIALIZED ({_with_leftovers(needed)})
+    WITH unrepaired AS MATERIALIZED ({_with_leftovers(needed, **draft)})
     SELECT market, rider_id, f.zone_code AS zone_before,
         if(flagged AND best IS NOT NULL, best, f.zone_code) AS zone_code,
         flagged AND best IS NOT NULL AS repaired, placed_by
@@ -261,6 +261,13 @@ _REPAIRED = _repaired(RIDERS_NEEDED_SQL)
 
 RIDER_ALLOCATION_SQL = f"SELECT * EXCLUDE (placed_by) FROM ({_REPAIRED})"
 
+ALLOCATION_LOTTERY_SQL = f"""
+SELECT market, rider_id,
+    row_number() OVER (PARTITION BY market ORDER BY sha256('20240915:' || rider_id)) AS draw_no,
+    placed_by, zone_before, zone_code, repaired
+FROM ({_repaired(RIDERS_NEEDED_SQL, ties="sha256('20240915:' || b.rider_id)")})
+"""
+
 WEEKLY_RIDER_PLAN_SQL = f"""
 WITH needed AS MATERIALIZED ({RIDERS_NEEDED_OF_OWN_FLEET_SQL})
 SELECT market, rider_id, coalesce(riders, 0) AS fleet_size, placed_by, zone_before, zone_code,
