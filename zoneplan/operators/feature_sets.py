@@ -15,6 +15,7 @@ from zoneplan.periods import DateRange, month_start
 
 # A slot is one hour of the week in one zone. The label is its observed minutes per order.
 SLOT = ("zone_code", "city_name", "hour_of_day", "week_of_day")
+MONTHLY_SLOT = ("zone_code", "city_name", "order_month", "hour_of_day", "week_of_day")
 LABEL = "ret_avg"
 
 PREDICTION_SET_SCHEMA = ", ".join(

@@ -41,13 +41,15 @@ def score_with_trees(
     return scored
 
 
-def limit_scores(scored: DataFrame) -> DataFrame:
+def limit_scores(scored: DataFrame, keep: Sequence[str] = SLOT) -> DataFrame:
     """Cap each slot's score at its city's extreme percentile, then raise it to the floor.
 
-    A city has at most 168 slots per zone, whatever its order volume, which bounds the window.
+    Of the other columns, only ``keep`` stay. If order_month is among them, each month has its own
+    cap. A city has at most 168 slots per zone, whatever its order volume, which bounds the window.
     """
-    cap = F.percentile(SCORE, CAP_FRACTION).over(Window.partitionBy("city_name"))
-    return scored.select(*SLOT, SCORE, cap.alias("ret_cap")).withColumn(
+    peers = Window.partitionBy("city_name", *{"order_month"}.intersection(keep))
+    cap = F.percentile(SCORE, CAP_FRACTION).over(peers)
+    return scored.select(*keep, SCORE, cap.alias("ret_cap")).withColumn(
         "ret_pred", clip(F.col(SCORE), low=F.lit(FLOOR_MINUTES), high=F.col("ret_cap"))
     )
 

@@ -1,7 +1,7 @@
 """Training, tuning and inspecting a boosted-tree model of minutes per order with Spark ML."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 
 from zoneplan.operators.feature_catalog import FEATURE_NAMES
 from zoneplan.operators.feature_sets import LABEL
+from zoneplan.operators.imputation import median_fills
 from zoneplan.operators.scoring import SCORE
 from zoneplan.session import concurrently
 
 # Stands in for a missing feature. It lies below every real value, so a split can set it apart.
 MISSING = -1e12
 
+# What becomes of a missing feature: it is set apart, or filled with its median in training.
+APART, MEDIAN = "apart", "median"
+
 # Every level of every tree is a Spark job, so smaller tasks would cost more than they gain.
 ROWS_PER_TASK = 20_000
 
@@ -31,12 +35,17 @@ _VECTOR = "feature_vector"
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The size of the ensemble and how cautiously it learns."""
+    """The size of the ensemble, how cautiously it learns and what it does about nulls."""
 
     trees: int = 20
     depth: int = 3
     step_size: float = 0.1
     min_leaf_rows: int = 20
+    missing: str = APART
+
+    def __post_init__(self) -> None:
+        if self.missing not in (APART, MEDIAN):
+            raise ValueError(f"missing must be {APART!r} or {MEDIAN!r}, not {self.missing!r}")
 
     @classmethod
     def parse(cls, text: str) -> "BoostingSettings":
@@ -45,7 +54,7 @@ class BoostingSettings:
         return cls(**{name: type(vars(cls).get(name))(value) for name, value in pairs})
 
     def __str__(self) -> str:
-        return ", ".join(f"{name}={value}" for name, value in vars(self).items())
+        return ", ".join(f"{name}={value}" for name, value in vars(self).items() if value != APART)
 
 
 DEFAULT_SETTINGS = BoostingSettings()
@@ -68,9 +77,22 @@ _TUNING_SCHEMA = """
 """
 
 
-def train(feature_set: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS) -> PipelineModel:
+def fill_values(feature_set: DataFrame, settings: BoostingSettings) -> dict[str, float]:
+    """What stands in for each missing feature, as learned from the labelled rows."""
+    if settings.missing == MEDIAN:
+        return median_fills(_labelled(feature_set))
+    return dict.fromkeys(FEATURE_NAMES, MISSING)
+
+
+def train(
+    feature_set: DataFrame,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+    fills: Mapping[str, float] | None = None,
+) -> PipelineModel:
     """Fit a model on all labelled rows; it carries its feature list and its rule for nulls.
 
+    Its first stage replaces nulls by ``fills``, by default the ``fill_values`` of the same rows.
+
     Spark ML's split candidates depend on how the rows are laid out, so they are first put in an
     order of their own: the same rows then always give the same model.
     """
@@ -91,7 +113,7 @@ def train(feature_set: DataFrame, settings: BoostingSettings = DEFAULT_SETTINGS)
         minInstancesPerNode=settings.min_leaf_rows,
         seed=0,
     )
-    vectoriser = _vectoriser()
+    vectoriser = _vectoriser(fills or fill_values(labelled, settings))
     return PipelineModel([*vectoriser.stages, regressor.fit(vectoriser.transform(laid_out))])
 
 
@@ -152,7 +174,7 @@ def _trials(labelled: DataFrame, month: date, family: dict[int, BoostingSettings
     if not (n_train and n_test):
         return []
     model = train(labelled.where(is_earlier), max(family.values(), key=lambda s: s.trees))
-    vectors = _vectoriser().transform(labelled.where(is_tested))
+    vectors = PipelineModel(model.stages[:-1]).transform(labelled.where(is_tested))
     squared_errors = model.stages[-1].evaluateEachIteration(vectors, "squared")
     return [
         _Trial(number, month, str(s), n_train, n_test, baseline, squared_errors[s.trees - 1] ** 0.5)
@@ -164,8 +186,8 @@ def _labelled(feature_set: DataFrame) -> DataFrame:
     return feature_set.where(F.col(LABEL).isNotNull())
 
 
-def _vectoriser() -> PipelineModel:
-    filled = ", ".join(f"coalesce({name}, {MISSING}D) AS filled_{name}" for name in FEATURE_NAMES)
+def _vectoriser(fills: Mapping[str, float]) -> PipelineModel:
+    filled = ", ".join(f"coalesce({n}, {fills[n]!r}D) AS filled_{n}" for n in FEATURE_NAMES)
     return PipelineModel(
         [
             SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),

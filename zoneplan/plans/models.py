@@ -1,19 +1,33 @@
 """Saving models of minutes per order, and scoring with saved ones."""
 
 import json
+import uuid
+from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial, reduce
 
+from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from zoneplan.operators import training
+from zoneplan.operators.external_scoring import ExternalModel, score_with_external_model
 from zoneplan.operators.feature_catalog import FEATURE_NAMES
-from zoneplan.operators.scoring import score_with_trees, validation_by_city
-from zoneplan.operators.training import DEFAULT_SETTINGS, MISSING, BoostingSettings, predict, train
+from zoneplan.operators.feature_sets import LABEL, MONTHLY_SLOT, FeatureSetSpec
+from zoneplan.operators.scoring import limit_scores, score_with_trees, validation_by_city
+from zoneplan.operators.training import DEFAULT_SETTINGS, BoostingSettings
+from zoneplan.plans.features import feature_sets
+from zoneplan.session import concurrently
 from zoneplan.sources import files
 from zoneplan.sources.schemas import RET_MODEL
+from zoneplan.sources.scratch import materialize
 from zoneplan.sources.sheets import write_sheet
+from zoneplan.sources.warehouse import Warehouse
 
 _IN_FORCE = "in_force"
+_ABOUT = "about.json"
+_EXTERNAL = "external.json"
 
 
 def train_and_save(
@@ -23,10 +37,36 @@ def train_and_save(
 
     Like a table, the model gets a success marker once all of its parts are written.
     """
-    spark = training_set.sparkSession
-    train(training_set, settings).write().session(spark).overwrite().save(path)
-    about = {"settings": asdict(settings), "features": FEATURE_NAMES, "missing_value": MISSING}
-    files.write_note(spark, f"{path}/about.json", json.dumps(about, indent=2))
+    spark, fills = training_set.sparkSession, training.fill_values(training_set, settings)
+    training.train(training_set, settings, fills).write().session(spark).overwrite().save(path)
+    about = {"settings": asdict(settings), "features": FEATURE_NAMES, "fill_values": fills}
+    files.write_note(spark, f"{path}/{_ABOUT}", json.dumps(about, indent=2))
+    files.mark_complete(spark, path)
+
+
+def saved_fills(spark: SparkSession, path: str) -> dict[str, float]:
+    """What the model that ``train_and_save`` wrote to ``path`` puts in the place of each null."""
+    return json.loads(files.read_note(spark, f"{path}/{_ABOUT}"))["fill_values"]
+
+
+def import_model(spark: SparkSession, model: object, inputs: Sequence[str], path: str) -> None:
+    """Keep a model from another tool in the new folder ``path``, with the order of its ``inputs``.
+
+    ``model`` is the path of an ``.onnx`` file or a pickle, or else a function or an object with a
+    ``predict`` method. Every job then takes ``path`` like that of any other model.
+    """
+    if files.is_complete(spark, path):
+        raise FileExistsError(f"there is a model at {path} already")
+    is_file = isinstance(model, str)
+    # Executors keep fetched files by their name alone, so no two models may share one.
+    name = f"model-{uuid.uuid4().hex}.{'onnx' if is_file and model.endswith('.onnx') else 'pickle'}"
+    saved = ExternalModel(f"{path}/{name}", tuple(inputs))
+    if is_file:
+        files.copy(spark, model, saved.file)
+    else:
+        files.write_bytes(spark, saved.file, cloudpickle.dumps(model))
+    about = {"file": name, "inputs": saved.inputs}
+    files.write_note(spark, f"{path}/{_EXTERNAL}", json.dumps(about, indent=2))
     files.mark_complete(spark, path)
 
 
@@ -46,14 +86,37 @@ def model_in_force(spark: SparkSession, path: str) -> str:
 
 
 def score_with_saved_model(feature_set: DataFrame, path: str) -> DataFrame:
-    """Add ``ret_raw``, from a table of trees or from a model saved by ``train_and_save``."""
+    """Add ``ret_raw``, from a table of trees or from ``train_and_save`` or ``import_model``."""
     spark = feature_set.sparkSession
     path = model_in_force(spark, path)
     if files.exists(spark, f"{path}/metadata"):
-        return predict(PipelineModel.read().session(spark).load(path), feature_set)
+        return training.predict(PipelineModel.read().session(spark).load(path), feature_set)
+    if note := files.read_note(spark, f"{path}/{_EXTERNAL}"):
+        about = json.loads(note)
+        model = ExternalModel(f"{path}/{about['file']}", tuple(about["inputs"]))
+        return score_with_external_model(feature_set, model)
     return score_with_trees(feature_set, spark.read.schema(RET_MODEL).parquet(path))
 
 
+def score_months(
+    warehouse: Warehouse, specs: Sequence[FeatureSetSpec], model_path: str
+) -> DataFrame:
+    """A saved model's scores for every slot and month of some feature sets, beside any labels.
+
+    The sets share one pass over the orders, and scores are capped per city and month.
+    """
+
+    def stored(spec: FeatureSetSpec, rows: DataFrame) -> DataFrame:
+        defaults = {"order_month": F.lit(spec.period.months.first), LABEL: F.expr("double(NULL)")}
+        lacking = {name: value for name, value in defaults.items() if name not in rows.columns}
+        return materialize(rows.withColumns(lacking), "feature-set")
+
+    # Plans of their own are much quicker to optimise than their union.
+    saves = (partial(stored, *pair) for pair in zip(specs, feature_sets(warehouse, *specs)))
+    months = reduce(DataFrame.unionByName, concurrently(warehouse.spark, saves))
+    return limit_scores(score_with_saved_model(months, model_path), [*MONTHLY_SLOT, LABEL])
+
+
 def write_validation(validation_set: DataFrame, model_path: str, path: str) -> DataFrame:
     """Write a saved model's errors per city on a labelled set as CSV, and return them."""
     return write_sheet(validation_by_city(score_with_saved_model(validation_set, model_path)), path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from zoneplan.operators import scoring, training
 from zoneplan.operators.feature_sets import LABEL, SLOT, FeatureSetSpec
 from zoneplan.plans.features import feature_sets
+from zoneplan.plans.imputation import compare_filling
 from zoneplan.plans.models import score_with_saved_model, train_and_save
 from zoneplan.plans.promotion import renew_model
 from zoneplan.queries import cycle
@@ -66,6 +67,12 @@ def ret_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.feature_importance(training.train(training_set), training_set)
 
 
+def feature_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's median in training, and whether filling nulls with it helps out of time."""
+    training_set, held_out = _stored_sets(spark, data_dir, cycle.TRAINING, cycle.VALIDATION)
+    return compare_filling(training_set, held_out, scratch_dir(spark, "models"))
+
+
 def _held_out_set_and_new_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     training_set, held_out = _stored_sets(spark, data_dir, cycle.TRAINING, cycle.VALIDATION)
     path = scratch_dir(spark, "model")

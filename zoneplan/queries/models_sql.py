@@ -4,16 +4,17 @@ from zoneplan.queries.features_sql import (
     FEATURE_COLUMNS,
     FEATURE_SET_OOT_SQL,
     FEATURE_SET_PREDICTION_SQL,
+    FEATURE_SET_TRAINING_SQL,
 )
 
 _SLOT = "zone_code, city_name, hour_of_day, week_of_day"
 
 
-def _scored(feature_set: str) -> str:
+def _scored(feature_set: str, slot: str = _SLOT) -> str:
     return f"""
     WITH RECURSIVE slots AS MATERIALIZED ({feature_set}),
     readings AS MATERIALIZED (
-        SELECT {_SLOT}, feature, reading
+        SELECT {slot}, feature, reading
         FROM slots UNPIVOT INCLUDE NULLS (reading FOR feature IN ({FEATURE_COLUMNS}))
     ),
     tree_nodes AS MATERIALIZED (
@@ -22,20 +23,20 @@ def _scored(feature_set: str) -> str:
         FROM ret_model
     ),
     walk AS (
-        SELECT {_SLOT}, unnest((SELECT list(tree_id) FROM ret_model)) AS tree_id, 0 AS node
+        SELECT {slot}, unnest((SELECT list(tree_id) FROM ret_model)) AS tree_id, 0 AS node
         FROM slots
         UNION ALL
-        SELECT {_SLOT}, tree_id,
+        SELECT {slot}, tree_id,
             CASE WHEN reading IS NULL THEN missing_node
                  WHEN reading < threshold THEN yes_node
                  ELSE no_node END
-        FROM walk JOIN tree_nodes USING (tree_id, node) JOIN readings USING ({_SLOT}, feature)
+        FROM walk JOIN tree_nodes USING (tree_id, node) JOIN readings USING ({slot}, feature)
     )
     SELECT * FROM slots JOIN (
-        SELECT {_SLOT}, sum(leaf_value) AS ret_raw
+        SELECT {slot}, sum(leaf_value) AS ret_raw
         FROM walk JOIN tree_nodes USING (tree_id, node)
         GROUP BY ALL
-    ) USING ({_SLOT})
+    ) USING ({slot})
     """
 
 
@@ -55,3 +56,33 @@ SELECT city_name, count(*) AS n_rows,
 FROM (SELECT *, ret_raw - ret_avg AS err FROM ({_scored(FEATURE_SET_OOT_SQL)}) WHERE ret_avg > 0)
 GROUP BY city_name
 """
+
+_ALL_MONTHS = f"""
+SELECT * FROM ({FEATURE_SET_TRAINING_SQL})
+UNION ALL BY NAME SELECT *, DATE '2024-06-01' AS order_month FROM ({FEATURE_SET_OOT_SQL})
+UNION ALL BY NAME SELECT *, DATE '2024-07-01' AS order_month FROM ({FEATURE_SET_PREDICTION_SQL})
+"""
+
+MONTHLY_SCORES_SQL = f"""
+SELECT zone_code, city_name, order_month, hour_of_day, week_of_day, ret_avg, ret_raw,
+    quantile_cont(ret_raw, 0.999) OVER (PARTITION BY city_name, order_month) AS ret_cap,
+    greatest(least(ret_raw, ret_cap), 5) AS ret_pred
+FROM ({_scored(_ALL_MONTHS, f"{_SLOT}, order_month")})
+"""
+
+# The part of the comparison of fillings that does not depend on a trained model.
+FILL_VALUES_SQL = f"""
+WITH labelled AS MATERIALIZED (
+    SELECT * FROM ({_ALL_MONTHS}) WHERE ret_avg IS NOT NULL
+),
+training AS (SELECT * FROM labelled WHERE order_month < DATE '2024-06-01'),
+held_out AS (SELECT * FROM labelled WHERE order_month = DATE '2024-06-01')
+SELECT feature_name, coalesce(median(reading) FILTER (WHERE trains), 0) AS fill_value,
+    count(*) FILTER (WHERE trains AND reading IS NULL) AS n_filled_training,
+    count(*) FILTER (WHERE NOT trains AND reading IS NULL) AS n_filled_oot,
+    (SELECT sqrt(avg((ret_avg - (SELECT avg(ret_avg) FROM training)) ** 2)) FROM held_out)
+        AS baseline_rmse
+FROM (SELECT *, true AS trains FROM training UNION ALL SELECT *, false FROM held_out)
+UNPIVOT INCLUDE NULLS (reading FOR feature_name IN ({FEATURE_COLUMNS}))
+GROUP BY feature_name
+"""
