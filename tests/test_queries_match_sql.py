@@ -10,6 +10,8 @@ from zoneplan.queries import (
     demand_sql,
     features,
     features_sql,
+    loading,
+    loading_sql,
     models,
     models_sql,
     streams,
@@ -21,6 +23,7 @@ from zoneplan.queries import (
 )
 
 _MODULES = {
+    loading: loading_sql,
     features: features_sql,
     utilisation: utilisation_sql,
     models: models_sql,
@@ -48,11 +51,15 @@ WHOLE_JOBS = (
     targets.throughput_targets,
     targets.monthly_target_refresh,
     demand.riders_needed,
+    demand.zone_hour_workload,
+    demand.closed_zone_bookings,
     allocation.rider_allocation,
 )
 
 # Queries that return rows even without input, or that keep a partitioned table.
 DELICATE_WHEN_EMPTY = (
+    loading.warehouse_load,
+    features.feature_tables_publish,
     features.feature_key_audit,
     features.feature_coverage,
     features.feature_late_orders_merge,

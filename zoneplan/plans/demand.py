@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from zoneplan.operators import demand
+from zoneplan.operators import demand, workload
 from zoneplan.periods import DateRange
 from zoneplan.sources.sheets import write_sheet
 from zoneplan.sources.warehouse import Warehouse
@@ -43,3 +43,17 @@ def riders_needed(warehouse: Warehouse, rules: DemandRules) -> DataFrame:
 def export_riders_needed(warehouse: Warehouse, rules: DemandRules, path: str) -> DataFrame:
     """Write the CSV sheet of riders needed that the allocation job reads, and return it."""
     return write_sheet(riders_needed(warehouse, rules), path)
+
+
+def hourly_workload(warehouse: Warehouse, dates: DateRange) -> DataFrame:
+    """Bookings against trips for each zone and hour of ``dates``."""
+    bookings = workload.booking_spans(warehouse.table("rider_contracts"), dates)
+    trips = workload.trip_spans(warehouse.table("orders_fact"), dates)
+    return workload.hourly_workload(bookings, trips, dates)
+
+
+def bookings_while_closed(warehouse: Warehouse, dates: DateRange) -> DataFrame:
+    """The closures of zones within ``dates`` for which riders were booked."""
+    bookings = workload.booking_spans(warehouse.table("rider_contracts"), dates)
+    closed = workload.closures(warehouse.table("zone_hourly"), dates)
+    return workload.bookings_while_closed(bookings, closed, dates)

@@ -36,6 +36,16 @@ def riders_needed_single_agency(spark: SparkSession, data_dir: str) -> DataFrame
     return jobs.export_riders_needed(Warehouse(spark, data_dir), cycle.SINGLE_AGENCY_DEMAND, path)
 
 
+def zone_hour_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings and trips per zone and hour: peak load, and how long trips outnumbered riders."""
+    return jobs.hourly_workload(Warehouse(spark, data_dir), cycle.DEMAND.dates)
+
+
+def closed_zone_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rider time that was booked in a zone while it was closed, per closure."""
+    return jobs.bookings_while_closed(Warehouse(spark, data_dir), cycle.DEMAND.dates)
+
+
 def active_riders_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many agency riders work each week per zone and market, to size the fleet."""
     return weekly_active_riders(Warehouse(spark, data_dir).table("rider_contracts"), cycle.AGENCIES)

@@ -99,3 +99,75 @@ _OWN_FLEET = f"""coalesce((
 RIDERS_NEEDED_OF_OWN_FLEET_SQL = _riders_needed(
     ORDER_VOLUME_PROFILE_SQL, RIDER_ATTENDANCE_SQL, _OWN_FLEET
 )
+
+_BOOKINGS = """
+SELECT zone_code, rider_id, starts_at_local AS starts,
+    starts + to_minutes(floor(least(contract_duration_mins, 1e9))::BIGINT) AS ends
+FROM rider_contracts WHERE NOT is_cancelled AND contract_duration_mins >= 1
+"""
+
+ZONE_HOUR_WORKLOAD_SQL = f"""
+WITH spans AS (
+    SELECT zone_code, starts, ends, false AS trip FROM ({_BOOKINGS})
+    UNION ALL
+    SELECT zone_code, local_time_ra_acknowledged_at, local_time_delivered_at, true
+    FROM (SELECT DISTINCT ON (id) * FROM orders_fact ORDER BY id, loaded_at DESC)
+    WHERE status = 'DELIVERED' AND order_fulfillment = 'OWN_RIDER'
+),
+pieces AS MATERIALIZED (
+    SELECT zone_code, hour_start, trip,
+        epoch_us(greatest(starts, hour_start)) AS since,
+        epoch_us(least(ends, hour_start + INTERVAL 1 HOUR)) AS till
+    FROM spans
+    JOIN range(TIMESTAMP '2024-09-01', TIMESTAMP '2024-09-16', INTERVAL 1 HOUR) hours(hour_start)
+        ON starts < hour_start + INTERVAL 1 HOUR AND ends > hour_start
+    WHERE zone_code IS NOT NULL AND starts < ends
+),
+instants AS (
+    SELECT *, lead(instant) OVER (PARTITION BY zone_code, hour_start ORDER BY instant) - instant
+        AS lasting
+    FROM (SELECT DISTINCT zone_code, hour_start, unnest([since, till]) AS instant FROM pieces)
+),
+loads AS (
+    SELECT zone_code, hour_start, max(trips) AS peak_trips,
+        sum(if(trips > bookings, lasting, 0)) / 6e7 AS short_mins
+    FROM (
+        SELECT zone_code, hour_start, instant, lasting,
+            count(*) FILTER (WHERE trip) AS trips, count(*) FILTER (WHERE NOT trip) AS bookings
+        FROM instants JOIN pieces USING (zone_code, hour_start)
+        WHERE since <= instant AND instant < till GROUP BY ALL
+    )
+    GROUP BY ALL
+)
+SELECT * FROM (
+    SELECT zone_code, hour_start,
+        count(*) FILTER (WHERE NOT trip) AS n_bookings, count(*) FILTER (WHERE trip) AS n_trips,
+        sum(if(trip, 0, till - since)) / 6e7 AS booked_mins,
+        sum(if(trip, till - since, 0)) / 6e7 AS trip_mins
+    FROM pieces GROUP BY ALL
+)
+JOIN loads USING (zone_code, hour_start)
+"""
+
+CLOSED_ZONE_BOOKINGS_SQL = f"""
+WITH closed AS (
+    SELECT *, began - to_hours(row_number() OVER (PARTITION BY zone_code ORDER BY began)) AS run
+    FROM (
+        SELECT DISTINCT zone_code, date_trunc('hour', start_of_period_local) AS began
+        FROM zone_hourly
+        WHERE NOT is_within_zone_hours
+            AND start_of_period_local::DATE BETWEEN DATE '2024-09-01' AND DATE '2024-09-15'
+    )
+)
+SELECT zone_code, closed_from, closed_until, count(*) AS n_bookings,
+    count(DISTINCT rider_id) AS n_riders,
+    sum(epoch_us(least(ends, closed_until)) - epoch_us(greatest(starts, closed_from))) / 6e7
+        AS booked_mins
+FROM (
+    SELECT zone_code, min(began) AS closed_from, max(began) + INTERVAL 1 HOUR AS closed_until
+    FROM closed GROUP BY zone_code, run
+)
+JOIN ({_BOOKINGS}) USING (zone_code)
+WHERE starts < closed_until AND ends > closed_from
+GROUP BY ALL
+"""
