@@ -11,19 +11,39 @@ from zoneplan.operators.feature_catalog import GRAINS
 from zoneplan.operators.feature_sets import FeatureSetSpec
 from zoneplan.operators.training import CANDIDATES, DEFAULT_SETTINGS, BoostingSettings
 from zoneplan.operators.utilisation import Holiday
-from zoneplan.periods import DateRange
+from zoneplan.periods import DateRange, month_start
 from zoneplan.plans import allocation, demand, equations, features, models, promotion, targets
+from zoneplan.plans.imputation import compare_filling
+from zoneplan.plans.load import load_deliveries
+from zoneplan.plans.publication import FeaturePublication
 from zoneplan.plans.refresh import MonthlyRefresh
 from zoneplan.plans.week import WeeklyPlan
 from zoneplan.session import build_session
+from zoneplan.sources.catalog import NamedTable
+from zoneplan.sources.facts import Delivery
 from zoneplan.sources.schemas import EQUATIONS
 from zoneplan.sources.scratch import temporary_scratch
-from zoneplan.sources.sheets import read_sheet, write_sheet
+from zoneplan.sources.sheets import read_sheet, write_sheet, write_sheets
+from zoneplan.sources.tables import create_table
 from zoneplan.sources.warehouse import Warehouse
 from zoneplan.streaming import orders, riders, zone_metrics
 from zoneplan.streaming.job import JobDefinition, read_feed
 
 
+def load(warehouse: Warehouse, args: Namespace) -> None:
+    """Add deliveries of facts to the named tables of a database, each exactly once."""
+    spark = warehouse.spark
+    deliveries = [Delivery(*named, spark.read.parquet(path)) for *named, path in args.delivery]
+    names = {delivery.source: f"{args.into}.{delivery.source}" for delivery in deliveries}
+    account = load_deliveries(spark, deliveries, names, DateRange(*args.account_dates))
+    write_sheet(account, f"{args.out}/account")
+
+
+def publish_features(warehouse: Warehouse, args: Namespace) -> None:
+    """Create the month's named feature tables, and switch the live feature set over to them."""
+    FeaturePublication(warehouse, args.as_of, args.prefix, args.feature_table, args.buckets).run()
+
+
 def prediction_set(warehouse: Warehouse, args: Namespace) -> None:
     """Save the feature tables and the feature set of the month being planned."""
     _save_feature_set(warehouse, FeatureSetSpec.for_prediction(args.as_of), args)
@@ -52,6 +72,27 @@ def train(warehouse: Warehouse, args: Namespace) -> None:
     models.train_and_save(labelled, f"{args.out}/model", args.settings)
 
 
+def import_model(warehouse: Warehouse, args: Namespace) -> None:
+    """Take in a model from another tool, so that every job can score with it."""
+    models.import_model(warehouse.spark, args.model_file, args.inputs, f"{args.out}/model")
+
+
+def score_months(warehouse: Warehouse, args: Namespace) -> None:
+    """Score the training months, the last full month and the month being planned."""
+    specs = (
+        FeatureSetSpec.for_training(args.orders_from, DateRange(*args.dates)),
+        FeatureSetSpec.for_validation(month_start(args.as_of, -1)),
+        FeatureSetSpec.for_prediction(args.as_of),
+    )
+    create_table(models.score_months(warehouse, specs, args.model), f"{args.out}/scores")
+
+
+def try_filling(warehouse: Warehouse, args: Namespace) -> None:
+    """Measure on a saved validation set whether filling nulls with training medians helps."""
+    labelled, held_out = map(warehouse.spark.read.parquet, (args.feature_set, args.held_out))
+    compare_filling(labelled, held_out, args.out, args.settings)
+
+
 def tune(warehouse: Warehouse, args: Namespace) -> None:
     """Test candidate settings on months of a saved training set, and print the best."""
     labelled = warehouse.spark.read.parquet(args.feature_set)
@@ -86,7 +127,8 @@ def what_if(warehouse: Warehouse, args: Namespace) -> None:
 
 def set_targets(warehouse: Warehouse, args: Namespace) -> None:
     """Derive and export the month's throughput targets."""
-    inputs = targets.TargetInputs(args.feature_set, args.model, args.equation_sheet)
+    feature_set = args.feature_set or NamedTable(warehouse.spark, args.feature_table)
+    inputs = targets.TargetInputs(feature_set, args.model, args.equation_sheet)
     targets.run_monthly_targets(warehouse, _target_rules(args), inputs, args.out)
 
 
@@ -124,6 +166,16 @@ def rider_demand(warehouse: Warehouse, args: Namespace) -> None:
     demand.export_riders_needed(warehouse, rules, f"{args.out}/riders_needed")
 
 
+def workload(warehouse: Warehouse, args: Namespace) -> None:
+    """Export bookings against trips per zone and hour, and the bookings in closed zones."""
+    period = DateRange(*args.period)
+    sheets = {
+        "hourly_workload": demand.hourly_workload(warehouse, period),
+        "closed_zone_bookings": demand.bookings_while_closed(warehouse, period),
+    }
+    write_sheets(sheets, args.out)
+
+
 def allocate(warehouse: Warehouse, args: Namespace) -> None:
     """Allocate the agencies' riders to zones, check the result and repair mismatches."""
     sheets = allocation.AllocationSheets(args.roster, args.zones, args.shifts, args.riders_needed)
@@ -171,7 +223,24 @@ _SETTINGS = {"type": BoostingSettings.parse, "metavar": "NAME=VALUE,...", "requi
 _SWITCH = {"action": "store_true", "required": False}
 
 _OPTIONS = {
-    "data": {"help": "folder with the input tables, each named <table>.parquet"},
+    "data": {"required": False, "help": "folder with the input tables, each named <table>.parquet"},
+    "database": {"required": False, "help": "read the input tables that it has by name"},
+    "into": {"help": "the database of the fact tables"},
+    "delivery": {
+        "nargs": 3,
+        "action": "append",
+        "metavar": ("TABLE", "LABEL", "PATH"),
+        "help": "Parquet data for a fact table; may be repeated, and a label is stored once",
+    },
+    "account-dates": {**_DAYS, "required": False, "default": (), "help": "by default all dates"},
+    "prefix": {"help": "how the names of the month's tables begin, such as planning.features"},
+    "feature-table": {"help": "the name of the live feature set"},
+    "buckets": {
+        "type": int,
+        "required": False,
+        "default": FeaturePublication.zone_buckets,
+        "help": "files of each feature table, by zone; one per 5,000 zones is plenty",
+    },
     "out": {"help": "folder for the results"},
     "replace": {**_SWITCH, "help": "replace existing tables instead of failing"},
     "as-of": {**_DAY, "help": "the day on which the month is planned"},
@@ -181,7 +250,10 @@ _OPTIONS = {
     "orders-from": {**_DAY, "help": "the first day whose orders feed the features"},
     "grain": {"choices": [grain.name for grain in GRAINS], "help": "which feature table"},
     "feature-set": {"help": "a saved feature set"},
-    "model": {"help": "a table of trees, or the result of 'train' or 'renew-model'"},
+    "held-out": {"help": "a saved validation set"},
+    "model": {"help": "a table of trees, or what 'train', 'import-model' or 'renew-model' saved"},
+    "model-file": {"help": "an .onnx file, or a trusted pickle of an object that can predict"},
+    "inputs": {"nargs": "+", "help": "the features that the model takes, in its order"},
     "retrain": {
         **_DAYS,
         "nargs": 3,
@@ -213,6 +285,8 @@ _OPTIONS = {
         "metavar": ("MARKET", "RIDERS"),
         "help": "the riders of one market; may be repeated, and other markets have none",
     },
+    "period": {**_DAYS, "help": "the days to report on"},
+    "seed": {"type": int, "required": False, "help": "settle ties between riders by this draw"},
     "fleet-dates": {**_DAYS, "help": "the days whose riders are counted as a market's fleet"},
     "no-preferences": {**_SWITCH, "help": "let zones pick riders by last week's shifts alone"},
     "hours-per-rider": {"type": float, "help": "hours that a rider works in a week"},
@@ -231,17 +305,24 @@ _OPTIONS = {
 
 # The options of each job. Of those joined by a bar, exactly one has to be given.
 _JOBS = {
+    load: "into delivery account-dates",
+    publish_features: "data as-of prefix feature-table buckets",
     prediction_set: "data as-of replace",
     validation_set: "data month replace",
     training_set: "data orders-from dates replace",
     backfill: "data grain months",
     train: "feature-set settings",
+    import_model: "model-file inputs",
+    score_months: "data as-of orders-from dates model",
+    try_filling: "feature-set held-out settings",
     tune: "feature-set months candidates",
     renew_model: "data as-of orders-from dates model candidates",
     validate_model: "feature-set model",
     fit_equations: "data long-history recent-history holiday replace",
     what_if: "equation-sheet durations",
-    set_targets: "data as-of countries align-weekdays feature-set model equation-sheet",
+    set_targets: """
+        data as-of countries align-weekdays feature-set|feature-table model equation-sheet
+    """,
     review_targets: "data as-of countries align-weekdays targets",
     publish_targets: "data as-of countries align-weekdays targets",
     refresh: """
@@ -249,8 +330,11 @@ _JOBS = {
         long-history recent-history holiday
     """,
     rider_demand: "data dates agencies fleet-size|fleet",
-    allocate: "data roster zones shifts riders-needed agencies hours-per-rider no-preferences",
-    plan_week: "data roster zones shifts fleet-dates dates agencies hours-per-rider no-preferences",
+    workload: "data period",
+    allocate: "data roster zones shifts riders-needed agencies hours-per-rider no-preferences seed",
+    plan_week: """
+        data roster zones shifts fleet-dates dates agencies hours-per-rider no-preferences seed
+    """,
     stream_orders: "keep landing every",
     stream_attendance: "agencies landing every",
     stream_utilisation: "data holiday landing every",
@@ -265,8 +349,9 @@ def build_parser() -> ArgumentParser:
     for job, options in _JOBS.items():
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job, data=None)
-        for option in [*options.split(), "out"]:
+        options = options.replace("data", "data database").split()
+        command.set_defaults(job=job, data=None, database=None, reads_tables="data" in options)
+        for option in options if job is publish_features else [*options, "out"]:
             if "|" in option:
                 one_of = command.add_mutually_exclusive_group(required=True)
                 for choice in option.split("|"):
@@ -278,12 +363,16 @@ def build_parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and clear its scratch data afterwards."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if args.reads_tables and not (args.data or args.database):
+        parser.error("this job needs --data, --database or both")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("zoneplan").setLevel(logging.INFO)
     spark = build_session()
+    warehouse = Warehouse(spark, args.data)
     with temporary_scratch(spark):
-        args.job(Warehouse(spark, args.data), args)
+        args.job(warehouse.with_database(args.database) if args.database else warehouse, args)
 
 
 def _save_feature_set(warehouse: Warehouse, spec: FeatureSetSpec, args: Namespace) -> None:
