@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from zoneplan.llm.arc import ArchiveError, read_arc
 from zoneplan.llm.audits import audit_captures
-from zoneplan.llm.warc import convert_arc, read_warc
+from zoneplan.llm.warc import convert_arc, read_warc, require_undamaged
 from zoneplan.llm.warc_records import from_arc
 
 HTTP = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n"
@@ -158,6 +158,29 @@ def test_a_damaged_file_is_converted_up_to_the_damage_and_reported(spark, folder
     assert [(row.n_records, bool(row.damage)) for row in converted] == [(2, True)] * 2
 
 
+def test_a_bad_date_costs_only_its_own_record_and_is_never_silent(spark, folders):
+    old, new = folders
+    captures = [(f"http://example.org/{n}", HTTP, f"1996{n:02}01") for n in (1, 13, 2, 14, 3)]
+    (old / "a.arc").write_bytes(b"".join(archive(1, *captures)))
+    with pytest.raises(ArchiveError, match=r"a.arc: 19961301000000 is no date \(fault 1 of 2\)"):
+        require_undamaged(convert_arc(spark, str(old), str(new)))
+    responses = read_warc(spark, str(new)).where("record_type = 'response'")
+    assert_same_rows(responses.select("url"), [capture[:1] for capture in captures[::2]])
+    assert not (new / "_SUCCESS").exists()
+
+
+def test_files_of_one_name_in_any_subfolder_and_a_huge_url_all_come_back(spark, folders):
+    old, new = folders
+    urls = ["http://example.org/" + "x" * 2**21, "http://example.org/after"]
+    for folder in (old, old / "year=1996", old / "year=1997", old / "plain" / "deeper"):
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / "crawl.arc").write_bytes(b"".join(archive(2, *((url, HTTP) for url in urls))))
+    require_undamaged(convert_arc(spark, str(old), str(new)))
+    responses = read_warc(spark, str(new)).where("record_type = 'response'").collect()
+    assert sorted(row.url for row in responses) == sorted(urls * 4)
+    assert len({row.record_id for row in responses}) == 8 and (new / "_SUCCESS").exists()
+
+
 def test_no_archives(spark, folders):
     old, new = map(str, folders)
     assert convert_arc(spark, old, new).collect() == read_warc(spark, new).collect() == []

@@ -7,7 +7,7 @@ version block, says which fields the lines have. Content is never searched for t
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 from typing import BinaryIO, NamedTuple
 
@@ -22,7 +22,6 @@ _HEADER_LINES = {
     1: re.compile(_LEADING_FIELDS + r" \d+"),
     2: re.compile(_LEADING_FIELDS + _VERSION_2_FIELDS + r" \d+"),
 }
-_MAX_LINE_BYTES = 1 << 20
 _BUFFER_BYTES = 1 << 20
 _READ_BYTES = 1 << 24
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -63,10 +62,16 @@ def read_declared(stream: BinaryIO, length: int) -> bytes:
     return b"".join(parts)
 
 
-def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
-    """The records of one ARC file, or of several joined end to end, version blocks included."""
+def read_arc(
+    stream: BinaryIO, report: Callable[[ArchiveError], None] | None = None
+) -> Iterator[ArcRecord]:
+    """The records of one ARC file, or of several joined end to end, version blocks included.
+
+    A header line that is faulty but declares its length spoils only its own record. If there is a
+    ``report`` to take the error, reading goes on after it.
+    """
     position, version = 0, None
-    while raw := stream.readline(_MAX_LINE_BYTES):
+    while raw := stream.readline():
         offset, position = position, position + len(raw)
         if not (line := raw.strip().decode("latin-1")):
             continue
@@ -79,10 +84,16 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
             version = {b"1": 1, b"2": 2}.get(content.partition(b" ")[0])
         if not version:
             raise ArchiveError(f"no version block of version 1 or 2 comes before offset {position}")
-        if not (fields := _HEADER_LINES[version].fullmatch(line)):
-            raise ArchiveError(f"the line at offset {offset} is no version {version} header")
-        date = _parse_date(fields["date"])
-        yield ArcRecord(offset, version, fields["url"], fields["ip"], date, fields["type"], content)
+        try:
+            if not (fields := _HEADER_LINES[version].fullmatch(line)):
+                raise ArchiveError(f"the line at offset {offset} is no version {version} header")
+            described = fields["url"], fields["ip"], _parse_date(fields["date"]), fields["type"]
+        except ArchiveError as error:
+            if not report:
+                raise
+            report(error)
+        else:
+            yield ArcRecord(offset, version, *described, content)
 
 
 class _GzipMembers(io.RawIOBase):

@@ -26,10 +26,10 @@ def create_folder(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The path of each matching file, in partitions by the files' sizes. No content is read."""
+def list_files(spark: SparkSession, folder: str, pattern: str, deep: bool = False) -> DataFrame:
+    """The path of each matching file, also in subfolders if ``deep``, in partitions by size."""
     reader = spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-    return reader.load(folder).select("path")
+    return reader.load(folder, recursiveFileLookup=deep).select("path")
 
 
 def open_file(uri: str) -> pa.NativeFile:
@@ -42,7 +42,8 @@ def open_file(uri: str) -> pa.NativeFile:
 def create_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name, and name it ``uri`` when the block ends without error."""
     filesystem, path = _resolve(uri)
-    unfinished = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    filesystem.create_dir(folder := path.rpartition("/")[0])
+    unfinished = f"{folder}/.{uuid.uuid4().hex}"
     with filesystem.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
         yield stream
     filesystem.move(unfinished, path)

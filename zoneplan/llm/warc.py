@@ -9,6 +9,7 @@ import gzip
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import partial
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,13 +51,17 @@ def convert_arc(
     is a record of its own, and an empty one has an empty payload. Every record is a gzip member, so
     that it can be fetched by offset.
 
-    Returns a row per file: source, path, n_records, n_revisits and damage. A file that breaks the
-    ARC format is converted up to that point, and damage says what was wrong. No files give no rows.
+    Subfolders are kept, so files may share a name. URLs and payloads of any length stay whole.
+
+    Returns a row per file: source, path, n_records, n_revisits and damage, which says what was
+    lost: a record with a faulty header, or all after a fault that hides where the next record
+    starts. The folder is marked complete only if no file has any. No files give no rows.
     """
     folder = storage.create_folder(spark, warc_folder)
-    sources = storage.list_files(spark, arc_folder, "*.{arc,arc.gz}")
+    sources = storage.list_files(spark, arc_folder, "*.{arc,arc.gz}", deep=True)
     rank = F.col("date") if precedence is None else precedence
-    captures = _flat_map(sources, _captures, _CAPTURES)
+    root = files.full_path(spark, arc_folder)
+    captures = _flat_map(sources, partial(_captures, root=root), _CAPTURES)
     captures = captures.where(F.col("payload_bytes") >= min_revisit_bytes).select(
         "path",
         "offset",
@@ -78,12 +83,19 @@ def convert_arc(
     )
     n_tasks = sources.select(F.spark_partition_id()).distinct().count()
     tasks = sources.join(revisits, "path", "left").repartition(max(n_tasks, 1))
-    convert = partial(_convert, folder=folder, gzip_level=gzip_level)
+    convert = partial(_convert, root=root, folder=folder, gzip_level=gzip_level)
     converted = materialize(_flat_map(tasks, convert, _CONVERTED), "converted")
-    files.mark_complete(spark, folder)
+    if converted.dropna(subset="damage").isEmpty():
+        files.mark_complete(spark, folder)
     return converted
 
 
+def require_undamaged(converted: DataFrame) -> None:
+    """Raise ``ArchiveError``, with a few examples, if ``convert_arc`` lost any record."""
+    if damaged := converted.dropna(subset="damage").take(5):
+        raise ArchiveError("; ".join(f"{file.source}: {file.damage}" for file in damaged))
+
+
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """A row per record of the ``.warc`` and ``.warc.gz`` files in ``folder``.
 
@@ -91,7 +103,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     (hex SHA-1), http_headers and payload; a field that a record lacks is null. A revisit has an
     empty payload. A record that is cut short or does not match its digest fails the read.
     """
-    records = _flat_map(storage.list_files(spark, folder, "*.{warc,warc.gz}"), _records, _RECORDS)
+    archives = storage.list_files(spark, folder, "*.{warc,warc.gz}", deep=True)
+    records = _flat_map(archives, _records, _RECORDS)
     return records.withColumn("date", F.try_to_timestamp("date"))
 
 
@@ -115,22 +128,34 @@ def _flat_map(per_file: DataFrame, rows_of: Callable[..., Iterator[tuple]], ddl:
 
 
 class _ArcFile:
-    """The WARC equivalents of a file's records with their offsets, up to any ``damage``."""
+    """The WARC equivalents of a file's sound records, with their offsets.
 
-    def __init__(self, path: str):
-        self.path, self.name, self.damage = path, path.rpartition("/")[2], None
+    Its name is its path below ``root``, which may also be the file itself or a pattern.
+    """
+
+    def __init__(self, path: str, root: str):
+        self.path, self.name = path, path[commonprefix([path, f"{root}/"]).rfind("/") + 1 :]
+        self._first_fault, self._n_faults = None, 0
 
     def __iter__(self) -> Iterator[tuple[int, WarcRecord]]:
         with storage.open_file(self.path) as file:
             try:
-                for source in read_arc(uncompressed(file)):
+                for source in read_arc(uncompressed(file), self._note):
                     yield source.offset, from_arc(source, self.name)
             except ArchiveError as error:
-                self.damage = str(error)
+                self._note(error)
+
+    @property
+    def damage(self) -> str | None:
+        """What was wrong with the records read so far."""
+        return self._first_fault and f"{self._first_fault} (fault 1 of {self._n_faults})"
+
+    def _note(self, error: ArchiveError) -> None:
+        self._first_fault, self._n_faults = self._first_fault or error, self._n_faults + 1
 
 
-def _captures(path: str) -> Iterator[tuple]:
-    for offset, (fields, http_headers, payload) in _ArcFile(path):
+def _captures(path: str, root: str) -> Iterator[tuple]:
+    for offset, (fields, http_headers, payload) in _ArcFile(path, root):
         if fields["WARC-Type"] == "response":
             named = map(fields.get, ("WARC-Record-ID", "WARC-Target-URI", "WARC-Date"))
             headers, digest = http_headers.decode("latin-1"), fields["WARC-Payload-Digest"]
@@ -138,18 +163,18 @@ def _captures(path: str) -> Iterator[tuple]:
 
 
 def _convert(
-    path: str, revisits: list[dict] | None, folder: str, gzip_level: int
+    path: str, revisits: list[dict] | None, root: str, folder: str, gzip_level: int
 ) -> Iterator[tuple]:
     originals = {revisit["offset"]: revisit for revisit in revisits or ()}
-    source, written = _ArcFile(path), Counter()
-    target = f"{folder}/{source.name}.warc.gz"
+    source, written = _ArcFile(path, root), Counter()
+    target, warcinfo_id = f"{folder}/{source.name}.warc.gz", None
     with storage.create_file(target) as file:
         for offset, record in source:
             if offset in originals:
                 record = record.revisiting(originals[offset])
             if record.fields["WARC-Type"] == "warcinfo":
                 warcinfo_id = record.fields["WARC-Record-ID"]
-            else:
+            elif warcinfo_id:
                 record.fields["WARC-Warcinfo-ID"] = warcinfo_id
             file.write(gzip.compress(record.to_bytes(), gzip_level, mtime=0))
             written[record.fields["WARC-Type"]] += 1
