@@ -83,24 +83,45 @@ def test_any_conversation_is_read_back_whole(spark, max_tokens, history_turns, s
     assert_same_rows(audit.drop("formatted_chars", "n_windows"), expected)
 
 
-def test_thousands_of_tied_turns_are_never_gathered_into_one_row(spark):
-    rows = [(None, n % 2, "user", f"{n % 2} {n}") for n in range(3000)] + [(1, 0, "user", "apart")]
-    windows = read_windows(format_conversations(documents(spark, rows, TURNS), max_tokens=10**9))
-    *tied, apart = [row.turns for row in windows.orderBy("conv_id", "first_turn").collect()]
-    assert apart == [("user", "apart")] and max(map(len, tied)) < 512
-    texts = [turn.text for turns in tied for turn in turns]
-    assert [text[0] for text in texts] == ["0"] * 1500 + ["1"] * 1500 and len(set(texts)) == 3000
-
-
-def test_thousands_of_copies_of_one_turn_are_spread_and_all_kept(spark):
-    rows = [(1, 0, "system", "rules"), *[(1, 300, "assistant", "again")] * 3000]
-    rows += [(1, 301, "user", "stop"), (1, 900, "user", "bye")]
-    windows = read_windows(format_conversations(documents(spark, rows, TURNS), max_tokens=10**9))
-    windows = windows.orderBy("first_turn").collect()
-    assert max(len(window.turns) for window in windows) < 512
-    assert [turn for window in windows for turn in window.turns] == [row[2:] for row in rows]
-    assert "".join(window.loss_text for window in windows) == "again" * 3000
-    assert all(window.text.startswith("### system\nrules") for window in windows)
+def pack_by_hand(rows, max_tokens, history_turns=2):
+    """Per window: its conversation, first new turn, number of repeated turns, tokens and text."""
+    for conv in {row[0] for row in rows}:
+        turns = [row[2:] for row in sorted(row for row in rows if row[0] == conv)]
+        costs = [len(text.split()) + TEMPLATE_TOKENS for _, text in turns]
+        pinned, first = [0] * (turns[0][0] == "system"), 0
+        while first < len(turns):
+            start = min(max(first, len(pinned)), len(turns) - 1)
+            shown = sorted({*pinned, *range(max(start - history_turns, 0), start + 1)})
+            while sum(costs[n] for n in shown) > max_tokens and len(shown) > len(pinned) + 1:
+                del shown[len(pinned)]
+            used = sum(costs[n] for n in shown)
+            while (end := shown[-1] + 1) < len(turns) and used + costs[end] <= max_tokens:
+                shown.append(end)
+                used += costs[end]
+            text = "".join("### {}\n{}</turn>\n".format(*turns[n]) for n in shown)
+            yield conv, first, shown.index(first), used, text
+            first = end
+
+
+@pytest.mark.parametrize("max_tokens", [2000, 10**9])
+def test_windows_and_ties_go_by_one_rule_at_every_size(spark, max_tokens):
+    dice, roles = Random(0), ["system", "user", "assistant"]
+    rows = [
+        (size, n, roles[(n + size % 2) % 3], f"t{n} " * dice.choice([1] * 60 + [9, 700, 2100]))
+        for size in (1, 256, 257, 1024, 1025, 5000)
+        for n in range(size)
+    ]
+    rows += [(-size, 0, dice.choice(roles), f"{n}") for size in (1256, 1257) for n in range(size)]
+    rows += [(None, n % 2, "user", f"{n % 2} {n}") for n in range(3000)]
+    rows += [(7, 0, "system", "rules"), *[(7, 300, "assistant", "again")] * 3000]
+    rows += [(7, 301, "user", "stop"), (7, 900, "user", "bye")]
+    windows = materialize(format_conversations(documents(spark, rows, TURNS), max_tokens), "chats")
+    found = windows.drop("over_budget", "loss_spans").collect()
+    assert_same_rows((row[:-1] for row in found), pack_by_hand(rows, max_tokens))
+    of_copies = read_windows(windows).where("conv_id = 7").collect()
+    assert "".join(window.loss_text for window in of_copies) == "again" * 3000
+    # No task ever gathers more of a long conversation than one window.
+    assert all(row.section == row.first_turn for row in found if row.conv_id in (None, 7, 5000))
 
 
 def test_no_python_runs_and_no_rows_give_no_windows(spark):

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zoneplan.llm.chat_sections import into_sections
 from zoneplan.sources.scratch import materialize
 
 TURN_START, TURN_END = "### ", "</turn>\n"
@@ -20,8 +21,6 @@ _TEXT_ESCAPES = (("\\", "\\b"), ("###", "\\h"), ("</turn>", "\\e"))
 _ROLE_ESCAPES = (*_TEXT_ESCAPES, ("\n", "\\n"))
 
 _WORD_OR_MARK = r"(?U)\w+|[^\w\s]"
-_LAST_BLOCK = 2**63 - 1
-_MAX_TIES = 1000
 
 
 def format_conversations(
@@ -29,45 +28,45 @@ def format_conversations(
     max_tokens: int = 512,
     history_turns: int = 2,
     tokens: Column | None = None,
-    section_turns: int = 256,
+    section_turns: int = 1024,
 ) -> DataFrame:
     """A row per window of the conversations in ``rows`` (conv_id, turn, role, text).
 
     A window takes whole turns while it stays within ``max_tokens``. It opens with the first
     turn of the conversation if that is a system turn, and repeats up to ``history_turns`` earlier
     turns as far as they fit. No turn is cut: one that is too long makes a window over_budget.
-    ``tokens`` gives a row's length, by default its words and punctuation marks. A new window also
-    starts about every ``section_turns`` turns, which spreads a long conversation over many tasks.
+    ``tokens`` gives a row's length, by default its words and punctuation marks. A conversation of
+    over ``section_turns`` turns is spread over many tasks, which changes none of its windows.
 
     The columns are conv_id, first_turn (the position from 0 of the first turn that is new in this
     window), n_repeated (the turns before that one), n_tokens, over_budget, text, loss_spans (the
     start, in code points from 0, and length of the text of each assistant turn that is new) and
-    section (where its section of a long conversation starts; null if there is only one).
+    section (first_turn again if the conversation was spread, and otherwise null).
 
     A null role or text is empty. Null turns come last, and a repeated row is a further turn. Ties
-    go by role and text or, where over a thousand come together, by a hash that spreads them. Rows
+    go by role and text, however many there are. Long texts stay whole, beyond any budget. Rows
     without conv_id form one conversation. Other columns are ignored, and no rows give no windows.
     """
-    if not 0 <= history_turns < section_turns:
-        raise ValueError("history_turns must be at least 0 and less than section_turns")
+    if history_turns < 0 or section_turns < 1:
+        raise ValueError("history_turns must be at least 0, and section_turns at least 1")
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    # Words are counted only once a turn is in its section, not in every pass over the rows.
     length = F.lit(None) if tokens is None else F.coalesce(tokens, F.lit(0))
     message = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
-        F.lit(0).alias("part"),
         role.alias("role"),
         text.alias("text"),
         length.cast("bigint").alias("tokens"),
     )
-    messages = rows.select(
-        F.struct("conv_id").alias("conv"),
-        F.coalesce(F.expr(f"turn DIV {section_turns}"), F.lit(_LAST_BLOCK)).alias("block"),
-        message.alias("message"),
-    )
-    messages = _spread_ties(messages, section_turns)
-    sections = _gather(_into_sections(messages, section_turns, history_turns))
+    messages = rows.select(F.struct("conv_id").alias("conv"), message.alias("message"))
+    sizes = messages.groupBy("conv").count()
+    crowded = materialize(sizes.where(F.col("count") > section_turns), "crowded-chats")
+    placed = messages.selectExpr("conv", "bigint(NULL) section", "message", "string(NULL) carried")
+    if not crowded.isEmpty():
+        long = messages.join(crowded, "conv", "left_semi").withColumn("tokens", _tokens())
+        short = placed.join(crowded, "conv", "left_anti")
+        placed = short.union(into_sections(long, max_tokens, history_turns))
+    sections = _gather(placed)
     return _render(sections.withColumn("spans", _spans(max_tokens, history_turns)), max_tokens)
 
 
@@ -94,70 +93,10 @@ def _unescape(text: Column, escapes: tuple) -> Column:
     return _escape(text, tuple(pair[::-1] for pair in reversed(escapes)))
 
 
-def _spread_ties(messages: DataFrame, section_turns: int) -> DataFrame:
-    """Cut the blocks of turn numbers that far more rows share than they have numbers."""
-    sizes = messages.groupBy("conv", "block").count()
-    crowded = materialize(sizes.where(F.col("count") > section_turns + _MAX_TIES), "tied-turns")
-    if crowded.isEmpty():
-        return messages
-    # Copies of one row hash alike, so they are counted and dealt out in runs of a section each.
-    run = F.explode(F.expr(f"sequence(0, (copies - 1) DIV {section_turns})"))
-    part = f"pmod(xxhash64(message.role, message.text), count DIV {section_turns}) + run"
-    runs = (
-        messages.join(crowded, ["conv", "block"])
-        .groupBy("conv", "block", "count", "message")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("run", run)
-        .withColumn("message", F.col("message").withField("part", F.expr(part)))
-    )
-    copy = F.expr(f"explode(sequence(1, least(copies - run * {section_turns}, {section_turns})))")
-    # A run is one small row that stands for many, so its bytes must not decide on the tasks.
-    tasks = messages.sparkSession.sparkContext.defaultParallelism
-    tied = materialize(runs, "tied-runs").repartition(tasks).withColumn("copy", copy)
-    untied = messages.join(crowded, ["conv", "block"], "left_anti")
-    return tied.selectExpr(
-        "conv", "struct(block, message.turn, message.part) AS block", "message"
-    ).union(untied.selectExpr("conv", "struct(block, NULL AS turn, NULL AS part)", "message"))
-
-
-def _into_sections(messages: DataFrame, section_turns: int, history_turns: int) -> DataFrame:
-    """Every message in its section, which is named by the position of its first turn.
-
-    Only turn counts decide on sections, and the only one of a short conversation is null. A later
-    section also gets copies of the system turn and of the last turns before it, marked as carried.
-    """
-    per_conv = Window.partitionBy("conv")
-    same_section = Window.partitionBy("conv", F.expr(f"before DIV {section_turns}"))
-    later_sections = per_conv.orderBy(F.desc("section")).rangeBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        messages.groupBy("conv", "block")
-        .count()
-        .withColumn("before", F.sum("count").over(per_conv.orderBy("block")) - F.col("count"))
-        .withColumn("section", F.min("before").over(same_section))
-        .withColumn("following", F.min("section").over(later_sections))
-        .where("section > 0 OR following > 0")
-    )
-    blocks = materialize(blocks.select("conv", "block", "section", "following"), "long-chats")
-
-    own = messages.join(blocks, ["conv", "block"], "left").selectExpr(
-        "conv", "section", "message", "string(NULL) AS carried"
-    )
-    continued = messages.join(blocks.where("following > 0"), ["conv", "block"])
-    latest_first = Window.partitionBy("conv", "section").orderBy(F.desc("message"))
-    history = (
-        continued.withColumn("age", F.row_number().over(latest_first))
-        .where(F.col("age") <= history_turns)
-        .selectExpr("conv", "following", "message", "'history'")
-    )
-    system = (
-        continued.where("section = 0")
-        .groupBy("conv")
-        .agg(F.min("message").alias("message"))
-        .where("message.role = 'system'")
-        .join(blocks.where("section > 0").select("conv", "section").distinct(), "conv")
-        .selectExpr("conv", "section", "message", "'system'")
-    )
-    return own.union(history).union(system)
+def _tokens() -> Column:
+    """What the row's message costs. Its words are only counted here, not in every pass."""
+    counted = F.regexp_count("message.text", F.lit(_WORD_OR_MARK))
+    return F.coalesce("message.tokens", counted) + TEMPLATE_TOKENS
 
 
 def _gather(placed: DataFrame) -> DataFrame:
@@ -166,8 +105,6 @@ def _gather(placed: DataFrame) -> DataFrame:
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     head = F.concat(F.lit(TURN_START), _escape(F.col("message.role"), _ROLE_ESCAPES), F.lit("\n"))
     written = F.concat(head, _escape(F.col("message.text"), _TEXT_ESCAPES), F.lit(TURN_END))
-    counted = F.regexp_count("message.text", F.lit(_WORD_OR_MARK))
-    tokens = F.coalesce("message.tokens", counted) + TEMPLATE_TOKENS
     is_first = "coalesce(section, 0) + turn.pos = 0"
     is_system = f"carried = 'system' OR ({is_first} AND message.role = 'system')"
     turn = F.struct(
@@ -183,7 +120,7 @@ def _gather(placed: DataFrame) -> DataFrame:
     return (
         placed.select("conv.conv_id", "section", "message", "carried")
         .repartition("conv_id", "section")
-        .withColumns({"written": written, "head_chars": F.length(head), "tokens": tokens})
+        .withColumns({"written": written, "head_chars": F.length(head), "tokens": _tokens()})
         .withColumn("chars", F.length("written"))
         .withColumn("turn", turn)
         .groupBy("conv_id", "section")
