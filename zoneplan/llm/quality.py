@@ -1,54 +1,69 @@
 """A quality classifier learned from trusted texts and unlabelled ones, without bad examples.
 
-Unlabelled web text is a mixture of good and bad. Given the share of good text, the class prior, the
-loss on bad text can be estimated without bias as the loss on unlabelled text less that share of the
-loss on trusted text. A model that overfits drives this estimate below zero, so it is held at zero:
-the non-negative risk of Kiryo et al. (2017). The prior comes from the best-bin estimator of Garg et
-al. (2021). The features describe the form of a text, and so carry over between languages.
+A text is described by how far its statistics lie outside those of trusted texts: the surprise of
+its hashed byte and word n-grams, its kinds of characters, its word shapes and its repeats. The
+weights of these features minimise the non-negative positive-unlabelled risk over all documents.
 """
 
-import string
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zoneplan.llm.batches import map_texts, owners, row_sums, text_slices
-from zoneplan.llm.fitting import SampleBound, descend, draw_sample, fit_logistic, sigmoid
-from zoneplan.llm.words import BETWEEN_SPACES, as_bytes, split_words
+from zoneplan.llm.batches import list_array, map_texts, text_slices
+from zoneplan.llm.fitting import SampleBound, draw_sample, sigmoid
+from zoneplan.llm.pu_risk import contrast, descend_risk, estimate_prior, score_sums
+from zoneplan.llm.text_form import N_GRAM_KINDS, N_STATISTICS, NgramCounts, statistics
+from zoneplan.sources.scratch import materialize
 
 MIN_SCORE = 0.3
 
-# The kinds of characters whose share of a text is a feature.
-_CHARACTER_KINDS = (
-    string.ascii_uppercase,
-    string.digits,
-    " \t",
-    "\n",
-    ".,;:'\"()-",
-    "!?",
-    "#$%&*+/<=>@[\\]^_`{|}~",
-)
-_KIND_OF_BYTE = np.array([[chr(byte) in kind for kind in _CHARACTER_KINDS] for byte in range(256)])
-
-# Shares are taken as if this many ordinary words were added, or very short texts would be extreme.
+# Statistics are taken as if this many ordinary words were added, or short texts would be extreme.
 _PADDING_WORDS = 5
 _MIN_SPREAD = 0.02
-_RIDGE = 1e-4
-_RANK_BINS = 1000
-_STRATA = 5
+_RANK_BINS, _BINS_PER_UNIT = 1000, 50
+
+# Being unusual makes no text better. Surprising n-grams always make it worse: the risk cannot learn
+# that about gibberish from a corpus that happens to hold none. The last weight is the constant's.
+_CEILING = np.r_[np.full(N_GRAM_KINDS, -2.0), np.zeros(2 * N_STATISTICS - N_GRAM_KINDS), np.inf]
 
 
 @dataclass(frozen=True)
-class QualityModel:
-    """A linear model on how far a text's statistics lie outside those of the trusted texts."""
+class TrustedRange:
+    """The n-grams of trusted texts, and the middle and usual spread of each of their statistics."""
 
+    familiar: NgramCounts
     centre: np.ndarray
     spread: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "TrustedRange":
+        """One half of ``texts`` gives the n-grams, and the other how surprising new texts are."""
+        familiar, others = NgramCounts.of(texts[: len(texts) // 2]), texts[len(texts) // 2 :]
+        measured = [statistics(others[part], familiar)[0] for part in text_slices(others)]
+        low, centre, high = np.quantile(np.vstack(measured), [0.05, 0.5, 0.95], axis=0)
+        return cls(familiar, centre, np.maximum(high - centre, centre - low).clip(_MIN_SPREAD))
+
+    def features(self, texts: pa.Array) -> np.ndarray:
+        """How far each statistic lies above and below the range, and 1 if the text has words."""
+        measured, n_words = statistics(texts, self.familiar)
+        certainty = n_words / (n_words + _PADDING_WORDS)
+        off = (measured - self.centre) / self.spread * certainty[:, None]
+        # A surprise is a logarithm already.
+        surprises, others = np.hsplit(np.maximum(np.hstack([off, -off]), 1), [N_GRAM_KINDS])
+        return np.column_stack([surprises - 1, np.log(others), n_words > 0])
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    """A linear model on the features of ``usual``, and the share of good texts that it assumed."""
+
+    usual: TrustedRange
     weights: np.ndarray
     prior: float
 
@@ -56,9 +71,8 @@ class QualityModel:
         """From 0 to 1, how likely each whole text is to be good; 0 if it is null or blank."""
 
         def score_slice(texts: pa.Array) -> pa.Array:
-            counts, totals = _statistics(texts)
-            features = _deviations(counts, totals, self.centre, self.spread)
-            return pa.array(sigmoid(features @ self.weights) * totals.all(axis=1))
+            features = self.usual.features(texts)
+            return pa.array(sigmoid(features @ self.weights) * features[:, -1])
 
         return map_texts(column, score_slice, "double")
 
@@ -71,42 +85,36 @@ def train_quality(
 ) -> QualityModel:
     """Fit on the ``docs`` (doc_id, text) listed in ``trusted`` (doc_id) against all of ``docs``.
 
-    The weights are fitted on a sample of both sets within ``bound``, without null ids, blank texts
-    and copies. One pass ranks all rows, and their counts per rank weigh the sample and, unless
-    ``prior`` is given, estimate the share of good documents.
-    Without any trusted text nothing is known, and the model scores every text that has words 0.5.
+    Only the trusted range comes from a sample, of trusted texts within ``bound``. One pass saves
+    the features of all texts that have words, repeats included. The risk is taken over all of those
+    rows, as is the share of good ones unless ``prior`` gives it. Without any trusted text nothing
+    is known, and the model scores every text that has words 0.5.
     """
-    positives = trusted.select("doc_id", F.lit(True).alias("label"))
-    sample = draw_sample(docs, positives.union(docs.select("doc_id", F.lit(False))), bound)
-    texts = sample.column("text")
-    parts = [_statistics(texts[part]) for part in text_slices(texts)] or [_statistics(texts)]
-    counts, totals = np.concatenate(parts, axis=1)
-    has_words = totals.all(axis=1)
-    counts, totals = counts[has_words], totals[has_words]
-    is_trusted = sample.column("label").to_numpy(zero_copy_only=False)[has_words]
-    if is_trusted.all() or not is_trusted.any():
-        width = counts.shape[1]
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(2 * width + 1), 0.5)
-
-    low, centre, high = np.quantile((counts / totals)[is_trusted], [0.05, 0.5, 0.95], axis=0)
-    spread = np.maximum(np.maximum(high - centre, centre - low), _MIN_SPREAD)
-    features = _deviations(counts, totals, centre, spread)
-    ranking = fit_logistic(features, is_trusted, np.ones(len(features)), ridge=1.0)
-    ranker = QualityModel(centre, spread, ranking, prior=0.5)
-    histograms = _rank_histograms(docs, trusted, ranker)
-    prior = estimate_prior(*histograms[:, ::-1]) if prior is None else prior
-    positive, unlabelled = (
-        _in_proportion(features[rows], sigmoid(features[rows] @ ranking), histogram)
-        for rows, histogram in zip((is_trusted, ~is_trusted), histograms)
-    )
-    return replace(ranker, weights=minimise_risk(positive, unlabelled, prior), prior=prior)
+    texts = draw_sample(docs, trusted.selectExpr("doc_id", "1 AS label"), bound).column("text")
+    texts = texts.filter(pc.match_substring_regex(texts, r"[^\s\v]"))
+    if not len(texts):
+        return QualityModel(TrustedRange.of(pa.array([""])), np.zeros(len(_CEILING)), prior=0.5)
+    usual = TrustedRange.of(texts)
+    rows = _described(docs, trusted, usual)
+
+    totals = _totals(rows, partial(np.sum, axis=0))
+    sizes, start = totals[:, -1:], contrast(*totals / totals[:, -1:])
+    histograms = _totals(rows, partial(_rank_histogram, ranking=start))
+    prior = estimate_prior(*histograms) if prior is None else prior
+    start[-1] = (histograms[1].cumsum().searchsorted(prior * sizes[1, 0]) + 1) / _BINS_PER_UNIT
+
+    def mean_sums(candidates: np.ndarray) -> np.ndarray:
+        sums = _totals(rows, partial(score_sums, candidates=candidates))
+        return (sums / sizes).reshape(2, len(candidates), -1)
+
+    return QualityModel(usual, descend_risk(mean_sums, start, _CEILING, prior), prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` with the model's score of each text, in the place of any column named score.
 
-    Every row is scored alone, so repeats and nulls elsewhere do not matter. Null and blank texts
-    score 0, and no rows give no rows.
+    Every row is scored alone and on its whole text, so repeats and nulls elsewhere do not matter.
+    Null and blank texts score 0, and no rows give no rows.
     """
     return docs.withColumn("score", model.score())
 
@@ -114,104 +122,42 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 def drop_low_quality(
     docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows of ``docs`` that score at least ``min_score``, unchanged."""
+    """The rows of ``docs`` that score at least ``min_score``, with all their columns unchanged.
+
+    Null and blank texts go. Long texts count whole, repeats share a fate, and no rows give no rows.
+    """
     return docs.where(model.score() >= min_score)
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of positives among unlabelled rows, from both sets' counts per bin of a ranking.
+def _described(docs: DataFrame, trusted: DataFrame, usual: TrustedRange) -> DataFrame:
+    """A saved row per document with words: its features, and whether it is trusted."""
 
-    The ranking, best first, is by a model that tells the two sets apart. Its top is nearly all
-    positive, so there the share of the unlabelled set over the share of the positive set is the
-    prior. The cut with the lowest upper confidence bound is used.
-    """
-    top_positive, top_unlabelled = (bins.cumsum() / bins.sum() for bins in (positive, unlabelled))
-    uncertainty = sum(np.sqrt(np.log(40) / (2 * bins.sum())) for bins in (positive, unlabelled))
-    best = np.argmax(top_positive / (top_unlabelled + uncertainty))
-    return float(min(top_unlabelled[best] / top_positive[best], 1))
+    def describe(texts: pa.Array) -> pa.Array:
+        features = usual.features(texts).astype(np.float32)
+        return list_array(features.ravel(), np.arange(len(texts) + 1) * len(_CEILING))
+
+    rows = docs.select("doc_id", map_texts("text", describe, "array<float>").alias("features"))
+    marked = trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct()
+    rows = rows.where(F.element_at("features", -1) > 0).join(marked, "doc_id", "left")
+    return materialize(rows.drop("doc_id").fillna(False), "quality-features")
 
 
-def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """The linear weights with the least non-negative risk under the sigmoid loss.
+def _totals(rows: DataFrame, summarise: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``summarise``, flattened, over the trusted rows and over all rows."""
 
-    All but the last, the constant's, stay at or below 0: being unusual makes no text better.
-    """
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1)
+        for batch in batches:
+            features = np.array(batch["features"].flatten(), float).reshape(-1, len(_CEILING))
+            is_trusted = batch["is_trusted"].to_numpy(zero_copy_only=False)
+            sums = sums + np.ravel([summarise(features[is_trusted]), summarise(features)])
+        yield pa.record_batch({"place": np.arange(len(sums)), "part": sums})
 
-    def mean_score(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = sigmoid(rows @ weights)
-        return scores.mean(), scores * (1 - scores) @ rows / len(rows)
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        on_positive, positive_slope = mean_score(positive, weights)
-        on_unlabelled, unlabelled_slope = mean_score(unlabelled, weights)
-        # The loss of calling a row bad is its score, and that of calling it good is 1 less it.
-        negative_risk = on_unlabelled - prior * on_positive
-        negative_slope = (negative_risk > 0) * (unlabelled_slope - prior * positive_slope)
-        return negative_slope - prior * positive_slope + _RIDGE * weights
-
-    # Calling everything good is a local minimum, so the start rejects the expected share already.
-    ceiling = np.append(np.zeros(positive.shape[1] - 1), np.inf)
-    start = np.minimum(positive.mean(axis=0) - unlabelled.mean(axis=0), 0)
-    start /= max(np.abs(start).max(), _MIN_SPREAD)
-    start[-1] = -np.quantile(unlabelled @ start, 1 - prior)
-    return descend(gradient, start, steps=1000, rate=0.05, ceiling=ceiling)
-
-
-def _rank_histograms(docs: DataFrame, trusted: DataFrame, ranker: QualityModel) -> np.ndarray:
-    """The trusted documents, and all documents, per bin of the ranker's score."""
-    ranked = docs.select("doc_id", F.floor(ranker.score() * (_RANK_BINS - 1)).alias("bin"))
-    marked = trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct()
-    by_bin = ranked.join(marked, "doc_id", "left").groupBy("bin")
-    histograms = np.zeros((2, _RANK_BINS))
-    for number, *counts in by_bin.agg(F.count("is_trusted"), F.count("*")).collect():
-        histograms[:, number] = counts
-    return histograms
-
-
-def _in_proportion(rows: np.ndarray, scores: np.ndarray, histogram: np.ndarray) -> np.ndarray:
-    """Sampled rows, repeated so that every stratum of scores has its share of the whole set."""
-    stratum = (scores * (_RANK_BINS - 1)).astype(int) * _STRATA // _RANK_BINS
-    stands_for = histogram.reshape(_STRATA, -1).sum(axis=1)[stratum] / np.bincount(stratum)[stratum]
-    order = stratum.argsort(kind="stable")
-    evenly = (np.arange(2 * len(rows)) + 0.5) / (2 * len(rows))
-    return rows[order[stands_for[order].cumsum().searchsorted(evenly * stands_for.sum())]]
-
-
-def _statistics(texts: pa.Array) -> np.ndarray:
-    """Two tables of texts by statistics: what is counted, and the total that it is a share of."""
-    in_bytes = (np.frombuffer(text, np.uint8) for text in as_bytes(texts))
-    histograms = [np.bincount(text, minlength=256) for text in in_bytes]
-    by_kind = np.reshape(histograms, (-1, 256)).astype(float) @ _KIND_OF_BYTE
-    words = split_words(texts, BETWEEN_SPACES)
-    text, word, size = owners(words.bounds), words.index, len(words.distinct)
-    length = pc.utf8_length(words.distinct).to_numpy()
-    has_letter = pc.match_substring_regex(words.distinct, r"\pL").to_numpy(zero_copy_only=False)
-
-    def back(steps: int) -> np.ndarray:
-        place = np.arange(len(word)) - words.bounds[text]
-        return np.where(place >= steps, np.roll(word, steps), size)
-
-    previous, before_previous = back(1), back(2)
-    trigram = ((text * (size + 1) + before_previous) * (size + 1) + previous) * (size + 1) + word
-    word_marks = (
-        (length <= 3)[word],
-        (length >= 15)[word],
-        ~has_letter[word],
-        previous == word,
-        before_previous == word,
-        pd.Index(trigram).duplicated(),
-    )
-    by_mark = np.column_stack([row_sums(mark, words.bounds) for mark in word_marks])
-    sizes = np.column_stack([pc.binary_length(texts).to_numpy(), np.diff(words.bounds)])
-    totals = np.repeat(sizes, [by_kind.shape[1], by_mark.shape[1]], axis=1)
-    return np.array([np.hstack([by_kind, by_mark]), totals])
-
-
-def _deviations(
-    counts: np.ndarray, totals: np.ndarray, centre: np.ndarray, spread: np.ndarray
-) -> np.ndarray:
-    """How far each share lies above and below the usual range, and a constant."""
-    n_words = totals[:, -1:]
-    off = (counts / np.maximum(totals, 1) - centre) / spread * n_words / (n_words + _PADDING_WORDS)
-    beyond = np.log(np.maximum(np.hstack([off, -off]), 1))
-    return np.column_stack([beyond, np.ones(len(counts))])
+    parts = rows.mapInArrow(of_task, "place BIGINT, part DOUBLE")
+    summed = parts.groupBy("place").agg(F.sum("part").alias("total")).toArrow()
+    return summed.sort_by("place")["total"].to_numpy().reshape(2, -1)
+
+
+def _rank_histogram(features: np.ndarray, ranking: np.ndarray) -> np.ndarray:
+    bins = np.minimum(-_BINS_PER_UNIT * features @ ranking, _RANK_BINS - 1)
+    return np.bincount(bins.astype(int), minlength=_RANK_BINS)
