@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Results do not depend on these settings, so the library also runs on a session built elsewhere.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -24,10 +27,14 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A whole job generates more classes than the default 100, and would compile them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A batch costs a task several times its size outside the heap, and Spark allows 64 MiB.
+    ARROW_BATCH_LIMIT: str(8 << 20),
     # Recording the Python call site of every expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CHANGING_SETTINGS = RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,15 +48,19 @@ def build_session(
 
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change SQL settings for the block. All threads see them, so they must change no result."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+    """Change SQL settings for the block. All threads see them, so they must change no result.
+
+    Such blocks take turns, or the last to end would restore what another had set.
+    """
+    with _CHANGING_SETTINGS:
+        before = {key: spark.conf.get(key) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                spark.conf.set(key, value)
 
 
 def concurrently(
