@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows
 from zoneplan.sources import files, schemas, tables
 from zoneplan.sources.scratch import materialize, scratch_dir, temporary_scratch
 from zoneplan.sources.sheets import open_sheet, read_sheet, report, supersede_sheet, write_sheet
-from zoneplan.sources.tables import KeyedTable, create_table, replace_table
+from zoneplan.sources.tables import KeyedTable, create_table, open_table, replace_table
 
 ROWS = "key STRING, part INT, value INT"
 
@@ -255,3 +255,23 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch_dir(named, "x").startswith("hdfs:///shared/zoneplan/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_dir(cluster({}), "x")
+
+
+def test_a_replaced_table_is_whole_wherever_the_job_stops(spark, tmp_path):
+    path, seen = f"{tmp_path}/numbers", []
+    create_table(spark.range(3), path)
+    for steps in count():
+        finished = finishes_within(steps, partial(replace_table, spark.range(5, 9), path))
+        seen.append(sorted(row.id for row in open_table(spark, path).collect()))
+        if finished:
+            break
+    assert seen == [[0, 1, 2]] * 4 + [[5, 6, 7, 8]] and files.is_complete(spark, path)
+
+
+def test_a_partition_is_replaced_from_its_own_rows_after_a_failed_attempt(spark, tmp_path):
+    for part in (1, 2):
+        stored = replace_table(spark.range(2), path := f"{tmp_path}/part={part}")
+    with pytest.raises(Exception, match="lost on the way"):
+        replace_table(stored.selectExpr("IF(id < 1, id, raise_error('lost on the way')) id"), path)
+    replace_table(stored.selectExpr("id + 10 AS id"), path)
+    assert_same_rows(spark.read.parquet(str(tmp_path)), [(0, 1), (1, 1), (10, 2), (11, 2)])

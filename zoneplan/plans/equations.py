@@ -9,8 +9,8 @@ from zoneplan.operators.equation_sheet import as_sheet
 from zoneplan.operators.utilisation import HISTORY_SCHEMA, Holiday, utilisation_history
 from zoneplan.periods import DateRange
 from zoneplan.sources.scratch import materialize
-from zoneplan.sources.sheets import write_sheet, write_sheets
-from zoneplan.sources.tables import create_table, replace_table
+from zoneplan.sources.sheets import supersede_sheet, write_sheets
+from zoneplan.sources.tables import Table, create_table, open_table, replace_table
 from zoneplan.sources.warehouse import Warehouse
 
 
@@ -29,11 +29,11 @@ def history(warehouse: Warehouse, period: HistoryPeriod) -> DataFrame:
 
 
 def save_history(
-    warehouse: Warehouse, period: HistoryPeriod, path: str, replace: bool = False
+    warehouse: Warehouse, period: HistoryPeriod, table: Table, replace: bool = False
 ) -> DataFrame:
-    """Save a utilisation history; an existing one is an error unless ``replace``."""
+    """Save a history at a path or under a name; an existing one is an error unless ``replace``."""
     save = replace_table if replace else create_table
-    return save(history(warehouse, period), path)
+    return save(history(warehouse, period), table)
 
 
 def winsorised_rows(warehouse: Warehouse, long: DataFrame, recent: DataFrame) -> DataFrame:
@@ -47,20 +47,17 @@ def equation_sheet_path(folder: str) -> str:
     return f"{folder}/equation_sheet"
 
 
-def publish_equations(
-    warehouse: Warehouse, long_history_path: str, recent_history_path: str, folder: str
-) -> DataFrame:
+def publish_equations(warehouse: Warehouse, long: Table, recent: Table, folder: str) -> DataFrame:
     """Fit every cluster on the two saved histories, and return the fits.
 
     ``folder`` gets three CSV sheets: the small cities' fits, all fits and the equation sheet.
-    The equation sheet comes last, so it is only there if the others are.
+    The equation sheet comes last, so it is only there if the others are. An earlier one, which
+    planners may have edited, is kept.
     """
-    reader = warehouse.spark.read.schema(HISTORY_SCHEMA)
-    rows = winsorised_rows(
-        warehouse, reader.parquet(long_history_path), reader.parquet(recent_history_path)
-    )
+    histories = (open_table(warehouse.spark, table, HISTORY_SCHEMA) for table in (long, recent))
+    rows = winsorised_rows(warehouse, *histories)
     fits = materialize(regression.equations(regression.fit_lines(rows)), "fits")
     of_small_cities = fits.where(fits.segment == regression.SMALL)
     write_sheets({"fits_small": of_small_cities, "fits_all": fits}, folder)
-    write_sheet(as_sheet(fits), equation_sheet_path(folder))
+    supersede_sheet(as_sheet(fits), equation_sheet_path(folder))
     return fits

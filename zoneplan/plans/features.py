@@ -17,7 +17,14 @@ from zoneplan.operators.orders import dated_within, delivered_orders
 from zoneplan.periods import DateRange, month_start
 from zoneplan.session import concurrently
 from zoneplan.sources import files
-from zoneplan.sources.tables import KeyedTable, create_table, read_partitioned, replace_table
+from zoneplan.sources.tables import (
+    KeyedTable,
+    create_table,
+    has_table,
+    open_table,
+    read_partitioned,
+    replace_table,
+)
 from zoneplan.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -85,7 +92,7 @@ def save_feature_tables(
 ) -> list[DataFrame]:
     """Save the table of each of ``grains``; an existing one is an error unless ``replace``."""
     for path in (feature_table_path(folder, grain) for grain in grains):
-        if not replace and files.exists(warehouse.spark, path):
+        if not replace and has_table(warehouse.spark, path):
             raise FileExistsError(f"there is a feature table at {path} already")
     (histories,) = order_histories(warehouse.table("orders_fact"), [period], grains)
     save = replace_table if replace else create_table
@@ -102,7 +109,7 @@ def save_feature_set(
 ) -> DataFrame:
     """Collate the three feature tables saved in ``folder``, and save the set beside them."""
     tables = {
-        grain: warehouse.spark.read.schema(grain.schema).parquet(feature_table_path(folder, grain))
+        grain: open_table(warehouse.spark, feature_table_path(folder, grain), grain.schema)
         for grain in GRAINS
     }
     save = replace_table if replace else create_table

@@ -8,7 +8,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 
 from zoneplan.sources import files
-from zoneplan.sources.tables import replace_table
+from zoneplan.sources.tables import overwrite_table
 
 log = logging.getLogger(__name__)
 
@@ -25,10 +25,15 @@ class Stages:
     prefix: str
     parameters: tuple
 
+    @property
+    def digest(self) -> str:
+        """What tells this run from those with other parameters."""
+        return sha256(repr(self.parameters).encode()).hexdigest()[:12]
+
     @property
     def folder(self) -> str:
         """Where the run saves its stages, and its parameters as text."""
-        return f"{self.prefix}-{sha256(repr(self.parameters).encode()).hexdigest()[:12]}"
+        return f"{self.prefix}-{self.digest}"
 
     def start(self) -> None:
         """Record the parameters beside the stages."""
@@ -45,7 +50,8 @@ class Stages:
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A stage that is one Parquet table."""
-        return self.spark.read.parquet(self.stage(name, lambda path: replace_table(build(), path)))
+        saved = self.stage(name, lambda path: overwrite_table(build(), path))
+        return self.spark.read.parquet(saved)
 
     def is_open(self, path: str) -> bool:
         """Whether the result at ``path`` is still to be written."""

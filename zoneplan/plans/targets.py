@@ -14,11 +14,10 @@ from zoneplan.operators.feature_sets import PREDICTION_SET_SCHEMA
 from zoneplan.operators.scoring import limit_scores
 from zoneplan.plans.models import score_with_saved_model
 from zoneplan.session import concurrently
-from zoneplan.sources.catalog import NamedTable
 from zoneplan.sources.schemas import EQUATIONS, LIVE_TARGETS
 from zoneplan.sources.scratch import materialize
-from zoneplan.sources.sheets import read_sheet, report, write_sheet, write_sheets
-from zoneplan.sources.tables import KeyedTable, replace_table
+from zoneplan.sources.sheets import read_sheet, report, supersede_sheet, write_sheets
+from zoneplan.sources.tables import KeyedTable, Table, open_table, replace_table
 from zoneplan.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,7 +40,7 @@ class TargetRules:
 class TargetInputs:
     """The prediction feature set by path or name, and paths of the model and the equation sheet."""
 
-    feature_set: str | NamedTable
+    feature_set: Table
     model: str
     equation_sheet: str
 
@@ -105,21 +104,20 @@ def run_monthly_targets(
     """Derive, save and export the month's targets, and return them.
 
     Malformed equations and slots left without a target do not stop the job: both are reported in
-    CSV sheets in ``folder``.
+    CSV sheets in ``folder``. Targets and an export that are there already stay readable until their
+    successors are whole, and are kept.
     """
     spark = warehouse.spark
-    if isinstance(inputs.feature_set, NamedTable):
-        feature_set = inputs.feature_set.read(PREDICTION_SET_SCHEMA)
-    else:
-        feature_set = spark.read.schema(PREDICTION_SET_SCHEMA).parquet(inputs.feature_set)
+    feature_set = open_table(spark, inputs.feature_set, PREDICTION_SET_SCHEMA)
     sheet = read_sheet(spark, inputs.equation_sheet, EQUATIONS)
     scored = score_with_saved_model(feature_set, inputs.model)
     proposed = proposed_targets(warehouse, rules, scored, sheet)
     targets = replace_table(final_targets(warehouse, rules, proposed), targets_path(folder))
 
     missing = targets.where("throughput_target IS NULL")
+    export = throughput.export_layout(targets)
     outputs = [
-        partial(write_sheet, throughput.export_layout(targets), export_path(folder, rules.as_of)),
+        partial(supersede_sheet, export, export_path(folder, rules.as_of)),
         partial(report_unparsable, sheet, folder),
         partial(report, missing, f"{folder}/missing_targets", "slots are left without a target"),
     ]

@@ -4,6 +4,7 @@ Data is always written to a new folder first and enters the catalog afterwards,
 a table that has a name is whole, a writer may stop at any point, and nothing is ever deleted.
 """
 
+import logging
 import re
 import uuid
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from zoneplan.sources import files
 
+log = logging.getLogger(__name__)
+
 _NAME = re.compile(r"(?:(?P<database>\w+)\.)?(?P<table>\w+)", re.ASCII)
 
 
@@ -105,9 +108,22 @@ class NamedTable:
         writer = rows.write
         if buckets:
             writer = buckets.arrange(rows).write.bucketBy(buckets.count, buckets.column)
-        writer.saveAsTable(self.name, "parquet", path=f"{self.home()}/{uuid.uuid4().hex}")
+        writer.saveAsTable(self.name, "parquet", path=self._new_folder())
         self._analyse()
 
+    def replace(self, rows: DataFrame) -> None:
+        """Create the table, or else finish ``rows`` beside it and switch over like ``switch_to``.
+
+        The rows may read the table that they replace, and must have its columns.
+        """
+        if not self.exists():
+            self.create(rows)
+        elif self._layout() != rows.dtypes:
+            raise SchemaMismatch(f"the new rows do not have the columns of {self.name}")
+        else:
+            rows.write.parquet(folder := self._new_folder())
+            self._move_to(folder)
+
     def switch_to(self, finished: "NamedTable") -> None:
         """Make the name stand for the rows of ``finished``, in one change to the catalog.
 
@@ -115,17 +131,23 @@ class NamedTable:
         the switch can be undone. The tables must have the same columns, and neither partitions nor
         buckets, which would not move with the location.
         """
-        target, layout = quoted(finished.location()), finished._layout()
+        target, layout = finished.location(), finished._layout()
         if not self.exists():
-            self.spark.sql(f"CREATE TABLE {self.name} LIKE {finished.name} LOCATION {target}")
+            like = f"LIKE {finished.name} LOCATION {quoted(target)}"
+            self.spark.sql(f"CREATE TABLE {self.name} {like}")
+            self._analyse()
         elif self._layout() != layout:
             raise SchemaMismatch(f"{finished.name} does not have the columns of {self.name}")
         else:
-            outgoing = self.location()
-            record = f"{quoted(_record_of(outgoing))} = {quoted(outgoing)}"
-            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({record})")
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {target}")
-        self._analyse()
+            self._move_to(target)
+
+    def release(self, finished: "NamedTable") -> None:
+        """``switch_to`` a table only once, so that repeating an old job displaces nothing newer."""
+        if self.has_stood_for(finished):
+            log.info("%s was published before", finished.name)
+        else:
+            self.switch_to(finished)
+            log.info("%s now stands for %s", self.name, finished.name)
 
     def has_stood_for(self, other: "NamedTable") -> bool:
         """Whether the name stands for the rows of ``other``, or did before a ``switch_to``."""
@@ -135,6 +157,16 @@ class NamedTable:
         location = other.location()
         return location == self.location() or _record_of(location) in records
 
+    def _new_folder(self) -> str:
+        return f"{self.home()}/{uuid.uuid4().hex}"
+
+    def _move_to(self, folder: str) -> None:
+        outgoing = self.location()
+        record = f"{quoted(_record_of(outgoing))} = {quoted(outgoing)}"
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({record})")
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {quoted(folder)}")
+        self._analyse()
+
     def _layout(self) -> list[tuple[str, str]]:
         columns = self.spark.catalog.listColumns(self.name)
         if any(column.isPartition or column.isBucket for column in columns):

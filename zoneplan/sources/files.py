@@ -1,6 +1,7 @@
 """Marker files and moves through Hadoop, so that they work on any storage that Spark can read."""
 
 from contextlib import closing
+from datetime import datetime, timezone
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -74,6 +75,24 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"{source} cannot be moved to {target}")
 
 
+def new_version() -> str:
+    """A name that sorts after those of all earlier versions."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+
+
+def supersede(spark: SparkSession, path: str, finished: str, archive: str) -> None:
+    """Move the folder ``finished`` to ``path``, and what was there into the folder ``archive``."""
+    if exists(spark, path):
+        move(spark, path, f"{archive}/{new_version()}")
+    move(spark, finished, path)
+
+
+def current(spark: SparkSession, path: str, archive: str) -> str:
+    """``path``, or what ``supersede`` last took from there if its successor has not yet arrived."""
+    earlier = [] if exists(spark, path) else visible_names(spark, archive)
+    return f"{archive}/{max(earlier)}" if earlier else path
+
+
 def copy(spark: SparkSession, source: str, target: str) -> None:
     """Stream the file ``source`` to the new file ``target``, which may be in another storage."""
     (reading, old), (writing, new) = locate(spark, source), locate(spark, target)

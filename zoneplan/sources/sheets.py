@@ -9,7 +9,6 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,7 +84,7 @@ def open_sheet(
     A file whose cells may hold line breaks has to be read by one task. For a large export, set
     ``split_files``: a first pass looks for such cells, and every file without any is read by many.
     """
-    path = _current(spark, path)
+    path = files.current(spark, path, f"{path}_earlier")
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     as_text = StructType([StructField(name, StringType()) for name in declared.names])
 
@@ -119,11 +118,9 @@ def supersede_sheet(rows: DataFrame, path: str) -> DataFrame:
     The new sheet is finished beside the earlier one, which is then kept under ``<path>_earlier``.
     After a stop at any point, ``open_sheet`` gives one of the two, whole.
     """
-    spark, version = rows.sparkSession, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
-    rows.write.options(**_DIALECT).csv(f"{path}_{version}")
-    if files.exists(spark, path):
-        files.move(spark, path, f"{path}_earlier/{version}")
-    files.move(spark, f"{path}_{version}", path)
+    spark, finished = rows.sparkSession, f"{path}_{files.new_version()}"
+    rows.write.options(**_DIALECT).csv(finished)
+    files.supersede(spark, path, finished, f"{path}_earlier")
     return read_sheet(spark, path, rows.schema)
 
 
@@ -153,12 +150,6 @@ def _parsed(field: StructField) -> str:
     return f"try_cast({text} AS {kind.simpleString()})"
 
 
-def _current(spark: SparkSession, path: str) -> str:
-    """``path``, or the sheet that was last there if its successor has not yet arrived."""
-    earlier = [] if files.exists(spark, path) else files.visible_names(spark, f"{path}_earlier")
-    return f"{path}_earlier/{max(earlier)}" if earlier else path
-
-
 def _by_line_breaks(spark: SparkSession, path: str) -> dict[bool, list[str]]:
     """The files at ``path``, by whether a quoted cell opens on one line and may close on another.
 

@@ -1,4 +1,4 @@
-"""Saved Parquet tables: creating, replacing and merging into them."""
+"""Saved Parquet tables, by path or by name: reading, creating, replacing and merging into them."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,16 +8,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zoneplan.sources import files
+from zoneplan.sources.catalog import NamedTable
 
+# Where a job finds or leaves a table: at a path, or under a name in the catalog.
+Table = str | NamedTable
 
-def create_table(rows: DataFrame, path: str) -> DataFrame:
+
+def has_table(spark: SparkSession, table: Table) -> bool:
+    """Whether anything was saved as ``table``."""
+    if isinstance(table, NamedTable):
+        return table.exists()
+    return files.exists(spark, _current(spark, table))
+
+
+def open_table(spark: SparkSession, table: Table, schema: str | None = None) -> DataFrame:
+    """The rows of ``table``: all old ones or all new ones, wherever a ``replace_table`` stopped."""
+    if isinstance(table, NamedTable):
+        return table.read(schema)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(_current(spark, table))
+
+
+def create_table(rows: DataFrame, table: Table) -> DataFrame:
     """Save ``rows`` as a new table and return it; an existing table is an error."""
-    rows.write.mode("errorifexists").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if isinstance(table, NamedTable):
+        table.create(rows)
+        return table.read()
+    rows.write.mode("errorifexists").parquet(table)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)
+
 
+def replace_table(rows: DataFrame, table: Table) -> DataFrame:
+    """Save ``rows`` in the place of any earlier table, which they may read, and return the new one.
+
+    The new table is finished beside the earlier one, which is kept. A name is then switched over in
+    the catalog. A path takes two moves, the first into the neighbouring folder ``_earlier``, so a
+    scan that is running at that moment fails; give a table with such readers a name.
+    """
+    spark = rows.sparkSession
+    if isinstance(table, NamedTable):
+        table.replace(rows)
+        return table.read()
+    if not has_table(spark, table):
+        return overwrite_table(rows, table)
+    create_table(rows, finished := f"{_beside(table, '_next')}/{files.new_version()}")
+    files.mark_complete(spark, finished)
+    files.supersede(spark, table, finished, _beside(table, "_earlier"))
+    return spark.read.schema(rows.schema).parquet(table)
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Save ``rows`` in the place of any earlier table and return it.
+
+def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
+    """Save a job's own working data over what an earlier attempt left at ``path``, and return it.
 
     Restarts go by the success marker, so it is written even on a cluster that turns it off.
     """
@@ -103,7 +143,7 @@ class KeyedTable:
         into the table. Once the journal is marked as pending, ``recover`` can finish the upsert.
         """
         self.recover()
-        changes = replace_table(changes.select(self.schema.names), self._journal("changed"))
+        changes = overwrite_table(changes.select(self.schema.names), self._journal("changed"))
         touched = self._partitions_of(changes)
         if None in touched:
             raise ValueError(f"rows for {self.path} have no {self.partition_by}")
@@ -148,3 +188,13 @@ class KeyedTable:
 
     def _journal(self, part: str) -> str:
         return f"{self.path}/_journal/{part}"
+
+
+def _beside(path: str, folder: str) -> str:
+    """The table's own place in a neighbouring ``folder``, whose underscore hides it from scans."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}{folder}/{name}"
+
+
+def _current(spark: SparkSession, path: str) -> str:
+    return files.current(spark, path, _beside(path, "_earlier"))

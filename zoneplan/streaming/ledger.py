@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneplan.sources import files
-from zoneplan.sources.tables import KeyedTable, replace_table
+from zoneplan.sources.tables import KeyedTable, overwrite_table
 from zoneplan.streaming.job import StreamJob
 
 PERIOD = "period_start"
@@ -75,7 +75,7 @@ class Ledger:
         self.sums.recover()
         if batch_id and not slot:
             self._compacted.upsert(self._recent(batch_id, self.recent_batches).distinct())
-        filed = replace_table(self._stamped(batch, batch_id), self._slot_path(slot))
+        filed = overwrite_table(self._stamped(batch, batch_id), self._slot_path(slot))
         own = [row[0] for row in filed.select(PERIOD).distinct().collect()]
         if not own:
             return []
