@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from zoneplan.operators.allocation import flag_mismatches, zone_gaps
 from zoneplan.operators.profiling import stack
 from zoneplan.operators.quotas import hours_of
+from zoneplan.operators.ranking import with_place
 from zoneplan.operators.roster import RIDER
+from zoneplan.sources.scratch import materialize
 
 
 def market_audit(
@@ -68,3 +70,28 @@ def repair_effect(
         )
 
     return stack("stage", {"before": checks("zone_before"), "after": checks("zone_code")})
+
+
+def draw_effect(
+    riders: DataFrame, by_id: DataFrame, by_draw: DataFrame, n_bands: int = 4
+) -> DataFrame:
+    """Who gains from the draw: two final allocations compared per market and band of rider ids.
+
+    Band 1 holds the market's lowest ids, which win every tie without a draw. For each way of
+    settling ties, the report counts the riders who end up in their first region, and those whom
+    repair had to move. ``moved`` counts the riders whose zone differs between the two.
+    """
+    ranges = riders.select(*RIDER, "first_zones").repartitionByRange(*RIDER)
+    ranges = materialize(ranges.withColumn("id_range", F.spark_partition_id()), "id-ranges")
+    ranked = with_place(ranges, "market", ["id_range"], "rider_id")
+    ranked = ranked.join(ranges.groupBy("market").count(), "market")
+    counts = [F.count("*").alias("riders")]
+    for way, final in {"by_id": by_id, "by_draw": by_draw}.items():
+        outcome = F.struct("zone_code", "repaired").alias(way)
+        ranked = ranked.join(final.select(*RIDER, outcome), RIDER)
+        in_first_region = F.array_contains("first_zones", F.col(f"{way}.zone_code"))
+        counts.append(F.count_if(in_first_region).alias(f"first_region_{way}"))
+        counts.append(F.count_if(f"{way}.repaired").alias(f"repaired_{way}"))
+    moved = F.expr("count_if(NOT by_id.zone_code <=> by_draw.zone_code) AS moved")
+    band = F.expr(f"int({n_bands} * (place - 1) DIV count + 1) AS id_band")
+    return ranked.groupBy("market", band).agg(*counts, moved)

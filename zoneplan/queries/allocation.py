@@ -1,6 +1,5 @@
 """The week's rider allocation, the steps that lead to it and the checks of it."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,7 +109,20 @@ def rider_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocation_lottery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole weekly job with ties settled by the week's draw, instead of by the lowest id."""
-    return _weekly_job(spark, data_dir, replace(cycle.ALLOCATION, seed=cycle.WEEK_SEED))
+    return _weekly_job(spark, data_dir, cycle.LOTTERY)
+
+
+def allocation_draw_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each quarter of a market's rider ids fares with the week's draw, and without it."""
+    warehouse = Warehouse(spark, data_dir)
+    needed = materialize(riders_needed(warehouse, cycle.DEMAND), "riders-needed")
+    inputs = *map(warehouse.table, _INPUT_SHEETS), needed, warehouse.table("market_zones")
+
+    def final(rules: jobs.AllocationRules) -> DataFrame:
+        return materialize(jobs.Allocation(*inputs, rules).final, "repaired")
+
+    ways = (partial(final, rules) for rules in (cycle.ALLOCATION, cycle.LOTTERY))
+    return allocation_review.draw_effect(_preferences(spark, data_dir), *concurrently(spark, ways))
 
 
 def weekly_rider_plan(spark: SparkSession, data_dir: str) -> DataFrame:

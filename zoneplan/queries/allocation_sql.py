@@ -268,6 +268,24 @@ SELECT market, rider_id,
 FROM ({_repaired(RIDERS_NEEDED_SQL, ties="sha256('20240915:' || b.rider_id)")})
 """
 
+ALLOCATION_DRAW_EFFECT_SQL = f"""
+SELECT market, id_band, count(*) AS riders,
+    count(*) FILTER (WHERE list_contains(wished, i.zone_code)) AS first_region_by_id,
+    count(*) FILTER (WHERE i.repaired) AS repaired_by_id,
+    count(*) FILTER (WHERE list_contains(wished, d.zone_code)) AS first_region_by_draw,
+    count(*) FILTER (WHERE d.repaired) AS repaired_by_draw,
+    count(*) FILTER (WHERE i.zone_code IS DISTINCT FROM d.zone_code) AS moved
+FROM (
+    SELECT market, rider_id, string_split(first_zones, ',') AS wished,
+        (4 * (row_number() OVER (PARTITION BY market ORDER BY rider_id) - 1)
+            // count(*) OVER (PARTITION BY market) + 1)::INT AS id_band
+    FROM ({RIDER_PREFERENCES_SQL})
+)
+JOIN ({RIDER_ALLOCATION_SQL}) i USING (market, rider_id)
+JOIN ({ALLOCATION_LOTTERY_SQL}) d USING (market, rider_id)
+GROUP BY market, id_band
+"""
+
 WEEKLY_RIDER_PLAN_SQL = f"""
 WITH needed AS MATERIALIZED ({RIDERS_NEEDED_OF_OWN_FLEET_SQL})
 SELECT market, rider_id, coalesce(riders, 0) AS fleet_size, placed_by, zone_before, zone_code,

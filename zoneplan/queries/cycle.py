@@ -1,5 +1,6 @@
 """The dates and figures of one planning cycle: July 2024's targets and September's allocation."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from zoneplan.operators.feature_sets import FeatureSetSpec
@@ -17,6 +18,7 @@ AGENCIES = ("FLEET_A", "FLEET_B")
 
 # Features and model.
 PREDICTION = FeatureSetSpec.for_prediction(AS_OF)
+PREVIOUS_PREDICTION = FeatureSetSpec.for_prediction(PREVIOUS_AS_OF)
 VALIDATION = FeatureSetSpec.for_validation(date(2024, 6, 1))
 TRAINING = FeatureSetSpec.for_training(
     orders_from=date(2023, 8, 1), label_dates=DateRange(date(2023, 12, 1), date(2024, 5, 30))
@@ -43,5 +45,5 @@ SINGLE_AGENCY_DEMAND = DemandRules(
     DateRange(date(2024, 9, 1), date(2024, 9, 7)), ("FLEET_A",), fleet_size=323
 )
 ALLOCATION = AllocationRules(AGENCIES, hours_per_rider=47.04)
-WEEK_SEED = 20240915
+LOTTERY = replace(ALLOCATION, seed=20240915)
 FLEET_WEEK = DateRange(date(2024, 9, 8), date(2024, 9, 14))
