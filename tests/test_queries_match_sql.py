@@ -59,6 +59,7 @@ WHOLE_JOBS = (
 # Queries that return rows even without input, or that keep a partitioned table.
 DELICATE_WHEN_EMPTY = (
     loading.warehouse_load,
+    loading.warehouse_target_refresh,
     features.feature_tables_publish,
     features.feature_key_audit,
     features.feature_coverage,

@@ -52,6 +52,19 @@ class FeatureSetSpec:
         period = FeaturePeriod(month_start(label_dates.last), orders_from, label_dates.first)
         return cls(period, label_dates, labelled=True)
 
+    @property
+    def schema(self) -> str:
+        """The declared schema of the saved set."""
+        types = {"order_month": "DATE", "hour_of_day": "INT"}
+        keys = [f"{key} {types.get(key, 'STRING')}" for key in self.keys]
+        measures = (LABEL, *FEATURE_NAMES) if self.labelled else FEATURE_NAMES
+        return ", ".join([*keys, *(f"{name} DOUBLE" for name in measures)])
+
+    @property
+    def keys(self) -> tuple[str, ...]:
+        """The columns that identify a row."""
+        return MONTHLY_SLOT if self.period.first_month else SLOT
+
     def slots(self, zone_hourly: DataFrame) -> DataFrame:
         """The set's rows without their features. Only hours with orders can give a label."""
         hours = open_hours(zone_hourly, self.slot_dates)

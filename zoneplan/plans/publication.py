@@ -1,6 +1,5 @@
-"""The feature job on named tables: the month's three feature tables, and the live feature set."""
+"""The feature job on named tables: three feature tables, and the live set collated from them."""
 
-import logging
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -8,31 +7,30 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from zoneplan.operators.feature_catalog import GRAINS, Grain
-from zoneplan.operators.feature_sets import PREDICTION_SET_SCHEMA, FeatureSetSpec, collate
+from zoneplan.operators.feature_sets import FeatureSetSpec, collate
 from zoneplan.plans.features import order_histories
 from zoneplan.session import concurrently, with_settings
 from zoneplan.sources.catalog import Buckets, NamedTable
 from zoneplan.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-# A zone has at most 168 rows per city however many orders it has, so its buckets are even. By
+# A zone has at most 168 rows per city and month however many orders it has, so buckets are even. By
 # default Spark would shuffle them all the same, since the joins have more keys than the zone.
 JOIN_BY_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 @dataclass(frozen=True)
 class FeaturePublication:
-    """One run that makes ``live_name`` stand for the prediction set as of a date.
+    """One run that makes ``live_name`` stand for a prediction, validation or training set.
 
-    It creates ``<prefix>_<grain>_<yyyymm>`` for the three grains, each in ``zone_buckets`` buckets,
-    and collates them into ``<prefix>_set_<yyyymmdd>``. A table that exists is finished and is never
-    written again, so a run that was stopped is resumed by starting it again. Readers of the live
-    name get all of the old set or all of the new one, wherever the run stops.
+    It creates the three feature tables, each in ``zone_buckets`` buckets, and collates them. Their
+    names and that of the set are ``prefix`` followed by their dates. A table that exists is
+    finished and is never written again, so a run that was stopped is resumed by starting it again,
+    and corrected facts need a new prefix. Readers of the live name get all of the old set or all of
+    the new one, wherever the run stops.
     """
 
     warehouse: Warehouse
-    as_of: date
+    spec: FeatureSetSpec
     prefix: str
     live_name: str
     zone_buckets: int = 8
@@ -45,11 +43,15 @@ class FeaturePublication:
     @property
     def feature_set(self) -> NamedTable:
         """This run's collated set. It keeps its own name, so the live table can return to it."""
-        return NamedTable(self.warehouse.spark, f"{self.prefix}_set_{self.as_of:%Y%m%d}")
+        first, last = self.spec.slot_dates.first, self.spec.slot_dates.last
+        if self.spec.labelled:
+            return self._table("labelled", self.spec.period.start, first, last)
+        return self._table("set", last)
 
     def feature_table(self, grain: Grain) -> NamedTable:
-        """The month's table of ``grain``, which all runs of that month share."""
-        return NamedTable(self.warehouse.spark, f"{self.prefix}_{grain.name}_{self.as_of:%Y%m}")
+        """The table of ``grain``. A month is validated on the tables that it was planned with."""
+        period = self.spec.period
+        return self._table(grain.name, period.start, period.first_month, period.end)
 
     def run(self) -> DataFrame:
         """Prepare the set, make it live and return the live table.
@@ -57,18 +59,14 @@ class FeaturePublication:
         A set goes live only once, so repeating an old run does not displace a newer set.
         """
         self.prepare()
-        if self.live.has_stood_for(self.feature_set):
-            log.info("%s was published before", self.feature_set.name)
-        else:
-            self.live.switch_to(self.feature_set)
-            log.info("%s now stands for %s", self.live_name, self.feature_set.name)
-        return self.live.read(PREDICTION_SET_SCHEMA)
+        self.live.release(self.feature_set)
+        return self.live.read(self.spec.schema)
 
     def prepare(self) -> None:
         """Create those of the run's tables that are still missing, leaving the live one alone."""
         if self.feature_set.exists():
             return
-        spark, spec = self.warehouse.spark, FeatureSetSpec.for_prediction(self.as_of)
+        spark, spec = self.warehouse.spark, self.spec
         orders, zone_hourly = map(self.warehouse.table, ("orders_fact", "zone_hourly"))
         if grains := [grain for grain in GRAINS if not self.feature_table(grain).exists()]:
             (histories,) = order_histories(orders, [spec.period], grains)
@@ -89,3 +87,7 @@ class FeaturePublication:
     @property
     def _buckets(self) -> Buckets:
         return Buckets("zone_code", self.zone_buckets)
+
+    def _table(self, kind: str, *days: date | None) -> NamedTable:
+        parts = self.prefix, kind, *(f"{day:%Y%m%d}" for day in days if day)
+        return NamedTable(self.warehouse.spark, "_".join(parts))

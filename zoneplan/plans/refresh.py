@@ -11,10 +11,13 @@ from zoneplan.operators.training import DEFAULT_SETTINGS, BoostingSettings
 from zoneplan.plans import equations, features, targets
 from zoneplan.plans.equations import HistoryPeriod
 from zoneplan.plans.models import model_in_force, train_and_save
+from zoneplan.plans.publication import FeaturePublication
 from zoneplan.plans.stages import Stages
 from zoneplan.plans.targets import TargetInputs, TargetRules
 from zoneplan.session import concurrently
 from zoneplan.sources import files
+from zoneplan.sources.catalog import NamedTable
+from zoneplan.sources.tables import Table, open_table
 from zoneplan.sources.warehouse import Warehouse
 
 
@@ -25,6 +28,10 @@ class MonthlyRefresh:
     Every stage saves its result and is skipped if that is complete, so a run that was stopped is
     resumed by starting it again with the same arguments. ``model`` is the path of a saved model,
     or the training set to learn a new one from with ``settings``.
+
+    With a ``database``, the features and histories are named tables there instead. The names
+    prediction_set, training_set, history_long and history_recent move on to each as it is finished,
+    while the run itself reads only its own tables, so that another run cannot change its inputs.
     """
 
     warehouse: Warehouse
@@ -34,6 +41,7 @@ class MonthlyRefresh:
     model: str | FeatureSetSpec
     output_dir: str
     settings: BoostingSettings = DEFAULT_SETTINGS
+    database: str | None = None
 
     @property
     def folder(self) -> str:
@@ -66,10 +74,15 @@ class MonthlyRefresh:
             path = model_in_force(spark, self.model)
             model = (path, files.modified_at(spark, path))
         histories = self.long_history, self.recent_history
-        parameters = (*self.warehouse.origin, self.rules, *histories, model)
+        parameters = (*self.warehouse.origin, self.rules, *histories, model, self.database)
         return Stages(spark, f"{self.output_dir}/{self.rules.as_of}", parameters)
 
-    def _feature_set(self, spec: FeatureSetSpec, name: str) -> str:
+    def _feature_set(self, spec: FeatureSetSpec, name: str) -> Table:
+        if self.database:
+            names = f"{self.database}.features", f"{self.database}.{name}_set"
+            publication = FeaturePublication(self.warehouse, spec, *names)
+            publication.run()
+            return publication.feature_set
         folder, is_open = f"{self.folder}/{name}", self._stages.is_open
         grains = [g for g in GRAINS if is_open(features.feature_table_path(folder, g))]
         if grains:
@@ -81,14 +94,22 @@ class MonthlyRefresh:
     def _model(self) -> str:
         if isinstance(self.model, str):
             return self.model
-        training_set = self.warehouse.spark.read.parquet(self._feature_set(self.model, "training"))
+        training_set = open_table(self.warehouse.spark, self._feature_set(self.model, "training"))
         train = partial(train_and_save, training_set, settings=self.settings)
         return self._stages.stage("model", train)
 
+    def _history(self, period: HistoryPeriod, name: str) -> Table:
+        spark, save = self.warehouse.spark, partial(equations.save_history, self.warehouse, period)
+        if not self.database:
+            return self._stages.stage(name, partial(save, replace=True))
+        own = NamedTable(spark, f"{self.database}.{name}_{self._stages.digest}")
+        if not own.exists():
+            save(own)
+        NamedTable(spark, f"{self.database}.{name}").release(own)
+        return own
+
     def _sheet(self) -> str:
-        stage = self._stages.stage
-        save = partial(equations.save_history, self.warehouse, replace=True)
-        long = stage("history_long", partial(save, self.long_history))
-        recent = stage("history_recent", partial(save, self.recent_history))
+        long = self._history(self.long_history, "history_long")
+        recent = self._history(self.recent_history, "history_recent")
         publish = partial(equations.publish_equations, self.warehouse, long, recent)
-        return equations.equation_sheet_path(stage("equations", publish))
+        return equations.equation_sheet_path(self._stages.stage("equations", publish))

@@ -95,12 +95,10 @@ def feature_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     June's set is published first. July's run is held when its set is written but not yet live, and
     then started again.
     """
-    database = scratch_database(spark)
-    facts = {name: f"{database}.{name}" for name in ("orders_fact", "zone_hourly")}
-    warehouse = Warehouse(spark, data_dir).with_names(facts)
+    warehouse, database = _facts_by_name(spark, data_dir)
     june, july = (
-        FeaturePublication(warehouse, as_of, f"{database}.features", f"{database}.feature_set")
-        for as_of in (cycle.PREVIOUS_AS_OF, cycle.AS_OF)
+        FeaturePublication(warehouse, spec, f"{database}.features", f"{database}.feature_set")
+        for spec in (cycle.PREVIOUS_PREDICTION, cycle.PREDICTION)
     )
     june.run()
     july.prepare()
@@ -108,6 +106,18 @@ def feature_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("read_at", {"stopped": while_held, "finished": july.run()})
 
 
+def labelled_sets_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training and the validation set as model builders get them: by name, from the catalog."""
+    warehouse, database = _facts_by_name(spark, data_dir)
+    runs = (
+        FeaturePublication(warehouse, spec, f"{database}.features", f"{database}.{name}").run
+        for name, spec in (("training_set", cycle.TRAINING), ("validation_set", cycle.VALIDATION))
+    )
+    training, validation = concurrently(spark, runs)
+    validation = validation.withColumn("order_month", F.lit(cycle.VALIDATION.period.end))
+    return stack("feature_set", {"training": training, "oot": validation})
+
+
 def feature_set_all_open_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction set, with features also for zones that had no order on the first day."""
     warehouse, period = Warehouse(spark, data_dir), cycle.PREDICTION.period
@@ -184,6 +194,12 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).table("orders_fact")
 
 
+def _facts_by_name(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str]:
+    database = scratch_database(spark)
+    facts = {name: f"{database}.{name}" for name in ("orders_fact", "zone_hourly")}
+    return Warehouse(spark, data_dir).with_names(facts), database
+
+
 def _saved_table(
     spark: SparkSession, data_dir: str, grain: Grain, spec: FeatureSetSpec
 ) -> DataFrame:

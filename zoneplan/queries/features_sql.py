@@ -230,6 +230,12 @@ FEATURE_SET_TRAINING_SQL = _collated(
     ["zone_code", "city_name", "order_month"],
 )
 
+LABELLED_SETS_PUBLISH_SQL = f"""
+SELECT 'training' AS feature_set, * FROM ({FEATURE_SET_TRAINING_SQL})
+UNION ALL BY NAME
+SELECT 'oot' AS feature_set, DATE '2024-06-01' AS order_month, * FROM ({FEATURE_SET_OOT_SQL})
+"""
+
 _HOUR = "delivered_hour_of_day AS hour_of_day"
 FEATURE_SET_ALL_OPEN_ZONES_SQL = f"""
 SELECT zone_code, city_name, hour_of_day, week_of_day, {FEATURE_COLUMNS}

@@ -1,12 +1,13 @@
-"""Loading the facts into named tables that are stored by date."""
+"""Loading the facts into named tables that are stored by date, and planning a month from there."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneplan.plans.load import load_deliveries
+from zoneplan.plans.refresh import MonthlyRefresh
 from zoneplan.queries import cycle
 from zoneplan.sources.facts import FACTS, Delivery
-from zoneplan.sources.scratch import scratch_database
+from zoneplan.sources.scratch import scratch_database, scratch_dir
 from zoneplan.sources.warehouse import Warehouse
 
 
@@ -27,3 +28,24 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
         later_orders,
     ]
     return load_deliveries(spark, deliveries, {name: f"{database}.{name}" for name in FACTS})
+
+
+def warehouse_target_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month's targets, with every table on the way read and written by name.
+
+    The facts are loaded by date, so that each step reads only its own days. Features and histories
+    are published in the same database.
+    """
+    source, database = Warehouse(spark, data_dir), scratch_database(spark)
+    facts = {name: f"{database}.{name}" for name in ("orders_fact", "zone_hourly")}
+    load_deliveries(spark, [Delivery(name, "first", source.table(name)) for name in facts], facts)
+    source.with_names({name: f"{database}.{name}" for name in ("zone_clusters", "city_settings")})
+    return MonthlyRefresh(
+        Warehouse(spark).with_database(database),
+        cycle.TARGETS,
+        cycle.LONG_HISTORY,
+        cycle.RECENT_HISTORY,
+        model=source.path("ret_model"),
+        output_dir=scratch_dir(spark, "refresh"),
+        database=database,
+    ).run()

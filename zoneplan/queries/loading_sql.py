@@ -1,4 +1,8 @@
-"""The account of a load in DuckDB SQL, taken from the sources themselves."""
+"""What the jobs on loaded tables give, in DuckDB SQL over the sources themselves."""
+
+from zoneplan.queries.targets_sql import MONTHLY_TARGET_REFRESH_SQL
+
+WAREHOUSE_TARGET_REFRESH_SQL = MONTHLY_TARGET_REFRESH_SQL
 
 WAREHOUSE_LOAD_SQL = """
 SELECT table_name, local_date, count(*) AS n_rows, count(DISTINCT id) AS n_ids,
