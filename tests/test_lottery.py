@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.test_allocation import MARKETS, RIDERS, play_by_hand
+from zoneplan.cli import main
+from zoneplan.operators.allocation_review import draw_effect
 from zoneplan.operators.draft import draft
 from zoneplan.operators.lottery import DRAW_NO, ticket, with_draw
+from zoneplan.plans import allocation
 from zoneplan.plans.week import WeeklyPlan
 from zoneplan.queries import cycle
 from zoneplan.sources.scratch import materialize
@@ -67,3 +70,30 @@ def test_the_weekly_plan_exports_its_seed_and_its_draw(spark, messy, tmp_path):
     assert len(drawn) == planned.count()
     assert all([(row.rider_id, row.ticket)] == draw_by_hand([row[1]], row.seed) for row in drawn)
     assert replace(week, rules=replace(rules, seed=1)).folder != week.folder
+
+
+@pytest.mark.parametrize(("option", "seed"), [("--seed 0", 0), ("", None)])
+def test_the_command_line_hands_its_seed_to_the_job(spark, monkeypatch, option, seed):
+    calls = []
+    monkeypatch.setattr(allocation, "run_weekly_allocation", lambda *given: calls.append(given))
+    main(
+        f"""allocate --data tables --out week --agencies FLEET_A --hours-per-rider 40 {option}
+        --roster roster --zones zones --shifts shifts --riders-needed needed""".split()
+    )
+    assert [rules.seed for _, _, rules, _ in calls] == [seed]
+
+
+def test_the_report_shows_low_ids_losing_their_advantage(spark):
+    ids, rider = [3, 20, 100, 2**62], "market STRING, rider_id BIGINT"
+    wishes = [*(("M", n, ["a", "b"]) for n in ids), ("N", 3, None)]
+
+    def final(zones):
+        rows = [("M", n, zone, zone == "b") for n, zone in zip(ids, zones)]
+        rows.append(("N", 3, None, False))
+        return frame(spark, f"{rider}, zone_code STRING, repaired BOOLEAN", rows)
+
+    riders = frame(spark, f"{rider}, first_zones ARRAY<STRING>", wishes)
+    assert_same_rows(
+        draw_effect(riders, by_id=final("aazz"), by_draw=final("azbz"), n_bands=2),
+        [("M", 1, 2, 2, 0, 1, 0, 1), ("M", 2, 2, 0, 0, 1, 1, 1), ("N", 1, 1, 0, 0, 0, 0, 0)],
+    )

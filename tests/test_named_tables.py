@@ -12,12 +12,14 @@ from tests.builders import finishes_within, frame, modified_times, stopped_at, z
 from tests.compare import assert_matches_sql, assert_same_rows
 from zoneplan.cli import main
 from zoneplan.operators.feature_catalog import BY_HOUR, GRAINS
+from zoneplan.plans import targets
 from zoneplan.plans.publication import JOIN_BY_BUCKETS, FeaturePublication
-from zoneplan.queries import cycle, features_sql, targets_sql
+from zoneplan.queries import cycle, features_sql, models_sql, targets_sql, utilisation_sql
 from zoneplan.session import with_settings
 from zoneplan.sources.catalog import Buckets, NamedTable, SchemaMismatch, create_database
 from zoneplan.sources.schemas import TABLE_SCHEMAS
 from zoneplan.sources.scratch import scratch_database
+from zoneplan.sources.tables import replace_table
 from zoneplan.sources.warehouse import Warehouse
 
 
@@ -75,6 +77,20 @@ def test_a_reader_gets_all_old_rows_or_all_new_ones_wherever_a_switch_stops(spar
     assert_same_rows(live.read(), spark.range(3, 6))
 
 
+def test_a_name_is_replaced_from_its_own_rows_and_is_whole_wherever_that_stops(spark, database):
+    table, seen = NamedTable(spark, f"{database}.numbers"), []
+    first = replace_table(spark.range(2), table)
+    for steps in count():
+        finished = finishes_within(steps, partial(replace_table, first.union(first), table))
+        seen.append(sorted(row.id for row in spark.table(table.name).collect()))
+        if finished:
+            break
+    assert seen == [[0, 1]] * 3 + [[0, 0, 1, 1]] * 2
+    with pytest.raises(SchemaMismatch):
+        replace_table(first.toDF("other"), table)
+    assert "bytes, 4 rows" in str(spark.sql(f"DESCRIBE EXTENDED {table.name}").collect())
+
+
 def test_a_switch_to_another_layout_is_refused(spark, database):
     live = NamedTable(spark, f"{database}.live")
     live.switch_to(created(spark.range(3), f"{database}.first"))
@@ -90,7 +106,8 @@ def july(spark, messy):
     """July's run on tables read by name, stopped twice: the second time with its set written."""
     database = scratch_database(spark)
     warehouse = messy.with_names({name: f"{database}.{name}" for name in TABLE_SCHEMAS})
-    run = FeaturePublication(warehouse, cycle.AS_OF, f"{database}.features", f"{database}.live", 3)
+    names = f"{database}.features", f"{database}.live"
+    run = FeaturePublication(warehouse, cycle.PREDICTION, *names, zone_buckets=3)
     with stopped_at(FeaturePublication, "collated"):
         run.run()
     with stopped_at(NamedTable, "switch_to"):
@@ -109,7 +126,7 @@ def test_the_feature_tables_are_collated_without_an_exchange_on_their_side(spark
 
 
 def test_runs_resume_without_rewriting_and_repeating_one_changes_nothing(spark, messy, july):
-    june = replace(july, as_of=cycle.PREVIOUS_AS_OF)
+    june = replace(july, spec=cycle.PREVIOUS_PREDICTION)
     of_june, folder = june.run().collect(), Path(urlparse(july.live.home()).path).parent
     finished = modified_times(folder)
     with stopped_at(NamedTable, "switch_to"):
@@ -133,3 +150,40 @@ def test_the_target_job_gives_the_same_rows_from_names_alone(spark, messy, july,
     )
     saved = spark.read.parquet(f"{tmp_path}/july/targets")
     assert_matches_sql(saved, messy.root, targets_sql.THROUGHPUT_TARGETS_SQL)
+
+
+def test_a_month_is_validated_by_name_on_the_tables_that_it_was_planned_with(messy, july, tmp_path):
+    database = july.live_name.partition(".")[0]
+    replace(july, spec=cycle.PREVIOUS_PREDICTION).prepare()
+    known = {table.name for table in messy.spark.catalog.listTables(database)}
+    held_out = f"--feature-table {database}.held_out"
+    june = f"--database {database} --month 2024-06-15 --prefix {july.prefix}"
+    main(f"publish-features {june} {held_out}".split())
+    new = {table.name for table in messy.spark.catalog.listTables(database)} - known
+    assert new == {"held_out", "features_labelled_20240601_20240630"}
+
+    main(f"validate-model {held_out} --model {messy.path('ret_model')} --out {tmp_path}".split())
+    errors = messy.spark.read.csv(f"{tmp_path}/validation", header=True, inferSchema=True)
+    assert_matches_sql(errors, messy.root, models_sql.SAVED_MODEL_VALIDATION_SQL)
+
+
+def test_a_resumed_month_keeps_to_its_own_tables_whatever_is_live(spark, messy, july, tmp_path):
+    database = july.live_name.partition(".")[0]
+    refresh = f"""
+        refresh --database {database} --tables-in {database} --out {tmp_path} --as-of 2024-07-23
+        --countries Ulmareth Karvessa Quorland --model {messy.path("ret_model")}
+        --long-history 2023-09-01 2024-05-30 --recent-history 2024-05-01 2024-06-30
+        --holiday Karvessa 2024-03-10 2024-04-10
+    """.split()
+    with stopped_at(targets, "run_monthly_targets"):
+        main(refresh)
+    recent, live = spark.table(f"{database}.history_recent"), f"{database}.prediction_set"
+    assert_matches_sql(recent, messy.root, utilisation_sql.UTILISATION_HISTORY_RECENT_SQL)
+    withdrawn = created(spark.table(live).limit(0), f"{database}.withdrawn")
+    main(f"switch-table --live {live} --to {withdrawn.name}".split())
+
+    finished = modified_times(folder := Path(urlparse(july.live.home()).path).parent)
+    main(refresh)
+    assert modified_times(folder) == finished and spark.table(live).isEmpty()
+    saved = spark.read.parquet(f"{tmp_path}/*/month/targets")
+    assert_matches_sql(saved, messy.root, targets_sql.MONTHLY_TARGET_REFRESH_SQL)

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from zoneplan.operators import regression
 from zoneplan.operators.feature_catalog import GRAINS
 from zoneplan.operators.feature_sets import FeatureSetSpec
@@ -24,11 +26,13 @@ from zoneplan.sources.facts import Delivery
 from zoneplan.sources.schemas import EQUATIONS
 from zoneplan.sources.scratch import temporary_scratch
 from zoneplan.sources.sheets import read_sheet, write_sheet, write_sheets
-from zoneplan.sources.tables import create_table
+from zoneplan.sources.tables import Table, create_table, open_table
 from zoneplan.sources.warehouse import Warehouse
 from zoneplan.streaming import orders, riders, zone_metrics
 from zoneplan.streaming.job import JobDefinition, read_feed
 
+log = logging.getLogger(__name__)
+
 
 def load(warehouse: Warehouse, args: Namespace) -> None:
     """Add deliveries of facts to the named tables of a database, each exactly once."""
@@ -40,8 +44,19 @@ def load(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def publish_features(warehouse: Warehouse, args: Namespace) -> None:
-    """Create the month's named feature tables, and switch the live feature set over to them."""
-    FeaturePublication(warehouse, args.as_of, args.prefix, args.feature_table, args.buckets).run()
+    """Create named feature tables to plan, validate or train with, and make their set live."""
+    if args.training:
+        spec = _training_spec(args.training)
+    elif args.month:
+        spec = FeatureSetSpec.for_validation(args.month)
+    else:
+        spec = FeatureSetSpec.for_prediction(args.as_of)
+    FeaturePublication(warehouse, spec, args.prefix, args.feature_table, args.buckets).run()
+
+
+def switch_table(warehouse: Warehouse, args: Namespace) -> None:
+    """Make a live name stand for another finished table, such as the set of an earlier run."""
+    NamedTable(warehouse.spark, args.live).switch_to(NamedTable(warehouse.spark, args.to))
 
 
 def prediction_set(warehouse: Warehouse, args: Namespace) -> None:
@@ -68,8 +83,7 @@ def backfill(warehouse: Warehouse, args: Namespace) -> None:
 
 def train(warehouse: Warehouse, args: Namespace) -> None:
     """Train a model of minutes per order on a saved training set."""
-    labelled = warehouse.spark.read.parquet(args.feature_set)
-    models.train_and_save(labelled, f"{args.out}/model", args.settings)
+    models.train_and_save(_feature_set(warehouse, args), f"{args.out}/model", args.settings)
 
 
 def import_model(warehouse: Warehouse, args: Namespace) -> None:
@@ -89,13 +103,13 @@ def score_months(warehouse: Warehouse, args: Namespace) -> None:
 
 def try_filling(warehouse: Warehouse, args: Namespace) -> None:
     """Measure on a saved validation set whether filling nulls with training medians helps."""
-    labelled, held_out = map(warehouse.spark.read.parquet, (args.feature_set, args.held_out))
-    compare_filling(labelled, held_out, args.out, args.settings)
+    held_out = open_table(warehouse.spark, _table(warehouse, args.held_out, args.held_out_table))
+    compare_filling(_feature_set(warehouse, args), held_out, args.out, args.settings)
 
 
 def tune(warehouse: Warehouse, args: Namespace) -> None:
     """Test candidate settings on months of a saved training set, and print the best."""
-    labelled = warehouse.spark.read.parquet(args.feature_set)
+    labelled = _feature_set(warehouse, args)
     print(promotion.choose_settings(labelled, args.months, args.candidates, f"{args.out}/tuning"))
 
 
@@ -107,16 +121,19 @@ def renew_model(warehouse: Warehouse, args: Namespace) -> None:
 
 def validate_model(warehouse: Warehouse, args: Namespace) -> None:
     """Measure a saved model's errors per city on a saved validation set."""
-    held_out = warehouse.spark.read.parquet(args.feature_set)
-    models.write_validation(held_out, args.model, f"{args.out}/validation")
+    models.write_validation(_feature_set(warehouse, args), args.model, f"{args.out}/validation")
 
 
 def fit_equations(warehouse: Warehouse, args: Namespace) -> None:
     """Save both utilisation histories, fit every cluster and publish the equation sheet."""
-    paths = [f"{args.out}/history_long", f"{args.out}/history_recent"]
-    for period, path in zip(_history_periods(args), paths):
-        equations.save_history(warehouse, period, path, args.replace)
-    equations.publish_equations(warehouse, *paths, args.out)
+    database = args.tables_in
+    tables = [
+        NamedTable(warehouse.spark, f"{database}.{name}") if database else f"{args.out}/{name}"
+        for name in ("history_long", "history_recent")
+    ]
+    for period, table in zip(_history_periods(args), tables):
+        equations.save_history(warehouse, period, table, args.replace)
+    equations.publish_equations(warehouse, *tables, args.out)
 
 
 def what_if(warehouse: Warehouse, args: Namespace) -> None:
@@ -127,14 +144,14 @@ def what_if(warehouse: Warehouse, args: Namespace) -> None:
 
 def set_targets(warehouse: Warehouse, args: Namespace) -> None:
     """Derive and export the month's throughput targets."""
-    feature_set = args.feature_set or NamedTable(warehouse.spark, args.feature_table)
+    feature_set = _table(warehouse, args.feature_set, args.feature_table)
     inputs = targets.TargetInputs(feature_set, args.model, args.equation_sheet)
     targets.run_monthly_targets(warehouse, _target_rules(args), inputs, args.out)
 
 
 def review_targets(warehouse: Warehouse, args: Namespace) -> None:
     """Compare saved targets with those in force, and flag changes of more than 15 percent."""
-    saved = warehouse.spark.read.parquet(args.targets)
+    saved = open_table(warehouse.spark, args.targets)
     targets.write_all_reviews(warehouse, _target_rules(args), saved, args.out)
 
 
@@ -143,17 +160,14 @@ def publish_targets(warehouse: Warehouse, args: Namespace) -> None:
     if not targets.has_live_targets(warehouse.spark, args.out):
         in_force = targets.current_targets(warehouse, _target_rules(args))
         targets.start_live_targets(in_force, args.out)
-    targets.publish_targets(warehouse.spark.read.parquet(args.targets), args.as_of, args.out)
+    targets.publish_targets(open_table(warehouse.spark, args.targets), args.as_of, args.out)
 
 
 def refresh(warehouse: Warehouse, args: Namespace) -> None:
     """Rebuild features, equations, targets and reviews in one job; start it again to resume it."""
-    model = args.model
-    if args.retrain:
-        orders_from, *label_dates = args.retrain
-        model = FeatureSetSpec.for_training(orders_from, DateRange(*label_dates))
-    rules, histories = _target_rules(args), _history_periods(args)
-    MonthlyRefresh(warehouse, rules, *histories, model, args.out, args.settings).run()
+    model = _training_spec(args.retrain) if args.retrain else args.model
+    month = _target_rules(args), *_history_periods(args)
+    MonthlyRefresh(warehouse, *month, model, args.out, args.settings, args.tables_in).run()
 
 
 def rider_demand(warehouse: Warehouse, args: Namespace) -> None:
@@ -219,6 +233,7 @@ _ORDER_STREAMS = {
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _DAYS = {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")}
+_TRAINING = {**_DAYS, "nargs": 3, "metavar": ("ORDERS_FROM", "FIRST", "LAST")}
 _SETTINGS = {"type": BoostingSettings.parse, "metavar": "NAME=VALUE,...", "required": False}
 _SWITCH = {"action": "store_true", "required": False}
 
@@ -235,6 +250,11 @@ _OPTIONS = {
     "account-dates": {**_DAYS, "required": False, "default": (), "help": "by default all dates"},
     "prefix": {"help": "how the names of the month's tables begin, such as planning.features"},
     "feature-table": {"help": "the name of the live feature set"},
+    "held-out-table": {"help": "the name of the live validation set"},
+    "tables-in": {"required": False, "help": "a database to keep the job's tables in, by name"},
+    "live": {"help": "the name that readers use"},
+    "to": {"help": "the name of a finished table with the same columns"},
+    "training": {**_TRAINING, "help": "the first orders to use, and the days to label"},
     "buckets": {
         "type": int,
         "required": False,
@@ -255,9 +275,7 @@ _OPTIONS = {
     "model-file": {"help": "an .onnx file, or a trusted pickle of an object that can predict"},
     "inputs": {"nargs": "+", "help": "the features that the model takes, in its order"},
     "retrain": {
-        **_DAYS,
-        "nargs": 3,
-        "metavar": ("ORDERS_FROM", "FIRST", "LAST"),
+        **_TRAINING,
         "help": "train a new model on the days FIRST to LAST, with orders from ORDERS_FROM on",
     },
     "settings": {**_SETTINGS, "default": DEFAULT_SETTINGS, "help": f"default: {DEFAULT_SETTINGS}"},
@@ -306,19 +324,20 @@ _OPTIONS = {
 # The options of each job. Of those joined by a bar, exactly one has to be given.
 _JOBS = {
     load: "into delivery account-dates",
-    publish_features: "data as-of prefix feature-table buckets",
+    publish_features: "data as-of|month|training prefix feature-table buckets",
+    switch_table: "live to",
     prediction_set: "data as-of replace",
     validation_set: "data month replace",
     training_set: "data orders-from dates replace",
     backfill: "data grain months",
-    train: "feature-set settings",
+    train: "feature-set|feature-table settings",
     import_model: "model-file inputs",
     score_months: "data as-of orders-from dates model",
-    try_filling: "feature-set held-out settings",
-    tune: "feature-set months candidates",
+    try_filling: "feature-set|feature-table held-out|held-out-table settings",
+    tune: "feature-set|feature-table months candidates",
     renew_model: "data as-of orders-from dates model candidates",
-    validate_model: "feature-set model",
-    fit_equations: "data long-history recent-history holiday replace",
+    validate_model: "feature-set|feature-table model",
+    fit_equations: "data long-history recent-history holiday replace tables-in",
     what_if: "equation-sheet durations",
     set_targets: """
         data as-of countries align-weekdays feature-set|feature-table model equation-sheet
@@ -327,7 +346,7 @@ _JOBS = {
     publish_targets: "data as-of countries align-weekdays targets",
     refresh: """
         data as-of countries align-weekdays model|retrain settings
-        long-history recent-history holiday
+        long-history recent-history holiday tables-in
     """,
     rider_demand: "data dates agencies fleet-size|fleet",
     workload: "data period",
@@ -341,6 +360,9 @@ _JOBS = {
     stream_alerts: "landing every",
 }
 
+# These jobs change only the catalog. All others also have a folder for their results.
+_CATALOG_JOBS = (publish_features, switch_table)
+
 
 def build_parser() -> ArgumentParser:
     """One subcommand per job."""
@@ -351,7 +373,7 @@ def build_parser() -> ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         options = options.replace("data", "data database").split()
         command.set_defaults(job=job, data=None, database=None, reads_tables="data" in options)
-        for option in options if job is publish_features else [*options, "out"]:
+        for option in options if job in _CATALOG_JOBS else [*options, "out"]:
             if "|" in option:
                 one_of = command.add_mutually_exclusive_group(required=True)
                 for choice in option.split("|"):
@@ -370,11 +392,27 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("zoneplan").setLevel(logging.INFO)
     spark = build_session()
+    names_tables = args.job in (load, *_CATALOG_JOBS) or vars(args).get("tables_in")
+    if names_tables and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("this session has no metastore, so its table names end with it")
     warehouse = Warehouse(spark, args.data)
     with temporary_scratch(spark):
         args.job(warehouse.with_database(args.database) if args.database else warehouse, args)
 
 
+def _table(warehouse: Warehouse, path: str | None, name: str | None) -> Table:
+    return path or NamedTable(warehouse.spark, name)
+
+
+def _feature_set(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    return open_table(warehouse.spark, _table(warehouse, args.feature_set, args.feature_table))
+
+
+def _training_spec(days: Sequence[date]) -> FeatureSetSpec:
+    orders_from, *label_dates = days
+    return FeatureSetSpec.for_training(orders_from, DateRange(*label_dates))
+
+
 def _save_feature_set(warehouse: Warehouse, spec: FeatureSetSpec, args: Namespace) -> None:
     features.save_feature_tables(warehouse, spec.period, args.out, replace=args.replace)
     features.save_feature_set(warehouse, spec, args.out, replace=args.replace)
@@ -398,7 +436,7 @@ def _target_rules(args: Namespace) -> targets.TargetRules:
 
 def _allocation_rules(args: Namespace) -> allocation.AllocationRules:
     agencies, use_preferences = tuple(args.agencies), not args.no_preferences
-    return allocation.AllocationRules(agencies, args.hours_per_rider, use_preferences)
+    return allocation.AllocationRules(agencies, args.hours_per_rider, use_preferences, args.seed)
 
 
 def _stream(warehouse: Warehouse, table: str, define_job: JobDefinition, args: Namespace) -> None:
