@@ -1,3 +1,5 @@
+import re
+from itertools import product
 from math import prod
 
 import numpy as np
@@ -6,10 +8,15 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus_data import ODD_DOCS, documents, prose
-from zoneplan.llm import queries
+from zoneplan.llm import language, queries
 from zoneplan.llm.corpus import read_table
-from zoneplan.llm.language import drop_unidentified, identify_languages, train_languages
-from zoneplan.llm.lattice import Lattice, Trie
+from zoneplan.llm.language import (
+    LanguageModel,
+    identify_languages,
+    keep_languages,
+    train_languages,
+)
+from zoneplan.llm.lattice import Lattice, Trie, log_likelihood_in_stretches
 
 LABELLED = "doc_id BIGINT, text STRING, lang STRING"
 
@@ -33,6 +40,28 @@ def segmentations(text, pieces):
             yield from ([first, *rest] for rest in segmentations(text[cut:], pieces))
 
 
+def forward_by_hand(word, model):
+    """The word's log likelihood in every language, summed position by position without any cut."""
+    word, totals = f"▁{word}", [np.zeros(model.log_pieces.shape[1])]
+    for end in range(1, len(word) + 1):
+        ids = {word[end - 1]: model.unknown_id}
+        spelled = ((start, word[start:end]) for start in range(max(end - 20, 0), end))
+        arcs = ((start, model.piece_ids.get(piece, ids.get(piece))) for start, piece in spelled)
+        ways = [totals[start] + model.log_pieces[n] for start, n in arcs if n is not None]
+        totals.append(np.logaddexp.reduce(ways))
+    return totals[-1]
+
+
+def identify_by_hand(text, model):
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+    words = [(word, forward_by_hand(word, model)) for word in words if any(map(str.isalpha, word))]
+    joint = model.log_priors + sum(of_word[:-1] for _, of_word in words)
+    best, sizes = joint.argmax(), [len(word.encode()) for word, _ in words]
+    explained = np.average([of_word[best] > of_word[-1] for _, of_word in words], weights=sizes)
+    posterior = np.exp(joint[best] - np.logaddexp.reduce(joint))
+    return model.languages[best], float(posterior * min(explained / 0.4, 1))
+
+
 def test_the_forward_algorithm_sums_over_every_segmentation():
     pieces = {piece: n for n, piece in enumerate("a b ab ba aba aa é aé cb".split(), start=1)}
     texts = ["abaaba", "", "b", "aéxab", "acbab", "aaaaaaaa"]
@@ -48,6 +77,39 @@ def test_the_forward_algorithm_sums_over_every_segmentation():
     assert lattice.log_likelihoods(np.log(weights)) == pytest.approx(np.log(likelihoods))
     posteriors = lattice.arc_posteriors(np.log(weights[:, 0]))
     assert np.bincount(lattice.label, posteriors) == pytest.approx(uses)
+    for (text, likelihood), stretch in product(zip(texts, likelihoods), (1, 2, 5)):
+        carried = log_likelihood_in_stretches(text, Trie(pieces), 0, np.log(weights), stretch)
+        assert carried == pytest.approx(np.log(likelihood))
+
+
+@pytest.mark.parametrize("cells", [1 << 19, 1000], ids=["at once", "in stretches"])
+def test_a_run_of_ten_thousand_bytes_equals_the_uncut_sum(model, monkeypatch, cells):
+    monkeypatch.setattr(language, "_LATTICE_CELLS", cells)
+    runs = [prose(0, 2100, SYLLABLES[lang]).replace(" ", "") for lang in ("aa", "cc")] + ["a" * 999]
+    found = model._word_likelihoods(Trie(model.piece_ids), pa.array(runs)).to_pylist()
+    assert len(runs[0]) > 10_000
+    for run, likelihoods in zip(runs, found):
+        assert likelihoods == pytest.approx(forward_by_hand(run, model), rel=1e-12)
+
+
+def test_predictions_and_scores_equal_a_direct_calculation(spark, model):
+    texts = ["ka", "Kalo, 42 MI!", "kalo qwxyzzy-jfjfjfjf vvv", "bergen дано 配達", "kalomi" * 90]
+    found = identify_languages(documents(spark, enumerate(texts)), model)
+    expected = [(n, *identify_by_hand(text, model)) for n, text in enumerate(texts)]
+    assert_same_rows(found.select("doc_id", "lang_pred", "score"), expected)
+    assert sum(0.1 < score < 0.9 for *_, score in expected) >= 2
+
+
+def test_three_hundred_languages_are_learned(spark):
+    # Each made-up language has two syllables of its own.
+    syllables = list(map("".join, product("bdfgklmnprst", "aeiou", "bdfgklmnpr")))
+    of = {f"x{n}": " ".join(syllables[2 * n : 2 * n + 2]) for n in range(300)}
+    known, new = (
+        documents(spark, [(n, prose(seed, 40, of[x]), x) for n, x in enumerate(of)], LABELLED)
+        for seed in (0, 1)
+    )
+    identified = identify_languages(new, train_languages(known, queries.piece_model()))
+    assert identified.where("lang_pred = lang").count() == 300
 
 
 def test_new_texts_are_identified_by_all_of_their_words(spark, model):
@@ -66,12 +128,26 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
         if row.doc_id in (-3, -2, -1, 2):
             assert (row.lang_pred, row.score) == ("und", 0)
         else:
-            assert row.lang_pred in SYLLABLES and 1 / 3 <= row.score <= 1
+            assert row.lang_pred in SYLLABLES and 0 <= row.score <= 1
+    scores = {row.doc_id: row.score for row in rows}
+    assert (scores[6], scores[7]) == (0, 1)
 
 
-def test_unsure_texts_go_and_the_others_stay_unchanged(spark, model):
+def test_unsure_texts_go_and_the_others_get_their_language(spark, model):
     docs = documents(spark, [(1, "ka"), (2, "bergen tzber gentz"), (3, "42"), (4, None)])
-    assert_same_rows(drop_unidentified(docs, model, min_score=0.95), docs.where("doc_id = 2"))
+    kept = keep_languages(docs, model, min_score=0.95)
+    assert_same_rows(kept, docs.where("doc_id = 2").selectExpr("*", "'bb'"))
+
+
+def test_unlearned_and_unwanted_languages_go_but_a_quotation_does_no_harm(spark, model):
+    greek, arabic = "Σήμερα το πρωί όλες οι παραγγελίες έφτασαν", "وصلت جميع الطلبات هذا الصباح"
+    texts = [greek, arabic, *(f"{prose(9, 30, parts)} {greek}" for parts in SYLLABLES.values())]
+    docs = documents(spark, [(n, text, "wrong") for n, text in enumerate(texts)], LABELLED)
+    kept = keep_languages(docs, model, wanted=["aa", "cc"])
+    assert kept.columns == docs.columns
+    assert_same_rows(kept.select("doc_id", "lang"), [(2, "aa"), (4, "cc")])
+    with pytest.raises(ValueError, match="has not learned"):
+        keep_languages(docs, model, wanted=["el"])
 
 
 def test_without_examples_every_text_is_undetermined(spark):

@@ -47,10 +47,14 @@ def map_texts(column: str, compute: Callable[[pa.Array], pa.Array], returns: str
     return over_slices.asNondeterministic()(clean_text(column))
 
 
+def unused_name(rows: DataFrame) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    return max(rows.columns, key=len).replace(".", "_") + "_"
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """``rows`` with each field of ``struct`` as a column, in the place of any of the same name."""
-    unused = max(rows.columns, key=len).replace(".", "_") + "_"
-    packed = rows.withColumn(unused, struct)
+    packed = rows.withColumn(unused := unused_name(rows), struct)
     names = packed.schema[unused].dataType.names
     return packed.withColumns({name: packed[unused][name] for name in names}).drop(unused)
 

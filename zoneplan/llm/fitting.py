@@ -2,25 +2,34 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneplan.llm.batches import clean_text
 from zoneplan.sources.scratch import materialize
 
-MAX_LABELS = 256
-
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most that a model is fitted on, per label. Texts are whole, so the last may overshoot."""
+    """The most that a model is fitted on. Texts are whole, so a label's last one may overshoot.
+
+    A label gets ``texts`` and ``text_bytes``, or else its equal share of the two totals. Of more
+    than ``labels`` labels, only so many of the most frequent are drawn.
+    """
 
     texts: int = 2000
     text_bytes: int = 4 << 20
+    total_texts: int = 32_000
+    total_bytes: int = 32 << 20
+    labels: int = 1000
+
+    def per_label(self, n_labels: int) -> tuple[int, int]:
+        """The texts and the bytes for each of so many labels."""
+        texts = min(self.texts, -(-self.total_texts // n_labels))
+        return texts, min(self.text_bytes, -(-self.total_bytes // n_labels))
 
 
 @dataclass(frozen=True)
@@ -43,25 +52,31 @@ def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Sampl
     An id with several texts gives only the last in text order, so that it cannot break the bound.
     """
     labels = labels.dropna(subset="label").join(docs.select("doc_id"), "doc_id", "left_semi")
-    population = dict(labels.groupBy("label").count().take(MAX_LABELS + 1))
-    if len(population) > MAX_LABELS:
-        raise ValueError(f"there are more than {MAX_LABELS} different labels")
+    frequent_first = labels.groupBy("label").count().orderBy(F.desc("count"), "label")
+    counts = frequent_first.limit(bound.labels).toArrow()
+    population = dict(zip(*counts.to_pydict().values()))
     if not population:
         return Sample(labels.withColumn("text", F.lit("")).limit(0).toArrow(), population)
+    max_texts, max_bytes = bound.per_label(len(population))
 
-    ticket = F.pmod(F.xxhash64("doc_id", "label"), _by_label(population))
-    ids = materialize(labels.where(ticket < bound.texts).distinct().repartition(1), "sample-ids")
+    def beside(rows: DataFrame, per_label: pa.Table) -> DataFrame:
+        return rows.join(F.broadcast(docs.sparkSession.createDataFrame(per_label)), "label")
+
+    ticket = F.pmod(F.xxhash64("doc_id", "label"), "count")
+    ids = beside(labels, counts).where(ticket < max_texts).select(labels.columns)
+    ids = materialize(ids.distinct().repartition(1), "sample-ids")
     texts = docs.select("doc_id", "text").join(ids, "doc_id").groupBy(ids.columns)
     texts = texts.agg(F.max(clean_text("text")).alias("text"))
     texts = texts.select("text", *ids.drop("doc_id").columns).distinct()
     texts = materialize(texts.withColumn("draw", F.xxhash64(*texts.columns)), "sample")
 
     sizes = texts.select("label", "draw", F.octet_length("text").alias("size")).toArrow()
-    sizes = sizes.to_pandas().astype({"size": "int64"}).sort_values("draw")
-    per_label = sizes.groupby("label")["size"]
-    fits = per_label.cumsum() - sizes["size"] < bound.text_bytes
-    cutoffs = sizes[fits & (per_label.cumcount() < bound.texts)].groupby("label")["draw"].max()
-    drawn = texts.where(F.col("draw") <= _by_label(cutoffs.to_dict())) if len(cutoffs) else texts
+    in_order = sizes.to_pandas().astype({"size": "int64"}).sort_values("draw")
+    of_label = in_order.groupby("label")["size"]
+    fits = (of_label.cumsum() - in_order["size"] < max_bytes) & (of_label.cumcount() < max_texts)
+    fitting = sizes.take(in_order.index[fits].to_numpy())
+    cutoffs = fitting.group_by("label").aggregate([("draw", "max")])
+    drawn = beside(texts, cutoffs).where("draw <= draw_max").select(texts.columns)
     return Sample(drawn.toArrow().sort_by("draw"), population)
 
 
@@ -99,7 +114,3 @@ def descend(
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.97**step)) + 1e-12)
         weights = np.minimum(weights - rate * (1 - step / (steps + 1)) * direction, ceiling)
     return weights
-
-
-def _by_label(values: dict) -> Column:
-    return F.create_map(*map(F.lit, chain.from_iterable(values.items())))[F.col("label")]

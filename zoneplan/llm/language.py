@@ -3,15 +3,19 @@
 Every language has its own probabilities for the pieces of one fixed vocabulary, learned by
 expectation-maximisation. The forward algorithm gives the likelihood of a word under each language
 without choosing a segmentation, and a text's likelihood is the product over all its words.
+
+Some learned language is the likeliest even for a text in none of them. So a language only explains
+the words that it finds likelier than an untrained model does, to which all pieces are alike.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneplan.llm.batches import (
@@ -21,65 +25,97 @@ from zoneplan.llm.batches import (
     row_sums,
     struct_array,
     text_slices,
+    unused_name,
     with_fields,
 )
 from zoneplan.llm.fitting import SampleBound, draw_sample
-from zoneplan.llm.lattice import Lattice, Trie
+from zoneplan.llm.lattice import Lattice, Trie, log_likelihood_in_stretches
 from zoneplan.llm.memo import WordMemo
+from zoneplan.llm.model_files import load_model, save_model
 from zoneplan.llm.piece_model import SPACE, PieceModel
 from zoneplan.llm.words import LOWER_ALPHANUMERIC, split_words
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
 
-# A longer run of letters, as in a script without spaces, is scored as several words.
-_WORD_BYTES = 256
 _EM_PASSES = 4
 _PSEUDO_COUNT = 0.01
-# Bytes of words times languages in one lattice.
+# Names, codes and quotations may take up the rest of a text without lowering its score.
+_ENOUGH_EXPLAINED = 0.4
+# The most bytes times languages that are worked on at once: of distinct words, and of texts.
 _LATTICE_CELLS = 1 << 19
+_TEXT_CELLS = 1 << 25
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log probabilities: of each language, and of each piece (rows) in each language (columns)."""
+    """Log probabilities: of each language, and of each piece (rows) in each language (columns).
+
+    A last column of ``log_pieces`` is the untrained model.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
     log_pieces: np.ndarray
-    pieces: Trie
+    piece_ids: dict[str, int]
     unknown_id: int
 
-    def predict(self, column: str = "text") -> Column:
-        """A struct of the likeliest language of each whole text, and its posterior probability."""
-        per_word = WordMemo(self._word_likelihoods, np.float64)
-        return map_texts(
-            column, lambda texts: self._predict(texts, per_word), "lang_pred STRING, score DOUBLE"
-        )
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model, with its vocabulary, as the new file ``path``."""
+        save_model(spark, path, "languages", **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that ``save`` wrote."""
+        return cls(**load_model(spark, path, "languages"))
 
-    def _word_likelihoods(self, words: pa.Array) -> pa.ListArray:
-        width = len(self.languages)
-        parts = (words[part] for part in text_slices(words, _LATTICE_CELLS // width))
-        lattices = (_lattice(part, self.pieces, self.unknown_id) for part in parts)
-        rows = np.vstack([lattice.log_likelihoods(self.log_pieces) for lattice in lattices])
-        rows[~_has_letter(words)] = 0
+    def predict(self, column: str = "text") -> Column:
+        """A struct of the likeliest language of each whole text, and its score."""
+        per_word = WordMemo(partial(self._word_likelihoods, Trie(self.piece_ids)), np.float64)
+
+        def predict_slice(texts: pa.Array) -> pa.Array:
+            parts = text_slices(texts, _TEXT_CELLS // len(self.languages))
+            return pa.concat_arrays([self._predict(texts[part], per_word) for part in parts])
+
+        return map_texts(column, predict_slice, "lang_pred STRING, score DOUBLE")
+
+    def _word_likelihoods(self, pieces: Trie, words: pa.Array) -> pa.ListArray:
+        """Per word, its log likelihood in each language. A word without a letter says nothing."""
+        width, spelled = self.log_pieces.shape[1], _spelled(words)
+        rows, stretch = np.zeros((len(words), width)), max(_LATTICE_CELLS // width, 1)
+        counts, is_long = _has_letter(words), pc.binary_length(words).to_numpy() > stretch
+        short = np.flatnonzero(counts & ~is_long)
+        for part in text_slices(words.take(short), stretch):
+            lattice = Lattice.compose(spelled.take(short[part]), pieces, self.unknown_id)
+            rows[short[part]] = lattice.log_likelihoods(self.log_pieces)
+        for at in np.flatnonzero(counts & is_long):
+            rows[at] = log_likelihood_in_stretches(
+                spelled[at].as_py(), pieces, self.unknown_id, self.log_pieces, stretch
+            )
         return list_array(rows.ravel(), np.arange(len(words) + 1) * width)
 
     def _predict(self, texts: pa.Array, per_word: Callable[[pa.Array], pa.ListArray]) -> pa.Array:
-        words = split_words(texts, LOWER_ALPHANUMERIC, _WORD_BYTES)
-        likelihoods = per_word(words.distinct).values.to_numpy().reshape(-1, len(self.languages))
+        words = split_words(texts, LOWER_ALPHANUMERIC)
+        table = per_word(words.distinct).values.to_numpy().reshape(-1, self.log_pieces.shape[1])
+        *learned, untrained = table.T.copy()
         joint = self.log_priors + np.column_stack(
-            [row_sums(column[words.index], words.bounds) for column in likelihoods.T.copy()]
+            [row_sums(column[words.index], words.bounds) for column in learned]
         )
+        best = joint.argmax(axis=1)
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        best = np.where(_has_letter(texts), np.take(self.languages, joint.argmax(1)), UNDETERMINED)
-        return struct_array(lang_pred=best, score=posterior * (best != UNDETERMINED))
+
+        sizes = (pc.binary_length(words.distinct).to_numpy() * (untrained < 0))[words.index]
+        is_explained = (table > untrained[:, None])[words.index, best[owners(words.bounds)]]
+        explained, whole = (row_sums(part, words.bounds) for part in (sizes * is_explained, sizes))
+        credit = np.minimum(explained / np.maximum(_ENOUGH_EXPLAINED * whole, 1), 1)
+        language = np.where(_has_letter(texts), np.take(self.languages, best), UNDETERMINED)
+        return struct_array(lang_pred=language, score=posterior * credit)
 
 
 def train_languages(
     docs: DataFrame, vocabulary: PieceModel, bound: SampleBound = SampleBound()
 ) -> LanguageModel:
-    """Fit on ``docs`` (doc_id, text, lang), on a sample within ``bound`` for each language.
+    """Fit on ``docs`` (doc_id, text, lang), on a sample of whole texts within ``bound``.
 
     Only the pieces of ``vocabulary`` are used, not its scores. The priors count all rows. Rows with
     a null id or language are not learned from; without any others, every prediction is 'und'.
@@ -87,40 +123,56 @@ def train_languages(
     sample = draw_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), bound)
     population = dict(sorted(sample.population.items())) or {UNDETERMINED: 1}
     pieces, texts, labels = Trie(vocabulary.ids), sample.column("text"), sample.column("label")
-    log_pieces = [
-        _fit_unigrams(texts.filter(pc.equal(labels, language)), pieces, vocabulary)
-        for language in population
-    ]
+    examples = [texts.filter(pc.equal(labels, language)) for language in population]
+    log_pieces = [_fit_unigrams(of_one, pieces, vocabulary) for of_one in [*examples, texts[:0]]]
     log_priors = np.log(list(population.values())) - np.log(sum(population.values()))
-    return LanguageModel(
-        list(population), log_priors, np.column_stack(log_pieces), pieces, vocabulary.unknown_id
-    )
+    vocabulary_ids = vocabulary.ids, vocabulary.unknown_id
+    return LanguageModel(list(population), log_priors, np.column_stack(log_pieces), *vocabulary_ids)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with lang_pred and score (0 to 1), in the place of any columns of these names.
 
+    The score is the language's posterior probability, scaled down in proportion where it explains
+    less than two fifths of the bytes in the text's words. A text in an unlearned script scores 0.
+
     A text that is null or has no letter is 'und' with score 0. A tie goes to the first language in
-    alphabetical order. Every row is judged alone, so repeats and nulls elsewhere do not matter,
-    and no rows give no rows.
+    alphabetical order. Texts and unbroken runs of any length count whole. Every row is judged
+    alone, so repeats and nulls elsewhere do not matter, and no rows give no rows.
     """
     return with_fields(docs, model.predict())
 
 
-def drop_unidentified(
-    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+def keep_languages(
+    docs: DataFrame,
+    model: LanguageModel,
+    wanted: Collection[str] | None = None,
+    min_score: float = MIN_SCORE,
 ) -> DataFrame:
-    """The rows of ``docs`` whose language is known with at least ``min_score``, unchanged."""
-    return docs.where(model.predict()["score"] >= min_score)
+    """The rows of ``docs`` that are in a ``wanted`` language, by default in any that was learned.
+
+    The language that was found takes the place of any column lang; other columns stay as they are.
+    A text goes if it is null, has no letter or scores below ``min_score``. Long texts count whole,
+    repeats share a fate, and no rows give no rows. Wanting an unlearned language is an error.
+    """
+    if unlearned := set(wanted or ()) - set(model.languages):
+        raise ValueError(f"the model has not learned {sorted(unlearned)}")
+    languages = set(model.languages if wanted is None else wanted) - {UNDETERMINED}
+    judged = docs.withColumn(name := unused_name(docs), model.predict())
+    language, score = judged[name]["lang_pred"], judged[name]["score"]
+    kept = judged.where(language.isin(sorted(languages)) & (score >= min_score))
+    return kept.withColumn("lang", language).drop(name)
 
 
 def _fit_unigrams(texts: pa.Array, pieces: Trie, vocabulary: PieceModel) -> np.ndarray:
     """The log probabilities of the pieces in one language, starting from equal ones."""
-    words, size = split_words(texts, LOWER_ALPHANUMERIC, _WORD_BYTES), len(vocabulary.scores)
-    frequency = np.bincount(words.index) * _has_letter(words.distinct)
+    words, size = split_words(texts, LOWER_ALPHANUMERIC), len(vocabulary.scores)
+    frequency, spelled = np.bincount(words.index), _spelled(words.distinct)
+    has_letter = _has_letter(words.distinct)
+    frequency, spelled = frequency[has_letter], spelled.filter(has_letter)
     lattices = [
-        (_lattice(words.distinct[part], pieces, vocabulary.unknown_id), frequency[part])
-        for part in text_slices(words.distinct, _LATTICE_CELLS // 4)
+        (Lattice.compose(spelled[part], pieces, vocabulary.unknown_id), frequency[part])
+        for part in text_slices(spelled, _LATTICE_CELLS // 4)
     ]
     log_pieces = np.full(size, -np.log(size))
     for _ in range(_EM_PASSES):
@@ -130,12 +182,11 @@ def _fit_unigrams(texts: pa.Array, pieces: Trie, vocabulary: PieceModel) -> np.n
             uses = lattice.arc_posteriors(log_pieces) * counts[word_of_arc]
             expected += np.bincount(lattice.label, uses, size)
         log_pieces = np.log(expected / expected.sum())
-    return log_pieces
+    return log_pieces.astype(np.float32)
 
 
-def _lattice(words: pa.Array, pieces: Trie, unknown_id: int) -> Lattice:
-    spelled = pc.utf8_replace_slice(pc.utf8_lower(words), 0, 0, SPACE)
-    return Lattice.compose(spelled, pieces, unknown_id)
+def _spelled(words: pa.Array) -> pa.Array:
+    return pc.utf8_replace_slice(pc.utf8_lower(words), 0, 0, SPACE)
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:

@@ -41,12 +41,19 @@ class Trie:
         self._transitions = pd.Index(list(targets), dtype="int64")
         self._labels = np.full(len(targets) + 1, -1, np.int32)
         self._labels[list(finals)] = list(finals.values())
+        self.longest = max(map(len, labels), default=1)
 
-    def matches(self, chars: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Three rows with the start, end and label of every occurrence, shorter ones first."""
+    def matches(
+        self, chars: np.ndarray, bounds: np.ndarray, starts: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Three rows with the start, end and label of every occurrence, shorter ones first.
+
+        If ``starts`` are given, no other position is looked at.
+        """
         is_bound = np.zeros(len(chars) + 1, bool)
         is_bound[bounds] = True
-        end, state, found = np.arange(len(chars)), np.zeros(len(chars), np.int64), []
+        end = np.arange(len(chars)) if starts is None else starts.copy()
+        state, found = np.zeros(len(end), np.int64), []
         for length in count(1):
             state = self._transitions.get_indexer(state << _CODE_POINT_BITS | chars[end]) + 1
             end += 1
@@ -81,12 +88,12 @@ class Lattice:
     def compose(cls, texts: pa.Array, pieces: Trie, fallback: int) -> "Lattice":
         """The lattice of ``texts``; a character that is no piece gets the label ``fallback``."""
         chars, bounds = code_points(texts)
-        arcs = pieces.matches(chars, bounds)
-        is_piece = np.zeros(len(chars), bool)
-        is_piece[arcs[0, arcs[1] - arcs[0] == 1]] = True
-        other = np.flatnonzero(~is_piece).astype(np.int32)
-        start, end, label = np.hstack([[other, other + 1, np.full_like(other, fallback)], arcs])
+        return cls.of(chars, bounds, _arcs(chars, bounds, pieces, fallback))
 
+    @classmethod
+    def of(cls, chars: np.ndarray, bounds: np.ndarray, arcs: np.ndarray) -> "Lattice":
+        """From three rows of starts, ends and labels. No two arcs may join the same positions."""
+        start, end, label = arcs
         furthest = np.zeros(len(chars) + 1, np.int32)
         np.maximum.at(furthest, start + 1, end)
         cuts = np.flatnonzero(np.maximum.accumulate(furthest) == np.arange(len(chars) + 1))
@@ -128,6 +135,40 @@ class Lattice:
         return taken
 
 
+def log_likelihood_in_stretches(
+    text: str, pieces: Trie, fallback: int, log_weights: np.ndarray, stretch: int
+) -> np.ndarray:
+    """As ``Lattice.log_likelihoods``, for one text that is composed ``stretch`` characters at once.
+
+    All that the past can tell is the forward sums of the last positions from which a piece can
+    still reach on. They enter the next lattice as the weights of arcs from its start, so the
+    segmentations that cross from one stretch into the next all count.
+    """
+    carried = np.zeros((1, log_weights.shape[1]))
+    for first in range(0, len(text), stretch):
+        # One blank stands for all that lies before the first carried position.
+        known = np.arange(len(carried))
+        chars, bounds = code_points(pa.array([" " + text[first - known[-1] : first + stretch]]))
+        arcs = _arcs(chars, bounds, pieces, fallback)
+        start, end, label = arcs[:, (arcs[0] > 0) & (arcs[1] > len(known))]
+        used, label = np.unique(label, return_inverse=True)
+        entries = [np.zeros_like(known), known + 1, known + len(used)]
+        lattice = Lattice.of(chars, bounds, np.hstack([entries, [start, end, label]]))
+        total = lattice.forward(np.vstack([log_weights[used], carried]))
+        last = np.arange(1, len(total))[-pieces.longest :]
+        earlier_segments = total[lattice.cuts].cumsum(axis=0)
+        carried = total[last] + earlier_segments[lattice.cuts.searchsorted(last) - 1]
+    return carried[-1]
+
+
+def _arcs(chars: np.ndarray, bounds: np.ndarray, pieces: Trie, fallback: int) -> np.ndarray:
+    arcs = pieces.matches(chars, bounds)
+    is_piece = np.zeros(len(chars), bool)
+    is_piece[arcs[0, arcs[1] - arcs[0] == 1]] = True
+    other = np.flatnonzero(~is_piece).astype(np.int32)
+    return np.hstack([[other, other + 1, np.full_like(other, fallback)], arcs])
+
+
 def _log_add(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Like ``np.logaddexp`` for a finite ``second``, from functions that numpy vectorises."""
     return np.maximum(first, second) + np.log1p(np.exp(np.maximum(-np.abs(first - second), -50)))

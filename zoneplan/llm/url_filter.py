@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zoneplan.llm.batches import unused_name
 from zoneplan.llm.url_templates import TemplateTree, TreeSettings
 
 ALLOW, BLOCK = "allow", "block"
@@ -51,7 +52,7 @@ def judge_urls(
     URLs of any length count whole. Repeated rows stay, and no rows give no rows. The rows are
     shuffled once if their path shapes are too many to broadcast, so leave out large columns.
     """
-    place = max(pages.columns, key=len).replace(".", "_") + "_place"
+    place = f"{unused_name(pages)}place"
     located = tree.locate(_with_host_and_path(pages), place)
     rule, template = _longest_fit(rules), located[place]
     by_template = F.when(template.purity >= min_purity, BLOCK).otherwise(ALLOW)
