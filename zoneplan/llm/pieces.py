@@ -17,8 +17,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     lossless tells whether decoding the ids gives the text back. It does not where the model
     normalises the text or lacks a character, or where the text itself holds the space mark U+2581.
-    Null and empty texts have no pieces. Every row is encoded alone, so repeats and nulls elsewhere
-    do not matter. Existing columns of these names are replaced, and no rows give no rows.
+    Null and empty texts have no pieces. Every row is encoded alone, however long, so repeats and
+    nulls elsewhere do not matter. Columns of these names are replaced, and no rows give no rows.
     """
     encode, decode = Encoder(model), Decoder(model)
 
@@ -36,7 +36,8 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     """``rows`` with the text that their piece_ids spell, in the place of any column named text.
 
     Control pieces spell nothing, and neither does a null list. An id that is null or not in the
-    vocabulary is the unknown piece, and bytes that form no character become U+FFFD.
+    vocabulary is the unknown piece, and bytes that form no character become U+FFFD. Every list is
+    decoded alone and whole, so repeats do not matter, and no rows give no rows.
     """
     decode = Decoder(model)
 

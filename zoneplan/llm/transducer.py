@@ -1,12 +1,15 @@
 """A SentencePiece model compiled into a cascade of weighted finite-state transducers.
 
-    text ∘ normaliser ∘ pieces ∘ merge filter ∘ byte fallback
+    text ∘ normaliser ∘ (pieces | byte fallback)* ∘ merge filter
 
-The encoding is the shortest path in the tropical semiring (min, +). A piece weighs its negated
-score, which is all that a unigram model needs. A BPE model's scores only rank its merges, and the
+All machines read UTF-8 bytes, and are composed from the left. The normaliser is deterministic, so
+it leaves one path. On that path every piece is an arc, and so is every single byte; the encoding is
+the shortest path among them in the tropical semiring (min, +).
+
+A unigram piece weighs its negated score. A BPE model's scores only rank its merges, and the
 cheapest segmentation is not the one that merging finds. But a sequence of pieces is the result of
-merging exactly if each adjacent pair is (Berglund et al., 2024), so a filter whose state is the
-last piece gives every other pair an infinite weight.
+merging exactly if each adjacent pair is (Berglund et al., 2024). So its pieces are free, and the
+ranks go into a filter whose state is the last piece and which gives other pairs an infinite weight.
 """
 
 from itertools import pairwise
@@ -17,8 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from zoneplan.llm.batches import bounds_of, list_array, text_slices
-from zoneplan.llm.lattice import Lattice, Trie, code_points
+from zoneplan.llm.lattice import Lattice
 from zoneplan.llm.memo import WordMemo
+from zoneplan.llm.normaliser import Normaliser, byte_trie
 from zoneplan.llm.piece_model import SPACE, PieceModel
 from zoneplan.llm.words import as_bytes, split_before_spaces
 
@@ -26,45 +30,15 @@ from zoneplan.llm.words import as_bytes, split_before_spaces
 _UNKNOWN_PENALTY = 10
 _LATTICE_BYTES = 1 << 18
 
+# The output of an arc that writes no id.
+_EPSILON = -1
+_OPENS_CHARACTER = np.arange(256) >> 6 != 2
+
 # A long run of one character asks about the same few pairs at every step, so answers are kept.
 _FEW_PAIRS = 64
 _KEPT_ANSWERS = 20_000
 
 
-class Normaliser:
-    """Rewrites by the longest matching rule, then treats spaces as the model says."""
-
-    def __init__(self, model: PieceModel):
-        self._rules = Trie({pattern: n for n, pattern in enumerate(model.rewrites)})
-        self._outputs = list(model.rewrites.values())
-        self._squeeze, self._prefix = model.squeeze_spaces, model.add_dummy_prefix
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        if self._outputs:
-            texts = self._rewrite(texts)
-        if self._squeeze:
-            texts = pc.replace_substring_regex(pc.utf8_ltrim(texts, " "), "  +", " ")
-            texts = pc.utf8_rtrim(texts, " " + SPACE)
-        if self._prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
-        return pc.replace_substring(texts, SPACE, " ")
-
-    def _rewrite(self, texts: pa.Array) -> pa.Array:
-        chars, bounds = code_points(texts)
-        joined = chars.tobytes().decode("utf-32-le")
-        longest = {start: rest for start, *rest in self._rules.matches(chars, bounds).T.tolist()}
-        starts, rewritten = sorted(longest, reverse=True), []
-        for done, text_end in pairwise(bounds.tolist()):
-            parts = []
-            while starts and starts[-1] < text_end:
-                if (start := starts.pop()) >= done:
-                    end, rule = longest[start]
-                    parts += joined[done:start], self._outputs[rule]
-                    done = end
-            rewritten.append("".join([*parts, joined[done:text_end]]))
-        return pa.array(rewritten, pa.string())
-
-
 class MergeFilter:
     """Accepts the pairs of pieces that BPE leaves side by side. Its arcs are worked out on demand.
 
@@ -127,17 +101,52 @@ class MergeFilter:
         return accepted[which]
 
 
+class Lexicon:
+    """The pieces and the byte fallback as one machine. Labels past the piece ids are the bytes.
+
+    A character's first byte bears the whole weight of falling back, which is more than any piece's.
+    In a model without byte pieces, that byte writes the unknown id and the others write nothing.
+    """
+
+    def __init__(self, model: PieceModel, pieces: dict[str, int]):
+        self.n_pieces, self._spells_bytes = len(model.scores), model.byte_ids is not None
+        fallback = {bytes([byte]): self.n_pieces + byte for byte in range(256)}
+        spelled = {piece.replace(SPACE, " ").encode(): n for piece, n in pieces.items()}
+        # Of two arcs that read the same byte only the lighter one, the piece, can be on the path.
+        self._arcs = byte_trie(fallback | spelled)
+
+        weights = np.zeros(self.n_pieces) if model.is_bpe else -model.scores.astype(np.float64)
+        unknown = weights[list(model.ids.values())].max(initial=0) + _UNKNOWN_PENALTY
+        self.weights = np.append(weights, unknown * _OPENS_CHARACTER)
+        as_unknown = np.where(_OPENS_CHARACTER, model.unknown_id, _EPSILON)
+        of_bytes = model.byte_ids if self._spells_bytes else as_unknown
+        self._outputs = np.append(np.arange(self.n_pieces), of_bytes).astype(np.int32)
+
+    def compose(self, texts: pa.Array) -> Lattice:
+        """All ways of spelling the normalised ``texts``."""
+        data = np.frombuffer(b"".join(as_bytes(texts)), np.uint8)
+        bounds = bounds_of(pc.binary_length(texts).to_numpy())
+        return Lattice.of(data, bounds, self._arcs.matches(data, bounds))
+
+    def output(self, lattice: Lattice, path: np.ndarray) -> pa.ListArray:
+        """Per text, the ids that the arcs of ``path`` write; a run of unknown ids counts as one."""
+        start, label = lattice.start[path], lattice.label[path]
+        ids, falls_back = self._outputs[label], label >= self.n_pieces
+        if not self._spells_bytes:
+            ids[falls_back & np.roll(falls_back, 1) & ~np.isin(start, lattice.bounds)] = _EPSILON
+        writes = ids != _EPSILON
+        return list_array(ids[writes], start[writes].searchsorted(lattice.bounds))
+
+
 class Encoder:
     """The whole cascade, from texts to lists of piece ids."""
 
     def __init__(self, model: PieceModel):
         self._normalise = Normaliser(model)
         self._filter = MergeFilter(model) if model.is_bpe else None
-        self._pieces = Trie(self._filter.reachable if self._filter else model.ids)
-        self._unknown, self._byte_ids = model.unknown_id, model.byte_ids
-        self._weights = -model.scores.astype(np.float64)
-        self._weights[self._unknown] = self._weights[list(model.ids.values())].max()
-        self._weights[self._unknown] += _UNKNOWN_PENALTY
+        self._lexicon = Lexicon(model, self._filter.reachable if self._filter else model.ids)
+        # To the filter a byte is the unknown piece, which merges with nothing.
+        self._piece_of = np.append(np.arange(len(model.scores)), [model.unknown_id] * 256)
         # If no piece runs from a word into a space, each distinct word needs to be solved once.
         self._by_word = SPACE in model.ids and not any(SPACE in p.lstrip(SPACE) for p in model.ids)
         self._solve_once = WordMemo(self._solve, np.int32)
@@ -150,23 +159,27 @@ class Encoder:
         return words.spell_out(self._solve_once(words.distinct))
 
     def _solve(self, texts: pa.Array) -> pa.ListArray:
-        spelled = pc.replace_substring(texts, " ", SPACE)
-        parts = (spelled[part] for part in text_slices(spelled, _LATTICE_BYTES))
-        lattices = (Lattice.compose(part, self._pieces, self._unknown) for part in parts)
-        return pa.concat_arrays([self._output(one, self._shortest_path(one)) for one in lattices])
+        lexicon = self._lexicon
+        lattices = (lexicon.compose(texts[part]) for part in text_slices(texts, _LATTICE_BYTES))
+        return pa.concat_arrays([lexicon.output(one, self._shortest_path(one)) for one in lattices])
 
     def _shortest_path(self, lattice: Lattice) -> np.ndarray:
-        """Its arcs in order. Just one path to a position passes the filter, so none is lost."""
+        """Its arcs in order.
+
+        Merging a text's beginning gives the beginning of its encoding, so of the filter's states at
+        a position only that of the shortest path there is needed.
+        """
         distance = np.full(len(lattice.chars) + 1, np.inf)
         distance[0] = 0
         best_arc = np.zeros(len(distance), np.int64)
+        weight, piece = self._lexicon.weights[lattice.label], self._piece_of[lattice.label]
         for depth, step in enumerate(lattice.steps):
-            source, end, label = lattice.source[step], lattice.end[step], lattice.label[step]
-            through = distance[source] + self._weights[label]
+            source, end = lattice.source[step], lattice.end[step]
+            through = distance[source] + weight[step]
             shorter = np.flatnonzero(through < distance[end])
             if self._filter and depth:
-                previous = lattice.label[best_arc[source[shorter]]]
-                shorter = shorter[self._filter.accepts(previous, label[shorter])]
+                previous = piece[best_arc[source[shorter]]]
+                shorter = shorter[self._filter.accepts(previous, piece[step][shorter])]
             distance[end[shorter]], best_arc[end[shorter]] = through[shorter], step.start + shorter
         on_path, states = np.zeros(len(distance), bool), lattice.cuts
         while len(states := states[states > 0]):
@@ -174,21 +187,6 @@ class Encoder:
             states = lattice.source[best_arc[states]]
         return best_arc[on_path]
 
-    def _output(self, lattice: Lattice, path: np.ndarray) -> pa.ListArray:
-        """Unknown characters are spelled in bytes, or else a run of them is one unknown id."""
-        start, label = lattice.start[path], lattice.label[path]
-        unknown, repeats = label == self._unknown, np.ones(len(path), np.int64)
-        if self._byte_ids is None:
-            repeats[unknown & np.roll(unknown, 1) & ~np.isin(start, lattice.bounds)] = 0
-            ids = np.repeat(label, repeats)
-        else:
-            chars = lattice.chars[start[unknown]]
-            repeats[unknown] = np.searchsorted([0, 0x80, 0x800, 0x10000], chars, "right")
-            ids = np.repeat(label, repeats)
-            utf8 = chars.tobytes().decode("utf-32-le").encode()
-            ids[ids == self._unknown] = self._byte_ids[np.frombuffer(utf8, np.uint8)]
-        return list_array(ids, bounds_of(repeats)[start.searchsorted(lattice.bounds)])
-
 
 class Decoder:
     """The inverse of the pieces and the byte fallback, from lists of ids to texts."""
@@ -203,15 +201,20 @@ class Decoder:
             surfaces[n] = bytes([byte])
         surfaces[model.unknown_id] = model.unknown_text.encode()
         self._surfaces, self._unknown = pa.array(surfaces), model.unknown_id
+        blanks = (b"", b" ") if model.squeeze_spaces else (b"",)
+        self._opens_text = np.array([surface not in blanks for surface in surfaces])
 
     def __call__(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
         bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
         surfaces = self._surfaces.take(ids)
-        visible = np.flatnonzero(pc.binary_length(surfaces).to_numpy())
-        opening = np.append(ids[visible], self._unknown)[visible.searchsorted(bounds[:-1])]
         joined = as_bytes(pc.binary_join(list_array(surfaces, bounds), b""))
-        skips = self._has_prefix[opening].tolist()
+        # A text begins with its first piece that is not blank, less that piece's opening space.
+        candidates = np.append(np.flatnonzero(self._opens_text[ids]), len(ids))
+        first = candidates[candidates.searchsorted(bounds[:-1])]
+        written = bounds_of(pc.binary_length(surfaces).to_numpy())
+        skips = written[first] - written[bounds[:-1]]
+        skips += self._has_prefix[np.append(ids, self._unknown)[first]]
         texts = [data[skip:].decode(errors="replace") for data, skip in zip(joined, skips)]
         return pa.array(texts, pa.string())
