@@ -1,5 +1,6 @@
 import re
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
@@ -51,6 +52,18 @@ def test_repetitive_texts_and_odd_rows_against_a_scan(spark, monkeypatch, width,
     assert_same_rows(found, brute_force(docs, items, width))
 
 
+def test_an_opening_that_many_items_share_is_matched_with_them_once(spark, monkeypatch):
+    coverage = Mock(wraps=decontamination._coverage)
+    monkeypatch.setattr(decontamination, "_coverage", coverage)
+    opening = prose(0, 20)
+    items = [(n, f"{opening} question{n}") for n in range(500)]
+    docs = [(n, f"{prose(n, 5)} {opening} question{n % 2 * n}") for n in range(1, 21)]
+    found = contamination(documents(spark, docs), documents(spark, items, ITEMS))
+    assert_same_rows(found, brute_force(docs, items, 13))
+    (occurrences,) = coverage.call_args.args
+    assert (occurrences.count(), coverage(occurrences).count()) == (9 * len(docs), 2 * len(docs))
+
+
 def test_a_twentieth_of_the_words_is_enough_to_drop_a_document(spark):
     passage = prose(1, 13)
     rows = [(1, f"{passage} {'x ' * 247}"), (2, f"{passage} {'x ' * 248}")]

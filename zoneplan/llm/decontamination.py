@@ -30,6 +30,7 @@ from zoneplan.llm.batches import (
     struct_array,
     text_slices,
 )
+from zoneplan.llm.selection import without_documents
 from zoneplan.llm.words import LOWER_ALPHANUMERIC, Words, as_bytes, split_words
 from zoneplan.sources.scratch import materialize
 
@@ -57,9 +58,10 @@ def contamination(
     n_words, n_hit (words inside any occurrence of a window), n_items and item_ids (the items with
     such a window, sorted as strings) and contaminated (at least ``min_hit_percent`` are hit).
 
-    Null and empty texts have no words and match nothing. A document row that is repeated or has no
-    doc_id is judged like any other. A repeated item counts once; one without item_id hits words but
-    is not listed. Other columns are ignored, and an empty benchmark contaminates nothing.
+    Null and empty texts have no words and match nothing; very long ones are searched to their end.
+    A document row that is repeated or has no doc_id is judged like any other. A repeated item
+    counts once; one without item_id hits words but is not listed. Other columns are ignored, no
+    documents give no rows, and an empty benchmark contaminates nothing.
     """
     verdicts = _verdicts(docs, benchmark, window_words, min_hit_percent)
     return verdicts.select("doc.doc_id", *verdicts.drop("doc").columns)
@@ -68,10 +70,13 @@ def contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 13, min_hit_percent: float = 5
 ) -> DataFrame:
-    """The rows of ``docs`` that ``contamination`` does not call contaminated."""
+    """The rows of ``docs`` that ``contamination`` does not call contaminated, with all columns.
+
+    Null and empty texts stay, long ones count whole, repeats share a fate and no rows give no rows.
+    """
     verdicts = _verdicts(docs, benchmark, window_words, min_hit_percent)
-    rejected = materialize(verdicts.where("contaminated").select("doc"), "contaminated")
-    return docs.join(rejected, doc_key() == rejected["doc"], "left_anti")
+    rejected = verdicts.where("contaminated").select("doc").distinct()
+    return without_documents(docs, materialize(rejected, "contaminated"))
 
 
 @dataclass(frozen=True)
@@ -112,13 +117,15 @@ class _ShingleFilter:
 def _verdicts(
     docs: DataFrame, benchmark: DataFrame, window_words: int, min_hit_percent: float
 ) -> DataFrame:
-    windows = materialize(_windows(benchmark, window_words), "windows")
+    windows, item_sets = _by_item_set(_windows(benchmark, window_words))
     prefixes = materialize(_rarest_shingles(windows, docs), "prefixes")
     probe = partial(_probe, wanted=_ShingleFilter.of(prefixes), reach=window_words)
     probed = docs.select(doc_key().alias("doc"), map_texts("text", probe, _PROBED).alias("found"))
     probed = materialize(probed.select("doc", "found.*"), "probes")
 
-    hits = _coverage(_occurrences(probed, prefixes), windows)
+    items = F.expr("sort_array(collect_set(item_id)) AS item_ids")
+    hits = _coverage(_occurrences(probed, prefixes)).join(item_sets, "item_set")
+    hits = hits.groupBy("doc").agg(F.max("n_hit").alias("n_hit"), items)
     n_hit, item_ids = F.coalesce("n_hit", F.lit(0)), F.coalesce("item_ids", F.array())
     return probed.join(hits, "doc", "left").select(
         "doc",
@@ -143,12 +150,25 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
+def _by_item_set(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each window (span) with a name for the set of items that have it, and those sets' item_ids.
+
+    Many items may share a passage, such as an instruction. All of its windows then have the same
+    set, so that a document which quotes it meets those items once.
+    """
+    pairs = materialize(pairs, "item-windows")
+    name = F.expr("unhex(sha2(to_json(sort_array(collect_list(item_id))), 256)) AS item_set")
+    windows = materialize(pairs.groupBy("span").agg(name), "windows")
+    one_of_each = windows.groupBy("item_set").agg(F.min("span").alias("span"))
+    return windows, materialize(one_of_each.join(pairs, "span").drop("span"), "item-sets")
+
+
 def _rarest_shingles(windows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Per distinct window, the shingle that occurs least often in all of ``docs``."""
-    spans = windows.select("span").distinct().withColumn("length", F.size(F.split("span", " ")))
+    """Per window, the shingle that occurs least often in all of ``docs``."""
+    spans = windows.withColumn("length", F.size(F.split("span", " ")))
+    spans = spans.withColumn("width", F.least("length", F.lit(_SHINGLE_WORDS)))
     hashed = spans.withColumn("all", map_texts("span", _window_shingles, "array<bigint>"))
-    width = F.least("length", F.lit(_SHINGLE_WORDS)).alias("width")
-    shingles = hashed.select("span", "length", width, F.posexplode("all").alias("lead", "shingle"))
+    shingles = hashed.select(*spans.columns, F.posexplode("all").alias("lead", "shingle"))
     shingles = materialize(shingles, "shingles")
 
     tally = partial(_tally, wanted=_ShingleFilter.of(shingles))
@@ -157,10 +177,10 @@ def _rarest_shingles(windows: DataFrame, docs: DataFrame) -> DataFrame:
     return (
         shingles.join(counts, "shingle", "left")
         .fillna({"n": 0})
-        .groupBy("span", "length", "width")
+        .groupBy(spans.columns)
         .agg(F.min(F.struct("n", "shingle", "lead")).alias("rarest"))
         .where("rarest.n > 0")
-        .select("span", "length", "width", "rarest.shingle", "rarest.lead")
+        .select(*spans.columns, "rarest.shingle", "rarest.lead")
     )
 
 
@@ -174,21 +194,20 @@ def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
         .withColumn("start", F.col("position") - F.col("lead"))
         .withColumn("stop", F.col("start") + F.col("length"))
         .where(F.when(fits, F.array_join(in_context, " ")) == F.col("span"))
-        .select("doc", "span", "start", "stop")
+        .select("doc", "item_set", "start", "stop")
     )
 
 
-def _coverage(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per document, the words that its occurrences cover and the items that they come from."""
+def _coverage(occurrences: DataFrame) -> DataFrame:
+    """A row per document and item set that it quotes, with the words that all its quotes cover."""
     earlier = Window.partitionBy("doc").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     first_new_word = F.greatest("start", F.max("stop").over(earlier))
     return (
-        occurrences.join(windows, "span")
-        .select("doc", "start", "stop", "item_id")
-        .distinct()
+        occurrences.distinct()
         .withColumn("n_new", F.greatest(F.col("stop") - first_new_word, F.lit(0)))
         .groupBy("doc")
-        .agg(F.sum("n_new").alias("n_hit"), F.expr("sort_array(collect_set(item_id)) AS item_ids"))
+        .agg(F.sum("n_new").alias("n_hit"), F.collect_set("item_set").alias("item_sets"))
+        .select("doc", "n_hit", F.explode("item_sets").alias("item_set"))
     )
 
 

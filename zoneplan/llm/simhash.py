@@ -20,6 +20,7 @@ from xxhash import xxh64_intdigest
 
 from zoneplan.llm.batches import doc_key, map_texts, whole_groups
 from zoneplan.llm.components import LINKS, stars, with_smallest
+from zoneplan.llm.selection import only_documents, without_documents
 from zoneplan.llm.words import as_bytes
 from zoneplan.sources.scratch import materialize
 
@@ -53,9 +54,10 @@ def simhash_groups(
     make more and finer grids. By default, 3 bits get 6 bands (20 grids) up to 800 million distinct
     texts, and 8 (56 grids) at 40 billion. Of a crowded cell, ``tile_rows`` are compared at once.
 
-    Null and blank texts have fingerprint zero and link like any other. A repeated row gives its
-    result twice, and different texts under one id are judged apart. A row without doc_id joins no
-    group: component_id is null and kept is false. Other columns are ignored; no rows give no rows.
+    Null and blank texts have fingerprint zero and link like any other, and every shingle of a very
+    long text counts. A repeated row gives its result twice, and different texts under one id are
+    judged apart. A row without doc_id joins no group: component_id is null and kept is false. Other
+    columns are ignored; no rows give no rows.
     """
     grouped = _grouped(docs, shingle_words, max_distance, segment_bits, bands, tile_rows)
     component = F.when(F.col("doc.doc_id").isNotNull(), F.col("smallest.doc_id"))
@@ -73,15 +75,13 @@ def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
     It is a row with the group's smallest doc_id, even where that row is repeated or that id has
     several texts; a hash chooses among those. Rows without doc_id are in no group, and go.
     """
-    firsts = _grouped(docs, **settings).where("doc = smallest").groupBy("doc").count()
-    firsts = materialize(firsts, "kept")
-
-    def rows_of(keys: DataFrame) -> DataFrame:
-        return docs.join(keys, doc_key() == keys["doc"], "left_semi")
-
-    # Only repeated rows have to meet their copies; all other texts just pass the join.
-    repeated = rows_of(firsts.where("count > 1")).dropDuplicates(["doc_id", "text"])
-    return rows_of(firsts.where("count = 1")).union(repeated)
+    stays = F.bool_or(F.col("doc").eqNullSafe(F.col("smallest"))).alias("stays")
+    fates = _grouped(docs, **settings).groupBy("doc").agg(stays, F.count("*").alias("copies"))
+    affected = materialize(fates.where("NOT stays OR copies > 1").drop("copies"), "duplicates")
+    untouched, repeated = without_documents(docs, affected), affected.where("stays")
+    if repeated.isEmpty():
+        return untouched
+    return untouched.union(only_documents(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def _grouped(
