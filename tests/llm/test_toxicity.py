@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.builders import frame
-from tests.llm.corpus_data import ODD_DOCS, documents, prose
+from tests.llm.corpus_data import DOCS, ODD_DOCS, documents, prose
 from zoneplan.llm import queries
 from zoneplan.llm.corpus import read_table
 from zoneplan.llm.crf import forward_backward
@@ -72,6 +72,35 @@ def test_spans_mark_insults_in_code_points_even_with_new_endings(spark, model):
     assert [span[:2] for span in unseen.spans] == [(5, 22)]
 
 
+def test_the_neighbours_decide_about_a_word_that_is_often_innocent(spark):
+    # Made up for this test: "swine" is an insult after "you", and an animal after "the".
+    openings = [f"{prose(n, 12)} {'you' if n % 2 else 'the'} " for n in range(300)]
+    docs = [(n, f"{opening}swine {prose(-n, 12)}") for n, opening in enumerate(openings)]
+    spans = [(n, [(len(text), len(text) + 5)] * (n % 2)) for n, text in enumerate(openings)]
+    model = train_on_spans(documents(spark, docs), frame(spark, ANNOTATIONS, spans))
+    texts = ["new YOU swine fed the swine", "hey you", "swine"]
+    scored = score_toxicity(frame(spark, DOCS, enumerate(texts)).coalesce(1), model).collect()
+    assert [span[:2] for span in scored[0].spans] == [(8, 13)] and scored[1].spans == []
+    assert scored[2].toxic_words < 0.8 < scored[0].spans[0].probability
+
+
+def test_document_scores_equal_the_sums_over_all_taggings(spark, model):
+    words = "kalo grobber zwürgy ka grobbest".split()
+    weight = dict(zip(model.features.to_pylist(), model.weights))
+    emissions = []
+    for before, word, after in zip(["", *words], words, [*words[1:], ""]):
+        own = [name for name in (f"={word}", *(word[:n] for n in (5, 6, 7, 8))) if name in weight]
+        names = own and [*own, f"<{before}", f">{after}"]
+        emissions.append(model.bias + sum(weight.get(name, 0) for name in names))
+    tags = np.array(list(product((0, 1), repeat=len(words))))
+    odds = np.exp(tags @ emissions + model.coupling * (tags[:, 1:] * tags[:, :-1]).sum(axis=1))
+    expected = odds @ tags.sum(axis=1) / odds.sum() - len(words) / (1 + np.exp(-model.bias))
+    logit = model.curve @ [np.log1p(expected), np.log1p(len(words) / 100), 1]
+
+    row = score_toxicity(documents(spark, [(0, " ".join(words))]), model).first()
+    assert (row.toxic_words, row.score) == pytest.approx((expected, 1 / (1 + np.exp(-logit))))
+
+
 def test_odd_rows_are_clean_and_an_insult_is_found_at_the_end_of_a_long_text(spark, model):
     long = prose(5, 400_000)
     docs = documents(spark, [*ODD_DOCS, (77, f"{long} grobber zwürgo")])

@@ -12,11 +12,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneplan.llm.batches import list_array, map_texts, text_slices
 from zoneplan.llm.fitting import SampleBound, draw_sample, sigmoid
+from zoneplan.llm.model_files import load_model, save_model
 from zoneplan.llm.pu_risk import contrast, descend_risk, estimate_prior, score_sums
 from zoneplan.llm.text_form import N_GRAM_KINDS, N_STATISTICS, NgramCounts, statistics
 from zoneplan.sources.scratch import materialize
@@ -67,6 +68,18 @@ class QualityModel:
     weights: np.ndarray
     prior: float
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as the new file ``path``."""
+        usual = vars(self.usual) | {"familiar": self.usual.familiar.surprise}
+        save_model(spark, path, "quality", weights=self.weights, prior=self.prior, **usual)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that ``save`` wrote."""
+        saved = load_model(spark, path, "quality")
+        usual = TrustedRange(NgramCounts(saved["familiar"]), saved["centre"], saved["spread"])
+        return cls(usual, saved["weights"], saved["prior"])
+
     def score(self, column: str = "text") -> Column:
         """From 0 to 1, how likely each whole text is to be good; 0 if it is null or blank."""
 

@@ -1,8 +1,9 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 Each word is tagged clean or toxic from its spelling, its prefixes (which carry a stem over to new
-inflections) and the tags beside it. The marginals add up to the expected number of toxic words, and
-a logistic curve on that number and the length turns it into the document's score.
+inflections) and the tags beside it. A word that resembles a toxic one is also judged by the words
+on either side, which tell an insult from an innocent use. The marginals add up to the expected
+number of toxic words, and a logistic curve on that number and the length scores the document.
 """
 
 from dataclasses import dataclass, replace
@@ -12,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneplan.llm.batches import (
@@ -27,6 +28,7 @@ from zoneplan.llm.batches import (
 )
 from zoneplan.llm.crf import forward_backward
 from zoneplan.llm.fitting import Sample, SampleBound, descend, draw_sample, fit_logistic, sigmoid
+from zoneplan.llm.model_files import load_model, save_model
 from zoneplan.llm.words import LOWER_ALPHANUMERIC, Words, split_words, word_offsets
 
 # The shortest prefix is taken as a word's stem.
@@ -36,6 +38,9 @@ PREFIX_LENGTHS = range(5, 9)
 _CUE_RATE_RATIO = 10
 # In each step this share of the words shows only its stem, so that stems get weight of their own.
 _ENDING_DROPOUT = 0.1
+# And this share shows no neighbours, so that a plain insult is found in any company.
+_NEIGHBOUR_DROPOUT = 0.5
+_MIN_NEIGHBOUR_USES = 5
 _BATCH_WORDS = 20_000
 _STEPS = 500
 _RIDGE = 0.05
@@ -55,11 +60,24 @@ class ToxicityModel:
     coupling: float
     curve: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as the new file ``path``."""
+        save_model(spark, path, "toxicity", **vars(self) | {"features": self.features.to_pylist()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The model that ``save`` wrote."""
+        saved = load_model(spark, path, "toxicity")
+        return cls(**saved | {"features": pa.array(saved["features"], pa.string())})
+
     def marginals(self, words: Words) -> np.ndarray:
         """The probability that each word is toxic."""
-        ids = _feature_ids(words.distinct, self.features)
-        emissions = np.append(self.weights, 0)[ids].sum(axis=0) + self.bias
-        return forward_backward(emissions[words.index], self.coupling, words.bounds).tokens
+        weights, ids = np.append(self.weights, 0), _feature_ids(words.distinct, self.features)
+        emissions = (weights[ids].sum(axis=0) + self.bias)[words.index]
+        suspects = np.flatnonzero((ids < len(self.features)).any(axis=0)[words.index])
+        beside = _positions(_neighbour_names(words, suspects), self.features)
+        emissions[suspects] += weights[beside].reshape(2, -1).sum(axis=0)
+        return forward_backward(emissions, self.coupling, words.bounds).tokens
 
     def expected_words(self, marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Per text, the expected toxic words beyond those of any text of its length."""
@@ -130,10 +148,27 @@ def _feature_names(distinct: pa.Array) -> pa.Array:
     return pa.concat_arrays([whole, *(pc.utf8_slice_codeunits(bare, 0, n) for n in PREFIX_LENGTHS)])
 
 
+def _neighbour_names(words: Words, at: np.ndarray) -> pa.Array:
+    """For some words, '<you' for the one before each, and then '>off' for the one after each."""
+    is_edge = np.zeros(len(words.index) + 1, bool)
+    is_edge[words.bounds] = True
+
+    def named(mark: str, step: int) -> pa.Array:
+        index = pa.array(words.index.take(at + step, mode="clip"), mask=is_edge[at + (step > 0)])
+        spelled = pc.utf8_lower(words.distinct.take(index).fill_null(""))
+        return pc.utf8_replace_slice(spelled, 0, 0, mark)
+
+    return pa.concat_arrays([named("<", -1), named(">", 1)])
+
+
+def _positions(names: pa.Array, known: pa.Array) -> np.ndarray:
+    """The position of each feature in ``known``, or the one past its end."""
+    return pc.index_in(names, known).fill_null(len(known)).to_numpy()
+
+
 def _feature_ids(distinct: pa.Array, known: pa.Array) -> np.ndarray:
-    """Templates by words: the position of each feature in ``known``, or the one past its end."""
-    ids = pc.index_in(_feature_names(distinct), known).fill_null(len(known))
-    return ids.to_numpy().reshape(1 + len(PREFIX_LENGTHS), -1)
+    """Templates by words: the ``_positions`` of their own features."""
+    return _positions(_feature_names(distinct), known).reshape(1 + len(PREFIX_LENGTHS), -1)
 
 
 def _bears_cue(words: Words, in_toxic: np.ndarray) -> np.ndarray:
@@ -171,8 +206,13 @@ def _fit(sample: Sample, words: Words, tags: np.ndarray) -> ToxicityModel:
     names = _feature_names(words.distinct).unique()
     ids = _feature_ids(words.distinct, names)
     alike = np.isin(ids, ids[:, words.index[tags]]).any(axis=0)
-    features = names.take(np.unique(ids[:, alike]))
+    suspects = np.flatnonzero(alike[words.index])
+    neighbours = _neighbour_names(words, suspects)
+    company, uses = neighbours.value_counts().flatten()
+    usual_company = company.filter(pc.greater_equal(uses, _MIN_NEIGHBOUR_USES))
+    features = pa.concat_arrays([names.take(np.unique(ids[:, alike])), usual_company])
     ids = _feature_ids(words.distinct.filter(alike), features)
+    beside = _positions(neighbours, features).reshape(2, -1)
     slot = np.where(alike, alike.cumsum() - 1, alike.sum())
     batches = list(slices(np.diff(words.bounds), _BATCH_WORDS))
     turns, dice = cycle(batches), np.random.default_rng(0)
@@ -183,10 +223,17 @@ def _fit(sample: Sample, words: Words, tags: np.ndarray) -> ToxicityModel:
         bounds = words.bounds[batch.start : batch.stop + 1]
         slots, truth = slot[words.index[bounds[0] : bounds[-1]]], tags[bounds[0] : bounds[-1]]
         shown = is_stem | (dice.random(ids.shape[1]) >= _ENDING_DROPOUT)
-        emissions = np.append((weights[ids] * shown).sum(axis=0), 0) + bias
-        believed = forward_backward(emissions[slots], coupling, bounds - bounds[0])
-        excess = np.bincount(slots, believed.tokens - truth, len(emissions))
+        emissions = (np.append((weights[ids] * shown).sum(axis=0), 0) + bias)[slots]
+        in_company = np.arange(*suspects.searchsorted(bounds[[0, -1]]))
+        in_company = in_company[dice.random(len(in_company)) >= _NEIGHBOUR_DROPOUT]
+        at, sides = suspects[in_company] - bounds[0], beside[:, in_company]
+        emissions[at] += np.append(weights, 0)[sides].sum(axis=0)
+
+        believed = forward_backward(emissions, coupling, bounds - bounds[0])
+        errors = believed.tokens - truth
+        excess = np.bincount(slots, errors, ids.shape[1] + 1)
         per_feature = np.bincount(ids.ravel(), (excess[:-1] * shown).ravel(), len(features))
+        per_feature += np.bincount(sides.ravel(), np.tile(errors[at], 2), len(features) + 1)[:-1]
         true_pairs = (truth[1:] & truth[:-1] & (np.diff(owners(bounds)) == 0)).sum()
         slope = np.append(per_feature, [excess.sum(), believed.pairs.sum() - true_pairs])
         return slope + _RIDGE / len(batches) * np.append(weights, [0, coupling])
