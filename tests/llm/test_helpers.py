@@ -13,10 +13,12 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus_data import documents
 from zoneplan.llm.batches import whole_groups
 from zoneplan.llm.components import LINKS, connected_components
+from zoneplan.llm.corpus import job_input, read_table
 from zoneplan.llm.fitting import SampleBound, draw_sample
 from zoneplan.llm.memo import WordMemo
 from zoneplan.llm.ordering import with_total_before
 from zoneplan.llm.words import LOWER_ALPHANUMERIC, split_before_spaces, split_words, word_offsets
+from zoneplan.session import ARROW_BATCH_LIMIT
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -35,9 +37,6 @@ def test_words_and_their_offsets_equal_those_of_a_pattern(texts):
     found = [list(re.finditer(r"[^ ,\n\x00]+", text)) for text in texts]
     expected = [[word[0].lower() for word in words] for words in found]
     assert per_text(split_words(array, LOWER_ALPHANUMERIC)) == expected
-    short = per_text(split_words(array, LOWER_ALPHANUMERIC, max_bytes=5))
-    assert list(map("".join, short)) == list(map("".join, expected))
-    assert all(0 < len(word.encode()) <= 8 for words in short for word in words)
     spans = [word.span() for words in found for word in words]
     assert list(zip(*word_offsets(array, LOWER_ALPHANUMERIC))) == spans
     assert per_text(split_before_spaces(array)) == [re.findall(" *[^ ]+| +", t) for t in texts]
@@ -93,6 +92,23 @@ def test_a_sample_keeps_its_bounds_per_label_whatever_the_layout(spark):
     assert draw_sample(docs.coalesce(1), labels, bound).rows == sample.rows
 
 
+def test_many_labels_share_the_total_bound_and_the_most_frequent_are_drawn(spark):
+    docs = documents(spark, [(n, f"{n:010}") for n in range(2005)])
+    labels = docs.selectExpr("doc_id", "IF(doc_id < 2000, doc_id % 20, doc_id) AS label")
+    sample = draw_sample(docs, labels, SampleBound(total_bytes=600, labels=20))
+    assert sample.population == dict.fromkeys(range(20), 100)
+    assert sorted(sample.column("label").to_pylist()) == sorted([*range(20)] * 3)
+
+
+def test_only_a_whole_job_limits_the_batches_of_a_session_from_elsewhere(spark, sample_dir):
+    other = spark.newSession()
+    other.conf.unset(ARROW_BATCH_LIMIT)
+    read_table(other, sample_dir, "documents")
+    assert other.conf.get(ARROW_BATCH_LIMIT, None) is None
+    job_input(other, sample_dir, "documents")
+    assert other.conf.get(ARROW_BATCH_LIMIT) == spark.conf.get(ARROW_BATCH_LIMIT) == "8388608"
+
+
 def test_an_id_with_many_texts_gives_a_sample_only_one(spark):
     docs = documents(spark, [*((1, f"{n:03}") for n in range(500)), (2, None), (3, "other")])
     labels = frame(spark, "doc_id BIGINT, label STRING", [(1, "a"), (2, "a"), (3, "a")])

@@ -1,3 +1,4 @@
+import json
 import os
 import zlib
 from itertools import accumulate
@@ -18,7 +19,7 @@ from zoneplan.llm import queries, range_coder
 from zoneplan.llm.corpus import read_table, tokenizer_file
 from zoneplan.llm.range_coder import MAX_VOCABULARY, decode_ids, encode_ids
 from zoneplan.llm.token_files import read_tokens, write_tokens
-from zoneplan.llm.tokenizer import Tokenizer
+from zoneplan.llm.tokenizer import Tokenizer, works_by_word
 
 FRAGMENTS = [" ", "\n", "\x0b", "\x1c", "\x85", "\xa0", "\x01", "a", "The", "J", "I", "Σ", "ß", "7"]
 FRAGMENTS += ["̌", "̇", "̸", "=", ".", "!", "'", "'S", "'ll", "<|", "|>", "😀"]
@@ -39,7 +40,7 @@ SEQUENCES = {
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return Tokenizer.load(tokenizer_file(queries.WORD_TOKENIZER_FILE), by_word=True)
+    return Tokenizer.load(tokenizer_file(queries.WORD_TOKENIZER_FILE))
 
 
 @pytest.fixture(scope="module")
@@ -159,3 +160,13 @@ def test_the_sample_documents(spark, sample_dir, library_ids):
     starts, checksums = accumulate(lengths, initial=0), map(zlib.crc32, ids)
     expected = zip((doc.doc_id for doc in docs), starts, lengths, checksums)
     assert_same_rows(queries.stored_token_ids(spark, sample_dir), expected)
+
+
+def test_only_a_definition_that_allows_it_is_tokenised_by_word(tokenizer):
+    assert works_by_word(tokenizer.definition)
+    keeps_case = json.dumps(json.loads(tokenizer.definition) | {"normalizer": None})
+    keeps_spaces = Tokenizer.load(tokenizer_file("byte_bpe_50k.json")).definition
+    for definition in (keeps_case, keeps_spaces):
+        text, library = "Two  Words,\nthen MORE", tokenizers.Tokenizer.from_str(definition)
+        assert not works_by_word(definition)
+        assert Tokenizer(definition)(pa.array([text])).to_pylist() == [library.encode(text).ids]

@@ -4,6 +4,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zoneplan.session import ARROW_BATCH_LIMIT, SESSION_SETTINGS
+
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
@@ -13,19 +15,20 @@ SCHEMAS = {
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
 
-# Spark's own limit of 64 MiB per Arrow batch costs a task several times that outside the heap.
-_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The file or folder ``<name>.parquet`` in ``data_dir``, read with its declared schema.
+    """The file or folder ``<name>.parquet`` in ``data_dir``, read with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
-    Its rows are large, so a session that has set no limit on Arrow batches is given a low one.
+
+def job_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for a whole job, which answers for its tasks' memory on any session.
+
+    A session that was built elsewhere and has no limit on Arrow batches is given the library's.
     """
-    if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    if spark.conf.get(ARROW_BATCH_LIMIT, None) is None:
+        spark.conf.set(ARROW_BATCH_LIMIT, SESSION_SETTINGS[ARROW_BATCH_LIMIT])
+    return read_table(spark, data_dir, name)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneplan.llm.corpus import read_table, tokenizer_file
+from zoneplan.llm.corpus import job_input, tokenizer_file
 from zoneplan.llm.decontamination import contamination
 from zoneplan.llm.embedding_dedup import embedding_groups
 from zoneplan.llm.language import LanguageModel, identify_languages, train_languages
@@ -40,17 +40,17 @@ SUSPECT_WORDS = "adult bets betting casino escort gambling poker porn spam viagr
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint over 3-word shingles, and its group at 3 differing bits."""
-    return simhash_groups(read_table(spark, data_dir, "documents"))
+    return simhash_groups(job_input(spark, data_dir, "documents"))
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of neighbours and its group, at a cosine of 0.95."""
-    return embedding_groups(read_table(spark, data_dir, "embeddings"))
+    return embedding_groups(job_input(spark, data_dir, "embeddings"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word windows of the benchmark, and whose."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = (job_input(spark, data_dir, name) for name in ("documents", "benchmark"))
     return contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
@@ -63,8 +63,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and offending spans, learned from two thirds of the labels."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(*TOXICITY_FOLD)
-    model = train_on_documents(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    docs, held_out = job_input(spark, data_dir, "documents"), _in_fold(*TOXICITY_FOLD)
+    model = train_on_documents(docs, job_input(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(docs, model).select(
         "doc_id", held_out, "score", _predicted(TOXIC_SCORE), "toxic_words", "spans"
     )
@@ -72,13 +72,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned from the good documents among four fifths of the labels."""
-    scored = score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    scored = score_quality(job_input(spark, data_dir, "documents"), quality_model(spark, data_dir))
     return scored.select("doc_id", _in_fold(*QUALITY_FOLD), "score", _predicted(MIN_SCORE))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from three quarters of the documents."""
-    docs, model = read_table(spark, data_dir, "documents"), language_model(spark, data_dir)
+    docs, model = job_input(spark, data_dir, "documents"), language_model(spark, data_dir)
     return identify_languages(docs, model).select(
         "doc_id", _in_fold(*LANGUAGE_FOLD), "lang_pred", "score"
     )
@@ -86,22 +86,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), piece_model())
+    encoded = encode_pieces(job_input(spark, data_dir, "documents"), piece_model())
     return encoded.select("doc_id", "piece_ids", "n_pieces", "lossless")
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and report each one's place and checksum from them."""
-    tokenizer = Tokenizer.load(tokenizer_file(WORD_TOKENIZER_FILE), by_word=True)
+    tokenizer = Tokenizer.load(tokenizer_file(WORD_TOKENIZER_FILE))
     folder = scratch_dir(spark, "tokens")
-    write_tokens(read_table(spark, data_dir, "documents"), folder, tokenizer, END_OF_DOCUMENT_ID)
+    write_tokens(job_input(spark, data_dir, "documents"), folder, tokenizer, END_OF_DOCUMENT_ID)
     stored = read_tokens(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best, by BM25."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = (job_input(spark, data_dir, name) for name in ("documents", "benchmark"))
     return rank_documents(docs, benchmark)
 
 
@@ -111,7 +111,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     A page that mentions a suspect word is labelled bad. That alone blocks nothing: a template is
     rejected only if at least four fifths of its pages are, after smoothing.
     """
-    pages = read_table(spark, data_dir, "pages")
+    pages = job_input(spark, data_dir, "pages")
     suspect = F.col("html").rlike(rf"(?i)\b(?:{'|'.join(SUSPECT_WORDS)})\b")
     tree = learn_templates(pages.select("url", suspect.alias("bad")))
     return judge_urls(pages.select("page_id", "url"), tree, URL_RULES).drop("url")
@@ -119,13 +119,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The classifier that trusts the documents labelled good; the label 0 is never used."""
-    docs = read_table(spark, data_dir, "documents").where(~_in_fold(*QUALITY_FOLD))
-    return train_quality(docs, trusted=read_table(spark, data_dir, "labels").where("quality = 1"))
+    docs = job_input(spark, data_dir, "documents").where(~_in_fold(*QUALITY_FOLD))
+    return train_quality(docs, trusted=job_input(spark, data_dir, "labels").where("quality = 1"))
 
 
 def language_model(spark: SparkSession, data_dir: str) -> LanguageModel:
     """The model of the corpus's languages over the public SentencePiece vocabulary."""
-    docs = read_table(spark, data_dir, "documents").where(~_in_fold(*LANGUAGE_FOLD))
+    docs = job_input(spark, data_dir, "documents").where(~_in_fold(*LANGUAGE_FOLD))
     return train_languages(docs, piece_model())
 
 

@@ -1,6 +1,8 @@
 """A tokenizer of the ``tokenizers`` library that can travel to executors."""
 
+import json
 import os
+import re
 import string
 from dataclasses import dataclass
 from functools import lru_cache
@@ -26,22 +28,34 @@ _SEPARATOR = "\x01"
 # In UTF-8, no character that starts with a lower byte combines with the letter before it.
 _FIRST_COMBINING_BYTE = 0xCC
 
+# The first steps of a tokenizer that lower-cases text, drops white space, and looks neither across
+# it nor from a letter into punctuation, as its definition spells them.
+_WORDWISE_NORMALISERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORDWISE_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
+_WORDWISE_SPLITTERS = [
+    {"type": "Split", "pattern": _WORDWISE_PATTERN, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
 
 @dataclass(frozen=True)
 class Tokenizer:
     """A tokenizer's JSON definition. It adds no special tokens.
 
-    Set ``by_word`` for one that lower-cases text, drops white space, and looks neither across it
-    nor from a letter into punctuation. The ids are the same, but a distinct word is tokenised once.
+    If the definition shows that words do not affect each other, a distinct word is tokenised once.
+    The ids are the same either way.
     """
 
     definition: str
-    by_word: bool = False
 
     @classmethod
-    def load(cls, path: str, by_word: bool = False) -> "Tokenizer":
+    def load(cls, path: str) -> "Tokenizer":
         """Read a tokenizer file; executors need not have it."""
-        return cls(Path(path).read_text("utf-8"), by_word)
+        return cls(Path(path).read_text("utf-8"))
 
     @property
     def vocabulary(self) -> int:
@@ -50,12 +64,26 @@ class Tokenizer:
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         loaded = _load_once(self.definition)
-        if not self.by_word:
+        if not loaded.by_word:
             return loaded.encode(texts)
         words = split_words(loaded.plainer(texts), BETWEEN_SPACES)
         return words.spell_out(loaded.encode_words(words.distinct))
 
 
+def works_by_word(definition: str) -> bool:
+    """Whether a tokenizer is known to give a text the ids of its words, one after the other."""
+    parts = json.loads(definition)
+    return (
+        (parts.get("normalizer") or {}).get("normalizers") == _WORDWISE_NORMALISERS
+        and (parts.get("pre_tokenizer") or {}).get("pretokenizers") == _WORDWISE_SPLITTERS
+        and not parts["model"].get("dropout")
+        and not any(
+            token["normalized"] or token["single_word"] or re.search(r"\s", token["content"])
+            for token in parts.get("added_tokens", ())
+        )
+    )
+
+
 class _Loaded:
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
@@ -63,6 +91,7 @@ class _Loaded:
         self.library = tokenizers.Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
+        self.by_word = works_by_word(definition)
         self.encode_words = WordMemo(self._encode_together, np.int32)
         self._added = [token.content for token in self.library.get_added_tokens_decoder().values()]
         marks = set(string.punctuation).difference(*self._added)
