@@ -4,11 +4,13 @@ Every stage takes what the one before it kept. The two classifiers are trained o
 ``sf_dir``, which also holds the benchmark.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from zoneplan.llm.corpus import read_table
+from zoneplan.llm.corpus import job_input
 from zoneplan.llm.decontamination import drop_contaminated
-from zoneplan.llm.language import drop_unidentified
+from zoneplan.llm.language import keep_languages
 from zoneplan.llm.pieces import encode_pieces
 from zoneplan.llm.quality import drop_low_quality
 from zoneplan.llm.queries import language_model, piece_model, quality_model
@@ -17,27 +19,51 @@ from zoneplan.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose quality score is below 0.3."""
+    """Drop the documents whose quality score is below 0.3.
+
+    Null and blank texts go, and long ones are scored whole. Repeated rows share a fate, all columns
+    pass unchanged whatever their names, and no rows give no rows.
+    """
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
-def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or no language with a probability of at least 0.5."""
-    return drop_unidentified(docs, language_model(spark, sf_dir))
+def filter_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Collection[str] | None = None
+) -> DataFrame:
+    """Keep the documents in a ``wanted`` language, by default any learned one, and set their lang.
+
+    A text goes if it is null, has no letter, or scores below 0.5 because no learned language
+    explains it; long ones are scored whole. Repeated rows share a fate, all other columns pass
+    unchanged whatever their names, and no rows give no rows.
+    """
+    return keep_languages(docs, language_model(spark, sf_dir), wanted)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group whose SimHash fingerprints link at 3 bits."""
+    """Keep the smallest doc_id of each group whose SimHash fingerprints link at 3 bits.
+
+    Null and blank texts form one group, and long ones are fingerprinted whole. Of a repeated row
+    one copy stays, and rows without doc_id go. All columns pass unchanged whatever their names, and
+    no rows give no rows.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have at least 5 percent of their words in benchmark passages."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that have at least 5 percent of their words in benchmark passages.
+
+    Null and empty texts stay, and long ones are searched whole. Repeated rows share a fate, all
+    columns pass unchanged whatever their names, and no rows give no rows.
+    """
+    return drop_contaminated(docs, job_input(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, and record whether they decode to it."""
+    """Replace each text by its SentencePiece ids, and record whether they decode to it.
+
+    Null and empty texts have no ids, and long ones are encoded whole. Repeated rows stay. Columns
+    named piece_ids, n_pieces or lossless are replaced, and no rows give no rows.
+    """
     return encode_pieces(docs, piece_model()).drop("text")
 
 
@@ -52,7 +78,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents, saving each result as Parquet in shared storage."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = job_input(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
