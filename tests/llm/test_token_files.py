@@ -118,7 +118,7 @@ def test_a_worker_that_dies_halfway_through_a_file_changes_no_id(spark, tmp_path
             return super().__call__(texts)
 
     docs = documents(spark, enumerate(["a " * 2**20, "last"]))
-    write_tokens(docs, str(tmp_path), DiesOnce(tokenizer.definition, True), 1, block_tokens=1000)
+    write_tokens(docs, str(tmp_path), DiesOnce(tokenizer.definition), 1, block_tokens=1000)
     assert list(tmp_path.glob(".[0-9a-f]*")), "the first attempt did not get to open its file"
     stored = read_tokens(spark, str(tmp_path)).drop("ids")
     assert_same_rows(stored, [(0, 0, 2**20 + 1), (1, 2**20 + 1, 2)])
