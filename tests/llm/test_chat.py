@@ -130,3 +130,8 @@ def test_no_python_runs_and_no_rows_give_no_windows(spark):
     plan = audit._jdf.queryExecution().executedPlan().toString()
     assert "Window" in plan and not any(word in plan for word in ("Python", "Arrow", "Pandas"))
     assert audit.collect() == []
+
+
+def test_the_texts_of_short_conversations_are_shuffled_once(spark, plan):
+    turns = materialize(documents(spark, [(1, 0, "user", "hello")], TURNS), "turns")
+    assert plan(audit_conversations(format_conversations(turns))).count("Exchange") == 1

@@ -62,11 +62,14 @@ def format_conversations(
     sizes = messages.groupBy("conv").count()
     crowded = materialize(sizes.where(F.col("count") > section_turns), "crowded-chats")
     placed = messages.selectExpr("conv", "bigint(NULL) section", "message", "string(NULL) carried")
-    if not crowded.isEmpty():
+    if crowded.isEmpty():
+        # Spark drops a constant from grouping keys, and would then shuffle the texts a second time.
+        sections = _gather(placed, "conv_id")
+    else:
         long = messages.join(crowded, "conv", "left_semi").withColumn("tokens", _tokens())
         short = placed.join(crowded, "conv", "left_anti")
         placed = short.union(into_sections(long, max_tokens, history_turns))
-    sections = _gather(placed)
+        sections = _gather(placed, "conv_id", "section")
     return _render(sections.withColumn("spans", _spans(max_tokens, history_turns)), max_tokens)
 
 
@@ -99,7 +102,7 @@ def _tokens() -> Column:
     return F.coalesce("message.tokens", counted) + TEMPLATE_TOKENS
 
 
-def _gather(placed: DataFrame) -> DataFrame:
+def _gather(placed: DataFrame, *spread_by: str) -> DataFrame:
     """A row per section: its turns written out, with prefix sums of tokens and characters."""
     in_order = Window.partitionBy("conv_id", "section").orderBy("message")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -119,7 +122,7 @@ def _gather(placed: DataFrame) -> DataFrame:
     )
     return (
         placed.select("conv.conv_id", "section", "message", "carried")
-        .repartition("conv_id", "section")
+        .repartition(*spread_by)
         .withColumns({"written": written, "head_chars": F.length(head), "tokens": _tokens()})
         .withColumn("chars", F.length("written"))
         .withColumn("turn", turn)
