@@ -1,4 +1,5 @@
-from datetime import date
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
 from functools import partial
 from itertools import count
 from pathlib import Path
@@ -86,6 +87,19 @@ def test_a_delivery_shows_whole_or_not_at_all_and_once_wherever_its_load_stops(s
     assert steps == 4
 
 
+def test_a_reader_never_sees_some_of_the_dates_of_a_long_delivery(spark, store):
+    store.load("empty", [])
+    rows = [order(f"{date(2023, 1, 1) + timedelta(days)} 12:00") for days in range(250)]
+    catalog = spark._jsparkSession.sharedState().externalCatalog()
+    table, no_filter = store.names["orders_fact"].split("."), spark._jvm.scala.Option.empty()
+    seen = set()
+    with ThreadPoolExecutor(1) as pool:
+        loading = pool.submit(store.load, "backfill", rows)
+        while not loading.done():
+            seen.add(catalog.listPartitionNames(*table, no_filter).size())
+    assert loading.result().count() == 250 and seen <= {0, 250}
+
+
 def test_a_delivery_or_table_that_does_not_fit_is_refused_before_anything_is_stored(spark, store):
     orders = frame(spark, "orders_fact", FIRST)
     for rows, fault in [

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from zoneplan.periods import ALL_DATES, DATE_PARTITION, DateRange
+from zoneplan.session import with_settings
 from zoneplan.sources import files
 from zoneplan.sources.catalog import NamedTable, conforming, quoted
 from zoneplan.sources.schemas import TABLE_SCHEMAS
@@ -28,6 +29,8 @@ _LABEL = re.compile(r"[a-z0-9][a-z0-9._-]*")
 _PARTITIONS = f"{DATE_PARTITION} DATE, {DELIVERY} STRING"
 # The folder name that Spark gives to a null partition value.
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+# Spark adds 100 partitions at a time, between which a reader would see part of a delivery.
+_PARTITIONS_PER_CHANGE = "spark.sql.addPartitionInBatch.size"
 
 
 class FactColumns(NamedTuple):
@@ -131,8 +134,11 @@ class FactTable:
             location = quoted(f"{path}/{folder}")
             return f"PARTITION ({values}, {DELIVERY} = {quoted(label)}) LOCATION {location}"
 
-        if partitions := " ".join(map(partition, files.visible_names(self.table.spark, path))):
-            self.table.spark.sql(f"ALTER TABLE {self.table.name} ADD IF NOT EXISTS {partitions}")
+        spark = self.table.spark
+        if days := files.visible_names(spark, path):
+            partitions = " ".join(map(partition, days))
+            with with_settings(spark, {_PARTITIONS_PER_CHANGE: str(len(days))}):
+                spark.sql(f"ALTER TABLE {self.table.name} ADD IF NOT EXISTS {partitions}")
 
 
 def _checksum(rows: DataFrame) -> Row:
