@@ -84,7 +84,7 @@ def test_spreadsheet_spellings_parse_and_all_others_are_reported(spark, tmp_path
     assert "7 cells cannot be parsed" in caplog.text
 
 
-def test_tasks_share_a_large_file_unless_its_cells_hold_line_breaks(spark, tmp_path):
+def test_tasks_share_large_files_with_and_without_line_breaks_in_cells(spark, tmp_path):
     def export(name, texts):
         rows = [(text, n, n) for n, text in enumerate(texts)]
         write_sheet(frame(spark, ROWS, rows).coalesce(1), f"{tmp_path}/{name}")

@@ -11,12 +11,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampNTZType
 
 from zoneplan.session import concurrently
 from zoneplan.sources import files
+from zoneplan.sources.records import CLOSES_CELL, OPENS_CELL, read_records
 
 log = logging.getLogger(__name__)
 
@@ -37,12 +38,6 @@ _WHOLE_NUMBER = r"([+-]?\d+)(?:\.0*)?"
 _WALL_CLOCK_TIME = r"(\d{4}-\d\d?-\d\d?(?:[ T]\d\d?:\d\d(?::\d\d(?:\.\d+)?)?)?)"
 _PADDING = r"\p{IsWhite_Space}*"
 
-# The first and the last line of a cell with line breaks. Only a quote at its very start opens a
-# cell; one further in, as in 5" zone, is text.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_OPENS_CELL = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
-_CLOSES_CELL = rf'\A{_INSIDE_QUOTES}"[ \t]*+(?:,|\z)'
-
 
 @dataclass(frozen=True)
 class Sheet:
@@ -56,11 +51,14 @@ class Sheet:
         """Every line; a cell that is blank or does not fit its type is null."""
         return self.cells.selectExpr(*(f"{_parsed(f)} AS `{f.name}`" for f in self.schema))
 
-    def rows_with_bad_cells(self) -> DataFrame:
-        """``rows`` with bad_cells: the columns that do not parse, sorted and joined by commas."""
+    def rows_with_bad_cells(self, beside: Sequence[str] = ()) -> DataFrame:
+        """``rows`` with bad_cells: the columns that do not parse, sorted and joined by commas.
+
+        The columns that stand ``beside`` the cells are passed on as they are.
+        """
         names = f"array_join(sort_array({self._faults()}.column_name), ',')"
         values = (f"{_parsed(field)} AS `{field.name}`" for field in self.schema)
-        return self.cells.selectExpr(*values, f"nullif({names}, '') AS bad_cells")
+        return self.cells.selectExpr(*values, *beside, f"nullif({names}, '') AS bad_cells")
 
     def report_bad_cells(self, path: str) -> int:
         """Report each cell that does not parse, by the first cell of its line, column and text."""
@@ -81,20 +79,41 @@ def open_sheet(
 ) -> Sheet:
     """Open a sheet by column position, so its header may misname or repeat columns.
 
-    A file whose cells may hold line breaks has to be read by one task. For a large export, set
-    ``split_files``: a first pass looks for such cells, and every file without any is read by many.
+    Each file is read by one task. For a large export, set ``split_files`` to have tasks share it:
+    a first pass looks for cells with line breaks, and only the files that have any are shuffled, to
+    put their records together.
     """
-    path = files.current(spark, path, f"{path}_earlier")
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    path, declared = _current(spark, path), _declared(schema)
     as_text = StructType([StructField(name, StringType()) for name in declared.names])
+    reader = spark.read.schema(as_text).options(**_DIALECT, nullValue=_UNUSED_NULL_MARKER)
+    if not split_files:
+        return Sheet(reader.csv(path, multiLine=True), declared)
+    parts = (
+        read_records(spark, paths).select(_named_cells(declared)) if broken else reader.csv(paths)
+        for broken, paths in _by_line_breaks(spark, path).items()
+        if paths
+    )
+    return Sheet(reduce(DataFrame.union, parts), declared)
 
-    def read(paths: list[str], multi_line: bool) -> DataFrame:
-        reader = spark.read.schema(as_text).options(**_DIALECT)
-        return reader.csv(paths, multiLine=multi_line, nullValue=_UNUSED_NULL_MARKER)
 
-    groups = _by_line_breaks(spark, path) if split_files else {True: [path]}
-    parts = [read(paths, multi_line) for multi_line, paths in groups.items() if paths]
-    return Sheet(reduce(DataFrame.union, parts), declared)
+def inspect_sheet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Every row of a sheet, with where it stands and what is wrong with it. Tasks share each file.
+
+    After the sheet's columns come file, line_no, n_lines, n_cells, bad_cells and fault. The fault
+    is the first that applies of 'unclosed quote', 'too many cells', 'too few cells' and 'bad
+    cells', or else null. The jobs read such rows all the same, without their surplus cells.
+    """
+    declared = _declared(schema)
+    records = read_records(spark, [_current(spark, path)]).withColumn("n_cells", F.size("cells"))
+    about = records.drop("cells").columns
+    sheet = Sheet(records.select(*_named_cells(declared), *about), declared)
+    fault = (
+        F.when(F.col("unclosed"), "unclosed quote")
+        .when(F.col("n_cells") > len(declared), "too many cells")
+        .when(F.col("n_cells") < len(declared), "too few cells")
+        .when(F.col("bad_cells").isNotNull(), "bad cells")
+    )
+    return sheet.rows_with_bad_cells(about).withColumn("fault", fault).drop("unclosed")
 
 
 def read_sheet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -139,6 +158,18 @@ def report(rows: DataFrame, path: str, finding: str) -> int:
     return count
 
 
+def _current(spark: SparkSession, path: str) -> str:
+    return files.current(spark, path, f"{path}_earlier")
+
+
+def _declared(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def _named_cells(schema: StructType) -> list[Column]:
+    return [F.get("cells", place).alias(name) for place, name in enumerate(schema.names)]
+
+
 def _parsed(field: StructField) -> str:
     """SQL for the value of a cell, null if its text is no spelling of the field's type."""
     text, kind = f"`{field.name}`", field.dataType
@@ -156,7 +187,7 @@ def _by_line_breaks(spark: SparkSession, path: str) -> dict[bool, list[str]]:
     A quote that nothing closes is a slip, and must not swallow the lines after it.
     """
     lines, line = spark.read.text(path), F.col("value")
-    opens, closes = line.rlike(_OPENS_CELL), line.rlike(_CLOSES_CELL)
+    opens, closes = line.rlike(OPENS_CELL), line.rlike(CLOSES_CELL)
     spans_lines = F.bool_or(opens) & F.bool_or(closes) & (F.count("*") > 1)
     suspects = lines.where(line.contains('"') & (opens | closes)).groupBy("_metadata.file_path")
     broken = {files.path_of(spark, uri) for uri, yes in suspects.agg(spans_lines).collect() if yes}
