@@ -54,6 +54,7 @@ WHOLE_JOBS = (
     demand.zone_hour_workload,
     demand.closed_zone_bookings,
     allocation.rider_allocation,
+    allocation.roster_sheet_records,
 )
 
 # Queries that return rows even without input, or that keep a partitioned table.

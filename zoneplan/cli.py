@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from zoneplan.operators import regression
 from zoneplan.operators.feature_catalog import GRAINS
 from zoneplan.operators.feature_sets import FeatureSetSpec
+from zoneplan.operators.release_review import ReleaseLimits
 from zoneplan.operators.training import CANDIDATES, DEFAULT_SETTINGS, BoostingSettings
 from zoneplan.operators.utilisation import Holiday
 from zoneplan.periods import DateRange, month_start
@@ -51,7 +52,8 @@ def publish_features(warehouse: Warehouse, args: Namespace) -> None:
         spec = FeatureSetSpec.for_validation(args.month)
     else:
         spec = FeatureSetSpec.for_prediction(args.as_of)
-    FeaturePublication(warehouse, spec, args.prefix, args.feature_table, args.buckets).run()
+    limits = ReleaseLimits() if args.review else None
+    FeaturePublication(warehouse, spec, args.prefix, args.feature_table, args.buckets, limits).run()
 
 
 def switch_table(warehouse: Warehouse, args: Namespace) -> None:
@@ -190,6 +192,12 @@ def workload(warehouse: Warehouse, args: Namespace) -> None:
     write_sheets(sheets, args.out)
 
 
+def check_sheets(warehouse: Warehouse, args: Namespace) -> None:
+    """List the rows of the planners' sheets that need mending, by file and line."""
+    paths = {"roster": args.roster, "zone_regions": args.zones, "shift_history": args.shifts}
+    allocation.check_sheets(warehouse.spark, paths, f"{args.out}/faulty_rows")
+
+
 def allocate(warehouse: Warehouse, args: Namespace) -> None:
     """Allocate the agencies' riders to zones, check the result and repair mismatches."""
     sheets = allocation.AllocationSheets(args.roster, args.zones, args.shifts, args.riders_needed)
@@ -261,6 +269,7 @@ _OPTIONS = {
         "default": FeaturePublication.zone_buckets,
         "help": "files of each feature table, by zone; one per 5,000 zones is plenty",
     },
+    "review": {**_SWITCH, "help": "refuse a set that differs too much from the live one"},
     "out": {"help": "folder for the results"},
     "replace": {**_SWITCH, "help": "replace existing tables instead of failing"},
     "as-of": {**_DAY, "help": "the day on which the month is planned"},
@@ -324,7 +333,7 @@ _OPTIONS = {
 # The options of each job. Of those joined by a bar, exactly one has to be given.
 _JOBS = {
     load: "into delivery account-dates",
-    publish_features: "data as-of|month|training prefix feature-table buckets",
+    publish_features: "data as-of|month|training prefix feature-table buckets review",
     switch_table: "live to",
     prediction_set: "data as-of replace",
     validation_set: "data month replace",
@@ -350,6 +359,7 @@ _JOBS = {
     """,
     rider_demand: "data dates agencies fleet-size|fleet",
     workload: "data period",
+    check_sheets: "roster zones shifts",
     allocate: "data roster zones shifts riders-needed agencies hours-per-rider no-preferences seed",
     plan_week: """
         data roster zones shifts fleet-dates dates agencies hours-per-rider no-preferences seed

@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 from zoneplan.operators import allocation, roster
 from zoneplan.operators.demand import zone_demand
 from zoneplan.operators.lottery import DRAW_NO, with_draw
-from zoneplan.operators.profiling import require_unique
+from zoneplan.operators.profiling import require_unique, stack
 from zoneplan.operators.quotas import hour_targets
 from zoneplan.operators.roster import RIDER
 from zoneplan.session import concurrently
 from zoneplan.sources import schemas
 from zoneplan.sources.scratch import materialize
-from zoneplan.sources.sheets import Sheet, open_sheet, report, supersede_sheet, write_sheet
+from zoneplan.sources.sheets import (
+    Sheet,
+    inspect_sheet,
+    open_sheet,
+    report,
+    supersede_sheet,
+    write_sheet,
+)
 from zoneplan.sources.warehouse import Warehouse
 
 
@@ -85,6 +92,20 @@ def report_bad_cells(sheets: Mapping[str, Sheet], folder: str) -> None:
     concurrently(sheets["roster"].cells.sparkSession, reports)
 
 
+def check_sheets(spark: SparkSession, paths: Mapping[str, str], report_path: str) -> int:
+    """Report the faulty rows of the sheets at ``paths``, by table name, and return their number.
+
+    Each is given by its file and line, so that a planner can mend it before the week is planned.
+    """
+
+    def faults_of(name: str) -> DataFrame:
+        rows = inspect_sheet(spark, paths[name], schemas.TABLE_SCHEMAS[name])
+        return rows.dropna(subset="fault").select("file", "line_no", "fault", "bad_cells")
+
+    faults = concurrently(spark, (partial(faults_of, name) for name in paths))
+    return report(stack("sheet", dict(zip(paths, faults))), report_path, "rows need mending")
+
+
 def _in_scratch(name: str, build: Callable[[], DataFrame]) -> DataFrame:
     return materialize(build(), name)
 

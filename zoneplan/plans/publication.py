@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from zoneplan.operators.feature_catalog import GRAINS, Grain
 from zoneplan.operators.feature_sets import FeatureSetSpec, collate
+from zoneplan.operators.release_review import ReleaseLimits, compare_sets
 from zoneplan.plans.features import order_histories
 from zoneplan.session import concurrently, with_settings
 from zoneplan.sources.catalog import Buckets, NamedTable
@@ -18,6 +19,10 @@ from zoneplan.sources.warehouse import Warehouse
 JOIN_BY_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
+class ReleaseRefused(ValueError):
+    """A new set differs too much from the live one to take its place."""
+
+
 @dataclass(frozen=True)
 class FeaturePublication:
     """One run that makes ``live_name`` stand for a prediction, validation or training set.
@@ -27,6 +32,8 @@ class FeaturePublication:
     finished and is never written again, so a run that was stopped is resumed by starting it again,
     and corrected facts need a new prefix. Readers of the live name get all of the old set or all of
     the new one, wherever the run stops.
+
+    With ``limits``, the set is first compared with the live one, and refused if it breaks them.
     """
 
     warehouse: Warehouse
@@ -34,6 +41,7 @@ class FeaturePublication:
     prefix: str
     live_name: str
     zone_buckets: int = 8
+    limits: ReleaseLimits | None = None
 
     @property
     def live(self) -> NamedTable:
@@ -48,6 +56,11 @@ class FeaturePublication:
             return self._table("labelled", self.spec.period.start, first, last)
         return self._table("set", last)
 
+    @property
+    def review_table(self) -> NamedTable:
+        """The latest comparison of this run's set with the live one."""
+        return NamedTable(self.warehouse.spark, f"{self.feature_set.name}_review")
+
     def feature_table(self, grain: Grain) -> NamedTable:
         """The table of ``grain``. A month is validated on the tables that it was planned with."""
         period = self.spec.period
@@ -59,6 +72,8 @@ class FeaturePublication:
         A set goes live only once, so repeating an old run does not displace a newer set.
         """
         self.prepare()
+        if self.limits and self.live.exists() and not self.live.has_stood_for(self.feature_set):
+            self._require_clean_review()
         self.live.release(self.feature_set)
         return self.live.read(self.spec.schema)
 
@@ -79,11 +94,24 @@ class FeaturePublication:
         with with_settings(spark, JOIN_BY_BUCKETS):
             self.feature_set.create(self.collated(spec.slots(zone_hourly)))
 
+    def review(self) -> DataFrame:
+        """Compare the prepared set with the live one, feature by feature, and save the result."""
+        live, new = (table.read(self.spec.schema) for table in (self.live, self.feature_set))
+        limits = self.limits or ReleaseLimits()
+        self.review_table.replace(compare_sets(live, new, self.spec.keys, limits))
+        return self.review_table.read()
+
     def collated(self, slots: DataFrame) -> DataFrame:
         """``slots`` with the month's features. Under ``JOIN_BY_BUCKETS``, only the slots move."""
         tables = {g: self.feature_table(g).read(g.schema).hint("merge") for g in GRAINS}
         return collate(self._buckets.arrange(slots), tables)
 
+    def _require_clean_review(self) -> None:
+        problems = self.review().select("feature_name", "problem").dropna().collect()
+        if problems:
+            listing = "; ".join(sorted(map(": ".join, problems)))
+            raise ReleaseRefused(f"{self.live_name} stays, see {self.review_table.name}: {listing}")
+
     @property
     def _buckets(self) -> Buckets:
         return Buckets("zone_code", self.zone_buckets)

@@ -12,7 +12,7 @@ from zoneplan.queries import cycle
 from zoneplan.session import concurrently
 from zoneplan.sources.schemas import TABLE_SCHEMAS
 from zoneplan.sources.scratch import materialize, scratch_dir
-from zoneplan.sources.sheets import read_sheet, write_sheet
+from zoneplan.sources.sheets import inspect_sheet, read_sheet, write_sheet
 from zoneplan.sources.warehouse import Warehouse
 
 _INPUT_SHEETS = ("roster", "zone_regions", "shift_history")
@@ -23,6 +23,12 @@ def roster_sheet_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster.roster_verdicts(_from_sheet(spark, data_dir, "roster"), cycle.AGENCIES)
 
 
+def roster_sheet_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row of the rider sheets with its lines, cells and fault, read by many tasks per file."""
+    path = Warehouse(spark, data_dir).export_sheet("roster", scratch_dir(spark, "sheets"))
+    return inspect_sheet(spark, path, TABLE_SCHEMAS["roster"]).drop("file", "line_no")
+
+
 def rider_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active rider's two region preferences as lists of zones, exported as CSV."""
     lines = Warehouse(spark, data_dir).table("roster")

@@ -14,6 +14,14 @@ WHERE region_name IS NOT NULL AND zone_code IS NOT NULL
 """
 _WORD = r"'[^\s\v\x{85}\p{Z}]+'"
 
+ROSTER_SHEET_RECORDS_SQL = r"""
+SELECT *,
+    len(string_split_regex(concat_ws(',', market, agency, first_pref, second_pref, notes),
+                           '\r\n|\r|\n')) AS n_lines,
+    7 AS n_cells, NULL::VARCHAR AS bad_cells, NULL::VARCHAR AS fault
+FROM roster
+"""
+
 ROSTER_SHEET_IMPORT_SQL = f"""
 SELECT row_id, nullif(market, '') AS market, rider_id, nullif(agency, '') AS agency,
     nullif(first_pref, '') AS first_pref, nullif(second_pref, '') AS second_pref,

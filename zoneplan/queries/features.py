@@ -95,17 +95,16 @@ def feature_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     June's set is published first. July's run is held when its set is written but not yet live, and
     then started again.
     """
-    warehouse, database = _facts_by_name(spark, data_dir)
-    june, july = (
-        FeaturePublication(warehouse, spec, f"{database}.features", f"{database}.feature_set")
-        for spec in (cycle.PREVIOUS_PREDICTION, cycle.PREDICTION)
-    )
-    june.run()
-    july.prepare()
+    july = _held_publication(spark, data_dir)
     while_held = materialize(july.live.read(), "reading")
     return stack("read_at", {"stopped": while_held, "finished": july.run()})
 
 
+def feature_release_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature of July's set against June's live one, and whether it should stop the switch."""
+    return _held_publication(spark, data_dir).review()
+
+
 def labelled_sets_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and the validation set as model builders get them: by name, from the catalog."""
     warehouse, database = _facts_by_name(spark, data_dir)
@@ -194,6 +193,18 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).table("orders_fact")
 
 
+def _held_publication(spark: SparkSession, data_dir: str) -> FeaturePublication:
+    """July's run with its set written, while June's is live."""
+    warehouse, database = _facts_by_name(spark, data_dir)
+    june, july = (
+        FeaturePublication(warehouse, spec, f"{database}.features", f"{database}.feature_set")
+        for spec in (cycle.PREVIOUS_PREDICTION, cycle.PREDICTION)
+    )
+    june.run()
+    july.prepare()
+    return july
+
+
 def _facts_by_name(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str]:
     database = scratch_database(spark)
     facts = {name: f"{database}.{name}" for name in ("orders_fact", "zone_hourly")}

@@ -210,6 +210,30 @@ UNION ALL
 SELECT 'finished', * FROM ({FEATURE_SET_PREDICTION_SQL})
 """
 
+_FEATURE_COMPARISONS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS feature_name, count(l.zone_code) AS n_live, count(n.zone_code) AS n_new,
+        100 * (n_live - count(l.{name})) / nullif(n_live, 0) AS live_null_pct,
+        100 * (n_new - count(n.{name})) / nullif(n_new, 0) AS new_null_pct,
+        avg(l.{name}) AS live_mean, avg(n.{name}) AS new_mean,
+        if(stddev_pop(l.{name}) > 1e-9, (new_mean - live_mean) / stddev_pop(l.{name}), NULL)
+            AS shift,
+        count(n.{name} - l.{name}) AS n_shared, avg(abs(n.{name} - l.{name})) AS mean_change
+    FROM live l FULL JOIN prepared n USING (zone_code, city_name, hour_of_day, week_of_day)
+    HAVING count(*) > 0
+    """
+    for name in FEATURE_COLUMNS.split(", ")
+)
+
+FEATURE_RELEASE_REVIEW_SQL = f"""
+WITH live AS MATERIALIZED ({_JUNE_PREDICTION_SET}),
+    prepared AS MATERIALIZED ({FEATURE_SET_PREDICTION_SQL})
+SELECT *, CASE WHEN 5 * n_new < 4 * n_live THEN 'rows lost'
+               WHEN new_null_pct - live_null_pct > 20 + 1e-9 THEN 'values lost'
+               WHEN abs(shift) > 3 + 1e-9 THEN 'level moved' END AS problem
+FROM ({_FEATURE_COMPARISONS})
+"""
+
 FEATURE_SET_OOT_SQL = _collated(
     _labelled("2024-06-01", "2024-06-30"),
     FEATURES_ZONE_OOT_SQL,
