@@ -23,7 +23,8 @@ def records_in_order(text):
     return records[1:]
 
 
-def test_records_equal_those_of_a_reader_that_starts_at_the_top(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_records_equal_those_of_a_reader_that_starts_at_the_top(spark, tmp_path, broadcast_limit):
     # Made-up cells, many of whose lines look like records of their own.
     random, parts = Random(1), ["a", "é配", ",", '"', '""', "\n", "\r\n", "\r", '\n1,"x",', "\n\n"]
     expected = []
@@ -38,7 +39,8 @@ def test_records_equal_those_of_a_reader_that_starts_at_the_top(spark, tmp_path)
         writer.writerows([[], ["a heading\non two lines", "b", "c"], *rows[:9], [], *rows[9:]])
         (tmp_path / name).write_bytes(text.getvalue().encode("utf-8-sig"))
         expected += [(name, *record) for record in records_in_order(text.getvalue())]
-    with configured(spark, SMALL_BLOCKS):
+    joins = {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with configured(spark, SMALL_BLOCKS | joins):
         found = read_records(spark, [str(tmp_path)]).collect()
     assert len(expected) == 270 and not any(row.unclosed for row in found)
     assert sorted((row.file.rpartition("/")[2], *row[1:4]) for row in found) == sorted(expected)

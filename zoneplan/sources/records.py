@@ -2,8 +2,8 @@
 
 Spark gives such a file to one task, since a task that starts in its middle cannot know whether it
 is inside quotes. But each line shows where it ends in either case. These answers are chained within
-each block of a file, and then from block to block, which tells every block how it begins. No task
-sees more than one block, or one record.
+each block of a file, and then from block to block, which tells every block how it begins. Only the
+lines of records that have several are gathered, and no group is larger than a block or a record.
 """
 
 from collections.abc import Sequence
@@ -35,8 +35,15 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     is marked as unclosed.
     """
     # Saved, because another scan could cut the files elsewhere once the cluster has changed size.
-    lines = _with_record_ends(materialize(_lines(spark, paths), "sheet-lines"))
-    is_alone = ~F.col("starts_inside") & (F.col("end") == F.col("line")) | F.col("end").isNull()
+    lines = materialize(_lines(spark, paths), "sheet-lines")
+    lines = lines.join(materialize(_blocks(lines), "sheet-blocks"), _BLOCK)
+    lines = lines.join(materialize(_record_ends(lines), "sheet-ends"), "line", "left").withColumns(
+        {
+            "line_no": F.col("lines_before") + F.col("line") - F.col("first_line") + 1,
+            "in_header": F.col("line").eqNullSafe(F.col("header")),
+        }
+    )
+    is_alone = F.col("end").isNull()
     short = lines.where(is_alone & ~F.col("blank")).select(
         "file", "line_no", F.lit(1).cast("bigint").alias("n_lines"), "text", "in_header", "opens"
     )
@@ -56,7 +63,9 @@ def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
     A line ends inside quotes if it starts outside and ``opens``, or starts inside and ``stays``.
     """
-    pieces = F.split(F.concat("value", F.lit("\n")), r"(?<=\r)(?!\n)")
+    ended = F.concat("value", F.lit("\n"))
+    has_lone_return = F.instr("value", "\r").between(1, F.length("value") - 1)
+    pieces = F.when(has_lone_return, F.split(ended, r"(?<=\r)(?!\n)")).otherwise(F.array(ended))
     lines = spark.read.text(list(paths), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -66,28 +75,29 @@ def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return lines.withColumns(
         {
             "line": F.monotonically_increasing_id(),
-            "blank": text.rlike(r"\A\s*+\z"),
+            "blank": F.ltrim(text, F.lit(" \t\r\n")) == "",
             "opens": text.contains('"') & text.rlike(OPENS_CELL),
             "stays": ~text.contains('"') | F.concat(F.lit('"'), text).rlike(OPENS_CELL),
         }
     )
 
 
-def _with_record_ends(lines: DataFrame) -> DataFrame:
-    """Add line_no, in_header, starts_inside and end: the last line of the record, if it has one."""
+def _record_ends(lines: DataFrame) -> DataFrame:
+    """The id of each line of a record that has several, and as its end that of the last of them."""
     forward, backward = (Window.partitionBy(_BLOCK).orderBy(by("line")) for by in (F.asc, F.desc))
-    chained = _chained(lines.join(materialize(_blocks(lines), "sheet-blocks"), _BLOCK), forward)
-    inside = F.when(F.col("entered_inside"), F.col("all_stay")).otherwise(F.col("all_open"))
     further_on = backward.rowsBetween(Window.unboundedPreceding, -1)
+    # The lines between two of these turns all share the state in which the first ends.
+    turns = _chained(lines.where("opens OR NOT stays OR line = first_line"), forward)
+    inside = F.when(F.col("entered_inside"), F.col("all_stay")).otherwise(F.col("all_open"))
+    before_next_turn = F.coalesce(F.lead("line").over(forward) - 1, "last_line")
     next_closer = F.coalesce(F.min(_closer()).over(further_on), "later_closer")
-    return chained.withColumns(
-        {
-            "line_no": F.col("lines_before") + F.row_number().over(forward),
-            "in_header": F.col("line").eqNullSafe(F.col("header")),
-            "starts_inside": F.coalesce(F.lag(inside).over(forward), "entered_inside"),
-            "end": F.when(inside, next_closer).otherwise(F.col("line")),
-        }
+    was_inside = F.coalesce(F.lag(inside).over(forward), "entered_inside")
+    runs = turns.select(
+        "line",
+        F.when(inside, before_next_turn).otherwise(F.col("line")).alias("through"),
+        F.when(inside, next_closer).when(was_inside, F.col("line")).alias("end"),
     )
+    return runs.dropna().select(F.explode(F.sequence("line", "through")).alias("line"), "end")
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
@@ -100,7 +110,9 @@ def _blocks(lines: DataFrame) -> DataFrame:
     )
     blocks = lines.groupBy(_BLOCK).agg(
         F.count("*").alias("n_lines"),
-        F.min(F.when(~F.col("blank"), F.col("line"))).alias("first"),
+        F.min("line").alias("first_line"),
+        F.max("line").alias("last_line"),
+        F.min(F.when(~F.col("blank"), F.col("line"))).alias("first_text"),
         F.min(_closer()).alias("closer"),
     )
     blocks = blocks.join(effects, _BLOCK, "left").fillna({"opens": False, "stays": True})
@@ -108,9 +120,11 @@ def _blocks(lines: DataFrame) -> DataFrame:
     further_on = backward.rowsBetween(Window.unboundedPreceding, -1)
     return _chained(blocks, forward).select(
         *_BLOCK,
+        "first_line",
+        "last_line",
         F.lag("all_open", default=False).over(forward).alias("entered_inside"),
         (F.sum("n_lines").over(forward) - F.col("n_lines")).alias("lines_before"),
-        F.first("first", ignorenulls=True).over(forward).alias("header"),
+        F.first("first_text", ignorenulls=True).over(forward).alias("header"),
         F.last("closer", ignorenulls=True).over(further_on).alias("later_closer"),
     )
 
@@ -143,6 +157,8 @@ def _cells() -> Column:
         content = F.replace(F.regexp_extract(cell, quoted, 1), F.lit('""'), F.lit('"'))
         return F.when(cell.startswith('"') & cell.rlike(quoted), content).when(cell != "", cell)
 
-    ending = F.when(F.col("opens"), '",').otherwise(",")
-    closed = F.concat(F.rtrim("text", F.lit("\r\n")), ending)
-    return F.transform(F.regexp_extract_all(closed, F.lit(rf"\G({_CELL}),"), 1), value)
+    text = F.rtrim("text", F.lit("\r\n"))
+    closed = F.concat(text, F.when(F.col("opens"), '",').otherwise(","))
+    around_quotes = F.regexp_extract_all(closed, F.lit(rf"\G({_CELL}),"), 1)
+    cells = F.when(text.contains('"'), around_quotes).otherwise(F.split(text, ","))
+    return F.transform(cells, value)

@@ -80,8 +80,8 @@ def open_sheet(
     """Open a sheet by column position, so its header may misname or repeat columns.
 
     Each file is read by one task. For a large export, set ``split_files`` to have tasks share it:
-    a first pass looks for cells with line breaks, and only the files that have any are shuffled, to
-    put their records together.
+    a first pass looks for cells with line breaks, and the files that have any go through
+    ``read_records``.
     """
     path, declared = _current(spark, path), _declared(schema)
     as_text = StructType([StructField(name, StringType()) for name in declared.names])
