@@ -30,6 +30,8 @@ def test_a_comparison_worked_out_by_hand(spark):
             ("constant", 4, 4, 0.0, 0.0, 7.0, 8.0, None, 3, 1.0, None),
         ],
     )
+    lenient = compared(spark, LIVE, new, seasonal=("emptied", "in_seconds"))
+    assert_same_rows(lenient.select("problem").dropna(), [("values lost",)])
 
 
 @pytest.mark.parametrize(

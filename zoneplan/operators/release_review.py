@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneplan.functions.arithmetic import NOISE, outside_band
+from zoneplan.operators.feature_catalog import FEATURE_NAMES
+
+TEMPERATURES = tuple(name for name in FEATURE_NAMES if "temperature" in name)
 
 
 @dataclass(frozen=True)
@@ -18,12 +21,14 @@ class ReleaseLimits:
     """How far a new set may differ from the live one.
 
     It needs ``min_rows_pct`` percent as many rows. A feature's share of nulls may rise by
-    ``max_null_rise`` points, and its mean may move by ``max_shift`` live standard deviations.
+    ``max_null_rise`` points, and its mean may move by ``max_shift`` live standard deviations. The
+    ``seasonal`` features move in all zones at once, so their means are reported but not limited.
     """
 
     min_rows_pct: float = 80
     max_null_rise: float = 20
     max_shift: float = 3
+    seasonal: tuple[str, ...] = TEMPERATURES
 
 
 def compare_sets(
@@ -65,9 +70,10 @@ def compare_sets(
         F.avg(change).alias("mean_change"),
     )
     null_rise = F.col("new_null_pct") - F.col("live_null_pct")
+    is_seasonal = F.col("feature_name").isin(list(limits.seasonal))
     problem = (
         F.when(100 * F.col("n_new") < limits.min_rows_pct * F.col("n_live"), "rows lost")
         .when(null_rise > limits.max_null_rise + NOISE, "values lost")
-        .when(outside_band(F.col("shift"), limits.max_shift), "level moved")
+        .when(outside_band(F.col("shift"), limits.max_shift) & ~is_seasonal, "level moved")
     )
     return compared.withColumn("problem", problem)
