@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus_data import documents, prose
 from zoneplan.llm import queries, url_templates
 from zoneplan.llm.corpus import read_table
-from zoneplan.llm.url_filter import UrlRule, judge_urls, learn_templates
+from zoneplan.llm.url_filter import UrlRule, judge_urls, learn_templates, rejected_templates
 from zoneplan.llm.url_templates import TemplateTree, TreeSettings
 
 PAGES = "url STRING, bad BOOLEAN"
@@ -134,6 +134,20 @@ def test_templates_generalise_merge_and_reject_unseen_urls(spark, tmp_path):
     assert judged.columns[: len(unseen.columns)] == unseen.columns
 
 
+def test_a_saved_tree_keeps_its_settings_and_lists_just_what_it_blocks(spark, tmp_path):
+    settings, folder = TreeSettings(max_depth=2, smoothing=1.0), f"{tmp_path}/tree"
+    learn_templates(pages := documents(spark, SHOP, PAGES), settings).save(folder)
+    tree = TemplateTree.load(spark, folder)
+    judged = judge_urls(pages, tree).drop(*pages.columns).collect()
+    assert tree.settings == settings
+    assert_same_rows(judged, judge_by_hand(SHOP, [], settings))
+    listed = {row.template: row for row in rejected_templates(tree).collect()}
+    assert all((row.verdict == "block") == (row.template in listed) for row in judged)
+    assert listed["farm.test/"][1:5] == (0, 30, 30, 30) and "shop.test/" not in listed
+    with pytest.raises(Exception, match="already exists"):
+        tree.save(folder)
+
+
 def test_awkward_urls_equal_brute_force_when_joins_shuffle_and_hot_keys_are_salted(
     spark, monkeypatch
 ):
@@ -164,7 +178,7 @@ def test_the_sample_pages_equal_brute_force(spark, sample_dir):
 def test_an_empty_tree_leaves_everything_to_the_rules(spark):
     nothing = documents(spark, [], PAGES)
     tree, pages = learn_templates(nothing), [("h://a.net/", None), ("h://a.org/", None)]
-    assert judge_urls(nothing, tree).collect() == []
+    assert judge_urls(nothing, tree).collect() == rejected_templates(tree).collect() == []
     judged = judge_urls(documents(spark, pages, PAGES), tree, queries.URL_RULES)
     expected = [("net/", "block", None), (None, "allow", None)]
     assert_same_rows(judged.select("rule", "verdict", "purity"), expected)

@@ -11,6 +11,7 @@ from zoneplan.llm.batches import unused_name
 from zoneplan.llm.url_templates import TemplateTree, TreeSettings
 
 ALLOW, BLOCK = "allow", "block"
+MIN_PURITY = 0.8
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -40,7 +41,10 @@ def learn_templates(pages: DataFrame, settings: TreeSettings = TreeSettings()) -
 
 
 def judge_urls(
-    pages: DataFrame, tree: TemplateTree, rules: Sequence[UrlRule] = (), min_purity: float = 0.8
+    pages: DataFrame,
+    tree: TemplateTree,
+    rules: Sequence[UrlRule] = (),
+    min_purity: float = MIN_PURITY,
 ) -> DataFrame:
     """``pages`` (url) with host, path, rule, verdict, template and purity, replacing such columns.
 
@@ -66,6 +70,17 @@ def judge_urls(
     ).drop(place)
 
 
+def rejected_templates(tree: TemplateTree, min_purity: float = MIN_PURITY) -> DataFrame:
+    """The templates that ``judge_urls`` blocks, to be looked over before a tree is put to use.
+
+    Each comes with its depth (0 for a whole host), n_urls, n_labelled, n_bad and purity, and with
+    n_branches: how many were merged into it. An empty tree gives no rows.
+    """
+    rejected = tree.branches.where(F.col("purity") >= min_purity)
+    evidence = "template", "depth", "n_urls", "n_labelled", "n_bad", "purity"
+    return rejected.groupBy(*evidence).agg(F.count("*").alias("n_branches"))
+
+
 def _with_host_and_path(pages: DataFrame) -> DataFrame:
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
     return pages.withColumns({"host": _lower(host), "path": path})

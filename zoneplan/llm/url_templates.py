@@ -8,12 +8,13 @@ named after the first and the number of others: ``shop.example/de|+2/item/#.html
 All hosts grow one level at a time, from counts per distinct path shape, so no task holds a host.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zoneplan.llm.model_files import load_model, save_model
 from zoneplan.sources.scratch import materialize
 
 # The digits of a percent escape are part of a letter, not of a number.
@@ -50,7 +51,7 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """A table with a row per branch, which may be saved and read back, and the tree's settings.
+    """A table with a row per branch, and the tree's settings.
 
     A branch (its parent's template and one segment, taken by branch_urls) leads to the template at
     some depth. n_urls, n_labelled and n_bad count all URLs at or below that template, and purity is
@@ -76,6 +77,18 @@ class TemplateTree:
             levels.append(materialize(_grow(walking, depth, settings), "url-branches"))
         return cls(reduce(DataFrame.union, levels), settings)
 
+    def save(self, folder: str) -> None:
+        """Write the tree into the new ``folder``. The settings come last, and mark it as whole."""
+        spark = self.branches.sparkSession
+        self.branches.write.parquet(f"{folder}/branches")
+        save_model(spark, f"{folder}/settings", "URL templates", **asdict(self.settings))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TemplateTree":
+        """The tree that ``save`` wrote, which cuts paths at the depth that it was grown with."""
+        settings = TreeSettings(**load_model(spark, f"{folder}/settings", "URL templates"))
+        return cls(spark.read.parquet(f"{folder}/branches"), settings)
+
     def locate(self, urls: DataFrame, name: str) -> DataFrame:
         """``urls`` (host, path) with a struct ``name``: the template and purity that each reaches.
 
