@@ -104,23 +104,41 @@ def test_the_bounds_hold_where_the_triangle_inequality_is_tight(spark):
         assert end - first > 1 or np.median(high - scores[:, 0]) < 1e-3 * scores.max()
 
 
-def test_most_tiles_of_clustered_vectors_are_never_scored(spark, monkeypatch):
-    rows = clustered(3000, width=32, clusters=20, noise=0.05)
-    index = indexed(spark, rows).toArrow().combine_chunks()
-    anchors = Vectors.of(index.take(np.arange(0, 3000, 100)).to_batches()[0], width=32)
-    own_score = (anchors.norms[:, None] ** 2).astype(np.int64)
-    scored, score = [], Vectors.scores
+@pytest.fixture
+def scored(monkeypatch):
+    """The number of pairs in each exact scoring."""
+    sizes, score = [], Vectors.scores
 
     def counting(self, chosen, tile):
-        scored.append(len(chosen) * len(tile.ids))
+        sizes.append(len(chosen) * len(tile.ids))
         return score(self, chosen, tile)
 
     monkeypatch.setattr(Vectors, "scores", counting)
+    return sizes
+
+
+def test_most_tiles_of_clustered_vectors_are_never_scored(spark, scored):
+    rows = clustered(3000, width=32, clusters=20, noise=0.05)
+    index = indexed(spark, rows).toArrow().combine_chunks()
+    anchors = Vectors.of(index.take(np.arange(0, 3000, 100)).to_batches()[0], width=32)
+    own_score = (anchors.norms[:, None] ** 2).astype(np.int64)
     search = _Search(anchors, own_score * 3 // 4, own_score, count=10, same_label=False)
     (found,) = search.scan(index.to_batches())
     assert len(found) > 250 and sum(scored) < 0.1 * 30 * 3000
 
 
+def test_tiles_of_other_labels_are_not_scored_for_positives_and_nothing_is_lost(spark, scored):
+    vectors = np.random.default_rng(0).normal(size=(12_000, 16)).tolist()
+    rows = [(n, vector, n % 7) for n, vector in enumerate(vectors)]
+    index = index_vectors(frame(spark, SCHEMAS["embeddings"], rows).coalesce(1), n_references=2)
+    table = index.toArrow().combine_chunks()
+    anchors = Vectors.of(table.take(np.arange(0, 12_000, 600)).to_batches()[0], width=16)
+    any_score = (np.full((20, 1), bound) for bound in (LOWEST, HIGHEST))
+    (found,) = _Search(anchors, *any_score, count=5, same_label=True).scan(table.to_batches())
+    assert len(found) == 100 and sum(scored) < 0.25 * 20 * 12_000
+    assert_same_rows(hard_negatives(index, F.col("vec_id") % 1000 == 0), mine_by_hand(rows, 1000))
+
+
 EXTREMES = st.sampled_from([LOWEST, -1, 0, 1, 2, HIGHEST])
 
 

@@ -44,7 +44,7 @@ def index_vectors(
 
     A component x becomes floor(``scale`` * x). The references are cluster centres of at most
     ``sample_rows`` rows; they decide how much a search can skip, never what it finds. Nothing is
-    shuffled: each task sorts its own rows by their nearest reference, their cell.
+    shuffled: each task sorts its own rows by their nearest reference, their cell, and by label.
 
     Rows with a null id, label or vector, or a null or non-finite component, are left out. Repeated
     rows stay. A short or empty vector counts as padded with zeros. A vector whose scores would not
@@ -57,7 +57,8 @@ def index_vectors(
     sample = rows.sample(fraction, seed=0).limit(sample_rows).toArrow()
     _, vectors, norms = _quantise(sample["embedding"].combine_chunks(), scale)
     describe = partial(_describe, scale=scale, references=_references(vectors, norms, n_references))
-    indexed = rows.mapInArrow(describe, _INDEX).sortWithinPartitions("cell", F.array_min("angles"))
+    order = "cell", "label", F.array_min("angles")
+    indexed = rows.mapInArrow(describe, _INDEX).sortWithinPartitions(*order)
     return materialize(indexed, "angle-index")
 
 
@@ -78,14 +79,16 @@ class Vectors:
         angles = rows["angles"].flatten().to_numpy().reshape(len(rows), -1)
         return cls(ids, labels, _dense(rows["vector"], width), norms, angles)
 
-    def score_bounds(self, tile: "Vectors") -> tuple[np.ndarray, np.ndarray]:
-        """Per vector, two whole numbers between which its scores with all of ``tile`` lie."""
-        least, most = tile.angles.min(axis=0), tile.angles.max(axis=0)
-        narrowest = np.maximum(self.angles - most, least - self.angles).max(axis=1)
-        widest = np.minimum(self.angles + most, 2 * np.pi - self.angles - least).min(axis=1)
+    def score_bounds(
+        self, tile: "Vectors", chosen: np.ndarray | slice = slice(None)
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per ``chosen`` vector, two whole numbers between which its scores with ``tile`` lie."""
+        own, least, most = self.angles[chosen], tile.angles.min(axis=0), tile.angles.max(axis=0)
+        narrowest = np.maximum(own - most, least - own).max(axis=1)
+        widest = np.minimum(own + most, 2 * np.pi - own - least).min(axis=1)
         high = np.cos(np.maximum(narrowest.astype(float) - _ANGLE_SLACK, 0)) + _COSINE_SLACK
         low = np.cos(np.minimum(widest.astype(float) + _ANGLE_SLACK, np.pi)) - _COSINE_SLACK
-        products = np.outer([tile.norms.min(), tile.norms.max()], self.norms)
+        products = np.outer([tile.norms.min(), tile.norms.max()], self.norms[chosen])
         return np.floor((products * low).min(axis=0)), np.ceil((products * high).max(axis=0))
 
     def scores(self, chosen: np.ndarray, tile: "Vectors") -> np.ndarray:

@@ -4,6 +4,7 @@ Both searches, for positives and for negatives, look for the best rows within a
 For each tile of the index, stored angles bound an anchor's scores, and the tile is scored only for
 the anchors with a window that overlaps those bounds. A window shrinks as its list fills. The result
 is exact; how much is skipped depends on how closely the vectors gather around the references.
+However they lie, a tile is skipped for the anchors to which none of its labels is of use.
 """
 
 from collections.abc import Iterator
@@ -107,13 +108,20 @@ class _Search:
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leaders = Leaders(self.low.ravel(), self.count)
         for tile in tiles(batches, width=self.anchors.components.shape[1]):
-            low = leaders.floor.reshape(self.low.shape)
-            least, most = self.anchors.score_bounds(tile)
-            overlaps = (low <= most[:, None]) & (least[:, None] <= self.high) & (low <= self.high)
-            if len(live := np.flatnonzero(overlaps.any(axis=1))):
-                leaders.offer(*self._in_windows(live, low, tile))
+            floors, suited = leaders.floor.reshape(self.low.shape), self._suited_to(tile)
+            low, high = floors[suited], self.high[suited]
+            least, most = self.anchors.score_bounds(tile, suited)
+            overlaps = (low <= most[:, None]) & (least[:, None] <= high) & (low <= high)
+            if len(live := suited[overlaps.any(axis=1)]):
+                leaders.offer(*self._in_windows(live, floors, tile))
         yield leaders.found()
 
+    def _suited_to(self, tile: Vectors) -> np.ndarray:
+        """The anchors for which ``tile`` has a row with a wanted label."""
+        labels = np.unique(tile.labels)
+        has_own = np.isin(self.anchors.labels, labels)
+        return np.flatnonzero(has_own if self.same_label else ~has_own | (len(labels) > 1))
+
     def _in_windows(self, live: np.ndarray, low: np.ndarray, tile: Vectors) -> tuple:
         """The window, score and id of each row of ``tile`` in a window of the ``live`` anchors."""
         scores = self.anchors.scores(live, tile)
