@@ -1,4 +1,4 @@
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date, timedelta
 from functools import partial
 from itertools import count
@@ -8,7 +8,16 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, contract, finishes_within, frame, modified_times, order, zone_hour
+from tests.builders import (
+    at,
+    contract,
+    finishes_within,
+    frame,
+    modified_times,
+    order,
+    stopped_at,
+    zone_hour,
+)
 from tests.compare import assert_matches_sql, assert_same_rows
 from zoneplan.cli import main
 from zoneplan.operators.orders import delivered_orders
@@ -18,7 +27,7 @@ from zoneplan.plans import demand
 from zoneplan.plans.load import load_deliveries
 from zoneplan.queries import cycle, demand_sql
 from zoneplan.sources.catalog import NamedTable, SchemaMismatch
-from zoneplan.sources.facts import FACTS, Delivery
+from zoneplan.sources.facts import FACTS, Delivery, FactTable
 from zoneplan.sources.warehouse import Warehouse
 
 FIRST = [order("2024-03-10 02:30", id=1, zone_code=None)] * 2 + [order("2024-03-11 12:00", id=2)]
@@ -90,12 +99,14 @@ def test_a_delivery_shows_whole_or_not_at_all_and_once_wherever_its_load_stops(s
 def test_a_reader_never_sees_some_of_the_dates_of_a_long_delivery(spark, store):
     store.load("empty", [])
     rows = [order(f"{date(2023, 1, 1) + timedelta(days)} 12:00") for days in range(250)]
+    with stopped_at(FactTable, "_add_partitions"):
+        store.load("backfill", rows)
     catalog = spark._jsparkSession.sharedState().externalCatalog()
     table, no_filter = store.names["orders_fact"].split("."), spark._jvm.scala.Option.empty()
     seen = set()
     with ThreadPoolExecutor(1) as pool:
         loading = pool.submit(store.load, "backfill", rows)
-        while not loading.done():
+        while wait([loading], timeout=0.001).not_done:
             seen.add(catalog.listPartitionNames(*table, no_filter).size())
     assert loading.result().count() == 250 and seen <= {0, 250}
 
