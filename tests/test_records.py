@@ -7,6 +7,7 @@ import pytest
 from tests.builders import configured
 from tests.compare import assert_same_rows
 from zoneplan.cli import main
+from zoneplan.plans.allocation import AllocationSheets
 from zoneplan.sources.records import read_records
 from zoneplan.sources.sheets import inspect_sheet, open_sheet
 
@@ -77,6 +78,28 @@ def test_faults_are_reported_with_the_line_that_an_editor_shows(spark, tmp_path)
     )
 
 
+def test_a_slip_loses_no_row_although_later_cells_are_quoted(spark, tmp_path):
+    # A made-up sheet, deliberately spoiled: two notes lack their closing quote.
+    lines = ["n,note", '1,"slip', "", *["2,fine"] * 100, '3,"a, b"', '4,"two', 'lines"']
+    (tmp_path / "sheet.csv").write_text("\n".join([*lines, '5,"again', '6,5" zone']))
+    sheet = spark, str(tmp_path), "n INT, note STRING"
+    with configured(spark, SMALL_BLOCKS):
+        rows, inspected = open_sheet(*sheet, split_files=True).rows, inspect_sheet(*sheet)
+    notes = ["slip", "fine", "a, b", "two\nlines", "again", '5" zone']
+    assert_same_rows(rows, [*enumerate(notes, 1), *[(2, "fine")] * 99])
+    faults = inspected.dropna(subset="fault").select("line_no", "fault")
+    assert_same_rows(faults, [(2, "unclosed quote"), (107, "unclosed quote")])
+
+
+def test_the_weekly_job_keeps_the_rows_below_a_slip_in_each_of_its_sheets(spark, tmp_path):
+    # A made-up sheet, deliberately spoiled in its first row.
+    (tmp_path / "sheet.csv").write_text("\n".join(["a,b", '1,"ALDER', *["2,ALDER"] * 99]))
+    with configured(spark, SMALL_BLOCKS):
+        for sheet in AllocationSheets(*[str(tmp_path)] * 4).open(spark).values():
+            tasks = sheet.rows.selectExpr("spark_partition_id()").collect()
+            assert len(tasks) == 100 and len(set(tasks)) > 1
+
+
 def test_the_job_lists_only_the_rows_that_need_mending(spark, messy, tmp_path):
     # A made-up roster; the second rider's first preference has a comma but no quotes.
     rows = ['1,ALDER,7,FLEET_A,North,,"ill\ntoday"', "2,ALDER,8,FLEET_A,North, East,South,"]

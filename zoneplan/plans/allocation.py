@@ -1,7 +1,7 @@
 """The weekly allocation job: from the planners' sheets to a checked and repaired allocation."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from fractions import Fraction
 from functools import cached_property, partial
 
@@ -61,13 +61,15 @@ class AllocationSheets:
     riders_needed: str
 
     def open(self, spark: SparkSession) -> dict[str, Sheet]:
-        """The sheets by name, in the order in which ``Allocation`` takes their rows."""
-        return {
-            "roster": open_sheet(spark, self.roster, schemas.ROSTER),
-            "zone_regions": open_sheet(spark, self.zone_regions, schemas.ZONE_REGIONS),
-            "shift_history": open_shift_export(spark, self.shift_history),
-            "riders_needed": open_sheet(spark, self.riders_needed, schemas.RIDERS_NEEDED),
-        }
+        """The sheets by name, in the order in which ``Allocation`` takes their rows.
+
+        Planners edit all of them, so none may lose its later rows to a quote that was left open.
+        """
+        paths = asdict(self)
+        declared = schemas.TABLE_SCHEMAS | {"riders_needed": schemas.RIDERS_NEEDED}
+        shared = partial(open_sheet, spark, split_files=True)
+        opening = (partial(shared, path, declared[name]) for name, path in paths.items())
+        return dict(zip(paths, concurrently(spark, opening)))
 
 
 def open_shift_export(spark: SparkSession, path: str) -> Sheet:

@@ -21,6 +21,11 @@ _CELL = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 OPENS_CELL = rf'\A(?:{_CELL},)*+"{_INSIDE_QUOTES}\z'
 CLOSES_CELL = rf'\A{_INSIDE_QUOTES}"[ \t]*+(?:,|\z)'
 
+# A cell with line breaks ends at its closing quote. If text follows, that quote was another cell's.
+_BROKEN_CELL = rf'"{_INSIDE_QUOTES}"[ \t]*+(?![^,\r\n])'
+_ONE_LINE_CELL = r'(?:"(?:[^"\r\n]++|"")*+"|(?!"))[^,\r\n]*+'
+_SOUND_RECORD = rf"\A(?:(?:{_BROKEN_CELL}|{_ONE_LINE_CELL})(?:,|[\r\n]++\z))*+\z"
+
 _BLOCK = ["file", "block"]
 
 
@@ -31,8 +36,9 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     any of the three usual ways, and inside a cell they keep their ending. An empty cell is null
     unless it is quoted. Blank lines between records are skipped.
 
-    A quote that nothing closes is a slip, and swallows only the rest of its own line. That record
-    is marked as unclosed.
+    A quote is a slip if nothing closes it, or if the next one on a later line does not end a cell.
+    It swallows only the rest of its own line, and that record is marked as unclosed. The lines up
+    to that next quote are then read one by one.
     """
     # Saved, because another scan could cut the files elsewhere once the cluster has changed size.
     lines = materialize(_lines(spark, paths), "sheet-lines")
@@ -44,20 +50,24 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         }
     )
     is_alone = F.col("end").isNull()
-    short = lines.where(is_alone & ~F.col("blank")).select(
-        "file", "line_no", F.lit(1).cast("bigint").alias("n_lines"), "text", "in_header", "opens"
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
+    by_itself = F.expr("struct(line_no, 1L AS n_lines, text, in_header, opens, blank)")
+    short = lines.where(is_alone).select("file", F.array(by_itself).alias("records"))
     long = lines.where(~is_alone).groupBy("file", "end")
-    long = long.agg(
-        F.min("line_no"), F.count("*"), F.concat_ws("", in_order), F.bool_or("in_header")
-    )
-    records = short.union(long.drop("end").withColumn("opens", F.lit(False)))
-    return records.where(~F.col("in_header")).select(
+    long = long.agg(F.sort_array(F.collect_list(by_itself)).alias("parts"))
+    records = short.union(long.select("file", _joined_if_sound(F.col("parts"))))
+    records = records.select("file", F.inline("records")).where("NOT in_header AND NOT blank")
+    return records.select(
         "file", "line_no", "n_lines", _cells().alias("cells"), F.col("opens").alias("unclosed")
     )
 
 
+def _joined_if_sound(parts: Column) -> Column:
+    """The lines from one quote to the next as one record, or each by itself after a slip."""
+    text, no = F.concat_ws("", parts["text"]), F.lit(False)
+    whole = parts[0].withField("n_lines", F.size(parts).cast("bigint")).withField("text", text)
+    return F.when(text.rlike(_SOUND_RECORD), F.array(whole.withField("opens", no))).otherwise(parts)
+
+
 def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """All lines with their endings, and with ids that rise within a block.
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType,
 from zoneplan.session import concurrently
 from zoneplan.sources import files
 from zoneplan.sources.records import CLOSES_CELL, OPENS_CELL, read_records
+from zoneplan.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -79,9 +80,9 @@ def open_sheet(
 ) -> Sheet:
     """Open a sheet by column position, so its header may misname or repeat columns.
 
-    Each file is read by one task. For a large export, set ``split_files`` to have tasks share it:
-    a first pass looks for cells with line breaks, and the files that have any go through
-    ``read_records``.
+    Each file is read by one task, which trusts every quote. For a large or hand-kept sheet, set
+    ``split_files``: tasks then share each file, and a quote left open costs no later row. A first
+    pass looks for cells with line breaks, and the files that have any go through ``read_records``.
     """
     path, declared = _current(spark, path), _declared(schema)
     as_text = StructType([StructField(name, StringType()) for name in declared.names])
@@ -89,7 +90,7 @@ def open_sheet(
     if not split_files:
         return Sheet(reader.csv(path, multiLine=True), declared)
     parts = (
-        read_records(spark, paths).select(_named_cells(declared)) if broken else reader.csv(paths)
+        _saved_cells(spark, paths, declared) if broken else reader.csv(paths)
         for broken, paths in _by_line_breaks(spark, path).items()
         if paths
     )
@@ -166,6 +167,11 @@ def _declared(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def _saved_cells(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """Saved, because a job reads a sheet several times and would join its lines each time."""
+    return materialize(read_records(spark, paths).select(_named_cells(schema)), "sheet-cells")
+
+
 def _named_cells(schema: StructType) -> list[Column]:
     return [F.get("cells", place).alias(name) for place, name in enumerate(schema.names)]
 
