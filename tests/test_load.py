@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import (
@@ -16,6 +17,7 @@ from tests.builders import (
     modified_times,
     order,
     stopped_at,
+    write_file,
     zone_hour,
 )
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -150,3 +152,43 @@ def test_the_demand_job_gives_the_same_rows_from_a_loaded_table(spark, messy, da
     assert account.agg(F.sum("n_rows")).first()[0] == messy.table("rider_contracts").count()
     needed = demand.riders_needed(messy.with_database(database), cycle.DEMAND)
     assert_matches_sql(needed, messy.root, demand_sql.RIDERS_NEEDED_SQL)
+
+
+def stream_load(database, landing, out, sender="feed"):
+    feed = f"--facts orders_fact --sender {sender} --landing {landing}"
+    main(f"stream-load --into {database} {feed} --out {out}".split())
+
+
+@pytest.mark.parametrize("last_step", ["_write", "_add_partitions"])
+def test_a_streamed_batch_is_stored_once_wherever_the_stream_stops(
+    store, database, tmp_path, monkeypatch, last_step
+):
+    def stop_after(*arguments, step=getattr(FactTable, last_step)):
+        step(*arguments)
+        raise RuntimeError("stopped on purpose")
+
+    catch_up = partial(stream_load, database, tmp_path / "landing", tmp_path / "job")
+    write_file(tmp_path / "landing" / "0.parquet", "orders_fact", FIRST)
+    catch_up()
+    write_file(tmp_path / "landing" / "1.parquet", "orders_fact", SECOND)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
+        patch.setattr(FactTable, last_step, stop_after)
+        catch_up()
+    store.assert_holds(FIRST if last_step == "_write" else FIRST + SECOND)
+    before = modified_times(store.folder)
+    catch_up()
+    store.assert_holds(FIRST + SECOND)
+    assert modified_times(store.folder) == before
+
+
+def test_a_lost_checkpoint_doubles_nothing_and_another_sender_may_add(store, database, tmp_path):
+    write_file(tmp_path / "north" / "0.parquet", "orders_fact", FIRST)
+    stream_load(database, tmp_path / "north", tmp_path / "job")
+    write_file(tmp_path / "north" / "1.parquet", "orders_fact", SECOND)
+    with pytest.raises(StreamingQueryException, match="other rows as delivery feed-000000000"):
+        stream_load(database, tmp_path / "north", tmp_path / "new-checkpoint")
+    with pytest.raises(ValueError, match="label"):
+        stream_load(database, tmp_path / "north", tmp_path / "refused", sender="../south")
+    write_file(tmp_path / "south" / "0.parquet", "orders_fact", SECOND)
+    stream_load(database, tmp_path / "south", tmp_path / "other-job", sender="south")
+    store.assert_holds(FIRST + SECOND)

@@ -37,6 +37,7 @@ SQL_OF = {
     for name, query in vars(queries).items()
     if hasattr(statements, f"{name.upper()}_SQL") and query.__module__ == queries.__name__
 } | {
+    streams.stream_warehouse_load: loading_sql.WAREHOUSE_LOAD_SQL,
     streams.stream_orders_upsert: streams_sql.LATEST_ORDER_LOADS_SQL,
     streams.stream_order_volume: demand_sql.HOURLY_ORDERS_SQL,
     streams.stream_lateness_window: streams_sql.DAILY_LATENESS_SQL,
@@ -68,6 +69,7 @@ DELICATE_WHEN_EMPTY = (
     utilisation.utilisation_null_profile,
     targets.throughput_totals,
     targets.target_table_upsert,
+    streams.stream_warehouse_load,
     streams.stream_orders_upsert,
     streams.stream_lateness_window,
     streams.stream_utilisation_history,

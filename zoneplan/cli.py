@@ -23,7 +23,7 @@ from zoneplan.plans.refresh import MonthlyRefresh
 from zoneplan.plans.week import WeeklyPlan
 from zoneplan.session import build_session
 from zoneplan.sources.catalog import NamedTable
-from zoneplan.sources.facts import Delivery
+from zoneplan.sources.facts import FACTS, Delivery, FactTable
 from zoneplan.sources.schemas import EQUATIONS
 from zoneplan.sources.scratch import temporary_scratch
 from zoneplan.sources.sheets import read_sheet, write_sheet, write_sheets
@@ -31,6 +31,7 @@ from zoneplan.sources.tables import Table, create_table, open_table
 from zoneplan.sources.warehouse import Warehouse
 from zoneplan.streaming import orders, riders, zone_metrics
 from zoneplan.streaming.job import JobDefinition, read_feed
+from zoneplan.streaming.loads import continuous_load
 
 log = logging.getLogger(__name__)
 
@@ -211,6 +212,12 @@ def plan_week(warehouse: Warehouse, args: Namespace) -> None:
     WeeklyPlan(warehouse, *sheets, *dates, _allocation_rules(args), args.out).run()
 
 
+def stream_load(warehouse: Warehouse, args: Namespace) -> None:
+    """Add the files of a feed to a named fact table as they arrive, each exactly once."""
+    facts = FactTable(args.facts, NamedTable(warehouse.spark, f"{args.into}.{args.facts}"))
+    _stream(warehouse, args.facts, partial(continuous_load, facts=facts, sender=args.sender), args)
+
+
 def stream_orders(warehouse: Warehouse, args: Namespace) -> None:
     """Maintain the latest loads, the hourly volume or the lateness rates of arriving orders."""
     _stream(warehouse, "orders_fact", _ORDER_STREAMS[args.keep], args)
@@ -322,6 +329,8 @@ _OPTIONS = {
     "shifts": {"help": "CSV export of last week's shifts"},
     "riders-needed": {"help": "the sheet written by 'rider-demand'"},
     "keep": {"choices": list(_ORDER_STREAMS), "help": "which table to maintain"},
+    "facts": {"choices": list(FACTS), "help": "which fact table the feed belongs to"},
+    "sender": {"required": False, "default": "feed", "help": "tells the feeds of one table apart"},
     "landing": {"help": "folder in which the feed's Parquet files arrive"},
     "every": {
         "required": False,
@@ -364,6 +373,7 @@ _JOBS = {
     plan_week: """
         data roster zones shifts fleet-dates dates agencies hours-per-rider no-preferences seed
     """,
+    stream_load: "into facts sender landing every",
     stream_orders: "keep landing every",
     stream_attendance: "agencies landing every",
     stream_utilisation: "data holiday landing every",
@@ -402,7 +412,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("zoneplan").setLevel(logging.INFO)
     spark = build_session()
-    names_tables = args.job in (load, *_CATALOG_JOBS) or vars(args).get("tables_in")
+    names_tables = args.job in (load, stream_load, *_CATALOG_JOBS) or vars(args).get("tables_in")
     if names_tables and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
         log.warning("this session has no metastore, so its table names end with it")
     warehouse = Warehouse(spark, args.data)

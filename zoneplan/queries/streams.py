@@ -4,11 +4,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zoneplan.operators.profiling import stack
 from zoneplan.queries import cycle
-from zoneplan.sources.scratch import scratch_dir
+from zoneplan.session import concurrently
+from zoneplan.sources.catalog import NamedTable
+from zoneplan.sources.facts import FACTS, FactTable
+from zoneplan.sources.scratch import scratch_database, scratch_dir
 from zoneplan.sources.warehouse import Warehouse
 from zoneplan.streaming import orders, riders, zone_metrics
 from zoneplan.streaming.job import JobDefinition, replay
+from zoneplan.streaming.loads import continuous_load
 
 # A live feed is partitioned by day. A replayed batch spans months of orders or weeks of contracts,
 # and daily partitions would only cut it into small files.
@@ -17,6 +22,18 @@ CONTRACT_PERIOD_DAYS = 7
 MIN_ID_RANGES = 8
 
 
+def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every date's rows in the named fact tables, which three streams fill side by side."""
+    database = scratch_database(spark)
+
+    def loaded(source: str) -> DataFrame:
+        facts = FactTable(source, NamedTable(spark, f"{database}.{source}"))
+        return _replayed(spark, data_dir, source, partial(continuous_load, facts=facts))
+
+    accounts = concurrently(spark, (partial(loaded, source) for source in FACTS))
+    return stack("table_name", dict(zip(FACTS, accounts)))
+
+
 def stream_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest load of every order, with repeats and late corrections merged by id."""
     width = orders.id_range_width(Warehouse(spark, data_dir).table("orders_fact"), MIN_ID_RANGES)
