@@ -15,6 +15,7 @@ from zoneplan.llm.url_filter import UrlRule, judge_urls, learn_templates, reject
 from zoneplan.llm.url_templates import TemplateTree, TreeSettings
 
 PAGES = "url STRING, bad BOOLEAN"
+RULES = "verdict STRING, host STRING, path STRING"
 
 
 def host_and_path(url):
@@ -184,3 +185,41 @@ def test_an_empty_tree_leaves_everything_to_the_rules(spark):
     assert_same_rows(judged.select("rule", "verdict", "purity"), expected)
     with pytest.raises(ValueError, match="not 'deny'"):
         UrlRule("deny", "a.org")
+
+
+def test_a_table_of_rules_equals_trying_each_when_joins_shuffle_and_hot_keys_are_salted(
+    spark, monkeypatch
+):
+    dice = Random(0)
+
+    def host():
+        return ".".join([*dice.choices(["a", "b", "ab"], k=dice.randrange(4)), "test"])
+
+    def path():
+        return "/" + "".join(dice.choices("xé/", k=dice.randrange(6)))
+
+    listed = [(dice.choice(["allow", "block"]), host(), path() + "x") for _ in range(400)]
+    listed += [("block", "", ""), ("block", "net", "/"), ("allow", "long.test", "/a1" * 50_000)]
+    rules = sorted((UrlRule(*rule) for rule in listed), key=lambda rule: (rule.verdict, str(rule)))
+    listed += [("block", "NET", None), (None, "test", "/"), ("block", None, "/"), *listed[:50]]
+    urls = [*ODD_URLS, *(f"h://{host()}{path()}" for _ in range(600)), *["h://a.b.net/hot"] * 300]
+    rows = [(url, None) for url in [*urls, "h://" + "a." * 100_000 + "net/"]]
+    expected = [judged[:4] for judged in judge_by_hand(rows, rules[::-1])]
+    assert len({judged[2] for judged in expected}) > 50
+
+    tree, pages = learn_templates(documents(spark, [], PAGES)), documents(spark, rows, PAGES)
+    monkeypatch.setattr(url_templates, "MAX_TASK_URLS", 40)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        judged = judge_urls(pages, tree, documents(spark, listed, RULES))
+        assert_same_rows(judged.select("host", "path", "rule", "verdict"), expected)
+    assert judged.columns == judge_urls(pages, tree).columns
+
+
+def test_an_empty_table_of_rules_decides_nothing_and_an_unknown_verdict_is_refused(spark):
+    nothing, pages = (documents(spark, rows, PAGES) for rows in ([], [("h://a.net/", None)]))
+    tree = learn_templates(nothing)
+    judged = judge_urls(pages, tree, documents(spark, [], RULES))
+    assert_same_rows(judged.select("rule", "verdict"), [(None, "allow")])
+    assert judge_urls(nothing, tree, documents(spark, [("block", "net", "/")], RULES)).isEmpty()
+    with pytest.raises(ValueError, match="not 'deny'"):
+        judge_urls(pages, tree, documents(spark, [("deny", "net", "/")], RULES))

@@ -1,6 +1,5 @@
 """Allowing or blocking URLs: by hand-written rules where one fits, else by their path template."""
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneplan.llm.batches import unused_name
+from zoneplan.llm.url_lists import ALLOW, BLOCK, lower_host, require_verdict, with_listed_rule
 from zoneplan.llm.url_templates import TemplateTree, TreeSettings
 
-ALLOW, BLOCK = "allow", "block"
 MIN_PURITY = 0.8
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -25,8 +24,7 @@ class UrlRule:
     path: str = "/"
 
     def __post_init__(self) -> None:
-        if self.verdict not in (ALLOW, BLOCK):
-            raise ValueError(f"a verdict is {ALLOW!r} or {BLOCK!r}, not {self.verdict!r}")
+        require_verdict(self.verdict)
 
     def __str__(self) -> str:
         return self.host + self.path
@@ -43,22 +41,28 @@ def learn_templates(pages: DataFrame, settings: TreeSettings = TreeSettings()) -
 def judge_urls(
     pages: DataFrame,
     tree: TemplateTree,
-    rules: Sequence[UrlRule] = (),
+    rules: Sequence[UrlRule] | DataFrame = (),
     min_purity: float = MIN_PURITY,
 ) -> DataFrame:
     """``pages`` (url) with host, path, rule, verdict, template and purity, replacing such columns.
 
     The host follows the first ``://``, with A-Z in lower case; the path ends before ``?`` or ``#``.
     The longest rule that fits decides, the first among equals. Without one, rule is null, and a URL
-    is blocked if at least ``min_purity`` of its template is bad. An unknown host is allowed.
+    is blocked if at least ``min_purity`` of its template is bad. An unknown host is allowed. A few
+    ``rules`` become one expression; give a long list as a table, as ``with_listed_rule`` takes it.
 
     A null URL, or one without ``://``, has an empty host and path and is judged like any other.
     URLs of any length count whole. Repeated rows stay, and no rows give no rows. The rows are
-    shuffled once if their path shapes are too many to broadcast, so leave out large columns.
+    shuffled if their paths are too many to broadcast, so leave out large columns.
     """
-    place = f"{unused_name(pages)}place"
-    located = tree.locate(_with_host_and_path(pages), place)
-    rule, template = _longest_fit(rules), located[place]
+    place, fit = (unused_name(pages) + name for name in ("place", "fit"))
+    urls = _with_host_and_path(pages)
+    if isinstance(rules, DataFrame):
+        urls = with_listed_rule(urls, rules, fit)
+    else:
+        urls = urls.withColumn(fit, _longest_fit(rules))
+    located = tree.locate(urls, place)
+    rule, template = located[fit], located[place]
     by_template = F.when(template.purity >= min_purity, BLOCK).otherwise(ALLOW)
     return located.withColumns(
         {
@@ -67,7 +71,7 @@ def judge_urls(
             "template": template.template,
             "purity": template.purity,
         }
-    ).drop(place)
+    ).drop(place, fit)
 
 
 def rejected_templates(tree: TemplateTree, min_purity: float = MIN_PURITY) -> DataFrame:
@@ -83,20 +87,16 @@ def rejected_templates(tree: TemplateTree, min_purity: float = MIN_PURITY) -> Da
 
 def _with_host_and_path(pages: DataFrame) -> DataFrame:
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
-    return pages.withColumns({"host": _lower(host), "path": path})
+    return pages.withColumns({"host": lower_host(host), "path": path})
 
 
 def _longest_fit(rules: Sequence[UrlRule]) -> Column:
     """The text and verdict of the rule that decides, or null."""
 
     def if_it_fits(rule: UrlRule) -> Column:
-        on_host = F.concat(F.lit("."), "host").endswith(_lower(F.lit(f".{rule.host}")))
+        on_host = F.concat(F.lit("."), "host").endswith(lower_host(F.lit(f".{rule.host}")))
         outcome = F.struct(F.lit(str(rule)).alias("text"), F.lit(rule.verdict).alias("verdict"))
         return F.when(on_host & F.col("path").startswith(rule.path), outcome)
 
     none = F.lit(None).cast("struct<text: string, verdict: string>")
     return F.coalesce(*map(if_it_fits, sorted(rules, key=lambda rule: -len(str(rule)))), none)
-
-
-def _lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -101,7 +101,7 @@ class TemplateTree:
             walking = _descend(walking, level, depth, self.settings)
         reached = F.when(F.col("node.depth") >= 0, F.struct("node.template", "node.purity"))
         places = materialize(walking.select("shape", "count", reached.alias("place")), "url-places")
-        return _look_up(urls, _shape(), places, name)
+        return look_up(urls, _shape(), places, name)
 
 
 def _shape() -> Column:
@@ -199,7 +199,7 @@ def _with_merged(branches: DataFrame, settings: TreeSettings) -> DataFrame:
         .withColumn("group", F.aggregate(F.slice(so_far, 2, _BANDS), so_far[0], join_or_start).band)
         .select(key.alias("key"), "members", merged.alias("merged"))
     )
-    return _look_up(branches, key, materialize(groups, "url-groups"), "merged")
+    return look_up(branches, key, materialize(groups, "url-groups"), "merged")
 
 
 def _descend(walking: DataFrame, level: DataFrame, depth: int, settings: TreeSettings) -> DataFrame:
@@ -208,12 +208,12 @@ def _descend(walking: DataFrame, level: DataFrame, depth: int, settings: TreeSet
     segment = F.get(_segments(settings), depth)
     for step in (segment, _wildcard(segment)) if depth else (segment,):
         branch = F.when(F.col("node.depth") == depth - 1, F.concat("node.template", step))
-        walking = _look_up(walking, branch, nodes, "child")
+        walking = look_up(walking, branch, nodes, "child")
         walking = walking.withColumn("node", F.coalesce("child", "node")).drop("child")
     return walking
 
 
-def _look_up(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
+def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
     """Add ``name``: the value of a row's ``key`` in a saved ``table`` (key, its rows, value).
 
     Spark broadcasts a small table. For a large one, the rows of each of the most frequent keys are
