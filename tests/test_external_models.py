@@ -12,7 +12,9 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from zoneplan.cli import main
 from zoneplan.operators.external_scoring import ExternalModel, score_with_external_model
 from zoneplan.operators.feature_catalog import FEATURE_NAMES
-from zoneplan.plans.models import import_model, put_in_force, score_with_saved_model
+from zoneplan.operators.training import BoostingSettings
+from zoneplan.plans.imputation import rehearse_outages
+from zoneplan.plans.models import import_model, put_in_force, score_with_saved_model, train_and_save
 from zoneplan.queries import models, models_sql
 
 ROWS = [(1.0, "x", 20), (None, "y", 30), (4.0, None, None)]
@@ -112,3 +114,54 @@ def test_missing_inputs_and_wrong_answers_fail(spark, rows, tmp_path, predict, i
     with pytest.raises(Exception, match=complaint):
         import_model(spark, predict, inputs, str(tmp_path))
         score_with_saved_model(rows, str(tmp_path)).collect()
+
+
+def test_a_model_that_cannot_take_nan_is_saved_with_the_training_medians(spark, rows, tmp_path):
+    labelled = [(1.0, 2, 9.0), (2.0, None, 9.0), (None, 8, 9.0), (1000.0, 1000, None)]
+    frame(spark, "a DOUBLE, b INT, ret_avg DOUBLE", labelled).write.parquet(f"{tmp_path}/training")
+    (tmp_path / "theirs.onnx").write_bytes(linear_onnx([0.5, 2.0]))
+    main(
+        f"""import-model --model-file {tmp_path}/theirs.onnx --inputs b a --out {tmp_path}
+        --fill-from {tmp_path}/training""".split()
+    )
+    scored = score_with_saved_model(rows, f"{tmp_path}/model")
+    assert_same_rows(scored, [(*row, score) for row, score in zip(ROWS, (12.0, 18.0, 10.5))])
+    with pytest.raises(ValueError, match="not inputs"):
+        ExternalModel("theirs.onnx", ("a",), {"b": 1.0})
+
+
+def two_features(spark, rows):
+    """A labelled set in which only the first two features have values."""
+    schema = ", ".join(f"{name} DOUBLE" for name in ["ret_avg", *FEATURE_NAMES])
+    return frame(spark, schema, [(*row, *[None] * (len(FEATURE_NAMES) - 2)) for row in rows])
+
+
+def test_the_cost_of_each_outage_to_a_called_model_equals_that_worked_out_by_hand(spark, tmp_path):
+    first, second, ignored = FEATURE_NAMES[:3]
+    sets = {
+        "training": [(1.0, 2.0, 5.0), (1.0, 4.0, None), (None, 90.0, 90.0)],
+        "held_out": [(12.0, 1.0, 2.0), (49.0, 5.0, None), (None, 7.0, 7.0)],
+    }
+    for name, labelled in sets.items():
+        two_features(spark, labelled).write.parquet(f"{tmp_path}/{name}")
+    import_model(spark, Weighted(10, 1), [first, second], f"{tmp_path}/model")
+    main(
+        f"""try-outages --feature-set {tmp_path}/training --held-out {tmp_path}/held_out
+        --model {tmp_path}/model --out {tmp_path}""".split()
+    )
+    report = spark.read.csv(f"{tmp_path}/outages", header=True, inferSchema=True).collect()
+    found = {row.feature_name: row[1:] for row in report}
+    assert found.keys() == set(FEATURE_NAMES)
+    assert found[first] == pytest.approx((3, 2, 2, 0, 2000**0.5, 20, 40, 20))
+    assert found[second] == pytest.approx((5, 2, 1, 0, 4.5**0.5, 22.5**0.5, 1.5, 4.5))
+    assert found[ignored] == (0, 2, 0, 0, 0, 0, 0, 0)
+
+
+def test_only_the_outage_of_a_feature_that_it_learned_from_moves_a_trained_model(spark, tmp_path):
+    labelled = two_features(spark, [(10.0 + n, float(n), 1.0) for n in range(200)]).coalesce(1)
+    train_and_save(labelled, f"{tmp_path}/model", BoostingSettings.parse("trees=2"))
+    report = rehearse_outages(labelled, labelled, f"{tmp_path}/model", f"{tmp_path}/outages")
+    moved = report.where("shift_missing > 0 OR shift_filled > 0")
+    assert_same_rows(
+        moved.selectExpr("feature_name", "rmse < rmse_filled"), [(FEATURE_NAMES[0], True)]
+    )

@@ -67,6 +67,7 @@ DELICATE_WHEN_EMPTY = (
     features.feature_coverage,
     features.feature_late_orders_merge,
     utilisation.utilisation_null_profile,
+    models.feature_outage_impact,
     targets.throughput_totals,
     targets.target_table_upsert,
     streams.stream_warehouse_load,

@@ -16,7 +16,7 @@ from zoneplan.operators.training import CANDIDATES, DEFAULT_SETTINGS, BoostingSe
 from zoneplan.operators.utilisation import Holiday
 from zoneplan.periods import DateRange, month_start
 from zoneplan.plans import allocation, demand, equations, features, models, promotion, targets
-from zoneplan.plans.imputation import compare_filling
+from zoneplan.plans.imputation import compare_filling, rehearse_outages
 from zoneplan.plans.load import load_deliveries
 from zoneplan.plans.publication import FeaturePublication
 from zoneplan.plans.refresh import MonthlyRefresh
@@ -91,7 +91,9 @@ def train(warehouse: Warehouse, args: Namespace) -> None:
 
 def import_model(warehouse: Warehouse, args: Namespace) -> None:
     """Take in a model from another tool, so that every job can score with it."""
-    models.import_model(warehouse.spark, args.model_file, args.inputs, f"{args.out}/model")
+    spark = warehouse.spark
+    labelled = open_table(spark, args.fill_from) if args.fill_from else None
+    models.import_model(spark, args.model_file, args.inputs, f"{args.out}/model", labelled)
 
 
 def score_months(warehouse: Warehouse, args: Namespace) -> None:
@@ -110,6 +112,12 @@ def try_filling(warehouse: Warehouse, args: Namespace) -> None:
     compare_filling(_feature_set(warehouse, args), held_out, args.out, args.settings)
 
 
+def try_outages(warehouse: Warehouse, args: Namespace) -> None:
+    """Measure on a saved validation set what the loss of each feature would cost a saved model."""
+    held_out = open_table(warehouse.spark, _table(warehouse, args.held_out, args.held_out_table))
+    rehearse_outages(_feature_set(warehouse, args), held_out, args.model, f"{args.out}/outages")
+
+
 def tune(warehouse: Warehouse, args: Namespace) -> None:
     """Test candidate settings on months of a saved training set, and print the best."""
     labelled = _feature_set(warehouse, args)
@@ -290,6 +298,7 @@ _OPTIONS = {
     "model": {"help": "a table of trees, or what 'train', 'import-model' or 'renew-model' saved"},
     "model-file": {"help": "an .onnx file, or a trusted pickle of an object that can predict"},
     "inputs": {"nargs": "+", "help": "the features that the model takes, in its order"},
+    "fill-from": {"required": False, "help": "a saved training set whose medians replace nulls"},
     "retrain": {
         **_TRAINING,
         "help": "train a new model on the days FIRST to LAST, with orders from ORDERS_FROM on",
@@ -349,9 +358,10 @@ _JOBS = {
     training_set: "data orders-from dates replace",
     backfill: "data grain months",
     train: "feature-set|feature-table settings",
-    import_model: "model-file inputs",
+    import_model: "model-file inputs fill-from",
     score_months: "data as-of orders-from dates model",
     try_filling: "feature-set|feature-table held-out|held-out-table settings",
+    try_outages: "feature-set|feature-table held-out|held-out-table model",
     tune: "feature-set|feature-table months candidates",
     renew_model: "data as-of orders-from dates model candidates",
     validate_model: "feature-set|feature-table model",

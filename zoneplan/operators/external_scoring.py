@@ -6,7 +6,7 @@ gives one number per row. It is an ONNX file, or a pickle of a function or of an
 """
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -26,14 +26,20 @@ MAX_BROADCAST_BYTES = 32 << 20
 
 @dataclass(frozen=True)
 class ExternalModel:
-    """The file of a model, and the columns that it takes, in its own order."""
+    """The file of a model, and the columns that it takes, in its own order.
+
+    For a model that cannot take NaN, ``fills`` gives inputs a value to stand in for null.
+    """
 
     file: str
     inputs: tuple[str, ...]
+    fills: Mapping[str, float] | None = None
 
     def __post_init__(self) -> None:
         if not self.inputs or len(set(self.inputs)) < len(self.inputs):
             raise ValueError(f"a model needs distinct inputs, not {self.inputs}")
+        if unknown := sorted(set(self.fills or ()) - set(self.inputs)):
+            raise ValueError(f"there are fill values for {unknown}, which are not inputs")
 
 
 def score_with_external_model(
@@ -63,7 +69,8 @@ def score_with_external_model(
                 raise ValueError("the model gave something other than finite numbers")
             yield pa.array(answer.ravel().astype(np.float64))
 
-    cells = (F.coalesce(F.col(name).cast("double"), F.lit(np.nan)) for name in model.inputs)
+    stand_ins = dict.fromkeys(model.inputs, np.nan) | dict(model.fills or {})
+    cells = (F.coalesce(F.col(name).cast("double"), F.lit(x)) for name, x in stand_ins.items())
     # The mark keeps Spark from copying the call into a later filter, which would run it twice.
     return rows.withColumn(SCORE, predict.asNondeterministic()(F.array(*cells)))
 

@@ -1,6 +1,6 @@
 """Learning the values that take the place of missing features."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +13,15 @@ from zoneplan.operators.profiling import column_profile
 _USUAL_RANGE = (0.0, 64.0)
 
 
-def median_fills(training_rows: DataFrame) -> dict[str, float]:
+def median_fills(
+    training_rows: DataFrame, features: Sequence[str] = FEATURE_NAMES
+) -> dict[str, float]:
     """Each feature's exact median over the rows that have it, or 0 if none has.
 
     Spark ML's imputer only estimates the median, and fails on a feature without values. Here all
     features share a few passes of histograms, and no task holds a feature's values.
     """
-    wanted = {name: (F.col(name), 0.5) for name in FEATURE_NAMES}
+    wanted = {name: (F.col(name), 0.5) for name in features}
     medians = binned_percentiles(training_rows, [], wanted, _USUAL_RANGE)
     return medians.fillna(0.0).first().asDict()
 

@@ -1,4 +1,4 @@
-"""The job that finds out whether filling missing features with their medians helps the model."""
+"""The jobs that find out what missing features cost a model, and whether their medians help."""
 
 import logging
 from dataclasses import replace
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from zoneplan.operators.feature_sets import LABEL
 from zoneplan.operators.imputation import fill_counts, median_fills
+from zoneplan.operators.outages import outage_impact
 from zoneplan.operators.scoring import SCORE
 from zoneplan.operators.training import APART, DEFAULT_SETTINGS, MEDIAN, BoostingSettings
 from zoneplan.plans.models import saved_fills, score_with_saved_model, train_and_save
@@ -52,5 +53,18 @@ def compare_filling(
     return write_sheet(report, f"{folder}/report")
 
 
+def rehearse_outages(
+    training_set: DataFrame, held_out: DataFrame, model_path: str, report_path: str
+) -> DataFrame:
+    """Report per feature how any saved model fares without it, and with its training median.
+
+    It tells beforehand whether a month can be planned while a feed is down, such as that of the
+    temperatures. The training set is read several times, so it should be a saved table.
+    """
+    fills = median_fills(training_set.dropna(subset=LABEL))
+    score = partial(score_with_saved_model, path=model_path)
+    return write_sheet(outage_impact(held_out, score, fills), report_path)
+
+
 def _rmse(labelled: DataFrame, prediction: Column) -> float | None:
     return labelled.agg(F.sqrt(F.avg((prediction - F.col(LABEL)) ** 2))).first()[0]

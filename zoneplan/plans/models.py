@@ -15,6 +15,7 @@ from zoneplan.operators import training
 from zoneplan.operators.external_scoring import ExternalModel, score_with_external_model
 from zoneplan.operators.feature_catalog import FEATURE_NAMES
 from zoneplan.operators.feature_sets import LABEL, MONTHLY_SLOT, FeatureSetSpec
+from zoneplan.operators.imputation import median_fills
 from zoneplan.operators.scoring import limit_scores, score_with_trees, validation_by_city
 from zoneplan.operators.training import DEFAULT_SETTINGS, BoostingSettings
 from zoneplan.plans.features import feature_sets
@@ -49,23 +50,33 @@ def saved_fills(spark: SparkSession, path: str) -> dict[str, float]:
     return json.loads(files.read_note(spark, f"{path}/{_ABOUT}"))["fill_values"]
 
 
-def import_model(spark: SparkSession, model: object, inputs: Sequence[str], path: str) -> None:
+def import_model(
+    spark: SparkSession,
+    model: object,
+    inputs: Sequence[str],
+    path: str,
+    fill_from: DataFrame | None = None,
+) -> None:
     """Keep a model from another tool in the new folder ``path``, with the order of its ``inputs``.
 
     ``model`` is the path of an ``.onnx`` file or a pickle, or else a function or an object with a
     ``predict`` method. Every job then takes ``path`` like that of any other model.
+
+    If the model cannot take NaN, give a training set as ``fill_from``. The medians of its labelled
+    rows are saved with the model, and stand in for null whenever it scores.
     """
     if files.is_complete(spark, path):
         raise FileExistsError(f"there is a model at {path} already")
     is_file = isinstance(model, str)
     # Executors keep fetched files by their name alone, so no two models may share one.
     name = f"model-{uuid.uuid4().hex}.{'onnx' if is_file and model.endswith('.onnx') else 'pickle'}"
-    saved = ExternalModel(f"{path}/{name}", tuple(inputs))
+    fills = None if fill_from is None else median_fills(fill_from.dropna(subset=LABEL), inputs)
+    saved = ExternalModel(f"{path}/{name}", tuple(inputs), fills)
     if is_file:
         files.copy(spark, model, saved.file)
     else:
         files.write_bytes(spark, saved.file, cloudpickle.dumps(model))
-    about = {"file": name, "inputs": saved.inputs}
+    about = {"file": name, "inputs": saved.inputs, "fill_values": fills}
     files.write_note(spark, f"{path}/{_EXTERNAL}", json.dumps(about, indent=2))
     files.mark_complete(spark, path)
 
@@ -93,7 +104,8 @@ def score_with_saved_model(feature_set: DataFrame, path: str) -> DataFrame:
         return training.predict(PipelineModel.read().session(spark).load(path), feature_set)
     if note := files.read_note(spark, f"{path}/{_EXTERNAL}"):
         about = json.loads(note)
-        model = ExternalModel(f"{path}/{about['file']}", tuple(about["inputs"]))
+        inputs, fills = tuple(about["inputs"]), about.get("fill_values")
+        model = ExternalModel(f"{path}/{about['file']}", inputs, fills)
         return score_with_external_model(feature_set, model)
     return score_with_trees(feature_set, spark.read.schema(RET_MODEL).parquet(path))
 

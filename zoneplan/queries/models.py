@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from zoneplan.operators import scoring, training
 from zoneplan.operators.feature_sets import LABEL, SLOT, FeatureSetSpec
 from zoneplan.plans.features import feature_sets
-from zoneplan.plans.imputation import compare_filling
+from zoneplan.plans.imputation import compare_filling, rehearse_outages
 from zoneplan.plans.models import score_with_saved_model, train_and_save
 from zoneplan.plans.promotion import renew_model
 from zoneplan.queries import cycle
@@ -73,6 +73,13 @@ def feature_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_filling(training_set, held_out, scratch_dir(spark, "models"))
 
 
+def feature_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's errors out of time with each feature lost in turn, and with it filled."""
+    sets = _stored_sets(spark, data_dir, cycle.TRAINING, cycle.VALIDATION)
+    model = Warehouse(spark, data_dir).path("ret_model")
+    return rehearse_outages(*sets, model, scratch_dir(spark, "outages"))
+
+
 def _held_out_set_and_new_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     training_set, held_out = _stored_sets(spark, data_dir, cycle.TRAINING, cycle.VALIDATION)
     path = scratch_dir(spark, "model")

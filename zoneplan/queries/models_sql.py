@@ -86,3 +86,33 @@ FROM (SELECT *, true AS trains FROM training UNION ALL SELECT *, false FROM held
 UNPIVOT INCLUDE NULLS (reading FOR feature_name IN ({FEATURE_COLUMNS}))
 GROUP BY feature_name
 """
+
+_FEATURES_IN_OUTAGE = ", ".join(
+    f"""CASE WHEN feature_name <> '{name}' OR way = 'whole' THEN {name}
+        WHEN way = 'filled' THEN fill_value END AS {name}"""
+    for name in FEATURE_COLUMNS.split(", ")
+)
+
+_OUTAGES = f"""
+SELECT {_SLOT}, ret_avg, feature_name, fill_value, n_filled_oot, way, {_FEATURES_IN_OUTAGE}
+FROM ({FEATURE_SET_OOT_SQL}),
+    (SELECT *, unnest(['whole', 'missing', 'filled']) AS way FROM ({FILL_VALUES_SQL}))
+WHERE ret_avg IS NOT NULL
+"""
+
+FEATURE_OUTAGE_IMPACT_SQL = f"""
+SELECT feature_name, fill_value, count(*) AS n_rows, count(*) - n_filled_oot AS n_present,
+    sqrt(avg((whole - ret_avg) ** 2)) AS rmse,
+    sqrt(avg((missing - ret_avg) ** 2)) AS rmse_missing,
+    sqrt(avg((filled - ret_avg) ** 2)) AS rmse_filled,
+    avg(abs(missing - whole)) AS shift_missing, avg(abs(filled - whole)) AS shift_filled
+FROM (
+    SELECT {_SLOT}, ret_avg, feature_name, fill_value, n_filled_oot,
+        max(ret_raw) FILTER (WHERE way = 'whole') AS whole,
+        max(ret_raw) FILTER (WHERE way = 'missing') AS missing,
+        max(ret_raw) FILTER (WHERE way = 'filled') AS filled
+    FROM ({_scored(_OUTAGES, f"{_SLOT}, feature_name, way")})
+    GROUP BY ALL
+)
+GROUP BY feature_name, fill_value, n_filled_oot
+"""
