@@ -111,6 +111,15 @@ def test_what_if_on_an_equation_sheet(spark, tmp_path):
     assert_same_rows(sheet(spark, f"{tmp_path}/what_if"), expected)
 
 
+def test_an_open_quote_in_the_equation_sheet_costs_no_equation(spark, tmp_path):
+    # A made-up sheet, deliberately spoiled in its first row.
+    lines = ["line,cluster,equation", '1,Quay,"y = 0.2 + 0.01 * x', "2,Hill,y = 0.1 + 0.02 * x"]
+    (tmp_path / "sheet.csv").write_text("\n".join(lines))
+    run(f"what-if --equation-sheet {tmp_path}/sheet.csv --durations 30 --out {tmp_path}")
+    expected = [("Quay", 30.0, 0.5), ("Hill", 30.0, 0.7)]
+    assert_same_rows(sheet(spark, f"{tmp_path}/what_if"), expected)
+
+
 def test_retraining_tuning_and_renewing_the_model(spark, tmp_path, capsys):
     days = ("2024-04-01", "2024-05-06", "2024-07-22")
     hours = [zone_hour(f"{day} 12:00", ret_mins_sum=20.0, ret_mins_cnt=1.0) for day in days]

@@ -26,7 +26,7 @@ from zoneplan.sources.catalog import NamedTable
 from zoneplan.sources.facts import FACTS, Delivery, FactTable
 from zoneplan.sources.schemas import EQUATIONS
 from zoneplan.sources.scratch import temporary_scratch
-from zoneplan.sources.sheets import read_sheet, write_sheet, write_sheets
+from zoneplan.sources.sheets import read_edited_sheet, write_sheet, write_sheets
 from zoneplan.sources.tables import Table, create_table, open_table
 from zoneplan.sources.warehouse import Warehouse
 from zoneplan.streaming import orders, riders, zone_metrics
@@ -149,7 +149,7 @@ def fit_equations(warehouse: Warehouse, args: Namespace) -> None:
 
 def what_if(warehouse: Warehouse, args: Namespace) -> None:
     """Tabulate the utilisation that each equation of a sheet gives for assumed order durations."""
-    sheet = read_sheet(warehouse.spark, args.equation_sheet, EQUATIONS)
+    sheet = read_edited_sheet(warehouse.spark, args.equation_sheet, EQUATIONS)
     write_sheet(regression.what_if(sheet, args.durations), f"{args.out}/what_if")
 
 

@@ -16,7 +16,7 @@ from zoneplan.plans.models import score_with_saved_model
 from zoneplan.session import concurrently
 from zoneplan.sources.schemas import EQUATIONS, LIVE_TARGETS
 from zoneplan.sources.scratch import materialize
-from zoneplan.sources.sheets import read_sheet, report, supersede_sheet, write_sheets
+from zoneplan.sources.sheets import read_edited_sheet, report, supersede_sheet, write_sheets
 from zoneplan.sources.tables import KeyedTable, Table, open_table, replace_table
 from zoneplan.sources.warehouse import Warehouse
 
@@ -109,7 +109,7 @@ def run_monthly_targets(
     """
     spark = warehouse.spark
     feature_set = open_table(spark, inputs.feature_set, PREDICTION_SET_SCHEMA)
-    sheet = read_sheet(spark, inputs.equation_sheet, EQUATIONS)
+    sheet = read_edited_sheet(spark, inputs.equation_sheet, EQUATIONS)
     scored = score_with_saved_model(feature_set, inputs.model)
     proposed = proposed_targets(warehouse, rules, scored, sheet)
     targets = replace_table(final_targets(warehouse, rules, proposed), targets_path(folder))

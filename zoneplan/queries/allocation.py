@@ -12,7 +12,7 @@ from zoneplan.queries import cycle
 from zoneplan.session import concurrently
 from zoneplan.sources.schemas import TABLE_SCHEMAS
 from zoneplan.sources.scratch import materialize, scratch_dir
-from zoneplan.sources.sheets import inspect_sheet, read_sheet, write_sheet
+from zoneplan.sources.sheets import inspect_sheet, read_edited_sheet, write_sheet
 from zoneplan.sources.warehouse import Warehouse
 
 _INPUT_SHEETS = ("roster", "zone_regions", "shift_history")
@@ -181,7 +181,7 @@ def _weekly_job(spark: SparkSession, data_dir: str, rules: jobs.AllocationRules)
 
 def _from_sheet(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = Warehouse(spark, data_dir).export_sheet(name, scratch_dir(spark, "sheets"))
-    return read_sheet(spark, path, TABLE_SCHEMAS[name])
+    return read_edited_sheet(spark, path, TABLE_SCHEMAS[name])
 
 
 def _active_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from zoneplan.queries.models import scored_set
 from zoneplan.session import concurrently
 from zoneplan.sources.schemas import EQUATIONS
 from zoneplan.sources.scratch import materialize, scratch_dir
-from zoneplan.sources.sheets import read_sheet, write_sheet
+from zoneplan.sources.sheets import read_edited_sheet, write_sheet
 from zoneplan.sources.warehouse import Warehouse
 
 
@@ -28,7 +28,7 @@ def zone_shift_aod(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_equations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV equation sheet, expanded to zones and parsed; malformed lines are reported."""
     warehouse, folder = Warehouse(spark, data_dir), scratch_dir(spark, "equations")
-    sheet = read_sheet(spark, warehouse.export_sheet("equations", folder), EQUATIONS)
+    sheet = read_edited_sheet(spark, warehouse.export_sheet("equations", folder), EQUATIONS)
     jobs.report_unparsable(sheet, folder)
     return equation_sheet.zone_equations(sheet, warehouse.table("zone_clusters"))
 

@@ -118,10 +118,15 @@ def inspect_sheet(spark: SparkSession, path: str, schema: StructType | str) -> D
 
 
 def read_sheet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The rows of ``open_sheet``, for a sheet that a job wrote or whose bad cells do not matter."""
+    """The rows of ``open_sheet``, for a sheet that a job wrote and nobody has edited."""
     return open_sheet(spark, path, schema).rows
 
 
+def read_edited_sheet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows of a hand-kept sheet, including all those below a quote that was left open."""
+    return open_sheet(spark, path, schema, split_files=True).rows
+
+
 def write_sheet(rows: DataFrame, path: str, headings: Sequence[str] | None = None) -> DataFrame:
     """Write ``rows`` as a folder of CSV files in the place of any earlier sheet, and return it.
 
