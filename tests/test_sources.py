@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.builders import at, configured, finishes_within, frame, modified_times, stopped_at
@@ -207,6 +208,37 @@ def test_a_reader_gets_all_old_rows_or_all_new_ones_wherever_an_upsert_stops(spa
     assert outcomes == [0, 0, 0, 1, 1, 1, 1, 1]
 
 
+def test_rows_marked_as_new_are_written_once(spark, table):
+    changes = frame(spark, ROWS, [("a", 1, None), (None, 1, 0), ("d", 1, 13), ("e", 3, 30)])
+    with stopped_at(tables, "replace_partitions"):
+        table.upsert(changes, is_new=F.col("value") > 0)
+    assert_same_rows(
+        spark.read.parquet(f"{table.path}/_journal/changed").select("key"), [("a",), (None,)]
+    )
+    (written,) = modified_times(f"{table.path}/_journal/kept/part=3")
+    table.recover()
+    assert Path(table.path, "part=3", written.name).exists()
+    assert_same_rows(table.read(), [*changes.collect(), ("b", 1, 12), ("c", 2, 20)])
+
+
+@pytest.mark.parametrize("replaced", [[], ["a"]])
+def test_new_rows_show_once_or_not_at_all_wherever_an_upsert_stops(spark, table, replaced):
+    with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        for steps in count():
+            changes = {(f"d{steps}", 2, 0), (f"e{steps}", 3 + steps, 0)}
+            changes |= {(key, 1, steps) for key in replaced}
+            old = set(table.read().collect())
+            new = {row for row in old if row.key not in replaced} | changes
+            upsert = partial(table.upsert, frame(spark, ROWS, changes), F.col("key") != "a")
+            finished, seen = finishes_within(steps, upsert), set(table.read().collect())
+            table.recover()
+            assert seen in (old, new)
+            assert_same_rows(table.read(), seen)
+            if finished:
+                break
+    assert seen == new
+
+
 def test_a_table_exists_only_once_its_creation_has_finished(spark, tmp_path, monkeypatch):
     keyed = KeyedTable(spark, str(tmp_path), StructType.fromDDL(ROWS), ["key"], "part")
     rows, write = frame(spark, ROWS, [("a", 1, 10), ("c", 2, 20)]), tables.replace_partitions

@@ -65,6 +65,44 @@ def test_the_newest_load_wins_whenever_it_arrives(feed):
     assert untouched and modified_times(other_range) == untouched
 
 
+def test_only_a_correction_rewrites_a_range_of_orders(feed):
+    loads = feed("orders_fact", partial(orders.current_orders, ids_per_range=10))
+    loads.deliver(*(order("2024-01-10 12:00", id=n) for n in (1, 11, 12)))
+    extended, corrected = (loads.folder / "table" / f"id_range={n}" for n in (0, 1))
+    stay, go = modified_times(extended), modified_times(corrected)
+    loads.deliver(*(order("2024-01-11 12:00", id=n) for n in (2, 11, 13, 21)))
+    loads.repeat_last_batch()
+    days = {1: 10, 2: 11, 11: 11, 12: 10, 13: 11, 21: 11}
+    expected = [(n, date(2024, 1, day)) for n, day in days.items()]
+    assert_same_rows(loads.table("id", "order_date"), expected)
+    assert stay and modified_times(extended).items() > stay.items()
+    assert go and not modified_times(corrected).keys() & go.keys()
+
+
+def test_a_range_that_only_grows_keeps_few_files(feed, monkeypatch):
+    monkeypatch.setattr(orders, "FILES_PER_RANGE", 3)
+    loads = feed("orders_fact", orders.current_orders)
+    file_counts = []
+    for n in range(5):
+        loads.deliver(order("2024-01-10 12:00", id=n))
+        file_counts.append(len(modified_times(loads.folder / "table" / "id_range=0")))
+    assert file_counts == [1, 2, 3, 2, 3]
+    assert_same_rows(loads.table("id"), [(n,) for n in range(5)])
+
+
+def test_orders_may_come_twice_or_without_a_load_time_but_not_without_an_id(feed):
+    loads = feed("orders_fact", orders.current_orders)
+    timed = order("2024-01-10 12:00", id=1)
+    untimed = timed | {"id": 2, "loaded_at": None}
+    loads.deliver()
+    loads.deliver(timed, timed, untimed, untimed)
+    loads.deliver()
+    loads.deliver(timed | {"status": None, "loaded_at": None}, untimed | {"status": None})
+    with pytest.raises(StreamingQueryException, match="have no id_range"):
+        loads.deliver(timed | {"id": None}, timed | {"id": 3})
+    assert_same_rows(loads.table("id", "status"), [(1, "DELIVERED"), (2, None)])
+
+
 def test_order_volume_counts_an_id_once_across_batches_and_accepts_late_rows(feed):
     loads = feed("orders_fact", orders.order_volume)
     repeated = order("2024-01-10 12:00")

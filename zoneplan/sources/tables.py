Write new orders only once in stream_orders_upsert

Symptom: stream_orders_upsert read 13,895,583 rows to merge 1,409,817 loads into its table.
Evidence: Every order went to the upsert's journal, was read back three times (partitions, keys, copy) and was written again, though nearly all of them replaced nothing; the first batch was also scanned for a lookup in an empty table.
Fix: The merge marks orders that are not stored yet, and the upsert writes those once and moves their files in. Only corrections are copied, at one more shuffle each; a range is rewritten only for them or once it has 32 files. An empty table needs no lookup.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1004 -> 805 s, shuffle 5.99 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 3.08 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4925 -> 2700 s, shuffle 42.74 -> 31.38 GB, spill 0.00 -> 0.00 GB, read 28.31 -> 20.69 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 874 -> 636 s, shuffle 6.00 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 3.12 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,8 @@ from zoneplan.sources.catalog import NamedTable
 # Where a job finds or leaves a table: at a path, or under a name in the catalog.
 Table = str | NamedTable
 
+_NEW_KEY = "new_key"
+
 
 def has_table(spark: SparkSession, table: Table) -> bool:
     """Whether anything was saved as ``table``."""
@@ -56,12 +58,14 @@ def replace_table(rows: DataFrame, table: Table) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(table)
 
 
-def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
+def overwrite_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Save a job's own working data over what an earlier attempt left at ``path``, and return it.
 
     Restarts go by the success marker, so it is written even on a cluster that turns it off.
     """
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    if partition_by:
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -130,28 +134,32 @@ class KeyedTable:
         if state not in ("pending", "moving"):
             return stored.limit(0) if state == "creating" else stored
         if state == "pending":
-            changes = self.spark.read.schema(self.schema).parquet(self._journal("changed"))
+            changes = read_partitioned(self.spark, self._journal("changed"), self.schema)
             stored = stored.where(~F.col(self.partition_by).isin(self._partitions_of(changes)))
             stored = stored.union(changes)
         return stored.union(read_partitioned(self.spark, self._journal("kept"), self.schema))
 
-    def upsert(self, changes: DataFrame) -> None:
+    def upsert(self, changes: DataFrame, is_new: Column | None = None) -> None:
         """Insert or replace whole rows, one per key, rewriting only the partitions they touch.
 
         Swapping partitions is not atomic, so their new content first goes to a journal: the
         changes, and the stored rows that stay. These are written only once; their files are moved
         into the table. Once the journal is marked as pending, ``recover`` can finish the upsert.
+
+        ``is_new`` may mark changes whose key is known not to be stored. These are written once and
+        moved in as well, and cause no rewrite: they add files to their partition.
         """
         self.recover()
-        changes = overwrite_table(changes.select(self.schema.names), self._journal("changed"))
+        changes, new_rows = self._save_changes(changes, is_new), f"changed/{_NEW_KEY}=true"
         touched = self._partitions_of(changes)
         if None in touched:
             raise ValueError(f"rows for {self.path} have no {self.partition_by}")
-        if touched:
+        if touched or self._files_of(new_rows):
             stored = self.read().where(F.col(self.partition_by).isin(touched))
             kept = without_keys(stored, changes, self.keys).hint("rebalance", self.partition_by)
             writer = kept.write.mode("overwrite").option("partitionOverwriteMode", "static")
             writer.partitionBy(self.partition_by).parquet(self._journal("kept"))
+            self._move_files(new_rows, self._journal("kept"))
             self._enter("pending")
             self.recover()
 
@@ -159,29 +167,44 @@ class KeyedTable:
         """Finish an interrupted upsert. Call it before deriving changes from the stored rows."""
         state = self._state()
         if state == "pending":
-            changes = self.spark.read.schema(self.schema).parquet(self._journal("changed"))
+            changes = read_partitioned(self.spark, self._journal("changed"), self.schema)
             replace_partitions(changes, self.path, self.partition_by)
             self._enter(state := "moving")
         if state == "moving":
-            for file in self._kept_files():
-                files.move(self.spark, self._journal(f"kept/{file}"), f"{self.path}/{file}")
+            self._move_files("kept", self.path)
         if state in ("moving", ""):
             self._enter("published")
 
+    def _save_changes(self, changes: DataFrame, is_new: Column | None) -> DataFrame:
+        """Write all ``changes`` to the journal, and return those that are not marked as new."""
+        path, columns = self._journal("changed"), self.schema.names
+        if is_new is None:
+            return overwrite_table(changes.select(columns), path)
+        # A row without a partition stays unmarked, so that ``upsert`` refuses it.
+        is_new = is_new.eqNullSafe(True) & F.isnotnull(self.partition_by)
+        marked = changes.select(*columns, is_new.alias(_NEW_KEY))
+        folders = (_NEW_KEY, self.partition_by)
+        overwrite_table(marked.hint("rebalance", *folders), path, *folders)
+        return read_partitioned(self.spark, f"{path}/{_NEW_KEY}=false", self.schema)
+
     def _partitions_of(self, rows: DataFrame) -> list:
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
-    def _kept_files(self) -> list[str]:
+    def _files_of(self, part: str) -> list[str]:
         return [
             f"{partition}/{name}"
-            for partition in files.visible_names(self.spark, self._journal("kept"))
-            for name in files.visible_names(self.spark, self._journal(f"kept/{partition}"))
+            for partition in files.visible_names(self.spark, self._journal(part))
+            for name in files.visible_names(self.spark, self._journal(f"{part}/{partition}"))
         ]
 
+    def _move_files(self, part: str, folder: str) -> None:
+        for file in self._files_of(part):
+            files.move(self.spark, self._journal(f"{part}/{file}"), f"{folder}/{file}")
+
     def _state(self) -> str | None:
         state = files.read_note(self.spark, self._journal("state"))
         # A blank note was cut off while it changed, so either no file has been moved yet or all.
-        return "pending" if state == "" and self._kept_files() else state
+        return "pending" if state == "" and self._files_of("kept") else state
 
     def _enter(self, state: str) -> None:
         files.write_note(self.spark, self._journal("state"), state)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from zoneplan.operators import lateness
 from zoneplan.operators.demand import ORDER_CELL, hourly_orders, served_orders
 from zoneplan.operators.orders import delivered_orders, latest_loads
+from zoneplan.sources import files
 from zoneplan.sources.tables import KeyedTable
 from zoneplan.streaming.job import StreamJob
 from zoneplan.streaming.ledger import BATCH, PERIOD, Ledger, period_of, periods_within
@@ -17,28 +18,39 @@ ID_RANGE = "id_range"
 
 # The consecutive order ids that share one partition; it cannot change once a job has run.
 IDS_PER_RANGE = 1_000_000
+# A range that has gathered this many files is compacted by the next batch that changes it.
+FILES_PER_RANGE = 32
 _QUANTILES = 32
 
 
 def current_orders(loads: DataFrame, folder: str, ids_per_range: int = IDS_PER_RANGE) -> StreamJob:
     """Keep a table with the latest load of every order.
 
-    It is partitioned by ranges of ids, so an order's partition is known without a lookup. Ids rise
-    over time: a batch reads and rewrites the newest range and those of its corrections.
+    It is partitioned by ranges of ids, so an order's partition is known without a lookup. A batch
+    adds its new orders as files of their own, and rewrites only the ranges of its corrections and
+    those that are due for compaction.
     """
     id_range = F.expr(f"id DIV {ids_per_range}")
     schema = loads.withColumn(ID_RANGE, id_range).schema
     table = KeyedTable(loads.sparkSession, f"{folder}/table", schema, ["id"], partition_by=ID_RANGE)
 
+    def is_crowded(number: int) -> bool:
+        names = files.visible_names(table.spark, f"{table.path}/{ID_RANGE}={number}")
+        return len(names) >= FILES_PER_RANGE
+
     def merge(batch: DataFrame, _batch_id: int) -> None:
         table.recover()
-        touched = [row[0] for row in batch.select(id_range).distinct().collect()]
+        ranges = batch.select(id_range).distinct()
+        touched = [row[0] for row in ranges.collect()] if table.exists() else []
+        crowded = [number for number in touched if is_crowded(number)]
         stored = table.read().where(F.col(ID_RANGE).isin(touched))
+        stored = stored.selectExpr("id AS stored_id", "loaded_at AS stored_load")
         table.upsert(
             latest_loads(batch)
-            .join(stored.selectExpr("id", "loaded_at AS stored_load"), "id", "left")
+            .join(stored, F.expr("id = stored_id"), "left")
             .where("stored_load IS NULL OR loaded_at > stored_load")
-            .withColumn(ID_RANGE, id_range)
+            .withColumn(ID_RANGE, id_range),
+            is_new=F.isnull("stored_id") & ~F.col(ID_RANGE).isin(crowded),
         )
 
     writer = loads.writeStream.foreachBatch(merge)
