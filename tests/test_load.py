@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests.builders import (
@@ -34,6 +35,7 @@ from zoneplan.sources.warehouse import Warehouse
 
 FIRST = [order("2024-03-10 02:30", id=1, zone_code=None)] * 2 + [order("2024-03-11 12:00", id=2)]
 SECOND = [FIRST[2], order("2024-03-11 09:00", id=3, zone_code="a1"), order("2024-03-12 12:00")]
+ODD = [*FIRST, order("2024-03-11 12:00", id=None, order_date=None, erat=5.0)]
 
 
 class Store:
@@ -86,6 +88,33 @@ def test_a_label_is_stored_once_and_never_stands_for_other_rows(store):
     store.assert_holds(rows)
 
 
+@pytest.mark.parametrize("wanted", ["true", "id = -1", "false"])
+def test_a_repeat_within_one_load_opens_no_stored_file(spark, store, tmp_path, monkeypatch, wanted):
+    write_file(tmp_path / "sent.parquet", "orders_fact", ODD)
+    write_file(tmp_path / "resent.parquet", "orders_fact", ODD[::-1])
+    copies = [spark.read.parquet(str(file)).where(wanted) for file in tmp_path.iterdir()]
+    opened = []
+
+    def record_and_read(reader, *paths, read=DataFrameReader.parquet):
+        opened.extend(paths)
+        return read(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", record_and_read)
+    load_deliveries(spark, [Delivery("orders_fact", "first", rows) for rows in copies], store.names)
+    store.assert_holds(ODD if wanted == "true" else [])
+    assert not opened
+
+
+@pytest.mark.parametrize("other", [[], ODD[1:], [*FIRST, ODD[-1] | {"erat": None, "lateness": 5}]])
+def test_other_rows_under_a_label_are_refused_within_one_load_too(spark, store, other):
+    sent = [("first", ODD), ("second", SECOND), ("first", other), ("third", SECOND)]
+    source = "orders_fact"
+    deliveries = [Delivery(source, label, frame(spark, source, rows)) for label, rows in sent]
+    with pytest.raises(ValueError, match="other rows as delivery first"):
+        load_deliveries(spark, deliveries, store.names)
+    store.assert_holds(ODD + SECOND)
+
+
 def test_a_delivery_shows_whole_or_not_at_all_and_once_wherever_its_load_stops(store):
     store.load("first", FIRST)
     for steps in count():

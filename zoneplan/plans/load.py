@@ -1,5 +1,6 @@
 """The load job: deliveries of facts into named tables stored by date, with an account of them."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -29,11 +30,12 @@ def load_deliveries(
     tables = [FactTable(source, NamedTable(spark, name)) for source, name in names.items()]
     for table in tables:
         table.prepare()
+    times_sent = Counter((delivery.source, delivery.label) for delivery in deliveries)
 
     def fill(table: FactTable) -> DataFrame:
         for delivery in deliveries:
             if delivery.source == table.source:
-                table.add(delivery)
+                table.add(delivery, comes_again=times_sent[table.source, delivery.label] > 1)
         return table.account(account_dates)
 
     accounts = concurrently(spark, (partial(fill, table) for table in tables))

@@ -9,10 +9,10 @@ grown.
 import logging
 import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from zoneplan.periods import ALL_DATES, DATE_PARTITION, DateRange
@@ -79,6 +79,7 @@ class FactTable:
 
     source: str
     table: NamedTable
+    _checksums: dict[str, Row] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def prepare(self) -> None:
         """Create the table if there is none, and refuse one that has other columns."""
@@ -88,21 +89,22 @@ class FactTable:
         """)
         self.table.read(self._schema)
 
-    def add(self, delivery: Delivery) -> None:
+    def add(self, delivery: Delivery, comes_again: bool = False) -> None:
         """Store ``delivery`` unless it is stored, finishing whatever an earlier attempt left open.
 
-        Other rows under a label that is already stored are an error, not a repeat.
+        Other rows under a label that is already stored are an error, not a repeat. If the label
+        ``comes_again``, the write also takes a checksum, so the repeat need not read the stored
+        files. That slows the write, and does not pay for a delivery that is sent once.
         """
         spark, rows = self.table.spark, delivery.declared_rows()
         folder = f"{self.table.location()}/{delivery.label}"
         attempts = (f"{folder}/{name}" for name in sorted(files.visible_names(spark, folder)))
         if stored := next((path for path in attempts if files.is_complete(spark, path)), None):
             log.info("delivery %s of %s was stored before", delivery.label, self.table.name)
-            kept = spark.read.schema(rows.schema).parquet(stored).select(rows.columns)
-            if _checksum(kept) != _checksum(rows):
+            if not self._holds(stored, rows):
                 raise ValueError(f"{self.table.name} has other rows as delivery {delivery.label}")
         else:
-            self._write(rows, stored := f"{folder}/{uuid.uuid4().hex}")
+            self._write(rows, stored := f"{folder}/{uuid.uuid4().hex}", comes_again)
         self._add_partitions(stored, delivery.label)
 
     def account(self, dates: DateRange = ALL_DATES) -> DataFrame:
@@ -121,11 +123,22 @@ class FactTable:
     def _schema(self) -> str:
         return f"{TABLE_SCHEMAS[self.source]}, {_PARTITIONS}"
 
-    def _write(self, rows: DataFrame, path: str) -> None:
+    def _holds(self, path: str, rows: DataFrame) -> bool:
+        if (sent := _checksum(rows)) == self._checksums.get(path):
+            return True
+        kept = self.table.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+        return _checksum(kept) == sent
+
+    def _write(self, rows: DataFrame, path: str, take_checksum: bool) -> None:
         dated = rows.withColumn(DATE_PARTITION, F.col(FACTS[self.source].date).cast("date"))
         # Rebalancing gives a quiet date one file, and spreads a busy one over many tasks.
-        dated.hint("rebalance", DATE_PARTITION).write.partitionBy(DATE_PARTITION).parquet(path)
+        dated, written = dated.hint("rebalance", DATE_PARTITION), Observation()
+        if take_checksum:
+            dated = dated.observe(written, *_checksum_parts(rows))
+        dated.write.partitionBy(DATE_PARTITION).parquet(path)
         files.mark_complete(self.table.spark, path)
+        if take_checksum:
+            self._checksums[path] = Row(**written.get)
 
     def _add_partitions(self, path: str, label: str) -> None:
         def partition(folder: str) -> str:
@@ -142,7 +155,11 @@ class FactTable:
 
 
 def _checksum(rows: DataFrame) -> Row:
+    return rows.agg(*_checksum_parts(rows)).first()
+
+
+def _checksum_parts(rows: DataFrame) -> list[Column]:
     """The number of rows and the sum of their hashes, neither of which depends on their order."""
     # The hash skips nulls, so it is also told where they are.
     hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    return rows.agg(F.count("*"), F.sum(hashed.cast("decimal(38, 0)"))).first()
+    return [F.count("*").alias("n_rows"), F.sum(hashed.cast("decimal(38, 0)")).alias("hash_sum")]
