@@ -1,3 +1,4 @@
+from datetime import date
 from functools import partial
 from itertools import count
 from pathlib import Path
@@ -6,6 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -239,6 +241,50 @@ def test_new_rows_show_once_or_not_at_all_wherever_an_upsert_stops(spark, table,
     assert seen == new
 
 
+def test_an_upsert_of_only_new_rows_writes_nothing_else(spark, table, monkeypatch):
+    old, written = table.read().collect(), []
+
+    def record_and_write(writer, path, write=DataFrameWriter.parquet):
+        written.append(path)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    new = [("d", 1, None), (None, 3, 30)]
+    table.upsert(frame(spark, ROWS, new), is_new=F.lit(True))
+    assert written == [f"{table.path}/_journal/changed"]
+    assert_same_rows(table.read(), old + new)
+
+
+def test_new_rows_bring_nothing_of_an_abandoned_upsert_with_them(spark, table):
+    old = table.read().collect()
+    with stopped_at(KeyedTable, "_enter"):
+        table.upsert(frame(spark, ROWS, [("a", 1, 0), ("d", 3, 0)]), is_new=F.col("key") == "d")
+    table.upsert(frame(spark, ROWS, [("e", 4, 40)]), is_new=F.lit(True))
+    assert_same_rows(table.read(), [*old, ("e", 4, 40)])
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize(
+    ("kind", "part", "other"),
+    [
+        ("BIGINT", -(2**62), 1 - 2**62),
+        ("DATE", date(2024, 3, 10), date(2024, 3, 11)),
+        ("STRING", "a=b/c: 5%20+", "a=b/c: 5 +"),
+    ],
+)
+def test_marked_changes_are_not_scanned_for_their_partitions(
+    spark, tmp_path, monkeypatch, ansi, kind, part, other
+):
+    columns = f"key STRING, part {kind}, value INT"
+    keyed = KeyedTable(spark, str(tmp_path), StructType.fromDDL(columns), ["key"], "part")
+    stay, changes = [("b", part, 1), ("c", other, 2)], [(None, part, None), ("d", other, 3)]
+    keyed.create(frame(spark, columns, [(None, part, 0), *stay]))
+    monkeypatch.delattr(KeyedTable, "_partitions_of")
+    with configured(spark, {"spark.sql.ansi.enabled": ansi}):
+        keyed.upsert(frame(spark, columns, changes), is_new=F.col("key") == "d")
+    assert_same_rows(keyed.read(), stay + changes)
+
+
 def test_a_table_exists_only_once_its_creation_has_finished(spark, tmp_path, monkeypatch):
     keyed = KeyedTable(spark, str(tmp_path), StructType.fromDDL(ROWS), ["key"], "part")
     rows, write = frame(spark, ROWS, [("a", 1, 10), ("c", 2, 20)]), tables.replace_partitions

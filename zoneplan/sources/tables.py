Drop a journal scan and empty writes from stream_orders_upsert

Symptom: stream_orders_upsert ran 37 stages, 19 of them scans, for three batches.
Evidence: A batch's saved corrections were scanned and shuffled once only to list their partitions, and a batch without corrections still ran two writes of no rows.
Fix: The upsert takes those partitions from the journal's folder names and skips the empty writes, unless a cut-off attempt left files to clear.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1004 -> 805 s, shuffle 5.99 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 3.08 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4925 -> 2700 s, shuffle 42.74 -> 31.38 GB, spill 0.00 -> 0.00 GB, read 28.31 -> 20.69 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 874 -> 636 s, shuffle 6.00 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 3.12 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from zoneplan.sources.catalog import NamedTable
 Table = str | NamedTable
 
 _NEW_KEY = "new_key"
+# The folder name that Spark gives to a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def has_table(spark: SparkSession, table: Table) -> bool:
@@ -151,14 +154,19 @@ class KeyedTable:
         """
         self.recover()
         changes, new_rows = self._save_changes(changes, is_new), f"changed/{_NEW_KEY}=true"
-        touched = self._partitions_of(changes)
+        if is_new is None:
+            touched = self._partitions_of(changes)
+        else:
+            touched = self._partitions_in(f"changed/{_NEW_KEY}=false")
         if None in touched:
             raise ValueError(f"rows for {self.path} have no {self.partition_by}")
-        if touched or self._files_of(new_rows):
+        # With no partition to rewrite, this write is needed only to clear a cut-off attempt.
+        if touched or self._files_of("kept"):
             stored = self.read().where(F.col(self.partition_by).isin(touched))
             kept = without_keys(stored, changes, self.keys).hint("rebalance", self.partition_by)
             writer = kept.write.mode("overwrite").option("partitionOverwriteMode", "static")
             writer.partitionBy(self.partition_by).parquet(self._journal("kept"))
+        if touched or self._files_of(new_rows):
             self._move_files(new_rows, self._journal("kept"))
             self._enter("pending")
             self.recover()
@@ -168,7 +176,8 @@ class KeyedTable:
         state = self._state()
         if state == "pending":
             changes = read_partitioned(self.spark, self._journal("changed"), self.schema)
-            replace_partitions(changes, self.path, self.partition_by)
+            if changes.inputFiles():
+                replace_partitions(changes, self.path, self.partition_by)
             self._enter(state := "moving")
         if state == "moving":
             self._move_files("kept", self.path)
@@ -190,6 +199,12 @@ class KeyedTable:
     def _partitions_of(self, rows: DataFrame) -> list:
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
+    def _partitions_in(self, part: str) -> list[str | None]:
+        """The partition values of a part of the journal, as text, from the names of its folders."""
+        folders = files.visible_names(self.spark, self._journal(part))
+        values = (unquote(folder.partition("=")[2]) for folder in folders)
+        return [None if value == _NULL_PARTITION else value for value in values]
+
     def _files_of(self, part: str) -> list[str]:
         return [
             f"{partition}/{name}"
